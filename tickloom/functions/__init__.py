@@ -16,3 +16,8 @@ def named(**expressions: str) -> list[Column]:
 def derive(rows: DataFrame, /, **expressions: str) -> DataFrame:
     """Add or replace columns, given as `name="SQL"` over the columns that `rows` has now."""
     return rows.withColumns({name: F.expr(sql) for name, sql in expressions.items()})
+
+
+def let(name: str, value: str, body: str) -> str:
+    """SQL for `body` with `name` standing for `value`, which is evaluated only once."""
+    return f"transform(array({value}), {name} -> {body})[0]"

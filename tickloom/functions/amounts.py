@@ -11,6 +11,9 @@ _COARSE_GRID = "4294967296D"
 # Larger than the relative error of three stacked `steady_sum`s, smaller than a 15th digit.
 _SUM_ERROR = "7e-16"
 
+# The units in one cent when a price is taken to 16 places.
+_PER_CENT = 10**14
+
 
 def is_positive_finite(amount: str) -> str:
     """Whether an amount is usable; Spark sorts NaN above infinity, so it fails as well."""
@@ -37,6 +40,22 @@ def as_decimal(amount: str) -> str:
     return f"try_cast({amount} AS decimal(34, 16))"
 
 
+def split_cents(price: str) -> dict[str, str]:
+    """A price as two numbers that add up exactly: whole `cents`, and a `fraction` of a cent."""
+    exact = as_decimal(price)
+    is_whole = f"(rint({price} * 100) / 100 = {price} OR {price} >= 1e14)"
+    return {
+        "cents": f"if({is_whole}, rint({price} * 100), double(floor({exact} * 100)))",
+        "fraction": f"if({is_whole}, 0L, bigint({exact} * 100 % 1 * {_PER_CENT}))",
+    }
+
+
+def rounded_mean(cents: str, fraction: str, count: str) -> str:
+    """The mean of `count` prices, rounded to cents, from the sums of their `split_cents`."""
+    halves = f"(2 * {cents} + 2 * {fraction} DIV {_PER_CENT} + {count})"
+    return f"({halves} - {halves} % (2 * {count})) / (2 * {count}) / 100"
+
+
 def rounded_return_pct(first: str, last: str) -> str:
     """The percent change from `first` to `last`, rounded to four places."""
     start, end = as_decimal(first), as_decimal(last)

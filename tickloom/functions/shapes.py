@@ -1,0 +1,85 @@
+"""Recognising the usual shapes of a trade record without parsing JSON.
+
+Nearly all lines are written by machines with the same keys in the same order. One regular
+expression reads those several times faster than a JSON parser, which then sees only the rest.
+"""
+
+import json
+import re
+from collections.abc import Iterator, Sequence
+
+# One example of each shape; another line has the shape if it differs only in plain values.
+_RAW = {
+    "e": "trade",
+    "E": 1709000000002,
+    "s": "ABCUSD",
+    "t": 71,
+    "p": "41000.50",
+    "q": "0.020000",
+    "T": 1709000000000,
+    "m": True,
+    "M": True,
+}
+_ENVELOPED = {"stream": "abcusd@trade", "data": _RAW}
+_NORMALISED = {
+    "symbol": "ABCUSD",
+    "trade_id": 71,
+    "price": 41000.5,
+    "quantity": 0.02,
+    "trade_time": 1709000000000,
+    "is_buyer_maker": True,
+    "ingest_time": "2024-02-27T02:13:20.002000+00:00",
+}
+_SHAPES = (_RAW, _ENVELOPED, _NORMALISED)
+
+_INTEGER = r"(?:0|[1-9]\d{0,17}+)"
+_DECIMAL = rf"{_INTEGER}\.\d++"
+
+
+def _pattern(example: object) -> str:
+    """A regular expression for values like `example`, with a group around each plain value."""
+    if isinstance(example, dict):
+        members = (f'"{key}": ?{_pattern(value)}' for key, value in example.items())
+        return r"\{" + ", ?".join(members) + r"\}"
+    if isinstance(example, str):
+        return f'"({_DECIMAL})"' if re.fullmatch(_DECIMAL, example) else r'"([\w@:.+-]++)"'
+    return {bool: "(true|false)", int: f"({_INTEGER})", float: f"({_DECIMAL})"}[type(example)]
+
+
+def _plain_keys(example: dict) -> Iterator[str]:
+    for key, value in example.items():
+        yield from _plain_keys(value) if isinstance(value, dict) else [key]
+
+
+_USUAL = rf"\A(?:{'|'.join(map(_pattern, _SHAPES))})\z"
+_GROUP_KEYS = [key for shape in _SHAPES for key in _plain_keys(shape)]
+
+# Every usual line has a value under one of these keys, and only an envelope has the second.
+ANY_SHAPE_KEYS = ("m", "is_buyer_maker")
+ENVELOPE_KEYS = ("stream",)
+
+
+def is_usual(line: str) -> str:
+    """Whether a line has one of the usual shapes."""
+    return f"({line} RLIKE r'{_USUAL}')"
+
+
+def usual_values(line: str, wanted: Sequence[Sequence[str]]) -> str:
+    """An array with the text that a usual line has under each of the `wanted` sets of keys.
+
+    The text is empty where the line has none of the keys, and everywhere for an unusual line.
+    """
+    template = ",".join(
+        "".join(f"${group}" for group, key in enumerate(_GROUP_KEYS, start=1) if key in keys)
+        for keys in wanted
+    )
+    return rf"split(regexp_replace({line}, r'{_USUAL}|\A(?s:.*)', '{template}'), ',')"
+
+
+def representative(line: str) -> str:
+    """One fixed line for all the lines of a usual shape, and an unusual line unchanged."""
+    choices = " ".join(
+        f"""WHEN startswith({line}, '{{"{next(iter(shape))}"') THEN '{json.dumps(shape)}'"""
+        for shape in _SHAPES
+    )
+    return f"CASE WHEN NOT {is_usual(line)} THEN {line} {choices} END"

@@ -1,5 +1,7 @@
 """Reading values out of the exchange's JSON lines."""
 
+from tickloom.functions import let
+
 # Tick field -> its short key on the wire. A normalised record uses the field names as keys.
 SHORT_KEYS = {
     "symbol": "s",
@@ -21,18 +23,14 @@ def has_content(line: str) -> str:
     return rf"({line} RLIKE r'[^ \t]')"
 
 
-def guarded_json(text: str, schema: str) -> str:
-    """Parse `text` as the first of two array elements; `sole_value` takes it out again.
+def whole_json(text: str, schema: str) -> str:
+    """Text parsed as `schema`, or null unless all of it is one strict JSON value.
 
-    Spark's parser stops after the first value it finds. The second element is reached only if
-    the text is exactly one value, which exposes records with other text glued to their end.
+    Spark's parser stops after the first value it finds. Parsing the text as the first of two
+    array elements exposes a record with other text glued to its end.
     """
-    return f"from_json(concat('[', {text}, ',{{}}]'), 'array<{schema}>', {_STRICT})"
-
-
-def sole_value(guarded: str) -> str:
-    """The value inside a `guarded_json` result, or null if the text was not one JSON value."""
-    return f"if(size({guarded}) = 2, {guarded}[0], NULL)"
+    pair = f"from_json(concat('[', {text}, ',{{}}]'), 'array<{schema}>', {_STRICT})"
+    return let("pair", pair, "if(size(pair) = 2, pair[0], NULL)")
 
 
 def read_integer(text: str) -> str:
@@ -89,11 +87,12 @@ def json_kind(marked: str) -> str:
         END"""
 
 
-def last_entries(fields: str) -> str:
-    """The entries of a parsed map, keeping only the last of a repeated key."""
-    keys, entries = f"map_keys({fields})", f"map_entries({fields})"
-    later_keys = f"slice({keys}, i + 2, size({fields}))"
-    return f"""
-        CASE WHEN size(array_distinct({keys})) = size({fields}) THEN {entries}
-             ELSE filter({entries}, (entry, i) -> NOT array_contains({later_keys}, entry.key))
-        END"""
+def without_repeated_keys(fields: str) -> str:
+    """A parsed map with only the last entry of each key."""
+    is_last = "NOT array_contains(slice(map_keys(found), i + 2, size(found)), entry.key)"
+    return let(
+        "found",
+        fields,
+        f"""CASE WHEN size(array_distinct(map_keys(found))) = size(found) THEN found
+                 ELSE map_from_entries(filter(map_entries(found), (entry, i) -> {is_last})) END""",
+    )

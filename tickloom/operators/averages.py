@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tickloom.functions import derive, named
-from tickloom.functions.amounts import as_decimal
-from tickloom.operators.series import ACROSS_DAYS, own_rows, trailing, with_earlier_rows
+from tickloom.functions.amounts import rounded_mean, split_cents
+from tickloom.operators.series import ACROSS_DAYS, own_rows, with_earlier_rows, with_trailing_sums
 
 FAST_SPAN = 7
 SLOW_SPAN = 25
@@ -16,16 +16,13 @@ def moving_averages(candles: DataFrame, spans: Sequence[int] = (FAST_SPAN, SLOW_
     """Each candle's close, volume and range, with `ma_<span>` rounded to cents.
 
     Spans count candles, not clock minutes, and a symbol's first candles average as many closes
-    as there are. Means are taken in decimals, so that an exact half cent rounds up.
+    as there are. Closes are summed exactly, so that a mean of exactly half a cent rounds up.
     """
     series = candles.selectExpr("symbol", "day", "minute", "close", "volume", "high - low AS range")
-    rows = derive(with_earlier_rows(series, max(spans) - 1), exact=as_decimal("close"))
+    rows = derive(with_earlier_rows(series, max(spans) - 1), **split_cents("close"))
+    rows = with_trailing_sums(rows, ["cents", "fraction"], spans)
     means = {
-        f"ma_{span}": f"""
-            CASE WHEN every(exact IS NOT NULL) {trailing(span)}
-                 THEN double(round(avg(exact) {trailing(span)}, 2))
-                 ELSE avg(close) {trailing(span)}
-            END"""
+        f"ma_{span}": rounded_mean(f"cents_{span}", f"fraction_{span}", f"least(position, {span})")
         for span in spans
     }
     return own_rows(derive(rows, **means)).selectExpr(

@@ -4,25 +4,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.execution import spread
-from tickloom.functions import derive, named, wire
-from tickloom.operators.parsing import computed_once
+from tickloom.functions import derive, let, named, shapes, wire
 
 _FIELDS = "map<string,string>"
 
+# The top-level keys and values of `raw_line`, with the marks of `wire.mark_strings`.
+_OUTER_FIELDS = wire.without_repeated_keys(wire.whole_json(wire.mark_strings("raw_line"), _FIELDS))
+
 
 def field_statistics(lines: DataFrame) -> DataFrame:
-    """Per top-level key and type of value, the number of lines and the first file that has it."""
-    values = _with_fields(lines).selectExpr("file_name", "explode(fields)")
+    """Per top-level key and type of value, the number of lines and the first file that has it.
+
+    The lines of a usual shape are only counted, and parsed once per file.
+    """
+    distinct_lines = spread(lines).groupBy(
+        "file_name", *named(raw_line=shapes.representative("raw_line"))
+    )
+    values = distinct_lines.count().selectExpr("file_name", "count", f"explode({_OUTER_FIELDS})")
     value_type = f"""
         CASE kind WHEN 'object' THEN 'struct'
                   WHEN 'number' THEN if({wire.read_integer("value")} IS NULL, 'double', 'long')
                   ELSE kind END"""
-    # Counting per file first keeps the large step a hash aggregate, which min of text is not.
     return (
         derive(values, kind=wire.json_kind("value"))
-        .groupBy("file_name", *named(field_name=wire.unmark("key"), value_type=value_type))
-        .count()
-        .groupBy("field_name", "value_type")
+        .groupBy(*named(field_name=wire.unmark("key"), value_type=value_type))
         .agg(*named(line_count="sum(count)", first_file="min(file_name)"))
     )
 
@@ -47,14 +52,13 @@ def inferred_schema(statistics: DataFrame) -> DataFrame:
 
 def unknown_fields(lines: DataFrame) -> DataFrame:
     """One row for each key of a trade payload that the wire format does not define."""
-    unwrapped = f"from_json(fields['$data'], '{_FIELDS}')"
-    payloads = computed_once(
-        _with_fields(lines), "payload", f"if(startswith(fields['$data'], '{{'), {unwrapped}, fields)"
-    )
+    inner = wire.without_repeated_keys(f"from_json(fields['$data'], '{_FIELDS}')")
+    payload = let("fields", _OUTER_FIELDS, f"if(fields['$data'] LIKE '{{%', {inner}, fields)")
+    trade = let("payload", payload, "if(nvl(payload['$e'], '$trade') = '$trade', payload, NULL)")
     values = (
-        computed_once(payloads, "own", f"map_from_entries({wire.last_entries('payload')})")
-        .where("coalesce(own['$e'], '$trade') = '$trade'")
-        .selectExpr("file_name", "line_no", "explode(own)")
+        spread(lines)
+        .where(f"NOT {shapes.is_usual('raw_line')}")
+        .selectExpr("file_name", "line_no", f"explode({trade})")
     )
     return values.select(
         "file_name",
@@ -65,11 +69,3 @@ def unknown_fields(lines: DataFrame) -> DataFrame:
             string_value=wire.unmark("value"),
         ),
     ).where(~F.col("field_name").isin(*wire.KNOWN_KEYS))
-
-
-def _with_fields(lines: DataFrame) -> DataFrame:
-    """Add the map `fields` of each line's marked top-level keys and values."""
-    parsed = wire.guarded_json(wire.mark_strings("raw_line"), _FIELDS)
-    entries = wire.last_entries(wire.sole_value("parsed"))
-    lines = computed_once(spread(lines), "parsed", parsed)
-    return computed_once(lines, "fields", f"map_from_entries({entries})")

@@ -57,7 +57,7 @@ def time_weighted_prices(trades: DataFrame) -> DataFrame:
     )
 
 
-def value_bars(trades: DataFrame, bar_size: float = 50_000) -> DataFrame:
+def value_bars(trades: DataFrame, bar_size: int = 50_000) -> DataFrame:
     """Candles that each span `bar_size` of traded value; trades are never split between bars.
 
     The running value is summed in decimals over range slices, so a busy symbol, or even one
@@ -75,7 +75,8 @@ def value_bars(trades: DataFrame, bar_size: float = 50_000) -> DataFrame:
     )
     # Narrowing to 37 digits leaves the subtraction room to keep all 16 decimals.
     before = "cast(value_so_far AS decimal(37, 16)) - cast(value AS decimal(37, 16))"
-    return totals.groupBy("symbol", *named(bar_no=f"({before}) DIV {bar_size}BD")).agg(
+    bar_no = f"nvl(try_cast({before} AS bigint) DIV {bar_size}, ({before}) DIV {bar_size})"
+    return totals.groupBy("symbol", *named(bar_no=bar_no)).agg(
         *named(
             first_ts="min(trade_ts)",
             last_ts="max(trade_ts)",

@@ -5,61 +5,76 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from tickloom.execution import spread
-from tickloom.functions import derive, named, wire
+from tickloom.functions import derive, let, shapes, wire
 from tickloom.functions.clock import instant
 
-# Payload field -> the type it is parsed as, and how the parsed value is read.
+_FIELD_TYPES = {
+    "event": "string",
+    "sent_time": "bigint",
+    "symbol": "string",
+    "trade_id": "bigint",
+    "price": "double",
+    "price_text": "string",
+    "quantity": "double",
+    "quantity_text": "string",
+    "trade_time": "bigint",
+    "is_buyer_maker": "boolean",
+}
 _READERS = {
-    "event": ("string", str),
-    "sent_time": ("string", wire.read_integer),
-    "symbol": ("variant", wire.read_text),
-    "trade_id": ("string", wire.read_integer),
-    "price": ("string", wire.read_amount),
-    "price_text": ("string", str),
-    "quantity": ("string", wire.read_amount),
-    "quantity_text": ("string", str),
-    "trade_time": ("string", wire.read_integer),
-    "is_buyer_maker": ("string", wire.read_flag),
+    "string": str,
+    "bigint": wire.read_integer,
+    "double": wire.read_amount,
+    "boolean": wire.read_flag,
 }
 
 
 def with_payload(rows: DataFrame, text: str, fields: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Parse the JSON in the column `text` once, and add `enveloped` and the typed `fields`.
+    """Read the JSON in the column `text`, and add `enveloped` and the typed `fields`.
 
     Each field comes from the first of its case-sensitive keys that is not null, in the object
     under `data` if there is one and otherwise in the outer object. A value that cannot be read
     is null, and so is every field of text that is no JSON object.
+
+    The columns come out of a generator, so later filters cannot make Spark read a line again.
     """
+    casts = (
+        f"cast(nullif(found[{place}], '') AS {_FIELD_TYPES[field]}) AS {field}"
+        for place, field in enumerate(fields, start=2)
+    )
+    payload = let(
+        "found",
+        shapes.usual_values(text, [shapes.ANY_SHAPE_KEYS, shapes.ENVELOPE_KEYS, *fields.values()]),
+        f"""CASE WHEN found[0] != '' THEN struct(found[1] != '' AS enveloped, {", ".join(casts)})
+                 ELSE {_parsed_payload(text, fields)} END""",
+    )
+    return rows.selectExpr("*", f"inline(array({payload}))")
+
+
+def _parsed_payload(text: str, fields: Mapping[str, Sequence[str]]) -> str:
+    """SQL for the struct of `with_payload`'s columns, for any text at all."""
     slots = [
-        (key, f"{field}_{number}", _READERS[field][0])
+        (key, f"{field}_{number}", "variant" if field == "symbol" else "string")
         for field, keys in fields.items()
         for number, key in enumerate(keys)
     ]
     by_key = ",".join(f"{key}:{kind}" for key, _, kind in slots)
     by_slot = ",".join(f"{slot}:{kind}" for _, slot, kind in slots)
     # The cast renames by position; Spark could not tell the fields `t` and `T` apart by name.
-    parsed = f"""cast({wire.guarded_json(text, f"struct<{by_key},data:struct<{by_key}>>")}
-                      AS array<struct<{by_slot},data:struct<{by_slot}>>>)"""
-    records = derive(computed_once(rows, "parsed", parsed), record=wire.sole_value("parsed"))
+    record = f"""cast({wire.whole_json(text, f"struct<{by_key},data:struct<{by_key}>>")}
+                      AS struct<{by_slot},data:struct<{by_slot}>>)"""
 
     def value(field: str) -> str:
-        kind, read = _READERS[field]
         *preferred, chosen = (
             f"if(record.data IS NULL, record.{field}_{number}, record.data.{field}_{number})"
             for number in range(len(fields[field]))
         )
         for candidate in reversed(preferred):
-            content = f"string({candidate})" if kind == "variant" else candidate
-            chosen = f"if({content} IS NULL, {chosen}, {candidate})"
-        return read(chosen)
-
-    values = {field: value(field) for field in fields}
-    return records.select(*rows.columns, *named(enveloped="record.data IS NOT NULL", **values))
-
+            chosen = f"if(string({candidate}) IS NULL, {chosen}, {candidate})"
+        read = wire.read_text if field == "symbol" else _READERS[_FIELD_TYPES[field]]
+        return f"{let('content', chosen, read('content'))} AS {field}"
 
-def computed_once(rows: DataFrame, name: str, sql: str) -> DataFrame:
-    """Add a costly column through a generator, so later filters cannot each recompute it."""
-    return rows.selectExpr("*", f"explode(array({sql})) AS {name}")
+    values = ", ".join(map(value, fields))
+    return let("record", record, f"struct(record.data IS NOT NULL AS enveloped, {values})")
 
 
 def parse_ticks(lines: DataFrame) -> DataFrame:

@@ -5,13 +5,14 @@ per symbol and day, so over at most 1,440 rows plus the few that are borrowed fr
 """
 
 import math
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from tickloom.execution import materialize
 from tickloom.functions import derive, named
-from tickloom.functions.clock import DAY, MINUTE, MINUTES_PER_DAY, offset_in
+from tickloom.functions.clock import DAY, MINUTE, offset_in
 
 IN_DAY = "PARTITION BY symbol, day ORDER BY minute"
 ACROSS_DAYS = "PARTITION BY symbol ORDER BY day"
@@ -72,6 +73,25 @@ def with_earlier_minutes(series: DataFrame, minutes: int) -> DataFrame:
     )
 
 
+def with_trailing_sums(rows: DataFrame, columns: Collection[str], spans: Collection[int]) -> DataFrame:
+    """Add `position`, and `<column>_<span>`: the sum over a row and the `span - 1` before it.
+
+    Spark adds up a sliding frame anew for every row. Here only short frames are added up, and
+    long ones are put together from those, which takes about the square root of the steps.
+    """
+    stride = math.isqrt(max(spans))
+
+    def total(column: str, span: int) -> str:
+        whole = span - span % stride
+        terms = [(f"{column}_stride", back) for back in range(0, whole, stride)]
+        terms += [(column, back) for back in range(whole, span)]
+        return " + ".join(f"lag({name}, {back}, 0) OVER ({IN_DAY})" for name, back in terms)
+
+    strides = {f"{column}_stride": f"sum({column}) {trailing(stride)}" for column in columns}
+    sums = {f"{column}_{span}": total(column, span) for column in columns for span in spans}
+    return derive(derive(rows, position=position(), **strides), **sums).drop(*strides)
+
+
 def own_rows(rows: DataFrame) -> DataFrame:
     """Drop the borrowed rows once the windows have been computed."""
     return rows.where("NOT borrowed").drop("borrowed")

@@ -1,7 +1,7 @@
 """Moving-average crossover signals, and backtests of trading on them."""
 
 import itertools
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -10,7 +10,7 @@ from tickloom.functions import derive, named
 from tickloom.operators.averages import FAST_SPAN, SLOW_SPAN
 from tickloom.operators.candles import closes
 from tickloom.operators.ordering import running
-from tickloom.operators.series import own_rows, position, previous, trailing, with_earlier_rows
+from tickloom.operators.series import own_rows, previous, with_earlier_rows, with_trailing_sums
 
 # Means closer than this count as equal, so rounding noise on a flat price raises no signal.
 _NOISE = "1e-10 * close"
@@ -108,11 +108,7 @@ def span_sweep(
     )
 
 
-def _with_means(candles: DataFrame, spans: Iterable[int]) -> DataFrame:
+def _with_means(candles: DataFrame, spans: Collection[int]) -> DataFrame:
     """Closes with unrounded means, which are also right on the last borrowed row of a day."""
-    spans = sorted(spans)
-    return derive(
-        with_earlier_rows(closes(candles), spans[-1]),
-        position=position(),
-        **{f"ma_{span}": f"avg(close) {trailing(span)}" for span in spans},
-    )
+    rows = with_trailing_sums(with_earlier_rows(closes(candles), max(spans)), ["close"], spans)
+    return derive(rows, **{f"ma_{span}": f"close_{span} / least(position, {span})" for span in spans})

@@ -22,7 +22,7 @@ SELECT symbol, day, sum(price * millis) / sum(millis) AS twap,
 FROM held GROUP BY ALL"""
 
 
-def notional_bars(spark: SparkSession, data_dir: str, bar_size: float = 50_000) -> DataFrame:
+def notional_bars(spark: SparkSession, data_dir: str, bar_size: int = 50_000) -> DataFrame:
     """Candles that each span a fixed amount of traded value instead of a fixed time."""
     return flow.value_bars(inputs.trades(spark, data_dir), bar_size)
 

@@ -21,8 +21,8 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 class Table:
     """What a stored table holds and how its files are laid out.
 
-    `rebalance` shuffles the rows into few files per partition. Tables with a row per tick leave
-    it off, because their input already arrives in large, roughly time-ordered pieces.
+    `rebalance` shuffles the rows into few files per partition and value of `split_by`. Tables
+    with a row per tick leave it off where their input already comes in large, ordered pieces.
     """
 
     name: str
@@ -32,6 +32,7 @@ class Table:
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
     rebalance: bool = True
+    split_by: tuple[str, ...] = ()
 
     @property
     def column_names(self) -> list[str]:
@@ -226,7 +227,8 @@ def _laid_out(table: Table, rows: DataFrame) -> DataFrame:
     data_columns = [name for name in table.column_names if name not in table.partition_by]
     rows = rows.selectExpr(*data_columns, *table.partition_by)
     if table.rebalance:
-        rows = rows.hint("rebalance", *(name for name in table.partition_by if name != "batch_id"))
+        keys = [name for name in table.partition_by if name != "batch_id"]
+        rows = rows.hint("rebalance", *keys, *table.split_by)
     if table.sort_by:
         rows = rows.sortWithinPartitions(*table.partition_by, *table.sort_by)
     return rows

@@ -121,7 +121,7 @@ def upsert_changes(
     """Upsert the rows of a streaming aggregate that each batch changes; see `Store.upsert`."""
 
     def upsert(changes: DataFrame, batch_id: int) -> None:
-        with cached(changes):
-            store.upsert(table, changes, keys, precedence)
+        with cached(changes.selectExpr(*table.column_names)) as rows:
+            store.upsert(table, rows, keys, precedence)
 
     return each_batch(aggregates, upsert, store.checkpoint(table)).outputMode("update")

@@ -24,7 +24,7 @@ def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
             "spark.sql.sources.parallelPartitionDiscovery.parallelism": (
                 spark.sparkContext.defaultParallelism
             ),
-            "spark.sql.files.openCostInBytes": 64 << 10,
+            "spark.sql.files.openCostInBytes": 16 << 10,
         },
     )
 
