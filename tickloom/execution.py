@@ -56,9 +56,8 @@ def broadcast_if_small(lookup: DataFrame, limit: int = BROADCAST_BYTES) -> DataF
     A larger one is joined by shuffle, where adaptive execution splits the hot keys.
     """
     texts = [name for name, kind in lookup.dtypes if kind == "string"]
-    widths = [str(8 + 8 * len(lookup.columns))]
-    widths += [f"coalesce(octet_length({name}), 0)" for name in texts]
-    size = lookup.selectExpr(f"coalesce(sum({' + '.join(widths)}), 0)").first()[0]
+    row_bytes = F.octet_length(F.concat_ws("", *texts)) + 8 * (1 + len(lookup.columns))
+    size = lookup.agg(F.sum(row_bytes)).first()[0] or 0
     return F.broadcast(lookup) if size <= limit else lookup.hint("merge")
 
 
@@ -70,6 +69,12 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores)
 
 
+def one_row(spark: SparkSession, /, **values: object) -> DataFrame:
+    """A DataFrame with the given values as its only row."""
+    columns = (F.lit(value).alias(name) for name, value in values.items())
+    return spark.range(1, numPartitions=1).select(*columns)
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions inside the tasks that use them, so executors need no install."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -1,23 +1,5 @@
-"""Reusable Spark SQL expressions.
+"""Column expressions for amounts, time and JSON, built only from Spark's own functions."""
 
-Each function takes SQL text, usually a column name, and returns SQL text, so expressions compose
-with f-strings. `named` and `derive` attach them to a DataFrame.
-"""
+from pyspark.sql import Column
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-
-def named(**expressions: str) -> list[Column]:
-    """Columns for `select`, `groupBy` or `agg`, given as `name="SQL"`."""
-    return [F.expr(f"{sql} AS `{name}`") for name, sql in expressions.items()]
-
-
-def derive(rows: DataFrame, /, **expressions: str) -> DataFrame:
-    """Add or replace columns, given as `name="SQL"` over the columns that `rows` has now."""
-    return rows.withColumns({name: F.expr(sql) for name, sql in expressions.items()})
-
-
-def let(name: str, value: str, body: str) -> str:
-    """SQL for `body` with `name` standing for `value`, which is evaluated only once."""
-    return f"transform(array({value}), {name} -> {body})[0]"
+ColumnOrName = Column | str

@@ -5,91 +5,98 @@ rounded or cut, it is computed so that an exact decimal half goes away from zero
 binary arithmetic gets wrong about half of the time.
 """
 
+from pyspark.sql import Column, WindowSpec
+from pyspark.sql import functions as F
+
 # Adding and removing 2**32 rounds a double to a multiple of 2**-20.
-_COARSE_GRID = "4294967296D"
+_COARSE_GRID = 2.0**32
 
 # Larger than the relative error of three stacked `steady_sum`s, smaller than a 15th digit.
-_SUM_ERROR = "7e-16"
+_SUM_ERROR = 7e-16
 
-# The units in one cent when a price is taken to 16 places.
+# Holds an amount below 1e18 to 16 places, which makes a cent `_PER_CENT` of its units.
+_DECIMAL = "decimal(34, 16)"
 _PER_CENT = 10**14
 
 
-def is_positive_finite(amount: str) -> str:
-    """Whether an amount is usable; Spark sorts NaN above infinity, so it fails as well."""
-    return f"({amount} > 0 AND {amount} < double('Infinity'))"
+def quotient(dividend: Column, divisor: Column | int) -> Column:
+    """Integer division toward zero, which stays exact where `/` would round to a double."""
+    return F.call_function("div", dividend, F.lit(divisor))
+
+
+def whole_cents(price: Column) -> Column:
+    """A price in cents, as a double; null if it has a fraction of a cent."""
+    cents = F.rint(price * 100)
+    return F.when(cents / 100 == price, cents)
 
 
-def steady_sum(amount: str) -> str:
+def steady_sum(name: str) -> Column:
     """A sum of doubles whose rounding errors do not pile up with the number or order of rows.
 
     The coarse parts add up exactly while the total is below 2**33, and the remainders are too
     small for their errors to show. Beyond that total it is as good as a plain sum.
     """
-    coarse = f"(({amount} + {_COARSE_GRID}) - {_COARSE_GRID})"
-    return f"(sum({coarse}) + sum(nanvl({amount} - {coarse}, 0D)))"
+    amount = F.col(name)
+    coarse = amount + _COARSE_GRID - _COARSE_GRID
+    return F.sum(coarse) + F.sum(F.nanvl(amount - coarse, F.lit(0.0)))
 
 
-def rounded_total(amount: str, places: int) -> str:
+def rounded_total(name: str, places: int) -> Column:
     """The sum of positive amounts, rounded once with exact halves going up."""
-    return f"round({steady_sum(amount)} * (1 + {_SUM_ERROR}), {places})"
+    return F.round(steady_sum(name) * (1 + _SUM_ERROR), places)
 
 
-def as_decimal(amount: str) -> str:
-    """The decimal that an amount prints as, to 16 places; null from 1e18 on."""
-    return f"try_cast({amount} AS decimal(34, 16))"
+def mean_to_the_cent(name: str, window: WindowSpec) -> Column:
+    """The mean price over a window, rounded to cents with exact halves going up.
 
-
-def split_cents(price: str) -> dict[str, str]:
-    """A price as two numbers that add up exactly: whole `cents`, and a `fraction` of a cent."""
-    exact = as_decimal(price)
-    is_whole = f"(rint({price} * 100) / 100 = {price} OR {price} >= 1e14)"
-    return {
-        "cents": f"if({is_whole}, rint({price} * 100), double(floor({exact} * 100)))",
-        "fraction": f"if({is_whole}, 0L, bigint({exact} * 100 % 1 * {_PER_CENT}))",
-    }
+    Whole cents and fractions of a cent are summed apart, both as integers. That is as exact as
+    a decimal sum, and only the rare price with a fraction pays for a conversion to decimal.
+    """
+    price = F.col(name)
+    whole = F.when(price >= 1e14, price * 100).otherwise(whole_cents(price))
+    exact = price.try_cast(_DECIMAL) * 100
+    cents = F.coalesce(whole, F.floor(exact).cast("double"))
+    fraction = F.when(whole.isNull(), (exact % 1 * _PER_CENT).cast("long")).otherwise(0)
+    count = F.count(price).over(window)
+    carried = quotient(2 * F.sum(fraction).over(window), _PER_CENT)
+    halves = 2 * F.sum(cents).over(window) + carried + count
+    return (halves - halves % (2 * count)) / (2 * count) / 100
+
+
+def rounded_return_pct(first: Column, last: Column) -> Column:
+    """The percent change from `first` to `last`, rounded to four places."""
+    start, end = first.try_cast(_DECIMAL), last.try_cast(_DECIMAL)
+    fits = (start.cast("double") == first) & (end.cast("double") == last) & (last / first < 1e20)
+    exact = F.round((end - start).cast("decimal(38, 16)") / start, 6) * 100
+    return F.when(fits, exact.cast("double")).otherwise(F.round((last - first) / first * 100, 4))
 
 
-def rounded_mean(cents: str, fraction: str, count: str) -> str:
-    """The mean of `count` prices, rounded to cents, from the sums of their `split_cents`."""
-    halves = f"(2 * {cents} + 2 * {fraction} DIV {_PER_CENT} + {count})"
-    return f"({halves} - {halves} % (2 * {count})) / (2 * {count}) / 100"
+def exact_product(price: Column, quantity: Column) -> Column:
+    """Price times quantity as a decimal below 1e21; exact for amounts of up to eight places."""
+    left, right = price.try_cast("decimal(18, 8)"), quantity.try_cast("decimal(18, 8)")
+    fits = (left.cast("double") == price) & (right.cast("double") == quantity)
+    return F.when(fits, left * right).otherwise((price * quantity).cast("decimal(37, 16)"))
 
 
-def rounded_return_pct(first: str, last: str) -> str:
-    """The percent change from `first` to `last`, rounded to four places."""
-    start, end = as_decimal(first), as_decimal(last)
-    change = f"cast({end} - {start} AS decimal(38, 16))"
-    return f"""
-        CASE WHEN double({start}) = {first} AND double({end}) = {last} AND {last} / {first} < 1e20
-             THEN double(round({change} / {start}, 6) * 100)
-             ELSE round(({last} - {first}) / {first} * 100, 4)
-        END"""
-
-
-def exact_product(price: str, quantity: str) -> str:
-    """Price times quantity as a decimal below 1e22; exact for amounts of up to eight places."""
-    left, right = (f"try_cast({amount} AS decimal(18, 8))" for amount in (price, quantity))
-    return f"""
-        CASE WHEN double({left}) = {price} AND double({right}) = {quantity}
-             THEN cast({left} * {right} AS decimal(38, 16))
-             ELSE cast({price} * {quantity} AS decimal(38, 16))
-        END"""
-
-
-def fixed_text(amount: str, places: int) -> str:
+def fixed_text(amount: Column, places: int) -> Column:
     """An amount as text with exactly `places` (at most six) decimals and no exponent."""
-    return f"""coalesce(
-        string(try_cast({amount} AS decimal(38, {places}))), format_string('%.{places}f', {amount})
-    )"""
+    return F.coalesce(
+        amount.try_cast(f"decimal(38, {places})").cast("string"),
+        F.format_string(f"%.{places}f", amount),
+    )
 
 
-def leading_digits(amount: str, digits: int) -> str:
+def leading_digits(amount: Column, digits: int) -> Column:
     """A positive amount cut down to its first `digits` significant decimal digits."""
-    scientific = f"format_string('%.17e', {amount})"
-    return f"double(overlay({scientific} PLACING '0' FROM {digits + 2} FOR {18 - digits}))"
+    scientific = F.format_string("%.17e", amount)
+    return F.overlay(scientific, F.lit("0"), digits + 2, 18 - digits).cast("double")
+
+
+def varies(name: str) -> Column:
+    """Whether a group holds at least two different values."""
+    return F.min(name) < F.max(name)
 
 
-def sample_deviation(value: str) -> str:
+def sample_deviation(name: str) -> Column:
     """The sample standard deviation: null for one value, and exactly zero for equal values."""
-    return f"if(count({value}) > 1 AND min({value}) = max({value}), 0D, stddev_samp({value}))"
+    return F.when(varies(name), F.stddev_samp(name)).when(F.count(name) > 1, 0.0)

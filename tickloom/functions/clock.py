@@ -3,6 +3,12 @@
 from collections.abc import Iterable
 from datetime import date
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tickloom.functions import ColumnOrName
+from tickloom.functions.amounts import quotient
+
 SECOND = 1000
 MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
@@ -13,52 +19,46 @@ MINUTES_PER_DAY = DAY // MINUTE
 LAST_MILLISECOND = 253402300799999
 
 
-def is_instant(millis: str) -> str:
-    """Whether an epoch-millisecond number lies between the years 1970 and 9999."""
-    return f"({millis} BETWEEN 0 AND {LAST_MILLISECOND})"
+def instant(millis: Column) -> Column:
+    """The timestamp of an epoch-millisecond number; null outside the years 1970 to 9999."""
+    return F.when(millis.between(0, LAST_MILLISECOND), F.timestamp_millis(millis))
 
 
-def instant(millis: str) -> str:
-    """The timestamp of an epoch-millisecond number, or null if it is out of range."""
-    return f"CASE WHEN {is_instant(millis)} THEN timestamp_millis({millis}) END"
+def offset_in(timestamp: ColumnOrName, length: Column | int) -> Column:
+    """Milliseconds since the start of the epoch-aligned period of `length` milliseconds."""
+    return F.pmod(F.unix_millis(timestamp), F.lit(length))
 
 
-def offset_in(timestamp: str, length: int | str) -> str:
-    """Milliseconds since the start of the epoch-aligned period of `length` milliseconds."""
-    return f"pmod(unix_millis({timestamp}), {length})"
+def shifted(timestamp: ColumnOrName, millis: Column | int) -> Column:
+    """A timestamp, cut down to whole milliseconds, moved forward by `millis`."""
+    return F.timestamp_millis(F.unix_millis(timestamp) + millis)
 
 
-def floor_time(timestamp: str, length: int | str) -> str:
+def floor_time(timestamp: ColumnOrName, length: Column | int) -> Column:
     """The start of the epoch-aligned period of `length` milliseconds that holds a timestamp."""
-    return f"timestamp_millis(unix_millis({timestamp}) - {offset_in(timestamp, length)})"
+    return F.timestamp_millis(F.unix_millis(timestamp) - offset_in(timestamp, length))
 
 
-def shifted(timestamp: str, millis: int | str) -> str:
-    """A whole-millisecond timestamp moved forward by `millis`."""
-    return f"timestamp_millis(unix_millis({timestamp}) + {millis})"
+def periods_since_epoch(timestamp: ColumnOrName, length: int) -> Column:
+    """How many whole periods of `length` milliseconds lie between 1970 and a later timestamp."""
+    return quotient(F.unix_millis(timestamp), length)
 
 
-def minute_number(minute: str) -> str:
-    """The number of minutes from the epoch to the start of a minute."""
-    return f"(unix_millis({minute}) DIV {MINUTE})"
+def millis_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
+    """The time between two timestamps that are first cut down to whole milliseconds."""
+    return F.unix_millis(later) - F.unix_millis(earlier)
 
 
-def utc_day(timestamp: str) -> str:
+def utc_day(timestamp: ColumnOrName) -> Column:
     """The UTC date of a timestamp."""
-    return f"date_from_unix_date(int(floor(unix_millis({timestamp}) / {DAY})))"
-
-
-def day_start(day: str) -> str:
-    """The UTC midnight at which a date begins."""
-    return f"timestamp_millis(unix_date({day}) * {DAY}L)"
+    return F.date_from_unix_date(F.floor(F.unix_millis(timestamp) / DAY))
 
 
-def date_literal(day: date) -> str:
-    """A Python date as a SQL literal."""
-    return f"DATE'{day.isoformat()}'"
+def date_literal(day: date) -> Column:
+    """A Python date as a column. Going by text keeps the JVM's time zone out of it."""
+    return F.expr(f"DATE'{day.isoformat()}'")
 
 
-def on_days(days: Iterable[date]) -> str:
+def on_days(days: Iterable[date]) -> Column:
     """Whether the `day` column is one of `days`, in a form that prunes partitions."""
-    literals = ", ".join(date_literal(day) for day in sorted(days))
-    return f"day IN ({literals})" if literals else "false"
+    return F.col("day").isin([date_literal(day) for day in sorted(days)])

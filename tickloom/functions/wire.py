@@ -1,6 +1,11 @@
 """Reading values out of the exchange's JSON lines."""
 
-from tickloom.functions import let
+import math
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tickloom.functions import ColumnOrName
 
 # Tick field -> its short key on the wire. A normalised record uses the field names as keys.
 SHORT_KEYS = {
@@ -15,84 +20,85 @@ SHORT_KEYS = {
 # Every key that a trade record may carry without being a sign of schema drift.
 KNOWN_KEYS = ("e", "E", "M", "ingest_time", *SHORT_KEYS.values(), *SHORT_KEYS)
 
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_INTEGER = r"\A[+-]?\d++\z"
+_DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
+_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 
 
-def has_content(line: str) -> str:
+def has_content(name: str) -> Column:
     """Whether a line holds anything but spaces and tabs."""
-    return rf"({line} RLIKE r'[^ \t]')"
+    return F.col(name).rlike(r"[^ \t]")
 
 
-def whole_json(text: str, schema: str) -> str:
-    """Text parsed as `schema`, or null unless all of it is one strict JSON value.
+def parse_padded(text: ColumnOrName, schema: str) -> Column:
+    """Parse strict JSON text as the first of two array elements, for `sole_value` to unpack.
 
-    Spark's parser stops after the first value it finds. Parsing the text as the first of two
-    array elements exposes a record with other text glued to its end.
+    On its own, Spark's parser stops after the first value it finds, and would accept a record
+    that has other text glued to its end.
     """
-    pair = f"from_json(concat('[', {text}, ',{{}}]'), 'array<{schema}>', {_STRICT})"
-    return let("pair", pair, "if(size(pair) = 2, pair[0], NULL)")
+    return F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), f"array<{schema}>", _STRICT)
+
 
+def sole_value(padded: str) -> Column:
+    """The value in a column of `parse_padded`; null unless it made up the whole text."""
+    return F.when(F.size(padded) == 2, F.get(padded, 0))
 
-def read_integer(text: str) -> str:
+
+def read_integer(text: Column) -> Column:
     """A 64-bit integer, or null."""
-    return rf"CASE WHEN {text} RLIKE r'\A[+-]?\d++\z' THEN try_cast({text} AS bigint) END"
+    return F.when(text.rlike(_INTEGER), text.try_cast("long"))
 
 
-def read_amount(text: str) -> str:
+def read_amount(text: Column) -> Column:
     """A finite decimal number, or null. A plain cast would also take 'NaN', '1d' and '0x1p3'."""
-    number = f"try_cast({text} AS double)"
-    return rf"""
-        CASE WHEN {text} RLIKE r'\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z'
-              AND abs({number}) < double('Infinity')
-             THEN {number}
-        END"""
+    number = text.try_cast("double")
+    return F.when(text.rlike(_DECIMAL) & (F.abs(number) < math.inf), number)
 
 
-def read_flag(text: str) -> str:
-    """True or false, or null."""
-    return f"CASE {text} WHEN 'true' THEN true WHEN 'false' THEN false END"
+def read_flag(text: Column) -> Column:
+    """True or false, or null. A plain cast would also take 'yes' and '1'."""
+    return F.when(text.isin("true", "false"), text == "true")
 
 
-def read_text(variant: str) -> str:
+def read_text(variant: Column) -> Column:
     """The text of a JSON string, number or boolean; null for an object or array."""
-    text = f"string({variant})"
-    return f"""
-        CASE WHEN left({text}, 1) NOT IN ('{{', '[') OR schema_of_variant({variant}) = 'STRING'
-             THEN {text}
-        END"""
+    text = variant.cast("string")
+    looks_plain = ~F.substring(text, 1, 1).isin("{", "[")
+    return F.when(looks_plain | (F.schema_of_variant(variant) == "STRING"), text)
 
 
-def mark_strings(text: str) -> str:
+def mark_strings(text: ColumnOrName) -> Column:
     """JSON text with `$` put in front of the content of every string, keys included.
 
     Parsed into a map of strings, a value then still shows whether it was quoted.
     """
-    return rf"""regexp_replace({text}, r'"((?:[^"\\]++|\\.)*+)"', r'"\$$1"')"""
+    return F.regexp_replace(text, _STRING, r'"\$$1"')
 
 
-def unmark(marked: str) -> str:
+def unmark(marked: Column) -> Column:
     """The content of a marked string; null for a value of any other kind."""
-    return f"CASE WHEN startswith({marked}, '$') THEN substring({marked}, 2) END"
+    return F.when(marked.startswith("$"), F.substr(marked, F.lit(2)))
 
 
-def json_kind(marked: str) -> str:
+def json_kind(marked: Column) -> Column:
     """The JSON type of a value that was parsed from `mark_strings` text."""
-    return f"""
-        CASE WHEN {marked} IS NULL THEN 'null'
-             WHEN startswith({marked}, '$') THEN 'string'
-             WHEN startswith({marked}, '{{') THEN 'object'
-             WHEN startswith({marked}, '[') THEN 'array'
-             WHEN {marked} IN ('true', 'false') THEN 'boolean'
-             ELSE 'number'
-        END"""
+    return (
+        F.when(marked.isNull(), "null")
+        .when(marked.startswith("$"), "string")
+        .when(marked.startswith("{"), "object")
+        .when(marked.startswith("["), "array")
+        .when(marked.isin("true", "false"), "boolean")
+        .otherwise("number")
+    )
 
 
-def without_repeated_keys(fields: str) -> str:
+def without_repeated_keys(name: str) -> Column:
     """A parsed map with only the last entry of each key."""
-    is_last = "NOT array_contains(slice(map_keys(found), i + 2, size(found)), entry.key)"
-    return let(
-        "found",
-        fields,
-        f"""CASE WHEN size(array_distinct(map_keys(found))) = size(found) THEN found
-                 ELSE map_from_entries(filter(map_entries(found), (entry, i) -> {is_last})) END""",
+    keys, count = F.map_keys(name), F.size(name)
+    last_entries = F.filter(
+        F.map_entries(name),
+        lambda entry, index: ~F.array_contains(F.slice(keys, index + 2, count), entry["key"]),
     )
+    all_differ = F.size(F.array_distinct(keys)) == count
+    return F.when(all_differ, F.col(name)).otherwise(F.map_from_entries(last_entries))

@@ -3,27 +3,23 @@
 What is normal is learned per symbol from quantiles, which the anomalies themselves cannot drag.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tickloom.execution import broadcast_if_small, materialize
-from tickloom.functions import derive, named
-from tickloom.functions.clock import MINUTE, floor_time, minute_number
+from tickloom.functions.clock import MINUTE, floor_time, millis_between
 from tickloom.operators.candles import minute_candles
 from tickloom.operators.series import own_rows, trailing, with_earlier_rows
-from tickloom.operators.tick_checks import DELAY_MS
 
-# Aspect of a trade -> how it is measured, and the least spread assumed for a symbol.
-_ASPECTS = {
-    "price": ("(ln(price) - ln(usual_price)) / sqrt(price_age)", 1e-4),
-    "size": ("ln(quantity)", 0.1),
-    "pace": ("ln(minute_trades)", 0.5),
-    "delay": (f"asinh({DELAY_MS} / {MINUTE})", 1.5),
-}
+# Each aspect of a trade, with the least spread that is assumed for it in any symbol.
+_LEAST_SPREAD = {"price": 1e-4, "size": 0.1, "pace": 0.5, "delay": 1.5}
 
 # The number of standard deviations between a normal distribution's 10th and 90th percentile.
 _DECILE_SPAN = 2.563
+_DECILE_ACCURACY = 1000
 
 _RECENT_CANDLES = 5
+_TRADE = ("symbol", "trade_id", "trade_ts", "price", "quantity")
 
 
 def trade_features(trades: DataFrame) -> DataFrame:
@@ -33,32 +29,40 @@ def trade_features(trades: DataFrame) -> DataFrame:
     """
     series = minute_candles(trades).select("symbol", "day", "minute", "close", "trade_count")
     recent = trailing(_RECENT_CANDLES)
-    context = derive(
-        with_earlier_rows(series, _RECENT_CANDLES - 1),
-        closes=f"sort_array(collect_list(close) {recent})",
-        price_age=f"1 + {minute_number('minute')} - min({minute_number('minute')}) {recent}",
+    context = (
+        with_earlier_rows(series, _RECENT_CANDLES - 1)
+        .withColumn("closes", F.sort_array(F.collect_list("close").over(recent)))
+        .withColumn("oldest", F.min("minute").over(recent))
+        .transform(own_rows)
+        .select(
+            "symbol",
+            "minute",
+            F.expr("closes[size(closes) DIV 2]").alias("usual_price"),
+            (1 + millis_between("oldest", "minute") / MINUTE).alias("price_age"),
+            F.col("trade_count").alias("minute_trades"),
+        )
     )
-    context = own_rows(context).selectExpr(
-        "symbol",
-        "minute",
-        "closes[size(closes) DIV 2] AS usual_price",
-        "price_age",
-        "trade_count AS minute_trades",
+    return (
+        trades.withColumn("minute", floor_time("trade_ts", MINUTE))
+        .join(broadcast_if_small(materialize(context)), ["symbol", "minute"])
+        .select(
+            *_TRADE,
+            ((F.ln("price") - F.ln("usual_price")) / F.sqrt("price_age")).alias("price_feature"),
+            F.ln("quantity").alias("size_feature"),
+            F.ln("minute_trades").alias("pace_feature"),
+            F.asinh(millis_between("trade_ts", "ingest_time") / MINUTE).alias("delay_feature"),
+        )
     )
-    placed = derive(trades, minute=floor_time("trade_ts", MINUTE)).join(
-        broadcast_if_small(materialize(context)), ["symbol", "minute"]
-    )
-    features = {f"{aspect}_feature": sql for aspect, (sql, _) in _ASPECTS.items()}
-    return placed.select("symbol", "trade_id", "trade_ts", "price", "quantity", *named(**features))
 
 
 def learn_profiles(features: DataFrame) -> DataFrame:
-    """Per symbol, the 10th, 50th and 90th percentile of each of the `trade_features`."""
-    deciles = {
-        f"{aspect}_profile": f"percentile_approx({aspect}_feature, array(0.1, 0.5, 0.9), 1000)"
-        for aspect in _ASPECTS
-    }
-    return features.groupBy("symbol").agg(*named(**deciles))
+    """Per symbol, a robust `<aspect>_centre` and `<aspect>_spread` of the `trade_features`."""
+    figures = []
+    for aspect, least in _LEAST_SPREAD.items():
+        deciles = F.percentile_approx(f"{aspect}_feature", [0.1, 0.5, 0.9], _DECILE_ACCURACY)
+        spread = F.greatest((deciles[2] - deciles[0]) / _DECILE_SPAN, F.lit(least))
+        figures += [deciles[1].alias(f"{aspect}_centre"), spread.alias(f"{aspect}_spread")]
+    return features.groupBy("symbol").agg(*figures)
 
 
 def score_trades(features: DataFrame, profiles: DataFrame, threshold: float = 6.0) -> DataFrame:
@@ -66,19 +70,19 @@ def score_trades(features: DataFrame, profiles: DataFrame, threshold: float = 6.
 
     The profiles may come from other days; trades of a symbol without one get no score.
     """
-    profiled = features.join(broadcast_if_small(materialize(profiles)), "symbol", "left")
-    z_scores = {
-        f"{aspect}_z": f"""({aspect}_feature - {aspect}_profile[1])
-            / greatest(({aspect}_profile[2] - {aspect}_profile[0]) / {_DECILE_SPAN}, {least}D)"""
-        for aspect, (_, least) in _ASPECTS.items()
-    }
-    candidates = ", ".join(f"struct(abs({a}_z) AS size, '{a}' AS aspect)" for a in _ASPECTS)
-    scored = derive(
-        profiled.select("symbol", "trade_id", "trade_ts", "price", "quantity", *named(**z_scores)),
-        score=f"sqrt({' + '.join(f'{z} * {z}' for z in z_scores)})",
+
+    def z_score(aspect: str) -> Column:
+        distance = F.col(f"{aspect}_feature") - F.col(f"{aspect}_centre")
+        return (distance / F.col(f"{aspect}_spread")).alias(f"{aspect}_z")
+
+    sizes = {aspect: F.abs(f"{aspect}_z") for aspect in _LEAST_SPREAD}
+    leading = F.greatest(
+        *(F.struct(size.alias("size"), F.lit(name).alias("aspect")) for name, size in sizes.items())
     )
-    return derive(
-        scored,
-        is_anomaly=f"score >= {threshold}D",
-        reason=f"CASE WHEN score >= {threshold}D THEN greatest({candidates}).aspect END",
+    is_anomaly = F.col("score") >= threshold
+    return (
+        features.join(broadcast_if_small(materialize(profiles)), "symbol", "left")
+        .select(*_TRADE, *map(z_score, _LEAST_SPREAD))
+        .withColumn("score", F.sqrt(sum(size * size for size in sizes.values())))
+        .withColumns({"is_anomaly": is_anomaly, "reason": F.when(is_anomaly, leading["aspect"])})
     )

@@ -10,10 +10,10 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tickloom.execution import materialize, ship_with_tasks
-from tickloom.functions import derive, named
 
 ship_with_tasks(__name__)
 
@@ -39,11 +39,13 @@ _STATE = pa.schema(
 
 def calibrate_bands(trades: DataFrame, deviations: float = 3.0, bins: int = BINS) -> DataFrame:
     """Per symbol, the band left when removing outliers again and again removes no more."""
-    prices = materialize(
-        derive(trades.groupBy("symbol", "price").agg(*named(weight="count(*)")), level="ln(price)")
-    )
+    histogram = trades.groupBy("symbol", "price").agg(F.count("*").alias("weight"))
+    prices = materialize(histogram.withColumn("level", F.ln("price")))
     unsettled = prices.groupBy("symbol").agg(
-        *named(trades="sum(weight)", rounds="0", floor="min(level)", ceiling="max(level)")
+        F.sum("weight").alias("trades"),
+        F.lit(0).alias("rounds"),
+        F.min("level").alias("floor"),
+        F.max("level").alias("ceiling"),
     )
     settled = []
     while True:
@@ -62,19 +64,21 @@ def calibrate_bands(trades: DataFrame, deviations: float = 3.0, bins: int = BINS
 
 def _binned(prices: DataFrame, intervals: DataFrame, bins: int) -> DataFrame:
     """Moments of the log prices in each bin of a symbol's interval, taken from the bin's edge."""
-    width = f"greatest((ceiling - floor) / {bins}, 1e-15)"
-    inside = derive(
-        prices.join(intervals, "symbol").where("level BETWEEN floor AND ceiling"),
-        edge=f"floor + {width} * floor((level - floor) / {width})",
-    )
-    return inside.groupBy(*intervals.columns, "edge").agg(
-        *named(
-            weight="sum(weight)",
-            offsets="sum(weight * (level - edge))",
-            squares="sum(weight * (level - edge) * (level - edge))",
-            lowest="min(level)",
-            highest="max(level)",
-            price="min(price)",
+    level, floor, ceiling = F.col("level"), F.col("floor"), F.col("ceiling")
+    width = F.greatest((ceiling - floor) / bins, F.lit(1e-15))
+    weight, offset = F.col("weight"), level - F.col("edge")
+    return (
+        prices.join(intervals, "symbol")
+        .where(level.between(floor, ceiling))
+        .withColumn("edge", floor + width * F.floor((level - floor) / width))
+        .groupBy(*intervals.columns, "edge")
+        .agg(
+            F.sum(weight).alias("weight"),
+            F.sum(weight * offset).alias("offsets"),
+            F.sum(weight * offset * offset).alias("squares"),
+            F.min(level).alias("lowest"),
+            F.max(level).alias("highest"),
+            F.min("price").alias("price"),
         )
     )
 

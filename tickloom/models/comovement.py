@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.execution import materialize, ship_with_tasks
-from tickloom.functions import derive, named
-from tickloom.functions.clock import minute_number
+from tickloom.functions.amounts import varies
 from tickloom.operators.candles import closes
 from tickloom.operators.components import smallest_connected
 from tickloom.operators.risk import minute_returns
@@ -25,28 +24,31 @@ _NO_VARIANCE = 1e-13
 _PAIR_SUMS = ("shared", "sum_a", "sum_b", "squares_a", "squares_b", "products")
 
 
-def pair_sums(returns: DataFrame, symbol_count: int, tile_size: int = SYMBOLS_PER_TILE) -> DataFrame:
+def pair_sums(
+    returns: DataFrame, symbol_count: int, tile_size: int = SYMBOLS_PER_TILE
+) -> DataFrame:
     """Sums over the minutes that two symbols share, for `symbol_a <= symbol_b`.
 
     Returns are never joined to each other. Symbols are hashed into tiles, and a task multiplies
     one day's matrices of two tiles, so its memory is bounded by the tile size.
     """
     tiles = max(1, math.ceil(symbol_count / tile_size))
-    copies = returns.selectExpr(
+    copies = returns.select(
         "symbol",
         "day",
-        f"{minute_number('minute')} AS minute",
+        F.unix_millis("minute").alias("minute"),
         "log_return",
-        f"int(pmod(xxhash64(symbol), {tiles})) AS tile",
-        f"explode(sequence(0, {tiles - 1})) AS partner",
+        F.pmod(F.xxhash64("symbol"), tiles).cast("int").alias("tile"),
+        F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))).alias("partner"),
     )
+    tile_pair = {"low_tile": F.least("tile", "partner"), "high_tile": F.greatest("tile", "partner")}
     schema = ", ".join(["symbol_a string", "symbol_b string", *(f"{s} double" for s in _PAIR_SUMS)])
     return (
-        derive(copies, low_tile="least(tile, partner)", high_tile="greatest(tile, partner)")
-        .groupBy("day", "low_tile", "high_tile")
+        copies.withColumns(tile_pair)
+        .groupBy("day", *tile_pair)
         .applyInArrow(_multiply_tiles, schema)
         .groupBy("symbol_a", "symbol_b")
-        .agg(*named(**{name: f"sum({name})" for name in _PAIR_SUMS}))
+        .agg(*(F.sum(name).alias(name) for name in _PAIR_SUMS))
     )
 
 
@@ -60,25 +62,26 @@ def correlations(
     returns = materialize(returns)
     centres = (
         returns.groupBy("symbol")
-        .agg(*named(centre="avg(log_return)", return_count="count(*)"))
-        .where(f"return_count >= {min_shared}")
+        .agg(F.avg("log_return").alias("centre"), F.count("*").alias("return_count"))
+        .where(F.col("return_count") >= min_shared)
     )
     # Centring changes no correlation, but keeps the subtractions below from losing digits.
-    centred = derive(returns.join(centres, "symbol"), log_return="log_return - centre")
-    pairs = derive(
-        pair_sums(centred, centres.count(), tile_size),
-        spread_a="squares_a - sum_a * sum_a / shared",
-        spread_b="squares_b - sum_b * sum_b / shared",
-    ).where(f"symbol_a != symbol_b AND shared >= {min_shared}")
-    both_vary = f"spread_a > {_NO_VARIANCE} * squares_a AND spread_b > {_NO_VARIANCE} * squares_b"
-    pearson = "(products - sum_a * sum_b / shared) / sqrt(spread_a * spread_b)"
-    return pairs.select(
-        "symbol_a",
-        "symbol_b",
-        *named(
-            shared_minutes="bigint(shared)",
-            correlation=f"CASE WHEN {both_vary} THEN greatest(-1D, least(1D, {pearson})) END",
-        ),
+    centred = returns.join(centres, "symbol").withColumn("log_return", F.expr("log_return - centre"))
+    spread_a = F.expr("squares_a - sum_a * sum_a / shared")
+    spread_b = F.expr("squares_b - sum_b * sum_b / shared")
+    a_varies = spread_a > _NO_VARIANCE * F.col("squares_a")
+    b_varies = spread_b > _NO_VARIANCE * F.col("squares_b")
+    pearson = F.expr("products - sum_a * sum_b / shared") / F.sqrt(spread_a * spread_b)
+    clamped = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), pearson))
+    return (
+        pair_sums(centred, centres.count(), tile_size)
+        .where(F.expr("symbol_a != symbol_b") & (F.col("shared") >= min_shared))
+        .select(
+            "symbol_a",
+            "symbol_b",
+            F.col("shared").cast("long").alias("shared_minutes"),
+            F.when(a_varies & b_varies, clamped).alias("correlation"),
+        )
     )
 
 
@@ -90,19 +93,18 @@ def symbol_groups(
     links = materialize(
         correlations(minute_returns(series), min_shared)
         .where(F.col("correlation") >= min_correlation)
-        .select(*named(a="symbol_a", b="symbol_b"))
+        .selectExpr("symbol_a AS a", "symbol_b AS b")
     )
     roots = smallest_connected(links).withColumnRenamed("node", "symbol")
-    members = (
+    members = materialize(
         series.selectExpr("symbol", "0 AS links")
         .union(links.selectExpr("explode(array(a, b))", "1"))
         .groupBy("symbol")
-        .agg(*named(link_count="sum(links)"))
+        .agg(F.sum("links").alias("link_count"))
         .join(roots, "symbol", "left")
         .selectExpr("symbol", "coalesce(root, symbol) AS group_id", "link_count")
     )
-    members = materialize(members)
-    sizes = members.groupBy("group_id").agg(*named(group_size="count(*)"))
+    sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
     return members.join(sizes, "group_id").select("symbol", "group_id", "group_size", "link_count")
 
 
@@ -115,27 +117,25 @@ def betas(returns: DataFrame, lead: str, min_shared: int = 30) -> DataFrame:
         .join(returns.where(is_lead).selectExpr("minute", "log_return AS lead_return"), "minute")
         .groupBy("symbol")
         .agg(
-            *named(
-                shared_minutes="count(*)",
-                lead_varies="min(lead_return) < max(lead_return)",
-                own_varies="min(log_return) < max(log_return)",
-                lead_mean="avg(lead_return)",
-                own_mean="avg(log_return)",
-                lead_variance="var_pop(lead_return)",
-                own_variance="var_pop(log_return)",
-                covariance="covar_pop(lead_return, log_return)",
-            )
+            F.count("*").alias("shared_minutes"),
+            varies("lead_return").alias("lead_varies"),
+            varies("log_return").alias("own_varies"),
+            F.avg("lead_return").alias("lead_mean"),
+            F.avg("log_return").alias("own_mean"),
+            F.var_pop("lead_return").alias("lead_variance"),
+            F.var_pop("log_return").alias("own_variance"),
+            F.covar_pop("lead_return", "log_return").alias("covariance"),
         )
-        .where(f"shared_minutes >= {min_shared}")
+        .where(F.col("shared_minutes") >= min_shared)
     )
-    return derive(fits, beta="if(lead_varies, try_divide(covariance, lead_variance), NULL)").select(
+    beta = F.when(F.col("lead_varies"), F.try_divide("covariance", "lead_variance"))
+    explained = F.try_divide(beta * F.col("covariance"), "own_variance")
+    return fits.select(
         "symbol",
         "shared_minutes",
-        *named(
-            alpha="own_mean - beta * lead_mean",
-            beta="beta",
-            r_squared="if(own_varies, try_divide(beta * covariance, own_variance), NULL)",
-        ),
+        (F.col("own_mean") - beta * F.col("lead_mean")).alias("alpha"),
+        beta.alias("beta"),
+        F.when(F.col("own_varies"), explained).alias("r_squared"),
     )
 
 

@@ -1,11 +1,14 @@
 """Principal components of the symbols' minute returns; an absent return counts as zero."""
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tickloom.execution import materialize
-from tickloom.functions import derive, named
 from tickloom.models.comovement import pair_sums
 
 # Up to this many symbols the covariance matrix (8 MB) is decomposed directly.
@@ -13,110 +16,134 @@ DENSE_SYMBOLS = 1000
 
 # Extra vectors speed up subspace iteration; it stops at this residual, as a share of the trace.
 _SPARE_VECTORS = 7
-_RESIDUAL = 1e-8
+_RESIDUAL = 1e-7
+
+
+@dataclass(frozen=True)
+class _Sample:
+    """The returns to decompose, and the `total` of each of their symbols."""
+
+    returns: DataFrame
+    symbols: DataFrame
+    symbol_count: int
+    minutes: int
+    trace: float
 
 
 def common_factors(
     returns: DataFrame, factors: int = 3, min_returns: int = 30, dense_symbols: int = DENSE_SYMBOLS
 ) -> DataFrame:
     """Each symbol's loading on the leading factors, with each factor's variance and share."""
-    returns = materialize(returns)
+    sample = _sample(materialize(returns), max(min_returns, 2))
+    solve = _solve_directly if sample.symbol_count <= dense_symbols else _solve_by_iteration
+    loadings = solve(sample, min(factors, sample.symbol_count))
+    share = F.try_divide("factor_variance", F.lit(sample.trace))
+    return loadings.withColumn("explained_share", share)
+
+
+def _sample(returns: DataFrame, min_returns: int) -> _Sample:
     symbols = materialize(
         returns.groupBy("symbol")
-        .agg(*named(size="count(*)", total="sum(log_return)", squares="sum(pow(log_return, 2))"))
-        .where(f"size >= {max(min_returns, 2)}")
+        .agg(
+            F.count("*").alias("return_count"),
+            F.sum("log_return").alias("total"),
+            F.sum(F.pow("log_return", 2)).alias("squares"),
+        )
+        .where(F.col("return_count") >= min_returns)
     )
     returns = returns.join(symbols, "symbol", "left_semi")
     minutes = returns.select("minute").distinct().count()
-    symbol_count, trace = symbols.selectExpr(
-        "count(*)", f"coalesce(sum((squares - total * total / {minutes}) / {minutes - 1}), 0D)"
-    ).first()
-    solve = _solve_directly if symbol_count <= dense_symbols else _solve_by_iteration
-    loadings = solve(returns, symbols, symbol_count, minutes, min(factors, symbol_count), trace)
-    return derive(loadings, explained_share=f"try_divide(factor_variance, {trace!r}D)")
+    variance = (F.col("squares") - F.pow("total", 2) / minutes) / (minutes - 1)
+    count, trace = symbols.agg(F.count("*"), F.sum(variance)).first()
+    return _Sample(returns, symbols.select("symbol", "total"), count, minutes, trace or 0.0)
 
 
-def _solve_directly(
-    returns: DataFrame, symbols: DataFrame, size: int, minutes: int, factors: int, trace: float
-) -> DataFrame:
+def _solve_directly(sample: _Sample, factors: int) -> DataFrame:
     """Spark reduces all returns to the covariance matrix, which is small enough to decompose."""
-    totals = symbols.toArrow().sort_by("symbol")
-    pairs = pair_sums(returns, size).select("symbol_a", "symbol_b", "products").toArrow()
-    a, b = (
-        pa.compute.index_in(pairs[side], totals["symbol"]).to_numpy()
-        for side in ("symbol_a", "symbol_b")
-    )
+    size, minutes = sample.symbol_count, sample.minutes
+    totals = sample.symbols.toArrow().sort_by("symbol")
+    pairs = pair_sums(sample.returns, size).select("symbol_a", "symbol_b", "products").toArrow()
+    a = pc.index_in(pairs["symbol_a"], totals["symbol"]).to_numpy()
+    b = pc.index_in(pairs["symbol_b"], totals["symbol"]).to_numpy()
     products = np.zeros((size, size))
     products[a, b] = products[b, a] = pairs["products"].to_numpy()
     sums = totals["total"].to_numpy()
     variances, vectors = _leading((products - np.outer(sums, sums) / minutes) / (minutes - 1))
-    factor, symbol = np.indices((factors, size)).reshape(2, -1)
-    return returns.sparkSession.createDataFrame(
-        pa.table(
-            {
-                "symbol": totals["symbol"].take(symbol),
-                "factor": (factor + 1).astype(np.int32),
-                "loading": vectors[symbol, factor],
-                "factor_variance": variances[factor],
-            }
-        )
-    )
+    factor, symbol = np.indices((factors, size)).reshape(2, factors * size)
+    loadings = {
+        "symbol": totals["symbol"].take(symbol),
+        "factor": (factor + 1).astype(np.int32),
+        "loading": vectors[symbol, factor],
+        "factor_variance": variances[factor],
+    }
+    return sample.returns.sparkSession.createDataFrame(pa.table(loadings))
 
 
-def _solve_by_iteration(
-    returns: DataFrame, symbols: DataFrame, size: int, minutes: int, factors: int, trace: float
-) -> DataFrame:
-    """Subspace iteration in which the vectors stay a DataFrame with one row per symbol."""
-    width = min(size, factors + _SPARE_VECTORS)
-    vectors, images = ([f"{prefix}{k}" for k in range(width)] for prefix in "vw")
-    start = {name: f"xxhash64(symbol, {k}) / 1e19" for k, name in enumerate(vectors)}
-    basis = derive(symbols.select("symbol", "total"), **start)
+def _solve_by_iteration(sample: _Sample, factors: int) -> DataFrame:
+    """Subspace iteration, with each symbol's entry of all vectors in the array column `vectors`."""
+    width = min(sample.symbol_count, factors + _SPARE_VECTORS)
+    start = F.array(*(F.xxhash64("symbol", F.lit(k)) / 1e19 for k in range(width)))
+    basis = sample.symbols.withColumn("vectors", start)
+    tolerance = _RESIDUAL * sample.trace
     while True:
         # A second pass repairs what the first leaves of nearly parallel vectors.
         for _ in range(2):
-            scales, axes = _leading(_dot_products(basis, vectors, vectors))
-            basis = _mixed(basis, vectors, axes / np.sqrt(scales))
-        basis = materialize(_with_images(basis, returns, minutes, vectors, images))
-        variances, rotation = _leading(_dot_products(basis, vectors, images))
-        basis = _mixed(_mixed(basis, vectors, rotation), images, rotation)
-        residuals = [f"sqrt(sum(pow(w{k} - {variances[k]}D * v{k}, 2)))" for k in range(factors)]
-        if trace <= 0 or max(basis.selectExpr(*residuals).first()) <= _RESIDUAL * trace:
-            rows = ", ".join(f"{k + 1}, v{k}, {variances[k]}D" for k in range(factors))
-            return basis.selectExpr(
-                "symbol", f"stack({factors}, {rows}) AS (factor, loading, factor_variance)"
-            )
+            scales, axes = _leading(_dot_products(basis, "vectors", "vectors", width))
+            basis = basis.withColumn("vectors", _times("vectors", axes / np.sqrt(scales)))
+        basis = materialize(_with_images(basis, sample, width))
+        variances, rotation = _leading(_dot_products(basis, "vectors", "images", width))
+        basis = basis.withColumns({name: _times(name, rotation) for name in ("vectors", "images")})
+
+        error = F.zip_with("images", _times("vectors", np.diag(variances)), lambda a, b: a - b)
+        squares = _dot_products(basis.withColumn("error", error), "error", "error", width)
+        if sample.trace <= 0 or np.sqrt(np.diag(squares)[:factors].max()) <= tolerance:
+            break
         # The small shift keeps vectors without any variance from collapsing to zero.
-        shift = _RESIDUAL * trace
-        steps = {
-            f"v{k}": f"(w{k} + {shift}D * v{k}) / {variances[k] + shift}D" for k in range(width)
-        }
-        basis = derive(basis, **steps).drop(*images)
+        shifted = F.zip_with("images", "vectors", lambda image, entry: image + tolerance * entry)
+        rescaled = _times("vectors", np.diag(1 / (variances + tolerance)))
+        basis = basis.withColumn("vectors", shifted).withColumn("vectors", rescaled).drop("images")
+
+    return basis.select("symbol", F.posexplode(F.slice("vectors", 1, factors))).select(
+        "symbol",
+        F.expr("pos + 1").alias("factor"),
+        F.col("col").alias("loading"),
+        F.get(F.lit(variances), "pos").alias("factor_variance"),
+    )
 
 
-def _with_images(
-    basis: DataFrame, returns: DataFrame, minutes: int, vectors: list[str], images: list[str]
-) -> DataFrame:
-    """Add the covariance matrix times each vector, without ever forming that matrix."""
-    means = basis.selectExpr(*(f"sum(total * {name}) / {minutes}" for name in vectors)).first()
-    weighted = {image: f"sum(log_return * {name})" for image, name in zip(images, vectors)}
-    scores = returns.join(basis, "symbol").groupBy("minute").agg(*named(**weighted))
-    covariances = {
-        image: f"sum(log_return * ({image} - {mean}D)) / {minutes - 1}"
-        for image, mean in zip(images, means)
-    }
-    per_symbol = returns.join(scores, "minute").groupBy("symbol").agg(*named(**covariances))
-    return basis.join(per_symbol, "symbol")
+def _with_images(basis: DataFrame, sample: _Sample, width: int) -> DataFrame:
+    """Add `images`, the covariance matrix times the vectors, without ever forming that matrix."""
+
+    def weighted_sums(weight: Column, name: str) -> Column:
+        return F.array(*(F.sum(weight * F.get(name, k)) for k in range(width)))
+
+    change = F.col("log_return")
+    means = basis.agg(weighted_sums(F.col("total") / sample.minutes, "vectors")).first()[0]
+    centred = F.zip_with(weighted_sums(change, "vectors"), F.lit(means), lambda a, b: a - b)
+    scores = sample.returns.join(basis, "symbol").groupBy("minute").agg(centred.alias("scores"))
+    images = (
+        sample.returns.join(scores, "minute")
+        .groupBy("symbol")
+        .agg(weighted_sums(change / (sample.minutes - 1), "scores").alias("images"))
+    )
+    return basis.join(images, "symbol")
+
+
+def _dot_products(rows: DataFrame, left: str, right: str, width: int) -> np.ndarray:
+    """The dot product of each vector in the array column `left` with each one in `right`."""
+    outer = F.flatten(F.transform(left, lambda a: F.transform(right, lambda b: a * b)))
+    sums = rows.select(F.posexplode(outer)).groupBy("pos").sum("col").collect()
+    return np.reshape([total for _, total in sorted(sums)], (width, width))
 
 
-def _dot_products(rows: DataFrame, left: list[str], right: list[str]) -> np.ndarray:
-    sums = rows.selectExpr(*(f"sum({a} * {b})" for a in left for b in right)).first()
-    return np.reshape(sums, (len(left), len(right)))
+def _times(name: str, matrix: np.ndarray) -> Column:
+    """An array column, as a row vector, times a small matrix."""
 
+    def entry(weights: Column) -> Column:
+        products = F.zip_with(name, weights, lambda a, b: a * b)
+        return F.aggregate(products, F.lit(0.0), lambda a, b: a + b)
 
-def _mixed(rows: DataFrame, columns: list[str], weights: np.ndarray) -> DataFrame:
-    """Replace `columns` by their product with a small square matrix."""
-    mixes = (" + ".join(f"{w}D * {name}" for w, name in zip(mix, columns)) for mix in weights.T)
-    return derive(rows, **dict(zip(columns, mixes)))
+    return F.transform(F.array(*(F.lit(column) for column in matrix.T)), entry)
 
 
 def _leading(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,18 +1,19 @@
 """Forecasts of the next minute, learned before a cut-off day and applied from that day on."""
 
 import itertools
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tickloom.execution import materialize
-from tickloom.functions import derive, named
-from tickloom.functions.clock import MINUTE, date_literal, shifted
+from tickloom.functions.clock import date_literal
 from tickloom.operators.series import (
+    minutes_since_previous,
     own_rows,
     position,
     preceding,
@@ -24,6 +25,9 @@ from tickloom.operators.series import (
 # Features whose correlation matrix has a smaller eigenvalue do not determine a model.
 _COLLINEAR = 1e-12
 
+# The log odds per unit of momentum that are assumed while there is nothing to learn from.
+_PRIOR_MOMENTUM = 0.1
+
 
 def move_size_forecast(
     returns: DataFrame, cutoff: date, spans: Sequence[int] = (1, 7, 25)
@@ -33,12 +37,17 @@ def move_size_forecast(
     One least-squares model serves all symbols. If the earlier days do not determine it, the
     forecast is null.
     """
-    features = {f"mean_{span}": f"avg(actual) {preceding(span)}" for span in spans}
-    sizes = returns.selectExpr("symbol", "day", "minute", "abs(log_return) AS actual")
-    rows = derive(with_earlier_rows(sizes, max(spans)), position=position(), **features)
-    training, scored = _split(own_rows(rows).where(f"position > {max(spans)}"), cutoff)
+    sizes = returns.select("symbol", "day", "minute", F.abs("log_return").alias("actual"))
+    features = {f"mean_{span}": F.avg("actual").over(preceding(span)) for span in spans}
+    examples = (
+        with_earlier_rows(sizes, max(spans))
+        .withColumns({"position": position(), **features})
+        .transform(own_rows)
+        .where(F.col("position") > max(spans))
+    )
+    training, scored = _split(examples, cutoff)
     forecast = _least_squares(training, list(features), "actual")
-    return scored.select("symbol", "minute", "actual", *named(forecast=forecast))
+    return scored.select("symbol", "minute", "actual", forecast.alias("forecast"))
 
 
 def direction_forecast(returns: DataFrame, cutoff: date) -> DataFrame:
@@ -47,34 +56,36 @@ def direction_forecast(returns: DataFrame, cutoff: date) -> DataFrame:
     The feature is the previous minute's return in basis points, compressed by asinh so that a
     few jumps do not decide the fit.
     """
-    rows = derive(
-        with_earlier_minutes(returns, 1),
-        adjacent=f"{previous('minute')} = {shifted('minute', -MINUTE)}",
-        momentum=f"asinh(10000 * {previous('log_return')})",
-        went_up="log_return > 0",
-    )
-    training, scored = _split(own_rows(rows).where("adjacent AND log_return != 0"), cutoff)
-    log_odds = _logistic(training, ["momentum"], "went_up") or "0.1D * momentum"
-    return scored.select(
-        "symbol", "minute", "went_up", *named(prob_up=f"1 / (1 + exp(-({log_odds})))")
+    momentum = F.when(minutes_since_previous() == 1, F.asinh(10_000 * previous("log_return")))
+    examples = (
+        with_earlier_minutes(returns, 1)
+        .withColumns({"momentum": momentum, "went_up": F.col("log_return") > 0})
+        .transform(own_rows)
+        .where("momentum IS NOT NULL AND log_return != 0")
     )
+    training, scored = _split(examples, cutoff)
+    if training.select("went_up").distinct().count() == 2:
+        log_odds = _logistic(training, ["momentum"], "went_up")
+    else:
+        log_odds = _PRIOR_MOMENTUM * F.col("momentum")
+    chance = 1 / (1 + F.exp(-log_odds))
+    return scored.select("symbol", "minute", "went_up", chance.alias("prob_up"))
 
 
 def _split(examples: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
-    examples, is_earlier = materialize(examples), f"day < {date_literal(cutoff)}"
-    return examples.where(is_earlier), examples.where(f"NOT {is_earlier}")
+    examples, is_earlier = materialize(examples), F.col("day") < date_literal(cutoff)
+    return examples.where(is_earlier), examples.where(~is_earlier)
 
 
-def _least_squares(examples: DataFrame, features: list[str], target: str) -> str:
-    """SQL for the fitted value, solved from one pass of means and covariances."""
+def _least_squares(examples: DataFrame, features: list[str], target: str) -> Column:
+    """The fitted value, solved from one pass of means and covariances."""
     columns = [*features, target]
-    covariances = [f"covar_pop({a}, {b})" for a, b in itertools.product(features, columns)]
-    count, means, moments = examples.selectExpr(
-        "count(*)",
-        f"array({', '.join(f'avg({name})' for name in columns)})",
-        f"array({', '.join(covariances)})",
+    count, means, moments = examples.agg(
+        F.count("*"),
+        F.array(*map(F.avg, columns)),
+        F.array(*(F.covar_pop(a, b) for a, b in itertools.product(features, columns))),
     ).first()
-    undetermined = "double(NULL)"
+    undetermined = F.lit(None).cast("double")
     if count <= len(features):
         return undetermined
     means, moments = np.array(means), np.reshape(moments, (len(features), len(columns)))
@@ -87,16 +98,14 @@ def _least_squares(examples: DataFrame, features: list[str], target: str) -> str
     return _linear(means[-1] - weights @ means[:-1], weights, features)
 
 
-def _logistic(examples: DataFrame, features: list[str], outcome: str) -> str | None:
-    """SQL for the fitted log odds, or None unless both outcomes occur."""
-    if not examples.selectExpr(f"any({outcome}) AND any(NOT {outcome})").first()[0]:
-        return None
+def _logistic(examples: DataFrame, features: list[str], outcome: str) -> Column:
+    """The fitted log odds of a boolean outcome."""
     assembler = VectorAssembler(inputCols=features, outputCol="features")
-    labelled = assembler.transform(derive(examples, label=f"double({outcome})"))
+    labelled = assembler.transform(examples.withColumn("label", F.col(outcome).cast("double")))
     model = LogisticRegression(regParam=1e-4).fit(labelled)
     return _linear(model.intercept, model.coefficients, features)
 
 
-def _linear(intercept: float, weights: Sequence[float], features: list[str]) -> str:
-    terms = (f"{weight}D * {name}" for weight, name in zip(weights, features))
-    return " + ".join([f"{intercept}D", *terms])
+def _linear(intercept: float, weights: Iterable[float], features: list[str]) -> Column:
+    terms = (float(weight) * F.col(name) for weight, name in zip(weights, features))
+    return sum(terms, F.lit(float(intercept)))

@@ -11,10 +11,11 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickloom.execution import materialize, ship_with_tasks
-from tickloom.functions import derive, named
-from tickloom.operators.series import Decay, opening_states
+from tickloom.operators.decay import Decay, opening_states
+from tickloom.operators.series import SYMBOL_DAY
 
 ship_with_tasks(__name__)
 
@@ -22,18 +23,23 @@ ship_with_tasks(__name__)
 def fit_garch(returns: DataFrame, min_returns: int = 50, steps: int = 20) -> DataFrame:
     """Per symbol, the best multiples of `1 / steps` for alpha and beta, and the next variance."""
     returns = materialize(returns)
+    square, excess = F.expr("log_return * log_return"), F.col("excess")
     symbols = (
         returns.groupBy("symbol")
-        .agg(*named(return_count="count(*)", level="avg(log_return * log_return)"))
-        .where(f"return_count >= {min_returns} AND level > 0")
+        .agg(F.count("*").alias("return_count"), F.avg(square).alias("level"))
+        .where((F.col("return_count") >= min_returns) & (F.col("level") > 0))
     )
-    series = derive(returns.join(symbols, "symbol"), excess="log_return * log_return / level - 1")
-    states = {f"state_{k}": Decay(k / steps, "excess") for k in range(steps)}
+    series = (
+        returns.join(symbols, "symbol")
+        .select(*SYMBOL_DAY, "minute", (square / F.col("level") - 1).alias("excess"))
+        .repartition(*SYMBOL_DAY)
+    )
+    states = {f"state_{k}": Decay(k / steps, excess) for k in range(steps)}
     days = (
-        series.groupBy("symbol", "day")
-        .agg(*named(excesses="sort_array(collect_list(struct(minute, excess))).excess"))
-        .join(opening_states(series, **states), ["symbol", "day"])
-        .selectExpr("symbol", "day", "excesses", f"array({', '.join(states)}) AS opening")
+        series.groupBy(*SYMBOL_DAY)
+        .agg(F.sort_array(F.collect_list(F.struct("minute", excess)))["excess"].alias("excesses"))
+        .join(opening_states(series, states), SYMBOL_DAY)
+        .select(*SYMBOL_DAY, "excesses", F.array(*states).alias("opening"))
     )
     scores = days.repartition(returns.sparkSession.sparkContext.defaultParallelism).mapInArrow(
         partial(_score_days, steps),
@@ -41,16 +47,17 @@ def fit_garch(returns: DataFrame, min_returns: int = 50, steps: int = 20) -> Dat
     )
     best = (
         scores.groupBy("symbol", "alpha", "beta")
-        .agg(*named(loss="sum(loss)", closing="max_by(closing, day)"))
+        .agg(F.sum("loss").alias("loss"), F.max_by("closing", "day").alias("closing"))
         .groupBy("symbol")
-        .agg(*named(best="min(struct(loss, alpha, beta, closing))"))
+        .agg(F.min(F.struct("loss", "alpha", "beta", "closing")).alias("best"))
     )
-    return best.join(symbols, "symbol").select(
+    return best.join(symbols, "symbol").selectExpr(
         "symbol",
         "return_count",
         "best.alpha",
         "best.beta",
-        *named(loss="best.loss / return_count", next_variance="level * best.closing"),
+        "best.loss / return_count AS loss",
+        "level * best.closing AS next_variance",
     )
 
 

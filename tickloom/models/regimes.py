@@ -1,12 +1,11 @@
 """Market regimes: k-means clusters of symbol-hours by price growth and volatility."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.execution import materialize
-from tickloom.functions import named
 from tickloom.functions.amounts import sample_deviation
 from tickloom.functions.clock import HOUR, floor_time
 
@@ -20,15 +19,13 @@ _ATTEMPTS = 5
 def hourly_regimes(returns: DataFrame, regimes: int = 4, min_returns: int = 5) -> DataFrame:
     """Each symbol-hour with enough returns and its regime, numbered from the calmest up."""
     hours = materialize(
-        returns.groupBy("symbol", "day", *named(hour_start=floor_time("minute", HOUR)))
+        returns.groupBy("symbol", "day", floor_time("minute", HOUR).alias("hour_start"))
         .agg(
-            *named(
-                growth="exp(sum(log_return))",
-                volatility="sqrt(avg(log_return * log_return))",
-                return_count="count(*)",
-            )
+            F.exp(F.sum("log_return")).alias("growth"),
+            F.sqrt(F.avg(F.expr("log_return * log_return"))).alias("volatility"),
+            F.count("*").alias("return_count"),
         )
-        .where(f"return_count >= {min_returns}")
+        .where(F.col("return_count") >= min_returns)
         .select("symbol", "hour_start", *_FEATURES)
     )
     points, distinct_points, total_squares = _standardised(hours)
@@ -45,10 +42,10 @@ def hourly_regimes(returns: DataFrame, regimes: int = 4, min_returns: int = 5) -
 
 def _standardised(hours: DataFrame) -> tuple[DataFrame, int, float]:
     """The hours with z-scores as `features`, their distinct points, and their sum of squares."""
-    count, distinct_points, *moments = hours.selectExpr(
-        "count(*)",
-        f"count(DISTINCT {', '.join(_FEATURES)})",
-        *(f"array(avg({name}), {sample_deviation(name)})" for name in _FEATURES),
+    count, distinct_points, *moments = hours.agg(
+        F.count("*"),
+        F.count_distinct(*_FEATURES),
+        *(F.array(F.avg(name), sample_deviation(name)) for name in _FEATURES),
     ).first()
     scores = [
         (F.col(name) - mean) / deviation
@@ -59,7 +56,7 @@ def _standardised(hours: DataFrame) -> tuple[DataFrame, int, float]:
     return hours.withColumn("features", features), distinct_points, len(scores) * (count - 1)
 
 
-def _best_fit(points: DataFrame, clusters: int, total_squares: float):
+def _best_fit(points: DataFrame, clusters: int, total_squares: float) -> KMeansModel:
     fits = []
     for seed in range(_ATTEMPTS):
         model = KMeans(k=clusters, seed=seed, initSteps=2 + seed, maxIter=300, tol=2e-3).fit(points)

@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from tickloom.functions import derive, named
-from tickloom.functions.amounts import rounded_mean, split_cents
-from tickloom.operators.series import ACROSS_DAYS, own_rows, with_earlier_rows, with_trailing_sums
+from tickloom.functions.amounts import mean_to_the_cent
+from tickloom.operators.series import SYMBOL_DAY, across_days, own_rows, trailing, with_earlier_rows
 
 FAST_SPAN = 7
 SLOW_SPAN = 25
@@ -16,38 +16,39 @@ def moving_averages(candles: DataFrame, spans: Sequence[int] = (FAST_SPAN, SLOW_
     """Each candle's close, volume and range, with `ma_<span>` rounded to cents.
 
     Spans count candles, not clock minutes, and a symbol's first candles average as many closes
-    as there are. Closes are summed exactly, so that a mean of exactly half a cent rounds up.
+    as there are.
     """
     series = candles.selectExpr("symbol", "day", "minute", "close", "volume", "high - low AS range")
-    rows = derive(with_earlier_rows(series, max(spans) - 1), **split_cents("close"))
-    rows = with_trailing_sums(rows, ["cents", "fraction"], spans)
-    means = {
-        f"ma_{span}": rounded_mean(f"cents_{span}", f"fraction_{span}", f"least(position, {span})")
-        for span in spans
-    }
-    return own_rows(derive(rows, **means)).selectExpr(
-        "symbol", "minute", "close", *means, "volume", "range", "day"
+    means = {f"ma_{span}": mean_to_the_cent("close", trailing(span)) for span in spans}
+    return (
+        with_earlier_rows(series, max(spans) - 1)
+        .withColumns(means)
+        .transform(own_rows)
+        .select("symbol", "minute", "close", *means, "volume", "range", "day")
     )
 
 
-def affected_days(candles: DataFrame, changed: DataFrame, span: int = SLOW_SPAN) -> DataFrame:
+def affected_days(candle_counts: DataFrame, changed: DataFrame, span: int = SLOW_SPAN) -> DataFrame:
     """The symbol-days to read after the candles of the `changed` symbol-days were rewritten.
 
-    `stale` marks those whose averages must be recomputed: the changed ones and those that hold
-    one of the next `span - 1` candles. The others only supply earlier closes.
+    `candle_counts` has the present `candle_count` of every symbol-day. `stale` marks the days
+    whose averages must be recomputed: the changed ones and those that hold one of the next
+    `span - 1` candles. The others only supply earlier closes.
     """
     calendar = (
-        candles.selectExpr("symbol", "day", "1 AS candles", "false AS changed")
-        .union(changed.selectExpr("symbol", "day", "0", "true"))
-        .groupBy("symbol", "day")
-        .agg(*named(candles="sum(candles)", changed="any(changed)"))
+        candle_counts.selectExpr(*SYMBOL_DAY, "candle_count", "false AS changed")
+        .union(changed.selectExpr(*SYMBOL_DAY, "0", "true"))
+        .groupBy(*SYMBOL_DAY)
+        .agg(F.sum("candle_count").alias("candle_count"), F.bool_or("changed").alias("changed"))
+        .withColumn("through_day", F.sum("candle_count").over(across_days()))
     )
-    calendar = derive(calendar, seen=f"sum(candles) OVER ({ACROSS_DAYS})")
-    since_change = f"seen - candles - max(if(changed, seen, NULL)) OVER ({ACROSS_DAYS})"
-    calendar = derive(calendar, stale=f"coalesce({since_change} < {span - 1}, false)")
-    until_stale = f"min(if(stale, seen - candles, NULL)) OVER ({ACROSS_DAYS} DESC) - seen"
+    through_day, before_day = F.col("through_day"), F.expr("through_day - candle_count")
+    backwards = Window.partitionBy("symbol").orderBy(F.desc("day"))
+    last_change = F.max(F.when(F.col("changed"), through_day)).over(across_days())
+    next_stale = F.min(F.when(F.col("stale"), before_day)).over(backwards)
     return (
-        derive(calendar, needed=f"{until_stale} < {span - 1}")
+        calendar.withColumn("stale", F.coalesce(before_day - last_change < span - 1, F.lit(False)))
+        .withColumn("needed", next_stale - through_day < span - 1)
         .where("needed")
-        .select("symbol", "day", "stale")
+        .select(*SYMBOL_DAY, "stale")
     )

@@ -1,78 +1,66 @@
 """One-minute candles, the step that shrinks ticks to at most 1,440 rows per symbol and day.
 
 Trades are ordered by time, then id (null first), then price, so that open and close do not
-depend on the order in which rows are read.
+depend on the order in which rows are read. A *part* is a summary of some of a candle's trades
+that keeps its `first` and `last` trade whole, and can therefore be merged with other parts.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tickloom.functions import derive, named
-from tickloom.functions.amounts import steady_sum
+from tickloom.functions.amounts import steady_sum, whole_cents
 from tickloom.functions.clock import MINUTE, floor_time, offset_in, utc_day
 
-CANDLE_COLUMNS = (
-    "symbol", "minute", "open", "high", "low", "close", "volume", "notional", "trade_count",
-)
-
-# A struct that sorts trades in trade order.
-TRADE_ORDER = "struct(trade_ts, trade_id, price)"
-
-# Aggregates that reduce trades to a part: a summary that can be merged with other parts.
-SUMMARISE_TRADES = {
-    "first": f"min({TRADE_ORDER})",
-    "last": f"max({TRADE_ORDER})",
-    "high": "max(price)",
-    "low": "min(price)",
-    "volume": steady_sum("quantity"),
-    "notional": "sum(notional)",
-    "trade_count": "count(*)",
-}
-
-_ADDITIVE = {
-    "high": "max(high)",
-    "low": "min(low)",
-    "volume": steady_sum("volume"),
-    "notional": "sum(notional)",
-    "trade_count": "sum(trade_count)",
-}
-MERGE_PARTS = {"first": "min(first)", "last": "max(last)", **_ADDITIVE}
-ROLL_UP_CANDLES = {"open": "min_by(open, minute)", "close": "max_by(close, minute)", **_ADDITIVE}
+PRICES = ("open", "high", "low", "close")
+MEASURES = (*PRICES, "volume", "notional", "trade_count")
 
 # With 16 bits for the millisecond of the minute, these fill the 63 bits of a positive bigint.
 _ID_BITS = 21
 _CENT_BITS = 26
 
 
+def minute_candles(trades: DataFrame) -> DataFrame:
+    """One candle per symbol and minute with a trade; minutes without trades give no row."""
+    return merge_parts(candle_parts(trades))
+
+
 def candle_parts(trades: DataFrame, *keys: str) -> DataFrame:
-    """Reduce trades to mergeable parts, nearly always one per symbol, minute and further `keys`.
+    """Reduce trades to parts, nearly always one per symbol, minute and further `keys`.
 
     Comparing structs would make Spark sort every tick. Trade order is packed into one bigint
     instead, which keeps this a hash aggregate. What does not fit into it (the high bits of the
     id, a price that is not in whole cents) joins the grouping key, so the order stays exact.
     """
-    priced = derive(
-        trades.where("trade_ts IS NOT NULL"),
-        cents=f"""CASE WHEN price < {(1 << _CENT_BITS) // 100} AND rint(price * 100) / 100 = price
-                       THEN bigint(rint(price * 100)) END""",
+    price = F.col("price")
+    cents = F.when(price < (1 << _CENT_BITS) // 100, whole_cents(price).cast("long"))
+    low_id = F.col("trade_id").bitwiseAND((1 << _ID_BITS) - 1)
+    rank = (
+        F.shiftleft(offset_in("trade_ts", MINUTE), _ID_BITS + _CENT_BITS)
+        .bitwiseOR(F.shiftleft(F.zeroifnull(low_id), _CENT_BITS))
+        .bitwiseOR(F.zeroifnull(cents))
     )
-    ranked = derive(
-        priced,
-        minute=floor_time("trade_ts", MINUTE),
-        id_range=f"shiftright(trade_id, {_ID_BITS})",
-        other_price="CASE WHEN cents IS NULL THEN price END",
-        rank=f"""shiftleft({offset_in("trade_ts", MINUTE)}, {_ID_BITS + _CENT_BITS})
-                 | shiftleft(coalesce(trade_id, 0) & {(1 << _ID_BITS) - 1}, {_CENT_BITS})
-                 | coalesce(cents, 0)""",
+    ends = [
+        F.struct(
+            extreme("trade_ts").alias("trade_ts"),
+            extreme_by("trade_id", "rank").alias("trade_id"),
+            extreme_by("price", "rank").alias("price"),
+        ).alias(name)
+        for name, extreme, extreme_by in (("first", F.min, F.min_by), ("last", F.max, F.max_by))
+    ]
+    ranked = trades.where("trade_ts IS NOT NULL").withColumns(
+        {
+            "minute": floor_time("trade_ts", MINUTE),
+            "rank": rank,
+            "id_range": F.shiftright("trade_id", _ID_BITS),
+            "other_price": F.when(cents.isNull(), price),
+        }
     )
-    ends = {
-        name: f"""struct({end}(trade_ts) AS trade_ts,
-                         {end}_by(trade_id, rank) AS trade_id, {end}_by(price, rank) AS price)"""
-        for name, end in (("first", "min"), ("last", "max"))
-    }
-    parts = ranked.groupBy("symbol", "minute", *keys, "id_range", "other_price").agg(
-        *named(**(SUMMARISE_TRADES | ends))
+    return (
+        ranked.groupBy("symbol", "minute", *keys, "id_range", "other_price")
+        .agg(*ends, *_trade_totals())
+        .withColumn("day", utc_day("minute"))
+        .drop("id_range", "other_price")
     )
-    return derive(parts, day=utc_day("minute")).drop("id_range", "other_price")
 
 
 def merge_parts(parts: DataFrame) -> DataFrame:
@@ -80,19 +68,60 @@ def merge_parts(parts: DataFrame) -> DataFrame:
 
     The result is partitioned by symbol and day, which later windows and roll-ups reuse.
     """
-    merged = (
+    return (
         parts.repartition("symbol", "day")
         .groupBy("symbol", "day", "minute")
-        .agg(*named(**MERGE_PARTS))
+        .agg(*part_of_parts())
+        .transform(with_open_and_close)
+        .select("symbol", "minute", *MEASURES, "day")
     )
-    return derive(merged, open="first.price", close="last.price").selectExpr(*CANDLE_COLUMNS, "day")
-
-
-def minute_candles(trades: DataFrame) -> DataFrame:
-    """One candle per symbol and minute with a trade; minutes without trades give no row."""
-    return merge_parts(candle_parts(trades))
 
 
 def closes(candles: DataFrame) -> DataFrame:
     """The series of closing prices."""
-    return candles.selectExpr("symbol", "day", "minute", "close")
+    return candles.select("symbol", "day", "minute", "close")
+
+
+def with_open_and_close(parts: DataFrame) -> DataFrame:
+    """Add the prices of each part's first and last trade."""
+    return parts.withColumns({"open": F.col("first.price"), "close": F.col("last.price")})
+
+
+def part_of_trades() -> list[Column]:
+    """Aggregates that reduce any group of trades to one part, in the one step a stream allows."""
+    trade = F.struct("trade_ts", "trade_id", "price")
+    return [F.min(trade).alias("first"), F.max(trade).alias("last"), *_trade_totals()]
+
+
+def part_of_parts() -> list[Column]:
+    """Aggregates that merge a group of parts into one."""
+    return [F.min("first").alias("first"), F.max("last").alias("last"), *_combined_totals()]
+
+
+def candle_of_candles() -> list[Column]:
+    """Aggregates that roll a symbol's candles up into one longer candle."""
+    return [
+        F.min_by("open", "minute").alias("open"),
+        F.max_by("close", "minute").alias("close"),
+        *_combined_totals(),
+    ]
+
+
+def _trade_totals() -> list[Column]:
+    return [
+        F.max("price").alias("high"),
+        F.min("price").alias("low"),
+        steady_sum("quantity").alias("volume"),
+        F.sum("notional").alias("notional"),
+        F.count("*").alias("trade_count"),
+    ]
+
+
+def _combined_totals() -> list[Column]:
+    return [
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        steady_sum("volume").alias("volume"),
+        F.sum("notional").alias("notional"),
+        F.sum("trade_count").alias("trade_count"),
+    ]

@@ -2,21 +2,31 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from tickloom.execution import materialize
-from tickloom.functions import derive, named
+from tickloom.functions import ColumnOrName
+from tickloom.functions.amounts import quotient
 from tickloom.functions.clock import (
     DAY,
     MINUTE,
     MINUTES_PER_DAY,
     floor_time,
-    minute_number,
     offset_in,
+    periods_since_epoch,
     shifted,
 )
-from tickloom.operators.candles import CANDLE_COLUMNS, ROLL_UP_CANDLES
-from tickloom.operators.series import IN_DAY, own_rows, previous, with_earlier_minutes
+from tickloom.operators.candles import MEASURES, PRICES, candle_of_candles
+from tickloom.operators.series import (
+    SYMBOL_DAY,
+    in_day,
+    minutes_since_previous,
+    own_rows,
+    previous,
+    so_far,
+    with_earlier_minutes,
+)
 
 
 def coarser_candles(candles: DataFrame, intervals: Sequence[int] = (5, 15, 60, 240)) -> DataFrame:
@@ -24,35 +34,32 @@ def coarser_candles(candles: DataFrame, intervals: Sequence[int] = (5, 15, 60, 2
     keys = ["symbol", "interval_minutes", "bucket_start"]
     # Buckets that never cross midnight are complete within the candles' own partitions.
     within_day = ["day"] if all(MINUTES_PER_DAY % length == 0 for length in intervals) else []
-    lengths = ", ".join(str(length) for length in intervals)
-    copies = candles.selectExpr("*", f"explode(array({lengths})) AS interval_minutes")
+    length = F.col("interval_minutes").cast("long") * MINUTE
     return (
-        derive(copies, bucket_start=floor_time("minute", f"interval_minutes * {MINUTE}L"))
+        candles.withColumn("interval_minutes", F.explode(F.lit(list(intervals))))
+        .withColumn("bucket_start", floor_time("minute", length))
         .groupBy(*keys, *within_day)
-        .agg(*named(**ROLL_UP_CANDLES, traded_minutes="count(*)"))
-        .select(*keys, *CANDLE_COLUMNS[2:], "traded_minutes")
+        .agg(*candle_of_candles(), F.count("*").alias("traded_minutes"))
+        .select(*keys, *MEASURES, "traded_minutes")
     )
 
 
 def fill_gaps(candles: DataFrame, max_pause: int = 60) -> DataFrame:
     """Add flat candles at the last close between candles at most `max_pause` minutes apart."""
-    prices = ("open", "high", "low", "close")
-    rows = derive(
-        with_earlier_minutes(candles, max_pause),
-        pause=f"{minute_number('minute')} - {minute_number(previous('minute'))}",
-        last_close=previous("close"),
-    )
-    steps = own_rows(rows).selectExpr(
-        "*", f"explode(sequence(0L, if(pause <= {max_pause}, pause - 1, 0L))) AS back"
-    )
-    return steps.select(
-        "symbol",
-        *named(
-            minute=shifted("minute", f"-back * {MINUTE}"),
-            **{price: f"if(back > 0, last_close, {price})" for price in prices},
-            volume="if(back > 0, 0D, volume)",
-            is_filled="back > 0",
-        ),
+    pause, back = F.col("pause"), F.col("back")
+    missing, is_filled = F.when(pause <= max_pause, pause - 1).otherwise(0), back > 0
+    return (
+        with_earlier_minutes(candles, max_pause)
+        .withColumns({"pause": minutes_since_previous(), "carried": previous("close")})
+        .transform(own_rows)
+        .withColumn("back", F.explode(F.sequence(F.lit(0), missing)))
+        .select(
+            "symbol",
+            shifted("minute", back * -MINUTE).alias("minute"),
+            *(F.when(is_filled, F.col("carried")).otherwise(F.col(p)).alias(p) for p in PRICES),
+            F.when(is_filled, 0.0).otherwise(F.col("volume")).alias("volume"),
+            is_filled.alias("is_filled"),
+        )
     )
 
 
@@ -61,41 +68,39 @@ def downsample(candles: DataFrame, width: int = 500) -> DataFrame:
 
     A line through these points covers the same pixels as the full series (M4 aggregation).
     """
-    number = minute_number("minute")
     series = materialize(candles.select("symbol", "minute", "close"))
+    number, point = periods_since_epoch("minute", MINUTE), F.struct("minute", "close")
     extents = series.groupBy("symbol").agg(
-        *named(origin=f"min({number})", length=f"max({number}) - min({number}) + 1")
+        F.min(number).alias("origin"), (F.max(number) - F.min(number) + 1).alias("length")
+    )
+    pixel = quotient(width * (number - F.col("origin")), F.col("length")).cast("int")
+    kept = F.array(
+        F.min(point),
+        F.max(point),
+        F.min_by(point, F.struct("close", "minute")),
+        F.min_by(point, F.struct(-F.col("close"), "minute")),
     )
-    pixels = (
+    return (
         series.join(extents, "symbol")
-        .groupBy("symbol", *named(pixel=f"int({width} * ({number} - origin) DIV length)"))
-        .agg(
-            *named(
-                earliest="min(struct(minute, close))",
-                latest="max(struct(minute, close))",
-                lowest="min_by(struct(minute, close), struct(close, minute))",
-                highest="min_by(struct(minute, close), struct(-close, minute))",
-            )
-        )
+        .groupBy(pixel.alias("pixel"), "symbol")
+        .agg(F.array_distinct(kept).alias("points"))
+        .select("symbol", "pixel", F.inline("points"))
+        .select("symbol", "minute", "pixel", "close")
     )
-    return pixels.selectExpr(
-        "symbol", "pixel", "inline(array_distinct(array(earliest, latest, lowest, highest)))"
-    ).select("symbol", "minute", "pixel", "close")
 
 
 def day_so_far(candles: DataFrame) -> DataFrame:
     """Volume, volume-weighted price and extremes from UTC midnight through each candle."""
-    so_far = f"OVER ({IN_DAY} ROWS UNBOUNDED PRECEDING)"
+    today = so_far(in_day())
+    volume = F.sum("volume").over(today)
     return candles.select(
         "symbol",
         "minute",
         "close",
-        *named(
-            running_volume=f"sum(volume) {so_far}",
-            running_vwap=f"sum(notional) {so_far} / sum(volume) {so_far}",
-            running_high=f"max(high) {so_far}",
-            running_low=f"min(low) {so_far}",
-        ),
+        volume.alias("running_volume"),
+        (F.sum("notional").over(today) / volume).alias("running_vwap"),
+        F.max("high").over(today).alias("running_high"),
+        F.min("low").over(today).alias("running_low"),
     )
 
 
@@ -105,32 +110,39 @@ def trailing_24_hours(candles: DataFrame) -> DataFrame:
     That span is today up to this time of day plus yesterday after it. Both halves are running
     aggregates, so each candle costs two steps where a sliding frame would cost 1,440.
     """
-    rows = derive(with_earlier_minutes(candles, MINUTES_PER_DAY), clock=offset_in("minute", DAY))
-    halves = {
-        "today": ("NOT borrowed", "clock, borrowed DESC"),
-        "yesterday": ("borrowed", "clock DESC, borrowed"),
-    }
-    for half, (belongs, order) in halves.items():
-        so_far = f"OVER (PARTITION BY symbol, day ORDER BY {order} ROWS UNBOUNDED PRECEDING)"
-        figures = {
-            "open": f"min_by(open, if({belongs}, minute, NULL))",
-            "high": f"max(if({belongs}, high, NULL))",
-            "low": f"min(if({belongs}, low, NULL))",
-            "volume": f"sum(if({belongs}, volume, 0D))",
-            "trades": f"sum(if({belongs}, trade_count, 0L))",
-        }
-        rows = derive(rows, **{f"{half}_{name}": f"{sql} {so_far}" for name, sql in figures.items()})
-    opening = "coalesce(yesterday_open, today_open)"
-    return own_rows(rows).select(
-        "symbol",
-        "minute",
-        *named(
-            open_24h=opening,
-            high_24h="greatest(yesterday_high, today_high)",
-            low_24h="least(yesterday_low, today_low)",
-            close="close",
-            volume_24h="yesterday_volume + today_volume",
-            trade_count_24h="yesterday_trades + today_trades",
-            change_pct=f"100 * (close - {opening}) / {opening}",
-        ),
+    borrowed = F.col("borrowed")
+    opening = F.coalesce("yesterday_open", "today_open")
+    return (
+        with_earlier_minutes(candles, MINUTES_PER_DAY)
+        .withColumn("clock", offset_in("minute", DAY))
+        .withColumns(_running_half("today", ~borrowed, ["clock", borrowed.desc()]))
+        .withColumns(_running_half("yesterday", borrowed, [F.desc("clock"), borrowed]))
+        .transform(own_rows)
+        .select(
+            "symbol",
+            "minute",
+            opening.alias("open_24h"),
+            F.greatest("yesterday_high", "today_high").alias("high_24h"),
+            F.least("yesterday_low", "today_low").alias("low_24h"),
+            "close",
+            F.expr("yesterday_volume + today_volume").alias("volume_24h"),
+            F.expr("yesterday_trades + today_trades").alias("trade_count_24h"),
+            (100 * (F.col("close") - opening) / opening).alias("change_pct"),
+        )
     )
+
+
+def _running_half(half: str, belongs: Column, order: list[ColumnOrName]) -> dict[str, Column]:
+    window = so_far(Window.partitionBy(*SYMBOL_DAY).orderBy(*order))
+
+    def own(name: str) -> Column:
+        return F.when(belongs, F.col(name))
+
+    figures = {
+        "open": F.min_by("open", own("minute")),
+        "high": F.max(own("high")),
+        "low": F.min(own("low")),
+        "volume": F.sum(own("volume").otherwise(0.0)),
+        "trades": F.sum(own("trade_count").otherwise(0)),
+    }
+    return {f"{half}_{name}": figure.over(window) for name, figure in figures.items()}

@@ -1,9 +1,9 @@
 """Connected components of an undirected graph, by repeated contraction."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickloom.execution import materialize
-from tickloom.functions import derive, named
 
 
 def smallest_connected(links: DataFrame) -> DataFrame:
@@ -13,11 +13,10 @@ def smallest_connected(links: DataFrame) -> DataFrame:
     their roots. Two passes at least halve the number of nodes that still have links.
     """
     links = _ordered(links)
-    roots = links.selectExpr("explode(array(a, b)) AS node").distinct().selectExpr(
-        "node", "node AS root"
-    )
+    nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    roots = nodes.withColumn("root", F.col("node"))
     while not links.isEmpty():
-        merges = _flattened(links.groupBy(*named(child="b")).agg(*named(parent="min(a)")))
+        merges = _flattened(links.groupBy(F.col("b").alias("child")).agg(F.min("a").alias("parent")))
         roots = _followed(roots, "root", merges)
         links = _ordered(_followed(_followed(links, "a", merges), "b", merges))
     return roots
@@ -25,9 +24,8 @@ def smallest_connected(links: DataFrame) -> DataFrame:
 
 def _ordered(links: DataFrame) -> DataFrame:
     """Each link between different nodes once, with the smaller node in `a`."""
-    return materialize(
-        links.where("a != b").select(*named(a="least(a, b)", b="greatest(a, b)")).distinct()
-    )
+    ends = links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+    return materialize(ends.distinct())
 
 
 def _flattened(merges: DataFrame) -> DataFrame:
@@ -40,6 +38,6 @@ def _flattened(merges: DataFrame) -> DataFrame:
 
 def _followed(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
     """Replace the nodes in `column` by their parents, where they have one."""
-    steps = merges.selectExpr(f"child AS {column}", "parent AS next_node")
-    moved = derive(rows.join(steps, column, "left"), **{column: f"coalesce(next_node, {column})"})
+    steps = merges.select(F.col("child").alias(column), F.col("parent").alias("next_node"))
+    moved = rows.join(steps, column, "left").withColumn(column, F.coalesce("next_node", column))
     return moved.drop("next_node")

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions import named
 from tickloom.functions.amounts import rounded_total
-from tickloom.operators.candles import CANDLE_COLUMNS
+from tickloom.operators.candles import MEASURES, PRICES
 
 
 def latest_kpis(spark: SparkSession, summary_table: str) -> DataFrame:
@@ -14,7 +13,7 @@ def latest_kpis(spark: SparkSession, summary_table: str) -> DataFrame:
     return (
         spark.table(summary_table)
         .groupBy("symbol")
-        .agg(*named(day="max(day)", **{name: f"max_by({name}, day)" for name in figures}))
+        .agg(F.max("day").alias("day"), *(F.max_by(name, "day").alias(name) for name in figures))
     )
 
 
@@ -23,7 +22,7 @@ def volume_by_symbol(spark: SparkSession, summary_table: str) -> DataFrame:
     return (
         spark.table(summary_table)
         .groupBy("symbol")
-        .agg(*named(total_volume=rounded_total("day_volume", 2)))
+        .agg(rounded_total("day_volume", 2).alias("total_volume"))
         .orderBy(F.desc("total_volume"), "symbol")
     )
 
@@ -44,13 +43,12 @@ def average_line(spark: SparkSession, averages_table: str, symbol: str) -> DataF
 
 def candlesticks(spark: SparkSession, candle_table: str, symbol: str) -> DataFrame:
     """One symbol's candles, in time order."""
-    history = _history(spark, candle_table, symbol)
-    return history.select("minute", "open", "high", "low", "close", "volume")
+    return _history(spark, candle_table, symbol).select("minute", *PRICES, "volume")
 
 
 def first_candles(candles: DataFrame, symbol: str, count: int = 20) -> DataFrame:
     """One symbol's earliest candles, as a quick look at the outcome of a refresh."""
-    chosen = candles.where(F.col("symbol") == symbol).select(*CANDLE_COLUMNS)
+    chosen = candles.where(F.col("symbol") == symbol).select("symbol", "minute", *MEASURES)
     return chosen.orderBy("minute").limit(count)
 
 

@@ -4,68 +4,77 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.execution import spread
-from tickloom.functions import derive, let, named, shapes, wire
+from tickloom.functions import wire
 
-_FIELDS = "map<string,string>"
-
-# The top-level keys and values of `raw_line`, with the marks of `wire.mark_strings`.
-_OUTER_FIELDS = wire.without_repeated_keys(wire.whole_json(wire.mark_strings("raw_line"), _FIELDS))
+_FIELDS = "map<string, string>"
 
 
 def field_statistics(lines: DataFrame) -> DataFrame:
-    """Per top-level key and type of value, the number of lines and the first file that has it.
-
-    The lines of a usual shape are only counted, and parsed once per file.
-    """
-    distinct_lines = spread(lines).groupBy(
-        "file_name", *named(raw_line=shapes.representative("raw_line"))
+    """Per top-level key and type of value, the number of lines and the first file that has it."""
+    kind, value = F.col("kind"), F.col("value")
+    value_type = (
+        F.when(kind == "object", "struct")
+        .when(kind != "number", kind)
+        .when(wire.read_integer(value).isNull(), "double")
+        .otherwise("long")
     )
-    values = distinct_lines.count().selectExpr("file_name", "count", f"explode({_OUTER_FIELDS})")
-    value_type = f"""
-        CASE kind WHEN 'object' THEN 'struct'
-                  WHEN 'number' THEN if({wire.read_integer("value")} IS NULL, 'double', 'long')
-                  ELSE kind END"""
+    # Counting per file first keeps the minimum of a string, which needs a sort, off the lines.
     return (
-        derive(values, kind=wire.json_kind("value"))
-        .groupBy(*named(field_name=wire.unmark("key"), value_type=value_type))
-        .agg(*named(line_count="sum(count)", first_file="min(file_name)"))
+        _with_fields(spread(lines))
+        .select("file_name", F.explode_outer("fields"))
+        .where("key IS NOT NULL")
+        .withColumn("kind", wire.json_kind(value))
+        .groupBy("file_name", "key", value_type.alias("value_type"))
+        .count()
+        .groupBy(wire.unmark(F.col("key")).alias("field_name"), "value_type")
+        .agg(F.sum("count").alias("line_count"), F.min("file_name").alias("first_file"))
     )
 
 
 def inferred_schema(statistics: DataFrame) -> DataFrame:
     """Combine `field_statistics`, of any number of runs, into the narrowest type per key."""
-    fields = statistics.groupBy("field_name").agg(
-        *named(
-            types="sort_array(collect_set(nullif(value_type, 'null')))",
-            line_count="sum(line_count)",
-            null_count="sum(if(value_type = 'null', line_count, 0L))",
-            first_file="min(first_file)",
-        )
+    is_null = F.col("value_type") == "null"
+    types = F.sort_array(F.collect_set(F.when(~is_null, F.col("value_type"))))
+    inferred_type = (
+        F.when(F.size(types) == 1, types[0])
+        .when(types == F.lit(["double", "long"]), "double")
+        .otherwise("string")
+    )
+    return statistics.groupBy("field_name").agg(
+        inferred_type.alias("inferred_type"),
+        F.sum("line_count").alias("line_count"),
+        F.sum(F.when(is_null, F.col("line_count")).otherwise(0)).alias("null_count"),
+        F.min("first_file").alias("first_file"),
     )
-    return derive(
-        fields,
-        inferred_type="""CASE WHEN size(types) = 1 THEN types[0]
-                              WHEN types = array('double', 'long') THEN 'double'
-                              ELSE 'string' END""",
-    ).select("field_name", "inferred_type", "line_count", "null_count", "first_file")
 
 
 def unknown_fields(lines: DataFrame) -> DataFrame:
     """One row for each key of a trade payload that the wire format does not define."""
-    inner = wire.without_repeated_keys(f"from_json(fields['$data'], '{_FIELDS}')")
-    payload = let("fields", _OUTER_FIELDS, f"if(fields['$data'] LIKE '{{%', {inner}, fields)")
-    trade = let("payload", payload, "if(nvl(payload['$e'], '$trade') = '$trade', payload, NULL)")
-    values = (
-        spread(lines)
-        .where(f"NOT {shapes.is_usual('raw_line')}")
-        .selectExpr("file_name", "line_no", f"explode({trade})")
+    # Listing a line's keys is much cheaper than reading its values, and clears most lines.
+    other_keys = F.array_except(F.json_object_keys("raw_line"), F.lit(list(wire.KNOWN_KEYS)))
+    fields, value = F.col("fields"), F.col("value")
+    inner = F.from_json(F.when(fields["$data"].startswith("{"), fields["$data"]), _FIELDS)
+    is_trade = F.coalesce(fields["$e"] == "$trade", F.lit(True))
+    return (
+        _with_fields(spread(lines).where(F.size(other_keys) > 0))
+        .withColumn("inner", inner)
+        .withColumn("fields", F.coalesce(wire.without_repeated_keys("inner"), fields))
+        .select("file_name", "line_no", F.explode(F.when(is_trade, fields)))
+        .select(
+            "file_name",
+            "line_no",
+            wire.unmark(F.col("key")).alias("field_name"),
+            wire.json_kind(value).alias("json_type"),
+            wire.unmark(value).alias("string_value"),
+        )
+        .where(~F.col("field_name").isin(*wire.KNOWN_KEYS))
+    )
+
+
+def _with_fields(lines: DataFrame) -> DataFrame:
+    """Add the top-level keys and values of `raw_line`, with the marks of `wire.mark_strings`."""
+    return (
+        lines.withColumn("fields", wire.parse_padded(wire.mark_strings("raw_line"), _FIELDS))
+        .withColumn("fields", wire.sole_value("fields"))
+        .withColumn("fields", wire.without_repeated_keys("fields"))
     )
-    return values.select(
-        "file_name",
-        "line_no",
-        *named(
-            field_name=wire.unmark("key"),
-            json_type=wire.json_kind("value"),
-            string_value=wire.unmark("value"),
-        ),
-    ).where(~F.col("field_name").isin(*wire.KNOWN_KEYS))

@@ -1,12 +1,12 @@
 """Analytics that need the individual trades rather than candles."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from tickloom.execution import materialize
-from tickloom.functions import derive, named
-from tickloom.functions.amounts import exact_product, leading_digits
+from tickloom.functions.amounts import exact_product, leading_digits, quotient
 from tickloom.functions.clock import DAY, HOUR, SECOND, floor_time, offset_in, utc_day
 from tickloom.operators.ordering import running, sliced, with_tiebreak
+from tickloom.operators.series import SYMBOL_DAY, so_far
 
 # A markout block is this many horizons long; one horizon of each block is read twice.
 _HORIZONS_PER_BLOCK = 10
@@ -18,41 +18,34 @@ def time_weighted_prices(trades: DataFrame) -> DataFrame:
     A price holds until the next trade or midnight. Trades are reduced to one row per millisecond
     and ordered within hours; each hour's last price is then carried on to the next traded hour.
     """
-    instants = trades.groupBy("trade_ts", "symbol").agg(
-        *named(
-            price="max(struct(trade_id, price)).price",
-            volume="sum(quantity)",
-            notional="sum(notional)",
-        )
+    totals = [F.sum("quantity").alias("quantity"), F.sum("notional").alias("notional")]
+    instants = (
+        trades.groupBy("trade_ts", "symbol")
+        .agg(F.max(F.struct("trade_id", "price"))["price"].alias("price"), *totals)
+        .withColumns({"hour": floor_time("trade_ts", HOUR), "clock": offset_in("trade_ts", DAY)})
     )
-    clock = offset_in("trade_ts", DAY)
-    instants = derive(instants, day=utc_day("trade_ts"), hour=f"{clock} DIV {HOUR}", clock=clock)
-    held = "lead(clock) OVER (PARTITION BY hour, day, symbol ORDER BY clock) - clock"
+    next_in_hour = F.lead("clock").over(Window.partitionBy("hour", "symbol").orderBy("clock"))
     hours = (
-        derive(instants, held=f"coalesce({held}, 0)")
-        .groupBy("symbol", "day", "hour")
+        instants.withColumn("held", next_in_hour - F.col("clock"))
+        .groupBy("symbol", "hour")
         .agg(
-            *named(
-                area="sum(price * held)",
-                first_clock="min(clock)",
-                last_clock="max(clock)",
-                last_price="max_by(price, clock)",
-                volume="sum(volume)",
-                notional="sum(notional)",
-            )
+            F.zeroifnull(F.sum(F.expr("price * held"))).alias("area"),
+            F.min("clock").alias("first_clock"),
+            F.max("clock").alias("last_clock"),
+            F.max_by("price", "clock").alias("last_price"),
+            *totals,
         )
+        .withColumn("day", utc_day("hour"))
     )
-    next_trade = f"lead(first_clock, 1, {DAY}) OVER (PARTITION BY symbol, day ORDER BY hour)"
-    covered = f"({DAY} - min(first_clock))"
+    next_hour = F.lead("first_clock", 1, DAY).over(Window.partitionBy(*SYMBOL_DAY).orderBy("hour"))
+    covered = DAY - F.min("first_clock")
     return (
-        derive(hours, held=f"{next_trade} - last_clock")
-        .groupBy("symbol", "day")
+        hours.withColumn("held", next_hour - F.col("last_clock"))
+        .groupBy(*SYMBOL_DAY)
         .agg(
-            *named(
-                twap=f"sum(area + last_price * held) / {covered}",
-                vwap="sum(notional) / sum(volume)",
-                covered_ms=covered,
-            )
+            (F.sum(F.expr("area + last_price * held")) / covered).alias("twap"),
+            (F.sum("notional") / F.sum("quantity")).alias("vwap"),
+            covered.alias("covered_ms"),
         )
     )
 
@@ -64,72 +57,66 @@ def value_bars(trades: DataFrame, bar_size: int = 50_000) -> DataFrame:
     trade repeated many times, is spread over many tasks.
     """
     order = ["trade_ts", "trade_id", "price", "quantity"]
-    slices = sliced(with_tiebreak(trades.select("symbol", *order)), ["symbol", *order, "tiebreak"])
-    totals = running(
-        derive(slices.drop("tiebreak"), value=exact_product("price", "quantity")),
-        ["symbol"],
-        "slice",
-        order,
-        value_so_far=("sum", "value"),
-        place=("sum", "1L"),
+    slices = (
+        sliced(with_tiebreak(trades.select("symbol", *order)), ["symbol", *order, "tiebreak"])
+        .drop("tiebreak")
+        .withColumn("value", exact_product(F.col("price"), F.col("quantity")))
     )
+    totals = {"value_so_far": F.col("value"), "place": F.lit(1)}
     # Narrowing to 37 digits leaves the subtraction room to keep all 16 decimals.
-    before = "cast(value_so_far AS decimal(37, 16)) - cast(value AS decimal(37, 16))"
-    bar_no = f"nvl(try_cast({before} AS bigint) DIV {bar_size}, ({before}) DIV {bar_size})"
-    return totals.groupBy("symbol", *named(bar_no=bar_no)).agg(
-        *named(
-            first_ts="min(trade_ts)",
-            last_ts="max(trade_ts)",
-            open="min_by(price, place)",
-            high="max(price)",
-            low="min(price)",
-            close="max_by(price, place)",
-            notional="sum(price * quantity)",
-            trade_count="count(*)",
+    value_before = F.col("value_so_far").cast("decimal(37, 16)") - F.col("value")
+    return (
+        running(slices, totals, ["symbol"], "slice", order)
+        .groupBy("symbol", quotient(value_before, bar_size).alias("bar_no"))
+        .agg(
+            F.min("trade_ts").alias("first_ts"),
+            F.max("trade_ts").alias("last_ts"),
+            F.min_by("price", "place").alias("open"),
+            F.max("price").alias("high"),
+            F.min("price").alias("low"),
+            F.max_by("price", "place").alias("close"),
+            F.sum(F.expr("price * quantity")).alias("notional"),
+            F.count("*").alias("trade_count"),
         )
     )
 
 
 def volume_by_price(trades: DataFrame, digits: int = 3) -> DataFrame:
     """Each symbol-day's volume per price level, a level being `digits` significant digits."""
-    prices = trades.groupBy("symbol", *named(day=utc_day("trade_ts")), "price").agg(
-        *named(volume="sum(quantity)", trade_count="count(*)")
+    # Cutting a price is costly, so it is done once per distinct price and day.
+    levels = (
+        trades.groupBy("symbol", utc_day("trade_ts").alias("day"), "price")
+        .agg(F.sum("quantity").alias("volume"), F.count("*").alias("trade_count"))
+        .groupBy(*SYMBOL_DAY, leading_digits(F.col("price"), digits).alias("price_level"))
+        .agg(F.sum("volume").alias("volume"), F.sum("trade_count").alias("trade_count"))
     )
-    levels = prices.groupBy("symbol", "day", *named(price_level=leading_digits("price", digits))).agg(
-        *named(volume="sum(volume)", trade_count="sum(trade_count)")
-    )
-    upward = "PARTITION BY symbol, day ORDER BY price_level ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    total = f"sum(volume) OVER ({upward} UNBOUNDED FOLLOWING)"
-    return derive(
-        levels,
-        volume_share=f"volume / {total}",
-        cumulative_share=f"sum(volume) OVER ({upward} CURRENT ROW) / {total}",
+    upward = Window.partitionBy(*SYMBOL_DAY).orderBy("price_level")
+    whole_day = upward.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    total = F.sum("volume").over(whole_day)
+    return levels.select(
+        "*",
+        (F.col("volume") / total).alias("volume_share"),
+        (F.sum("volume").over(so_far(upward)) / total).alias("cumulative_share"),
     )
 
 
 def taker_flow(trades: DataFrame) -> DataFrame:
-    """Hourly volume by the aggressor's side, with the buyers' share now and to date."""
-    hours = trades.groupBy("symbol", *named(hour_start=floor_time("trade_ts", HOUR))).agg(
-        *named(
-            buy_volume="sum(if(NOT is_buyer_maker, quantity, 0D))",
-            sell_volume="sum(if(is_buyer_maker, quantity, 0D))",
-            unknown_volume="sum(if(is_buyer_maker IS NULL, quantity, 0D))",
-        )
-    )
-    totals = running(
-        materialize(derive(hours, day=utc_day("hour_start"))),
-        ["symbol"],
-        "day",
-        ["hour_start"],
-        bought=("sum", "buy_volume"),
-        sold=("sum", "sell_volume"),
-    )
-    return totals.select(
-        *hours.columns,
-        *named(
-            buy_share="try_divide(buy_volume, buy_volume + sell_volume)",
-            running_buy_share="try_divide(bought, bought + sold)",
-        ),
+    """Hourly volume by the aggressor's side, with the buyers' share now and to date.
+
+    The running share reads 24 rows per symbol and calendar day, however many trades there are.
+    """
+    maker_bought, quantity = F.col("is_buyer_maker"), F.col("quantity")
+    sides = {"buy": ~maker_bought, "sell": maker_bought, "unknown": maker_bought.isNull()}
+    volumes = [
+        F.sum(F.when(on_side, quantity).otherwise(0.0)).alias(f"{side}_volume")
+        for side, on_side in sides.items()
+    ]
+    hours = trades.groupBy("symbol", floor_time("trade_ts", HOUR).alias("hour_start")).agg(*volumes)
+    to_date = so_far(Window.partitionBy("symbol").orderBy("hour_start"))
+    known = F.expr("buy_volume + sell_volume")
+    running_share = F.try_divide(F.sum("buy_volume").over(to_date), F.sum(known).over(to_date))
+    return hours.withColumns(
+        {"buy_share": F.try_divide("buy_volume", known), "running_buy_share": running_share}
     )
 
 
@@ -138,13 +125,18 @@ def largest_by_value(trades: DataFrame, places: int = 10) -> DataFrame:
 
     Spark applies the rank limit before the shuffle, so a task sends on `places` rows per group.
     """
-    trades = derive(trades, day=utc_day("trade_ts"))
-    totals = trades.groupBy("symbol", "day").agg(*named(day_notional="sum(notional)"))
-    by_value = "PARTITION BY symbol, day ORDER BY notional DESC, trade_ts, trade_id, price, quantity"
-    largest = derive(trades, place=f"row_number() OVER ({by_value})").where(f"place <= {places}")
-    return largest.join(totals, ["symbol", "day"]).select(
-        *("symbol", "day", "place", "trade_id", "trade_ts", "price", "quantity", "notional"),
-        *named(day_share="try_divide(notional, day_notional)"),
+    trades = trades.withColumn("day", utc_day("trade_ts"))
+    totals = trades.groupBy(*SYMBOL_DAY).agg(F.sum("notional").alias("day_notional"))
+    by_value = Window.partitionBy(*SYMBOL_DAY).orderBy(
+        F.desc("notional"), "trade_ts", "trade_id", "price", "quantity"
+    )
+    trade = ["trade_id", "trade_ts", "price", "quantity", "notional"]
+    return (
+        trades.withColumn("place", F.row_number().over(by_value))
+        .where(F.col("place") <= places)
+        .join(totals, SYMBOL_DAY)
+        .withColumn("day_share", F.try_divide("notional", "day_notional"))
+        .select(*SYMBOL_DAY, "place", *trade, "day_share")
     )
 
 
@@ -155,29 +147,31 @@ def markouts(trades: DataFrame, horizon_seconds: int = 60) -> DataFrame:
     time, into which the start of the following block is copied.
     """
     horizon = horizon_seconds * SECOND
-    block = horizon * _HORIZONS_PER_BLOCK
+    length = horizon * _HORIZONS_PER_BLOCK
+    millis, maker_bought = F.col("millis"), F.col("is_buyer_maker")
     lots = trades.groupBy(
-        "symbol", *named(millis="unix_millis(trade_ts)"), "price", "is_buyer_maker"
-    ).agg(*named(trades="count(*)", last_id="max(trade_id)"))
-    copies = lots.selectExpr(
-        "*", f"explode(sequence((millis - {horizon}) DIV {block}, millis DIV {block})) AS block"
+        "symbol", F.unix_millis("trade_ts").alias("millis"), "price", "is_buyer_maker"
+    ).agg(F.count("*").alias("trades"), F.max("trade_id").alias("last_id"))
+
+    own_block = quotient(millis, length)
+    blocks = F.sequence(quotient(millis - horizon, length), own_block)
+    through_horizon = (
+        Window.partitionBy("block", "symbol")
+        .orderBy("millis")
+        .rangeBetween(Window.unboundedPreceding, horizon)
     )
-    marked = derive(
-        copies,
-        mark=f"""max(struct(millis, last_id, price)) OVER (
-            PARTITION BY block, symbol ORDER BY millis
-            RANGE BETWEEN UNBOUNDED PRECEDING AND {horizon} FOLLOWING)""",
-    ).where(f"block = millis DIV {block} AND is_buyer_maker IS NOT NULL")
-    moves = derive(
-        marked,
-        day=utc_day("timestamp_millis(millis)"),
-        side="if(is_buyer_maker, 'sell', 'buy')",
-        bps="if(is_buyer_maker, -10000, 10000) * (mark.price - price) / price",
+    marked = (
+        lots.withColumn("block", F.explode(blocks))
+        .withColumn("mark", F.max(F.struct("millis", "last_id", "price")).over(through_horizon))
+        .where((F.col("block") == own_block) & maker_bought.isNotNull())
     )
-    return moves.groupBy("symbol", "day", "side").agg(
-        *named(
-            trade_count="sum(trades)",
-            mean_markout_bps="sum(bps * trades) / sum(trades)",
-            favourable_count="sum(if(bps > 0, trades, 0L))",
-        )
+    bps = F.when(maker_bought, -10_000).otherwise(10_000) * F.expr("(mark.price - price) / price")
+    return marked.groupBy(
+        "symbol",
+        utc_day(F.timestamp_millis(millis)).alias("day"),
+        F.when(maker_bought, "sell").otherwise("buy").alias("side"),
+    ).agg(
+        F.sum("trades").alias("trade_count"),
+        (F.sum(bps * F.col("trades")) / F.sum("trades")).alias("mean_markout_bps"),
+        F.sum(F.when(bps > 0, F.col("trades")).otherwise(0)).alias("favourable_count"),
     )

@@ -1,39 +1,36 @@
 """Technical indicators over each symbol's candles. Periods count candles, across any gaps."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tickloom.functions import derive, named
 from tickloom.operators.averages import SLOW_SPAN
 from tickloom.operators.candles import closes
-from tickloom.operators.series import (
-    Decay,
-    own_rows,
-    position,
-    previous,
-    trailing,
-    with_decaying,
-    with_earlier_rows,
-)
+from tickloom.operators.decay import Decay, with_decaying
+from tickloom.operators.series import own_rows, position, previous, trailing, with_earlier_rows
 
 
 def bollinger(candles: DataFrame, span: int = SLOW_SPAN, deviations: float = 2.0) -> DataFrame:
     """Bands around the moving average, and whether the close breaks out of them."""
-    rows = derive(
-        with_earlier_rows(closes(candles), span - 1),
-        position=position(),
-        middle=f"avg(close) {trailing(span)}",
-        width=f"{deviations}D * stddev_samp(close) {trailing(span)}",
-    )
-    banded = derive(
-        own_rows(rows).where(f"position >= {span}"),
-        upper_band="middle + width",
-        lower_band="middle - width",
+    close, middle, width = F.col("close"), F.col("middle"), F.col("width")
+    upper, lower, noise = middle + width, middle - width, 1e-9 * close
+    figures = {
+        "position": position(),
+        "middle": F.avg(close).over(trailing(span)),
+        "width": deviations * F.stddev_samp(close).over(trailing(span)),
+    }
+    rows = own_rows(with_earlier_rows(closes(candles), span - 1).withColumns(figures))
+    return rows.where(F.col("position") >= span).select(
+        "symbol",
+        "minute",
+        close,
+        middle,
+        upper.alias("upper_band"),
+        lower.alias("lower_band"),
+        F.when(close - upper > noise, "above")
+        .when(lower - close > noise, "below")
+        .otherwise("none")
+        .alias("breakout"),
     )
-    return derive(
-        banded,
-        breakout="""CASE WHEN close - upper_band > 1e-9 * close THEN 'above'
-                         WHEN lower_band - close > 1e-9 * close THEN 'below' ELSE 'none' END""",
-    ).select("symbol", "minute", "close", "middle", "upper_band", "lower_band", "breakout")
 
 
 def macd(candles: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -> DataFrame:
@@ -41,50 +38,55 @@ def macd(candles: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) ->
 
     Averaging an exponential average again gives a fixed blend of the two plain averages:
     EMA_s(EMA_n(x)) = EMA_s(x) + (n - 1) / (n - s) * (EMA_n(x) - EMA_s(x)).
-    The signal line therefore needs no second pass over the history.
+    The signal line therefore needs no second pass over the history. Spans start at 5.
     """
     if len({fast, slow, signal}) < 3:
         raise ValueError("the three spans must differ")
-    series = own_rows(derive(with_earlier_rows(closes(candles), 1), position=position()))
+    close = F.col("close")
     averages = {
-        f"ema_{span}": Decay(
-            (span - 1) / (span + 1), f"if(position = 1, close, close * 2 / {span + 1})"
-        )
+        f"ema_{span}": Decay((span - 1) / (span + 1), close * 2 / (span + 1), initial=close)
         for span in (fast, slow, signal)
     }
 
-    def blend(span: int) -> str:
-        return f"{(span - 1) / (span - signal)!r}D * (ema_{span} - ema_{signal})"
+    def ema(span: int) -> Column:
+        return F.col(f"ema_{span}")
 
-    return with_decaying(series, **averages).select(
+    def blend(span: int) -> Column:
+        return (span - 1) / (span - signal) * (ema(span) - ema(signal))
+
+    return with_decaying(closes(candles), averages).select(
         "symbol",
         "minute",
-        "close",
-        f"ema_{fast}",
-        f"ema_{slow}",
-        *named(macd=f"ema_{fast} - ema_{slow}", macd_signal=f"{blend(fast)} - {blend(slow)}"),
+        close,
+        ema(fast),
+        ema(slow),
+        (ema(fast) - ema(slow)).alias("macd"),
+        (blend(fast) - blend(slow)).alias("macd_signal"),
     )
 
 
 def strength_and_range(candles: DataFrame, span: int = 14) -> DataFrame:
     """Wilder's relative strength index and average true range, from candle `span + 1` on."""
-    series = candles.select("symbol", "day", "minute", "high", "low", "close")
-    rows = derive(with_earlier_rows(series, span), position=position(), prior=previous("close"))
+    close, prior, place = F.col("close"), F.col("prior"), F.col("position")
     moves = {
-        "gain": "greatest(close - prior, 0D)",
-        "loss": "greatest(prior - close, 0D)",
-        "atr": "(greatest(high, prior) - least(low, prior))",
+        "gain": F.greatest(close - prior, F.lit(0.0)),
+        "loss": F.greatest(prior - close, F.lit(0.0)),
+        "atr": F.greatest("high", prior) - F.least("low", prior),
     }
     factor = (span - 1) / span
     # The first moves are scaled up by the decay ahead of them, so they add up to a plain mean.
-    weight = f"pow({factor!r}D, least(position - {span + 1}, 0)) / {span}"
-    smoothed = with_decaying(
-        own_rows(rows).where("position > 1"),
-        **{name: Decay(factor, f"{move} * {weight}") for name, move in moves.items()},
+    weight = F.pow(factor, F.least(place - (span + 1), F.lit(0))) / span
+    series = (
+        with_earlier_rows(candles.select("symbol", "day", "minute", "high", "low", "close"), span)
+        .withColumns({"position": position(), "prior": previous("close")})
+        .transform(own_rows)
+        .where(place > 1)
     )
-    return smoothed.where(f"position > {span}").selectExpr(
-        "symbol",
-        "minute",
-        "if(gain + loss <= 1e-12 * close, 50D, 100 * (gain / (gain + loss))) AS rsi",
-        "atr",
+    states = {name: Decay(factor, move * weight) for name, move in moves.items()}
+    gain, moved = F.col("gain"), F.expr("gain + loss")
+    rsi = F.when(moved <= 1e-12 * close, 50.0).otherwise(100 * (gain / moved))
+    return (
+        with_decaying(series, states)
+        .where(place > span)
+        .select("symbol", "minute", rsi.alias("rsi"), "atr")
     )

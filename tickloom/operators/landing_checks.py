@@ -1,55 +1,64 @@
 """Checks on the files of a landing folder."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickloom.execution import materialize, spread
-from tickloom.functions import derive, named
 from tickloom.functions.wire import has_content
-from tickloom.operators.ordering import running, sliced
+from tickloom.operators.ordering import running_total
+
+_DIGEST_PIECES = 2
+_HEX_DIGITS_PER_PIECE = 16
 
 
 def audit_files(listing: DataFrame, lines: DataFrame) -> DataFrame:
     """Compare each file's listed size with what was read, and count ticks in name order."""
     read = lines.groupBy("file_name").agg(
-        *named(
-            bytes_read="sum(octet_length(raw_line) + 1)",
-            tick_count=f"count_if({has_content('raw_line')})",
-        )
+        F.sum(F.octet_length("raw_line") + 1).alias("bytes_read"),
+        F.count_if(has_content("raw_line")).alias("tick_count"),
     )
     files = (
         listing.select("file_name", "size_bytes")
         .join(read, "file_name", "full")
         .fillna(0, ["bytes_read", "tick_count"])
     )
-    order = ["file_name"]
-    counted = running(sliced(files, order), [], "slice", order, ticks_so_far=("sum", "tick_count"))
-    return derive(
-        counted.drop("slice"),
-        status="""CASE WHEN size_bytes IS NULL THEN 'unlisted'
-                       WHEN bytes_read = 0 THEN if(size_bytes = 0, 'empty', 'unread')
-                       WHEN bytes_read != size_bytes THEN 'size_differs'
-                       ELSE 'ok' END""",
+    listed, found = F.col("size_bytes"), F.col("bytes_read")
+    status = (
+        F.when(listed.isNull(), "unlisted")
+        .when((found == 0) & (listed != 0), "unread")
+        .when(found == 0, "empty")
+        .when(found != listed, "size_differs")
+        .otherwise("ok")
     )
+    counted = running_total(files, "ticks_so_far", F.col("tick_count"), ["file_name"])
+    return counted.withColumn("status", status)
 
 
 def repeated_files(lines: DataFrame) -> DataFrame:
     """The files whose non-blank lines are, in any order, those of a file with a smaller name.
 
-    A file's fingerprint is its line count and the sums of six pieces of each line's SHA-256.
-    Sums ignore order and are combined before the shuffle, so no file is gathered in one place.
+    A file's fingerprint is its line count and the sums of two 64-bit pieces of each line's
+    SHA-256. Sums ignore order and are combined before the shuffle, so no file is gathered.
     """
-    digests = spread(lines).where(has_content("raw_line")).selectExpr(
-        "file_name", "sha2(raw_line, 256) AS digest"
-    )
-    sums = {
-        f"sum_{piece}": f"sum(bigint(conv(substring(digest, {7 * piece + 1}, 7), 16, 10)))"
-        for piece in range(6)
+    width = _HEX_DIGITS_PER_PIECE
+    pieces = {
+        f"sum_{number}": F.conv(F.substring("digest", number * width + 1, width), 16, 10)
+        for number in range(_DIGEST_PIECES)
     }
-    fingerprint = ["tick_count", *sums]
-    files = materialize(digests.groupBy("file_name").agg(*named(tick_count="count(*)", **sums)))
+    fingerprint = ["tick_count", *pieces]
+    files = materialize(
+        spread(lines)
+        .where(has_content("raw_line"))
+        .withColumn("digest", F.sha2("raw_line", 256))
+        .groupBy("file_name")
+        .agg(
+            F.count("*").alias("tick_count"),
+            *(F.sum(piece.cast("decimal(38, 0)")).alias(name) for name, piece in pieces.items()),
+        )
+    )
     originals = (
         files.groupBy(*fingerprint)
-        .agg(*named(original_file="min(file_name)", copies="count(*)"))
+        .agg(F.min("file_name").alias("original_file"), F.count("*").alias("copies"))
         .where("copies > 1")
     )
     return (

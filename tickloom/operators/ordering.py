@@ -4,13 +4,14 @@ A sequence is cut into consecutive blocks. Rows are only ever sorted within thei
 what a block needs from the blocks before it is worked out from one summary row per block.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from tickloom.execution import materialize
-from tickloom.functions import derive, named
+from tickloom.operators.series import so_far
 
 _BITS_PER_LEVEL = 16
 
@@ -21,50 +22,50 @@ def with_tiebreak(rows: DataFrame) -> DataFrame:
     `rows` must come from a file scan without a shuffle, so that a repeated task numbers its
     rows the same way.
     """
-    return derive(rows, tiebreak="monotonically_increasing_id()")
+    return rows.withColumn("tiebreak", F.monotonically_increasing_id())
 
 
 def sliced(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add a `slice` number that never falls along `order`; slices are of similar size."""
-    return materialize(derive(rows.repartitionByRange(*order), slice="spark_partition_id()"))
+    """Add a `slice` number that never falls along `order`; slices are of similar size.
+
+    The slices' limits come from a sample, so they are fixed by a checkpoint.
+    """
+    return materialize(rows.repartitionByRange(*order).withColumn("slice", F.spark_partition_id()))
 
 
 def running(
     rows: DataFrame,
+    values: Mapping[str, Column],
     keys: Sequence[str],
     block: str,
     order: Sequence[str],
-    **totals: tuple[str, str],
+    aggregate: Callable[[str], Column] = F.sum,
 ) -> DataFrame:
-    """Add running aggregates per key, given as `name=("sum" | "min" | "max", "SQL")`.
+    """Add the running sum (or `F.min`, or `F.max`) of each of the named `values` per key.
 
-    The `block` column must never fall along `order`. `rows` is read twice, so pass rows that
-    are materialized.
+    The `block` column must never fall along `order`. `rows` is read twice: each block gets one
+    extra row in front that carries the aggregate of the blocks before it.
     """
-    rows = derive(rows, **{name: value for name, (_, value) in totals.items()})
-    aggregates = {name: f"{function}({name})" for name, (function, _) in totals.items()}
-    per_key = f"PARTITION BY {', '.join(keys)}" if keys else ""
-    earlier_blocks = f"{per_key} ORDER BY {block} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    openings = derive(
-        rows.groupBy(*keys, block).agg(*named(**aggregates)),
-        opening="true",
-        **{name: f"{sql} OVER ({earlier_blocks})" for name, sql in aggregates.items()},
+    rows = rows.withColumns(dict(values))
+    blocks = Window.partitionBy(*keys).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
+    in_block = Window.partitionBy(block, *keys).orderBy(F.asc_nulls_last("carried"), *order)
+    carried = (
+        rows.groupBy(*keys, block)
+        .agg(*(aggregate(name).alias(name) for name in values))
+        .withColumns({name: aggregate(name).over(blocks) for name in values})
+        .withColumn("carried", F.lit(True))
     )
-    so_far = f"""PARTITION BY {", ".join([block, *keys])}
-                 ORDER BY opening NULLS LAST, {", ".join(order)} ROWS UNBOUNDED PRECEDING"""
-    continued = derive(
-        rows.unionByName(openings, allowMissingColumns=True),
-        **{name: f"{sql} OVER ({so_far})" for name, sql in aggregates.items()},
+    return (
+        rows.unionByName(carried, allowMissingColumns=True)
+        .withColumns({name: aggregate(name).over(so_far(in_block)) for name in values})
+        .where("carried IS NULL")
+        .drop("carried")
     )
-    return continued.where("opening IS NULL").drop("opening")
 
 
-def numbered(
-    rows: DataFrame, order: Sequence[str], name: str, keys: Sequence[str] = ()
-) -> DataFrame:
-    """Number each key's rows from 1 along `order`, in the column `name`."""
-    slices = sliced(rows, [*keys, *order])
-    return running(slices, keys, "slice", order, **{name: ("sum", "1L")}).drop("slice")
+def running_total(rows: DataFrame, name: str, value: Column, order: Sequence[str]) -> DataFrame:
+    """Add the sum of `value` over all rows up to each one along `order`, as the column `name`."""
+    return running(sliced(rows, order), {name: value}, [], "slice", order).drop("slice")
 
 
 def gaps_between(
@@ -75,14 +76,15 @@ def gaps_between(
     Spans must not overlap. Neighbours are first compared within blocks of `2**block_bits`
     values; each block then becomes one span of a block 65,536 times as wide, and so on.
     """
-    levels = [f"shiftright(lo, {bits})" for bits in range(block_bits, 64, _BITS_PER_LEVEL)]
+    levels = [F.shiftright("lo", bits) for bits in range(block_bits, 64, _BITS_PER_LEVEL)]
     group = [*keys, "block"]
-    previous = f"lag(hi) OVER (PARTITION BY {', '.join(group)} ORDER BY lo)"
+    gap_from = F.lag("hi").over(Window.partitionBy(*group).orderBy("lo"))
     neighbours = []
-    for level in [*levels, "0"]:
-        spans = derive(spans, block=level).repartition(*group)
-        neighbours.append(spans.select(*keys, *named(gap_from=previous, gap_until="lo")))
-        spans = spans.groupBy(*group).agg(*named(lo="min(lo)", hi="max(hi)"))
-    return reduce(DataFrame.union, neighbours).where(
-        f"gap_until > try_add(gap_from, {wider_than}L)"
-    )
+    for level in [*levels, F.lit(0)]:
+        spans = spans.withColumn("block", level).repartition(*group)
+        neighbours.append(
+            spans.select(*keys, gap_from.alias("gap_from"), F.col("lo").alias("gap_until"))
+        )
+        spans = spans.groupBy(*group).agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
+    is_wide = F.col("gap_until") > F.try_add("gap_from", F.lit(wider_than))
+    return reduce(DataFrame.union, neighbours).where(is_wide)

@@ -2,81 +2,25 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tickloom.execution import spread
-from tickloom.functions import derive, let, shapes, wire
+from tickloom.functions import wire
 from tickloom.functions.clock import instant
 
-_FIELD_TYPES = {
-    "event": "string",
-    "sent_time": "bigint",
-    "symbol": "string",
-    "trade_id": "bigint",
-    "price": "double",
-    "price_text": "string",
-    "quantity": "double",
-    "quantity_text": "string",
-    "trade_time": "bigint",
-    "is_buyer_maker": "boolean",
-}
+# How each typed field is read; a field of any other name stays the text that was written.
 _READERS = {
-    "string": str,
-    "bigint": wire.read_integer,
-    "double": wire.read_amount,
-    "boolean": wire.read_flag,
+    "symbol": wire.read_text,
+    "trade_id": wire.read_integer,
+    "price": wire.read_amount,
+    "quantity": wire.read_amount,
+    "trade_time": wire.read_integer,
+    "is_buyer_maker": wire.read_flag,
+    "sent_time": wire.read_integer,
 }
 
 
-def with_payload(rows: DataFrame, text: str, fields: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Read the JSON in the column `text`, and add `enveloped` and the typed `fields`.
-
-    Each field comes from the first of its case-sensitive keys that is not null, in the object
-    under `data` if there is one and otherwise in the outer object. A value that cannot be read
-    is null, and so is every field of text that is no JSON object.
-
-    The columns come out of a generator, so later filters cannot make Spark read a line again.
-    """
-    casts = (
-        f"cast(nullif(found[{place}], '') AS {_FIELD_TYPES[field]}) AS {field}"
-        for place, field in enumerate(fields, start=2)
-    )
-    payload = let(
-        "found",
-        shapes.usual_values(text, [shapes.ANY_SHAPE_KEYS, shapes.ENVELOPE_KEYS, *fields.values()]),
-        f"""CASE WHEN found[0] != '' THEN struct(found[1] != '' AS enveloped, {", ".join(casts)})
-                 ELSE {_parsed_payload(text, fields)} END""",
-    )
-    return rows.selectExpr("*", f"inline(array({payload}))")
-
-
-def _parsed_payload(text: str, fields: Mapping[str, Sequence[str]]) -> str:
-    """SQL for the struct of `with_payload`'s columns, for any text at all."""
-    slots = [
-        (key, f"{field}_{number}", "variant" if field == "symbol" else "string")
-        for field, keys in fields.items()
-        for number, key in enumerate(keys)
-    ]
-    by_key = ",".join(f"{key}:{kind}" for key, _, kind in slots)
-    by_slot = ",".join(f"{slot}:{kind}" for _, slot, kind in slots)
-    # The cast renames by position; Spark could not tell the fields `t` and `T` apart by name.
-    record = f"""cast({wire.whole_json(text, f"struct<{by_key},data:struct<{by_key}>>")}
-                      AS struct<{by_slot},data:struct<{by_slot}>>)"""
-
-    def value(field: str) -> str:
-        *preferred, chosen = (
-            f"if(record.data IS NULL, record.{field}_{number}, record.data.{field}_{number})"
-            for number in range(len(fields[field]))
-        )
-        for candidate in reversed(preferred):
-            chosen = f"if(string({candidate}) IS NULL, {chosen}, {candidate})"
-        read = wire.read_text if field == "symbol" else _READERS[_FIELD_TYPES[field]]
-        return f"{let('content', chosen, read('content'))} AS {field}"
-
-    values = ", ".join(map(value, fields))
-    return let("record", record, f"struct(record.data IS NOT NULL AS enveloped, {values})")
-
-
 def parse_ticks(lines: DataFrame) -> DataFrame:
     """Add the typed tick to each `raw_line` that is neither blank nor another kind of event.
 
@@ -85,7 +29,7 @@ def parse_ticks(lines: DataFrame) -> DataFrame:
     keys = {field: (short, field) for field, short in wire.SHORT_KEYS.items()}
     lines = spread(lines).where(wire.has_content("raw_line"))
     ticks = with_payload(lines, "raw_line", {"event": ("e",), **keys})
-    return with_trade_columns(ticks.where("coalesce(event, 'trade') = 'trade'").drop("event"))
+    return with_trade_columns(ticks.where("event IS NULL OR event = 'trade'").drop("event"))
 
 
 def feed_trades(messages: DataFrame) -> DataFrame:
@@ -97,4 +41,49 @@ def feed_trades(messages: DataFrame) -> DataFrame:
 
 def with_trade_columns(ticks: DataFrame) -> DataFrame:
     """Add a tick's time as the instant `trade_ts`, and its value as `notional`."""
-    return derive(ticks, trade_ts=instant("trade_time"), notional="price * quantity")
+    return ticks.withColumns(
+        {"trade_ts": instant(F.col("trade_time")), "notional": F.expr("price * quantity")}
+    )
+
+
+def with_payload(rows: DataFrame, text: str, fields: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Parse the JSON in the column `text` once, and add `enveloped` and the `fields`.
+
+    Each field comes from the first of its case-sensitive keys that is not null, in the object
+    under `data` if there is one and otherwise in the outer object. A value that cannot be read
+    is null, and so is every field of text that is no JSON object.
+    """
+    # Only a variant shows whether a symbol that starts with a bracket was a string.
+    types = {
+        key: "variant" if field == "symbol" else "string"
+        for field, keys in fields.items()
+        for key in keys
+    }
+    # Spark cannot tell the struct fields `t` and `T` apart, so a cast renames them by position.
+    slots = {key: f"slot_{number}" for number, key in enumerate(types)}
+    renamed = _record_type({slots[key]: kind for key, kind in types.items()})
+    records = rows.withColumn("_record", wire.parse_padded(text, _record_type(types)))
+    records = records.withColumn("_record", wire.sole_value("_record").cast(renamed))
+    inner, outer = F.col("_record.data"), F.col("_record").dropFields("data")
+    records = records.withColumn("_payload", F.coalesce(inner, outer))
+
+    values = [
+        _field(field, [F.col(f"_payload.{slots[key]}") for key in keys])
+        for field, keys in fields.items()
+    ]
+    # Filters are not pushed through a generator, so they cannot make Spark parse a line again.
+    typed = F.inline(F.array(F.struct(inner.isNotNull().alias("enveloped"), *values)))
+    return records.select("*", typed).drop("_record", "_payload")
+
+
+def _record_type(types: Mapping[str, str]) -> str:
+    members = ", ".join(f"{name}: {kind}" for name, kind in types.items())
+    return f"struct<{members}, data: struct<{members}>>"
+
+
+def _field(name: str, candidates: list[Column]) -> Column:
+    *preferred, value = candidates
+    for candidate in reversed(preferred):
+        # A variant holds JSON null as a value, which `coalesce` would not skip.
+        value = F.nvl2(candidate.cast("string"), candidate, value)
+    return (_READERS[name](value) if name in _READERS else value).alias(name)

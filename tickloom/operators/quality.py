@@ -4,11 +4,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tickloom.execution import broadcast_if_small
-from tickloom.functions import derive, named
-from tickloom.functions.amounts import is_positive_finite
-from tickloom.functions.clock import HOUR, floor_time, is_instant
+from tickloom.functions.clock import HOUR, LAST_MILLISECOND, floor_time
 from tickloom.operators.parsing import with_trade_columns
 
 
@@ -21,15 +20,16 @@ class Expectation:
     drops: bool = True
 
     @property
-    def failed(self) -> str:
-        """SQL for whether a row fails, never null."""
-        return f"(({self.condition}) IS NOT TRUE)"
+    def failed(self) -> Column:
+        """Whether a row fails, never null."""
+        return F.expr(f"({self.condition}) IS NOT TRUE")
 
 
-VALID_PRICE = Expectation("valid_price", is_positive_finite("price"))
-VALID_QUANTITY = Expectation("valid_quantity", is_positive_finite("quantity"))
+# Spark sorts NaN above infinity, so the upper limit rules out both.
+VALID_PRICE = Expectation("valid_price", "price > 0 AND price < double('Infinity')")
+VALID_QUANTITY = Expectation("valid_quantity", "quantity > 0 AND quantity < double('Infinity')")
 HAS_SYMBOL = Expectation("has_symbol", "symbol IS NOT NULL")
-HAS_TIME = Expectation("has_time", is_instant("trade_time"), drops=False)
+HAS_TIME = Expectation("has_time", f"trade_time BETWEEN 0 AND {LAST_MILLISECOND}", drops=False)
 WITHIN_BAND = Expectation("within_price_band", "(price < lo OR price > hi) IS NOT TRUE")
 
 TICK_RULES = (VALID_PRICE, VALID_QUANTITY, HAS_SYMBOL, HAS_TIME)
@@ -48,16 +48,14 @@ def accepted(rows: DataFrame, rules: Sequence[Expectation] = TICK_RULES) -> Data
 
 def rejected(rows: DataFrame, rules: Sequence[Expectation] = TICK_RULES) -> DataFrame:
     """The rows that are dropped, with the rules' names joined by commas in `failed_rules`."""
-    names = [f"CASE WHEN {rule.failed} THEN '{rule.name}' END" for rule in rules if rule.drops]
-    return derive(
-        rows.where(all_of(rules).failed), failed_rules=f"concat_ws(',', array({', '.join(names)}))"
-    )
+    names = [F.when(rule.failed, rule.name) for rule in rules if rule.drops]
+    return rows.where(all_of(rules).failed).withColumn("failed_rules", F.concat_ws(",", *names))
 
 
 def counters(rules: Sequence[Expectation]) -> list[Column]:
     """Aggregates for the rows `checked` and the failures of each rule, for `agg` or `observe`."""
-    failures = {rule.name: f"count_if({rule.failed})" for rule in (*rules, all_of(rules))}
-    return named(checked="count(*)", **failures)
+    failures = [F.count_if(rule.failed).alias(rule.name) for rule in (*rules, all_of(rules))]
+    return [F.count("*").alias("checked"), *failures]
 
 
 def tally(counts: DataFrame) -> DataFrame:
@@ -74,17 +72,18 @@ def expectation_counts(rows: DataFrame, rules: Sequence[Expectation] = TICK_RULE
 
 def hourly_failures(ticks: DataFrame) -> DataFrame:
     """Failure counts per hour of `ingest_time`, on a batch or a stream."""
-    counts = ticks.groupBy(*named(ingest_hour=floor_time("ingest_time", HOUR))).agg(
-        *named(
-            row_count="count(*)",
-            failed_price=f"count_if({VALID_PRICE.failed})",
-            failed_quantity=f"count_if({VALID_QUANTITY.failed})",
-            failed_symbol=f"count_if({HAS_SYMBOL.failed})",
-            dropped=f"count_if({all_of(TICK_RULES).failed})",
-            no_time=f"count_if({HAS_TIME.failed})",
+    return (
+        ticks.groupBy(floor_time("ingest_time", HOUR).alias("ingest_hour"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_if(VALID_PRICE.failed).alias("failed_price"),
+            F.count_if(VALID_QUANTITY.failed).alias("failed_quantity"),
+            F.count_if(HAS_SYMBOL.failed).alias("failed_symbol"),
+            F.count_if(all_of(TICK_RULES).failed).alias("dropped"),
+            F.count_if(HAS_TIME.failed).alias("no_time"),
         )
+        .withColumn("drop_rate", F.expr("dropped / row_count"))
     )
-    return derive(counts, drop_rate="dropped / row_count")
 
 
 def valid_trades(ticks: DataFrame) -> DataFrame:
@@ -94,25 +93,22 @@ def valid_trades(ticks: DataFrame) -> DataFrame:
 
 def with_bands(trades: DataFrame, bands: DataFrame) -> DataFrame:
     """Add `has_band` and the limits `lo` and `hi` that `WITHIN_BAND` checks; NaN is no limit."""
-    limits = bands.select(
-        "symbol", *named(lo="nanvl(lo, NULL)", hi="nanvl(hi, NULL)", has_band="true")
+    limits = bands.selectExpr(
+        "symbol", "nanvl(lo, NULL) AS lo", "nanvl(hi, NULL) AS hi", "true AS has_band"
     )
-    banded = trades.join(broadcast_if_small(limits), "symbol", "left")
-    return derive(banded, has_band="has_band IS NOT NULL")
+    return trades.join(broadcast_if_small(limits), "symbol", "left").fillna(False, "has_band")
 
 
 def within_bands(trades: DataFrame, bands: DataFrame) -> DataFrame:
     """The trades that are priced inside their symbol's sanity band, or that have none."""
-    return accepted(with_bands(trades, bands), [WITHIN_BAND]).select(*trades.columns)
+    return accepted(with_bands(trades, bands), [WITHIN_BAND]).drop("lo", "hi", "has_band")
 
 
 def band_outcomes(banded: DataFrame) -> DataFrame:
     """Per symbol, how many rows of `with_bands` lie below, above and inside the band."""
     return banded.groupBy("symbol", "has_band").agg(
-        *named(
-            below_count="count_if(price < lo)",
-            above_count="count_if(price > hi)",
-            failed=f"count_if({WITHIN_BAND.failed})",
-            passed=f"count_if({WITHIN_BAND.condition})",
-        )
+        F.count_if(F.expr("price < lo")).alias("below_count"),
+        F.count_if(F.expr("price > hi")).alias("above_count"),
+        F.count_if(WITHIN_BAND.failed).alias("failed"),
+        F.count_if(~WITHIN_BAND.failed).alias("passed"),
     )

@@ -1,70 +1,79 @@
 """Minute returns, realized volatility and drawdowns."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from tickloom.execution import materialize
-from tickloom.functions import derive, named
-from tickloom.functions.clock import MINUTE, shifted
 from tickloom.operators.candles import closes
 from tickloom.operators.ordering import running
-from tickloom.operators.series import own_rows, previous, with_earlier_minutes
+from tickloom.operators.series import (
+    minutes_since_previous,
+    own_rows,
+    previous,
+    with_earlier_minutes,
+)
 
 # A larger log return within one minute is taken for a bad print.
 LARGEST_RETURN = 0.1
 
+# Drawdowns this close count as equally deep.
+_SAME_DEPTH = 1e-12
+
 
 def minute_returns(candles: DataFrame) -> DataFrame:
     """The series of `log_return`s between the closes of consecutive clock minutes."""
-    rows = derive(
-        with_earlier_minutes(closes(candles), 1),
-        adjacent=f"{previous('minute')} = {shifted('minute', -MINUTE)}",
-        log_return=f"ln(close / {previous('close')})",
-    )
+    log_return = F.when(minutes_since_previous() == 1, F.ln(F.col("close") / previous("close")))
     return (
-        own_rows(rows)
-        .where(f"adjacent AND abs(log_return) <= {LARGEST_RETURN}D")
+        with_earlier_minutes(closes(candles), 1)
+        .withColumn("log_return", log_return)
+        .transform(own_rows)
+        .where(F.abs("log_return") <= LARGEST_RETURN)
         .select("symbol", "day", "minute", "log_return")
     )
 
 
 def realized_volatility(returns: DataFrame) -> DataFrame:
     """The root of the summed squared returns per symbol and day, overall and for falls only."""
+    change, fall = F.col("log_return"), F.least("log_return", F.lit(0.0))
     return returns.groupBy("symbol", "day").agg(
-        *named(
-            return_count="count(*)",
-            realized_volatility="sqrt(sum(log_return * log_return))",
-            downside_volatility="sqrt(sum(if(log_return < 0, log_return * log_return, 0D)))",
-        )
+        F.count("*").alias("return_count"),
+        F.sqrt(F.sum(change * change)).alias("realized_volatility"),
+        F.sqrt(F.sum(fall * fall)).alias("downside_volatility"),
     )
 
 
 def deepest_drawdowns(candles: DataFrame) -> DataFrame:
     """Each symbol's deepest fall of the close from its peak so far, and when it recovered."""
-    # Negating the time makes the earliest of equal closes the greatest.
-    candidate = "struct(close, -unix_millis(minute) AS negated_time)"
-    peaks = running(
-        materialize(closes(candles)), ["symbol"], "day", ["minute"], peak=("max", candidate)
-    )
-    series = materialize(derive(peaks, drawdown="1 - close / peak.close").drop("day"))
-    depths = series.groupBy("symbol").agg(*named(max_drawdown="max(drawdown)"))
+    minute, drawdown, deepest = F.col("minute"), F.col("drawdown"), F.col("max_drawdown")
+    points = materialize(_peaks_and_daily_troughs(candles))
+    depths = points.groupBy("symbol").agg(F.max(drawdown).alias("max_drawdown"))
+    at_trough = F.when((deepest > 0) & (drawdown >= deepest - _SAME_DEPTH), minute)
     troughs = (
-        series.join(depths, "symbol")
-        .where("drawdown >= max_drawdown - 1e-12")
+        points.join(depths, "symbol")
         .groupBy("symbol", "max_drawdown")
-        .agg(*named(trough="min(struct(minute, peak)) FILTER (WHERE max_drawdown > 0)"))
-        .select(
-            "symbol",
-            "max_drawdown",
-            *named(
-                peak_minute="timestamp_millis(-trough.peak.negated_time)",
-                peak_close="trough.peak.close",
-                trough_minute="trough.minute",
-            ),
+        .agg(F.min(at_trough).alias("trough_minute"), F.min_by("peak", at_trough).alias("peak_close"))
+    )
+    recovered = F.expr("minute > trough_minute AND close >= peak_close")
+    return (
+        points.join(troughs, "symbol")
+        .groupBy("symbol", "max_drawdown")
+        .agg(
+            F.min(F.when(F.expr("close = peak_close"), minute)).alias("peak_minute"),
+            F.max("peak_close").alias("peak_close"),
+            F.max("trough_minute").alias("trough_minute"),
+            F.min(F.when(recovered, minute)).alias("recovery_minute"),
         )
     )
-    recovered = "minute > trough_minute AND close >= peak_close"
+
+
+def _peaks_and_daily_troughs(candles: DataFrame) -> DataFrame:
+    """The only closes that can start, bottom or end the deepest drawdown, with their `peak`."""
+    deepest_today = F.max("drawdown").over(Window.partitionBy("day", "symbol"))
+    series = materialize(closes(candles))
     return (
-        series.join(troughs, "symbol")
-        .groupBy(*troughs.columns)
-        .agg(*named(recovery_minute=f"min(minute) FILTER (WHERE {recovered})"))
+        running(series, {"peak": F.col("close")}, ["symbol"], "day", ["minute"], F.max)
+        .withColumn("drawdown", F.expr("1 - close / peak"))
+        .withColumn("is_trough", F.col("drawdown") >= deepest_today - _SAME_DEPTH)
+        .where("close = peak OR is_trough")
+        .select("symbol", "minute", "close", "peak", "drawdown")
     )

@@ -4,43 +4,53 @@ A series has at most one row per `symbol` and `minute`, and the minute's UTC `da
 per symbol and day, so over at most 1,440 rows plus the few that are borrowed from before.
 """
 
-import math
-from collections.abc import Collection
-from dataclasses import dataclass
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
-from pyspark.sql import DataFrame
+from tickloom.functions.amounts import quotient
+from tickloom.functions.clock import DAY, MINUTE, millis_between, offset_in
 
-from tickloom.execution import materialize
-from tickloom.functions import derive, named
-from tickloom.functions.clock import DAY, MINUTE, offset_in
+SYMBOL_DAY = ["symbol", "day"]
 
-IN_DAY = "PARTITION BY symbol, day ORDER BY minute"
-ACROSS_DAYS = "PARTITION BY symbol ORDER BY day"
 
-_LOG_SMALLEST_DOUBLE = math.log(math.ulp(0.0))
+def in_day() -> WindowSpec:
+    """The rows of a symbol-day in time order."""
+    return Window.partitionBy(*SYMBOL_DAY).orderBy("minute")
 
-# A day of faster decay than this spans more powers of ten than doubles leave room for.
-_FASTEST_DECAY = 0.65
 
+def across_days() -> WindowSpec:
+    """A symbol's days in order, for tables that have one row per symbol and day."""
+    return Window.partitionBy("symbol").orderBy("day")
 
-def trailing(count: int) -> str:
-    """The window clause for a row and the `count - 1` rows before it."""
-    return f"OVER ({IN_DAY} ROWS {count - 1} PRECEDING)"
 
+def so_far(window: WindowSpec) -> WindowSpec:
+    """The frame from the first row of a window through the current one."""
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-def preceding(count: int) -> str:
-    """The window clause for the `count` rows before a row."""
-    return f"OVER ({IN_DAY} ROWS BETWEEN {count} PRECEDING AND 1 PRECEDING)"
 
+def trailing(count: int) -> WindowSpec:
+    """A row and the `count - 1` rows before it."""
+    return in_day().rowsBetween(1 - count, Window.currentRow)
 
-def previous(value: str) -> str:
-    """A value on the row before."""
-    return f"lag({value}) OVER ({IN_DAY})"
 
+def preceding(count: int) -> WindowSpec:
+    """The `count` rows before a row."""
+    return in_day().rowsBetween(-count, -1)
 
-def position() -> str:
+
+def previous(name: str) -> Column:
+    """A column's value on the row before."""
+    return F.lag(name).over(in_day())
+
+
+def minutes_since_previous() -> Column:
+    """The clock minutes from the row before to this one."""
+    return quotient(millis_between(previous("minute"), "minute"), MINUTE)
+
+
+def position() -> Column:
     """A row's number in its day, borrowed rows included."""
-    return f"row_number() OVER ({IN_DAY})"
+    return F.row_number().over(in_day())
 
 
 def with_earlier_rows(series: DataFrame, count: int) -> DataFrame:
@@ -48,106 +58,31 @@ def with_earlier_rows(series: DataFrame, count: int) -> DataFrame:
 
     The copies are marked `borrowed` and carry the borrowing day in `day`.
     """
-    values = ["minute", *(c for c in series.columns if c not in ("symbol", "day", "minute"))]
-
-    def latest(rows: str) -> str:
-        return f"slice(sort_array({rows}, false), 1, {count})"
-
+    values = [name for name in series.columns if name not in (*SYMBOL_DAY, "minute")]
+    tails = (
+        series.withColumn("in_tail", F.lead("minute", count).over(in_day()).isNull())
+        .where("in_tail")
+        .groupBy(*SYMBOL_DAY)
+        .agg(F.sort_array(F.collect_list(F.struct("minute", *values))).alias("tail"))
+    )
     # Every day has a row, so the wanted rows are among the tails of the last `count` days.
-    earlier_days = f"{ACROSS_DAYS} ROWS BETWEEN {max(count, 1)} PRECEDING AND 1 PRECEDING"
-    tails = series.groupBy("symbol", "day").agg(
-        *named(tail=latest(f"collect_list(struct({', '.join(values)}))"))
+    earlier = F.collect_list("tail").over(across_days().rowsBetween(-max(count, 1), -1))
+    copies = tails.withColumn("earlier", F.slice(F.reverse(F.flatten(earlier)), 1, count)).select(
+        *SYMBOL_DAY, F.inline("earlier"), F.lit(True).alias("borrowed")
     )
-    copies = derive(
-        tails, earlier=latest(f"flatten(collect_list(tail) OVER ({earlier_days}))")
-    ).selectExpr("symbol", "day", "inline(earlier)", "true AS borrowed")
-    return derive(series, borrowed="false").unionByName(copies)
+    return series.withColumn("borrowed", F.lit(False)).unionByName(copies)
 
 
 def with_earlier_minutes(series: DataFrame, minutes: int) -> DataFrame:
     """Like `with_earlier_rows`, for the rows of the last `minutes` clock minutes before a day."""
-    reach = f"int(({offset_in('minute', DAY)} + {minutes * MINUTE}L) DIV {DAY})"
-    copies = series.selectExpr("*", f"explode(sequence(0, {reach})) AS days_ahead")
-    return derive(copies, day="date_add(day, days_ahead)", borrowed="days_ahead > 0").drop(
-        "days_ahead"
+    reach = quotient(offset_in("minute", DAY) + minutes * MINUTE, DAY).cast("int")
+    return (
+        series.withColumn("days_ahead", F.explode(F.sequence(F.lit(0), reach)))
+        .withColumns({"day": F.date_add("day", "days_ahead"), "borrowed": F.expr("days_ahead > 0")})
+        .drop("days_ahead")
     )
 
 
-def with_trailing_sums(rows: DataFrame, columns: Collection[str], spans: Collection[int]) -> DataFrame:
-    """Add `position`, and `<column>_<span>`: the sum over a row and the `span - 1` before it.
-
-    Spark adds up a sliding frame anew for every row. Here only short frames are added up, and
-    long ones are put together from those, which takes about the square root of the steps.
-    """
-    stride = math.isqrt(max(spans))
-
-    def total(column: str, span: int) -> str:
-        whole = span - span % stride
-        terms = [(f"{column}_stride", back) for back in range(0, whole, stride)]
-        terms += [(column, back) for back in range(whole, span)]
-        return " + ".join(f"lag({name}, {back}, 0) OVER ({IN_DAY})" for name, back in terms)
-
-    strides = {f"{column}_stride": f"sum({column}) {trailing(stride)}" for column in columns}
-    sums = {f"{column}_{span}": total(column, span) for column in columns for span in spans}
-    return derive(derive(rows, position=position(), **strides), **sums).drop(*strides)
-
-
 def own_rows(rows: DataFrame) -> DataFrame:
     """Drop the borrowed rows once the windows have been computed."""
     return rows.where("NOT borrowed").drop("borrowed")
-
-
-@dataclass(frozen=True)
-class Decay:
-    """A state that starts at zero and on each row becomes `factor * state + inflow`."""
-
-    factor: float
-    inflow: str
-
-    @property
-    def memory(self) -> int:
-        """After this many rows, the weight of an inflow is exactly zero as a double."""
-        return math.ceil(_LOG_SMALLEST_DOUBLE / math.log(self.factor)) if self.factor else 0
-
-
-def opening_states(series: DataFrame, **states: Decay) -> DataFrame:
-    """The value of each decaying state at the start of each symbol-day.
-
-    A day's rows are reduced to what they leave behind at midnight; decaying those leftovers by
-    the number of rows since gives the same value as stepping through the whole history.
-    """
-    aged = derive(series, age="row_number() OVER (PARTITION BY symbol, day ORDER BY minute DESC)")
-    leftovers = {
-        name: f"sum(({state.inflow}) * pow({state.factor!r}D, age - 1))"
-        for name, state in states.items()
-    }
-    days = aged.groupBy("symbol", "day").agg(*named(row_count="count(*)", **leftovers))
-    days = derive(days, seen=f"sum(row_count) OVER ({ACROSS_DAYS})")
-    closing = {
-        name: f"""aggregate(
-            collect_list(struct(seen, {name} AS leftover))
-                OVER (PARTITION BY symbol ORDER BY seen RANGE {state.memory} PRECEDING),
-            0D, (total, past) -> total + past.leftover * pow({state.factor!r}D, seen - past.seen)
-        )"""
-        for name, state in states.items()
-    }
-    opening = {
-        name: f"lag({name}, 1, 0D) OVER (PARTITION BY symbol ORDER BY seen)" for name in states
-    }
-    return derive(days, **closing).select("symbol", "day", *named(**opening))
-
-
-def with_decaying(series: DataFrame, **states: Decay) -> DataFrame:
-    """Add the value that each decaying state has after each row of a symbol's whole history."""
-    if any(not _FASTEST_DECAY <= state.factor < 1 for state in states.values()):
-        raise ValueError(f"decay factors must be at least {_FASTEST_DECAY} and below 1")
-    series = materialize(series)
-    rows = series.join(opening_states(series, **states), ["symbol", "day"])
-    rows = derive(rows, step=f"{position()} - 1")
-    weights = {f"{name}_weight": f"pow({state.factor!r}D, step)" for name, state in states.items()}
-    values = {
-        name: f"""{name}_weight * ({state.factor!r}D * {name}
-            + sum(({state.inflow}) / {name}_weight) OVER ({IN_DAY} ROWS UNBOUNDED PRECEDING))"""
-        for name, state in states.items()
-    }
-    return derive(derive(rows, **weights), **values).drop("step", *weights)

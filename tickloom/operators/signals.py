@@ -3,17 +3,17 @@
 import itertools
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tickloom.execution import materialize
-from tickloom.functions import derive, named
 from tickloom.operators.averages import FAST_SPAN, SLOW_SPAN
 from tickloom.operators.candles import closes
 from tickloom.operators.ordering import running
-from tickloom.operators.series import own_rows, previous, with_earlier_rows, with_trailing_sums
+from tickloom.operators.series import own_rows, position, previous, trailing, with_earlier_rows
 
-# Means closer than this count as equal, so rounding noise on a flat price raises no signal.
-_NOISE = "1e-10 * close"
+# Means closer than this share of the close are equal, so a flat price raises no signal.
+_NOISE = 1e-10
 
 
 def crossovers(candles: DataFrame, fast: int = FAST_SPAN, slow: int = SLOW_SPAN) -> DataFrame:
@@ -21,18 +21,14 @@ def crossovers(candles: DataFrame, fast: int = FAST_SPAN, slow: int = SLOW_SPAN)
 
     A symbol gives no signal before it has `slow` candles.
     """
-    gap = f"(ma_{fast} - ma_{slow})"
-    rows = derive(
-        _with_means(candles, [fast, slow]), trend=f"if(abs({gap}) <= {_NOISE}, 0, sign({gap}))"
-    )
-    rows = derive(
-        rows,
-        signal=f"""CASE WHEN trend > 0 AND {previous("trend")} <= 0 THEN 'BUY'
-                        WHEN trend < 0 AND {previous("trend")} >= 0 THEN 'SELL' END""",
-    )
+    trend = F.col("trend")
     return (
-        own_rows(rows)
-        .where(f"position >= {slow} AND signal IS NOT NULL")
+        _with_means(candles, [fast, slow])
+        .withColumn("trend", _trend(fast, slow))
+        .withColumn("turned", (trend != 0) & (trend != previous("trend")))
+        .transform(own_rows)
+        .where(F.col("turned") & (F.col("position") >= slow))
+        .withColumn("signal", F.when(trend > 0, "BUY").otherwise("SELL"))
         .select("symbol", "minute", "signal", "close", f"ma_{fast}", f"ma_{slow}", "day")
     )
 
@@ -43,27 +39,23 @@ def round_trips(signals: DataFrame) -> DataFrame:
     Every SELL ends a stretch of signals; a stretch with a BUY is one position, entered at its
     first BUY. A position that is still open has no exit.
     """
-    is_sell = "bigint(signal = 'SELL')"
     signals = materialize(signals.select("symbol", "day", "minute", "signal", "close"))
-    counted = running(signals, ["symbol"], "day", ["minute"], sells=("sum", is_sell))
+    is_sell, candle = F.col("signal") == "SELL", F.struct("minute", "close")
     return (
-        counted.groupBy("symbol", *named(stretch=f"sells - {is_sell}"))
+        running(signals, {"sells": is_sell.cast("long")}, ["symbol"], "day", ["minute"])
+        .groupBy("symbol", (F.col("sells") - is_sell.cast("long")).alias("stretch"))
         .agg(
-            *named(
-                bought="min(struct(minute, close)) FILTER (WHERE signal = 'BUY')",
-                sold="min(struct(minute, close)) FILTER (WHERE signal = 'SELL')",
-            )
+            F.min(F.when(~is_sell, candle)).alias("bought"),
+            F.min(F.when(is_sell, candle)).alias("sold"),
         )
         .where("bought IS NOT NULL")
-        .select(
+        .selectExpr(
             "symbol",
-            *named(
-                entry_minute="bought.minute",
-                entry_price="bought.close",
-                exit_minute="sold.minute",
-                exit_price="sold.close",
-                return_pct="100 * (sold.close - bought.close) / bought.close",
-            ),
+            "bought.minute AS entry_minute",
+            "bought.close AS entry_price",
+            "sold.minute AS exit_minute",
+            "sold.close AS exit_price",
+            "100 * (sold.close - bought.close) / bought.close AS return_pct",
         )
     )
 
@@ -77,38 +69,41 @@ def span_sweep(
 
     All pairs share one sort and one aggregate; they become rows only in the per-symbol result.
     """
-    pairs = {
-        f"long_{fast}_{slow}": (fast, slow)
-        for fast, slow in itertools.product(fast_spans, slow_spans)
-    }
-    rows = derive(
-        _with_means(candles, {*fast_spans, *slow_spans}),
-        **{
-            name: f"position >= {slow} AND ma_{fast} - ma_{slow} > {_NOISE}"
-            for name, (fast, slow) in pairs.items()
-        },
-    )
-    rows = derive(
-        rows,
-        log_growth=f"ln(close / {previous('close')})",
-        **{f"was_{name}": f"coalesce({previous(name)}, false)" for name in pairs},
-    )
-    outcomes = ", ".join(
-        f"""struct({fast} AS fast_span, {slow} AS slow_span,
-                   count_if({name}) AS long_candles,
-                   count_if({name} AND NOT was_{name}) AS entries,
-                   exp(sum(if(was_{name}, log_growth, 0D))) AS growth)"""
-        for name, (fast, slow) in pairs.items()
-    )
+    pairs = list(itertools.product(fast_spans, slow_spans))
+    is_long = [(F.col("position") >= slow) & (_trend(fast, slow) > 0) for fast, slow in pairs]
+
+    def outcome(number: int, fast: int, slow: int) -> Column:
+        long_now = F.get("is_long", number)
+        long_before = F.get("was_long", number).eqNullSafe(True)
+        return F.struct(
+            F.lit(fast).alias("fast_span"),
+            F.lit(slow).alias("slow_span"),
+            F.count_if(long_now).alias("long_candles"),
+            F.count_if(long_now & ~long_before).alias("entries"),
+            F.exp(F.sum(F.when(long_before, F.col("log_growth")).otherwise(0.0))).alias("growth"),
+        )
+
+    outcomes = [outcome(number, *pair) for number, pair in enumerate(pairs)]
+    log_growth = F.ln(F.col("close") / previous("close"))
     return (
-        own_rows(rows)
+        _with_means(candles, {*fast_spans, *slow_spans})
+        .withColumn("is_long", F.array(*is_long))
+        .withColumns({"was_long": previous("is_long"), "log_growth": log_growth})
+        .transform(own_rows)
         .groupBy("symbol")
-        .agg(*named(outcomes=f"array({outcomes})"))
-        .selectExpr("symbol", "inline(outcomes)")
+        .agg(F.array(*outcomes).alias("outcomes"))
+        .select("symbol", F.inline("outcomes"))
     )
 
 
 def _with_means(candles: DataFrame, spans: Collection[int]) -> DataFrame:
     """Closes with unrounded means, which are also right on the last borrowed row of a day."""
-    rows = with_trailing_sums(with_earlier_rows(closes(candles), max(spans)), ["close"], spans)
-    return derive(rows, **{f"ma_{span}": f"close_{span} / least(position, {span})" for span in spans})
+    means = {f"ma_{span}": F.avg("close").over(trailing(span)) for span in spans}
+    rows = with_earlier_rows(closes(candles), max(spans))
+    return rows.withColumns({"position": position(), **means})
+
+
+def _trend(fast: int, slow: int) -> Column:
+    """1, -1 or 0 as the fast mean is above, below or level with the slow one."""
+    gap = F.col(f"ma_{fast}") - F.col(f"ma_{slow}")
+    return F.when(F.abs(gap) > _NOISE * F.col("close"), F.signum(gap)).otherwise(0.0)

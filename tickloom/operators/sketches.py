@@ -1,13 +1,15 @@
 """One-pass estimates from mergeable sketches, whose size does not grow with a group's rows."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from tickloom.execution import spread
-from tickloom.functions import derive, named
-from tickloom.functions.clock import HOUR, floor_time, is_instant, utc_day
+from tickloom.functions.clock import HOUR, LAST_MILLISECOND, floor_time, utc_day
 from tickloom.operators.parsing import with_payload
 
-# A quantile's rank is off by at most this fraction's inverse of the group's rows.
+# A quantile's rank is off by at most the group's rows divided by this.
 _QUANTILE_ACCURACY = 2500
 
 # Distinct counts are exact up to 2**14 and have a standard error of 0.8% beyond.
@@ -16,13 +18,10 @@ _THETA_BITS = 14
 
 def trade_size_quantiles(trades: DataFrame) -> DataFrame:
     """The median, 90th and 99th percentile of each symbol's trade values."""
-    symbols = trades.groupBy("symbol").agg(
-        *named(
-            trade_count="count(*)",
-            found=f"percentile_approx(notional, array(0.5, 0.9, 0.99), {_QUANTILE_ACCURACY})",
-        )
+    return trades.groupBy("symbol").agg(
+        F.count("*").alias("trade_count"),
+        *_quantiles(F.col("notional"), {"p50": 0.5, "p90": 0.9, "p99": 0.99}),
     )
-    return derive(symbols, p50="found[0]", p90="found[1]", p99="found[2]").drop("found")
 
 
 def distinct_trades(ticks: DataFrame) -> DataFrame:
@@ -33,20 +32,19 @@ def distinct_trades(ticks: DataFrame) -> DataFrame:
     """
     days = (
         ticks.where("symbol IS NOT NULL AND trade_id IS NOT NULL")
-        .groupBy(*named(ingest_day=utc_day("ingest_time")))
+        .groupBy(utc_day("ingest_time").alias("ingest_day"))
         .agg(
-            *named(
-                deliveries="count(*)",
-                sketch=f"theta_sketch_agg(xxhash64(symbol, trade_id), {_THETA_BITS})",
-            )
+            F.count("*").alias("deliveries"),
+            F.theta_sketch_agg(F.xxhash64("symbol", "trade_id"), _THETA_BITS).alias("sketch"),
         )
     )
-    to_date = f"theta_union_agg(sketch, {_THETA_BITS}) OVER (ORDER BY ingest_day)"
-    return derive(
-        days,
-        distinct_trades="theta_sketch_estimate(sketch)",
-        distinct_to_date=f"theta_sketch_estimate({to_date})",
-    ).drop("sketch")
+    to_date = F.theta_union_agg("sketch", _THETA_BITS).over(Window.orderBy("ingest_day"))
+    return days.select(
+        "ingest_day",
+        "deliveries",
+        F.theta_sketch_estimate("sketch").alias("distinct_trades"),
+        F.theta_sketch_estimate(to_date).alias("distinct_to_date"),
+    )
 
 
 def busiest_prices(trades: DataFrame, share: float = 0.01) -> DataFrame:
@@ -55,26 +53,32 @@ def busiest_prices(trades: DataFrame, share: float = 0.01) -> DataFrame:
     A frequent-items sketch of `k` counters is off by under `3.5 / k` of the trades. It is sized
     for an error below a quarter of `share`, and the cut is made at three quarters.
     """
-    candidates, counters = round(2 / share), round(16 / share)
+    candidates, counters = F.lit(round(2 / share)), F.lit(round(16 / share))
+    top = F.call_function("approx_top_k", F.col("price"), candidates, counters)
     return (
         trades.groupBy("symbol")
-        .agg(*named(symbol_trades="count(*)", top=f"approx_top_k(price, {candidates}, {counters})"))
-        .selectExpr("symbol", "inline(top) AS (price, estimated_count)", "symbol_trades")
-        .where(f"estimated_count >= {0.75 * share}D * symbol_trades")
+        .agg(F.count("*").alias("symbol_trades"), top.alias("top"))
+        .select("symbol", F.inline("top").alias("price", "estimated_count"), "symbol_trades")
+        .where(F.col("estimated_count") >= 0.75 * share * F.col("symbol_trades"))
     )
 
 
 def feed_latency(messages: DataFrame) -> DataFrame:
     """Hourly percentiles of the milliseconds from an event's sending to its arrival."""
-    events = derive(
-        with_payload(spread(messages), "raw_message", {"sent_time": ("E",)}).where(
-            is_instant("sent_time")
-        ),
-        hour_start=floor_time("received_at", HOUR),
-        latency="unix_millis(received_at) - sent_time",
-    )
-    quantiles = f"percentile_approx(double(latency), array(0.5, 0.95, 0.99), {_QUANTILE_ACCURACY})"
-    hours = events.groupBy("hour_start").agg(
-        *named(message_count="count(*)", max_ms="max(latency)", found=quantiles)
+    latency = F.unix_millis("received_at") - F.col("sent_time")
+    return (
+        with_payload(spread(messages), "raw_message", {"sent_time": ("E",)})
+        .where(F.col("sent_time").between(0, LAST_MILLISECOND))
+        .groupBy(floor_time("received_at", HOUR).alias("hour_start"))
+        .agg(
+            F.count("*").alias("message_count"),
+            F.max(latency).alias("max_ms"),
+            *_quantiles(latency.cast("double"), {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}),
+        )
     )
-    return derive(hours, p50_ms="found[0]", p95_ms="found[1]", p99_ms="found[2]").drop("found")
+
+
+def _quantiles(value: Column, shares: Mapping[str, float]) -> list[Column]:
+    """One column per named share; Spark fills them all from a single sketch."""
+    found = F.percentile_approx(value, list(shares.values()), _QUANTILE_ACCURACY)
+    return [found[place].alias(name) for place, name in enumerate(shares)]

@@ -1,77 +1,67 @@
 """Summaries of trading per day, per calendar period and per hour of the day."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.execution import materialize
-from tickloom.functions import derive, named
 from tickloom.functions.amounts import rounded_return_pct, sample_deviation
-from tickloom.functions.clock import DAY, HOUR, offset_in, utc_day
-from tickloom.operators.candles import MERGE_PARTS, ROLL_UP_CANDLES, candle_parts
-from tickloom.operators.ordering import numbered
+from tickloom.functions.clock import HOUR, periods_since_epoch, utc_day
+from tickloom.operators.candles import (
+    PRICES,
+    candle_of_candles,
+    candle_parts,
+    part_of_parts,
+    with_open_and_close,
+)
 
 
 def daily_summary(candles: DataFrame) -> DataFrame:
     """Prices, volume, volume-weighted price, volatility and return per symbol and UTC day."""
     days = candles.groupBy("symbol", "day").agg(
-        *named(**ROLL_UP_CANDLES, volatility=sample_deviation("close"))
+        *candle_of_candles(),
+        sample_deviation("close").alias("minute_close_volatility"),
+        F.count("*").alias("candle_count"),
     )
     return days.select(
         "symbol",
         "day",
-        *named(
-            day_open="open",
-            day_high="high",
-            day_low="low",
-            day_close="close",
-            day_volume="volume",
-            vwap="notional / volume",
-            minute_close_volatility="volatility",
-            day_trade_count="trade_count",
-            day_return_pct=rounded_return_pct("open", "close"),
-        ),
+        *(F.col(name).alias(f"day_{name}") for name in (*PRICES, "volume")),
+        F.expr("notional / volume").alias("vwap"),
+        "minute_close_volatility",
+        F.col("trade_count").alias("day_trade_count"),
+        rounded_return_pct(F.col("open"), F.col("close")).alias("day_return_pct"),
+        "candle_count",
     )
 
 
 def calendar_summary(trades: DataFrame, zone: str) -> DataFrame:
     """Candles per local day, week (from Monday) and month of the time zone `zone`."""
-    on_wall_clock = trades.withColumn("wall_time", F.from_utc_timestamp("trade_ts", zone))
-    days = (
-        candle_parts(derive(on_wall_clock, local_day=utc_day("wall_time")), "local_day")
-        .groupBy("symbol", "local_day")
-        .agg(*named(**MERGE_PARTS))
-    )
-    periods = days.selectExpr(
-        "*",
-        """stack(3, 'day', local_day, 'week', trunc(local_day, 'week'),
-                 'month', trunc(local_day, 'month')) AS (period_kind, period_start)""",
-    )
+    dated = trades.withColumn("local_day", utc_day(F.from_utc_timestamp("trade_ts", zone)))
+    days = candle_parts(dated, "local_day").groupBy("symbol", "local_day").agg(*part_of_parts())
+    starts = {
+        "day": F.col("local_day"),
+        "week": F.trunc("local_day", "week"),
+        "month": F.trunc("local_day", "month"),
+    }
     keys = ["symbol", "period_kind", "period_start"]
     return (
-        periods.groupBy(*keys)
-        .agg(*named(**MERGE_PARTS))
-        .selectExpr(
-            *keys,
-            "first.price AS open",
-            "high",
-            "low",
-            "last.price AS close",
-            "volume",
-            "notional / volume AS vwap",
-            "trade_count",
-        )
+        days.withColumns(starts)
+        .unpivot(days.columns, list(starts), "period_kind", "period_start")
+        .groupBy(*keys)
+        .agg(*part_of_parts())
+        .transform(with_open_and_close)
+        .selectExpr(*keys, *PRICES, "volume", "notional / volume AS vwap", "trade_count")
     )
 
 
 def top_movers(summary: DataFrame, places: int = 5) -> DataFrame:
     """Each day's biggest gainers and losers, from the daily summary."""
-    moved = derive(
-        summary.where("day_return_pct != 0"), direction="if(day_return_pct > 0, 'gainer', 'loser')"
-    )
-    by_size = "PARTITION BY day, direction ORDER BY abs(day_return_pct) DESC, symbol"
+    change = F.col("day_return_pct")
+    by_size = Window.partitionBy("day", "direction").orderBy(F.abs(change).desc(), "symbol")
     return (
-        derive(moved, place=f"row_number() OVER ({by_size})")
-        .where(f"place <= {places}")
+        summary.where(change != 0)
+        .withColumn("direction", F.when(change > 0, "gainer").otherwise("loser"))
+        .withColumn("place", F.row_number().over(by_size))
+        .where(F.col("place") <= places)
         .select("day", "direction", "place", "symbol", "day_return_pct", "day_close")
     )
 
@@ -79,32 +69,21 @@ def top_movers(summary: DataFrame, places: int = 5) -> DataFrame:
 def hourly_profile(candles: DataFrame) -> DataFrame:
     """Activity and the exact median minute range per symbol and UTC hour, pooling all days.
 
-    The median comes from ranks over range slices, so no group's values are held in memory.
+    The median sees at most 60 values per calendar day, however many trades there are.
     """
-    keys = ["symbol", "hour_of_day"]
-    minutes = materialize(
-        derive(
-            candles,
-            hour_of_day=f"int({offset_in('minute', DAY)} DIV {HOUR})",
-            relative_range="(high - low) / low",
-        ).select(*keys, "day", "minute", "relative_range", "notional", "trade_count")
-    )
-    hours = minutes.groupBy(*keys).agg(
-        *named(
-            minute_count="count(*)",
-            active_days="count(DISTINCT day)",
-            trade_count="sum(trade_count)",
-            notional="sum(notional)",
-        )
+    hour_of_day = (periods_since_epoch("minute", HOUR) % 24).cast("int")
+    symbol_total = F.sum("notional").over(Window.partitionBy("symbol"))
+    hours = candles.groupBy("symbol", hour_of_day.alias("hour_of_day")).agg(
+        F.size(F.collect_set("day")).cast("long").alias("active_days"),
+        F.sum("trade_count").alias("trade_count"),
+        F.sum("notional").alias("notional"),
+        F.median(F.expr("(high - low) / low")).alias("median_range"),
     )
-    hours = derive(
-        hours, notional_share="try_divide(notional, sum(notional) OVER (PARTITION BY symbol))"
-    )
-    order = ["relative_range", "minute"]
-    return (
-        numbered(minutes.select(*keys, *order), order, "rank", keys)
-        .join(hours, keys)
-        .where("rank IN ((minute_count + 1) DIV 2, minute_count DIV 2 + 1)")
-        .groupBy(*keys, "active_days", "trade_count", "notional_share")
-        .agg(*named(median_range="avg(relative_range)"))
+    return hours.select(
+        "symbol",
+        "hour_of_day",
+        "active_days",
+        "trade_count",
+        F.try_divide("notional", symbol_total).alias("notional_share"),
+        "median_range",
     )

@@ -1,31 +1,63 @@
 """Checks on delivered ticks that go beyond single rows: delays, missing ids and bad prints."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tickloom.execution import broadcast_if_small, materialize
-from tickloom.functions import derive, named
-from tickloom.functions.clock import DAY, HOUR, MINUTE, floor_time, utc_day
-from tickloom.operators.candles import SUMMARISE_TRADES
+from tickloom.functions.clock import DAY, HOUR, MINUTE, floor_time, millis_between, utc_day
+from tickloom.operators.candles import PRICES, part_of_trades, with_open_and_close
 from tickloom.operators.ordering import gaps_between
-from tickloom.operators.series import own_rows, preceding, with_earlier_rows
+from tickloom.operators.series import SYMBOL_DAY, own_rows, preceding, with_earlier_rows
 
-DELAY_MS = "(unix_millis(ingest_time) - unix_millis(trade_ts))"
+_MASK_BITS = 64
 
 
 def arrival_delays(trades: DataFrame) -> DataFrame:
     """Per symbol and trade day, how many trades arrived how long after they happened."""
+    delay = F.col("delay")
+    return (
+        trades.withColumn("delay", millis_between("trade_ts", "ingest_time"))
+        .groupBy("symbol", utc_day("trade_ts").alias("day"))
+        .agg(
+            F.count_if(delay < 0).alias("early"),
+            F.count_if(delay.between(0, MINUTE)).alias("within_minute"),
+            F.count_if(delay.between(MINUTE + 1, HOUR)).alias("within_hour"),
+            F.count_if(delay.between(HOUR + 1, DAY)).alias("within_day"),
+            F.count_if(delay > DAY).alias("beyond_day"),
+            F.max(delay).alias("max_delay_ms"),
+        )
+    )
+
+
+def grace_tradeoff(
+    trades: DataFrame, grace_minutes: Sequence[int] = (0, 1, 2, 5, 15, 60, 1440)
+) -> DataFrame:
+    """Per trade day, the trades and candles that each grace period would have cost.
+
+    A trade is missed if it arrives at or after its minute's end plus the grace period; a candle
+    is incomplete if it misses any trade. All periods are judged in one pass.
+    """
+    overdue = millis_between("minute", "ingest_time") - MINUTE
+    verdicts = [
+        F.struct(
+            F.lit(grace).alias("grace_minutes"),
+            F.count_if(overdue >= grace * MINUTE).alias("missed"),
+        )
+        for grace in grace_minutes
+    ]
     return (
-        derive(trades, day=utc_day("trade_ts"), delay=DELAY_MS)
-        .groupBy("symbol", "day")
+        trades.withColumn("minute", floor_time("trade_ts", MINUTE))
+        .groupBy("symbol", "minute")
+        .agg(F.count("*").alias("trades"), F.array(*verdicts).alias("verdicts"))
+        .select(utc_day("minute").alias("day"), "trades", F.inline("verdicts"))
+        .groupBy("day", "grace_minutes")
         .agg(
-            *named(
-                early="count_if(delay < 0)",
-                within_minute=f"count_if(delay >= 0 AND delay <= {MINUTE})",
-                within_hour=f"count_if(delay > {MINUTE} AND delay <= {HOUR})",
-                within_day=f"count_if(delay > {HOUR} AND delay <= {DAY})",
-                beyond_day=f"count_if(delay > {DAY})",
-                max_delay_ms="max(delay)",
-            )
+            F.sum("trades").alias("trade_count"),
+            F.sum("missed").alias("missed_trades"),
+            F.count("*").alias("candle_count"),
+            F.count_if(F.col("missed") > 0).alias("incomplete_candles"),
         )
     )
 
@@ -35,28 +67,32 @@ def missing_ids(ticks: DataFrame) -> DataFrame:
 
     Ids are folded into 64-bit masks before the shuffle, and the masks into runs of present ids.
     """
+    mask = F.col("mask")
     masks = (
         ticks.where("symbol IS NOT NULL AND trade_id IS NOT NULL")
-        .groupBy("symbol", *named(base="trade_id & -64"))
-        .agg(*named(mask="bit_or(shiftleft(1L, int(trade_id & 63)))"))
+        .withColumn("bit", F.pmod("trade_id", _MASK_BITS).cast("int"))
+        .groupBy("symbol", F.expr("trade_id - bit").alias("base"))
+        .agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("mask"))
     )
 
-    def set_bits(mask: str) -> str:
-        return f"filter(sequence(0, 63), bit -> getbit({mask}, bit) = 1)"
+    def ends_of_runs(neighbours: Column, in_full_mask: int) -> Column:
+        ends = mask.bitwiseAND(F.bitwise_not(neighbours))
+        bits = F.sequence(F.lit(0), F.lit(_MASK_BITS - 1))
+        found = F.filter(bits, lambda bit: F.getbit(ends, bit) == 1)
+        return F.when(mask == -1, F.lit([in_full_mask])).otherwise(found)
 
-    runs = derive(
-        masks,
-        starts=f"if(mask = -1, array(0), {set_bits('mask & ~shiftleft(mask, 1)')})",
-        ends=f"if(mask = -1, array(63), {set_bits('mask & ~shiftrightunsigned(mask, 1)')})",
-    ).selectExpr("symbol", "base", "inline(arrays_zip(starts, ends))")
-    spans = runs.select("symbol", *named(lo="base + starts", hi="base + ends"))
-    return gaps_between(spans, ["symbol"], wider_than=1, block_bits=16).select(
+    runs = F.arrays_zip(
+        ends_of_runs(F.shiftleft(mask, 1), 0).alias("first_bit"),
+        ends_of_runs(F.shiftrightunsigned(mask, 1), _MASK_BITS - 1).alias("last_bit"),
+    )
+    spans = masks.select("symbol", "base", F.inline(runs)).selectExpr(
+        "symbol", "base + first_bit AS lo", "base + last_bit AS hi"
+    )
+    return gaps_between(spans, ["symbol"], wider_than=1, block_bits=16).selectExpr(
         "symbol",
-        *named(
-            first_missing="gap_from + 1",
-            last_missing="gap_until - 1",
-            missing_count="try_subtract(gap_until - 1, gap_from)",
-        ),
+        "gap_from + 1 AS first_missing",
+        "gap_until - 1 AS last_missing",
+        "try_subtract(gap_until - 1, gap_from) AS missing_count",
     )
 
 
@@ -67,22 +103,27 @@ def price_spikes(
 
     The candles' extremes show which few minutes hold a spike; only those are joined to trades.
     """
+    reference = F.col("reference_price")
 
-    def outside(low: str, high: str) -> str:
-        return f"{high} > reference_price * {factor}D OR {low} < reference_price / {factor}D"
+    def outside(low: str, high: str) -> Column:
+        return (F.col(high) > reference * factor) | (F.col(low) < reference / factor)
 
-    series = candles.select("symbol", "day", "minute", "high", "low", "close")
-    rows = derive(
-        with_earlier_rows(series, span), recent=f"sort_array(collect_list(close) {preceding(span)})"
-    )
-    median = f"get(recent, {(span - 1) // 2}) / 2 + get(recent, {span // 2}) / 2"
+    ordered = F.sort_array("recent")
+    median = F.get(ordered, (span - 1) // 2) / 2 + F.get(ordered, span // 2) / 2
+    # Most candles lie near even the farthest of their recent closes, and need no median.
+    highest = F.greatest("high", F.array_max("recent"))
+    lowest = F.least("low", F.array_min("recent"))
     suspects = materialize(
-        derive(own_rows(rows).where(f"size(recent) = {span}"), reference_price=median)
+        with_earlier_rows(candles.select("symbol", "day", "minute", "high", "low", "close"), span)
+        .withColumn("recent", F.collect_list("close").over(preceding(span)))
+        .transform(own_rows)
+        .where((F.size("recent") == span) & (highest >= factor * lowest))
+        .withColumn("reference_price", median)
         .where(outside("low", "high"))
         .select("symbol", "minute", "reference_price")
     )
     return (
-        derive(trades, minute=floor_time("trade_ts", MINUTE))
+        trades.withColumn("minute", floor_time("trade_ts", MINUTE))
         .join(broadcast_if_small(suspects), ["symbol", "minute"])
         .where(outside("price", "price"))
         .select("symbol", "trade_id", "trade_ts", "price", "reference_price")
@@ -91,38 +132,29 @@ def price_spikes(
 
 def reconcile_layers(trades: DataFrame, candles: DataFrame, summary: DataFrame) -> DataFrame:
     """Compare trades, candles and daily summary per symbol and day; a missing row disagrees."""
-    keys = ["symbol", "day"]
     direct = (
         trades.where("trade_ts IS NOT NULL")
-        .groupBy("symbol", *named(day=utc_day("trade_ts")))
-        .agg(*named(**SUMMARISE_TRADES))
+        .groupBy("symbol", utc_day("trade_ts").alias("day"))
+        .agg(*part_of_trades())
+        .transform(with_open_and_close)
+        .withColumn("direct_vwap", F.expr("notional / volume"))
     )
-    minutes = candles.groupBy(*keys).agg(
-        *named(candle_rows="count(*)", candle_trades="sum(trade_count)")
+    minutes = candles.groupBy(*SYMBOL_DAY).agg(
+        F.count("*").alias("candle_rows"), F.sum("trade_count").alias("candle_trades")
     )
-    expected = {
-        "day_open": "first.price",
-        "day_high": "high",
-        "day_low": "low",
-        "day_close": "last.price",
-        "day_volume": "volume",
-        "vwap": "notional / volume",
-    }
-    checks = ["trade_count = candle_trades", "trade_count = day_trade_count"]
-    checks += [
-        f"({stored} = {sql} OR abs({stored} - {sql}) <= 1e-9 * {sql})"
-        for stored, sql in expected.items()
-    ]
-    layers = direct.join(minutes, keys, "full").join(summary, keys, "full")
+    counterparts = {"direct_vwap": "vwap"} | {name: f"day_{name}" for name in (*PRICES, "volume")}
+    agrees = F.expr("trade_count = candle_trades AND trade_count = day_trade_count")
+    for from_trades, from_summary in counterparts.items():
+        expected, stored = F.col(from_trades), F.col(from_summary)
+        agrees &= (stored == expected) | (F.abs(stored - expected) <= 1e-9 * expected)
+    layers = direct.join(minutes, SYMBOL_DAY, "full").join(summary, SYMBOL_DAY, "full")
     return layers.select(
-        *keys,
-        *named(
-            trade_rows="coalesce(trade_count, 0)",
-            direct_vwap="notional / volume",
-            candle_rows="coalesce(candle_rows, 0)",
-            candle_trades="coalesce(candle_trades, 0)",
-            summary_trades="coalesce(day_trade_count, 0)",
-            summary_vwap="vwap",
-            agrees=f"({' AND '.join(checks)}) IS TRUE",
-        ),
+        *SYMBOL_DAY,
+        F.zeroifnull("trade_count").alias("trade_rows"),
+        "direct_vwap",
+        F.zeroifnull("candle_rows").alias("candle_rows"),
+        F.zeroifnull("candle_trades").alias("candle_trades"),
+        F.zeroifnull("day_trade_count").alias("summary_trades"),
+        F.col("vwap").alias("summary_vwap"),
+        agrees.eqNullSafe(True).alias("agrees"),
     )

@@ -4,17 +4,16 @@ import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tickloom.execution import broadcast_if_small, materialize
-from tickloom.functions import derive, named
+from tickloom.functions.amounts import quotient
 from tickloom.functions.clock import utc_day
 from tickloom.functions.wire import has_content
 from tickloom.operators import drift
 from tickloom.operators.parsing import with_payload
 from tickloom.plans.tables import BRONZE_COMPACTED, BRONZE_PACED, BRONZE_TICKS, LANDING_FIELDS
 from tickloom.sources import folders
-from tickloom.sources.landing import stream_lines
+from tickloom.sources.landing import many_small_files, stream_lines
 from tickloom.sources.store import Store, Table
 from tickloom.streaming.runner import drain, each_batch
 
@@ -22,22 +21,15 @@ log = logging.getLogger(__name__)
 
 COMPACTED_FILE_BYTES = 256 << 20
 
-
-def ingest_stream(store: Store, lines: DataFrame, table: Table = BRONZE_TICKS) -> DataStreamWriter:
-    """Append a stream of landed lines to Bronze.
-
-    Spark's file sink lists each finished batch's files in a log that readers go by, so rows of an
-    interrupted batch are never seen and a restart stores them once.
-    """
-    return lines.writeStream.format("parquet").options(
-        path=store.location(table), checkpointLocation=store.checkpoint(table)
-    )
+# Compaction keeps runs of this many lines of a landed file together.
+_LINES_PER_RUN = 1000
 
 
 def ingest(store: Store, landing: str, table: Table = BRONZE_TICKS) -> None:
     """Take in the files that landed since the last run, creating the folder if it is missing."""
     folders.create(store.spark, landing)
-    drain(store.spark, ingest_stream(store, stream_lines(store.spark, landing), table))
+    with many_small_files(store.spark):
+        drain(store.append_stream(table, stream_lines(store.spark, landing)))
 
 
 def ingest_paced(store: Store, landing: str, files_per_batch: int) -> None:
@@ -45,11 +37,13 @@ def ingest_paced(store: Store, landing: str, files_per_batch: int) -> None:
 
     def append(lines: DataFrame, batch_id: int) -> None:
         store.write_batch(BRONZE_PACED, lines, batch_id)
-        counts = store.read(BRONZE_PACED).selectExpr(f"count_if(batch_id = {batch_id})", "count(*)")
+        in_batch = F.count_if(F.col("batch_id") == batch_id)
+        counts = store.read(BRONZE_PACED).agg(in_batch, F.count("*"))
         log.info("batch %d stored %d lines, %d in all", batch_id, *counts.first())
 
-    lines = stream_lines(store.spark, landing, files_per_batch)
-    drain(store.spark, each_batch(lines, append, store.checkpoint(BRONZE_PACED)))
+    with many_small_files(store.spark):
+        lines = stream_lines(store.spark, landing, files_per_batch)
+        drain(each_batch(lines, append, store.checkpoint(BRONZE_PACED)))
 
 
 def lines_per_symbol(lines: DataFrame) -> DataFrame:
@@ -57,7 +51,7 @@ def lines_per_symbol(lines: DataFrame) -> DataFrame:
     return (
         with_payload(lines.select("raw_line"), "raw_line", {"symbol": ("s", "symbol")})
         .groupBy("symbol")
-        .agg(*named(tick_count="count(*)"))
+        .agg(F.count("*").alias("tick_count"))
         .orderBy("symbol")
     )
 
@@ -69,18 +63,21 @@ def compact(
 
     The new table goes into service only if it holds as many rows as were read.
     """
-    days = listing.select("file_name", *named(landing_day=utc_day("modified_at")))
+    days = listing.select("file_name", utc_day("modified_at").alias("landing_day"))
     lines = lines.where(has_content("raw_line")).join(broadcast_if_small(days), "file_name", "left")
     sizes = materialize(
-        lines.groupBy(*named(sized_day="landing_day")).agg(
-            *named(lines="count(*)", files=f"1 + sum(octet_length(raw_line)) DIV {file_bytes}")
+        lines.groupBy(F.col("landing_day").alias("sized_day")).agg(
+            F.count("*").alias("lines"),
+            (1 + quotient(F.sum(F.octet_length("raw_line")), file_bytes)).alias("files"),
         )
     )
     line_count, file_count = sizes.selectExpr("nvl(sum(lines), 0)", "nvl(sum(files), 1)").first()
-    sharded = derive(
-        lines.join(broadcast_if_small(sizes), F.expr("landing_day <=> sized_day")),
-        shard="pmod(xxhash64(file_name, line_no DIV 1000), files)",
-    ).repartition(file_count, "landing_day", "shard")
+    run = F.xxhash64("file_name", quotient(F.col("line_no"), _LINES_PER_RUN))
+    sharded = (
+        lines.join(broadcast_if_small(sizes), F.expr("landing_day <=> sized_day"))
+        .withColumn("shard", F.pmod(run, "files"))
+        .repartition(file_count, "landing_day", "shard")
+    )
     store.replace(BRONZE_COMPACTED, sharded, expected_rows=line_count)
 
 

@@ -5,10 +5,10 @@ import uuid
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import functions as F
 
 from tickloom.execution import broadcast_if_small, materialize, spread
-from tickloom.functions import derive, named
 from tickloom.functions.amounts import fixed_text
 from tickloom.functions.wire import SHORT_KEYS
 from tickloom.operators.ordering import with_tiebreak
@@ -41,36 +41,38 @@ def land_feed(messages: DataFrame, landing: str, batch_size: int = 50) -> Landin
     if batch_size < 1:
         raise ValueError("batch_size must be at least 1")
     spark, now = messages.sparkSession, datetime.now(UTC)
-    required = ("trade_id", "price", "quantity", "trade_time")
-    readable = " AND ".join(f"{field} IS NOT NULL" for field in required)
-    counts = Observation()
+    seen, landed = Observation(), Observation()
     records = (
         feed_trades(messages.select("raw_message"))
-        .observe(counts, *named(seen="count(*)", landed=f"count_if({readable})"))
-        .where(readable)
-        .selectExpr(*SHORT_KEYS, f"'{now.isoformat(timespec='microseconds')}' AS ingest_time")
+        .observe(seen, F.count("*").alias("rows"))
+        .dropna(subset=["trade_id", "price", "quantity", "trade_time"])
+        .observe(landed, F.count("*").alias("rows"))
+        .select(*SHORT_KEYS, F.lit(now.isoformat(timespec="microseconds")).alias("ingest_time"))
     )
     writer = records.write.options(maxRecordsPerFile=batch_size, ignoreNullFields=False)
     folder = deliver(spark, landing, f"{now:%Y-%m-%d-%H%M%S-%f}-{uuid.uuid4().hex}", writer.json)
-    seen, landed = counts.get["seen"], counts.get["landed"]
     files = folders.count_files(spark, f"{folder}/*.json")
-    report = LandingReport(folder, landed, files, seen - landed)
+    report = LandingReport(folder, landed.get["rows"], files, seen.get["rows"] - landed.get["rows"])
     log.info("%s", report)
     return report
 
 
 def write_wire_lines(trades: DataFrame, folder: str) -> None:
     """Write trades to a new folder as the exchange would send them, each file in time order."""
-    record = f"""named_struct(
-        'e', 'trade', 'E', unix_millis(trade_ts), 's', symbol, 't', trade_id,
-        'p', {fixed_text("price", 2)}, 'q', {fixed_text("quantity", 6)},
-        'T', unix_millis(trade_ts), 'm', is_buyer_maker, 'M', true)"""
-    (
-        spread(trades)
-        .sortWithinPartitions("trade_ts", "trade_id")
-        .selectExpr(f"to_json({record}, map('ignoreNullFields', 'false'))")
-        .write.text(folder)
+    millis = F.unix_millis("trade_ts")
+    record = F.struct(
+        F.lit("trade").alias("e"),
+        millis.alias("E"),
+        F.col("symbol").alias("s"),
+        F.col("trade_id").alias("t"),
+        fixed_text(F.col("price"), 2).alias("p"),
+        fixed_text(F.col("quantity"), 6).alias("q"),
+        millis.alias("T"),
+        F.col("is_buyer_maker").alias("m"),
+        F.lit(True).alias("M"),
     )
+    ordered = spread(trades).sortWithinPartitions("trade_ts", "trade_id")
+    ordered.select(F.to_json(record, {"ignoreNullFields": "false"})).write.text(folder)
 
 
 def read_wire_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,11 +104,10 @@ def read_sequence(spark: SparkSession, folder: str) -> DataFrame:
     a running sum over one row per file and no second sort.
     """
     trades = spark.read.schema(_SEQUENCE).parquet(folder)
-    trades = derive(trades, file="_metadata.file_name", row_in_file="_metadata.row_index")
-    files = trades.groupBy("file").count()
-    offsets = files.selectExpr(
-        "file", "sum(count) OVER (ORDER BY int(split_part(file, '-', 2))) - count AS rows_before"
-    )
+    trades = trades.selectExpr("*", "_metadata.file_name AS file", "_metadata.row_index")
+    by_task_number = Window.orderBy(F.split("file", "-")[1].cast("int"))
+    rows_before = F.sum("count").over(by_task_number) - F.col("count")
+    offsets = trades.groupBy("file").count().select("file", rows_before.alias("rows_before"))
     return trades.join(broadcast_if_small(materialize(offsets)), "file").selectExpr(
-        "rows_before + row_in_file + 1 AS seq", *_SEQUENCE_ORDER
+        "rows_before + row_index + 1 AS seq", *_SEQUENCE_ORDER
     )

@@ -9,25 +9,24 @@ from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickloom.execution import materialize
-from tickloom.functions import derive
 from tickloom.functions.clock import date_literal, on_days
 from tickloom.operators.averages import affected_days, moving_averages
-from tickloom.operators.candles import CANDLE_COLUMNS, candle_parts, merge_parts
+from tickloom.operators.candles import MEASURES, candle_parts, merge_parts
+from tickloom.operators.series import SYMBOL_DAY
 from tickloom.operators.summaries import daily_summary
 from tickloom.plans.silver import FIRST_BATCH
 from tickloom.plans.tables import CANDLE_PARTS, CANDLES, DAILY_SUMMARY, MOVING_AVERAGES
 from tickloom.session import run_together
 from tickloom.sources.store import Store
 
-_SYMBOL_DAY = ["symbol", "day"]
-
 
 def update_candles(store: Store, trades: DataFrame, batch_id: int) -> set[date]:
     """Fold a batch of trades into the stored candles, and return the days that changed."""
     store.write_batch(CANDLE_PARTS, candle_parts(trades), batch_id)
-    days = store.batch_days(CANDLE_PARTS, batch_id)
+    days = store.days(CANDLE_PARTS, batch_id)
     _merge_candles(store, days)
     return days
 
@@ -40,69 +39,61 @@ def fold_trades(store: Store, trades: DataFrame, batch_id: int) -> None:
 
 def rebuild_days(store: Store, trades: DataFrame, days: Collection[date]) -> None:
     """Make `trades` the only trades of `days` in candles, daily summary and moving averages."""
-    parts = derive(candle_parts(trades), batch_id=f"{FIRST_BATCH}L")
+    parts = candle_parts(trades).withColumn("batch_id", F.lit(FIRST_BATCH))
     store.replace_partitions(CANDLE_PARTS, parts, "day", days)
     _merge_candles(store, days)
     # Any symbol may have lost candles on those days, which moves its later averages too.
-    literals = ", ".join(date_literal(day) for day in days)
-    symbols = store.read(CANDLES).select("symbol").distinct()
-    _refresh_gold(store, days, symbols.selectExpr("symbol", f"explode(array({literals})) AS day"))
+    traded = store.read(CANDLES).where(on_days(days)).select("symbol")
+    symbols = store.read(DAILY_SUMMARY).select("symbol").union(traded).distinct()
+    every_day = F.explode(F.array(*map(date_literal, days)))
+    _refresh_gold(store, days, changed=symbols.withColumn("day", every_day))
 
 
 def changed_candles(store: Store, batch_id: int) -> DataFrame:
     """The candles that the latest batch `inserted` or `updated`, and its trades in each."""
-    additions = (
-        store.read_batch(CANDLE_PARTS, batch_id)
-        .groupBy("symbol", "day", "minute")
-        .agg({"trade_count": "sum"})
-        .withColumnRenamed("sum(trade_count)", "late_count")
-    )
+    keys = [*SYMBOL_DAY, "minute"]
+    additions = store.read_batch(CANDLE_PARTS, batch_id).groupBy(*keys)
+    change_type = F.when(F.expr("late_count = trade_count"), "inserted").otherwise("updated")
     return (
         store.read(CANDLES)
-        .join(additions, ["symbol", "day", "minute"])
-        .selectExpr(
-            *CANDLE_COLUMNS,
-            "late_count",
-            "if(late_count = trade_count, 'inserted', 'updated') AS change_type",
-        )
+        .where(on_days(store.days(CANDLE_PARTS, batch_id)))
+        .join(additions.agg(F.sum("trade_count").alias("late_count")), keys)
+        .select("symbol", "minute", *MEASURES, "late_count", change_type.alias("change_type"))
     )
 
 
 def _merge_candles(store: Store, days: Collection[date]) -> None:
-    if days:
-        candles = merge_parts(store.read(CANDLE_PARTS).where(on_days(days)))
-        store.replace_partitions(CANDLES, candles, "day", days)
+    candles = merge_parts(store.read(CANDLE_PARTS).where(on_days(days)))
+    store.replace_partitions(CANDLES, candles, "day", days)
 
 
 def _refresh_gold(store: Store, days: Collection[date], changed: DataFrame) -> None:
     if not days:
         return
-    candles = store.read(CANDLES)
-    summary = daily_summary(candles.where(on_days(days)))
+    summary = daily_summary(store.read(CANDLES).where(on_days(days)))
+    all_days = store.read(DAILY_SUMMARY).where(~on_days(days)).unionByName(summary)
     run_together(
         store.spark,
         lambda: store.replace_partitions(DAILY_SUMMARY, summary, "day", days),
-        lambda: _refresh_averages(store, candles, days, changed),
+        lambda: _refresh_averages(store, days, changed, all_days),
     )
 
 
 def _refresh_averages(
-    store: Store, candles: DataFrame, days: Collection[date], changed: DataFrame
+    store: Store, days: Collection[date], changed: DataFrame, candle_counts: DataFrame
 ) -> None:
     """Recompute the averages of the changed symbol-days and of the candles that follow them."""
-    if all(date.fromisoformat(part["day"]) in days for part in store.partitions(CANDLES)):
+    candles = store.read(CANDLES)
+    if store.days(CANDLES).issubset(days):
         store.replace_partitions(MOVING_AVERAGES, moving_averages(candles), "day", days)
         return
-    affected = materialize(affected_days(candles, changed))
+    affected = materialize(affected_days(candle_counts, changed))
     read_days, stale_days = affected.selectExpr(
         "collect_set(day)", "collect_set(day) FILTER (WHERE stale)"
     ).first()
     stale = affected.where("stale")
-    nearby = candles.where(on_days(read_days)).join(affected, _SYMBOL_DAY, "left_semi")
-    fresh = moving_averages(nearby).join(stale, _SYMBOL_DAY, "left_semi")
-    kept = (
-        store.read(MOVING_AVERAGES)
-        .where(on_days(stale_days))
-        .join(stale, _SYMBOL_DAY, "left_anti")
-    )
+    nearby = candles.where(on_days(read_days)).join(affected, SYMBOL_DAY, "left_semi")
+    fresh = moving_averages(nearby).join(stale, SYMBOL_DAY, "left_semi")
+    stored = store.read(MOVING_AVERAGES).where(on_days(stale_days))
+    kept = stored.join(stale, SYMBOL_DAY, "left_anti")
     store.replace_partitions(MOVING_AVERAGES, fresh.unionByName(kept), "day", stale_days)

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickloom.functions.clock import on_days
 from tickloom.operators.quality import TICK_RULES, Expectation
@@ -12,7 +13,7 @@ from tickloom.plans import bronze, gold, silver, tables
 from tickloom.sources import folders
 from tickloom.sources.landing import ANY_FILE_AGE
 from tickloom.sources.store import Store
-from tickloom.streaming.runner import drain, many_small_files
+from tickloom.streaming.runner import drain
 
 # The order in which a full refresh empties the tables: the last step first, and within a step
 # the table that holds its progress first. If that is cut short, any later run repairs it.
@@ -57,7 +58,7 @@ class Medallion:
         spark = self.store.spark
         reader = spark.readStream.schema(tables.BRONZE_TICKS.columns).options(**ANY_FILE_AGE)
         lines = reader.parquet(self.store.location(tables.BRONZE_TICKS))
-        drain(spark, silver.refine_stream(self.store, lines, self.rules, self.bands))
+        drain(silver.refine_stream(self.store, lines, self.rules, self.bands))
 
     def refresh_gold(self) -> None:
         """Fold the Silver batches that are not in the candles and Gold tables yet."""
@@ -68,10 +69,9 @@ class Medallion:
         newest = max(batches, default=-1)
         if newest <= folded:
             return
-        pending = f"batch_id BETWEEN {folded + 1} AND {newest}"
+        pending = store.read(tables.SILVER_TRADES).where(F.col("batch_id") > folded)
         # Going by the first pending batch makes a retry that covers more overwrite the first try.
-        with many_small_files(store.spark):
-            gold.fold_trades(store, store.read(tables.SILVER_TRADES).where(pending), folded + 1)
+        gold.fold_trades(store, pending, folded + 1)
         folders.touch(store.spark, f"{progress}/{newest}")
 
     def backfill(self, first: date, last: date) -> None:

@@ -1,5 +1,8 @@
 """A drill that shows whether ingest really survives a crash on a given storage system."""
 
+import itertools
+
+import pyarrow as pa
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +11,7 @@ from tickloom.functions.wire import has_content
 from tickloom.plans import bronze
 from tickloom.plans.tables import BRONZE_TICKS
 from tickloom.sources import archive
-from tickloom.sources.landing import stream_lines
+from tickloom.sources.landing import many_small_files, stream_lines
 from tickloom.sources.store import Store
 from tickloom.streaming.runner import drain
 
@@ -26,32 +29,37 @@ def run_drill(store: Store, landing: str, lines: DataFrame) -> DataFrame:
 
     def run() -> None:
         bronze.ingest(store, landing)
-        stored = store.read(BRONZE_TICKS)
-        totals.append(tuple(stored.selectExpr("count(DISTINCT _ingest_file)", "count(*)").first()))
+        stored = store.read(BRONZE_TICKS).groupBy("_ingest_file").count()
+        files = F.count_distinct(archive.archived_name("_ingest_file"))
+        totals.append(stored.agg(files, F.zeroifnull(F.sum("count"))).first())
 
-    archive.restore_files(first_half, landing, split_large=False)
+    archive.restore_files(first_half, landing)
     run()
     run()
-    archive.restore_files(second_half, landing, split_large=False)
+    archive.restore_files(second_half, landing)
     last_file = second_half.where(has_content("raw_line")).agg(F.max("file_name")).first()[0]
     ingest_until(store, landing, last_file)
     run()
 
-    report = ", ".join(
-        f"({number}, {files - totals[number - 1][0]}L, {rows - totals[number - 1][1]}L, {rows}L)"
-        for number, (files, rows) in enumerate(totals[1:], start=1)
-    )
-    return store.spark.sql(f"VALUES {report} AS runs(run_no, new_files, new_rows, total_rows)")
+    runs = list(itertools.pairwise(totals))
+    report = {
+        "run_no": pa.array(range(1, len(runs) + 1), pa.int32()),
+        "new_files": [after[0] - before[0] for before, after in runs],
+        "new_rows": [after[1] - before[1] for before, after in runs],
+        "total_rows": [after[1] for _, after in runs],
+    }
+    return store.spark.createDataFrame(pa.table(report))
 
 
 def ingest_until(store: Store, landing: str, file_name: str | None) -> bool:
     """Start an ingest that fails on reaching the named file; return whether it got that far."""
-    elsewhere = ~F.expr(archive.archived_name("_ingest_file")).eqNullSafe(file_name)
+    elsewhere = ~archive.archived_name("_ingest_file").eqNullSafe(file_name)
     lines = stream_lines(store.spark, landing).withColumn(
         "raw_line", F.when(elsewhere, F.col("raw_line")).otherwise(F.raise_error(_INTERRUPTION))
     )
     try:
-        drain(store.spark, bronze.ingest_stream(store, lines))
+        with many_small_files(store.spark):
+            drain(store.append_stream(BRONZE_TICKS, lines))
     except StreamingQueryException as error:
         if _INTERRUPTION not in str(error):
             raise

@@ -4,10 +4,11 @@ from collections.abc import Sequence
 from datetime import date, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tickloom.functions import derive, named
+from tickloom.execution import one_row
 from tickloom.functions.clock import on_days, utc_day
 from tickloom.operators import quality
 from tickloom.operators.parsing import parse_ticks
@@ -20,8 +21,10 @@ from tickloom.streaming.runner import each_batch
 # Reprocessed days are stored as if the first batch had brought them.
 FIRST_BATCH = 0
 
-# Ids count up, so the trades of one delivery fall into few of these ranges of 16 million ids.
-ID_BLOCK = "pmod(shiftright(trade_id, 24), 4096)"
+
+def id_block() -> Column:
+    """The partition of a trade id. Ids count up, so one delivery falls into few of them."""
+    return F.pmod(F.shiftright("trade_id", 24), 4096)
 
 
 def refine_stream(
@@ -45,13 +48,11 @@ def append_batch(
     """Store a batch's valid trades, and log the counts per expectation from the same pass."""
     ticks, rules = _checkable(lines, rules, bands)
     counts = Observation()
-    trades = quality.accepted(ticks.observe(counts, *quality.counters(rules)), rules)
-    store.write_batch(tables.SILVER_TRADES, trades, batch_id)
-    totals = store.spark.range(1, numPartitions=1).select(
-        *named(**{name: f"{count}L" for name, count in counts.get.items()})
-    )
-    log = derive(quality.tally(totals), checked_at="current_timestamp()")
-    store.write_batch(tables.EXPECTATION_LOG, log, batch_id)
+    # Counting after the shuffle keeps the counts exact when lost shuffle output is recomputed.
+    ticks = ticks.hint("rebalance", "day").observe(counts, *quality.counters(rules))
+    store.write_batch(tables.SILVER_TRADES, quality.accepted(ticks, rules), batch_id)
+    log = quality.tally(one_row(store.spark, **counts.get))
+    store.write_batch(tables.EXPECTATION_LOG, log.withColumn("checked_at", F.now()), batch_id)
 
 
 def reprocess_days(
@@ -68,7 +69,8 @@ def reprocess_days(
     """
     days = [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
     ticks, rules = _checkable(lines, rules, bands)
-    trades = derive(quality.accepted(ticks, rules).where(on_days(days)), batch_id=f"{FIRST_BATCH}L")
+    trades = quality.accepted(ticks, rules).where(on_days(days)).hint("rebalance", "day")
+    trades = trades.withColumn("batch_id", F.lit(FIRST_BATCH))
     store.replace_partitions(tables.SILVER_TRADES, trades, "day", days)
     return days
 
@@ -93,10 +95,10 @@ def split_by_band(store: Store, trades: DataFrame, bands: DataFrame) -> DataFram
 
 def upsert_trades(store: Store, ticks: DataFrame) -> None:
     """Merge delivered ticks into the table of latest versions; order and repeats do not matter."""
-    versions = derive(quality.valid_trades(ticks).where("trade_id IS NOT NULL"), id_block=ID_BLOCK)
+    versions = quality.valid_trades(ticks).where("trade_id IS NOT NULL")
     store.upsert(
         tables.LATEST_TRADES,
-        versions,
+        versions.withColumn("id_block", id_block()),
         keys=["trade_id", "symbol"],
         precedence=["ingest_time", "trade_ts", "price", "quantity", "is_buyer_maker"],
     )
@@ -106,7 +108,7 @@ def _checkable(
     lines: DataFrame, rules: Sequence[Expectation], bands: DataFrame | None
 ) -> tuple[DataFrame, Sequence[Expectation]]:
     """The lines' ticks with every column that the rules need, and all the rules to apply."""
-    ticks = derive(parse_ticks(lines.select("raw_line")), day=utc_day("trade_ts"))
+    ticks = parse_ticks(lines.select("raw_line")).withColumn("day", utc_day("trade_ts"))
     if bands is None:
         return ticks, rules
     return quality.with_bands(ticks, bands), (*rules, WITHIN_BAND)

@@ -117,7 +117,7 @@ DAILY_SUMMARY = Table(
     "Prices, volume, volatility and return of each symbol and UTC day.",
     "symbol string, day date, day_open double, day_high double, day_low double, day_close double, "
     "day_volume double, vwap double, minute_close_volatility double, day_trade_count bigint, "
-    "day_return_pct double",
+    "day_return_pct double, candle_count bigint",
     partition_by=("day",),
 )
 MOVING_AVERAGES = Table(

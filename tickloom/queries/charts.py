@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.operators import charts, summaries
 from tickloom.queries import inputs
-from tickloom.queries.inputs import BY_MINUTE, CANDLES, DAYS, PRICES, TOTALS, TRADES
+from tickloom.queries.sql import BY_MINUTE, CANDLES, DAYS, PRICES, TOTALS, TRADES
 
 
 def candles_multi_interval(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ from tickloom.operators.averages import moving_averages
 from tickloom.operators.summaries import daily_summary
 from tickloom.plans import tables
 from tickloom.queries import inputs
-from tickloom.queries.inputs import AVERAGES, CANDLES, DAYS, LEAD_SYMBOL, SECOND_SYMBOL, TRADES
+from tickloom.queries.inputs import LEAD_SYMBOL, SECOND_SYMBOL
+from tickloom.queries.sql import AVERAGES, CANDLES, DAYS, TRADES, rounded_ratio, units
 from tickloom.sources.store import Table
 
 
@@ -64,7 +65,7 @@ def dashboard_volume_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
 VOLUME_BY_SYMBOL_SQL = f"""
 WITH {TRADES}
 SELECT symbol,
-       {inputs.rounded_ratio(f"sum({inputs.units('quantity')})", "1000000")} / 100 AS total_volume
+       {rounded_ratio(f"sum({units('quantity')})", "1000000")} / 100 AS total_volume
 FROM trades GROUP BY symbol ORDER BY total_volume DESC, symbol"""
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.execution import scratch_path
 from tickloom.plans import exports
 from tickloom.queries import inputs
-from tickloom.queries.inputs import TRADES
+from tickloom.queries.sql import TRADES
 
 
 def trades_time_ordered(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.operators import flow
 from tickloom.queries import inputs
-from tickloom.queries.inputs import IN_TRADE_ORDER, PRICES, TRADES, TRADES_IN_BAND, units
+from tickloom.queries.sql import IN_TRADE_ORDER, PRICES, TRADES, TRADES_IN_BAND, units
 
 
 def daily_twap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.operators import indicators, risk, signals
 from tickloom.operators.candles import minute_candles
 from tickloom.queries import inputs
-from tickloom.queries.inputs import BY_MINUTE, CANDLES, RETURNS, SIGNALS, TRADES, TRADES_IN_BAND
+from tickloom.queries.sql import BY_MINUTE, CANDLES, RETURNS, SIGNALS, TRADES, TRADES_IN_BAND
 
 
 def bollinger_bands(spark: SparkSession, data_dir: str) -> DataFrame:

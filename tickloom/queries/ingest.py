@@ -3,18 +3,18 @@
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom.execution import scratch_path
-from tickloom.functions import named
 from tickloom.operators import drift, landing_checks
 from tickloom.plans import bronze, recovery, tables
 from tickloom.queries import inputs
-from tickloom.queries.inputs import NOT_BLANK
+from tickloom.queries.sql import NOT_BLANK, parsed
 from tickloom.sources.archive import archived_name
 from tickloom.sources.datasets import LANDING_FILES, LANDING_LINES
 from tickloom.sources.store import Store
 
-_PARSED_LINES = inputs.parsed("landing_lines", "raw_line", long_keys=True)
+_PARSED_LINES = parsed("landing_lines", "raw_line", long_keys=True)
 
 
 def bronze_ticks_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +22,7 @@ def bronze_ticks_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store.scratch(spark)
     bronze.ingest(store, inputs.landing_folder(spark, data_dir))
     stored = store.read(tables.BRONZE_TICKS)
-    return stored.select(*named(file_name=archived_name("_ingest_file")), "raw_line")
+    return stored.select(archived_name("_ingest_file").alias("file_name"), "raw_line")
 
 
 BRONZE_LINES_SQL = f"SELECT file_name, raw_line FROM landing_lines WHERE {NOT_BLANK}"
@@ -65,11 +65,9 @@ def paced_backlog_ingest(spark: SparkSession, data_dir: str, batches: int = 4) -
     bronze.ingest_paced(store, landing, files_per_batch=max(1, math.ceil(files / batches)))
     return (
         store.read(tables.BRONZE_PACED)
-        .groupBy("_ingest_file", "batch_id")
-        .count()
-        .select(
-            *named(file_name=archived_name("_ingest_file"), batch_no="batch_id", tick_count="count")
-        )
+        .groupBy("_ingest_file", F.col("batch_id").alias("batch_no"))
+        .agg(F.count("*").alias("tick_count"))
+        .select(archived_name("_ingest_file").alias("file_name"), "batch_no", "tick_count")
     )
 
 
@@ -79,16 +77,14 @@ def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     bronze.compact(store, LANDING_LINES.read(spark, data_dir), LANDING_FILES.read(spark, data_dir))
     return (
         store.read(tables.BRONZE_COMPACTED)
-        .groupBy("landing_day", "file_name", *named(data_file="_metadata.file_name"))
-        .agg(*named(lines="count(*)", bytes="sum(octet_length(raw_line))"))
+        .groupBy("landing_day", "file_name", F.col("_metadata.file_name").alias("data_file"))
+        .agg(F.count("*").alias("lines"), F.sum(F.octet_length("raw_line")).alias("bytes"))
         .groupBy("landing_day")
         .agg(
-            *named(
-                source_files="count(DISTINCT file_name)",
-                line_count="sum(lines)",
-                byte_count="sum(bytes)",
-                output_files="count(DISTINCT data_file)",
-            )
+            F.count_distinct("file_name").alias("source_files"),
+            F.sum("lines").alias("line_count"),
+            F.sum("bytes").alias("byte_count"),
+            F.count_distinct("data_file").alias("output_files"),
         )
     )
 

@@ -1,4 +1,4 @@
-"""The inputs that most queries start from, each also as a common table expression in SQL."""
+"""The inputs that most queries start from."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,135 +46,3 @@ def store_with(table: Table, rows: DataFrame) -> Store:
     store = Store.scratch(rows.sparkSession)
     store.replace(table, rows)
     return store
-
-
-_VALID_TRADES = """
-    SELECT *, epoch_ms(trade_time) AS trade_ts, price * quantity AS notional,
-           epoch_ms(trade_time // 60000 * 60000) AS minute, epoch_ms(trade_time)::DATE AS day
-    FROM replay_ticks
-    WHERE symbol IS NOT NULL AND price > 0 AND isfinite(price) AND quantity > 0
-      AND isfinite(quantity) AND trade_time BETWEEN 0 AND 253402300799999"""
-
-TRADES = f"trades AS ({_VALID_TRADES})"
-
-OUT_OF_BAND = "coalesce((price < lo AND NOT isnan(lo)) OR price > hi, false)"
-
-TRADES_IN_BAND = f"""trades AS (
-    SELECT valid.* FROM ({_VALID_TRADES}) valid LEFT JOIN price_bands USING (symbol)
-    WHERE NOT {OUT_OF_BAND})"""
-
-ON_TIME_TRADES = f"""valid AS ({_VALID_TRADES}), trades AS (
-    SELECT * FROM valid
-    WHERE epoch_us(ingest_time) < epoch_us(minute + INTERVAL 3 MINUTE)
-      AND epoch_us(minute + INTERVAL 3 MINUTE) <= (SELECT max(epoch_us(ingest_time)) FROM valid))"""
-
-IN_TRADE_ORDER = "ORDER BY trade_time, trade_id NULLS FIRST, price"
-
-PRICES = f"""first(price {IN_TRADE_ORDER}) AS open, max(price) AS high, min(price) AS low,
-    last(price {IN_TRADE_ORDER}) AS close"""
-
-TOTALS = "sum(quantity) AS volume, sum(notional) AS notional, count(*) AS trade_count"
-
-CANDLES = f"candles AS (SELECT symbol, minute, {PRICES}, {TOTALS} FROM trades GROUP BY ALL)"
-
-BY_MINUTE = "PARTITION BY symbol ORDER BY minute"
-
-RETURNS = """returns AS (
-    SELECT now.symbol, now.minute, ln(now.close / before.close) AS log_return
-    FROM candles now JOIN candles before
-      ON now.symbol = before.symbol AND now.minute = before.minute + INTERVAL 1 MINUTE
-    WHERE abs(ln(now.close / before.close)) <= 0.1)"""
-
-
-def units(amount: str) -> str:
-    """DuckDB SQL for an amount as an exact integer of hundred-millionths."""
-    return f"({amount}::VARCHAR::DECIMAL(28, 8) * 100000000)::HUGEINT"
-
-
-def rounded_ratio(numerator: str, denominator: str) -> str:
-    """DuckDB SQL for the nearest integer to a ratio of integers, halves going away from zero."""
-    return f"(sign({numerator}) * ((2 * abs({numerator}) + {denominator}) // (2 * {denominator})))"
-
-
-_CHANGE = f"1000000 * ({units('day_close')} - {units('day_open')})"
-
-DAYS = f"""days AS (
-    SELECT *, {rounded_ratio(_CHANGE, units("day_open"))} / 10000 AS day_return_pct
-    FROM (SELECT symbol, minute::DATE AS day, arg_min(open, minute) AS day_open,
-                 max(high) AS day_high, min(low) AS day_low, arg_max(close, minute) AS day_close,
-                 sum(volume) AS day_volume, sum(notional) / sum(volume) AS vwap,
-                 stddev_samp(close) AS minute_close_volatility,
-                 sum(trade_count)::BIGINT AS day_trade_count
-          FROM candles GROUP BY ALL))"""
-
-
-def _mean_in_cents(window: str) -> str:
-    total = f"sum({units('close')}) OVER {window}"
-    return rounded_ratio(total, f"(1000000 * count(*) OVER {window})")
-
-
-AVERAGES = f"""averages AS (
-    SELECT symbol, minute, close, {_mean_in_cents("fast")} / 100 AS ma_7,
-           {_mean_in_cents("slow")} / 100 AS ma_25, volume, high - low AS range
-    FROM candles
-    WINDOW fast AS ({BY_MINUTE} ROWS 6 PRECEDING), slow AS ({BY_MINUTE} ROWS 24 PRECEDING))"""
-
-SIGNALS = f"""means AS (
-    SELECT symbol, minute, close, row_number() OVER ({BY_MINUTE}) AS place,
-           avg(close) OVER ({BY_MINUTE} ROWS 6 PRECEDING) AS ma_7,
-           avg(close) OVER ({BY_MINUTE} ROWS 24 PRECEDING) AS ma_25
-    FROM candles
-), gaps AS (
-    SELECT *, if(abs(ma_7 - ma_25) <= 1e-10 * close, 0, ma_7 - ma_25) AS gap FROM means
-), signals AS (
-    SELECT symbol, minute,
-           CASE WHEN gap > 0 AND lag(gap) OVER ({BY_MINUTE}) <= 0 THEN 'BUY'
-                WHEN gap < 0 AND lag(gap) OVER ({BY_MINUTE}) >= 0 THEN 'SELL' END AS signal,
-           close, ma_7, ma_25
-    FROM gaps QUALIFY place >= 25 AND signal IS NOT NULL)"""
-
-NOT_BLANK = r"regexp_matches(raw_line, '[^ \t]')"
-
-
-def parsed(table: str, text: str, long_keys: bool) -> str:
-    """DuckDB SQL for a table's rows with the `payload` of their JSON and its typed fields."""
-
-    def value(short: str, long: str) -> str:
-        keys = (short, long) if long_keys else (short,)
-        return f"coalesce({', '.join(f'''payload ->> '{key}' ''' for key in keys)})"
-
-    def integer(source: str) -> str:
-        return rf"if(regexp_full_match({source}, '[+-]?\d+'), try_cast({source} AS BIGINT), NULL)"
-
-    def amount(source: str) -> str:
-        number = f"try_cast({source} AS DOUBLE)"
-        is_decimal = rf"regexp_full_match({source}, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')"
-        return f"if({is_decimal} AND isfinite({number}), {number}, NULL)"
-
-    return f"""(
-        SELECT *, payload ->> 'e' AS event, {value("s", "symbol")} AS symbol,
-               {integer(value("t", "trade_id"))} AS trade_id,
-               {amount(value("p", "price"))} AS price, {amount(value("q", "quantity"))} AS quantity,
-               {integer(value("T", "trade_time"))} AS trade_time,
-               CASE {value("m", "is_buyer_maker")} WHEN 'true' THEN true WHEN 'false' THEN false
-               END AS is_buyer_maker
-        FROM (SELECT *, coalesce(json_type(outermost -> 'data') = 'OBJECT', false) AS enveloped,
-                     if(enveloped, (outermost -> 'data'), outermost) AS payload
-              FROM (SELECT *, if(json_type(try_cast({text} AS JSON)) = 'OBJECT',
-                                 try_cast({text} AS JSON), NULL) AS outermost FROM {table})))"""
-
-
-LANDED_TICKS = f"""ticks AS (
-    SELECT *, price * quantity AS notional,
-           epoch_ms(if(trade_time BETWEEN 0 AND 253402300799999, trade_time, NULL)) AS trade_ts,
-           coalesce(price > 0 AND quantity > 0 AND symbol IS NOT NULL, false) AS is_valid
-    FROM {parsed("landing_lines", "raw_line", long_keys=True)}
-    WHERE {NOT_BLANK} AND coalesce(event, 'trade') = 'trade')"""
-
-LANDED_TRADES = f"""{LANDED_TICKS}, trades AS (
-    SELECT *, date_trunc('minute', trade_ts) AS minute
-    FROM ticks WHERE is_valid AND trade_ts IS NOT NULL)"""
-
-FEED_TRADES = f"""feed AS (
-    SELECT * FROM {parsed("feed_messages", "raw_message", long_keys=False)}
-    WHERE event = 'trade')"""

@@ -3,9 +3,9 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom.execution import materialize, scratch_path
-from tickloom.functions import derive, named
 from tickloom.functions.clock import utc_day
 from tickloom.operators.averages import moving_averages
 from tickloom.operators.candles import minute_candles
@@ -15,7 +15,18 @@ from tickloom.operators.tick_checks import reconcile_layers
 from tickloom.plans import gold, silver, tables
 from tickloom.plans.medallion import Medallion
 from tickloom.queries import inputs
-from tickloom.queries.inputs import AVERAGES, CANDLES, DAYS, LANDED_TICKS, LANDED_TRADES, TRADES
+from tickloom.queries.sql import (
+    AVERAGES,
+    CANDLES,
+    DAYS,
+    LANDED_TICKS,
+    LANDED_TRADES,
+    OUT_OF_BAND,
+    PRICES,
+    SIGNALS,
+    TOTALS,
+    TRADES,
+)
 from tickloom.sources import archive
 from tickloom.sources.datasets import LANDING_LINES, PRICE_BANDS, REPLAY_TICKS
 from tickloom.sources.store import Store
@@ -26,7 +37,7 @@ def medallion_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild every layer from the landed files, and return the stored daily summary."""
     store = Store.scratch(spark)
     Medallion(store, inputs.landing_folder(spark, data_dir)).refresh(full=True)
-    return store.read(tables.DAILY_SUMMARY)
+    return store.read(tables.DAILY_SUMMARY).drop("candle_count")
 
 
 LANDED_DAILY_SUMMARY_SQL = f"WITH {LANDED_TRADES}, {CANDLES}, {DAYS} SELECT * FROM days"
@@ -47,7 +58,7 @@ LANDED_MOVING_AVERAGES_SQL = f"WITH {LANDED_TRADES}, {CANDLES}, {AVERAGES} SELEC
 def silver_trades_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream stored lines into the table of typed trades that meet the expectations."""
     store = Store.scratch(spark)
-    drain(spark, silver.refine_stream(store, LANDING_LINES.stream(spark, data_dir)))
+    drain(silver.refine_stream(store, LANDING_LINES.stream(spark, data_dir)))
     return store.read(tables.SILVER_TRADES).drop("day", "batch_id")
 
 
@@ -69,7 +80,8 @@ CANDLES_SQL = f"WITH {TRADES}, {CANDLES} SELECT * FROM candles"
 def gold_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the roll-up of the candles per symbol and UTC day."""
     summary = daily_summary(inputs.candles(spark, data_dir))
-    return inputs.store_with(tables.DAILY_SUMMARY, summary).read(tables.DAILY_SUMMARY)
+    store = inputs.store_with(tables.DAILY_SUMMARY, summary)
+    return store.read(tables.DAILY_SUMMARY).drop("candle_count")
 
 
 DAILY_SUMMARY_SQL = f"WITH {TRADES}, {CANDLES}, {DAYS} SELECT * FROM days"
@@ -91,7 +103,7 @@ def gold_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.store_with(tables.SIGNALS, signals).read(tables.SIGNALS)
 
 
-SIGNALS_SQL = f"WITH {TRADES}, {CANDLES}, {inputs.SIGNALS} SELECT * FROM signals"
+SIGNALS_SQL = f"WITH {TRADES}, {CANDLES}, {SIGNALS} SELECT * FROM signals"
 
 
 def late_ticks_refresh(spark: SparkSession, data_dir: str, late_minutes: int = 10) -> DataFrame:
@@ -105,7 +117,7 @@ def late_ticks_refresh(spark: SparkSession, data_dir: str, late_minutes: int = 1
 
 CANDLES_WITH_LATE_TRADES_SQL = f"""
 WITH {TRADES}
-SELECT symbol, minute, {inputs.PRICES}, {inputs.TOTALS},
+SELECT symbol, minute, {PRICES}, {TOTALS},
        count(*) FILTER (epoch_us(ingest_time) - trade_time * 1000 > 600000000) AS late_count,
        if(late_count = trade_count, 'inserted', 'updated') AS change_type
 FROM trades GROUP BY symbol, minute HAVING late_count > 0"""
@@ -120,20 +132,16 @@ def silver_backfill_from_bronze(
     """Reprocess some days of Silver with price bands added, and compare each day's rows."""
     store, lines = Store.scratch(spark), LANDING_LINES.read(spark, data_dir)
     silver.append_batch(store, lines, silver.FIRST_BATCH)
-    before = materialize(
-        store.read(tables.SILVER_TRADES).groupBy("day").agg(*named(old_rows="count(*)"))
-    )
+    before = materialize(store.read(tables.SILVER_TRADES).groupBy("day").count())
     silver.reprocess_days(store, lines, first, last, bands=PRICE_BANDS.read(spark, data_dir))
     after = store.read(tables.SILVER_TRADES).select("day", "notional")
     return (
         before.unionByName(after, allowMissingColumns=True)
         .groupBy("day")
         .agg(
-            *named(
-                rows_before="sum(old_rows)",
-                rows_after="count(notional)",
-                notional_after="coalesce(sum(notional), 0D)",
-            )
+            F.sum("count").alias("rows_before"),
+            F.count("notional").alias("rows_after"),
+            F.zeroifnull(F.sum("notional")).alias("notional_after"),
         )
     )
 
@@ -141,7 +149,7 @@ def silver_backfill_from_bronze(
 BACKFILLED_DAYS_SQL = f"""
 WITH {LANDED_TICKS}, judged AS (
     SELECT trade_ts::DATE AS day, notional,
-           (day BETWEEN '2024-03-04' AND '2024-03-10' AND {inputs.OUT_OF_BAND}) IS NOT TRUE AS stays
+           (day BETWEEN '2024-03-04' AND '2024-03-10' AND {OUT_OF_BAND}) IS NOT TRUE AS stays
     FROM ticks LEFT JOIN price_bands USING (symbol) WHERE is_valid)
 SELECT day, count(*) AS rows_before, count(*) FILTER (stays) AS rows_after,
        coalesce(sum(notional) FILTER (stays), 0) AS notional_after
@@ -169,8 +177,9 @@ QUALIFY 1 = row_number() OVER (
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store trades, candles and daily summary, each from the one before, and compare them."""
-    trades = derive(inputs.trades(spark, data_dir), day=utc_day("trade_ts"), batch_id="0L")
-    store = inputs.store_with(tables.SILVER_TRADES, trades)
+    store = Store.scratch(spark)
+    trades = inputs.trades(spark, data_dir).withColumn("day", utc_day("trade_ts"))
+    store.write_batch(tables.SILVER_TRADES, trades.hint("rebalance", "day"), silver.FIRST_BATCH)
     stored_trades = store.read(tables.SILVER_TRADES)
     store.replace(tables.CANDLES, minute_candles(stored_trades))
     stored_candles = store.read(tables.CANDLES)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.models import anomalies, bands, comovement, factors, forecasts, garch, regimes
 from tickloom.queries import inputs
-from tickloom.queries.inputs import CANDLES, LEAD_SYMBOL, RETURNS, TRADES
+from tickloom.queries.inputs import LEAD_SYMBOL
+from tickloom.queries.sql import CANDLES, RETURNS, TRADES
 
 FIRST_SCORED_DAY = date(2024, 3, 8)
 

@@ -6,7 +6,7 @@ from tickloom.operators import quality, tick_checks
 from tickloom.operators.parsing import parse_ticks
 from tickloom.plans import silver, tables
 from tickloom.queries import inputs
-from tickloom.queries.inputs import BY_MINUTE, CANDLES, LANDED_TICKS, OUT_OF_BAND, TRADES
+from tickloom.queries.sql import BY_MINUTE, CANDLES, LANDED_TICKS, OUT_OF_BAND, TRADES
 from tickloom.sources.datasets import LANDING_LINES, PRICE_BANDS, REPLAY_TICKS
 from tickloom.sources.store import Store
 

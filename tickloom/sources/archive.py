@@ -11,12 +11,12 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.execution import ship_with_tasks
-from tickloom.functions import derive
-from tickloom.operators.ordering import numbered
+from tickloom.functions.amounts import quotient
+from tickloom.operators.ordering import running_total
 from tickloom.sources import folders, landing
 
 ship_with_tasks(__name__)
@@ -35,9 +35,9 @@ def restore_files(lines: DataFrame, folder: str, split_large: bool = True) -> No
     so that no task has to write all of it.
     """
     folders.create(lines.sparkSession, folder)
-    piece = f"line_no DIV {LINES_PER_PIECE}" if split_large else "0"
+    piece = quotient(F.col("line_no"), LINES_PER_PIECE) if split_large else F.lit(0)
     (
-        derive(lines, piece=piece)
+        lines.withColumn("piece", piece)
         .repartition("file_name", "piece")
         .sortWithinPartitions("file_name", "piece", "line_no")
         .select("file_name", "piece", "raw_line")
@@ -48,14 +48,14 @@ def restore_files(lines: DataFrame, folder: str, split_large: bool = True) -> No
     )
 
 
-def archived_name(uri: str) -> str:
-    """SQL for the archive's name of the restored file at `uri`."""
+def archived_name(uri: str) -> Column:
+    """The archive's name of the restored file whose URI is in the column `uri`."""
     return landing.file_name(landing.file_name(uri))
 
 
 def waves(lines: DataFrame, count: int) -> list[DataFrame]:
     """Split an archive into `count` runs of whole files, in name order and equal in number."""
-    names = numbered(lines.select("file_name").distinct(), ["file_name"], "place")
+    names = running_total(lines.select("file_name").distinct(), "place", F.lit(1), ["file_name"])
     total = names.count()
     places = [total * wave // count + 1 for wave in range(1, count)]
     first_names = dict(

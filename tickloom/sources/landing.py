@@ -2,20 +2,38 @@
 
 import uuid
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickloom.functions import named
+from tickloom.functions import ColumnOrName
 from tickloom.functions.wire import has_content
+from tickloom.session import settings
 from tickloom.sources import folders
 
 # By default a file stream skips files modified over a week before the newest one it has seen.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 
-def file_name(uri: str) -> str:
-    """SQL for the decoded last step of a file URI, in which `+` is not a space."""
-    return f"url_decode(replace(substring_index({uri}, '/', -1), '+', '%2B'))"
+def file_name(uri: ColumnOrName) -> Column:
+    """The decoded last step of a file URI, in which `+` is not a space."""
+    return F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B")))
+
+
+def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Session settings for reading a folder of tiny files.
+
+    By default Spark starts a task per file to list them, and packs only 32 into a reading task.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return settings(
+        spark,
+        {
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+            "spark.sql.files.openCostInBytes": 16 << 10,
+        },
+    )
 
 
 def stream_lines(
@@ -41,11 +59,9 @@ def list_files(spark: SparkSession, landing: str) -> DataFrame:
     """Name, size and modification time of every non-empty landed file, without reading any."""
     files = spark.read.format("binaryFile").load(landing, recursiveFileLookup=True)
     return files.select(
-        *named(
-            file_name=file_name("_metadata.file_path"),
-            size_bytes="length",
-            modified_at="modificationTime",
-        )
+        file_name("_metadata.file_path").alias("file_name"),
+        F.col("length").alias("size_bytes"),
+        F.col("modificationTime").alias("modified_at"),
     )
 
 
@@ -63,7 +79,7 @@ def deliver(spark: SparkSession, landing: str, name: str, write: Callable[[str],
 
 def _with_provenance(text: DataFrame) -> DataFrame:
     return text.where(has_content("value")).select(
-        *named(
-            raw_line="value", _ingest_file="_metadata.file_path", _ingest_ts="current_timestamp()"
-        )
+        F.col("value").alias("raw_line"),
+        F.col("_metadata.file_path").alias("_ingest_file"),
+        F.current_timestamp().alias("_ingest_ts"),
     )

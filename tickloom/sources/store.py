@@ -5,24 +5,29 @@ import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from tickloom.execution import scratch_path
-from tickloom.functions import derive, named
 from tickloom.sources import folders
 
 _PUBLISHED = "_PUBLISHED"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# The values, as text, that identify one partition of a table.
+Partition = dict[str, str | None]
+
 
 @dataclass(frozen=True)
 class Table:
     """What a stored table holds and how its files are laid out.
 
-    `rebalance` shuffles the rows into few files per partition and value of `split_by`. Tables
-    with a row per tick leave it off where their input already comes in large, ordered pieces.
+    `rebalance` shuffles the rows into few files per partition and value of `split_by`; adaptive
+    execution splits the large ones. It is off where the writer distributes the rows itself.
     """
 
     name: str
@@ -34,10 +39,10 @@ class Table:
     rebalance: bool = True
     split_by: tuple[str, ...] = ()
 
-    @property
+    @cached_property
     def column_names(self) -> list[str]:
-        """The names in `columns`, which writes nested fields as `name:type`."""
-        return re.findall(r"(?:^|,)\s*(\w+) \w", self.columns)
+        """The names in `columns`."""
+        return StructType.fromDDL(self.columns).names
 
 
 class Store:
@@ -57,6 +62,7 @@ class Store:
         self.spark = spark
         self.schema = schema
         self.root = (root or self._described(f"SCHEMA {schema}", "Location")).rstrip("/")
+        self._registered: set[str] = set()
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Store":
@@ -84,27 +90,25 @@ class Store:
 
     def read_batch(self, table: Table, batch_id: int) -> DataFrame:
         """The rows that `write_batch` stored under one batch id."""
-        return self.read(table).where(f"batch_id = {batch_id}").drop("batch_id")
+        return self.read(table).where(F.col("batch_id") == batch_id).drop("batch_id")
 
-    def partitions(self, table: Table) -> list[dict[str, str | None]]:
-        """The column values, as text, of each of a table's partitions in the catalog."""
+    def partitions(self, table: Table, batch_id: int | None = None) -> list[Partition]:
+        """A table's partitions in the catalog, or only those of one batch."""
         self._ensure(table)
-        paths = [row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.name(table)}").collect()]
+        spec = "" if batch_id is None else f"PARTITION (batch_id = {batch_id:d})"
+        listing = self.spark.sql(f"SHOW PARTITIONS {self.name(table)} {spec}").collect()
         return [
             {
                 column: None if value == _NULL_PARTITION else value
                 for column, value in (step.split("=") for step in path.split("/"))
             }
-            for path in paths
+            for (path,) in listing
         ]
 
-    def batch_days(self, table: Table, batch_id: int) -> set[date]:
-        """The days that one batch wrote to, in a table partitioned by day and batch id."""
-        return {
-            date.fromisoformat(partition["day"])
-            for partition in self.partitions(table)
-            if partition["batch_id"] == str(batch_id) and partition["day"]
-        }
+    def days(self, table: Table, batch_id: int | None = None) -> set[date]:
+        """The values of the partition column `day` among `partitions`."""
+        found = {partition["day"] for partition in self.partitions(table, batch_id)}
+        return {date.fromisoformat(day) for day in found if day}
 
     def reset(self, table: Table) -> None:
         """Replace a table by an empty one."""
@@ -121,27 +125,27 @@ class Store:
         self._publish(table, folder)
 
     def replace_partitions(
-        self, table: Table, rows: DataFrame, column: str, values: Collection[date | int]
+        self, table: Table, rows: DataFrame, column: str, values: Collection[date | int | None]
     ) -> None:
         """Make `rows` the whole content of the partitions whose `column` is among `values`."""
-        scope = {str(value) for value in values}
-        outdated = [partition for partition in self.partitions(table) if partition[column] in scope]
-        rows = _laid_out(table, rows)
-        written = Observation()
-        if outdated:
-            keys = ", ".join(f"string({name})" for name in table.partition_by)
-            rows = rows.observe(written, *named(partitions=f"collect_set(array({keys}))"))
-        rows.write.insertInto(self.name(table), overwrite=True)
-        if outdated:
-            refilled = {tuple(keys) for keys in written.get.get("partitions", ())}
-            for partition in outdated:
-                if tuple(partition.values()) not in refilled:
-                    self._empty_partition(table, partition)
+        if values:
+            scope = {None if value is None else str(value) for value in values}
+            self._overwrite(table, rows, [p for p in self.partitions(table) if p[column] in scope])
 
     def write_batch(self, table: Table, rows: DataFrame, batch_id: int) -> None:
         """Append rows under a batch id. Writing the same batch again replaces the first try."""
-        rows = derive(rows, batch_id=f"bigint({batch_id})")
-        self.replace_partitions(table, rows, "batch_id", [batch_id])
+        rows = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        self._overwrite(table, rows, self.partitions(table, batch_id))
+
+    def append_stream(self, table: Table, rows: DataFrame) -> DataStreamWriter:
+        """A writer that appends a stream to an unpartitioned table exactly once.
+
+        Spark's file sink lists each finished batch's files in a log that readers go by, so rows
+        of an interrupted batch are never seen and a restart stores them once.
+        """
+        return rows.writeStream.format("parquet").options(
+            path=self.location(table), checkpointLocation=self.checkpoint(table)
+        )
 
     def upsert(
         self, table: Table, rows: DataFrame, keys: Sequence[str], precedence: Sequence[str]
@@ -161,13 +165,28 @@ class Store:
             .where(F.col(column).isin(touched))
             .unionByName(rows.selectExpr(*table.column_names))
             .groupBy(*keys, column)
-            .agg(*named(winner=f"max(struct({', '.join([*precedence, *others])}))"))
+            .agg(F.max(F.struct(*precedence, *others)).alias("winner"))
             .selectExpr(*keys, column, "winner.*")
         )
         self.replace_partitions(table, winners, column, touched)
 
+    def _overwrite(self, table: Table, rows: DataFrame, outdated: list[Partition]) -> None:
+        """Overwrite the partitions that `rows` fall into, and empty the other `outdated` ones."""
+        rows = _laid_out(table, rows)
+        if not outdated:
+            rows.write.insertInto(self.name(table), overwrite=True)
+            return
+        written = Observation()
+        keys = F.array(*(F.col(name).cast("string") for name in table.partition_by))
+        rows = rows.observe(written, F.collect_set(keys).alias("partitions"))
+        rows.write.insertInto(self.name(table), overwrite=True)
+        refilled = {tuple(values) for values in written.get.get("partitions", ())}
+        for partition in outdated:
+            if tuple(partition.values()) not in refilled:
+                self._empty_partition(table, partition)
+
     def _ensure(self, table: Table) -> None:
-        if self.spark.catalog.tableExists(self.name(table)):
+        if table.name in self._registered or self.spark.catalog.tableExists(self.name(table)):
             return
         for version in reversed(self._versions(table)):
             folder = self._folder(table, version)
@@ -191,6 +210,7 @@ class Store:
         if self.spark.catalog.tableExists(self.name(table)):
             if self._described(f"TABLE EXTENDED {self.name(table)}", "Type") != "EXTERNAL":
                 raise RuntimeError(f"{self.name(table)} was not created by this library")
+            self._registered.discard(table.name)
             self.spark.sql(f"DROP TABLE {self.name(table)}")
         self._register(table, folder)
 
@@ -206,8 +226,9 @@ class Store:
         """)
         if partitioning and folders.count_files(self.spark, f"{folder}/{table.partition_by[0]}=*"):
             self.spark.catalog.recoverPartitions(self.name(table))
+        self._registered.add(table.name)
 
-    def _empty_partition(self, table: Table, partition: dict[str, str | None]) -> None:
+    def _empty_partition(self, table: Table, partition: Partition) -> None:
         spec = ", ".join(
             f"{column} = {'NULL' if value is None else _quoted(value)}"
             for column, value in partition.items()

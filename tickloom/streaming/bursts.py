@@ -2,15 +2,26 @@
 
 A liquid symbol's burst can last for months, so bursts are never gathered from their trades.
 Trades are summed into cells no longer than the allowed pause, a day's cells are joined into
-pieces, and only the few pieces that lie near a midnight are joined across days.
+pieces, and only the pieces near a midnight, two per symbol and day, are joined across days.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tickloom.functions import derive, named
-from tickloom.functions.clock import DAY, SECOND, offset_in, on_days, utc_day
+from tickloom.execution import cached
+from tickloom.functions.clock import (
+    DAY,
+    SECOND,
+    millis_between,
+    offset_in,
+    on_days,
+    periods_since_epoch,
+    utc_day,
+)
 from tickloom.operators.quality import valid_trades
+from tickloom.operators.series import SYMBOL_DAY
+from tickloom.session import run_together
 from tickloom.sources.store import Store, Table
 from tickloom.streaming.runner import each_batch
 
@@ -21,34 +32,25 @@ _BURST = (
 BURSTS = Table(
     "trading_bursts",
     "gold",
-    "Runs of trades without a long pause, by the day on which they began.",
+    "Runs of trades without a long pause, by day; those that reach a midnight have no day.",
     _BURST,
     partition_by=("day",),
 )
-CELLS = Table(
+_CELLS = Table(
     "trading_bursts_cells",
     "gold",
     "The trades of each batch, summed into cells no longer than the allowed pause.",
     f"{_BURST}, batch_id bigint",
     partition_by=("day", "batch_id"),
 )
-EDGES = Table(
+_EDGES = Table(
     "trading_bursts_edges",
     "gold",
-    "After each batch, all pieces of bursts that may continue on another day.",
-    f"{_BURST}, batch_id bigint",
-    partition_by=("batch_id",),
+    "The pieces of bursts that may continue on another day.",
+    _BURST,
+    partition_by=("day",),
 )
 
-_MERGE = {
-    "first_ts": "min(first_ts)",
-    "last_ts": "max(last_ts)",
-    "trade_count": "sum(trade_count)",
-    "volume": "sum(volume)",
-    "high": "max(high)",
-    "low": "min(low)",
-}
-
 
 def trading_bursts(store: Store, ticks: DataFrame, pause_seconds: int = 30) -> DataStreamWriter:
     """Keep each symbol's runs of trades that are at most `pause_seconds` apart.
@@ -56,57 +58,55 @@ def trading_bursts(store: Store, ticks: DataFrame, pause_seconds: int = 30) -> D
     A late trade may extend a stored burst or join two, which are then replaced by one.
     """
     pause = pause_seconds * SECOND
-    near_midnight = f"""({offset_in("first_ts", DAY)} < {pause}
-                         OR {offset_in("last_ts", DAY)} >= {DAY - pause})"""
-
-    def pieces(days) -> DataFrame:
-        return _joined(store.read(CELLS).where(on_days(days)), ["symbol", "day"], pause)
-
-    def across_days(batch_id: int) -> DataFrame:
-        joined = _joined(store.read_batch(EDGES, batch_id), ["symbol"], pause)
-        return derive(joined, day=utc_day("first_ts"))
+    starts_early = offset_in("first_ts", DAY) < pause
+    near_midnight = starts_early | (offset_in("last_ts", DAY) >= DAY - pause)
 
     def revise(batch: DataFrame, batch_id: int) -> None:
-        store.write_batch(CELLS, _cells(valid_trades(batch), pause), batch_id)
-        days = store.batch_days(CELLS, batch_id)
-        unchanged = store.read_batch(EDGES, batch_id - 1).where(f"NOT {on_days(days)}")
-        store.write_batch(EDGES, pieces(days).where(near_midnight).unionByName(unchanged), batch_id)
-
-        spanning = across_days(batch_id)
-        if batch_id:
-            days |= _days_that_differ(spanning, across_days(batch_id - 1))
-        bursts = pieces(days).where(f"NOT {near_midnight}").unionByName(spanning)
-        store.replace_partitions(BURSTS, bursts.where(on_days(days)), "day", days)
-
-    return each_batch(ticks, revise, store.checkpoint(CELLS))
+        store.write_batch(_CELLS, _cells(valid_trades(batch), pause), batch_id)
+        days = store.days(_CELLS, batch_id)
+        pieces = _joined(store.read(_CELLS).where(on_days(days)), SYMBOL_DAY, pause)
+        with cached(pieces):
+            edges = pieces.where(near_midnight)
+            all_edges = store.read(_EDGES).where(~on_days(days)).unionByName(edges)
+            bursts = pieces.where(~near_midnight).unionByName(
+                _joined(all_edges, ["symbol"], pause), allowMissingColumns=True
+            )
+            run_together(
+                store.spark,
+                lambda: store.replace_partitions(_EDGES, edges, "day", days),
+                lambda: store.replace_partitions(BURSTS, bursts, "day", [*days, None]),
+            )
+
+    return each_batch(ticks, revise, store.checkpoint(_CELLS))
 
 
 def _cells(trades: DataFrame, pause: int) -> DataFrame:
-    spans = trades.select(
-        "symbol",
-        *named(
-            day=utc_day("trade_ts"),
-            cell=f"unix_millis(trade_ts) DIV {max(pause, 1)}",
-            first_ts="trade_ts",
-            last_ts="trade_ts",
-            trade_count="1L",
-            volume="quantity",
-            high="price",
-            low="price",
-        ),
+    cell = periods_since_epoch("trade_ts", max(pause, 1))
+    return trades.groupBy("symbol", utc_day("trade_ts").alias("day"), cell.alias("cell")).agg(
+        F.min("trade_ts").alias("first_ts"),
+        F.max("trade_ts").alias("last_ts"),
+        F.count("*").alias("trade_count"),
+        F.sum("quantity").alias("volume"),
+        F.max("price").alias("high"),
+        F.min("price").alias("low"),
     )
-    return spans.groupBy("symbol", "day", "cell").agg(*named(**_MERGE))
 
 
 def _joined(spans: DataFrame, keys: list[str], pause: int) -> DataFrame:
     """Merge each key's spans, which may overlap, wherever at most `pause` lies between them."""
-    in_order = f"PARTITION BY {', '.join(keys)} ORDER BY first_ts"
-    reached = f"max(last_ts) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    spans = derive(spans, starts=f"unix_millis(first_ts) - unix_millis({reached}) > {pause}")
-    spans = derive(spans, burst=f"count_if(starts) OVER ({in_order})")
-    return spans.groupBy(*keys, "burst").agg(*named(**_MERGE)).drop("burst")
-
-
-def _days_that_differ(bursts: DataFrame, others: DataFrame) -> set:
-    sightings = bursts.union(others).groupBy("symbol", "day", "first_ts", "trade_count").count()
-    return set(sightings.where("count = 1").selectExpr("collect_set(day)").first()[0])
+    in_order = Window.partitionBy(*keys).orderBy("first_ts")
+    reached = F.max("last_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        spans.withColumn("starts", millis_between(reached, "first_ts") > pause)
+        .withColumn("burst", F.count_if("starts").over(in_order))
+        .groupBy(*keys, "burst")
+        .agg(
+            F.min("first_ts").alias("first_ts"),
+            F.max("last_ts").alias("last_ts"),
+            F.sum("trade_count").alias("trade_count"),
+            F.sum("volume").alias("volume"),
+            F.max("high").alias("high"),
+            F.min("low").alias("low"),
+        )
+        .drop("burst")
+    )

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tickloom.functions import derive, named
 from tickloom.operators.quality import valid_trades
-from tickloom.plans.silver import ID_BLOCK
+from tickloom.plans.silver import id_block
 from tickloom.plans.tables import TRADE
 from tickloom.sources.store import Store, Table
 from tickloom.streaming.runner import each_batch
@@ -17,7 +16,7 @@ FIRST_DELIVERIES = Table(
     "The first delivery of each trade, and every trade without an id.",
     f"{TRADE}, notional double, id_block bigint, batch_id bigint",
     partition_by=("id_block", "batch_id"),
-    rebalance=False,
+    split_by=("symbol",),
 )
 
 _KEYS = ["trade_id", "symbol"]
@@ -34,19 +33,20 @@ def first_deliveries(store: Store, ticks: DataFrame) -> DataStreamWriter:
     def append(batch: DataFrame, batch_id: int) -> None:
         trades = valid_trades(batch).select(*_KEYS, *_VALUES)
         identified = trades.where("trade_id IS NOT NULL")
-        blocks = identified.selectExpr(f"collect_set({ID_BLOCK})").first()[0]
+        blocks = identified.agg(F.collect_set(id_block())).first()[0]
         earlier = store.read(FIRST_DELIVERIES).where(
             F.col("id_block").isin(blocks) & (F.col("batch_id") < batch_id)
         )
+        # An anti join would be pushed below the aggregate, and shuffle every copy of a trade.
         unseen = (
             identified.groupBy(*_KEYS)
-            .agg(*named(earliest=f"min(struct({', '.join(_VALUES)}))"))
+            .agg(F.min(F.struct(*_VALUES)).alias("earliest"))
             .selectExpr(*_KEYS, "earliest.*")
             .join(earlier.select(*_KEYS, "batch_id"), _KEYS, "left")
             .where("batch_id IS NULL")
             .drop("batch_id")
         )
         kept = unseen.union(trades.where("trade_id IS NULL"))
-        store.write_batch(FIRST_DELIVERIES, derive(kept, id_block=ID_BLOCK), batch_id)
+        store.write_batch(FIRST_DELIVERIES, kept.withColumn("id_block", id_block()), batch_id)
 
     return each_batch(ticks, append, store.checkpoint(FIRST_DELIVERIES))

@@ -6,117 +6,55 @@ the future would close every minute, and the outcome would depend on batch bound
 """
 
 import logging
-from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tickloom.functions import derive, named
-from tickloom.functions.clock import MINUTE, floor_time
+from tickloom.execution import one_row
+from tickloom.functions.clock import MINUTE, floor_time, utc_day
 from tickloom.operators.averages import SLOW_SPAN
 from tickloom.operators.candles import candle_parts, closes, merge_parts
 from tickloom.operators.quality import valid_trades
 from tickloom.operators.signals import crossovers
 from tickloom.plans import tables
 from tickloom.session import run_together
-from tickloom.sources.store import Store, Table
+from tickloom.sources.store import Store
+from tickloom.streaming import state
 from tickloom.streaming.runner import each_batch
 
 log = logging.getLogger(__name__)
 
 GRACE_MINUTES = 2
 
-
-def _per_batch(name: str, quality: str, comment: str, columns: str) -> Table:
-    return Table(name, quality, comment, f"{columns}, batch_id bigint", ("batch_id",), (), False)
-
-
-FINAL_CANDLES = _per_batch(
+FINAL_CANDLES = state.per_batch(
     "final_candles", "silver", "Candles of on-time trades, each published once.", tables.CANDLE
 )
-LATE_TRADES = _per_batch(
+LATE_TRADES = state.per_batch(
     "late_trades",
     "silver",
     "Trades that arrived after the deadline of their minute.",
     f"{tables.TRADE}, ingest_time timestamp",
 )
-ALERTS = _per_batch(
+ALERTS = state.per_batch(
     "crossover_alerts", "gold", "Crossovers of final candles, each raised once.", tables.SIGNAL
 )
-RECENT_CLOSES = _per_batch(
+
+_OPEN_PARTS = state.per_batch(
+    "final_candles_open", "silver", "Candles that wait for their deadline.", tables.CANDLE_PART
+)
+_CLOCK = state.per_batch(
+    "final_candles_clock", "silver", "The latest arrival, in epoch milliseconds.", "clock bigint"
+)
+_RECENT_CLOSES = state.per_batch(
     "crossover_alerts_closes",
     "gold",
-    "The latest final closes of each symbol after each batch.",
+    "The latest final closes of each symbol.",
     "symbol string, day date, minute timestamp, close double",
 )
 
 
-@dataclass(frozen=True)
-class Closing:
-    """What one batch closed: the candles now due, and the trades that missed their candle."""
-
-    candles: DataFrame
-    late_trades: DataFrame
-    late_count: int
-    is_new: str
-
-
-def close_minutes(
-    store: Store, owner: Table, ticks: DataFrame, batch_id: int, grace_minutes: int
-) -> Closing:
-    """Advance the clock and the open candles that the stream into `owner` keeps per batch.
-
-    A batch reads only the state of the batch before it, so repeating it gives the same result.
-    """
-    opened = _per_batch(
-        f"{owner.name}_open", owner.quality, "Candles open during each batch.", tables.CANDLE_PART
-    )
-    clocks = _per_batch(
-        f"{owner.name}_clock",
-        owner.quality,
-        "The arrival clock after each batch, and the late trades in it.",
-        "clock bigint, late_count bigint",
-    )
-
-    def deadline(time: str) -> str:
-        return f"unix_millis({floor_time(time, MINUTE)}) + {(1 + grace_minutes) * MINUTE}"
-
-    before = store.read_batch(clocks, batch_id - 1).first()["clock"] if batch_id else 0
-    was_open = f"{deadline('minute')} > {before}"
-    arrival = f"greatest(unix_millis(ingest_time), {before})"
-    is_late = f"{arrival} >= {deadline('trade_ts')}"
-    trades = valid_trades(ticks)
-    parts = candle_parts(trades.where(f"NOT {is_late}")).unionByName(
-        store.read_batch(opened, batch_id - 1).where(was_open)
-    )
-
-    def advance_clock():
-        figures = named(clock=f"nvl(max({arrival}), {before})", late_count=f"count_if({is_late})")
-        store.write_batch(clocks, trades.agg(*figures), batch_id)
-        return store.read_batch(clocks, batch_id).first()
-
-    (now, late_count), _ = run_together(
-        store.spark, advance_clock, lambda: store.write_batch(opened, parts, batch_id)
-    )
-    due = store.read_batch(opened, batch_id).where(f"{deadline('minute')} <= {now}")
-    return Closing(merge_parts(due), trades.where(is_late), late_count, is_new=was_open)
-
-
-def publish_candles(
-    store: Store, ticks: DataFrame, batch_id: int, grace_minutes: int = GRACE_MINUTES
-) -> int:
-    """Append one batch's final candles and late trades; return the number of late trades."""
-    closing = close_minutes(store, FINAL_CANDLES, ticks, batch_id, grace_minutes)
-    run_together(
-        store.spark,
-        lambda: store.write_batch(FINAL_CANDLES, closing.candles, batch_id),
-        lambda: store.write_batch(LATE_TRADES, closing.late_trades, batch_id),
-    )
-    log.info("batch %d set %d late trades aside", batch_id, closing.late_count)
-    return closing.late_count
-
-
 def final_candles(
     store: Store, ticks: DataFrame, grace_minutes: int = GRACE_MINUTES
 ) -> DataStreamWriter:
@@ -128,16 +66,50 @@ def final_candles(
 def crossover_alerts(
     store: Store, ticks: DataFrame, grace_minutes: int = GRACE_MINUTES
 ) -> DataStreamWriter:
-    """Append an alert for each final candle at which the moving averages cross."""
+    """`final_candles`, with an alert for each candle at which the moving averages cross."""
+    newest_first = Window.partitionBy("symbol").orderBy(F.desc("minute"))
 
     def raise_alerts(batch: DataFrame, batch_id: int) -> None:
-        closing = close_minutes(store, ALERTS, batch, batch_id, grace_minutes)
-        series = closes(closing.candles).unionByName(store.read_batch(RECENT_CLOSES, batch_id - 1))
-        aged = derive(series, age="row_number() OVER (PARTITION BY symbol ORDER BY minute DESC)")
+        publish_candles(store, batch, batch_id, grace_minutes)
+        published = store.read_batch(FINAL_CANDLES, batch_id).withColumn("day", utc_day("minute"))
+        series = closes(published).unionByName(state.load(store, _RECENT_CLOSES, batch_id))
+        # Minutes close in order, so the batch's candles are all newer than the carried ones.
+        is_new = F.col("minute") >= published.agg(F.min("minute")).scalar()
+        recent = series.withColumn("age", F.row_number().over(newest_first))
+        recent = recent.where(F.col("age") <= SLOW_SPAN)
         run_together(
             store.spark,
-            lambda: store.write_batch(ALERTS, crossovers(series).where(closing.is_new), batch_id),
-            lambda: store.write_batch(RECENT_CLOSES, aged.where(f"age <= {SLOW_SPAN}"), batch_id),
+            lambda: store.write_batch(ALERTS, crossovers(series).where(is_new), batch_id),
+            lambda: state.save(store, _RECENT_CLOSES, recent, batch_id),
         )
 
-    return each_batch(ticks, raise_alerts, store.checkpoint(ALERTS))
+    return each_batch(ticks, raise_alerts, store.checkpoint(FINAL_CANDLES))
+
+
+def publish_candles(
+    store: Store, ticks: DataFrame, batch_id: int, grace_minutes: int = GRACE_MINUTES
+) -> int:
+    """Append one batch's final candles and late trades; return the number of late trades."""
+    before = state.load(store, _CLOCK, batch_id).first()["clock"] if batch_id else 0
+    # A tick that is delivered out of order cannot reopen a minute that has been published.
+    arrival = F.greatest(F.unix_millis("ingest_time"), F.lit(before))
+    deadline = F.unix_millis("minute") + (1 + grace_minutes) * MINUTE
+    is_late = arrival >= deadline
+    trades = valid_trades(ticks).withColumn("minute", floor_time("trade_ts", MINUTE))
+
+    seen = Observation()
+    observed = trades.observe(seen, F.max(arrival).alias("now"), F.count_if(is_late).alias("late"))
+    store.write_batch(LATE_TRADES, observed.where(is_late), batch_id)
+    now, late_count = seen.get["now"] or before, seen.get["late"]
+
+    parts = candle_parts(trades.where(~is_late))
+    parts = parts.unionByName(state.load(store, _OPEN_PARTS, batch_id))
+    due, still_open = merge_parts(parts.where(deadline <= now)), parts.where(deadline > now)
+    run_together(
+        store.spark,
+        lambda: store.write_batch(FINAL_CANDLES, due, batch_id),
+        lambda: state.save(store, _OPEN_PARTS, still_open, batch_id),
+        lambda: state.save(store, _CLOCK, one_row(store.spark, clock=now), batch_id),
+    )
+    log.info("batch %d set %d late trades aside", batch_id, late_count)
+    return late_count

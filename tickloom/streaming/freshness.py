@@ -4,26 +4,27 @@ import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tickloom.functions import derive, named
-from tickloom.functions.clock import MINUTE, SECOND
+from tickloom.functions.clock import MINUTE, SECOND, millis_between
 from tickloom.operators.quality import HAS_TIME, TICK_RULES, all_of
 from tickloom.plans.tables import CANDLE_PARTS, CANDLES
 from tickloom.sources.store import Store, Table
 from tickloom.streaming.final import FINAL_CANDLES, publish_candles
 from tickloom.streaming.live import revise_candles
 from tickloom.streaming.runner import each_batch
+from tickloom.streaming.state import per_batch
 
 
 def logged_live_candles(store: Store, ticks: DataFrame) -> DataStreamWriter:
     """`live.live_candles`, with a log row per batch. It drops no trade as late."""
-    return _logged(store, ticks, revise_candles, CANDLES, store.checkpoint(CANDLE_PARTS))
+    return _logged(store, ticks, revise_candles, CANDLES, additions=CANDLE_PARTS)
 
 
 def logged_final_candles(store: Store, ticks: DataFrame) -> DataStreamWriter:
     """`final.final_candles`, with a log row per batch."""
-    return _logged(store, ticks, publish_candles, FINAL_CANDLES, store.checkpoint(FINAL_CANDLES))
+    return _logged(store, ticks, publish_candles, FINAL_CANDLES, additions=FINAL_CANDLES)
 
 
 def freshness_log(store: Store) -> DataFrame:
@@ -36,15 +37,13 @@ def freshness_log(store: Store) -> DataFrame:
 
 
 def _log_of(table: Table) -> Table:
-    return Table(
+    return per_batch(
         f"{table.name}_freshness",
         table.quality,
         f"What each batch brought to {table.name}, and how far the table lagged afterwards.",
-        "table_name string, batch_id bigint, rows_in bigint, invalid_rows bigint, "
-        "late_rows bigint, arrived_through timestamp, newest_minute timestamp, "
-        "lag_seconds double, batch_seconds double",
-        partition_by=("batch_id",),
-        rebalance=False,
+        "table_name string, rows_in bigint, invalid_rows bigint, late_rows bigint, "
+        "arrived_through timestamp, newest_minute timestamp, lag_seconds double, "
+        "batch_seconds double",
     )
 
 
@@ -53,33 +52,40 @@ def _logged(
     ticks: DataFrame,
     handle: Callable[[Store, DataFrame, int], int | None],
     table: Table,
-    checkpoint: str,
+    additions: Table,
 ) -> DataStreamWriter:
+    """Log the stream into `table`, whose `handle` leaves each batch's minutes in `additions`."""
+    log_table = _log_of(table)
+
     def handle_and_log(batch: DataFrame, batch_id: int) -> None:
         started = time.monotonic()
         late_rows = handle(store, batch, batch_id) or 0
         seconds = time.monotonic() - started
-        rows_in, invalid_rows, arrived = batch.selectExpr(
-            "count(*)",
-            f"count_if({all_of(TICK_RULES).failed} OR {HAS_TIME.failed})",
-            "nvl(string(max(unix_millis(ingest_time))), 'NULL')",
+        rows_in, invalid_rows, last_arrival = batch.agg(
+            F.count("*"),
+            F.count_if(all_of(TICK_RULES).failed | HAS_TIME.failed),
+            F.max(F.unix_millis("ingest_time")),
         ).first()
-        newest = (
-            store.read(table)
-            .where(f"minute <= timestamp_millis({arrived})")
-            .agg(*named(newest_minute="max(minute)"))
-        )
-        behind = f"({arrived} - unix_millis(newest_minute) - {MINUTE}) / {SECOND}"
-        entry = derive(
-            newest,
-            table_name=f"'{table.name}'",
-            rows_in=f"{rows_in}L",
-            invalid_rows=f"{invalid_rows}L",
-            late_rows=f"{late_rows}L",
-            arrived_through=f"timestamp_millis({arrived})",
-            lag_seconds=f"if({behind} < 0, 0D, {behind})",
-            batch_seconds=f"{seconds}D",
+
+        arrived = F.timestamp_millis(F.lit(last_arrival))
+        minutes = store.read_batch(additions, batch_id).select("minute")
+        newest_before = store.read_batch(log_table, batch_id - 1).select("newest_minute")
+        behind = (millis_between("newest_minute", arrived) - MINUTE) / SECOND
+        entry = (
+            newest_before.union(minutes.where(F.col("minute") <= arrived))
+            .agg(F.max("newest_minute").alias("newest_minute"))
+            .withColumns(
+                {
+                    "table_name": F.lit(table.name),
+                    "rows_in": F.lit(rows_in),
+                    "invalid_rows": F.lit(invalid_rows),
+                    "late_rows": F.lit(late_rows),
+                    "arrived_through": arrived,
+                    "lag_seconds": F.when(behind < 0, 0.0).otherwise(behind),
+                    "batch_seconds": F.lit(seconds),
+                }
+            )
         )
-        store.write_batch(_log_of(table), entry, batch_id)
+        store.write_batch(log_table, entry, batch_id)
 
-    return each_batch(ticks, handle_and_log, checkpoint)
+    return each_batch(ticks, handle_and_log, store.checkpoint(additions))

@@ -7,20 +7,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tickloom.execution import cached
-from tickloom.functions import derive, named
-from tickloom.functions.clock import on_days, utc_day
-from tickloom.operators.candles import SUMMARISE_TRADES, candle_parts
+from tickloom.functions.clock import MINUTE, floor_time, on_days, shifted, utc_day
+from tickloom.operators.candles import part_of_trades
 from tickloom.operators.quality import hourly_failures, valid_trades
 from tickloom.plans import gold
 from tickloom.plans.tables import CANDLE_PARTS
 from tickloom.sources.store import Store, Table
 from tickloom.streaming.runner import each_batch
 
-WINDOW_PARTS = Table(
-    "sliding_vwap_parts",
+MINUTE_TOTALS = Table(
+    "sliding_vwap_minutes",
     "gold",
-    "What each batch of trades adds to the sliding windows.",
-    "symbol string, window_start timestamp, notional double, volume double, trade_count bigint, "
+    "The totals of each batch per minute, under each day whose windows cover that minute.",
+    "symbol string, minute timestamp, notional double, volume double, trade_count bigint, "
     "day date, batch_id bigint",
     partition_by=("day", "batch_id"),
 )
@@ -67,51 +66,61 @@ def sliding_vwap(store: Store, ticks: DataFrame, minutes: int = 5) -> DataStream
 
     Trades are summed per minute before they are copied into their overlapping windows.
     """
-    totals = named(notional="sum(notional)", volume="sum(volume)", trade_count="sum(trade_count)")
+    totals = [F.sum(name).alias(name) for name in ("notional", "volume", "trade_count")]
+    earliest_start = shifted("minute", (1 - minutes) * MINUTE)
+    covering_days = F.sequence(utc_day(earliest_start), utc_day("minute"))
 
     def revise(batch: DataFrame, batch_id: int) -> None:
-        parts = (
-            candle_parts(valid_trades(batch))
-            .groupBy("symbol", F.window("minute", f"{minutes} minutes", "1 minute"))
+        additions = (
+            valid_trades(batch)
+            .withColumns({"volume": F.col("quantity"), "trade_count": F.lit(1)})
+            .groupBy("symbol", floor_time("trade_ts", MINUTE).alias("minute"))
             .agg(*totals)
+            .withColumn("day", F.explode(covering_days))
         )
-        parts = derive(parts, window_start="window.start", day=utc_day("window.start"))
-        store.write_batch(WINDOW_PARTS, parts, batch_id)
-        days = store.batch_days(WINDOW_PARTS, batch_id)
-        parts = store.read(WINDOW_PARTS).where(on_days(days))
-        windows = parts.groupBy("symbol", "day", "window_start").agg(*totals)
-        store.replace_partitions(
-            SLIDING_VWAP, derive(windows, vwap="notional / volume"), "day", days
+        store.write_batch(MINUTE_TOTALS, additions, batch_id)
+        days = store.days(MINUTE_TOTALS, batch_id)
+        windows = (
+            store.read(MINUTE_TOTALS)
+            .where(on_days(days))
+            .repartition("symbol", "day")
+            .withColumn("back", F.explode(F.sequence(F.lit(0), F.lit(minutes - 1))))
+            .withColumn("window_start", shifted("minute", F.col("back") * -MINUTE))
+            .where(utc_day("window_start") == F.col("day"))
+            .groupBy("symbol", "day", "window_start")
+            .agg(*totals)
+            .withColumn("vwap", F.expr("notional / volume"))
         )
+        store.replace_partitions(SLIDING_VWAP, windows, "day", days)
 
-    return each_batch(ticks, revise, store.checkpoint(WINDOW_PARTS))
+    return each_batch(ticks, revise, store.checkpoint(MINUTE_TOTALS))
 
 
 def ticker(store: Store, ticks: DataFrame) -> DataStreamWriter:
     """Keep one tile per symbol: its last trade by trade time and the figures of that day."""
-    days = (
+    tiles = (
         valid_trades(ticks)
-        .groupBy("symbol", *named(day=utc_day("trade_ts")))
-        .agg(*named(**SUMMARISE_TRADES))
-    )
-    tiles = derive(
-        days,
-        last_ts="last.trade_ts",
-        last_price="last.price",
-        day_open="first.price",
-        day_high="high",
-        day_low="low",
-        day_volume="volume",
-        vwap="notional / volume",
-        day_trade_count="trade_count",
-        shard=f"pmod(xxhash64(symbol), {_TICKER_SHARDS})",
+        .groupBy("symbol", utc_day("trade_ts").alias("day"))
+        .agg(*part_of_trades())
+        .selectExpr(
+            "symbol",
+            "last.trade_ts AS last_ts",
+            "last.price AS last_price",
+            "first.price AS day_open",
+            "high AS day_high",
+            "low AS day_low",
+            "volume AS day_volume",
+            "notional / volume AS vwap",
+            "trade_count AS day_trade_count",
+        )
+        .withColumn("shard", F.pmod(F.xxhash64("symbol"), _TICKER_SHARDS))
     )
     return upsert_changes(store, TICKER, tiles, ["symbol"], ["last_ts", "day_trade_count"])
 
 
 def quality_monitor(store: Store, ticks: DataFrame) -> DataStreamWriter:
     """Keep the expectations' failure counts per hour of arrival."""
-    hours = derive(hourly_failures(ticks), month=f"trunc({utc_day('ingest_hour')}, 'month')")
+    hours = hourly_failures(ticks).withColumn("month", F.trunc(utc_day("ingest_hour"), "month"))
     return upsert_changes(store, HOURLY_QUALITY, hours, ["ingest_hour"], ["row_count"])
 
 

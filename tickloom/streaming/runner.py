@@ -1,34 +1,15 @@
 """Running streams to completion, and replaying stored ticks through them."""
 
 from collections.abc import Callable
-from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.streaming.listener import StreamingQueryProgress
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickloom.execution import scratch_path
-from tickloom.functions import derive
-from tickloom.session import settings
 from tickloom.sources import folders
 
 
-def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
-    """Settings for folders of tiny files.
-
-    By default Spark starts a task per file to list them, and packs only 32 into a reading task.
-    """
-    return settings(
-        spark,
-        {
-            "spark.sql.sources.parallelPartitionDiscovery.parallelism": (
-                spark.sparkContext.defaultParallelism
-            ),
-            "spark.sql.files.openCostInBytes": 16 << 10,
-        },
-    )
-
-
 def each_batch(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str
 ) -> DataStreamWriter:
@@ -36,19 +17,21 @@ def each_batch(
     return stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
 
 
-def drain(spark: SparkSession, *streams: DataStreamWriter) -> list[StreamingQueryProgress]:
-    """Run streams side by side until each has processed all input that is there now."""
+def drain(*streams: DataStreamWriter) -> list[StreamingQuery]:
+    """Run streams side by side until each has processed all input that is there now.
+
+    The stopped queries are returned for their progress reports.
+    """
     queries = []
-    with many_small_files(spark):
-        try:
-            for stream in streams:
-                queries.append(stream.trigger(availableNow=True).start())
-            for query in queries:
-                query.awaitTermination()
-        finally:
-            for query in queries:
-                query.stop()
-    return [progress for query in queries for progress in query.recentProgress]
+    try:
+        for stream in streams:
+            queries.append(stream.trigger(availableNow=True).start())
+        for query in queries:
+            query.awaitTermination()
+    finally:
+        for query in queries:
+            query.stop()
+    return queries
 
 
 def replay(
@@ -69,12 +52,13 @@ def replay(
     for delivery in range(deliveries):
         if folders.exists(spark, f"{staged}/delivery={delivery}"):
             folders.reveal(spark, f"{staged}/delivery={delivery}", f"{inbox}/{delivery}")
-            drain(spark, *writers)
+            drain(*writers)
 
 
 def with_delivery(ticks: DataFrame, deliveries: int) -> DataFrame:
     """Add `delivery`, from 0 to `deliveries - 1`, by quantiles of `ingest_time`."""
-    shares = ", ".join(f"{number / deliveries}D" for number in range(1, deliveries + 1))
-    arrival = "unix_micros(ingest_time)"
-    cuts = ticks.selectExpr(f"percentile_approx({arrival}, array({shares}), 100)").first()[0] or []
-    return derive(ticks, delivery=" + ".join(["0", *(f"int({arrival} > {c})" for c in cuts[:-1])]))
+    arrival = F.unix_micros("ingest_time")
+    shares = [number / deliveries for number in range(1, deliveries + 1)]
+    ends = ticks.agg(F.percentile_approx(arrival, shares, 100)).first()[0] or []
+    ended_before = ((arrival > end).cast("int") for end in ends[:-1])
+    return ticks.withColumn("delivery", sum(ended_before, F.lit(0)))
