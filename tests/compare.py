@@ -1,5 +1,7 @@
 """Comparing Spark results with each other and with DuckDB."""
 
+from collections import namedtuple
+from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
@@ -16,6 +18,19 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def records(rows: DataFrame) -> list[tuple]:
+    """A result as named tuples, with timestamps in epoch milliseconds."""
+    record = namedtuple("Record", rows.columns, rename=True)
+    return [record(*row.values()) for row in _in_milliseconds(rows.toArrow()).to_pylist()]
+
+
+def assert_rows(actual: DataFrame, expected: Iterable[Sequence], ordered: bool = False) -> None:
+    """`assert_same_rows` for expected rows that are given as tuples like those of `records`."""
+    found = _in_milliseconds(actual.toArrow())
+    wanted = [dict(zip(found.column_names, row, strict=True)) for row in expected]
+    assert_same_rows(found, pa.Table.from_pylist(wanted, found.schema), ordered)
+
+
 def assert_same_rows(
     actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, ordered: bool = False
 ) -> None:
@@ -36,6 +51,16 @@ def assert_same_rows(
             raise AssertionError(f"{name} differs:\n{found}\n{wanted}")
 
 
+def _in_milliseconds(table: pa.Table) -> pa.Table:
+    columns = [
+        column.cast(pa.timestamp("ms")).cast(pa.int64())
+        if pa.types.is_timestamp(column.type)
+        else column
+        for column in table.columns
+    ]
+    return pa.table(columns, names=table.column_names)
+
+
 def _comparable(rows: DataFrame | pa.Table, ordered: bool) -> pa.Table:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     types = [pa.timestamp("us") if pa.types.is_timestamp(t) else t for t in table.schema.types]

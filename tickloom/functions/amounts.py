@@ -5,7 +5,7 @@ rounded or cut, it is computed so that an exact decimal half goes away from zero
 binary arithmetic gets wrong about half of the time.
 """
 
-from pyspark.sql import Column, WindowSpec
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Adding and removing 2**32 rounds a double to a multiple of 2**-20.
@@ -46,21 +46,23 @@ def rounded_total(name: str, places: int) -> Column:
     return F.round(steady_sum(name) * (1 + _SUM_ERROR), places)
 
 
-def mean_to_the_cent(name: str, window: WindowSpec) -> Column:
-    """The mean price over a window, rounded to cents with exact halves going up.
+def split_cents(price: Column) -> dict[str, Column]:
+    """A price as two integers that add up exactly: whole `cents`, and a `fraction` of a cent.
 
-    Whole cents and fractions of a cent are summed apart, both as integers. That is as exact as
-    a decimal sum, and only the rare price with a fraction pays for a conversion to decimal.
+    Only the rare price with a fraction pays for a conversion to decimal.
     """
-    price = F.col(name)
     whole = F.when(price >= 1e14, price * 100).otherwise(whole_cents(price))
     exact = price.try_cast(_DECIMAL) * 100
-    cents = F.coalesce(whole, F.floor(exact).cast("double"))
-    fraction = F.when(whole.isNull(), (exact % 1 * _PER_CENT).cast("long")).otherwise(0)
-    count = F.count(price).over(window)
-    carried = quotient(2 * F.sum(fraction).over(window), _PER_CENT)
-    halves = 2 * F.sum(cents).over(window) + carried + count
-    return (halves - halves % (2 * count)) / (2 * count) / 100
+    return {
+        "cents": F.coalesce(whole, F.floor(exact).cast("double")),
+        "fraction": F.when(whole.isNull(), (exact % 1 * _PER_CENT).cast("long")).otherwise(0),
+    }
+
+
+def rounded_mean(cents: Column, fraction: Column, count: Column) -> Column:
+    """The mean of `count` prices, rounded to cents, from the sums of their `split_cents`."""
+    halves, divisor = 2 * cents + quotient(2 * fraction, _PER_CENT) + count, 2 * count
+    return (halves - halves % divisor) / divisor / 100
 
 
 def rounded_return_pct(first: Column, last: Column) -> Column:

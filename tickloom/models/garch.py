@@ -38,7 +38,7 @@ def fit_garch(returns: DataFrame, min_returns: int = 50, steps: int = 20) -> Dat
     days = (
         series.groupBy(*SYMBOL_DAY)
         .agg(F.sort_array(F.collect_list(F.struct("minute", excess)))["excess"].alias("excesses"))
-        .join(opening_states(series, states), SYMBOL_DAY)
+        .join(opening_states(series, states), SYMBOL_DAY, "left")
         .select(*SYMBOL_DAY, "excesses", F.array(*states).alias("opening"))
     )
     scores = days.repartition(returns.sparkSession.sparkContext.defaultParallelism).mapInArrow(

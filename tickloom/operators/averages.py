@@ -2,11 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.amounts import mean_to_the_cent
-from tickloom.operators.series import SYMBOL_DAY, across_days, own_rows, trailing, with_earlier_rows
+from tickloom.functions.amounts import rounded_mean, split_cents
+from tickloom.operators.series import (
+    SYMBOL_DAY,
+    across_days,
+    own_rows,
+    rows_in_span,
+    with_earlier_rows,
+    with_trailing_sums,
+)
 
 FAST_SPAN = 7
 SLOW_SPAN = 25
@@ -19,9 +26,14 @@ def moving_averages(candles: DataFrame, spans: Sequence[int] = (FAST_SPAN, SLOW_
     as there are.
     """
     series = candles.selectExpr("symbol", "day", "minute", "close", "volume", "high - low AS range")
-    means = {f"ma_{span}": mean_to_the_cent("close", trailing(span)) for span in spans}
+    rows = with_earlier_rows(series, max(spans) - 1).withColumns(split_cents(F.col("close")))
+
+    def mean(span: int) -> Column:
+        return rounded_mean(F.col(f"cents_{span}"), F.col(f"fraction_{span}"), rows_in_span(span))
+
+    means = {f"ma_{span}": mean(span) for span in spans}
     return (
-        with_earlier_rows(series, max(spans) - 1)
+        with_trailing_sums(rows, ["cents", "fraction"], spans)
         .withColumns(means)
         .transform(own_rows)
         .select("symbol", "minute", "close", *means, "volume", "range", "day")

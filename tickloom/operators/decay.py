@@ -45,10 +45,14 @@ def with_decaying(series: DataFrame, states: Mapping[str, Decay]) -> DataFrame:
     def after_row(opening: Column, state: Decay) -> Column:
         weight = F.pow(state.factor, "step")
         inflows = F.sum(state.inflow / weight).over(so_far(in_day()))
-        return weight * (state.factor * opening + inflows)
+        # Written as a change, a first step that is in balance leaves the state exactly as it was.
+        first_step = opening + (state.inflow - (1 - state.factor) * opening)
+        later_steps = weight * (state.factor * opening + inflows)
+        return F.when(F.col("step") == 0, first_step).otherwise(later_steps)
 
+    # An inner join would add a filter to one side only, and the two could not share a shuffle.
     return (
-        series.join(opening_states(series, states), SYMBOL_DAY)
+        series.join(opening_states(series, states), SYMBOL_DAY, "left")
         .withColumn("step", position() - 1)
         .withColumns({name: after_row(F.col(name), state) for name, state in states.items()})
         .drop("step")

@@ -43,9 +43,9 @@ def macd(candles: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) ->
     if len({fast, slow, signal}) < 3:
         raise ValueError("the three spans must differ")
     close = F.col("close")
+    factors = {f"ema_{span}": (span - 1) / (span + 1) for span in (fast, slow, signal)}
     averages = {
-        f"ema_{span}": Decay((span - 1) / (span + 1), close * 2 / (span + 1), initial=close)
-        for span in (fast, slow, signal)
+        name: Decay(factor, (1 - factor) * close, initial=close) for name, factor in factors.items()
     }
 
     def ema(span: int) -> Column:

@@ -4,6 +4,9 @@ A series has at most one row per `symbol` and `minute`, and the minute's UTC `da
 per symbol and day, so over at most 1,440 rows plus the few that are borrowed from before.
 """
 
+import math
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -83,6 +86,33 @@ def with_earlier_minutes(series: DataFrame, minutes: int) -> DataFrame:
     )
 
 
+def with_trailing_sums(rows: DataFrame, names: Collection[str], spans: Collection[int]) -> DataFrame:
+    """Add `position`, and `<name>_<span>`: a column's sum over a row and the `span - 1` before.
+
+    Spark adds up a sliding frame anew for every row. Here only short frames are added up, and
+    long ones are put together from those, which takes about the square root of the steps.
+    """
+    stride, window = math.isqrt(max(spans)), in_day()
+
+    def total(name: str, span: int) -> Column:
+        in_strides = span - span % stride
+        terms = [(f"{name}_stride", back) for back in range(0, in_strides, stride)]
+        terms += [(name, back) for back in range(in_strides, span)]
+        return sum(F.lag(column, back, 0).over(window) for column, back in terms)
+
+    strides = {f"{name}_stride": F.sum(name).over(trailing(stride)) for name in names}
+    return (
+        rows.withColumns({"position": position(), **strides})
+        .withColumns({f"{name}_{span}": total(name, span) for name in names for span in spans})
+        .drop(*strides)
+    )
+
+
+def rows_in_span(span: int) -> Column:
+    """How many rows a sum of `with_trailing_sums` covers: fewer than `span` at first."""
+    return F.least("position", F.lit(span))
+
+
 def own_rows(rows: DataFrame) -> DataFrame:
     """Drop the borrowed rows once the windows have been computed."""
     return rows.where("NOT borrowed").drop("borrowed")

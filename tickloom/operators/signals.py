@@ -10,7 +10,13 @@ from tickloom.execution import materialize
 from tickloom.operators.averages import FAST_SPAN, SLOW_SPAN
 from tickloom.operators.candles import closes
 from tickloom.operators.ordering import running
-from tickloom.operators.series import own_rows, position, previous, trailing, with_earlier_rows
+from tickloom.operators.series import (
+    own_rows,
+    previous,
+    rows_in_span,
+    with_earlier_rows,
+    with_trailing_sums,
+)
 
 # Means closer than this share of the close are equal, so a flat price raises no signal.
 _NOISE = 1e-10
@@ -98,9 +104,8 @@ def span_sweep(
 
 def _with_means(candles: DataFrame, spans: Collection[int]) -> DataFrame:
     """Closes with unrounded means, which are also right on the last borrowed row of a day."""
-    means = {f"ma_{span}": F.avg("close").over(trailing(span)) for span in spans}
-    rows = with_earlier_rows(closes(candles), max(spans))
-    return rows.withColumns({"position": position(), **means})
+    rows = with_trailing_sums(with_earlier_rows(closes(candles), max(spans)), ["close"], spans)
+    return rows.withColumns({f"ma_{n}": F.col(f"close_{n}") / rows_in_span(n) for n in spans})
 
 
 def _trend(fast: int, slow: int) -> Column:

@@ -43,8 +43,7 @@ def rebuild_days(store: Store, trades: DataFrame, days: Collection[date]) -> Non
     store.replace_partitions(CANDLE_PARTS, parts, "day", days)
     _merge_candles(store, days)
     # Any symbol may have lost candles on those days, which moves its later averages too.
-    traded = store.read(CANDLES).where(on_days(days)).select("symbol")
-    symbols = store.read(DAILY_SUMMARY).select("symbol").union(traded).distinct()
+    symbols = _candle_counts(store, days).select("symbol").distinct()
     every_day = F.explode(F.array(*map(date_literal, days)))
     _refresh_gold(store, days, changed=symbols.withColumn("day", every_day))
 
@@ -71,23 +70,20 @@ def _refresh_gold(store: Store, days: Collection[date], changed: DataFrame) -> N
     if not days:
         return
     summary = daily_summary(store.read(CANDLES).where(on_days(days)))
-    all_days = store.read(DAILY_SUMMARY).where(~on_days(days)).unionByName(summary)
     run_together(
         store.spark,
         lambda: store.replace_partitions(DAILY_SUMMARY, summary, "day", days),
-        lambda: _refresh_averages(store, days, changed, all_days),
+        lambda: _refresh_averages(store, days, changed),
     )
 
 
-def _refresh_averages(
-    store: Store, days: Collection[date], changed: DataFrame, candle_counts: DataFrame
-) -> None:
+def _refresh_averages(store: Store, days: Collection[date], changed: DataFrame) -> None:
     """Recompute the averages of the changed symbol-days and of the candles that follow them."""
     candles = store.read(CANDLES)
     if store.days(CANDLES).issubset(days):
         store.replace_partitions(MOVING_AVERAGES, moving_averages(candles), "day", days)
         return
-    affected = materialize(affected_days(candle_counts, changed))
+    affected = materialize(affected_days(_candle_counts(store, days), changed))
     read_days, stale_days = affected.selectExpr(
         "collect_set(day)", "collect_set(day) FILTER (WHERE stale)"
     ).first()
@@ -97,3 +93,9 @@ def _refresh_averages(
     stored = store.read(MOVING_AVERAGES).where(on_days(stale_days))
     kept = stored.join(stale, SYMBOL_DAY, "left_anti")
     store.replace_partitions(MOVING_AVERAGES, fresh.unionByName(kept), "day", stale_days)
+
+
+def _candle_counts(store: Store, days: Collection[date]) -> DataFrame:
+    """The candles per symbol-day: counted on the changed `days`, from the summary on all others."""
+    known = store.read(DAILY_SUMMARY).where(~on_days(days)).select(*SYMBOL_DAY, "candle_count")
+    return known.union(store.read(CANDLES).where(on_days(days)).groupBy(*SYMBOL_DAY).count())

@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.execution import scratch_path
+from tickloom.operators.parsing import parse_ticks
+from tickloom.operators.quality import accepted
 from tickloom.plans import exports
 from tickloom.queries import inputs
 from tickloom.queries.sql import TRADES
+from tickloom.sources.landing import read_lines
 
 
 def trades_time_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,3 +43,17 @@ SELECT symbol, trade_id,
                    'q', quantity_text, 'T', trade_time, 'm', is_buyer_maker, 'M', true)::VARCHAR
            AS wire_line
 FROM trades"""
+
+
+def wire_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trades that a consumer of the wire export gets, after rounding and the expectations."""
+    folder = scratch_path(spark, "wire")
+    exports.write_wire_lines(inputs.trades(spark, data_dir), folder)
+    trades = accepted(parse_ticks(read_lines(spark, folder).select("raw_line")))
+    return trades.select("symbol", "trade_id", "price", "quantity", "trade_ts", "is_buyer_maker")
+
+
+ROUNDED_TRADES_SQL = f"""
+SELECT symbol, trade_id, price_text::DOUBLE AS price, quantity_text::DOUBLE AS quantity,
+       epoch_ms(trade_time) AS trade_ts, is_buyer_maker
+FROM ({WIRE_LINES_SQL}) WHERE price > 0 AND quantity > 0"""

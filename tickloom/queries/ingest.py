@@ -10,6 +10,7 @@ from tickloom.operators import drift, landing_checks
 from tickloom.plans import bronze, recovery, tables
 from tickloom.queries import inputs
 from tickloom.queries.sql import NOT_BLANK, parsed
+from tickloom.sources import landing
 from tickloom.sources.archive import archived_name
 from tickloom.sources.datasets import LANDING_FILES, LANDING_LINES
 from tickloom.sources.store import Store
@@ -61,8 +62,8 @@ def paced_backlog_ingest(spark: SparkSession, data_dir: str, batches: int = 4) -
     """Ingest a backlog in about `batches` bounded steps, and tell which one took each file."""
     store = Store.scratch(spark)
     files = LANDING_LINES.read(spark, data_dir).select("file_name").distinct().count()
-    landing = inputs.landing_folder(spark, data_dir, split_large=False)
-    bronze.ingest_paced(store, landing, files_per_batch=max(1, math.ceil(files / batches)))
+    folder = inputs.landing_folder(spark, data_dir, split_large=False)
+    bronze.ingest_paced(store, folder, files_per_batch=max(1, math.ceil(files / batches)))
     return (
         store.read(tables.BRONZE_PACED)
         .groupBy("_ingest_file", F.col("batch_id").alias("batch_no"))
@@ -135,6 +136,20 @@ WHERE field_name NOT IN ('e', 'E', 's', 't', 'p', 'q', 'T', 'm', 'M', 'symbol',
                          'price', 'quantity', 'trade_time', 'is_buyer_maker', 'ingest_time')"""
 
 
+def landing_folder_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the files in the landing folder with their sizes, to verify an upload."""
+    with landing.many_small_files(spark):
+        files = landing.list_files(spark, inputs.landing_folder(spark, data_dir))
+    return files.groupBy(archived_name("path").alias("file_name")).agg(
+        F.sum("size_bytes").alias("size_bytes")
+    )
+
+
+FILE_SIZES_SQL = """
+SELECT file_name, sum(strlen(raw_line) + 1)::BIGINT AS size_bytes
+FROM landing_lines GROUP BY file_name"""
+
+
 def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the folder's listing with what was read, with running tick counts."""
     listing, lines = LANDING_FILES.read(spark, data_dir), LANDING_LINES.read(spark, data_dir)

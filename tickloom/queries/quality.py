@@ -73,6 +73,21 @@ SELECT symbol, day, count(*) FILTER (delay < 0) AS early,
 FROM (SELECT *, epoch_us(ingest_time) // 1000 - trade_time AS delay FROM trades) GROUP BY ALL"""
 
 
+def grace_period_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per day the trades and candles that each of several grace periods would miss."""
+    return tick_checks.grace_tradeoff(inputs.trades(spark, data_dir))
+
+
+MISSED_PER_GRACE_SQL = f"""
+WITH {TRADES}, judged AS (
+    SELECT *, epoch_us(ingest_time) >= epoch_us(minute + to_minutes(1 + grace_minutes)) AS missed
+    FROM (SELECT *, unnest([0, 1, 2, 5, 15, 60, 1440]) AS grace_minutes FROM trades))
+SELECT day, grace_minutes, count(*) AS trade_count, count(*) FILTER (missed) AS missed_trades,
+       count(DISTINCT (symbol, minute)) AS candle_count,
+       count(DISTINCT (symbol, minute)) FILTER (missed) AS incomplete_candles
+FROM judged GROUP BY ALL"""
+
+
 def trade_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ranges of trade ids that each symbol lacks, so they can be fetched again."""
     return tick_checks.missing_ids(REPLAY_TICKS.read(spark, data_dir))

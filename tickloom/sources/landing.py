@@ -56,9 +56,10 @@ def read_lines(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def list_files(spark: SparkSession, landing: str) -> DataFrame:
-    """Name, size and modification time of every non-empty landed file, without reading any."""
+    """Path, name, size and landing time of every non-empty file, without reading any."""
     files = spark.read.format("binaryFile").load(landing, recursiveFileLookup=True)
     return files.select(
+        F.col("_metadata.file_path").alias("path"),
         file_name("_metadata.file_path").alias("file_name"),
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").alias("modified_at"),

@@ -1,6 +1,7 @@
 """Parquet tables in one catalog schema, written so that every write can safely be repeated."""
 
 import re
+import threading
 import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
@@ -63,6 +64,7 @@ class Store:
         self.schema = schema
         self.root = (root or self._described(f"SCHEMA {schema}", "Location")).rstrip("/")
         self._registered: set[str] = set()
+        self._registering = threading.Lock()
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Store":
@@ -73,6 +75,12 @@ class Store:
         """The name under which SQL finds a table."""
         return f"{self.schema}.{table.name}"
 
+    def open(self, table: Table) -> str:
+        """Make sure that this session sees a table's current files, and return its name."""
+        self._ensure(table)
+        self.spark.catalog.refreshTable(self.name(table))
+        return self.name(table)
+
     def location(self, table: Table) -> str:
         """The folder that holds a table now."""
         self._ensure(table)
@@ -84,9 +92,7 @@ class Store:
 
     def read(self, table: Table) -> DataFrame:
         """A table's current rows; none if it was never written."""
-        self._ensure(table)
-        self.spark.catalog.refreshTable(self.name(table))
-        return self.spark.table(self.name(table)).selectExpr(*table.column_names)
+        return self.spark.table(self.open(table)).selectExpr(*table.column_names)
 
     def read_batch(self, table: Table, batch_id: int) -> DataFrame:
         """The rows that `write_batch` stored under one batch id."""
@@ -186,14 +192,16 @@ class Store:
                 self._empty_partition(table, partition)
 
     def _ensure(self, table: Table) -> None:
-        if table.name in self._registered or self.spark.catalog.tableExists(self.name(table)):
-            return
-        for version in reversed(self._versions(table)):
-            folder = self._folder(table, version)
-            if folders.exists(self.spark, f"{folder}/{_PUBLISHED}"):
-                self._register(table, folder)
+        """Put a table into the catalog: its latest published folder, or else an empty one."""
+        with self._registering:
+            if table.name in self._registered or self.spark.catalog.tableExists(self.name(table)):
                 return
-        self.reset(table)
+            for version in reversed(self._versions(table)):
+                folder = self._folder(table, version)
+                if folders.exists(self.spark, f"{folder}/{_PUBLISHED}"):
+                    self._register(table, folder)
+                    return
+            self.reset(table)
 
     def _versions(self, table: Table) -> list[int]:
         names = folders.children(self.spark, f"{self.root}/{table.name}")

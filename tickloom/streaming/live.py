@@ -12,6 +12,7 @@ from tickloom.operators.candles import part_of_trades
 from tickloom.operators.quality import hourly_failures, valid_trades
 from tickloom.plans import gold
 from tickloom.plans.tables import CANDLE_PARTS
+from tickloom.session import settings
 from tickloom.sources.store import Store, Table
 from tickloom.streaming.runner import each_batch
 
@@ -130,7 +131,10 @@ def upsert_changes(
     """Upsert the rows of a streaming aggregate that each batch changes; see `Store.upsert`."""
 
     def upsert(changes: DataFrame, batch_id: int) -> None:
-        with cached(changes.selectExpr(*table.column_names)) as rows:
+        # Stateful streams turn adaptive execution off, but the table's file layout needs it.
+        adaptive = settings(changes.sparkSession, {"spark.sql.adaptive.enabled": "true"})
+        # Cached so that the state is updated once; Spark cannot cache the aggregate's own order.
+        with adaptive, cached(changes.repartition(*keys)) as rows:
             store.upsert(table, rows, keys, precedence)
 
     return each_batch(aggregates, upsert, store.checkpoint(table)).outputMode("update")
