@@ -5,12 +5,25 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
+from hypothesis import HealthCheck, Phase, settings
 from pyspark.sql import SparkSession
 
 from tests import builders
+from tickloom import execution
 from tickloom.session import build_session
 from tickloom.sources.store import Store
 
+# Every example costs a Spark job, so there are few, large ones and failures are not shrunk.
+settings.register_profile(
+    "spark",
+    max_examples=8,
+    deadline=None,
+    derandomize=True,
+    phases=[Phase.generate],
+    suppress_health_check=[HealthCheck.function_scoped_fixture, HealthCheck.too_slow],
+)
+settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -43,6 +56,12 @@ def store(spark: SparkSession) -> Store:
     return Store.scratch(spark)
 
 
+@pytest.fixture
+def as_if_large(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Make the operators choose the plans that they use for large inputs."""
+    monkeypatch.setattr(execution, "SMALL_BYTES_PER_CORE", -1)
+
+
 @pytest.fixture(scope="session")
 def market() -> list[builders.Tick]:
     """A few days of made-up ticks, odd ones included."""

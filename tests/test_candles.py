@@ -1,7 +1,7 @@
 """Candles and the indicators that run over a symbol's whole history."""
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from tests import brute_force, builders
@@ -17,7 +17,7 @@ _TIED_TICKS = st.builds(
     Tick,
     symbol=st.sampled_from(["AAA", ""]),
     trade_id=st.sampled_from([None, -(2**63), -1, 0, 1, 2**21 - 1, 2**21, 2**63 - 1]),
-    price=st.sampled_from([1e-9, 0.01, 0.015, 0.02, 671087.99, 671088.64, 1e15]),
+    price=st.sampled_from([5e-324, 1.2e-9, 0.3, 0.1 + 0.2, 67.1, 67.11, 671088.64, 1e300]),
     quantity=st.sampled_from([1e-6, 2.5]),
     trade_time=st.sampled_from([0, 1, MINUTE - 1, MINUTE, LAST_MILLISECOND]),
     is_buyer_maker=st.none(),
@@ -25,12 +25,18 @@ _TIED_TICKS = st.builds(
 )
 
 
-@settings(max_examples=8, deadline=None, derandomize=True, database=None)
-@given(st.lists(_TIED_TICKS, min_size=20), st.lists(_TIED_TICKS))
-def test_parts_of_any_two_batches_merge_into_the_plain_candles(spark, some, others):
+@given(st.lists(_TIED_TICKS, min_size=40), st.lists(_TIED_TICKS))
+def test_hashed_parts_of_any_batches_merge_into_the_plain_candles(spark, as_if_large, some, others):
     parts = candle_parts(builders.trades(spark, some))
     parts = parts.union(candle_parts(builders.trades(spark, others)))
-    assert_rows(merge_parts(parts).drop("day"), brute_force.candles(some + others))
+    found = sorted(records(merge_parts(parts).drop("day")))
+    for candle, expected in zip(found, sorted(brute_force.candles(some + others)), strict=True):
+        assert candle[:6] == expected[:6]
+        assert candle[6:] == pytest.approx(expected[6:])
+
+
+def test_the_plan_for_large_inputs_gives_the_plain_candles(spark, as_if_large, market):
+    assert_rows(builders.candles(spark, market).drop("day"), brute_force.candles(market))
 
 
 def test_volatility_is_null_for_one_candle_and_zero_for_equal_closes(spark):

@@ -144,8 +144,9 @@ def test_runs_that_crash_between_layers_are_completed_by_the_next(store, landing
     assert checked.groupBy().sum("passed").first()[0] == len(SPARSE_WEEK)
 
 
-def test_files_without_a_usable_trade_build_empty_candles(store, landing, medallion):
+def test_files_without_a_usable_trade_build_empty_tables(spark, store, landing, medallion):
     medallion.refresh()
+    assert all(spark.table(store.name(table)).isEmpty() for table in LAYERS)
     land(landing, "blank.json", [])
     medallion.refresh()
     land(landing, "timeless.json", [tick(0)._replace(trade_time=None)])

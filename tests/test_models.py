@@ -139,7 +139,8 @@ def test_regimes_are_tight_clusters_numbered_by_volatility(spark, market_dir, re
 
 def test_identical_hours_form_one_regime(spark, tmp_path):
     flat = [tick(n * MINUTE) for n in range(180)]
-    result = models.market_regime_clusters(spark, builders.write_datasets(tmp_path, replay_ticks=flat))
+    data_dir = builders.write_datasets(tmp_path, replay_ticks=flat)
+    result = models.market_regime_clusters(spark, data_dir)
     assert [row.regime for row in records(result)] == [0, 0, 0]
 
 

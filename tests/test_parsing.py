@@ -4,7 +4,7 @@ import json
 import math
 import re
 
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from tests import builders
@@ -39,11 +39,11 @@ def read_plainly(line):
         return value if isinstance(value, str) else json.dumps(value)
 
     def integer(field):
-        readable = re.fullmatch(r"[+-]?[0-9]+", text(field) or "")
+        readable = re.fullmatch(r"[+-]?\d+", text(field) or "")
         return int(text(field)) if readable and -(2**63) <= int(text(field)) < 2**63 else None
 
     def amount(field):
-        readable = re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?", text(field) or "")
+        readable = re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)?", text(field) or "")
         return float(text(field)) if readable and math.isfinite(float(text(field))) else None
 
     flag = {"true": True, "false": False}.get(text("is_buyer_maker"))
@@ -69,8 +69,9 @@ def test_every_wire_shape_gives_the_same_trade(spark):
 
 
 def test_odd_lines_read_as_in_plain_python(spark):
-    repeated_keys = ['{"p": "1", "p": "2"}', '{"p": 1, "p": null}', '{"data": {"p": 1}, "data": {}}']
-    assert_parsed_plainly(spark, builders.odd_lines() + repeated_keys)
+    repeated_keys = ['{"p": 1, "p": "2"}', '{"p": 1, "p": null}', '{"data": {"p": 1}, "data": {}}']
+    nested_symbols = ['{"s": {"base": "A"}, "symbol": "B"}', '{"symbol" : ["A"]}', '{"s": "{}"}']
+    assert_parsed_plainly(spark, builders.odd_lines() + repeated_keys + nested_symbols)
 
 
 _VALUES = st.sampled_from(
@@ -88,7 +89,6 @@ _LINES = st.builds(
 )
 
 
-@settings(max_examples=8, deadline=None, derandomize=True, database=None)
 @given(st.lists(_LINES, min_size=40, max_size=40))
 def test_random_lines_read_as_in_plain_python(spark, lines):
     assert_parsed_plainly(spark, lines)

@@ -34,12 +34,16 @@ def averages(spark, data_dir):
     return moving_averages(inputs.candles(spark, data_dir))
 
 
-def test_ticks_are_hash_aggregated_before_any_shuffle_or_sort(spark, data_dir):
+def test_many_ticks_are_hash_aggregated_before_any_shuffle_or_sort(spark, data_dir, as_if_large):
     plan = plan_of(daily_summary(inputs.candles(spark, data_dir)))
     first_stage = plan.rsplit("Exchange", 1)[1]
     assert "HashAggregate" in first_stage and "Sort" not in first_stage
     assert "PushedFilters: [IsNotNull" in first_stage and "ingest_time" not in first_stage
-    assert plan.count("Exchange") == 2
+    assert len(re.findall(r"Exchange .*\n.*Aggregate\(.*partial_", plan)) == plan.count("Exchange")
+
+
+def test_few_ticks_become_candles_in_one_shuffle(spark, data_dir):
+    assert plan_of(inputs.candles(spark, data_dir)).count("Exchange") == 1
 
 
 def test_a_line_is_parsed_once_whatever_filters_follow(spark, data_dir):
@@ -60,7 +64,7 @@ def test_a_line_is_parsed_once_whatever_filters_follow(spark, data_dir):
     ],
     ids=lambda query: query.__name__,
 )
-def test_windows_scan_the_ticks_once_and_never_hold_a_whole_history(spark, data_dir, query):
+def test_windows_scan_ticks_once_and_hold_no_whole_history(spark, data_dir, as_if_large, query):
     plan = plan_of(query(spark, data_dir))
     assert plan.count("FileScan") == 1
     assert not re.search(r"SinglePartition|Cartesian|NestedLoop|EvalPython", plan)

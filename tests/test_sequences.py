@@ -37,7 +37,7 @@ def test_borrowed_rows_reach_back_over_sparse_days(spark):
 
 
 def test_running_total_carries_over_slices(spark, many_tasks):
-    totals = ordering.running_total(spark.range(500), "total", F.col("id"), ["id"])
+    totals = ordering.running_totals(spark.range(500), {"total": F.col("id")}, ["id"])
     assert_rows(totals, enumerate(itertools.accumulate(range(500))))
 
 

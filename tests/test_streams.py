@@ -148,7 +148,8 @@ def test_recent_dedup_drops_quick_repeats_and_loses_no_trade(spark, tmp_path):
     originals = [tick(n * HOUR, trade_id=n, delay=n % 3 * DAY) for n in range(30)]
     repeats = [trade._replace(ingest_time=trade.ingest_time + MINUTE) for trade in originals]
     ticks = [*originals, *repeats, *[tick(0, trade_id=None)] * 2, INVALID]
-    result = streams.stream_recent_dedup(spark, builders.write_datasets(tmp_path, replay_ticks=ticks))
+    data_dir = builders.write_datasets(tmp_path, replay_ticks=ticks)
+    result = streams.stream_recent_dedup(spark, data_dir)
     assert Counter(row.trade_id for row in records(result)) == Counter([*range(30), None, None])
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 32 << 20
+SMALL_BYTES_PER_CORE = 16 << 20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -61,6 +62,12 @@ def broadcast_if_small(lookup: DataFrame, limit: int = BROADCAST_BYTES) -> DataF
     return F.broadcast(lookup) if size <= limit else lookup.hint("merge")
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark estimates so little data that an extra stage costs more than it could save."""
+    estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return estimate <= SMALL_BYTES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a scan with few splits, ahead of work that is costly per row."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -5,6 +5,8 @@ rounded or cut, it is computed so that an exact decimal half goes away from zero
 binary arithmetic gets wrong about half of the time.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,12 +26,6 @@ def quotient(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
-def whole_cents(price: Column) -> Column:
-    """A price in cents, as a double; null if it has a fraction of a cent."""
-    cents = F.rint(price * 100)
-    return F.when(cents / 100 == price, cents)
-
-
 def steady_sum(name: str) -> Column:
     """A sum of doubles whose rounding errors do not pile up with the number or order of rows.
 
@@ -51,7 +47,8 @@ def split_cents(price: Column) -> dict[str, Column]:
 
     Only the rare price with a fraction pays for a conversion to decimal.
     """
-    whole = F.when(price >= 1e14, price * 100).otherwise(whole_cents(price))
+    nearest = F.rint(price * 100)
+    whole = F.when((nearest / 100 == price) | (price >= 1e14), nearest)
     exact = price.try_cast(_DECIMAL) * 100
     return {
         "cents": F.coalesce(whole, F.floor(exact).cast("double")),
@@ -75,9 +72,8 @@ def rounded_return_pct(first: Column, last: Column) -> Column:
 
 def exact_product(price: Column, quantity: Column) -> Column:
     """Price times quantity as a decimal below 1e21; exact for amounts of up to eight places."""
-    left, right = price.try_cast("decimal(18, 8)"), quantity.try_cast("decimal(18, 8)")
-    fits = (left.cast("double") == price) & (right.cast("double") == quantity)
-    return F.when(fits, left * right).otherwise((price * quantity).cast("decimal(37, 16)"))
+    exact = _to_eight_places(price) * _to_eight_places(quantity)
+    return F.coalesce(exact, (price * quantity).cast("decimal(37, 16)"))
 
 
 def fixed_text(amount: Column, places: int) -> Column:
@@ -102,3 +98,13 @@ def varies(name: str) -> Column:
 def sample_deviation(name: str) -> Column:
     """The sample standard deviation: null for one value, and exactly zero for equal values."""
     return F.when(varies(name), F.stddev_samp(name)).when(F.count(name) > 1, 0.0)
+
+
+def _to_eight_places(amount: Column) -> Column:
+    """An amount as a decimal(18, 8), or null if it does not fit.
+
+    A cast from double goes through text, so it is kept for amounts too large to scale exactly.
+    """
+    units, cast = F.rint(amount * 1e8), amount.try_cast("decimal(18, 8)")
+    scaled = (units.cast("long") * F.lit(Decimal("1e-8"))).cast("decimal(18, 8)")
+    return F.when((amount < 1e7) & (units / 1e8 == amount), scaled).when(cast == amount, cast)

@@ -37,7 +37,7 @@ def parse_padded(text: ColumnOrName, schema: str) -> Column:
     On its own, Spark's parser stops after the first value it finds, and would accept a record
     that has other text glued to its end.
     """
-    return F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), f"array<{schema}>", _STRICT)
+    return F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{schema}>", _STRICT)
 
 
 def sole_value(padded: str) -> Column:
@@ -61,11 +61,12 @@ def read_flag(text: Column) -> Column:
     return F.when(text.isin("true", "false"), text == "true")
 
 
-def read_text(variant: Column) -> Column:
-    """The text of a JSON string, number or boolean; null for an object or array."""
-    text = variant.cast("string")
+def read_text(*variants: Column) -> Column:
+    """The text of the first JSON value that is not null; null if that is an object or array."""
+    value = F.coalesce(*(F.when(~F.is_variant_null(variant), variant) for variant in variants))
+    text = value.cast("string")
     looks_plain = ~F.substring(text, 1, 1).isin("{", "[")
-    return F.when(looks_plain | (F.schema_of_variant(variant) == "STRING"), text)
+    return F.when(looks_plain | (F.schema_of_variant(value) == "STRING"), text)
 
 
 def mark_strings(text: ColumnOrName) -> Column:

@@ -93,7 +93,8 @@ def _clip_bins(bins: pa.Table, deviations: float) -> pa.Table:
     while True:
         kept = weight[remaining].sum()
         mean = (weight * edge + offsets)[remaining].sum() / kept
-        scatter = (squares + (edge - mean) * (2 * offsets + weight * (edge - mean)))[remaining].sum()
+        shift = edge - mean
+        scatter = (squares + shift * (2 * offsets + weight * shift))[remaining].sum()
         radius = deviations * np.sqrt(max(scatter, 0) / kept)
         extent = lowest[remaining].min(), highest[remaining].max()
         floor, ceiling = np.clip([mean - radius - _SLACK, mean + radius + _SLACK], *extent)

@@ -66,7 +66,8 @@ def correlations(
         .where(F.col("return_count") >= min_shared)
     )
     # Centring changes no correlation, but keeps the subtractions below from losing digits.
-    centred = returns.join(centres, "symbol").withColumn("log_return", F.expr("log_return - centre"))
+    centred = returns.join(centres, "symbol")
+    centred = centred.withColumn("log_return", F.expr("log_return - centre"))
     spread_a = F.expr("squares_a - sum_a * sum_a / shared")
     spread_b = F.expr("squares_b - sum_b * sum_b / shared")
     a_varies = spread_a > _NO_VARIANCE * F.col("squares_a")

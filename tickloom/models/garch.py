@@ -41,7 +41,8 @@ def fit_garch(returns: DataFrame, min_returns: int = 50, steps: int = 20) -> Dat
         .join(opening_states(series, states), SYMBOL_DAY, "left")
         .select(*SYMBOL_DAY, "excesses", F.array(*states).alias("opening"))
     )
-    scores = days.repartition(returns.sparkSession.sparkContext.defaultParallelism).mapInArrow(
+    cores = returns.sparkSession.sparkContext.defaultParallelism
+    scores = days.repartition(cores, *SYMBOL_DAY).mapInArrow(
         partial(_score_days, steps),
         "symbol string, day date, alpha double, beta double, loss double, closing double",
     )

@@ -5,10 +5,13 @@ depend on the order in which rows are read. A *part* is a summary of some of a c
 that keeps its `first` and `last` trade whole, and can therefore be merged with other parts.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.amounts import steady_sum, whole_cents
+from tickloom.execution import is_small
+from tickloom.functions.amounts import steady_sum
 from tickloom.functions.clock import MINUTE, floor_time, offset_in, utc_day
 
 PRICES = ("open", "high", "low", "close")
@@ -16,65 +19,30 @@ MEASURES = (*PRICES, "volume", "notional", "trade_count")
 
 # With 16 bits for the millisecond of the minute, these fill the 63 bits of a positive bigint.
 _ID_BITS = 21
-_CENT_BITS = 26
+_PRICE_BITS = 26
 
 
 def minute_candles(trades: DataFrame) -> DataFrame:
     """One candle per symbol and minute with a trade; minutes without trades give no row."""
-    return merge_parts(candle_parts(trades))
+    return _as_candles(candle_parts(trades))
 
 
 def candle_parts(trades: DataFrame, *keys: str) -> DataFrame:
-    """Reduce trades to parts, nearly always one per symbol, minute and further `keys`.
-
-    Comparing structs would make Spark sort every tick. Trade order is packed into one bigint
-    instead, which keeps this a hash aggregate. What does not fit into it (the high bits of the
-    id, a price that is not in whole cents) joins the grouping key, so the order stays exact.
-    """
-    price = F.col("price")
-    cents = F.when(price < (1 << _CENT_BITS) // 100, whole_cents(price).cast("long"))
-    low_id = F.col("trade_id").bitwiseAND((1 << _ID_BITS) - 1)
-    rank = (
-        F.shiftleft(offset_in("trade_ts", MINUTE), _ID_BITS + _CENT_BITS)
-        .bitwiseOR(F.shiftleft(F.zeroifnull(low_id), _CENT_BITS))
-        .bitwiseOR(F.zeroifnull(cents))
-    )
-    ends = [
-        F.struct(
-            extreme("trade_ts").alias("trade_ts"),
-            extreme_by("trade_id", "rank").alias("trade_id"),
-            extreme_by("price", "rank").alias("price"),
-        ).alias(name)
-        for name, extreme, extreme_by in (("first", F.min, F.min_by), ("last", F.max, F.max_by))
-    ]
-    ranked = trades.where("trade_ts IS NOT NULL").withColumns(
-        {
-            "minute": floor_time("trade_ts", MINUTE),
-            "rank": rank,
-            "id_range": F.shiftright("trade_id", _ID_BITS),
-            "other_price": F.when(cents.isNull(), price),
-        }
-    )
-    return (
-        ranked.groupBy("symbol", "minute", *keys, "id_range", "other_price")
-        .agg(*ends, *_trade_totals())
-        .withColumn("day", utc_day("minute"))
-        .drop("id_range", "other_price")
-    )
+    """Reduce trades to one part per symbol, minute and further `keys`, with its `day`."""
+    trades = trades.where("trade_ts IS NOT NULL")
+    trades = trades.withColumn("minute", floor_time("trade_ts", MINUTE))
+    # Aggregates of structs sort their input, which is fastest with the time in front.
+    group = ["minute", "symbol", *keys]
+    if is_small(trades):
+        parts = trades.groupBy(*group).agg(*part_of_trades())
+    else:
+        parts = _hashed_parts(trades, group).groupBy(*group).agg(*part_of_parts())
+    return parts.withColumn("day", utc_day("minute"))
 
 
 def merge_parts(parts: DataFrame) -> DataFrame:
-    """Merge parts into candles with their `day`.
-
-    The result is partitioned by symbol and day, which later windows and roll-ups reuse.
-    """
-    return (
-        parts.repartition("symbol", "day")
-        .groupBy("symbol", "day", "minute")
-        .agg(*part_of_parts())
-        .transform(with_open_and_close)
-        .select("symbol", "minute", *MEASURES, "day")
-    )
+    """Merge parts, of any number of batches, into candles."""
+    return _as_candles(parts.groupBy("minute", "symbol", "day").agg(*part_of_parts()))
 
 
 def closes(candles: DataFrame) -> DataFrame:
@@ -88,7 +56,7 @@ def with_open_and_close(parts: DataFrame) -> DataFrame:
 
 
 def part_of_trades() -> list[Column]:
-    """Aggregates that reduce any group of trades to one part, in the one step a stream allows."""
+    """Aggregates that reduce any group of trades to one part."""
     trade = F.struct("trade_ts", "trade_id", "price")
     return [F.min(trade).alias("first"), F.max(trade).alias("last"), *_trade_totals()]
 
@@ -107,6 +75,46 @@ def candle_of_candles() -> list[Column]:
     ]
 
 
+def _as_candles(parts: DataFrame) -> DataFrame:
+    return with_open_and_close(parts).select("symbol", "minute", *MEASURES, "day")
+
+
+def _hashed_parts(trades: DataFrame, group: list[str]) -> DataFrame:
+    """Reduce each minute's trades to a few parts without sorting them.
+
+    Trade order is packed into one bigint, which makes this a hash aggregate and about three times
+    as fast on busy symbols. What does not fit into it joins the grouping key, so the order stays
+    exact: the id's high bits, the price's scale, and any price of more than seven digits.
+    """
+    price, scale = F.col("price"), F.col("scale")
+    scaled = F.rint(price * scale)
+    fits = (scaled < 1 << _PRICE_BITS) & (F.try_divide(scaled, scale) == price) & (price > 0)
+    digits = F.when(fits, scaled.cast("long"))
+    low_id = F.col("trade_id").bitwiseAND((1 << _ID_BITS) - 1)
+    rank = (
+        F.shiftleft(offset_in("trade_ts", MINUTE), _ID_BITS + _PRICE_BITS)
+        .bitwiseOR(F.shiftleft(F.zeroifnull(low_id), _PRICE_BITS))
+        .bitwiseOR(F.zeroifnull("digits"))
+    )
+    ends = [
+        F.struct(
+            extreme("trade_ts").alias("trade_ts"),
+            extreme_by("trade_id", "rank").alias("trade_id"),
+            extreme_by("price", "rank").alias("price"),
+        ).alias(name)
+        for name, extreme, extreme_by in (("first", F.min, F.min_by), ("last", F.max, F.max_by))
+    ]
+    unpacked = [F.shiftright("trade_id", _ID_BITS), scale, F.when(F.isnull("digits"), price)]
+    places = F.floor(math.log10(1 << _PRICE_BITS) - F.log10(price))
+    return (
+        trades.withColumn("scale", F.pow(10, places))
+        .withColumn("digits", digits)
+        .withColumn("rank", rank)
+        .groupBy(*group, *unpacked)
+        .agg(*ends, *_trade_totals())
+    )
+
+
 def _trade_totals() -> list[Column]:
     return [
         F.max("price").alias("high"),

@@ -32,8 +32,9 @@ from tickloom.operators.series import (
 def coarser_candles(candles: DataFrame, intervals: Sequence[int] = (5, 15, 60, 240)) -> DataFrame:
     """Roll one-minute candles up to epoch-aligned buckets of each interval, in minutes."""
     keys = ["symbol", "interval_minutes", "bucket_start"]
-    # Buckets that never cross midnight are complete within the candles' own partitions.
+    # Buckets that never cross midnight let each candle be shuffled once, not once per interval.
     within_day = ["day"] if all(MINUTES_PER_DAY % length == 0 for length in intervals) else []
+    candles = candles.repartition(*SYMBOL_DAY) if within_day else candles
     length = F.col("interval_minutes").cast("long") * MINUTE
     return (
         candles.withColumn("interval_minutes", F.explode(F.lit(list(intervals))))

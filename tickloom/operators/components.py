@@ -16,7 +16,8 @@ def smallest_connected(links: DataFrame) -> DataFrame:
     nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     roots = nodes.withColumn("root", F.col("node"))
     while not links.isEmpty():
-        merges = _flattened(links.groupBy(F.col("b").alias("child")).agg(F.min("a").alias("parent")))
+        parents = links.groupBy(F.col("b").alias("child")).agg(F.min("a").alias("parent"))
+        merges = _flattened(parents)
         roots = _followed(roots, "root", merges)
         links = _ordered(_followed(_followed(links, "a", merges), "b", merges))
     return roots

@@ -12,7 +12,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.operators.series import SYMBOL_DAY, across_days, in_day, position, so_far
+from tickloom.operators.series import (
+    SYMBOL_DAY,
+    across_days,
+    in_day,
+    position,
+    position_from_end,
+    so_far,
+)
 
 _LOG_SMALLEST_DOUBLE = math.log(math.ulp(0.0))
 
@@ -50,6 +57,7 @@ def with_decaying(series: DataFrame, states: Mapping[str, Decay]) -> DataFrame:
         later_steps = weight * (state.factor * opening + inflows)
         return F.when(F.col("step") == 0, first_step).otherwise(later_steps)
 
+    series = series.repartition(*SYMBOL_DAY)
     # An inner join would add a filter to one side only, and the two could not share a shuffle.
     return (
         series.join(opening_states(series, states), SYMBOL_DAY, "left")
@@ -61,14 +69,13 @@ def with_decaying(series: DataFrame, states: Mapping[str, Decay]) -> DataFrame:
 
 def opening_states(series: DataFrame, states: Mapping[str, Decay]) -> DataFrame:
     """The value of each named state at the start of each symbol-day."""
-    newest_first = Window.partitionBy(*SYMBOL_DAY).orderBy(F.desc("minute"))
     leftovers = [F.sum(state.inflow * F.pow(state.factor, "age")) for state in states.values()]
     initials = [
         F.lit(0.0) if state.initial is None else F.min_by(state.initial, "minute")
         for state in states.values()
     ]
     days = (
-        series.withColumn("age", F.row_number().over(newest_first) - 1)
+        series.withColumn("age", position_from_end() - 1)
         .groupBy(*SYMBOL_DAY)
         .agg(
             F.count("*").alias("row_count"),

@@ -4,13 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.execution import spread
-from tickloom.functions import wire
+from tickloom.functions import layouts, wire
 
 _FIELDS = "map<string, string>"
 
 
 def field_statistics(lines: DataFrame) -> DataFrame:
-    """Per top-level key and type of value, the number of lines and the first file that has it."""
+    """Per top-level key and type of value, the number of lines and the first file that has it.
+
+    The lines of a usual layout are only counted, and parsed once per file.
+    """
+    sample_line = layouts.representative("raw_line").alias("raw_line")
     kind, value = F.col("kind"), F.col("value")
     value_type = (
         F.when(kind == "object", "struct")
@@ -18,15 +22,12 @@ def field_statistics(lines: DataFrame) -> DataFrame:
         .when(wire.read_integer(value).isNull(), "double")
         .otherwise("long")
     )
-    # Counting per file first keeps the minimum of a string, which needs a sort, off the lines.
     return (
-        _with_fields(spread(lines))
-        .select("file_name", F.explode_outer("fields"))
+        _with_fields(spread(lines).groupBy("file_name", sample_line).count())
+        .select("file_name", "count", F.explode_outer("fields"))
         .where("key IS NOT NULL")
         .withColumn("kind", wire.json_kind(value))
-        .groupBy("file_name", "key", value_type.alias("value_type"))
-        .count()
-        .groupBy(wire.unmark(F.col("key")).alias("field_name"), "value_type")
+        .groupBy(wire.unmark(F.col("key")).alias("field_name"), value_type.alias("value_type"))
         .agg(F.sum("count").alias("line_count"), F.min("file_name").alias("first_file"))
     )
 
@@ -50,13 +51,11 @@ def inferred_schema(statistics: DataFrame) -> DataFrame:
 
 def unknown_fields(lines: DataFrame) -> DataFrame:
     """One row for each key of a trade payload that the wire format does not define."""
-    # Listing a line's keys is much cheaper than reading its values, and clears most lines.
-    other_keys = F.array_except(F.json_object_keys("raw_line"), F.lit(list(wire.KNOWN_KEYS)))
     fields, value = F.col("fields"), F.col("value")
     inner = F.from_json(F.when(fields["$data"].startswith("{"), fields["$data"]), _FIELDS)
     is_trade = F.coalesce(fields["$e"] == "$trade", F.lit(True))
     return (
-        _with_fields(spread(lines).where(F.size(other_keys) > 0))
+        _with_fields(spread(lines).where(~layouts.is_usual("raw_line")))
         .withColumn("inner", inner)
         .withColumn("fields", F.coalesce(wire.without_repeated_keys("inner"), fields))
         .select("file_name", "line_no", F.explode(F.when(is_trade, fields)))

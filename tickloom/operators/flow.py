@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.amounts import exact_product, leading_digits, quotient
 from tickloom.functions.clock import DAY, HOUR, SECOND, floor_time, offset_in, utc_day
-from tickloom.operators.ordering import running, sliced, with_tiebreak
+from tickloom.operators.ordering import running_totals, with_tiebreak
 from tickloom.operators.series import SYMBOL_DAY, so_far
 
 # A markout block is this many horizons long; one horizon of each block is read twice.
@@ -56,17 +56,13 @@ def value_bars(trades: DataFrame, bar_size: int = 50_000) -> DataFrame:
     The running value is summed in decimals over range slices, so a busy symbol, or even one
     trade repeated many times, is spread over many tasks.
     """
-    order = ["trade_ts", "trade_id", "price", "quantity"]
-    slices = (
-        sliced(with_tiebreak(trades.select("symbol", *order)), ["symbol", *order, "tiebreak"])
-        .drop("tiebreak")
-        .withColumn("value", exact_product(F.col("price"), F.col("quantity")))
-    )
-    totals = {"value_so_far": F.col("value"), "place": F.lit(1)}
+    order = ["trade_ts", "trade_id", "price", "quantity", "tiebreak"]
+    value = exact_product(F.col("price"), F.col("quantity"))
+    trades = with_tiebreak(trades).select("symbol", *order)
     # Narrowing to 37 digits leaves the subtraction room to keep all 16 decimals.
-    value_before = F.col("value_so_far").cast("decimal(37, 16)") - F.col("value")
+    value_before = F.col("value_so_far").cast("decimal(37, 16)") - value
     return (
-        running(slices, totals, ["symbol"], "slice", order)
+        running_totals(trades, {"value_so_far": value, "place": F.lit(1)}, order, ["symbol"])
         .groupBy("symbol", quotient(value_before, bar_size).alias("bar_no"))
         .agg(
             F.min("trade_ts").alias("first_ts"),

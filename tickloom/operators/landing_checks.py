@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickloom.execution import materialize, spread
 from tickloom.functions.wire import has_content
-from tickloom.operators.ordering import running_total
+from tickloom.operators.ordering import running_totals
 
 _DIGEST_PIECES = 2
 _HEX_DIGITS_PER_PIECE = 16
@@ -30,7 +30,7 @@ def audit_files(listing: DataFrame, lines: DataFrame) -> DataFrame:
         .when(found != listed, "size_differs")
         .otherwise("ok")
     )
-    counted = running_total(files, "ticks_so_far", F.col("tick_count"), ["file_name"])
+    counted = running_totals(files, {"ticks_so_far": F.col("tick_count")}, ["file_name"])
     return counted.withColumn("status", status)
 
 

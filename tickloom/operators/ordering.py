@@ -25,14 +25,6 @@ def with_tiebreak(rows: DataFrame) -> DataFrame:
     return rows.withColumn("tiebreak", F.monotonically_increasing_id())
 
 
-def sliced(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add a `slice` number that never falls along `order`; slices are of similar size.
-
-    The slices' limits come from a sample, so they are fixed by a checkpoint.
-    """
-    return materialize(rows.repartitionByRange(*order).withColumn("slice", F.spark_partition_id()))
-
-
 def running(
     rows: DataFrame,
     values: Mapping[str, Column],
@@ -40,11 +32,13 @@ def running(
     block: str,
     order: Sequence[str],
     aggregate: Callable[[str], Column] = F.sum,
+    block_count: int | None = None,
 ) -> DataFrame:
     """Add the running sum (or `F.min`, or `F.max`) of each of the named `values` per key.
 
     The `block` column must never fall along `order`. `rows` is read twice: each block gets one
-    extra row in front that carries the aggregate of the blocks before it.
+    extra row in front that carries the aggregate of the blocks before it. Blocks that are
+    numbered below a `block_count` get a task each, rather than being hashed to tasks.
     """
     rows = rows.withColumns(dict(values))
     blocks = Window.partitionBy(*keys).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
@@ -55,17 +49,26 @@ def running(
         .withColumns({name: aggregate(name).over(blocks) for name in values})
         .withColumn("carried", F.lit(True))
     )
+    rows = rows.unionByName(carried, allowMissingColumns=True)
     return (
-        rows.unionByName(carried, allowMissingColumns=True)
+        (rows.repartitionById(block_count, block) if block_count else rows)
         .withColumns({name: aggregate(name).over(so_far(in_block)) for name in values})
         .where("carried IS NULL")
         .drop("carried")
     )
 
 
-def running_total(rows: DataFrame, name: str, value: Column, order: Sequence[str]) -> DataFrame:
-    """Add the sum of `value` over all rows up to each one along `order`, as the column `name`."""
-    return running(sliced(rows, order), {name: value}, [], "slice", order).drop("slice")
+def running_totals(
+    rows: DataFrame, values: Mapping[str, Column], order: Sequence[str], keys: Sequence[str] = ()
+) -> DataFrame:
+    """`running` sums over range slices, which are of similar size however the keys are skewed.
+
+    The slices' limits come from a sample, so they are fixed by a checkpoint.
+    """
+    count = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = rows.repartitionByRange(*keys, *order).withColumn("slice", F.spark_partition_id())
+    totals = running(materialize(slices), values, keys, "slice", order, block_count=count)
+    return totals.drop("slice")
 
 
 def gaps_between(

@@ -6,12 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.execution import spread
-from tickloom.functions import wire
+from tickloom.functions import ColumnOrName, wire
 from tickloom.functions.clock import instant
 
-# How each typed field is read; a field of any other name stays the text that was written.
+# How each typed field is read; a field of any other name is text.
 _READERS = {
-    "symbol": wire.read_text,
     "trade_id": wire.read_integer,
     "price": wire.read_amount,
     "quantity": wire.read_amount,
@@ -53,37 +52,35 @@ def with_payload(rows: DataFrame, text: str, fields: Mapping[str, Sequence[str]]
     under `data` if there is one and otherwise in the outer object. A value that cannot be read
     is null, and so is every field of text that is no JSON object.
     """
+    keys = [key for field_keys in fields.values() for key in field_keys]
     # Only a variant shows whether a symbol that starts with a bracket was a string.
-    types = {
-        key: "variant" if field == "symbol" else "string"
-        for field, keys in fields.items()
-        for key in keys
-    }
-    # Spark cannot tell the struct fields `t` and `T` apart, so a cast renames them by position.
-    slots = {key: f"slot_{number}" for number, key in enumerate(types)}
-    renamed = _record_type({slots[key]: kind for key, kind in types.items()})
-    records = rows.withColumn("_record", wire.parse_padded(text, _record_type(types)))
-    records = records.withColumn("_record", wire.sole_value("_record").cast(renamed))
-    inner, outer = F.col("_record.data"), F.col("_record").dropFields("data")
-    records = records.withColumn("_payload", F.coalesce(inner, outer))
-
-    values = [
-        _field(field, [F.col(f"_payload.{slots[key]}") for key in keys])
-        for field, keys in fields.items()
-    ]
-    # Filters are not pushed through a generator, so they cannot make Spark parse a line again.
-    typed = F.inline(F.array(F.struct(inner.isNotNull().alias("enveloped"), *values)))
-    return records.select("*", typed).drop("_record", "_payload")
-
-
-def _record_type(types: Mapping[str, str]) -> str:
-    members = ", ".join(f"{name}: {kind}" for name, kind in types.items())
-    return f"struct<{members}, data: struct<{members}>>"
-
-
-def _field(name: str, candidates: list[Column]) -> Column:
-    *preferred, value = candidates
-    for candidate in reversed(preferred):
-        # A variant holds JSON null as a value, which `coalesce` would not skip.
-        value = F.nvl2(candidate.cast("string"), candidate, value)
-    return (_READERS[name](value) if name in _READERS else value).alias(name)
+    variants = fields.get("symbol", ())
+    members = ", ".join(f"{key}: {'variant' if key in variants else 'string'}" for key in keys)
+    schema = f"struct<{members}, data: struct<{members}>>"
+    # Spark cannot tell the fields `t` and `T` apart by name, so they are unpacked by position.
+    outer = {key: f"_outer_{number}" for number, key in enumerate(keys)}
+    inner = {key: f"_inner_{number}" for number, key in enumerate(keys)}
+
+    def read(field: str) -> Column:
+        candidates = [F.nvl2("_data", inner[key], outer[key]) for key in fields[field]]
+        if field == "symbol":
+            return wire.read_text(*candidates)
+        found = F.coalesce(*candidates)
+        return _READERS[field](found) if field in _READERS else found
+
+    values = [read(field).alias(field) for field in fields]
+    return (
+        rows.withColumn("_padded", wire.parse_padded(text, schema))
+        .select("*", _unpacked(wire.sole_value("_padded")).alias(*outer.values(), "_data"))
+        .select("*", _unpacked("_data").alias(*inner.values()))
+        .select("*", _unpacked(F.struct(F.isnotnull("_data").alias("enveloped"), *values)))
+        .drop("_padded", "_data", *outer.values(), *inner.values())
+    )
+
+
+def _unpacked(struct: ColumnOrName) -> Column:
+    """A struct's fields as columns.
+
+    Filters are not pushed through this generator, so they cannot make Spark parse a line again.
+    """
+    return F.inline(F.array(struct))

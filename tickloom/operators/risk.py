@@ -51,7 +51,10 @@ def deepest_drawdowns(candles: DataFrame) -> DataFrame:
     troughs = (
         points.join(depths, "symbol")
         .groupBy("symbol", "max_drawdown")
-        .agg(F.min(at_trough).alias("trough_minute"), F.min_by("peak", at_trough).alias("peak_close"))
+        .agg(
+            F.min(at_trough).alias("trough_minute"),
+            F.min_by("peak", at_trough).alias("peak_close"),
+        )
     )
     recovered = F.expr("minute > trough_minute AND close >= peak_close")
     return (

@@ -56,6 +56,11 @@ def position() -> Column:
     return F.row_number().over(in_day())
 
 
+def position_from_end() -> Column:
+    """A row's number in its day, counted from the last."""
+    return F.row_number().over(Window.partitionBy(*SYMBOL_DAY).orderBy(F.desc("minute")))
+
+
 def with_earlier_rows(series: DataFrame, count: int) -> DataFrame:
     """Copy into each symbol-day the `count` rows before it, however long ago they lie.
 
@@ -63,8 +68,8 @@ def with_earlier_rows(series: DataFrame, count: int) -> DataFrame:
     """
     values = [name for name in series.columns if name not in (*SYMBOL_DAY, "minute")]
     tails = (
-        series.withColumn("in_tail", F.lead("minute", count).over(in_day()).isNull())
-        .where("in_tail")
+        series.withColumn("from_end", position_from_end())
+        .where(F.col("from_end") <= count)
         .groupBy(*SYMBOL_DAY)
         .agg(F.sort_array(F.collect_list(F.struct("minute", *values))).alias("tail"))
     )
@@ -86,7 +91,9 @@ def with_earlier_minutes(series: DataFrame, minutes: int) -> DataFrame:
     )
 
 
-def with_trailing_sums(rows: DataFrame, names: Collection[str], spans: Collection[int]) -> DataFrame:
+def with_trailing_sums(
+    rows: DataFrame, names: Collection[str], spans: Collection[int]
+) -> DataFrame:
     """Add `position`, and `<name>_<span>`: a column's sum over a row and the `span - 1` before.
 
     Spark adds up a sliding frame anew for every row. Here only short frames are added up, and

@@ -13,6 +13,7 @@ from tickloom.functions.amounts import fixed_text
 from tickloom.functions.wire import SHORT_KEYS
 from tickloom.operators.ordering import with_tiebreak
 from tickloom.operators.parsing import feed_trades, with_payload
+from tickloom.session import modern_parquet
 from tickloom.sources import folders
 from tickloom.sources.landing import deliver
 
@@ -87,14 +88,14 @@ def read_wire_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_sequence(trades: DataFrame, folder: str) -> None:
     """Write trades to a new folder whose files, read in name order, are chronological."""
-    (
+    in_order = (
         with_tiebreak(trades.select(*_SEQUENCE_ORDER))
         .repartitionByRange(*_SEQUENCE_ORDER, "tiebreak")
         .drop("tiebreak")
         .sortWithinPartitions(*_SEQUENCE_ORDER)
-        .write.option("maxRecordsPerFile", 0)
-        .parquet(folder)
     )
+    with modern_parquet(trades.sparkSession):
+        in_order.write.option("maxRecordsPerFile", 0).parquet(folder)
 
 
 def read_sequence(spark: SparkSession, folder: str) -> DataFrame:

@@ -46,9 +46,9 @@ class Medallion:
         Only new files are read, and a run that was cut short is completed by the next one.
         With `full`, all tables and the ingest progress are replaced and rebuilt from the start.
         """
-        if full:
-            for table in _RESET_ORDER:
-                self.store.reset(table)
+        prepare = self.store.reset if full else self.store.open
+        for table in _RESET_ORDER:
+            prepare(table)
         bronze.ingest(self.store, self.landing)
         self.refresh_silver()
         self.refresh_gold()

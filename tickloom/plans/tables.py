@@ -93,7 +93,7 @@ LATEST_TRADES = Table(
     "The most recently delivered version of each trade.",
     f"{TRADE}, ingest_time timestamp, id_block bigint",
     partition_by=("id_block",),
-    split_by=("symbol",),
+    rebalance=False,
 )
 CANDLE_PARTS = Table(
     "silver_ohlc_parts",

@@ -80,7 +80,9 @@ SELECT symbol, minute::DATE AS day, round(stddev_samp(close), 4) AS volatility
 FROM candles GROUP BY ALL ORDER BY volatility DESC NULLS LAST, symbol, day"""
 
 
-def verify_first_candles(spark: SparkSession, data_dir: str, symbol: str = LEAD_SYMBOL) -> DataFrame:
+def verify_first_candles(
+    spark: SparkSession, data_dir: str, symbol: str = LEAD_SYMBOL
+) -> DataFrame:
     """The first 20 candles of one symbol."""
     return dashboard.first_candles(inputs.candles(spark, data_dir), symbol)
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -32,9 +32,11 @@ def build_session(
 def settings(spark: SparkSession, values: Mapping[str, str | int]) -> Iterator[None]:
     """Apply session settings inside a `with` block and restore them afterwards."""
     before = {key: spark.conf.get(key, None) for key in values}
+    # Leaving alone what is already set keeps overlapping blocks from restoring each other's value.
+    before = {key: value for key, value in before.items() if value != str(values[key])}
     try:
-        for key, value in values.items():
-            spark.conf.set(key, value)
+        for key in before:
+            spark.conf.set(key, values[key])
         yield
     finally:
         for key, value in before.items():
@@ -44,6 +46,11 @@ def settings(spark: SparkSession, values: Mapping[str, str | int]) -> Iterator[N
                 spark.conf.set(key, value)
 
 
+def modern_parquet(spark: SparkSession) -> AbstractContextManager[None]:
+    """Write timestamps as 64-bit integers; Spark's default is slow and allows no file skipping."""
+    return settings(spark, {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"})
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side and return their results in order."""
     inherit = inheritable_thread_target(spark)

@@ -4,7 +4,7 @@ import codecs
 import itertools
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from operator import itemgetter
 from urllib.parse import quote
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tickloom.execution import ship_with_tasks
 from tickloom.functions.amounts import quotient
-from tickloom.operators.ordering import running_total
+from tickloom.operators.ordering import running_totals
 from tickloom.sources import folders, landing
 
 ship_with_tasks(__name__)
@@ -30,10 +30,11 @@ _UNSAFE_IN_NAME = re.compile(r"^[_.]|[%:]|\.(?!json$)")
 def restore_files(lines: DataFrame, folder: str, split_large: bool = True) -> None:
     """Write archived lines into a landing folder under their original file names.
 
-    Tasks stream the lines to the files, and a repeated task rewrites the same files. With
-    `split_large`, the later pieces of a very long file go to subfolders under the same name,
-    so that no task has to write all of it.
+    Tasks stream the lines to the files. A file gets its name once it is complete, and names that
+    are taken are skipped, so a task can be repeated. With `split_large`, the later pieces of a
+    very long file go to subfolders under the same name, so that no task has to write all of it.
     """
+    folder = folders.qualified(lines.sparkSession, folder)
     folders.create(lines.sparkSession, folder)
     piece = quotient(F.col("line_no"), LINES_PER_PIECE) if split_large else F.lit(0)
     (
@@ -55,7 +56,7 @@ def archived_name(uri: str) -> Column:
 
 def waves(lines: DataFrame, count: int) -> list[DataFrame]:
     """Split an archive into `count` runs of whole files, in name order and equal in number."""
-    names = running_total(lines.select("file_name").distinct(), "place", F.lit(1), ["file_name"])
+    names = running_totals(lines.select("file_name").distinct(), {"place": F.lit(1)}, ["file_name"])
     total = names.count()
     places = [total * wave // count + 1 for wave in range(1, count)]
     first_names = dict(
@@ -69,20 +70,25 @@ def waves(lines: DataFrame, count: int) -> list[DataFrame]:
 
 
 def _write_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    has_scheme = re.match(r"\w+:", folder)
-    uri = quote(re.sub(r"^s3[an]:", "s3:", folder), safe=":/@") if has_scheme else folder
+    uri = quote(re.sub(r"^s3[an]:", "s3:", folder), safe=":/@")
     file_system, root = FileSystem.from_uri(uri)
     rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
     for (name, piece), group in itertools.groupby(rows, itemgetter(0, 1)):
         parent = f"{root}/piece-{piece}" if piece else root
-        file_system.create_dir(parent)
-        hidden = f"{parent}/.{uuid.uuid4().hex}"
-        with file_system.open_output_stream(hidden, buffer_size=1 << 16) as out:
-            for position, (_, _, line) in enumerate(group):
-                if position == 0 and line.startswith("\N{BYTE ORDER MARK}"):
-                    # Readers drop one byte-order mark at the start of a file.
-                    out.write(codecs.BOM_UTF8)
-                out.write(f"{line}\n".encode())
         safe_name = _UNSAFE_IN_NAME.sub(lambda found: f"%{ord(found[0]):02X}", name)
-        file_system.move(hidden, f"{parent}/{safe_name}")
+        _write_file(file_system, parent, safe_name, map(itemgetter(2), group))
     yield from ()
+
+
+def _write_file(file_system: FileSystem, parent: str, name: str, lines: Iterable[str]) -> None:
+    hidden, path = f"{parent}/.{uuid.uuid4().hex}", f"{parent}/{name}"
+    if file_system.get_file_info(path).is_file:
+        return
+    file_system.create_dir(parent)
+    with file_system.open_output_stream(hidden, buffer_size=1 << 16) as out:
+        for position, line in enumerate(lines):
+            if position == 0 and line.startswith("\N{BYTE ORDER MARK}"):
+                # Readers drop one byte-order mark at the start of a file.
+                out.write(codecs.BOM_UTF8)
+            out.write(f"{line}\n".encode())
+    file_system.move(hidden, path)

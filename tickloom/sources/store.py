@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tickloom.execution import scratch_path
+from tickloom.session import modern_parquet
 from tickloom.sources import folders
 
 _PUBLISHED = "_PUBLISHED"
@@ -58,6 +59,7 @@ class Store:
     def __init__(self, spark: SparkSession, schema: str, root: str | None = None):
         if not re.fullmatch(r"\w+(\.\w+)?", schema, re.ASCII):
             raise ValueError(f"not a schema name: {schema!r}")
+        root = root and folders.qualified(spark, root)
         location = f"LOCATION {_quoted(root)}" if root else ""
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} {location}")
         self.spark = spark
@@ -123,7 +125,8 @@ class Store:
     def replace(self, table: Table, rows: DataFrame, expected_rows: int | None = None) -> None:
         """Replace all of a table's rows, unless their number is not the expected one."""
         folder = self._next_folder(table)
-        _laid_out(table, rows).write.partitionBy(*table.partition_by).parquet(folder)
+        with modern_parquet(rows.sparkSession):
+            _laid_out(table, rows).write.partitionBy(*table.partition_by).parquet(folder)
         if expected_rows is not None:
             written = self.spark.read.schema(table.columns).parquet(folder).count()
             if written != expected_rows:
@@ -178,15 +181,13 @@ class Store:
 
     def _overwrite(self, table: Table, rows: DataFrame, outdated: list[Partition]) -> None:
         """Overwrite the partitions that `rows` fall into, and empty the other `outdated` ones."""
-        rows = _laid_out(table, rows)
-        if not outdated:
+        rows, written = _laid_out(table, rows), Observation()
+        if outdated:
+            keys = F.array(*(F.col(name).cast("string") for name in table.partition_by))
+            rows = rows.observe(written, F.collect_set(keys).alias("partitions"))
+        with modern_parquet(rows.sparkSession):
             rows.write.insertInto(self.name(table), overwrite=True)
-            return
-        written = Observation()
-        keys = F.array(*(F.col(name).cast("string") for name in table.partition_by))
-        rows = rows.observe(written, F.collect_set(keys).alias("partitions"))
-        rows.write.insertInto(self.name(table), overwrite=True)
-        refilled = {tuple(values) for values in written.get.get("partitions", ())}
+        refilled = set(map(tuple, written.get.get("partitions", ()))) if outdated else set()
         for partition in outdated:
             if tuple(partition.values()) not in refilled:
                 self._empty_partition(table, partition)

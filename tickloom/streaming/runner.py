@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickloom.execution import scratch_path
+from tickloom.session import modern_parquet
 from tickloom.sources import folders
 
+# Row groups of this many ticks let even a small delivery be read by several tasks.
+_ROWS_PER_GROUP = 100_000
+
 
 def each_batch(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str
@@ -45,7 +49,9 @@ def replay(
     spark = ticks.sparkSession
     folder = scratch_path(spark, "replay")
     staged, inbox = f"{folder}/staged", f"{folder}/inbox"
-    with_delivery(ticks, deliveries).write.partitionBy("delivery").parquet(staged)
+    writer = with_delivery(ticks, deliveries).write.partitionBy("delivery")
+    with modern_parquet(spark):
+        writer.option("parquet.block.row.count.limit", _ROWS_PER_GROUP).parquet(staged)
     folders.create(spark, inbox)
     stream = spark.readStream.schema(ticks.schema).parquet(inbox, recursiveFileLookup=True)
     writers = [job(stream) for job in jobs]
