@@ -104,6 +104,10 @@ def test_full_refresh_of_a_worked_example(spark, store, landing, medallion):
         "has_time": (12, 0),
         "all_rules": (8, 4),
     }
+    assert_rows(
+        medallion.rejected_lines().select("failed_rules"),
+        [("valid_price",), ("valid_price",), ("valid_quantity",), ("has_symbol",)],
+    )
     traced = "_ingest_file LIKE '%/a.json' AND _ingest_ts IS NOT NULL"
     assert store.read(tables.BRONZE_TICKS).where(traced).count() == len(WORKED_EXAMPLE)
     for table in LAYERS:
@@ -191,12 +195,15 @@ def test_a_missing_or_altered_day_shows_as_disagreement(spark):
     assert [day.agrees for day in sorted(records(report))] == [True, False, False, False, False]
 
 
-def test_the_command_line_refreshes_verifies_and_exports(spark, store, landing, tmp_path):
+def test_the_command_line_goes_from_a_capture_to_the_tiles(spark, store, landing, tmp_path):
     def run(*arguments):
-        cli.main(["--schema", store.schema, *map(str, arguments)], spark)
+        cli.main([*map(str, arguments), "--schema", store.schema], spark)
 
-    land(landing, "a.json", WORKED_EXAMPLE)
+    source = tmp_path / "captured.jsonl"
+    source.write_text("\n".join(map(builders.wire_line, WORKED_EXAMPLE)))
+    cli.main(["replay", f"--source={source}", f"--landing={landing}", "--batch-size=2"], spark)
     run("refresh", "--landing", landing)
+    run("signals")
     run("verify")
     run("dashboard", "--symbol", "BBB", "--out", tmp_path / "tiles")
     volumes = spark.read.parquet(str(tmp_path / "tiles" / "volume_by_symbol"))

@@ -1,15 +1,16 @@
-"""The command line for scheduled runs: refresh, backfill, verify and export dashboard data."""
+"""The command line for scheduled runs: land files, refresh and check tables, export tiles."""
 
-import argparse
 import logging
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import SparkSession
 
 from tickloom.operators import dashboard
+from tickloom.operators.signals import crossovers
 from tickloom.operators.tick_checks import reconcile_layers
-from tickloom.plans import bronze, tables
+from tickloom.plans import bronze, exports, tables
 from tickloom.plans.medallion import Medallion
 from tickloom.session import build_session
 from tickloom.sources.store import Store
@@ -20,77 +21,97 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tickloom").setLevel(logging.INFO)
-    options.run(Store(spark or build_session(), options.schema, options.root), options)
+    options.run(spark or build_session(), options)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("tickloom", description=__doc__)
-    parser.add_argument("--schema", required=True, help="catalog schema that holds the tables")
-    parser.add_argument("--root", help="folder for the tables; default: the schema's location")
+def _parser() -> ArgumentParser:
+    store, landing, bands = (ArgumentParser(add_help=False) for _ in range(3))
+    store.add_argument("--schema", required=True, help="catalog schema that holds the tables")
+    store.add_argument("--root", help="folder for the tables; default: the schema's location")
+    landing.add_argument("--landing", required=True, help="folder of JSON tick files")
+    bands.add_argument("--bands", help="Parquet price bands to enforce: symbol, lo, hi")
+
+    parser = ArgumentParser("tickloom", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    def command(name: str, run, landing: bool = False, bands: bool = False):
-        subparser = commands.add_parser(name, help=run.__doc__)
+    def command(name: str, run: Callable, *shared: ArgumentParser) -> ArgumentParser:
+        subparser = commands.add_parser(name, help=run.__doc__, parents=shared)
         subparser.set_defaults(run=run)
-        if landing:
-            subparser.add_argument("--landing", required=True, help="folder of JSON tick files")
-        if bands:
-            subparser.add_argument("--bands", help="Parquet price bands: symbol, lo, hi")
         return subparser
 
-    refresh = command("refresh", _refresh, landing=True, bands=True)
+    replay = command("replay", _replay, landing)
+    replay.add_argument("--source", required=True, help="file or folder of captured JSON lines")
+    replay.add_argument("--batch-size", type=int, default=50, help="most ticks in one file")
+    refresh = command("refresh", _refresh, store, landing, bands)
     refresh.add_argument("--full", action="store_true", help="rebuild everything from the files")
-    backfill = command("backfill", _backfill, landing=True, bands=True)
+    backfill = command("backfill", _backfill, store, landing, bands)
     backfill.add_argument("first", type=date.fromisoformat, help="first trade day")
     backfill.add_argument("last", type=date.fromisoformat, help="last trade day")
-    command("ingest", _ingest, landing=True)
-    command("verify", _verify)
-    export = command("dashboard", _dashboard)
+    command("ingest", _ingest, store, landing)
+    command("signals", _signals, store)
+    command("verify", _verify, store)
+    export = command("dashboard", _dashboard, store)
     export.add_argument("--symbol", required=True, help="symbol of the two price charts")
     export.add_argument("--out", required=True, help="new folder for the Parquet results")
     return parser
 
 
-def _medallion(store: Store, options: argparse.Namespace) -> Medallion:
-    bands = store.spark.read.parquet(options.bands) if options.bands else None
-    return Medallion(store, options.landing, bands=bands)
+def _store(spark: SparkSession, options: Namespace) -> Store:
+    return Store(spark, options.schema, options.root)
+
+
+def _medallion(spark: SparkSession, options: Namespace) -> Medallion:
+    bands = spark.read.parquet(options.bands) if options.bands else None
+    return Medallion(_store(spark, options), options.landing, bands=bands)
+
 
+def _replay(spark: SparkSession, options: Namespace) -> None:
+    """Land captured trades as small files of normalised records."""
+    messages = spark.read.text(options.source, recursiveFileLookup=True).toDF("raw_message")
+    exports.land_feed(messages, options.landing, options.batch_size)
 
-def _refresh(store: Store, options: argparse.Namespace) -> None:
+
+def _refresh(spark: SparkSession, options: Namespace) -> None:
     """Bring Bronze, Silver and Gold up to date with the landed files."""
-    _medallion(store, options).refresh(options.full)
+    _medallion(spark, options).refresh(options.full)
 
 
-def _backfill(store: Store, options: argparse.Namespace) -> None:
+def _backfill(spark: SparkSession, options: Namespace) -> None:
     """Reprocess a range of trade days from Bronze."""
-    _medallion(store, options).backfill(options.first, options.last)
+    _medallion(spark, options).backfill(options.first, options.last)
 
 
-def _ingest(store: Store, options: argparse.Namespace) -> None:
+def _ingest(spark: SparkSession, options: Namespace) -> None:
     """Only take new files into the standalone Bronze table."""
-    bronze.ingest(store, options.landing, tables.BRONZE_STANDALONE)
+    bronze.ingest(_store(spark, options), options.landing, tables.BRONZE_STANDALONE)
+
+
+def _signals(spark: SparkSession, options: Namespace) -> None:
+    """Rebuild the table of crossover signals from the candles."""
+    store = _store(spark, options)
+    store.replace(tables.SIGNALS, crossovers(store.read(tables.CANDLES)))
 
 
-def _verify(store: Store, options: argparse.Namespace) -> None:
+def _verify(spark: SparkSession, options: Namespace) -> None:
     """Fail unless trades, candles and daily summary agree."""
+    store = _store(spark, options)
     layers = map(store.read, (tables.SILVER_TRADES, tables.CANDLES, tables.DAILY_SUMMARY))
     disagreeing = reconcile_layers(*layers).where("NOT agrees").count()
     if disagreeing:
         raise SystemExit(f"the layers disagree on {disagreeing} symbol-days")
 
 
-def _dashboard(store: Store, options: argparse.Namespace) -> None:
+def _dashboard(spark: SparkSession, options: Namespace) -> None:
     """Export the data of the five dashboard tiles."""
-    spark, symbol = store.spark, options.symbol
     summary, averages, candles = map(
-        store.open, (tables.DAILY_SUMMARY, tables.MOVING_AVERAGES, tables.CANDLES)
+        _store(spark, options).open, (tables.DAILY_SUMMARY, tables.MOVING_AVERAGES, tables.CANDLES)
     )
     tiles = {
         "latest_kpis": dashboard.latest_kpis(spark, summary),
         "volume_by_symbol": dashboard.volume_by_symbol(spark, summary),
         "volatility_ranking": dashboard.volatility_ranking(spark, summary),
-        "average_line": dashboard.average_line(spark, averages, symbol),
-        "candlesticks": dashboard.candlesticks(spark, candles, symbol),
+        "average_line": dashboard.average_line(spark, averages, options.symbol),
+        "candlesticks": dashboard.candlesticks(spark, candles, options.symbol),
     }
     for name, rows in tiles.items():
         rows.write.parquet(f"{options.out}/{name}")

@@ -63,9 +63,10 @@ def broadcast_if_small(lookup: DataFrame, limit: int = BROADCAST_BYTES) -> DataF
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether Spark estimates so little data that an extra stage costs more than it could save."""
-    estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return estimate <= SMALL_BYTES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    """Whether `rows` come from so little input that an extra stage costs more than it saves."""
+    scans = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    size = sum(int(scans.apply(number).stats().sizeInBytes()) for number in range(scans.size()))
+    return size <= SMALL_BYTES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tickloom.execution import broadcast_if_small, materialize
@@ -34,12 +34,14 @@ def ingest(store: Store, landing: str, table: Table = BRONZE_TICKS) -> None:
 
 def ingest_paced(store: Store, landing: str, files_per_batch: int) -> None:
     """Work off a backlog in batches of at most `files_per_batch` files, logging the progress."""
+    total = 0
 
     def append(lines: DataFrame, batch_id: int) -> None:
-        store.write_batch(BRONZE_PACED, lines, batch_id)
-        in_batch = F.count_if(F.col("batch_id") == batch_id)
-        counts = store.read(BRONZE_PACED).agg(in_batch, F.count("*"))
-        log.info("batch %d stored %d lines, %d in all", batch_id, *counts.first())
+        nonlocal total
+        stored = Observation()
+        store.write_batch(BRONZE_PACED, lines.observe(stored, F.count("*").alias("rows")), batch_id)
+        total += stored.get["rows"]
+        log.info("batch %d stored %d lines, %d so far", batch_id, stored.get["rows"], total)
 
     with many_small_files(store.spark):
         lines = stream_lines(store.spark, landing, files_per_batch)

@@ -2,7 +2,7 @@
 
 Each batch of trades is reduced once to candle parts. A day's candles are the merge of its parts,
 so a late trade costs one day of candles to fold in, never a day of trades. Every step overwrites
-whole partitions from its inputs, and can be repeated after a failure.
+whole partitions, and can be repeated after a failure.
 """
 
 from collections.abc import Collection

@@ -75,10 +75,17 @@ class Medallion:
         folders.touch(store.spark, f"{progress}/{newest}")
 
     def backfill(self, first: date, last: date) -> None:
-        """Reprocess a range of trade days from Bronze under the present rules, up to Gold."""
+        """Reprocess a range of trade days from Bronze under the present rules, up to Gold.
+
+        A backfill that was cut short must be run again; a plain refresh does not complete it.
+        """
         self.refresh_silver()
         self.refresh_gold()
         lines = self.store.read(tables.BRONZE_TICKS)
         days = silver.reprocess_days(self.store, lines, first, last, self.rules, self.bands)
         trades = self.store.read(tables.SILVER_TRADES).where(on_days(days))
         gold.rebuild_days(self.store, trades, days)
+
+    def rejected_lines(self) -> DataFrame:
+        """The Bronze lines that the present rules drop, with their source file and the reasons."""
+        return silver.rejected_lines(self.store.read(tables.BRONZE_TICKS), self.rules, self.bands)

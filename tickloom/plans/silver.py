@@ -75,11 +75,11 @@ def reprocess_days(
     return days
 
 
-def quarantine_lines(
-    store: Store, lines: DataFrame, rules: Sequence[Expectation] = TICK_RULES
-) -> None:
-    """Store the lines that Silver drops, unchanged and with the rules they broke."""
-    store.replace(tables.REJECTED_LINES, quality.rejected(parse_ticks(lines), rules))
+def rejected_lines(
+    lines: DataFrame, rules: Sequence[Expectation] = TICK_RULES, bands: DataFrame | None = None
+) -> DataFrame:
+    """The lines that Silver drops, unchanged and with the rules they broke in `failed_rules`."""
+    return quality.rejected(*_checkable(lines, rules, bands)).select(*lines.columns, "failed_rules")
 
 
 def split_by_band(store: Store, trades: DataFrame, bands: DataFrame) -> DataFrame:
@@ -108,7 +108,7 @@ def _checkable(
     lines: DataFrame, rules: Sequence[Expectation], bands: DataFrame | None
 ) -> tuple[DataFrame, Sequence[Expectation]]:
     """The lines' ticks with every column that the rules need, and all the rules to apply."""
-    ticks = parse_ticks(lines.select("raw_line")).withColumn("day", utc_day("trade_ts"))
+    ticks = parse_ticks(lines).withColumn("day", utc_day("trade_ts"))
     if bands is None:
         return ticks, rules
     return quality.with_bands(ticks, bands), (*rules, WITHIN_BAND)

@@ -8,7 +8,10 @@ from tickloom.queries.sql import BY_MINUTE, CANDLES, DAYS, PRICES, TOTALS, TRADE
 
 
 def candles_multi_interval(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Candles of 5, 15, 60 and 240 minutes."""
+    """Candles of 5, 15, 60 and 240 minutes.
+
+    One row per symbol, interval and epoch-aligned bucket with a trade, for a chart's zoom levels.
+    """
     return charts.coarser_candles(inputs.candles(spark, data_dir))
 
 
@@ -21,7 +24,11 @@ FROM (SELECT *, unnest([5, 15, 60, 240]) AS interval_minutes FROM trades) GROUP
 
 
 def candles_gap_filled(spark: SparkSession, data_dir: str, max_pause: int = 60) -> DataFrame:
-    """An even series of candles that carries the last close through short pauses."""
+    """An even series of candles that carries the last close through short pauses.
+
+    Added candles are flat, have no volume and are marked `is_filled`. Pauses over `max_pause`
+    minutes stay empty, as a flat line there would mislead.
+    """
     return charts.fill_gaps(inputs.candles(spark, data_dir), max_pause)
 
 
@@ -37,7 +44,11 @@ FROM paused WHERE pause <= 60"""
 def local_calendar_summary(
     spark: SparkSession, data_dir: str, zone: str = "America/New_York"
 ) -> DataFrame:
-    """Trading per day, week and month of a reporting time zone."""
+    """Trading per day, week and month of a reporting time zone.
+
+    Each trade belongs to its local date, so a day of a clock change has 23 or 25 hours. Weeks start
+    on Monday.
+    """
     return summaries.calendar_summary(inputs.trades(spark, data_dir), zone)
 
 
@@ -52,7 +63,10 @@ FROM dated GROUP BY ALL"""
 
 
 def chart_downsample(spark: SparkSession, data_dir: str, width: int = 500) -> DataFrame:
-    """Each symbol's closes thinned to the points that shape a chart `width` pixels wide."""
+    """Each symbol's closes thinned to the points that shape a chart `width` pixels wide.
+
+    At most four candles per pixel remain, the symbol's highest and lowest close among them.
+    """
     return charts.downsample(inputs.candles(spark, data_dir), width)
 
 
@@ -72,7 +86,10 @@ QUALIFY 1 IN (row_number() OVER (PARTITION BY symbol, pixel ORDER BY minute),
 
 
 def running_day_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The volume-weighted price and the extremes as they build up through each day."""
+    """The volume-weighted price and the extremes as they build up through each day.
+
+    One row per candle, starting afresh at UTC midnight; fills are judged against this price.
+    """
     return charts.day_so_far(inputs.candles(spark, data_dir))
 
 
@@ -85,7 +102,10 @@ FROM candles WINDOW today AS (PARTITION BY symbol, minute::DATE ORDER BY minute)
 
 
 def rolling_24h_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each candle's trailing 24-hour high, low, volume and change."""
+    """Each candle's trailing 24-hour high, low, volume and change.
+
+    The figures of an exchange's ticker, as they stood at every traded minute.
+    """
     return charts.trailing_24_hours(inputs.candles(spark, data_dir))
 
 
@@ -99,7 +119,10 @@ FROM candles WINDOW span AS ({BY_MINUTE} RANGE INTERVAL 1439 MINUTES PRECEDING)"
 
 
 def daily_top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's five biggest gainers and losers."""
+    """Each day's five biggest gainers and losers.
+
+    Ranked by the rounded daily return; ties go to the smaller symbol.
+    """
     return summaries.top_movers(summaries.daily_summary(inputs.candles(spark, data_dir)))
 
 
@@ -113,7 +136,10 @@ FROM days WHERE day_return_pct != 0 QUALIFY place <= 5"""
 
 
 def hour_of_day_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """At which hours of the day each symbol trades most and moves most."""
+    """At which hours of the day each symbol trades most and moves most.
+
+    One row per symbol and UTC hour of the day, pooling all days, for timing large orders.
+    """
     return summaries.hourly_profile(inputs.candles(spark, data_dir))
 
 

@@ -21,7 +21,10 @@ def _summary_table(spark: SparkSession, data_dir: str) -> str:
 
 
 def dashboard_latest_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tiles with each symbol's latest daily close, return, volume and volume-weighted price."""
+    """Tiles with each symbol's latest daily close, return, volume and volume-weighted price.
+
+    A symbol that stopped trading keeps the tile of its last day.
+    """
     return dashboard.latest_kpis(spark, _summary_table(spark, data_dir))
 
 
@@ -33,7 +36,10 @@ LATEST_KPIS_SQL = f"WITH {TRADES}, {CANDLES}, {DAYS} {LATEST_DAY}"
 
 
 def dashboard_ma_line(spark: SparkSession, data_dir: str, symbol: str = LEAD_SYMBOL) -> DataFrame:
-    """A line chart of one symbol's closes and moving averages."""
+    """A line chart of one symbol's closes and moving averages.
+
+    One row per candle in time order; the symbol must be spelled exactly.
+    """
     averages = moving_averages(inputs.candles(spark, data_dir))
     return dashboard.average_line(spark, _stored_name(tables.MOVING_AVERAGES, averages), symbol)
 
@@ -46,7 +52,10 @@ SELECT minute, close, ma_7, ma_25 FROM averages WHERE symbol = '{LEAD_SYMBOL}' O
 def dashboard_candlesticks(
     spark: SparkSession, data_dir: str, symbol: str = SECOND_SYMBOL
 ) -> DataFrame:
-    """A candlestick chart of one symbol's whole history."""
+    """A candlestick chart of one symbol's whole history.
+
+    One row per traded minute in time order; minutes without trades are not filled in.
+    """
     table = _stored_name(tables.CANDLES, inputs.candles(spark, data_dir))
     return dashboard.candlesticks(spark, table, symbol)
 
@@ -58,7 +67,10 @@ FROM candles WHERE symbol = '{SECOND_SYMBOL}' ORDER BY minute"""
 
 
 def dashboard_volume_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A bar chart of each symbol's total volume."""
+    """A bar chart of each symbol's total volume.
+
+    Largest first, summed over all days and rounded once, to two decimals.
+    """
     return dashboard.volume_by_symbol(spark, _summary_table(spark, data_dir))
 
 
@@ -70,7 +82,11 @@ FROM trades GROUP BY symbol ORDER BY total_volume DESC, symbol"""
 
 
 def dashboard_volatility_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All symbol-days ranked by the standard deviation of their minute closes."""
+    """All symbol-days ranked by the standard deviation of their minute closes.
+
+    The figure is in price units, so dear symbols rank high; `realized_volatility` compares symbols
+    fairly.
+    """
     return dashboard.volatility_ranking(spark, _summary_table(spark, data_dir))
 
 
@@ -83,7 +99,10 @@ FROM candles GROUP BY ALL ORDER BY volatility DESC NULLS LAST, symbol, day"""
 def verify_first_candles(
     spark: SparkSession, data_dir: str, symbol: str = LEAD_SYMBOL
 ) -> DataFrame:
-    """The first 20 candles of one symbol."""
+    """The first 20 candles of one symbol.
+
+    A sample small enough to read through by eye after a refresh.
+    """
     return dashboard.first_candles(inputs.candles(spark, data_dir), symbol)
 
 

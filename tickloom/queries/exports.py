@@ -12,7 +12,10 @@ from tickloom.sources.landing import read_lines
 
 
 def trades_time_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put the trades of all symbols into one numbered, chronological sequence of files."""
+    """Put the trades of all symbols into one numbered, chronological sequence of files.
+
+    Replays and backtests need a single order. Ties in time go by id, symbol, price and quantity.
+    """
     folder = scratch_path(spark, "sequence")
     exports.write_sequence(inputs.trades(spark, data_dir), folder)
     return exports.read_sequence(spark, folder)
@@ -27,7 +30,10 @@ FROM trades"""
 
 
 def wire_format_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the trades as JSON lines in the exchange's short-key format."""
+    """Export the trades as JSON lines in the exchange's short-key format.
+
+    Tools that expect the live feed can read the export. Prices get two decimals and quantities six.
+    """
     folder = scratch_path(spark, "wire")
     exports.write_wire_lines(inputs.trades(spark, data_dir), folder)
     return exports.read_wire_lines(spark, folder)
@@ -46,7 +52,10 @@ FROM trades"""
 
 
 def wire_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trades that a consumer of the wire export gets, after rounding and the expectations."""
+    """The trades that a consumer of the wire export gets, after rounding and the expectations.
+
+    It shows what the format loses: amounts are rounded, and those that round to zero are dropped.
+    """
     folder = scratch_path(spark, "wire")
     exports.write_wire_lines(inputs.trades(spark, data_dir), folder)
     trades = accepted(parse_ticks(read_lines(spark, folder).select("raw_line")))

@@ -8,7 +8,11 @@ from tickloom.queries.sql import IN_TRADE_ORDER, PRICES, TRADES, TRADES_IN_BAND,
 
 
 def daily_twap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's daily time-weighted price beside its volume-weighted price."""
+    """Each symbol's daily time-weighted price beside its volume-weighted price.
+
+    A price counts for as long as it stood, up to midnight. The two averages part where volume was
+    bunched in time.
+    """
     return flow.time_weighted_prices(inputs.trades(spark, data_dir))
 
 
@@ -23,7 +27,11 @@ FROM held GROUP BY ALL"""
 
 
 def notional_bars(spark: SparkSession, data_dir: str, bar_size: int = 50_000) -> DataFrame:
-    """Candles that each span a fixed amount of traded value instead of a fixed time."""
+    """Candles that each span a fixed amount of traded value instead of a fixed time.
+
+    They sample busy periods finely and quiet ones coarsely. Trades are not split, so a large one
+    may skip bar numbers.
+    """
     return flow.value_bars(inputs.trades(spark, data_dir), bar_size)
 
 
@@ -40,7 +48,11 @@ FROM placed GROUP BY ALL"""
 
 
 def volume_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The price levels at which each symbol's daily volume traded."""
+    """The price levels at which each symbol's daily volume traded.
+
+    One row per symbol, day and price cut to three significant digits, with its share of the day's
+    volume.
+    """
     return flow.volume_by_price(inputs.trades(spark, data_dir))
 
 
@@ -56,7 +68,11 @@ FROM levels WINDOW whole AS (PARTITION BY symbol, day)"""
 
 
 def taker_flow_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly volume split into aggressive buying and selling, with the running balance."""
+    """Hourly volume split into aggressive buying and selling, with the running balance.
+
+    A trade is aggressive selling if the buyer's order was resting. A lasting imbalance shows
+    one-sided pressure.
+    """
     return flow.taker_flow(inputs.trades(spark, data_dir))
 
 
@@ -74,7 +90,10 @@ FROM hours WINDOW so_far AS (PARTITION BY symbol ORDER BY hour_start)"""
 
 
 def largest_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten largest trades by value of every symbol and day."""
+    """The ten largest trades by value of every symbol and day.
+
+    `day_share` shows how much of the day's turnover hangs on each of them.
+    """
     return flow.largest_by_value(inputs.trades(spark, data_dir))
 
 
@@ -90,7 +109,11 @@ FROM trades WINDOW whole AS (PARTITION BY symbol, day) QUALIFY place <= 10"""
 
 
 def trade_markouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the price moves in the aggressor's favour in the minute after a trade."""
+    """How far the price moves in the aggressor's favour in the minute after a trade.
+
+    One row per symbol, day and side, in basis points. High markouts mean that takers know more than
+    makers. Trades outside the price bands are left out.
+    """
     return flow.markouts(inputs.trades_in_band(spark, data_dir))
 
 

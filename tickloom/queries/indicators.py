@@ -9,7 +9,11 @@ from tickloom.queries.sql import BY_MINUTE, CANDLES, RETURNS, SIGNALS, TRADES, T
 
 
 def bollinger_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Volatility bands around the 25-candle average, and the closes that break out."""
+    """Volatility bands around the 25-candle average, and the closes that break out.
+
+    One row per candle from a symbol's 25th on; the bands lie two sample standard deviations from
+    the mean.
+    """
     return indicators.bollinger(inputs.candles(spark, data_dir))
 
 
@@ -26,17 +30,28 @@ FROM banded"""
 
 
 def ema_macd(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exponential averages and their convergence-divergence lines over the whole history."""
+    """Exponential averages and their convergence-divergence lines over the whole history.
+
+    One row per candle, with spans of 12, 26 and 9 candles. The averages start at a symbol's first
+    close, and gaps neither reset nor age them.
+    """
     return indicators.macd(inputs.candles(spark, data_dir))
 
 
 def rsi_and_true_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 14-candle relative strength index and average true range."""
+    """The 14-candle relative strength index and average true range.
+
+    One row per candle from a symbol's 15th on. The first measures momentum, the second the usual
+    size of a move.
+    """
     return indicators.strength_and_range(inputs.candles(spark, data_dir))
 
 
 def realized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily volatility from minute returns, comparable between symbols of different price."""
+    """Daily volatility from minute returns, comparable between symbols of different price.
+
+    Only consecutive minutes give a return, and those above 10% are taken for bad prints.
+    """
     return risk.realized_volatility(inputs.returns(spark, data_dir))
 
 
@@ -49,7 +64,11 @@ FROM returns GROUP BY ALL"""
 
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's deepest fall from a peak, not counting trades outside its price band."""
+    """Each symbol's deepest fall from a peak, not counting trades outside its price band.
+
+    One row per symbol, with the minutes of peak, trough and recovery: the worst that a holder went
+    through.
+    """
     return risk.deepest_drawdowns(minute_candles(inputs.trades_in_band(spark, data_dir)))
 
 
@@ -71,7 +90,11 @@ FROM troughs JOIN candles USING (symbol) GROUP BY ALL"""
 
 
 def signal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The positions that a long-only strategy would have taken on the crossover signals."""
+    """The positions that a long-only strategy would have taken on the crossover signals.
+
+    One row per entry, at the signalling closes and without fees; an open position has no exit.
+    Trades outside the price bands are left out.
+    """
     candles = minute_candles(inputs.trades_in_band(spark, data_dir))
     return signals.round_trips(signals.crossovers(candles))
 
@@ -86,7 +109,11 @@ FROM turns QUALIFY signal = 'BUY'"""
 
 
 def crossover_span_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backtests of nine pairs of moving-average spans on every symbol."""
+    """Backtests of nine pairs of moving-average spans on every symbol.
+
+    `growth` is what one unit became while the fast mean was above the slow one, without fees. It
+    shows whether 7 and 25 are a good choice.
+    """
     return signals.span_sweep(minute_candles(inputs.trades_in_band(spark, data_dir)))
 
 

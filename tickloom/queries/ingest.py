@@ -19,7 +19,11 @@ _PARSED_LINES = parsed("landing_lines", "raw_line", long_keys=True)
 
 
 def bronze_ticks_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the landed files into Bronze, and return each stored line with its file."""
+    """Stream the landed files into Bronze, and return each stored line with its file.
+
+    Every line that is not blank is kept as it came, even a broken one, so that later layers can
+    always be rebuilt.
+    """
     store = Store.scratch(spark)
     bronze.ingest(store, inputs.landing_folder(spark, data_dir))
     stored = store.read(tables.BRONZE_TICKS)
@@ -30,7 +34,11 @@ BRONZE_LINES_SQL = f"SELECT file_name, raw_line FROM landing_lines WHERE {NOT_BL
 
 
 def bronze_standalone_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drain the landed files into a table of their own, and count its lines per symbol."""
+    """Drain the landed files into a table of their own, and count its lines per symbol.
+
+    It checks a new landing folder without running the other layers. Nothing is validated; lines
+    without a symbol are counted under null.
+    """
     store = Store.scratch(spark)
     bronze.ingest(store, inputs.landing_folder(spark, data_dir), tables.BRONZE_STANDALONE)
     return bronze.lines_per_symbol(store.read(tables.BRONZE_STANDALONE))
@@ -42,7 +50,11 @@ GROUP BY symbol ORDER BY symbol NULLS FIRST"""
 
 
 def bronze_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest in three runs, the last one interrupted and resumed, and report what each added."""
+    """Ingest in three runs, the last one interrupted and resumed, and report what each added.
+
+    A drill for exactly-once ingest: the second run must add nothing, and after the third every line
+    must be stored once.
+    """
     lines = LANDING_LINES.read(spark, data_dir)
     return recovery.run_drill(Store.scratch(spark), scratch_path(spark, "landing"), lines)
 
@@ -59,7 +71,11 @@ FROM (VALUES (1), (2), (3)) runs(run_no) LEFT JOIN files USING (run_no) GROUP BY
 
 
 def paced_backlog_ingest(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
-    """Ingest a backlog in about `batches` bounded steps, and tell which one took each file."""
+    """Ingest a backlog in about `batches` bounded steps, and tell which one took each file.
+
+    Bounded batches keep a long outage from turning into one huge batch. One row per file that has a
+    line which is not blank.
+    """
     store = Store.scratch(spark)
     files = LANDING_LINES.read(spark, data_dir).select("file_name").distinct().count()
     folder = inputs.landing_folder(spark, data_dir, split_large=False)
@@ -73,7 +89,11 @@ def paced_backlog_ingest(spark: SparkSession, data_dir: str, batches: int = 4) -
 
 
 def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite Bronze into few files per landing day, and measure what was written."""
+    """Rewrite Bronze into few files per landing day, and measure what was written.
+
+    Thousands of tiny landed files make every later scan slow. One row per landing day; files that
+    the listing lacks fall under a null day.
+    """
     store = Store.scratch(spark)
     bronze.compact(store, LANDING_LINES.read(spark, data_dir), LANDING_FILES.read(spark, data_dir))
     return (
@@ -91,7 +111,11 @@ def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landing_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer and store the keys and types of the landed JSON, with each key's first file."""
+    """Infer and store the keys and types of the landed JSON, with each key's first file.
+
+    One row per top-level key, with the narrowest type that holds all its values. It shows when a
+    producer added a field or changed a type.
+    """
     store = Store.scratch(spark)
     bronze.extend_schema(store, LANDING_LINES.read(spark, data_dir), batch_id=0)
     return bronze.load_schema(store)
@@ -118,7 +142,11 @@ FROM kinds GROUP BY field_name"""
 
 
 def bronze_unknown_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the values in landed trades for which the wire format has no column."""
+    """List the values in landed trades for which the wire format has no column.
+
+    Silver ignores these values, so this is where schema drift shows. One row per line and unknown
+    key.
+    """
     return drift.unknown_fields(LANDING_LINES.read(spark, data_dir))
 
 
@@ -151,7 +179,11 @@ FROM landing_lines GROUP BY file_name"""
 
 
 def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the folder's listing with what was read, with running tick counts."""
+    """Compare the folder's listing with what was read, with running tick counts.
+
+    One row per file; `status` points to files that are unlisted, unread, empty or were listed while
+    still being written.
+    """
     listing, lines = LANDING_FILES.read(spark, data_dir), LANDING_LINES.read(spark, data_dir)
     return landing_checks.audit_files(listing, lines)
 
@@ -172,7 +204,11 @@ FROM files"""
 
 
 def relanded_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the files that landed again under a new name and would be counted twice."""
+    """Find the files that landed again under a new name and would be counted twice.
+
+    One row per copy, with its original. Line order and blank lines do not matter, but a file that
+    holds only part of another is no copy.
+    """
     return landing_checks.repeated_files(LANDING_LINES.read(spark, data_dir))
 
 

@@ -34,7 +34,11 @@ from tickloom.streaming.runner import drain, with_delivery
 
 
 def medallion_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild every layer from the landed files, and return the stored daily summary."""
+    """Rebuild every layer from the landed files, and return the stored daily summary.
+
+    This is the first run of a deployment, and the way back from any damage to its tables. One row
+    per symbol and UTC day.
+    """
     store = Store.scratch(spark)
     Medallion(store, inputs.landing_folder(spark, data_dir)).refresh(full=True)
     return store.read(tables.DAILY_SUMMARY).drop("candle_count")
@@ -44,7 +48,11 @@ LANDED_DAILY_SUMMARY_SQL = f"WITH {LANDED_TRADES}, {CANDLES}, {DAYS} SELECT * FR
 
 
 def medallion_incremental_refresh(spark: SparkSession, data_dir: str, waves: int = 3) -> DataFrame:
-    """Land the files in waves with a refresh after each, and return the stored averages."""
+    """Land the files in waves with a refresh after each, and return the stored averages.
+
+    It shows the scheduled job at work: each run reads only new files, yet the tables end up as a
+    full rebuild would leave them. One row per symbol and traded minute.
+    """
     medallion = Medallion(Store.scratch(spark), scratch_path(spark, "landing"))
     for wave in archive.waves(LANDING_LINES.read(spark, data_dir), waves):
         archive.restore_files(wave, medallion.landing)
@@ -56,7 +64,11 @@ LANDED_MOVING_AVERAGES_SQL = f"WITH {LANDED_TRADES}, {CANDLES}, {AVERAGES} SELEC
 
 
 def silver_trades_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream stored lines into the table of typed trades that meet the expectations."""
+    """Stream stored lines into the table of typed trades that meet the expectations.
+
+    One row per valid line, whatever its wire shape. Repeats stay, as do trades without an id, time
+    or side, since no expectation forbids them.
+    """
     store = Store.scratch(spark)
     drain(silver.refine_stream(store, LANDING_LINES.stream(spark, data_dir)))
     return store.read(tables.SILVER_TRADES).drop("day", "batch_id")
@@ -69,7 +81,11 @@ FROM ticks WHERE is_valid"""
 
 
 def silver_ohlc_1m(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and return the one-minute candles."""
+    """Store and return the one-minute candles.
+
+    One row per symbol and minute with a trade. Charts, summaries and indicators all start from this
+    table instead of the ticks.
+    """
     store = inputs.store_with(tables.CANDLES, inputs.candles(spark, data_dir))
     return store.read(tables.CANDLES).drop("day")
 
@@ -78,7 +94,11 @@ CANDLES_SQL = f"WITH {TRADES}, {CANDLES} SELECT * FROM candles"
 
 
 def gold_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and return the roll-up of the candles per symbol and UTC day."""
+    """Store and return the roll-up of the candles per symbol and UTC day.
+
+    Volatility is the sample standard deviation of the minute closes, in price units; the return
+    runs from the day's first price to its last.
+    """
     summary = daily_summary(inputs.candles(spark, data_dir))
     store = inputs.store_with(tables.DAILY_SUMMARY, summary)
     return store.read(tables.DAILY_SUMMARY).drop("candle_count")
@@ -88,7 +108,11 @@ DAILY_SUMMARY_SQL = f"WITH {TRADES}, {CANDLES}, {DAYS} SELECT * FROM days"
 
 
 def gold_moving_avgs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and return the 7- and 25-candle moving averages."""
+    """Store and return the 7- and 25-candle moving averages.
+
+    One row per candle. The averages run across gaps and midnights and are rounded to cents; they
+    smooth the price chart and underlie the signals.
+    """
     averages = moving_averages(inputs.candles(spark, data_dir))
     store = inputs.store_with(tables.MOVING_AVERAGES, averages)
     return store.read(tables.MOVING_AVERAGES).drop("day")
@@ -98,7 +122,11 @@ MOVING_AVERAGES_SQL = f"WITH {TRADES}, {CANDLES}, {AVERAGES} SELECT * FROM avera
 
 
 def gold_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and return the moving averages' crossovers as buy and sell signals."""
+    """Store and return the moving averages' crossovers as buy and sell signals.
+
+    One row per candle, from a symbol's 25th on, at which the 7-candle mean moves above (BUY) or
+    below (SELL) the 25-candle mean. The means are not rounded.
+    """
     signals = crossovers(inputs.candles(spark, data_dir))
     return inputs.store_with(tables.SIGNALS, signals).read(tables.SIGNALS)
 
@@ -107,7 +135,11 @@ SIGNALS_SQL = f"WITH {TRADES}, {CANDLES}, {SIGNALS} SELECT * FROM signals"
 
 
 def late_ticks_refresh(spark: SparkSession, data_dir: str, late_minutes: int = 10) -> DataFrame:
-    """Build the tables from the on-time trades, fold the late ones in, and list what changed."""
+    """Build the tables from the on-time trades, fold the late ones in, and list what changed.
+
+    One row per candle that got a trade more than `late_minutes` late, so that consumers know which
+    published figures were revised.
+    """
     store, trades = Store.scratch(spark), inputs.trades(spark, data_dir)
     is_late = f"unix_micros(ingest_time) - unix_micros(trade_ts) > {late_minutes * 60_000_000}"
     gold.fold_trades(store, trades.where(f"NOT {is_late}"), batch_id=0)
@@ -129,7 +161,11 @@ def silver_backfill_from_bronze(
     first: date = date(2024, 3, 4),
     last: date = date(2024, 3, 10),
 ) -> DataFrame:
-    """Reprocess some days of Silver with price bands added, and compare each day's rows."""
+    """Reprocess some days of Silver with price bands added, and compare each day's rows.
+
+    This is how a changed cleaning rule reaches old data without a rebuild. One row per trade day;
+    only the days `first` through `last` can lose rows.
+    """
     store, lines = Store.scratch(spark), LANDING_LINES.read(spark, data_dir)
     silver.append_batch(store, lines, silver.FIRST_BATCH)
     before = materialize(store.read(tables.SILVER_TRADES).groupBy("day").count())
@@ -157,7 +193,11 @@ FROM judged GROUP BY day"""
 
 
 def trades_latest_upsert(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
-    """Merge the ticks, batch by batch, into a table of each trade's latest version."""
+    """Merge the ticks, batch by batch, into a table of each trade's latest version.
+
+    Exchanges correct trades by sending them again. One row per symbol and id: the version delivered
+    last, whatever the order of the batches.
+    """
     store, ticks = Store.scratch(spark), with_delivery(REPLAY_TICKS.read(spark, data_dir), batches)
     for batch in range(batches):
         silver.upsert_trades(store, ticks.where(f"delivery = {batch}"))
@@ -176,7 +216,10 @@ QUALIFY 1 = row_number() OVER (
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store trades, candles and daily summary, each from the one before, and compare them."""
+    """Store trades, candles and daily summary, each from the one before, and compare them.
+
+    One row per symbol and day; `agrees` is false where a layer lost, doubled or altered trades.
+    """
     store = Store.scratch(spark)
     trades = inputs.trades(spark, data_dir).withColumn("day", utc_day("trade_ts"))
     store.write_batch(tables.SILVER_TRADES, trades.hint("rebalance", "day"), silver.FIRST_BATCH)

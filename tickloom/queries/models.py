@@ -23,7 +23,11 @@ _PAIRS = f"""{TRADES}, {CANDLES}, {RETURNS}, pairs AS (
 
 
 def return_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The correlation of minute returns for all pairs of symbols that share 30 minutes."""
+    """The correlation of minute returns for all pairs of symbols that share 30 minutes.
+
+    One row per pair, over just the minutes in which both have a return; it shows which positions
+    diversify each other.
+    """
     return comovement.correlations(inputs.returns(spark, data_dir))
 
 
@@ -36,7 +40,10 @@ FROM pairs WHERE symbol_a < symbol_b AND shared_minutes >= 30"""
 def correlated_symbol_groups(
     spark: SparkSession, data_dir: str, min_shared: int = 60, min_correlation: float = 0.7
 ) -> DataFrame:
-    """The groups of symbols that move together, directly or through others."""
+    """The groups of symbols that move together, directly or through others.
+
+    One row per symbol. A group is named after its smallest symbol and amounts to a single exposure.
+    """
     return comovement.symbol_groups(inputs.candles(spark, data_dir), min_shared, min_correlation)
 
 
@@ -53,7 +60,11 @@ FROM reach GROUP BY symbol"""
 
 
 def lead_symbol_beta(spark: SparkSession, data_dir: str, lead: str = LEAD_SYMBOL) -> DataFrame:
-    """Per symbol, the line that best explains its minute returns by the lead symbol's."""
+    """Per symbol, the line that best explains its minute returns by the lead symbol's.
+
+    `beta` is the ratio for hedging with the lead symbol, and `r_squared` the share of the variance
+    that this removes.
+    """
     return comovement.betas(inputs.returns(spark, data_dir), lead)
 
 
@@ -64,40 +75,67 @@ FROM pairs WHERE symbol_a = '{LEAD_SYMBOL}' AND shared_minutes >= 30"""
 
 
 def return_factors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three main common factors of all minute returns, with each symbol's loading."""
+    """The three main common factors of all minute returns, with each symbol's loading.
+
+    These are the principal components of the covariance matrix; the first is usually the market as
+    a whole.
+    """
     return factors.common_factors(inputs.returns(spark, data_dir))
 
 
 def volatility_forecast(
     spark: SparkSession, data_dir: str, cutoff: date = FIRST_SCORED_DAY
 ) -> DataFrame:
-    """A linear forecast of the size of each minute's move from `cutoff` on."""
+    """A linear forecast of the size of each minute's move from `cutoff` on.
+
+    One model for all symbols is fitted on the earlier days, from the mean size of the last 1, 7 and
+    25 moves.
+    """
     return forecasts.move_size_forecast(inputs.returns(spark, data_dir), cutoff)
 
 
 def next_minute_direction(
     spark: SparkSession, data_dir: str, cutoff: date = FIRST_SCORED_DAY
 ) -> DataFrame:
-    """The chance of a higher close for each minute from `cutoff` on, with the outcome."""
+    """The chance of a higher close for each minute from `cutoff` on, with the outcome.
+
+    The model is fitted on the earlier days and sees only the minute before, so its accuracy here is
+    that of real use.
+    """
     return forecasts.direction_forecast(inputs.returns(spark, data_dir), cutoff)
 
 
 def market_regime_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Symbol-hours sorted into four regimes by price growth and volatility."""
+    """Symbol-hours sorted into four regimes by price growth and volatility.
+
+    Regime 0 is the calmest. Hours with fewer than five returns are left out.
+    """
     return regimes.hourly_regimes(inputs.returns(spark, data_dir))
 
 
 def garch_volatility_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A model of volatility clustering per symbol, and its next variance."""
+    """A model of volatility clustering per symbol, and its next variance.
+
+    `alpha` is how strongly a move raises the variance and `beta` how long that lasts. Symbols need
+    50 returns.
+    """
     return garch.fit_garch(inputs.returns(spark, data_dir))
 
 
 def price_band_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's price sanity band, learned from its own trades."""
+    """Each symbol's price sanity band, learned from its own trades.
+
+    Log prices beyond three standard deviations are removed until none is left. The result can
+    replace bands that are kept by hand.
+    """
     return bands.calibrate_bands(inputs.trades(spark, data_dir))
 
 
 def trade_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every trade with a score for how unusual its price, size and timing are for its symbol."""
+    """Every trade with a score for how unusual its price, size and timing are for its symbol.
+
+    The score combines robust z-scores; from 6 on a trade is flagged for review, with the leading
+    `reason`.
+    """
     features = anomalies.trade_features(inputs.trades(spark, data_dir))
     return anomalies.score_trades(features, anomalies.learn_profiles(features))

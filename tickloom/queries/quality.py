@@ -12,7 +12,11 @@ from tickloom.sources.store import Store
 
 
 def expectation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the landed ticks that pass and fail each expectation on the way to Silver."""
+    """Count the landed ticks that pass and fail each expectation on the way to Silver.
+
+    One row per expectation, and `all_rules` for what Silver keeps. A line counts under every rule
+    it breaks; `has_time` only warns.
+    """
     lines = LANDING_LINES.read(spark, data_dir).select("raw_line")
     return quality.expectation_counts(parse_ticks(lines))
 
@@ -29,10 +33,12 @@ FROM verdicts GROUP BY expectation"""
 
 
 def rejected_ticks_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and return the lines that Silver drops, with the rules they broke."""
-    store = Store.scratch(spark)
-    silver.quarantine_lines(store, LANDING_LINES.read(spark, data_dir))
-    return store.read(tables.REJECTED_LINES)
+    """Store and return the lines that Silver drops, with the rules they broke.
+
+    File and line number are kept, so that each can be traced and repaired.
+    """
+    rejected = silver.rejected_lines(LANDING_LINES.read(spark, data_dir))
+    return inputs.store_with(tables.REJECTED_LINES, rejected).read(tables.REJECTED_LINES)
 
 
 REJECTED_LINES_SQL = f"""
@@ -44,7 +50,11 @@ FROM ticks WHERE NOT is_valid"""
 
 
 def price_band_expectation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the trades outside their symbol's price band, and count the outcome."""
+    """Quarantine the trades outside their symbol's price band, and count the outcome.
+
+    Bands catch prices that are positive but off by a decimal place. One row per traded symbol; a
+    missing band or limit fails nothing.
+    """
     trades, bands = inputs.trades(spark, data_dir), PRICE_BANDS.read(spark, data_dir)
     return silver.split_by_band(Store.scratch(spark), trades, bands)
 
@@ -59,7 +69,10 @@ FROM trades LEFT JOIN price_bands bands ON trades.symbol = bands.symbol GROUP BY
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each symbol-day's trades by how late they arrived."""
+    """Count each symbol-day's trades by how late they arrived.
+
+    The spread tells how long a grace period should be, and how far back refreshes reach.
+    """
     return tick_checks.arrival_delays(inputs.trades(spark, data_dir))
 
 
@@ -74,7 +87,10 @@ FROM (SELECT *, epoch_us(ingest_time) // 1000 - trade_time AS delay FROM trades)
 
 
 def grace_period_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per day the trades and candles that each of several grace periods would miss."""
+    """Count per day the trades and candles that each of several grace periods would miss.
+
+    Final candles trade completeness for speed; this puts a number on both before one is chosen.
+    """
     return tick_checks.grace_tradeoff(inputs.trades(spark, data_dir))
 
 
@@ -89,7 +105,11 @@ FROM judged GROUP BY ALL"""
 
 
 def trade_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ranges of trade ids that each symbol lacks, so they can be fetched again."""
+    """List the ranges of trade ids that each symbol lacks, so they can be fetched again.
+
+    One row per gap between two ids that were seen, however wide. Ticks count even if their other
+    values are invalid.
+    """
     return tick_checks.missing_ids(REPLAY_TICKS.read(spark, data_dir))
 
 
@@ -104,7 +124,11 @@ FROM neighbours WHERE higher - lower > 1"""
 
 
 def price_spike_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the trades at over twice or under half the median of the 25 closes before them."""
+    """Find the trades at over twice or under half the median of the 25 closes before them.
+
+    These bad prints pass every fixed rule. Trades with fewer than 25 earlier candles are not
+    judged.
+    """
     return tick_checks.price_spikes(inputs.trades(spark, data_dir), inputs.candles(spark, data_dir))
 
 

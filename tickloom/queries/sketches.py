@@ -8,20 +8,32 @@ from tickloom.sources.datasets import FEED_MESSAGES, REPLAY_TICKS
 
 
 def approx_trade_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typical and extreme trade values per symbol."""
+    """Typical and extreme trade values per symbol.
+
+    The median, 90th and 99th percentile are each within 0.1% of the true rank.
+    """
     return sketches.trade_size_quantiles(inputs.trades(spark, data_dir))
 
 
 def approx_distinct_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many different trades each day's deliveries hold, and all days so far."""
+    """How many different trades each day's deliveries hold, and all days so far.
+
+    The gap to the exact number of deliveries sizes the repeats. Estimates are within a few percent.
+    """
     return sketches.distinct_trades(REPLAY_TICKS.read(spark, data_dir))
 
 
 def approx_busiest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The prices at which at least about 1% of a symbol's trades happened."""
+    """The prices at which at least about 1% of a symbol's trades happened.
+
+    Such levels attract orders. Counts are within 0.25% of the symbol's trades.
+    """
     return sketches.busiest_prices(inputs.trades(spark, data_dir))
 
 
 def approx_feed_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly percentiles of the time between an event's sending and its arrival."""
+    """Hourly percentiles of the time between an event's sending and its arrival.
+
+    Negative values are kept, because they reveal a skewed clock.
+    """
     return sketches.feed_latency(FEED_MESSAGES.read(spark, data_dir))

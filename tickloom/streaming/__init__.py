@@ -3,6 +3,6 @@
 Each job returns a `DataStreamWriter` with its sink and checkpoint set. Pass it to `runner.drain`
 to process what has arrived and stop, or give it a trigger and `start()` it to keep it running.
 
-Jobs that must accept a trade however late it comes keep their state in tables partitioned by
-batch, not in Spark's state store, which could never evict any of it.
+A job that accepts trades however late they come could never evict anything from Spark's state
+store. Such jobs use it only for a row per hour or symbol-day, and keep larger state in tables.
 """

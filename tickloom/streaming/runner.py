@@ -1,13 +1,14 @@
 """Running streams to completion, and replaying stored ticks through them."""
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tickloom.execution import scratch_path
-from tickloom.session import modern_parquet
+from tickloom.execution import is_small, scratch_path
+from tickloom.session import modern_parquet, settings
 from tickloom.sources import folders
 
 # Row groups of this many ticks let even a small delivery be read by several tasks.
@@ -55,10 +56,11 @@ def replay(
     folders.create(spark, inbox)
     stream = spark.readStream.schema(ticks.schema).parquet(inbox, recursiveFileLookup=True)
     writers = [job(stream) for job in jobs]
-    for delivery in range(deliveries):
-        if folders.exists(spark, f"{staged}/delivery={delivery}"):
-            folders.reveal(spark, f"{staged}/delivery={delivery}", f"{inbox}/{delivery}")
-            drain(*writers)
+    with _partitions_for(ticks):
+        for delivery in range(deliveries):
+            if folders.exists(spark, f"{staged}/delivery={delivery}"):
+                folders.reveal(spark, f"{staged}/delivery={delivery}", f"{inbox}/{delivery}")
+                drain(*writers)
 
 
 def with_delivery(ticks: DataFrame, deliveries: int) -> DataFrame:
@@ -68,3 +70,10 @@ def with_delivery(ticks: DataFrame, deliveries: int) -> DataFrame:
     ends = ticks.agg(F.percentile_approx(arrival, shares, 100)).first()[0] or []
     ended_before = ((arrival > end).cast("int") for end in ends[:-1])
     return ticks.withColumn("delivery", sum(ended_before, F.lit(0)))
+
+
+def _partitions_for(ticks: DataFrame) -> AbstractContextManager[None]:
+    """One shuffle partition per core for few ticks, as Spark never merges partitions of state."""
+    spark = ticks.sparkSession
+    per_core = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
+    return settings(spark, per_core if is_small(ticks) else {})
