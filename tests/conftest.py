@@ -27,10 +27,10 @@ settings.load_profile("spark")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """A small local session, in a time zone that exposes any reliance on UTC."""
+    """A small session that retries tasks, in a time zone that exposes any reliance on UTC."""
     scratch = tmp_path_factory.mktemp("spark")
     session = build_session(
-        "local[4]",
+        "local[4, 2]",
         {
             "spark.driver.memory": "3g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",

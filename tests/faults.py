@@ -4,6 +4,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 
 from tickloom.sources.store import Store, Table
 
@@ -27,3 +29,14 @@ def crash_after_writing(table: Table | None) -> Iterator[None]:
         for name in ("write_batch", "replace_partitions"):
             patch.setattr(Store, name, then_crash(getattr(Store, name)))
         yield
+
+
+def losing_first_attempts(rows: DataFrame) -> DataFrame:
+    """The same rows, from tasks that each die once after they have produced their share."""
+
+    def pass_on_and_die(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("simulated loss of a task")
+
+    return rows.mapInArrow(pass_on_and_die, rows.schema)

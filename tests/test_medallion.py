@@ -148,6 +148,15 @@ def test_runs_that_crash_between_layers_are_completed_by_the_next(store, landing
     assert checked.groupBy().sum("passed").first()[0] == len(SPARSE_WEEK)
 
 
+def test_a_large_backlog_is_refined_in_several_batches(store, landing, medallion, monkeypatch):
+    monkeypatch.setattr("tickloom.sources.landing.BYTES_PER_BATCH", 1)
+    for number in range(3):
+        land(landing, f"{number}.json", SPARSE_WEEK[number::3])
+    medallion.refresh()
+    assert len(store.partitions(tables.EXPECTATION_LOG)) >= 3
+    assert_built_from(store, SPARSE_WEEK)
+
+
 def test_files_without_a_usable_trade_build_empty_tables(spark, store, landing, medallion):
     medallion.refresh()
     assert all(spark.table(store.name(table)).isEmpty() for table in LAYERS)

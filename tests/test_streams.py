@@ -9,7 +9,7 @@ import pytest
 from tests import brute_force, builders
 from tests.builders import START, Tick, tick
 from tests.compare import assert_rows, assert_same_rows, records
-from tests.faults import crash_after_writing
+from tests.faults import crash_after_writing, losing_first_attempts
 from tickloom.functions.clock import DAY, HOUR, MINUTE, SECOND
 from tickloom.operators.signals import crossovers
 from tickloom.plans import tables
@@ -65,6 +65,14 @@ def test_a_candle_is_published_once_when_its_deadline_has_come(store, deliver):
     assert_rows(store.read(final.LATE_TRADES).select("price"), [(8.0,), (7.0,)])
 
 
+def test_lost_tasks_double_neither_candles_nor_late_trades(spark, store):
+    ticks = [tick(n * SECOND, delay=n % 2 * HOUR) for n in range(40)]
+    batch = losing_first_attempts(builders.frame(spark, "replay_ticks", ticks))
+    assert final.publish_candles(store, batch, batch_id=0) == 20
+    assert store.read(final.LATE_TRADES).count() == 20
+    assert_rows(store.read(final.FINAL_CANDLES).drop("batch_id"), brute_force.candles(ticks[::2]))
+
+
 def test_alerts_carry_the_averages_across_batches(spark, store, deliver):
     ticks = [tick(n * HOUR, 100.0 + abs(n % 20 - 10)) for n in range(70)]
     deliver(final.crossover_alerts, *ticks[:1])

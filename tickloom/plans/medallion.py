@@ -11,7 +11,7 @@ from tickloom.functions.clock import on_days
 from tickloom.operators.quality import TICK_RULES, Expectation
 from tickloom.plans import bronze, gold, silver, tables
 from tickloom.sources import folders
-from tickloom.sources.landing import ANY_FILE_AGE
+from tickloom.sources.landing import file_stream
 from tickloom.sources.store import Store
 from tickloom.streaming.runner import drain
 
@@ -55,8 +55,7 @@ class Medallion:
 
     def refresh_silver(self) -> None:
         """Append the valid trades of the Bronze lines that Silver has not seen yet."""
-        spark = self.store.spark
-        reader = spark.readStream.schema(tables.BRONZE_TICKS.columns).options(**ANY_FILE_AGE)
+        reader = file_stream(self.store.spark).schema(tables.BRONZE_TICKS.columns)
         lines = reader.parquet(self.store.location(tables.BRONZE_TICKS))
         drain(silver.refine_stream(self.store, lines, self.rules, self.bands))
 

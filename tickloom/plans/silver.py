@@ -21,10 +21,14 @@ from tickloom.streaming.runner import each_batch
 # Reprocessed days are stored as if the first batch had brought them.
 FIRST_BATCH = 0
 
+# Ranges of 16 million ids take turns among few enough partitions that random ids cannot flood them.
+_ID_RANGE_BITS = 24
+_ID_BLOCKS = 128
+
 
 def id_block() -> Column:
     """The partition of a trade id. Ids count up, so one delivery falls into few of them."""
-    return F.pmod(F.shiftright("trade_id", 24), 4096)
+    return F.pmod(F.shiftright("trade_id", _ID_RANGE_BITS), _ID_BLOCKS)
 
 
 def refine_stream(
@@ -90,7 +94,9 @@ def split_by_band(store: Store, trades: DataFrame, bands: DataFrame) -> DataFram
         lambda: store.replace(tables.BANDED_TRADES, quality.accepted(banded, [WITHIN_BAND])),
         lambda: store.replace(tables.OUT_OF_BAND_TRADES, quality.rejected(banded, [WITHIN_BAND])),
     )
-    return quality.band_outcomes(banded)
+    passed = store.read(tables.BANDED_TRADES).select("symbol", "has_band")
+    failed = store.read(tables.OUT_OF_BAND_TRADES).withColumn("has_band", F.lit(True))
+    return quality.band_outcomes(passed.unionByName(failed, allowMissingColumns=True))
 
 
 def upsert_trades(store: Store, ticks: DataFrame) -> None:

@@ -77,8 +77,8 @@ REJECTED_LINES = Table(
 BANDED_TRADES = Table(
     "silver_trades_in_band",
     "silver",
-    "Trades priced inside the sanity band of their symbol.",
-    f"{TRADE}, notional double",
+    "Trades priced inside the sanity band of their symbol, or without one.",
+    f"{TRADE}, notional double, has_band boolean",
     rebalance=False,
 )
 OUT_OF_BAND_TRADES = Table(

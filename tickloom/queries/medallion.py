@@ -30,7 +30,7 @@ from tickloom.queries.sql import (
 from tickloom.sources import archive
 from tickloom.sources.datasets import LANDING_LINES, PRICE_BANDS, REPLAY_TICKS
 from tickloom.sources.store import Store
-from tickloom.streaming.runner import drain, with_delivery
+from tickloom.streaming.runner import delivery_filters, drain
 
 
 def medallion_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,9 +198,9 @@ def trades_latest_upsert(spark: SparkSession, data_dir: str, batches: int = 3) -
     Exchanges correct trades by sending them again. One row per symbol and id: the version delivered
     last, whatever the order of the batches.
     """
-    store, ticks = Store.scratch(spark), with_delivery(REPLAY_TICKS.read(spark, data_dir), batches)
-    for batch in range(batches):
-        silver.upsert_trades(store, ticks.where(f"delivery = {batch}"))
+    store, ticks = Store.scratch(spark), REPLAY_TICKS.read(spark, data_dir)
+    for in_batch in delivery_filters(ticks, batches):
+        silver.upsert_trades(store, ticks.where(in_batch))
     return store.read(tables.LATEST_TRADES).drop("id_block")
 
 

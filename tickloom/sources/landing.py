@@ -6,14 +6,18 @@ from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tickloom.functions import ColumnOrName
 from tickloom.functions.wire import has_content
 from tickloom.session import settings
 from tickloom.sources import folders
 
+# A larger backlog is taken in several batches, so that a failure loses only the last one's work.
+BYTES_PER_BATCH = 1 << 40
+
 # By default a file stream skips files modified over a week before the newest one it has seen.
-ANY_FILE_AGE = {"maxFileAge": "36500d"}
+_ANY_FILE_AGE = "36500d"
 
 
 def file_name(uri: ColumnOrName) -> Column:
@@ -36,6 +40,14 @@ def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
     )
 
 
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that skips no file, in batches of `files_per_batch` or else of a bounded size."""
+    reader = spark.readStream.option("maxFileAge", _ANY_FILE_AGE)
+    if files_per_batch is None:
+        return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
+    return reader.option("maxFilesPerTrigger", files_per_batch)
+
+
 def stream_lines(
     spark: SparkSession, landing: str, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -44,10 +56,8 @@ def stream_lines(
     Lines stay text: the wire keys differ only by case, which columns cannot, and text keeps
     the keys that nobody expected. Blank lines are left out.
     """
-    reader = spark.readStream.options(recursiveFileLookup=True, **ANY_FILE_AGE)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _with_provenance(reader.text(landing))
+    reader = file_stream(spark, files_per_batch)
+    return _with_provenance(reader.text(landing, recursiveFileLookup=True))
 
 
 def read_lines(spark: SparkSession, landing: str) -> DataFrame:

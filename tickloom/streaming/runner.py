@@ -1,9 +1,10 @@
 """Running streams to completion, and replaying stored ticks through them."""
 
+import itertools
 from collections.abc import Callable
 from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -63,13 +64,20 @@ def replay(
                 drain(*writers)
 
 
-def with_delivery(ticks: DataFrame, deliveries: int) -> DataFrame:
-    """Add `delivery`, from 0 to `deliveries - 1`, by quantiles of `ingest_time`."""
-    arrival = F.unix_micros("ingest_time")
+def delivery_filters(ticks: DataFrame, deliveries: int) -> list[Column]:
+    """One range of `ingest_time` per delivery, cut at quantiles so that they are of like size."""
     shares = [number / deliveries for number in range(1, deliveries + 1)]
-    ends = ticks.agg(F.percentile_approx(arrival, shares, 100)).first()[0] or []
-    ended_before = ((arrival > end).cast("int") for end in ends[:-1])
-    return ticks.withColumn("delivery", sum(ended_before, F.lit(0)))
+    quantiles = ticks.agg(F.percentile_approx(F.unix_micros("ingest_time"), shares, 100)).first()[0]
+    cuts = (quantiles or [0] * deliveries)[:-1]
+    after = [F.col("ingest_time") > F.timestamp_micros(F.lit(cut)) for cut in cuts]
+    limits = [F.lit(True), *after, F.lit(False)]
+    return [begun & ~ended for begun, ended in itertools.pairwise(limits)]
+
+
+def with_delivery(ticks: DataFrame, deliveries: int) -> DataFrame:
+    """Add `delivery`, the number of the one of `delivery_filters` that a tick passes."""
+    numbers = enumerate(delivery_filters(ticks, deliveries))
+    return ticks.withColumn("delivery", F.coalesce(*(F.when(holds, n) for n, holds in numbers)))
 
 
 def _partitions_for(ticks: DataFrame) -> AbstractContextManager[None]:
