@@ -82,7 +82,7 @@ def _as_candles(parts: DataFrame) -> DataFrame:
 def _hashed_parts(trades: DataFrame, group: list[str]) -> DataFrame:
     """Reduce each minute's trades to a few parts without sorting them.
 
-    Trade order is packed into one bigint, which makes this a hash aggregate and about three times
+    Trade order is packed into one bigint, which makes this a hash aggregate and more than twice
     as fast on busy symbols. What does not fit into it joins the grouping key, so the order stays
     exact: the id's high bits, the price's scale, and any price of more than seven digits.
     """
