@@ -4,11 +4,15 @@ import sys
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+
+from tickloom.session import settings
+from tickloom.sources import folders
 
 BROADCAST_BYTES = 32 << 20
 SMALL_BYTES_PER_CORE = 16 << 20
@@ -41,6 +45,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark drop each query's shuffle files when it ends, for results that are stored."""
+    return settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
+@contextmanager
+def scratch_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` as Parquet in a new folder, which is removed when the `with` block ends."""
+    spark = rows.sparkSession
+    with folders.temporary(spark, f"{shared_folder(spark)}/tickloom") as folder:
+        rows.write.parquet(f"{folder}/rows")
+        yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` cached inside a `with` block; lost blocks are recomputed from their lineage."""
@@ -52,16 +70,27 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def broadcast_if_small(lookup: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
-    """Mark a flat lookup table for broadcast if its measured size is at most `limit` bytes.
+    """Mark a lookup table for broadcast if its measured size is at most `limit` bytes.
 
     A larger one is joined by shuffle, where adaptive execution splits the hot keys.
     """
-    texts = [name for name, kind in lookup.dtypes if kind == "string"]
-    row_bytes = F.octet_length(F.concat_ws("", *texts)) + 8 * (1 + len(lookup.columns))
-    size = lookup.agg(F.sum(row_bytes)).first()[0] or 0
+    size = lookup.agg(F.sum(_bytes_of(F.struct(*lookup.columns), lookup.schema))).first()[0] or 0
     return F.broadcast(lookup) if size <= limit else lookup.hint("merge")
 
 
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """About how much room a value takes in one of Spark's rows."""
+    slot = F.lit(8).cast("bigint")
+    if isinstance(kind, StructType):
+        return sum((_bytes_of(value[field.name], field.dataType) for field in kind), slot)
+    if isinstance(kind, ArrayType):
+        size = F.aggregate(value, slot, lambda sum_, item: sum_ + _bytes_of(item, kind.elementType))
+        return F.coalesce(size, slot)
+    if isinstance(kind, StringType | BinaryType):
+        return F.coalesce(slot + F.octet_length(value), slot)
+    return slot
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether `rows` come from so little input that an extra stage costs more than it saves."""
     scans = rows._jdf.queryExecution().optimizedPlan().collectLeaves()

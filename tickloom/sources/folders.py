@@ -1,5 +1,9 @@
 """The few folder operations that jobs need, on any file system that Spark can reach."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -27,6 +31,18 @@ def create(spark: SparkSession, path: str) -> None:
         raise OSError(f"cannot create {path}")
 
 
+@contextmanager
+def temporary(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new, uniquely named folder inside `parent` for the length of a `with` block."""
+    path = f"{parent}/temporary-{uuid.uuid4().hex}"
+    create(spark, path)
+    try:
+        yield path
+    finally:
+        file_system, made = _resolve(spark, path)
+        file_system.delete(made, True)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Make an empty file, unless it is there already."""
     file_system, target = _resolve(spark, path)
