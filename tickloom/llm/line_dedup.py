@@ -75,7 +75,7 @@ def drop_repeated_lines(docs: DataFrame, settings: LineSettings = LineSettings()
     texts; a text that loses all its lines becomes empty. Rows with equal id and text are one
     document, so they get the same result.
     """
-    removed = _repeats(docs, settings).groupBy("doc").agg(F.collect_list("line_no").alias("gone"))
+    removed = _repeats(docs, settings).groupBy("doc").agg(F.collect_set("line_no").alias("gone"))
     rows = packed(docs, row_key().alias("doc"), text_of()).join(lookup(removed), "doc", "left")
     # The outer `transform` binds the split text, so that it is not split again for every line.
     remaining = F.expr(
