@@ -43,7 +43,7 @@ def pack_documents(
     The columns are `doc_id`, `piece` (from 0), its `start` in the document, its `length`, its `ids`
     as little-endian unsigned 32-bit integers, `sequence_id`, and the `offset` in that sequence.
 
-    Documents are hashed into pools of about `pool_bytes` of text, which are packed independently;
+    Documents are hashed into pools of about `pool_bytes` of text, which are packed in a task each;
     the result does not depend on how the input is partitioned. `tokenizer_file` defaults to the
     byte-level vocabulary in the folder that `TOKENIZER_DIR` names.
     """
@@ -59,8 +59,8 @@ def pack_documents(
     )
     return (
         texts.withColumn("order", F.xxhash64("doc_id", "text"))
-        .withColumn("pool", F.pmod("order", F.lit(pools)))
-        .repartition(4 * pools, "pool")
+        .withColumn("pool", F.pmod("order", F.lit(pools)).cast("int"))
+        .repartitionById(pools, "pool")
         .sortWithinPartitions("pool", "order")
         .mapInArrow(
             pack,

@@ -1,6 +1,6 @@
 """Token ids from a `tokenizers` file, at the cost of encoding each distinct word once."""
 
-import os
+import re
 import string
 from array import array
 
@@ -14,35 +14,37 @@ from tickloom.llm.arrays import bytes_of
 CACHE_BYTES = 96 << 20
 _BYTES_PER_ENTRY = 140
 
-_LETTER, _VISIBLE = 1, 2
-
-
-def _flags(**flags: tuple[str, int]) -> bytes:
-    return bytes(
-        sum(flag for characters, flag in flags.values() if chr(code) in characters)
-        for code in range(256)
-    )
-
-
 # A byte-level tokenizer never joins a letter with the punctuation after it, nor any visible
-# character with the white space after it. A text may be cut where these two tables share a flag.
-_IS = _flags(
-    letter=(string.ascii_letters, _LETTER),
-    visible=(string.ascii_letters + string.digits + string.punctuation, _VISIBLE),
+# character with the white space after it. A text may be cut where a byte's flags in `_IS` meet
+# those of the next byte in `_ENDS`.
+_LETTER, _VISIBLE = 1, 2
+_IS = bytes(
+    _LETTER * (chr(code) in string.ascii_letters) + _VISIBLE * (0x20 < code < 0x7F)
+    for code in range(256)
+)
+_ENDS = bytes(
+    _LETTER * (chr(code) in string.punctuation) + _VISIBLE * (chr(code) in " \n")
+    for code in range(256)
 )
-_ENDS = _flags(letter=(string.punctuation, _LETTER), visible=(" \n", _VISIBLE))
+
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+# Byte-level vocabularies spell the bytes that Latin-1 cannot print with characters from U+0100 on.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SYMBOLS = [
+    0x100 + _UNPRINTABLE.index(code) if code in _UNPRINTABLE else code for code in range(256)
+]
 
 
 class Encoder:
     """Gives exactly the ids of the tokenizer, to which special tokens' names are ordinary text."""
 
     def __init__(self, definition: str):
-        # Spark runs a task on every core already.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = True
+        self._model = self._tokenizer.model
+        self._by_words = self._works_by_words()
         self._cache: dict[str, bytes] = {}
         self._cached_bytes = 0
 
@@ -50,7 +52,7 @@ class Encoder:
         """The ids of all texts as unsigned 32-bit integers, and the texts' offsets in them."""
         data, offsets = bytes_of(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        if self._works_by_words():
+        if self._by_words:
             is_cut[1:-1] = _word_ends(data)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
@@ -75,15 +77,20 @@ class Encoder:
         if self._cached_bytes > CACHE_BYTES:
             self._cache, self._cached_bytes = {}, 0
         known = list(map(self._cache.get, fragments))
-        places = [place for place, ids in enumerate(known) if ids is None]
-        for start in range(0, len(places), 1024):
-            new = [fragments[place] for place in places[start : start + 1024]]
-            encodings = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            for place, fragment, encoding in zip(places[start : start + 1024], new, encodings):
-                known[place] = self._cache[fragment] = ids = array("I", encoding.ids).tobytes()
+        for place, ids in enumerate(known):
+            if ids is None:
+                fragment = fragments[place]
+                known[place] = self._cache[fragment] = ids = self._encode_anew(fragment)
                 self._cached_bytes += _BYTES_PER_ENTRY + len(fragment) + len(ids)
         return pa.array(known, pa.large_binary())
 
+    def _encode_anew(self, fragment: str) -> bytes:
+        """A plain word needs no splitting, and goes four times as fast straight to the model."""
+        if self._by_words and _PLAIN_WORD.fullmatch(fragment):
+            spelled = fragment.encode().decode("latin-1").translate(_BYTE_SYMBOLS)
+            return array("I", [token.id for token in self._model.tokenize(spelled)]).tobytes()
+        return array("I", self._tokenizer.encode(fragment, add_special_tokens=False).ids).tobytes()
+
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
     """For each byte but the first, whether the text may be cut in front of it."""
