@@ -70,6 +70,8 @@ def test_every_wire_shape_gives_the_same_trade(spark):
 
 def test_odd_lines_read_as_in_plain_python(spark):
     repeated_keys = ['{"p": 1, "p": "2"}', '{"p": 1, "p": null}', '{"data": {"p": 1}, "data": {}}']
+    repeated_keys += ['{"data": {"s": "A"}, "data": 5, "p": 2}', '{"data": 5, "data": {"s": "A"}}']
+    repeated_keys += ['{"data": {"s": "A"}, "data": null}', '{"data": {"s": "A"}, "data": [{}]}']
     nested_symbols = ['{"s": {"base": "A"}, "symbol": "B"}', '{"symbol" : ["A"]}', '{"s": "{}"}']
     assert_parsed_plainly(spark, builders.odd_lines() + repeated_keys + nested_symbols)
 
@@ -85,7 +87,7 @@ _LINES = st.builds(
     lambda record, end, tail: json.dumps(record)[:end] + tail,
     _RECORDS | st.builds(lambda outer, inner: outer | {"data": inner}, _RECORDS, _RECORDS),
     st.none() | st.none() | st.integers(0, 60),
-    st.sampled_from(["", "", "", " ", "}", ",", "{}", '"']),
+    st.sampled_from(["", "", "", " ", "}", ",", "{}", '"', "]", ",null]", "]}", '"\\{}']),
 )
 
 
@@ -117,6 +119,14 @@ def test_a_row_counts_under_every_rule_it_breaks_and_null_fails(spark):
     )
 
 
+def test_text_that_only_begins_like_a_trade_fails_every_rule(spark):
+    trade = '{"s":"A","t":1,"p":"1","q":"1","T":5}'
+    lines = [trade + ",null] junk", f"{trade},{trade}]", trade[:-1] + ',"m":"\\{}']
+    rejected = quality.rejected(parse_ticks(landed(spark, [*lines, f'{{"data":{trade},"data":5}}'])))
+    assert_rows(rejected.select("failed_rules"), [("valid_price,valid_quantity,has_symbol",)] * 4)
+    assert drift.field_statistics(landed(spark, lines)).isEmpty()
+
+
 def test_inferred_types_widen_and_the_last_repeated_key_counts(spark):
     lines = [
         '{"t": 1, "T": 1, "big": 1, "quoted": "1", "none": null, "twice": "x", "twice": []}',

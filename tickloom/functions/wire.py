@@ -1,6 +1,7 @@
 """Reading values out of the exchange's JSON lines."""
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,7 +21,13 @@ SHORT_KEYS = {
 # Every key that a trade record may carry without being a sign of schema drift.
 KNOWN_KEYS = ("e", "E", "M", "ingest_time", *SHORT_KEYS.values(), *SHORT_KEYS)
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+END_KEY = "_end_of_padding"
+
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "_flaw",
+}
 _INTEGER = r"\A[+-]?\d++\z"
 _DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 _STRING = r'"((?:[^"\\]++|\\.)*+)"'
@@ -35,14 +42,33 @@ def parse_padded(text: ColumnOrName, schema: str) -> Column:
     """Parse strict JSON text as the first of two array elements, for `sole_value` to unpack.
 
     On its own, Spark's parser stops after the first value it finds, and would accept a record
-    that has other text glued to its end.
+    that has other text glued to its end. The second element proves that it read on to the end;
+    `schema` must be a map of strings, or a struct with the string field `END_KEY`.
     """
-    return F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{schema}>", _STRICT)
+    padded = F.concat(F.lit('{"_padding":['), text, F.lit(f',{{"{END_KEY}":""}}]}}'))
+    return F.from_json(padded, f"_padding array<{schema}>, _flaw string", _STRICT)
 
 
-def sole_value(padded: str) -> Column:
+def sole_value(padded: Column) -> Column:
     """The value in a column of `parse_padded`; null unless it made up the whole text."""
-    return F.when(F.size(padded) == 2, F.get(padded, 0))
+    values = padded["_padding"]
+    return F.when((F.size(values) == 2) & F.isnotnull(F.get(values, 1)[END_KEY]), F.get(values, 0))
+
+
+def is_flawed(padded: Column) -> Column:
+    """Whether `parse_padded` skipped part of the text, for its syntax or for not fitting a type."""
+    return F.isnotnull(padded["_flaw"])
+
+
+def marked_fields(text: ColumnOrName) -> Column:
+    """A JSON object as a map with the marks of `mark_strings`; null for any other text.
+
+    Any value fits this map, so a flaw can only be one of syntax.
+    """
+    return _using(
+        parse_padded(mark_strings(text), "map<string, string>"),
+        lambda padded: without_repeated_keys(F.when(~is_flawed(padded), sole_value(padded))),
+    )
 
 
 def read_integer(text: Column) -> Column:
@@ -94,12 +120,21 @@ def json_kind(marked: Column) -> Column:
     )
 
 
-def without_repeated_keys(name: str) -> Column:
+def without_repeated_keys(parsed: Column) -> Column:
     """A parsed map with only the last entry of each key."""
-    keys, count = F.map_keys(name), F.size(name)
-    last_entries = F.filter(
-        F.map_entries(name),
-        lambda entry, index: ~F.array_contains(F.slice(keys, index + 2, count), entry["key"]),
-    )
-    all_differ = F.size(F.array_distinct(keys)) == count
-    return F.when(all_differ, F.col(name)).otherwise(F.map_from_entries(last_entries))
+
+    def last_entries(fields: Column) -> Column:
+        keys, count = F.map_keys(fields), F.size(fields)
+        entries = F.filter(
+            F.map_entries(fields),
+            lambda entry, index: ~F.array_contains(F.slice(keys, index + 2, count), entry["key"]),
+        )
+        all_differ = F.size(F.array_distinct(keys)) == count
+        return F.when(all_differ, fields).otherwise(F.map_from_entries(entries))
+
+    return _using(parsed, last_entries)
+
+
+def _using(value: Column, expression: Callable[[Column], Column]) -> Column:
+    """An expression of a value that is computed only once, however often it occurs there."""
+    return F.transform(F.array(value), expression)[0]

@@ -1,6 +1,6 @@
 """Which keys and types landed JSON really has, as opposed to those the parser knows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.execution import spread
@@ -36,19 +36,44 @@ def inferred_schema(statistics: DataFrame) -> DataFrame:
     """Combine `field_statistics`, of any number of runs, into the narrowest type per key."""
     is_null = F.col("value_type") == "null"
     types = F.sort_array(F.collect_set(F.when(~is_null, F.col("value_type"))))
-    inferred_type = (
-        F.when(F.size(types) == 1, types[0])
-        .when(types == F.lit(["double", "long"]), "double")
-        .otherwise("string")
-    )
     return statistics.groupBy("field_name").agg(
-        inferred_type.alias("inferred_type"),
+        _narrowest(types).alias("inferred_type"),
         F.sum("line_count").alias("line_count"),
         F.sum(F.when(is_null, F.col("line_count")).otherwise(0)).alias("null_count"),
         F.min("first_file").alias("first_file"),
     )
 
 
+def extended_schema(schema: DataFrame, statistics: DataFrame) -> DataFrame:
+    """The schema version that follows from the one before and the `field_statistics` since.
+
+    Each field has the `value_types` seen so far, its `inferred_type`, whether that was `added`,
+    `retyped` or `unchanged`, and the number of `new_lines` that have it.
+    """
+    known = schema.select(
+        "field_name",
+        F.explode_outer("value_types").alias("value_type"),
+        F.col("inferred_type").alias("former_type"),
+    )
+    change_type = (
+        F.when(F.isnull("former_type"), "added")
+        .when(F.expr("former_type != inferred_type"), "retyped")
+        .otherwise("unchanged")
+    )
+    return (
+        known.unionByName(statistics, allowMissingColumns=True)
+        .groupBy("field_name")
+        .agg(
+            F.sort_array(F.collect_set(F.expr("nullif(value_type, 'null')"))).alias("value_types"),
+            F.max("former_type").alias("former_type"),
+            F.zeroifnull(F.sum("line_count")).alias("new_lines"),
+        )
+        .withColumn("inferred_type", _narrowest(F.col("value_types")))
+        .withColumn("change_type", change_type)
+        .drop("former_type")
+    )
+
+
 def unknown_fields(lines: DataFrame) -> DataFrame:
     """One row for each key of a trade payload that the wire format does not define."""
     fields, value = F.col("fields"), F.col("value")
@@ -56,8 +81,7 @@ def unknown_fields(lines: DataFrame) -> DataFrame:
     is_trade = F.coalesce(fields["$e"] == "$trade", F.lit(True))
     return (
         _with_fields(spread(lines).where(~layouts.is_usual("raw_line")))
-        .withColumn("inner", inner)
-        .withColumn("fields", F.coalesce(wire.without_repeated_keys("inner"), fields))
+        .withColumn("fields", F.coalesce(wire.without_repeated_keys(inner), fields))
         .select("file_name", "line_no", F.explode(F.when(is_trade, fields)))
         .select(
             "file_name",
@@ -70,10 +94,15 @@ def unknown_fields(lines: DataFrame) -> DataFrame:
     )
 
 
-def _with_fields(lines: DataFrame) -> DataFrame:
-    """Add the top-level keys and values of `raw_line`, with the marks of `wire.mark_strings`."""
+def _narrowest(types: Column) -> Column:
+    """The type that holds values of all the types in a sorted array."""
     return (
-        lines.withColumn("fields", wire.parse_padded(wire.mark_strings("raw_line"), _FIELDS))
-        .withColumn("fields", wire.sole_value("fields"))
-        .withColumn("fields", wire.without_repeated_keys("fields"))
+        F.when(F.size(types) == 1, types[0])
+        .when(types == F.lit(["double", "long"]), "double")
+        .otherwise("string")
     )
+
+
+def _with_fields(lines: DataFrame) -> DataFrame:
+    """Add the top-level keys and values of `raw_line`, with the marks of `wire.mark_strings`."""
+    return lines.withColumn("fields", wire.marked_fields("raw_line"))

@@ -9,6 +9,9 @@ from tickloom.execution import spread
 from tickloom.functions import ColumnOrName, wire
 from tickloom.functions.clock import instant
 
+# The event type and each field of a tick, with the keys that it may have in any wire shape.
+TICK_KEYS = {"event": ("e",)} | {field: (key, field) for field, key in wire.SHORT_KEYS.items()}
+
 # How each typed field is read; a field of any other name is text.
 _READERS = {
     "trade_id": wire.read_integer,
@@ -25,9 +28,7 @@ def parse_ticks(lines: DataFrame) -> DataFrame:
 
     Nothing is validated here: a malformed line stays, with nulls, for the expectations to count.
     """
-    keys = {field: (short, field) for field, short in wire.SHORT_KEYS.items()}
-    lines = spread(lines).where(wire.has_content("raw_line"))
-    ticks = with_payload(lines, "raw_line", {"event": ("e",), **keys})
+    ticks = with_payload(spread(lines).where(wire.has_content("raw_line")), "raw_line", TICK_KEYS)
     return with_trade_columns(ticks.where("event IS NULL OR event = 'trade'").drop("event"))
 
 
@@ -56,25 +57,32 @@ def with_payload(rows: DataFrame, text: str, fields: Mapping[str, Sequence[str]]
     # Only a variant shows whether a symbol that starts with a bracket was a string.
     variants = fields.get("symbol", ())
     members = ", ".join(f"{key}: {'variant' if key in variants else 'string'}" for key in keys)
-    schema = f"struct<{members}, data: struct<{members}>>"
+    schema = f"struct<{members}, data: struct<{members}>, {wire.END_KEY}: string>"
     # Spark cannot tell the fields `t` and `T` apart by name, so they are unpacked by position.
     outer = {key: f"_outer_{number}" for number, key in enumerate(keys)}
     inner = {key: f"_inner_{number}" for number, key in enumerate(keys)}
 
     def read(field: str) -> Column:
-        candidates = [F.nvl2("_data", inner[key], outer[key]) for key in fields[field]]
+        candidates = [F.nvl2("_envelope", inner[key], outer[key]) for key in fields[field]]
         if field == "symbol":
             return wire.read_text(*candidates)
         found = F.coalesce(*candidates)
         return _READERS[field](found) if field in _READERS else found
 
     values = [read(field).alias(field) for field in fields]
+    # A flaw is a syntax error, or a `data` that is no object. Only such lines are parsed again.
+    record = wire.sole_value(F.col("_padded"))
+    is_doubtful = wire.is_flawed(F.col("_padded")) & F.isnotnull(record)
+    is_object = ~is_doubtful | F.isnotnull("_fields")
+    is_envelope = F.isnull("_fields") | F.col("_fields")["$data"].startswith("{")
     return (
         rows.withColumn("_padded", wire.parse_padded(text, schema))
-        .select("*", _unpacked(wire.sole_value("_padded")).alias(*outer.values(), "_data"))
-        .select("*", _unpacked("_data").alias(*inner.values()))
-        .select("*", _unpacked(F.struct(F.isnotnull("_data").alias("enveloped"), *values)))
-        .drop("_padded", "_data", *outer.values(), *inner.values())
+        .withColumn("_fields", F.when(is_doubtful, wire.marked_fields(text)))
+        .select("*", _unpacked(F.when(is_object, record)).alias(*outer.values(), "_data", "_end"))
+        .withColumn("_envelope", F.when(is_envelope, F.col("_data")))
+        .select("*", _unpacked("_envelope").alias(*inner.values()))
+        .select("*", _unpacked(F.struct(F.isnotnull("_envelope").alias("enveloped"), *values)))
+        .drop("_padded", "_fields", "_data", "_end", "_envelope", *outer.values(), *inner.values())
     )
 
 
