@@ -3,6 +3,7 @@
 import itertools
 import math
 from datetime import date
+from functools import partial
 
 import numpy as np
 import pytest
@@ -51,15 +52,11 @@ def test_correlations_do_not_depend_on_the_tiling(spark, market_dir):
     assert_same_rows(comovement.correlations(series, tile_size=2), comovement.correlations(series))
 
 
-@pytest.mark.parametrize("by_iteration", [False, True])
-def test_factors_are_eigenvectors_of_the_covariance(spark, market_dir, returns, by_iteration):
+def test_factors_are_eigenvectors_of_the_covariance(spark, market_dir, returns):
     symbols = sorted(symbol for symbol, series in returns.items() if len(series) >= 30)
     minutes = sorted({minute for symbol in symbols for minute in returns[symbol]})
     covariance = np.cov([[returns[symbol].get(m, 0) for m in minutes] for symbol in symbols])
-    if by_iteration:
-        result = factors.common_factors(inputs.returns(spark, market_dir), dense_symbols=0)
-    else:
-        result = models.return_factors(spark, market_dir)
+    result = models.return_factors(spark, market_dir)
     rows = sorted(records(result))
     assert [row[:2] for row in rows] == list(itertools.product(symbols, (1, 2, 3)))
     vectors = np.reshape([row.loading for row in rows], (-1, 3))
@@ -70,6 +67,17 @@ def test_factors_are_eigenvectors_of_the_covariance(spark, market_dir, returns,
     assert np.linalg.norm(covariance @ vectors - vectors * variances) <= 1e-6 * trace
 
 
+def test_the_factor_solver_settles_on_many_symbols_or_says_that_it_did_not(monkeypatch):
+    covariance = np.cov(np.random.default_rng(0).normal(size=(1200, 1500)))
+    solve = partial(factors.leading_eigenvectors, covariance.dot, 1200, 3, tolerance=1e-6)
+    values, vectors = solve()
+    assert values == pytest.approx(np.linalg.eigvalsh(covariance)[::-1][:3])
+    assert np.linalg.norm(covariance @ vectors - vectors * values) <= 1e-6
+    monkeypatch.setattr(factors, "MAX_PASSES", 2)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        solve()
+
+
 def test_move_size_forecast_is_the_least_squares_fit(spark, market_dir, returns):
     examples = []
     for symbol, series in returns.items():
@@ -85,6 +93,17 @@ def test_move_size_forecast_is_the_least_squares_fit(spark, market_dir, returns)
     )
 
 
+def test_the_factor_solver_settles_on_many_symbols_or_says_that_it_did_not(monkeypatch):
+    covariance = np.cov(np.random.default_rng(0).normal(size=(1200, 1500)))
+    solve = partial(factors.leading_eigenvectors, covariance.dot, 1200, 3, tolerance=1e-6)
+    values, vectors = solve()
+    assert values == pytest.approx(np.linalg.eigvalsh(covariance)[::-1][:3])
+    assert np.linalg.norm(covariance @ vectors - vectors * values) <= 1e-6
+    monkeypatch.setattr(factors, "MAX_PASSES", 2)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        solve()
+
+
 def test_move_size_forecast_is_null_if_the_training_days_determine_nothing(spark, tmp_path):
     flat = [tick(DAY + (n - 60) * MINUTE) for n in range(70)]
     data_dir = builders.write_datasets(tmp_path, replay_ticks=flat)

@@ -1,153 +1,105 @@
-"""Principal components of the symbols' minute returns; an absent return counts as zero."""
+"""Principal components of the symbols' minute returns; an absent return counts as zero.
 
-from dataclasses import dataclass
+The covariance matrix is never formed. Spark multiplies it with a few vectors at a time, in one pass
+over the minutes, and a block Krylov iteration on these products finds the leading eigenvectors.
+"""
+
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.execution import materialize
-from tickloom.models.comovement import pair_sums
-
-# Up to this many symbols the covariance matrix (8 MB) is decomposed directly.
-DENSE_SYMBOLS = 1000
-
-# Extra vectors speed up subspace iteration; it stops at this residual, as a share of the trace.
-_SPARE_VECTORS = 7
-_RESIDUAL = 1e-7
+from tickloom.execution import broadcast_if_small, materialize, ship_with_tasks
 
+ship_with_tasks(__name__)
 
-@dataclass(frozen=True)
-class _Sample:
-    """The returns to decompose, and the `total` of each of their symbols."""
+MAX_PASSES = 200
+_VECTORS_PER_PASS = 32
+_PASSES_PER_RESTART = 6
+# The iteration stops at this residual, as a share of the matrix's trace.
+_RESIDUAL = 1e-8
+_CELLS_PER_PRODUCT = 1 << 22
 
-    returns: DataFrame
-    symbols: DataFrame
-    symbol_count: int
-    minutes: int
-    trace: float
 
-
-def common_factors(
-    returns: DataFrame, factors: int = 3, min_returns: int = 30, dense_symbols: int = DENSE_SYMBOLS
-) -> DataFrame:
+def common_factors(returns: DataFrame, factors: int = 3, min_returns: int = 30) -> DataFrame:
     """Each symbol's loading on the leading factors, with each factor's variance and share."""
-    sample = _sample(materialize(returns), max(min_returns, 2))
-    solve = _solve_directly if sample.symbol_count <= dense_symbols else _solve_by_iteration
-    loadings = solve(sample, min(factors, sample.symbol_count))
-    share = F.try_divide("factor_variance", F.lit(sample.trace))
-    return loadings.withColumn("explained_share", share)
-
-
-def _sample(returns: DataFrame, min_returns: int) -> _Sample:
-    symbols = materialize(
+    spark, returns = returns.sparkSession, materialize(returns)
+    symbols = (
         returns.groupBy("symbol")
         .agg(
             F.count("*").alias("return_count"),
             F.sum("log_return").alias("total"),
             F.sum(F.pow("log_return", 2)).alias("squares"),
         )
-        .where(F.col("return_count") >= min_returns)
+        .where(F.col("return_count") >= max(min_returns, 2))
+        .toArrow()
+        .sort_by("symbol")
     )
-    returns = returns.join(symbols, "symbol", "left_semi")
-    minutes = returns.select("minute").distinct().count()
-    variance = (F.col("squares") - F.pow("total", 2) / minutes) / (minutes - 1)
-    count, trace = symbols.agg(F.count("*"), F.sum(variance)).first()
-    return _Sample(returns, symbols.select("symbol", "total"), count, minutes, trace or 0.0)
-
-
-def _solve_directly(sample: _Sample, factors: int) -> DataFrame:
-    """Spark reduces all returns to the covariance matrix, which is small enough to decompose."""
-    size, minutes = sample.symbol_count, sample.minutes
-    totals = sample.symbols.toArrow().sort_by("symbol")
-    pairs = pair_sums(sample.returns, size).select("symbol_a", "symbol_b", "products").toArrow()
-    a = pc.index_in(pairs["symbol_a"], totals["symbol"]).to_numpy()
-    b = pc.index_in(pairs["symbol_b"], totals["symbol"]).to_numpy()
-    products = np.zeros((size, size))
-    products[a, b] = products[b, a] = pairs["products"].to_numpy()
-    sums = totals["total"].to_numpy()
-    variances, vectors = _leading((products - np.outer(sums, sums) / minutes) / (minutes - 1))
-    factor, symbol = np.indices((factors, size)).reshape(2, factors * size)
+    size, totals = len(symbols), symbols["total"].to_numpy()
+    places = spark.createDataFrame(pa.table({"symbol": symbols["symbol"], "place": np.arange(size)}))
+    minutes = materialize(
+        returns.join(broadcast_if_small(places), "symbol")
+        .groupBy("minute")
+        .agg(F.collect_list(F.struct("place", "log_return")).alias("returns"))
+        .drop("minute")
+    )
+    count = minutes.count()
+    trace = float(np.sum((symbols["squares"].to_numpy() - totals**2 / count) / (count - 1)))
+
+    def covariance_times(vectors: np.ndarray) -> np.ndarray:
+        centring = np.outer(totals, totals @ vectors) / count
+        return (_products(minutes, vectors) - centring) / (count - 1)
+
+    variances, vectors = leading_eigenvectors(covariance_times, size, factors, _RESIDUAL * trace)
+    symbol, factor = np.indices(vectors.shape).reshape(2, vectors.size)
     loadings = {
-        "symbol": totals["symbol"].take(symbol),
+        "symbol": symbols["symbol"].take(symbol),
         "factor": (factor + 1).astype(np.int32),
-        "loading": vectors[symbol, factor],
+        "loading": vectors.ravel(),
         "factor_variance": variances[factor],
     }
-    return sample.returns.sparkSession.createDataFrame(pa.table(loadings))
-
-
-def _solve_by_iteration(sample: _Sample, factors: int) -> DataFrame:
-    """Subspace iteration, with each symbol's entry of all vectors in the array column `vectors`."""
-    width = min(sample.symbol_count, factors + _SPARE_VECTORS)
-    start = F.array(*(F.xxhash64("symbol", F.lit(k)) / 1e19 for k in range(width)))
-    basis = sample.symbols.withColumn("vectors", start)
-    tolerance = _RESIDUAL * sample.trace
-    while True:
-        # A second pass repairs what the first leaves of nearly parallel vectors.
-        for _ in range(2):
-            scales, axes = _leading(_dot_products(basis, "vectors", "vectors", width))
-            basis = basis.withColumn("vectors", _times("vectors", axes / np.sqrt(scales)))
-        basis = materialize(_with_images(basis, sample, width))
-        variances, rotation = _leading(_dot_products(basis, "vectors", "images", width))
-        basis = basis.withColumns({name: _times(name, rotation) for name in ("vectors", "images")})
-
-        error = F.zip_with("images", _times("vectors", np.diag(variances)), lambda a, b: a - b)
-        squares = _dot_products(basis.withColumn("error", error), "error", "error", width)
-        if sample.trace <= 0 or np.sqrt(np.diag(squares)[:factors].max()) <= tolerance:
-            break
-        # The small shift keeps vectors without any variance from collapsing to zero.
-        shifted = F.zip_with("images", "vectors", lambda image, entry: image + tolerance * entry)
-        rescaled = _times("vectors", np.diag(1 / (variances + tolerance)))
-        basis = basis.withColumn("vectors", shifted).withColumn("vectors", rescaled).drop("images")
-
-    return basis.select("symbol", F.posexplode(F.slice("vectors", 1, factors))).select(
-        "symbol",
-        F.expr("pos + 1").alias("factor"),
-        F.col("col").alias("loading"),
-        F.get(F.lit(variances), "pos").alias("factor_variance"),
-    )
-
-
-def _with_images(basis: DataFrame, sample: _Sample, width: int) -> DataFrame:
-    """Add `images`, the covariance matrix times the vectors, without ever forming that matrix."""
-
-    def weighted_sums(weight: Column, name: str) -> Column:
-        return F.array(*(F.sum(weight * F.get(name, k)) for k in range(width)))
-
-    change = F.col("log_return")
-    means = basis.agg(weighted_sums(F.col("total") / sample.minutes, "vectors")).first()[0]
-    centred = F.zip_with(weighted_sums(change, "vectors"), F.lit(means), lambda a, b: a - b)
-    scores = sample.returns.join(basis, "symbol").groupBy("minute").agg(centred.alias("scores"))
-    images = (
-        sample.returns.join(scores, "minute")
-        .groupBy("symbol")
-        .agg(weighted_sums(change / (sample.minutes - 1), "scores").alias("images"))
-    )
-    return basis.join(images, "symbol")
-
-
-def _dot_products(rows: DataFrame, left: str, right: str, width: int) -> np.ndarray:
-    """The dot product of each vector in the array column `left` with each one in `right`."""
-    outer = F.flatten(F.transform(left, lambda a: F.transform(right, lambda b: a * b)))
-    sums = rows.select(F.posexplode(outer)).groupBy("pos").sum("col").collect()
-    return np.reshape([total for _, total in sorted(sums)], (width, width))
-
-
-def _times(name: str, matrix: np.ndarray) -> Column:
-    """An array column, as a row vector, times a small matrix."""
-
-    def entry(weights: Column) -> Column:
-        products = F.zip_with(name, weights, lambda a, b: a * b)
-        return F.aggregate(products, F.lit(0.0), lambda a, b: a + b)
-
-    return F.transform(F.array(*(F.lit(column) for column in matrix.T)), entry)
-
-
-def _leading(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Eigenvalues from the largest down, with eigenvectors signed to have a positive sum."""
-    values, vectors = np.linalg.eigh(matrix)
-    vectors = vectors * np.where(vectors.sum(axis=0) < 0, -1, 1)
-    return np.maximum(values[::-1], 0), vectors[:, ::-1]
+    share = F.try_divide("factor_variance", F.lit(trace))
+    return spark.createDataFrame(pa.table(loadings)).withColumn("explained_share", share)
+
+
+def leading_eigenvectors(
+    multiply: Callable[[np.ndarray], np.ndarray], size: int, count: int, tolerance: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The largest eigenvalues of a covariance matrix, with vectors that have a positive sum."""
+    width = max(_VECTORS_PER_PASS, 2 * count)
+    basis = images = np.zeros((size, 0))
+    if not size:
+        return np.zeros(0), basis
+    residuals = np.random.default_rng(0).normal(size=(size, width))
+    for _ in range(MAX_PASSES):
+        new = np.linalg.qr(np.hstack([basis, residuals]))[0][:, basis.shape[1] :]
+        basis, images = np.hstack([basis, new]), np.hstack([images, multiply(new)])
+        values, rotation = np.linalg.eigh(basis.T @ images)
+        best = np.argsort(-values)[: width * _PASSES_PER_RESTART]
+        values, basis, images = values[best], basis @ rotation[:, best], images @ rotation[:, best]
+        residuals = (images - basis * values)[:, :width]
+        if basis.shape[1] == size or np.linalg.norm(residuals[:, :count]) <= tolerance:
+            signs = np.where(basis[:, :count].sum(axis=0) < 0, -1, 1)
+            return np.maximum(values[:count], 0), basis[:, :count] * signs
+    raise RuntimeError(f"the factors did not settle in {MAX_PASSES} passes")
+
+
+def _products(minutes: DataFrame, vectors: np.ndarray) -> np.ndarray:
+    """The sum, over all minutes, of their returns times the returns' products with `vectors`."""
+    partial_sums = minutes.mapInArrow(partial(_add_up, vectors), "cell bigint, value double")
+    sums = partial_sums.groupBy("cell").sum("value").toArrow().sort_by("cell")
+    return sums[1].to_numpy().reshape(vectors.shape)
+
+
+def _add_up(vectors: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sums, step = np.zeros(vectors.shape), max(_CELLS_PER_PRODUCT // len(vectors), 1)
+    for batch in batches:
+        for minutes in (batch[0][start : start + step] for start in range(0, len(batch), step)):
+            places, values = (field.to_numpy() for field in minutes.flatten().flatten())
+            matrix = np.zeros((len(minutes), len(vectors)))
+            matrix[np.arange(len(minutes)).repeat(minutes.value_lengths()), places] = values
+            sums += matrix.T @ (matrix @ vectors)
+    yield pa.record_batch({"cell": np.arange(sums.size), "value": sums.ravel()})

@@ -64,4 +64,7 @@ def _best_fit(points: DataFrame, clusters: int, total_squares: float) -> KMeansM
         fits.append((empty, model.summary.trainingCost, seed, model))
         if not empty and model.summary.trainingCost <= _UNEXPLAINED * total_squares:
             break
-    return min(fits)[-1]
+    empty, *_, model = min(fits)
+    if empty:
+        raise RuntimeError(f"no fit of {_ATTEMPTS} gave {clusters} regimes that all have an hour")
+    return model
