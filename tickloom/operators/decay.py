@@ -19,12 +19,14 @@ from tickloom.operators.series import (
     position,
     position_from_end,
     so_far,
+    trailing,
 )
 
 _LOG_SMALLEST_DOUBLE = math.log(math.ulp(0.0))
 
 # A day of faster decay than this spans more powers of ten than doubles leave room for.
-_FASTEST_DECAY = 0.65
+_FAST_DECAY = 0.65
+_NEGLIGIBLE_WEIGHT = 1e-40
 
 
 @dataclass(frozen=True, eq=False)
@@ -46,11 +48,13 @@ class Decay:
 
 def with_decaying(series: DataFrame, states: Mapping[str, Decay]) -> DataFrame:
     """Add the value that each named state has after each row."""
-    if any(not _FASTEST_DECAY <= state.factor < 1 for state in states.values()):
-        raise ValueError(f"decay factors must be at least {_FASTEST_DECAY} and below 1")
+    if any(not 0 <= state.factor < 1 for state in states.values()):
+        raise ValueError("decay factors must be at least 0 and below 1")
 
     def after_row(opening: Column, state: Decay) -> Column:
         weight = F.pow(state.factor, "step")
+        if state.factor < _FAST_DECAY:
+            return weight * state.factor * opening + _from_latest_rows(state)
         inflows = F.sum(state.inflow / weight).over(so_far(in_day()))
         # Written as a change, a first step that is in balance leaves the state exactly as it was.
         first_step = opening + (state.inflow - (1 - state.factor) * opening)
@@ -109,3 +113,10 @@ def opening_states(series: DataFrame, states: Mapping[str, Decay]) -> DataFrame:
         .withColumn("opening", F.coalesce(F.lag("closing").over(by_rows_seen), "initials"))
         .select(*SYMBOL_DAY, *(F.get("opening", k).alias(name) for k, name in enumerate(states)))
     )
+
+
+def _from_latest_rows(state: Decay) -> Column:
+    """What a day's inflows have left in a state that forgets them within a few hundred rows."""
+    reach = math.ceil(math.log(_NEGLIGIBLE_WEIGHT, state.factor)) if state.factor else 1
+    inflows = F.collect_list(state.inflow).over(trailing(reach))
+    return F.aggregate(inflows, F.lit(0.0), lambda level, inflow: state.factor * level + inflow)
