@@ -40,6 +40,14 @@ SCHEMAS = {
     "feed_messages": pa.schema(
         {"message_id": pa.int64(), "received_at": _INSTANT, "raw_message": pa.string()}
     ),
+    "line_corrections": pa.schema(
+        {
+            "correction_id": pa.int64(),
+            "file_name": pa.string(),
+            "line_no": pa.int64(),
+            "corrected_line": pa.string(),
+        }
+    ),
     "price_bands": pa.schema({"symbol": pa.string(), "lo": pa.float64(), "hi": pa.float64()}),
     "feed_subscriptions": pa.schema({"symbol": pa.string(), "added_at": _INSTANT}),
 }
@@ -185,6 +193,8 @@ def odd_lines() -> list[str]:
     return [
         *("", " \t", "null", "17", "[1, 2]", "{}", "{bad", "not json", f"[{usual}]"),
         *(usual, usual, f"  {usual}\t", usual[:-1], usual[:40], usual + usual, usual + " x"),
+        *(usual + ",null] junk", f"{usual},{usual}]", f'{usual},{usual}],"more":[1', usual + "]}"),
+        *(usual[:-1] + ',"m":"\\{}', usual[:-1] + ',"data":{"x":"\\{}}'),
         usual.replace('"', "'"),
         usual.replace('"trade"', '"aggTrade"'),
         usual.replace('"trade"', "null"),

@@ -9,7 +9,7 @@ from hypothesis import HealthCheck, Phase, settings
 from pyspark.sql import SparkSession
 
 from tests import builders
-from tickloom import execution
+from tickloom.plans.medallion import Medallion
 from tickloom.session import build_session
 from tickloom.sources.store import Store
 
@@ -48,6 +48,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_data() -> Path:
     """The folder with the sample datasets at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -57,9 +59,13 @@ def store(spark: SparkSession) -> Store:
 
 
 @pytest.fixture
-def as_if_large(monkeypatch: pytest.MonkeyPatch) -> None:
-    """Make the operators choose the plans that they use for large inputs."""
-    monkeypatch.setattr(execution, "SMALL_BYTES_PER_CORE", -1)
+def landing(tmp_path: Path) -> Path:
+    return tmp_path / "landing"
+
+
+@pytest.fixture
+def medallion(store: Store, landing: Path) -> Medallion:
+    return Medallion(store, str(landing))
 
 
 @pytest.fixture(scope="session")

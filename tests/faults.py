@@ -31,6 +31,21 @@ def crash_after_writing(table: Table | None) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def crash_during_swap(table: Table) -> Iterator[None]:
+    """Expect the job inside to die when a table's old partitions are gone and the new not there."""
+    overwrite = Store.overwrite
+
+    def crashing(store, target, rows, outdated):
+        overwrite(store, target, rows.limit(0) if target == table else rows, outdated)
+        if target == table:
+            raise RuntimeError("simulated crash")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="simulated crash"):
+        patch.setattr(Store, "overwrite", crashing)
+        yield
+
+
 def losing_first_attempts(rows: DataFrame) -> DataFrame:
     """The same rows, from tasks that each die once after they have produced their share."""
 

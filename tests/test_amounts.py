@@ -1,7 +1,8 @@
 """Rounding and cutting amounts as the decimals that they print as."""
 
+import itertools
 import random
-from decimal import ROUND_HALF_UP, Decimal
+from decimal import ROUND_DOWN, ROUND_HALF_UP, Decimal, localcontext
 
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from tests.compare import records
 from tickloom.functions import amounts
 from tickloom.functions.clock import HOUR
 from tickloom.operators.averages import moving_averages
+from tickloom.queries.dashboard import dashboard_volume_by_symbol
 
 
 def evaluate(spark, *columns):
@@ -23,9 +25,33 @@ def test_exact_halves_of_a_return_round_away_from_zero(spark):
     assert found == [0.0001, -0.0001, 33.3333, 100.0, 200.0]
 
 
-def test_a_total_of_exactly_half_a_cent_rounds_up(spark):
-    rows = spark.range(100_005, numPartitions=3).withColumn("quantity", F.lit(0.001))
-    assert rows.agg(amounts.rounded_total("quantity", 2)).first()[0] == 100.01
+def test_total_volumes_are_rounded_from_their_exact_decimal_sums(spark, tmp_path):
+    cases = {
+        "half": ([0.001] * 100_005, 100.01),
+        "just below": ([2e9, 0.004999], 2_000_000_000.0),
+        "large half": ([2e12, 0.004999, 1e-6], 2_000_000_000_000.01),
+        "large": ([1e13], 1e13),
+        "many digits": ([1234567.0049999, 9.999999999e-8, 1e-17], 1234567.01),
+        "huge": ([1e300, 1e19, 0.5], 1e300),
+    }
+    ticks = [
+        tick(n % 50 * 13 * HOUR, symbol=symbol, quantity=quantity)
+        for symbol, (quantities, _) in cases.items()
+        for n, quantity in enumerate(quantities)
+    ]
+    totals = dashboard_volume_by_symbol(spark, builders.write_datasets(tmp_path, replay_ticks=ticks))
+    assert dict(totals.collect()) == {symbol: total for symbol, (_, total) in cases.items()}
+
+
+def test_products_of_any_amounts_are_exact(spark):
+    factors = [0.1, 41000.5, 1e15, 1e7, 1.2345678912e-7, 0.1 + 0.2, 1e-300, 1e300]
+    pairs = list(itertools.product(factors, repeat=2))
+    parts = amounts.exact_product(F.col("price"), F.col("quantity"))
+    found = spark.createDataFrame(pairs, "price double, quantity double").withColumns(parts)
+    with localcontext(prec=60):
+        for price, quantity, whole, fraction in found.collect():
+            product = min(Decimal(repr(price)) * Decimal(repr(quantity)), Decimal(10**24))
+            assert (whole, fraction) == divmod(product.quantize(Decimal("1e-24"), ROUND_DOWN), 1)
 
 
 def test_fixed_text_keeps_zeros_and_has_no_exponent(spark):

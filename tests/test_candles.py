@@ -9,7 +9,7 @@ from tests.builders import Tick, tick
 from tests.compare import assert_rows, records
 from tickloom.functions.clock import DAY, LAST_MILLISECOND, MINUTE
 from tickloom.operators import indicators
-from tickloom.operators.candles import candle_parts, merge_parts
+from tickloom.operators.candles import as_candles, candle_parts, merged_parts
 from tickloom.operators.summaries import daily_summary
 from tickloom.queries.indicators import ema_macd, rsi_and_true_range
 
@@ -26,17 +26,18 @@ _TIED_TICKS = st.builds(
 
 
 @given(st.lists(_TIED_TICKS, min_size=40), st.lists(_TIED_TICKS))
-def test_hashed_parts_of_any_batches_merge_into_the_plain_candles(spark, as_if_large, some, others):
+def test_hashed_parts_of_any_batches_merge_into_the_plain_candles(spark, some, others):
     parts = candle_parts(builders.trades(spark, some))
     parts = parts.union(candle_parts(builders.trades(spark, others)))
-    found = sorted(records(merge_parts(parts).drop("day")))
+    found = sorted(records(as_candles(merged_parts(parts)).drop("exact_volume", "day")))
     for candle, expected in zip(found, sorted(brute_force.candles(some + others)), strict=True):
         assert candle[:6] == expected[:6]
         assert candle[6:] == pytest.approx(expected[6:])
 
 
-def test_the_plan_for_large_inputs_gives_the_plain_candles(spark, as_if_large, market):
-    assert_rows(builders.candles(spark, market).drop("day"), brute_force.candles(market))
+def test_the_market_gives_the_plain_candles(spark, market):
+    candles = builders.candles(spark, market).drop("exact_volume", "day")
+    assert_rows(candles, brute_force.candles(market))
 
 
 def test_volatility_is_null_for_one_candle_and_zero_for_equal_closes(spark):
@@ -52,7 +53,7 @@ def exponential_average(values, span):
     return averages
 
 
-def assert_macd_follows_the_recurrence(result, ticks):
+def assert_macd_follows_the_recurrence(result, ticks, signal_span=9):
     found = brute_force.by_symbol(records(result.orderBy("minute")))
     series = brute_force.by_symbol(brute_force.candles(ticks))
     assert found.keys() == series.keys()
@@ -65,7 +66,7 @@ def assert_macd_follows_the_recurrence(result, ticks):
         assert [row.ema_26 for row in rows] == pytest.approx(slow, rel=1e-11)
         assert [row.macd for row in rows] == pytest.approx(lines, abs=noise)
         signals = [row.macd_signal for row in rows]
-        assert signals == pytest.approx(exponential_average(lines, 9), abs=noise)
+        assert signals == pytest.approx(exponential_average(lines, signal_span), abs=noise)
         assert rows[0][2:] == (closes[0], closes[0], closes[0], 0, 0)
 
 
@@ -78,6 +79,12 @@ def test_macd_stays_accurate_over_days_that_are_full_of_candles(spark):
     assert_macd_follows_the_recurrence(indicators.macd(builders.candles(spark, ticks)), ticks)
 
 
+@pytest.mark.parametrize("span", [1, 2, 4])
+def test_macd_takes_very_short_spans(spark, market, span):
+    result = indicators.macd(builders.candles(spark, market), 12, 26, span)
+    assert_macd_follows_the_recurrence(result, market, span)
+
+
 def test_strength_and_range_follow_the_recurrence(spark, market, market_dir):
     def smoothed(values):
         states = [sum(values[:14]) / 14]

@@ -15,6 +15,7 @@ from tests.faults import crash_after_writing
 from tickloom.functions.clock import DAY
 from tickloom.plans import bronze, exports, recovery, tables
 from tickloom.queries import ingest
+from tickloom.session import settings
 from tickloom.sources import archive, landing
 from tickloom.sources.datasets import FEED_MESSAGES, LANDING_FILES, LANDING_LINES
 from tickloom.streaming.capture import CAPTURED_TRADES, capture
@@ -55,15 +56,37 @@ def test_each_file_is_taken_once_however_old_it_is(store, tmp_path):
         assert store.read(tables.BRONZE_TICKS).count() == 3
 
 
+def test_lines_are_numbered_within_their_files_across_splits(spark, store, tmp_path):
+    files = {f"{size}.json": [f"{n}" * (n % 4) for n in range(1, size)] for size in (3, 9, 900)}
+    for name, lines in files.items():
+        (tmp_path / name).write_text("\n".join(["", *lines]))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 500}):
+        bronze.ingest(store, str(tmp_path))
+    stored = store.read(tables.BRONZE_TICKS)
+    assert len(stored.inputFiles()) > len(files)
+    assert_rows(
+        stored.select(landing.file_name("_ingest_file"), "_ingest_line", "raw_line"),
+        [(name, number + 1, line) for name, number, line in builders.archive_rows(files) if line],
+    )
+
+
+def test_the_listing_has_empty_and_nested_files_but_no_hidden_ones(spark, tmp_path):
+    for name, size in {"failed.json": 0, "a/b/deep.json": 3, "_staging/x.json": 1, ".tmp": 1}.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text("x" * size)
+    listing = landing.list_files(spark, str(tmp_path)).select("file_name", "size_bytes")
+    assert_rows(listing, [("failed.json", 0), ("deep.json", 3)])
+
+
 def test_rows_of_an_unfinished_batch_are_never_seen(store, tmp_path):
     land(tmp_path, "first.json", [tick(0)])
-    bronze.ingest(store, str(tmp_path))
+    bronze.ingest_standalone(store, str(tmp_path))
     for number in range(8):
         land(tmp_path, f"{number}.json", [tick(number)] * (9 - number))
     assert recovery.ingest_until(store, str(tmp_path), "7.json")
-    assert store.read(tables.BRONZE_TICKS).count() == 1
-    bronze.ingest(store, str(tmp_path))
-    assert store.read(tables.BRONZE_TICKS).count() == 45
+    assert store.read(tables.BRONZE_STANDALONE).count() == 1
+    bronze.ingest_standalone(store, str(tmp_path))
+    assert store.read(tables.BRONZE_STANDALONE).count() == 45
 
 
 def test_a_backlog_is_taken_in_whole_files_and_bounded_batches(spark, data_dir):

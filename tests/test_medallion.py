@@ -1,5 +1,6 @@
 """The refresh from landed files to Gold: full, incremental, interrupted and backfilled."""
 
+import re
 from dataclasses import replace
 from datetime import date
 
@@ -7,23 +8,17 @@ import pytest
 
 from tests import builders
 from tests.builders import START, land, tick
-from tests.compare import assert_rows, assert_same_rows, records
-from tests.faults import crash_after_writing
+from tests.compare import assert_rows, records
+from tests.faults import crash_after_writing, crash_during_swap
+from tests.layers import SPARSE_WEEK, assert_built_from, data_files
 from tickloom import cli
 from tickloom.functions.clock import DAY, HOUR, MINUTE
-from tickloom.operators.averages import moving_averages
 from tickloom.operators.summaries import daily_summary
 from tickloom.operators.tick_checks import reconcile_layers
 from tickloom.plans import gold, tables
-from tickloom.plans.medallion import Medallion
-
-LAYERS = (
-    tables.BRONZE_TICKS,
-    tables.SILVER_TRADES,
-    tables.CANDLES,
-    tables.DAILY_SUMMARY,
-    tables.MOVING_AVERAGES,
-)
+from tickloom.plans.medallion import SERVED_TABLES
+from tickloom.sources.store import SYMBOL_BUCKETS, Store
+
 DAY_1, DAY_2 = date(2024, 3, 6), date(2024, 3, 7)
 
 WORKED_EXAMPLE = [
@@ -41,33 +36,6 @@ WORKED_EXAMPLE = [
     tick(DAY, 12.5, "BBB", 12, quantity=4.0),
 ]
 
-# Twelve candles a day, so that a 25-candle average spans three days.
-SPARSE_WEEK = [
-    tick(n * 2 * HOUR, 100.0 + n % 11, symbol, n) for n in range(96) for symbol in ("AAA", "BBB")
-]
-
-
-@pytest.fixture
-def landing(tmp_path):
-    return tmp_path / "landing"
-
-
-@pytest.fixture
-def medallion(store, landing):
-    return Medallion(store, str(landing))
-
-
-def assert_built_from(store, ticks):
-    candles = builders.candles(store.spark, ticks)
-    assert store.read(tables.SILVER_TRADES).count() == len(ticks)
-    assert_same_rows(store.read(tables.CANDLES), candles)
-    assert_same_rows(store.read(tables.DAILY_SUMMARY), daily_summary(candles))
-    assert_same_rows(store.read(tables.MOVING_AVERAGES), moving_averages(candles))
-
-
-def data_files(store, layers=LAYERS):
-    return {path for table in layers for path in store.read(table).inputFiles()}
-
 
 def test_full_refresh_of_a_worked_example(spark, store, landing, medallion):
     land(landing, "a.json", WORKED_EXAMPLE)
@@ -75,7 +43,7 @@ def test_full_refresh_of_a_worked_example(spark, store, landing, medallion):
     medallion.refresh(full=True)
 
     assert_rows(
-        store.read(tables.CANDLES).drop("day"),
+        store.served(tables.CANDLES),
         [
             ("AAA", START, 100.0, 104.0, 98.0, 98.0, 5.0, 505.0, 4),
             ("AAA", START + MINUTE, 101.0, 101.0, 101.0, 101.0, 3.0, 303.0, 1),
@@ -85,7 +53,7 @@ def test_full_refresh_of_a_worked_example(spark, store, landing, medallion):
         ],
     )
     assert_rows(
-        store.read(tables.DAILY_SUMMARY),
+        store.read(tables.DAILY_SUMMARY).drop("exact_volume"),
         [
             ("AAA", DAY_1, 100.0, 110.0, 98.0, 110.0, 9.0, 102.0, 39**0.5, 6, 10.0, 3),
             ("BBB", DAY_1, 10.0, 10.0, 10.0, 10.0, 4.0, 10.0, None, 1, 0.0, 1),
@@ -110,35 +78,56 @@ def test_full_refresh_of_a_worked_example(spark, store, landing, medallion):
     )
     traced = "_ingest_file LIKE '%/a.json' AND _ingest_ts IS NOT NULL"
     assert store.read(tables.BRONZE_TICKS).where(traced).count() == len(WORKED_EXAMPLE)
-    for table in LAYERS:
+    for table in SERVED_TABLES:
         properties = dict(spark.sql(f"SHOW TBLPROPERTIES {store.name(table)}").collect())
         assert table.name.startswith(properties["quality"])
         assert spark.catalog.getTable(store.name(table)).description == table.comment
 
 
-def test_a_late_tick_rewrites_only_the_days_it_affects(store, landing, medallion):
-    land(landing, "a.json", SPARSE_WEEK)
+def test_the_old_tables_are_served_until_a_full_refresh_ends(spark, store, landing, medallion):
+    land(landing, "a.json", SPARSE_WEEK[:10])
+    medallion.refresh()
+    land(landing, "b.json", SPARSE_WEEK[10:20])
+    with crash_after_writing(tables.MOVING_AVERAGES):
+        medallion.refresh(full=True)
+    assert_built_from(store, SPARSE_WEEK[:10])
+    assert spark.sql(f"SHOW TABLES IN {store.schema} LIKE '*draft*'").isEmpty()
+    elsewhere = Store(spark, f"{store.schema}_again", store.root)
+    assert data_files(elsewhere) == data_files(store)
+    medallion.refresh(full=True)
+    land(landing, "c.json", SPARSE_WEEK[20:30])
+    medallion.refresh()
+    assert_built_from(store, SPARSE_WEEK[:30])
+
+
+def test_a_late_tick_rewrites_only_the_days_and_symbols_it_affects(store, landing, medallion):
+    ticks = [trade._replace(symbol=f"S{n}") for trade in SPARSE_WEEK[::2] for n in range(12)]
+    land(landing, "a.json", ticks)
     medallion.refresh()
     before = data_files(store)
     medallion.refresh()
     assert data_files(store) == before
 
-    late = tick(3 * DAY + 23 * HOUR, 500.0)
+    late = tick(3 * DAY + 23 * HOUR, 500.0, "S1")
     land(landing, "b.json", [late])
+    with crash_during_swap(tables.MOVING_AVERAGES):
+        medallion.refresh()
     medallion.refresh()
-    assert_built_from(store, [*SPARSE_WEEK, late])
-    rewritten = {tuple(path.split("/")[-4:-1:2]) for path in before - data_files(store)}
-    assert rewritten == {
-        ("silver_ohlc_1m", "day=2024-03-09"),
+    assert_built_from(store, [*ticks, late])
+    rewritten = " ".join(sorted(before - data_files(store)))
+    assert re.findall(r"/(?!gold_signals)(\w+)/v1/(day=[\d-]+)", rewritten) == [
         ("gold_daily_summary", "day=2024-03-09"),
         ("gold_moving_avgs", "day=2024-03-09"),
         ("gold_moving_avgs", "day=2024-03-10"),
         ("gold_moving_avgs", "day=2024-03-11"),
-    }
+        ("gold_moving_avgs", "day=2024-03-12"),
+        ("silver_ohlc_1m", "day=2024-03-09"),
+    ]
+    assert len(store.partitions(tables.CANDLES, day="2024-03-09")) == SYMBOL_BUCKETS
 
 
 def test_runs_that_crash_between_layers_are_completed_by_the_next(store, landing, medallion):
-    crash_points = [None, tables.SILVER_TRADES, tables.CANDLE_PARTS, tables.MOVING_AVERAGES, None]
+    crash_points = [None, tables.SILVER_TRADES, gold.PARTS.recent, tables.MOVING_AVERAGES, None]
     for wave, table in enumerate(crash_points):
         land(landing, f"{wave}.json", SPARSE_WEEK[wave * 40 : (wave + 1) * 40])
         with crash_after_writing(table):
@@ -159,12 +148,12 @@ def test_a_large_backlog_is_refined_in_several_batches(store, landing, medallion
 
 def test_files_without_a_usable_trade_build_empty_tables(spark, store, landing, medallion):
     medallion.refresh()
-    assert all(spark.table(store.name(table)).isEmpty() for table in LAYERS)
+    assert all(spark.table(store.name(table)).isEmpty() for table in SERVED_TABLES)
     land(landing, "blank.json", [])
     medallion.refresh()
     land(landing, "timeless.json", [tick(0)._replace(trade_time=None)])
     medallion.refresh()
-    assert [store.read(table).count() for table in LAYERS] == [1, 1, 0, 0, 0]
+    assert [store.read(table).count() for table in SERVED_TABLES] == [1, 1, 0, 0, 0, 0]
 
 
 def test_backfill_applies_new_rules_to_its_days_only(spark, store, landing, medallion):
@@ -212,7 +201,10 @@ def test_the_command_line_goes_from_a_capture_to_the_tiles(spark, store, landing
     source.write_text("\n".join(map(builders.wire_line, WORKED_EXAMPLE)))
     cli.main(["replay", f"--source={source}", f"--landing={landing}", "--batch-size=2"], spark)
     run("refresh", "--landing", landing)
-    run("signals")
+    run("compact", "--landing", landing)
+    run("withdraw", "unknown.json", "--landing", landing)
+    run("history", "--out", tmp_path / "history")
+    assert spark.read.parquet(str(tmp_path / "history" / "expectations")).count() == 5
     run("verify")
     run("dashboard", "--symbol", "BBB", "--out", tmp_path / "tiles")
     volumes = spark.read.parquet(str(tmp_path / "tiles" / "volume_by_symbol"))

@@ -12,7 +12,7 @@ from tickloom.operators import quality
 from tickloom.operators.averages import moving_averages
 from tickloom.operators.parsing import parse_ticks
 from tickloom.operators.summaries import daily_summary
-from tickloom.queries import charts, dashboard, flow, indicators, inputs
+from tickloom.queries import charts, dashboard, flow, indicators, inputs, models
 from tickloom.queries.quality import trade_id_gaps
 from tickloom.sources.datasets import LANDING_LINES
 
@@ -34,7 +34,7 @@ def averages(spark, data_dir):
     return moving_averages(inputs.candles(spark, data_dir))
 
 
-def test_many_ticks_are_hash_aggregated_before_any_shuffle_or_sort(spark, data_dir, as_if_large):
+def test_ticks_are_hash_aggregated_before_any_shuffle_or_sort(spark, data_dir):
     plan = plan_of(daily_summary(inputs.candles(spark, data_dir)))
     first_stage = plan.rsplit("Exchange", 1)[1]
     assert "HashAggregate" in first_stage and "Sort" not in first_stage
@@ -42,13 +42,22 @@ def test_many_ticks_are_hash_aggregated_before_any_shuffle_or_sort(spark, data_d
     assert len(re.findall(r"Exchange .*\n.*Aggregate\(.*partial_", plan)) == plan.count("Exchange")
 
 
-def test_few_ticks_become_candles_in_one_shuffle(spark, data_dir):
-    assert plan_of(inputs.candles(spark, data_dir)).count("Exchange") == 1
+def test_bars_shuffle_the_trades_once(spark, data_dir):
+    plan = plan_of(flow.notional_bars(spark, data_dir))
+    assert len(re.findall(r"Exchange .*\n.*Union", plan)) == 1
+    assert "rangepartitioning" not in plan and not re.search(r"Scan ExistingRDD\[symbol", plan)
+
+
+def test_anomaly_scores_join_the_ticks_with_their_candles_once(spark, data_dir):
+    plan = plan_of(models.trade_anomaly_scores(spark, data_dir))
+    assert "FileScan" not in plan and not re.search(r"Join .*minute", plan)
 
 
 def test_a_line_is_parsed_once_whatever_filters_follow(spark, data_dir):
     trades = quality.accepted(parse_ticks(LANDING_LINES.read(spark, data_dir)))
-    assert plan_of(trades.where("trade_ts IS NOT NULL")).count("from_json") == 1
+    plan = plan_of(trades.where("trade_ts IS NOT NULL"))
+    # The second parse is for flawed lines only.
+    assert plan.count("from_json") == 2 and re.search(r"CASE WHEN .*_flaw.* THEN .*from_json", plan)
 
 
 @pytest.mark.parametrize(
@@ -64,7 +73,7 @@ def test_a_line_is_parsed_once_whatever_filters_follow(spark, data_dir):
     ],
     ids=lambda query: query.__name__,
 )
-def test_windows_scan_ticks_once_and_hold_no_whole_history(spark, data_dir, as_if_large, query):
+def test_windows_scan_ticks_once_and_hold_no_whole_history(spark, data_dir, query):
     plan = plan_of(query(spark, data_dir))
     assert plan.count("FileScan") == 1
     assert not re.search(r"SinglePartition|Cartesian|NestedLoop|EvalPython", plan)

@@ -1,14 +1,23 @@
 """Stored tables: repeatable writes, and finding them again."""
 
+from dataclasses import replace
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
+from tests.faults import crash_after_writing, crash_during_swap
+from tickloom.sources import ledger
+from tickloom.sources.ledger import Ledger
 from tickloom.sources.store import Store, Table
 
 EVENTS = Table("events", "silver", "It's a test.", "key int, version int, day date", ("day",))
 LOG = Table("log", "silver", "A log.", "key int, day date, batch_id bigint", ("day", "batch_id"))
+SUMS = Ledger(
+    replace(EVENTS, name="event_parts"),
+    lambda rows: rows.groupBy("key", "day").agg(F.sum("version").cast("int").alias("version")),
+)
 MONDAY, TUESDAY = date(2024, 3, 4), date(2024, 3, 5)
 
 
@@ -33,7 +42,8 @@ def test_a_failed_replacement_leaves_the_old_table_to_any_session(spark, store,
 
 def test_replaced_partitions_may_become_empty(store, events):
     store.replace(EVENTS, events((1, 1, MONDAY), (2, 1, TUESDAY), (3, 1, None)))
-    store.replace_partitions(EVENTS, events(), "day", [MONDAY, None])
+    store.replace_partitions(EVENTS, events(), [{"day": str(MONDAY)}, {"day": None}])
+    assert store.partitions(EVENTS) == [{"day": str(TUESDAY)}]
     assert_rows(store.read(EVENTS), [(2, 1, TUESDAY)])
 
 
@@ -44,11 +54,25 @@ def test_a_repeated_batch_replaces_all_of_its_first_try(store, events):
     assert_rows(store.read(LOG), [(1, MONDAY, 0), (4, MONDAY, 1)])
 
 
-def test_upserts_keep_the_greatest_version_in_any_order(store, events):
-    newer, older = events((1, 2, MONDAY)), events((1, 1, MONDAY), (2, 1, TUESDAY))
-    for batch in (newer, older, newer, events()):
-        store.upsert(EVENTS, batch, keys=["key"], precedence=["version"])
-    assert_rows(store.read(EVENTS), [(1, 2, MONDAY), (2, 1, TUESDAY)])
+def test_a_ledger_keeps_few_partitions_over_many_batches(store, events):
+    for batch_id in range(50):
+        SUMS.append(store, events((1, 1, MONDAY if batch_id % 7 else TUESDAY)), batch_id)
+    assert sum(len(store.partitions(table)) for table in SUMS.tables) <= ledger.RECENT_BATCHES + 3
+    SUMS.revise(store, EVENTS, events((1, 0, MONDAY), (1, 0, TUESDAY)), 50)
+    assert_rows(store.read(EVENTS), [(1, 42, MONDAY), (1, 8, TUESDAY)])
+    with pytest.raises(ValueError, match="already merged"):
+        SUMS.append(store, events(), 3)
+
+
+@pytest.mark.parametrize("crash", [crash_after_writing, crash_during_swap])
+def test_a_stop_at_any_write_loses_and_doubles_nothing(store, events, monkeypatch, crash):
+    monkeypatch.setattr(ledger, "RECENT_BATCHES", 1)
+    SUMS.revise(store, EVENTS, events((1, 1, MONDAY), (2, 5, MONDAY)), 0)
+    for batch_id, table in enumerate([EVENTS, SUMS.recent, SUMS.staged, SUMS.merged], start=1):
+        with crash(table):
+            SUMS.revise(store, EVENTS, events((1, 1, MONDAY)), batch_id)
+        SUMS.revise(store, EVENTS, events((1, 1, MONDAY)), batch_id)
+        assert_rows(store.read(EVENTS), [(1, batch_id + 1, MONDAY), (2, 5, MONDAY)])
 
 
 def test_a_managed_table_of_the_same_name_is_not_dropped(spark, store, events):

@@ -2,6 +2,8 @@
 
 import itertools
 from collections import Counter
+from functools import partial
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,9 +15,10 @@ from tests.faults import crash_after_writing, losing_first_attempts
 from tickloom.functions.clock import DAY, HOUR, MINUTE, SECOND
 from tickloom.operators.signals import crossovers
 from tickloom.plans import tables
+from tickloom.plans.medallion import Medallion
 from tickloom.queries import streams
 from tickloom.sources.datasets import REPLAY_TICKS
-from tickloom.streaming import bursts, dedup, final, live
+from tickloom.streaming import bursts, dedup, final, live, watermarked
 from tickloom.streaming.runner import drain, with_delivery
 
 INVALID = tick(0, price=-1.0)
@@ -50,7 +53,7 @@ def test_a_late_trade_revises_even_the_open_of_a_live_candle(store, deliver):
     deliver(live.live_candles, INVALID)
     deliver(live.live_candles, *ticks[:2])
     deliver(live.live_candles, ticks[2], crash=tables.CANDLES)
-    assert_rows(store.read(tables.CANDLES).drop("day"), brute_force.candles(ticks))
+    assert_rows(store.served(tables.CANDLES), brute_force.candles(ticks))
 
 
 def test_a_candle_is_published_once_when_its_deadline_has_come(store, deliver):
@@ -70,7 +73,7 @@ def test_lost_tasks_double_neither_candles_nor_late_trades(spark, store):
     batch = losing_first_attempts(builders.frame(spark, "replay_ticks", ticks))
     assert final.publish_candles(store, batch, batch_id=0) == 20
     assert store.read(final.LATE_TRADES).count() == 20
-    assert_rows(store.read(final.FINAL_CANDLES).drop("batch_id"), brute_force.candles(ticks[::2]))
+    assert_rows(store.served(final.FINAL_CANDLES), brute_force.candles(ticks[::2]))
 
 
 def test_alerts_carry_the_averages_across_batches(spark, store, deliver):
@@ -80,7 +83,7 @@ def test_alerts_carry_the_averages_across_batches(spark, store, deliver):
     deliver(final.crossover_alerts, *ticks[37:], crash=final.ALERTS)
     expected = crossovers(builders.candles(spark, ticks[:-1])).drop("day")
     assert expected.count() > 3
-    assert_same_rows(store.read(final.ALERTS).drop("batch_id"), expected)
+    assert_same_rows(store.served(final.ALERTS), expected)
 
 
 def test_repeats_are_recognised_after_any_time_and_a_restart(store, deliver):
@@ -98,18 +101,38 @@ def test_the_ticker_follows_trade_time_and_starts_afresh_each_day(store, deliver
     deliver(live.ticker, tick(DAY + 9, 30.0))
     deliver(live.ticker, tick(DAY, 10.0, quantity=3.0), tick(5, 99.0), crash=live.TICKER)
     assert_rows(
-        store.read(live.TICKER).drop("shard"),
+        store.served(live.TICKER),
         [
-            ("AAA", START + DAY + 9, 30.0, 10.0, 30.0, 10.0, 4.0, 15.0, 2),
-            ("BBB", START, 7.0, 7.0, 7.0, 7.0, 1.0, 7.0, 1),
+            ("AAA", START + DAY + 9, 30.0, 10.0, 30.0, 10.0, 4.0, 15.0),
+            ("BBB", START, 7.0, 7.0, 7.0, 7.0, 1.0, 7.0),
         ],
     )
 
 
+def test_the_ticker_remembers_one_row_per_symbol(store, deliver, monkeypatch):
+    monkeypatch.setattr("tickloom.sources.ledger.RECENT_BATCHES", 1)
+    for week in range(3):
+        deliver(live.ticker, *(tick((7 * week + day) * DAY) for day in range(7)))
+    assert [store.read(table).count() for table in live.TICKER_STATE.tables] == [1, 1, 1]
+
+
+def test_a_second_job_on_a_table_is_refused_before_it_writes(store, deliver, tmp_path_factory):
+    landing = tmp_path_factory.mktemp("landing")
+    builders.land(landing, "a.json", [tick(0)])
+    medallion = Medallion(store, str(landing))
+    medallion.refresh()
+    deliver(final.final_candles, tick(0))
+    for job in (live.live_candles, final.crossover_alerts):
+        with pytest.raises(RuntimeError, match="another store"):
+            deliver(job, tick(DAY))
+    medallion.refresh()
+    assert_rows(store.served(tables.CANDLES), brute_force.candles([tick(0)]))
+
+
 def test_quality_counters_are_not_doubled_by_a_crash(store, deliver):
     deliver(live.quality_monitor, tick(0))
     deliver(live.quality_monitor, INVALID._replace(symbol=None), crash=live.HOURLY_QUALITY)
-    assert_rows(store.read(live.HOURLY_QUALITY).drop("month"), [(START, 2, 1, 0, 1, 1, 0.5, 0)])
+    assert_rows(store.served(live.HOURLY_QUALITY), [(START, 2, 1, 0, 1, 1, 0.5, 0)])
 
 
 def test_a_trade_after_midnight_revises_the_windows_of_the_day_before(store, deliver):
@@ -139,6 +162,27 @@ def test_late_trades_join_stored_bursts_across_midnight(store, deliver):
     assert stored() == [(-70, 5), (71, 1)]
 
 
+def test_a_burst_of_many_days_is_revised_without_rewriting_its_earlier_days(store, deliver):
+    job = partial(bursts.trading_bursts, pause_seconds=8 * 3600)
+    deliver(job, *(tick(n * 8 * HOUR) for n in range(30) if n != 19))
+    assert sorted(row.trade_count for row in records(store.read(bursts.BURSTS))) == [10, 19]
+    early_files = set(Path(store.root.removeprefix("file:")).rglob("day=2024-03-0[6-9]/**/*.parquet"))
+    deliver(job, tick(19 * 8 * HOUR), tick(30 * 8 * HOUR), crash=bursts.BURSTS)
+    found = store.read(bursts.BURSTS).select("first_ts", "last_ts", "trade_count")
+    assert_rows(found, [(START, START + 10 * DAY, 31)])
+    assert early_files and all(path.exists() for path in early_files)
+
+
+def test_every_trade_is_in_a_watermarked_candle_or_counted_as_lost(store, deliver):
+    job = watermarked.watermarked_candles
+    deliver(job, tick(0), tick(HOUR), tick(DAY, delay=-DAY), INVALID)
+    deliver(job, INVALID)
+    deliver(job, *[tick(1, delay=HOUR)] * 5, *[tick(HOUR)] * 2, crash=watermarked.CANDLE_LOSSES)
+    losses = store.read(watermarked.CANDLE_LOSSES).where("kept + late + ahead != 0")
+    assert_rows(losses.select("kept", "late", "ahead"), [(2, 0, 1), (2, 5, 0)])
+    assert_rows(store.read(watermarked.RECENT_CANDLES).select("trade_count"), [(1,), (3,)])
+
+
 def test_watermarked_candles_miss_only_the_trades_behind_the_watermark(
     spark, market_dir, deliveries
 ):

@@ -8,11 +8,11 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from tickloom.operators import dashboard
-from tickloom.operators.signals import crossovers
 from tickloom.operators.tick_checks import reconcile_layers
-from tickloom.plans import bronze, exports, tables
+from tickloom.plans import bronze, exports, silver, tables
 from tickloom.plans.medallion import Medallion
 from tickloom.session import build_session
+from tickloom.sources.landing import file_name
 from tickloom.sources.store import Store
 
 
@@ -48,7 +48,15 @@ def _parser() -> ArgumentParser:
     backfill.add_argument("first", type=date.fromisoformat, help="first trade day")
     backfill.add_argument("last", type=date.fromisoformat, help="last trade day")
     command("ingest", _ingest, store, landing)
-    command("signals", _signals, store)
+    command("compact", _compact, store, landing, bands)
+    repair = command("repair", _repair, store, landing, bands)
+    repair.add_argument("corrections", help="Parquet: correction_id, file_name, line_no, corrected_line")
+    withdraw = command("withdraw", _withdraw, store, landing, bands)
+    withdraw.add_argument("names", nargs="+", help="names of landed files, without their folders")
+    recover = command("recover", _recover, store, landing, bands)
+    recover.add_argument("messages", help="Parquet record of the feed: message_id, raw_message")
+    history = command("history", _history, store)
+    history.add_argument("--out", required=True, help="new folder for the Parquet results")
     command("verify", _verify, store)
     export = command("dashboard", _dashboard, store)
     export.add_argument("--symbol", required=True, help="symbol of the two price charts")
@@ -83,13 +91,35 @@ def _backfill(spark: SparkSession, options: Namespace) -> None:
 
 def _ingest(spark: SparkSession, options: Namespace) -> None:
     """Only take new files into the standalone Bronze table."""
-    bronze.ingest(_store(spark, options), options.landing, tables.BRONZE_STANDALONE)
+    bronze.ingest_standalone(_store(spark, options), options.landing)
 
 
-def _signals(spark: SparkSession, options: Namespace) -> None:
-    """Rebuild the table of crossover signals from the candles."""
+def _compact(spark: SparkSession, options: Namespace) -> None:
+    """Merge the small files that refreshes have added to Bronze."""
+    _medallion(spark, options).compact_bronze()
+
+
+def _repair(spark: SparkSession, options: Namespace) -> None:
+    """Put corrected quarantined lines back through Silver and Gold."""
+    _medallion(spark, options).repair(spark.read.parquet(options.corrections))
+
+
+def _withdraw(spark: SparkSession, options: Namespace) -> None:
+    """Take the trades of landed files back out of Silver and Gold."""
+    medallion = _medallion(spark, options)
+    medallion.withdraw(medallion.source_files().where(file_name("_ingest_file").isin(options.names)))
+
+
+def _recover(spark: SparkSession, options: Namespace) -> None:
+    """Land and take in the trades that the feed recorded but Silver lacks."""
+    _medallion(spark, options).recover(spark.read.parquet(options.messages))
+
+
+def _history(spark: SparkSession, options: Namespace) -> None:
+    """Export each run's expectation counts and schema version."""
     store = _store(spark, options)
-    store.replace(tables.SIGNALS, crossovers(store.read(tables.CANDLES)))
+    silver.expectation_history(store).write.parquet(f"{options.out}/expectations")
+    store.served(tables.SCHEMA_VERSIONS).write.parquet(f"{options.out}/schema_versions")
 
 
 def _verify(spark: SparkSession, options: Namespace) -> None:

@@ -15,7 +15,6 @@ from tickloom.session import settings
 from tickloom.sources import folders
 
 BROADCAST_BYTES = 32 << 20
-SMALL_BYTES_PER_CORE = 16 << 20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -91,13 +90,6 @@ def _bytes_of(value: Column, kind: DataType) -> Column:
     return slot
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether `rows` come from so little input that an extra stage costs more than it saves."""
-    scans = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    size = sum(int(scans.apply(number).stats().sizeInBytes()) for number in range(scans.size()))
-    return size <= SMALL_BYTES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
-
-
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a scan with few splits, ahead of work that is costly per row."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

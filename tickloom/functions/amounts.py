@@ -10,11 +10,10 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Adding and removing 2**32 rounds a double to a multiple of 2**-20.
-_COARSE_GRID = 2.0**32
+BILLION = 10**9
 
-# Larger than the relative error of three stacked `steady_sum`s, smaller than a 15th digit.
-_SUM_ERROR = 7e-16
+# `exact_product` has this many digits on either side of the decimal point.
+PRODUCT_DIGITS = 24
 
 # Holds an amount below 1e18 to 16 places, which makes a cent `_PER_CENT` of its units.
 _DECIMAL = "decimal(34, 16)"
@@ -26,20 +25,37 @@ def quotient(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
-def steady_sum(name: str) -> Column:
-    """A sum of doubles whose rounding errors do not pile up with the number or order of rows.
+def exact_sum(name: str) -> Column:
+    """The sum of positive amounts as a decimal of 18 places, or null if it is 2**63 or more.
 
-    The coarse parts add up exactly while the total is below 2**33, and the remainders are too
-    small for their errors to show. Beyond that total it is as good as a plain sum.
+    Whole units and fractions are added apart as plain numbers, which is much faster than adding
+    decimals. Only an amount of more than 15 digits is converted on its own.
     """
     amount = F.col(name)
-    coarse = amount + _COARSE_GRID - _COARSE_GRID
-    return F.sum(coarse) + F.sum(F.nanvl(amount - coarse, F.lit(0.0)))
+    whole, billionths = amount - amount % 1, F.rint(amount * BILLION)
+    is_short = (amount < 1e6) & (billionths / BILLION == amount)
+    fraction = (
+        F.when(is_short, billionths.cast("long") % BILLION * BILLION)
+        .when(amount == whole, 0)
+        .otherwise((amount.try_cast("decimal(38, 18)") % 1 * BILLION**2).cast("long"))
+    )
+    terms = (
+        F.sum(whole).try_cast("long"),
+        F.sum(quotient(fraction, BILLION)).cast("decimal(19, 0)") * F.lit(Decimal("1e-9")),
+        F.sum(fraction % BILLION).cast("decimal(19, 0)") * F.lit(Decimal("1e-18")),
+    )
+    # One digit of headroom keeps Spark from giving up decimal places in an addition.
+    units, upper, lower = (term.cast("decimal(37, 18)") for term in terms)
+    return units + (upper + lower).cast("decimal(37, 18)")
+
 
+def rounded_total(name: str, exact_name: str, places: int) -> Column:
+    """The total of a column, rounded once from its `exact_sum`s with exact halves going up.
 
-def rounded_total(name: str, places: int) -> Column:
-    """The sum of positive amounts, rounded once with exact halves going up."""
-    return F.round(steady_sum(name) * (1 + _SUM_ERROR), places)
+    From 2**53 on, a double has no decimal places to round.
+    """
+    exact = F.round(F.try_sum(exact_name), places).cast("double")
+    return F.when(F.sum(name) < 2**53, exact).otherwise(F.sum(name))
 
 
 def split_cents(price: Column) -> dict[str, Column]:
@@ -70,10 +86,28 @@ def rounded_return_pct(first: Column, last: Column) -> Column:
     return F.when(fits, exact.cast("double")).otherwise(F.round((last - first) / first * 100, 4))
 
 
-def exact_product(price: Column, quantity: Column) -> Column:
-    """Price times quantity as a decimal below 1e21; exact for amounts of up to eight places."""
-    exact = _to_eight_places(price) * _to_eight_places(quantity)
-    return F.coalesce(exact, (price * quantity).cast("decimal(37, 16)"))
+def exact_product(price: Column, quantity: Column) -> dict[str, Column]:
+    """The product of any positive amounts, as its `whole` units and its `fraction`, both decimals.
+
+    The fraction has `PRODUCT_DIGITS` places. A product with more whole digits than that counts as
+    the first number that has them.
+    """
+    short = _to_eight_places(price) * _to_eight_places(quantity)
+    (left, left_power), (right, right_power) = _digits_and_power(price), _digits_and_power(quantity)
+    digits = (left * right).cast("string")
+    length = F.length(digits) + left_power + right_power + PRODUCT_DIGITS
+    fixed = F.lpad(F.rpad(digits, F.greatest(length, F.lit(0)), "0"), 2 * PRODUCT_DIGITS, "0")
+    is_huge = length > 2 * PRODUCT_DIGITS
+    whole = F.when(is_huge, str(10**PRODUCT_DIGITS)).otherwise(fixed.substr(1, PRODUCT_DIGITS))
+    fraction = F.concat(F.lit("0."), fixed.substr(PRODUCT_DIGITS + 1, PRODUCT_DIGITS))
+
+    def first_of(kind: str, *choices: Column) -> Column:
+        return F.coalesce(*(choice.cast(kind) for choice in choices))
+
+    return {
+        "whole": first_of("decimal(38, 0)", F.floor(short), whole),
+        "fraction": first_of(f"decimal(38, {PRODUCT_DIGITS})", short % 1, fraction),
+    }
 
 
 def fixed_text(amount: Column, places: int) -> Column:
@@ -100,6 +134,14 @@ def sample_deviation(name: str) -> Column:
     return F.when(varies(name), F.stddev_samp(name)).when(F.count(name) > 1, 0.0)
 
 
+def _digits_and_power(amount: Column) -> tuple[Column, Column]:
+    """The digits that an amount prints as, and the power of ten by which to multiply them."""
+    mantissa = F.substring_index(amount.cast("string"), "E", 1)
+    exponent = F.zeroifnull(F.get(F.split(amount.cast("string"), "E"), 1).cast("int"))
+    places = F.length(F.substring_index(mantissa, ".", -1))
+    return F.replace(mantissa, F.lit(".")).try_cast("decimal(19, 0)"), exponent - places
+
+
 def _to_eight_places(amount: Column) -> Column:
     """An amount as a decimal(18, 8), or null if it does not fit.
 

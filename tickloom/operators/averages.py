@@ -40,12 +40,15 @@ def moving_averages(candles: DataFrame, spans: Sequence[int] = (FAST_SPAN, SLOW_
     )
 
 
-def affected_days(candle_counts: DataFrame, changed: DataFrame, span: int = SLOW_SPAN) -> DataFrame:
+def affected_days(
+    candle_counts: DataFrame, changed: DataFrame, span: int, bucket: Column
+) -> DataFrame:
     """The symbol-days to read after the candles of the `changed` symbol-days were rewritten.
 
     `candle_counts` has the present `candle_count` of every symbol-day. `stale` marks the days
     whose averages must be recomputed: the changed ones and those that hold one of the next
-    `span - 1` candles. The others only supply earlier closes.
+    `span - 1` candles, each with the other symbols of its day and `bucket`, as they are stored
+    together. The others only supply earlier closes.
     """
     calendar = (
         candle_counts.selectExpr(*SYMBOL_DAY, "candle_count", "false AS changed")
@@ -60,6 +63,7 @@ def affected_days(candle_counts: DataFrame, changed: DataFrame, span: int = SLOW
     next_stale = F.min(F.when(F.col("stale"), before_day)).over(backwards)
     return (
         calendar.withColumn("stale", F.coalesce(before_day - last_change < span - 1, F.lit(False)))
+        .withColumn("stale", F.bool_or("stale").over(Window.partitionBy("day", bucket)))
         .withColumn("needed", next_stale - through_day < span - 1)
         .where("needed")
         .select(*SYMBOL_DAY, "stale")

@@ -10,8 +10,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.execution import is_small
-from tickloom.functions.amounts import steady_sum
+from tickloom.functions.amounts import exact_sum
 from tickloom.functions.clock import MINUTE, floor_time, offset_in, utc_day
 
 PRICES = ("open", "high", "low", "close")
@@ -23,8 +22,11 @@ _PRICE_BITS = 26
 
 
 def minute_candles(trades: DataFrame) -> DataFrame:
-    """One candle per symbol and minute with a trade; minutes without trades give no row."""
-    return _as_candles(candle_parts(trades))
+    """One candle per symbol and minute with a trade; minutes without trades give no row.
+
+    `exact_volume` is the volume as a decimal, for totals that get rounded.
+    """
+    return as_candles(candle_parts(trades))
 
 
 def candle_parts(trades: DataFrame, *keys: str) -> DataFrame:
@@ -33,16 +35,18 @@ def candle_parts(trades: DataFrame, *keys: str) -> DataFrame:
     trades = trades.withColumn("minute", floor_time("trade_ts", MINUTE))
     # Aggregates of structs sort their input, which is fastest with the time in front.
     group = ["minute", "symbol", *keys]
-    if is_small(trades):
-        parts = trades.groupBy(*group).agg(*part_of_trades())
-    else:
-        parts = _hashed_parts(trades, group).groupBy(*group).agg(*part_of_parts())
+    parts = _hashed_parts(trades, group).groupBy(*group).agg(*part_of_parts())
     return parts.withColumn("day", utc_day("minute"))
 
 
-def merge_parts(parts: DataFrame) -> DataFrame:
-    """Merge parts, of any number of batches, into candles."""
-    return _as_candles(parts.groupBy("minute", "symbol", "day").agg(*part_of_parts()))
+def merged_parts(parts: DataFrame) -> DataFrame:
+    """Merge parts, of any number of batches, into one per candle."""
+    return parts.groupBy("minute", "symbol", "day").agg(*part_of_parts())
+
+
+def as_candles(parts: DataFrame) -> DataFrame:
+    """The candles of parts that each hold all of their minute's trades."""
+    return with_open_and_close(parts).select("symbol", "minute", *MEASURES, "exact_volume", "day")
 
 
 def closes(candles: DataFrame) -> DataFrame:
@@ -55,6 +59,11 @@ def with_open_and_close(parts: DataFrame) -> DataFrame:
     return parts.withColumns({"open": F.col("first.price"), "close": F.col("last.price")})
 
 
+def weighted_price() -> Column:
+    """A candle's `vwap`, which rounding errors must not push beyond its low and high."""
+    return F.least(F.greatest(F.expr("notional / volume"), "low"), "high").alias("vwap")
+
+
 def part_of_trades() -> list[Column]:
     """Aggregates that reduce any group of trades to one part."""
     trade = F.struct("trade_ts", "trade_id", "price")
@@ -75,10 +84,6 @@ def candle_of_candles() -> list[Column]:
     ]
 
 
-def _as_candles(parts: DataFrame) -> DataFrame:
-    return with_open_and_close(parts).select("symbol", "minute", *MEASURES, "day")
-
-
 def _hashed_parts(trades: DataFrame, group: list[str]) -> DataFrame:
     """Reduce each minute's trades to a few parts without sorting them.
 
@@ -119,7 +124,8 @@ def _trade_totals() -> list[Column]:
     return [
         F.max("price").alias("high"),
         F.min("price").alias("low"),
-        steady_sum("quantity").alias("volume"),
+        F.sum("quantity").alias("volume"),
+        exact_sum("quantity").alias("exact_volume"),
         F.sum("notional").alias("notional"),
         F.count("*").alias("trade_count"),
     ]
@@ -129,7 +135,8 @@ def _combined_totals() -> list[Column]:
     return [
         F.max("high").alias("high"),
         F.min("low").alias("low"),
-        steady_sum("volume").alias("volume"),
+        F.sum("volume").alias("volume"),
+        F.try_sum("exact_volume").alias("exact_volume"),
         F.sum("notional").alias("notional"),
         F.sum("trade_count").alias("trade_count"),
     ]

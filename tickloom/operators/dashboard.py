@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.amounts import rounded_total
 from tickloom.operators.candles import MEASURES, PRICES
+from tickloom.sources.store import symbol_bucket
 
 
 def latest_kpis(spark: SparkSession, summary_table: str) -> DataFrame:
@@ -22,7 +23,7 @@ def volume_by_symbol(spark: SparkSession, summary_table: str) -> DataFrame:
     return (
         spark.table(summary_table)
         .groupBy("symbol")
-        .agg(rounded_total("day_volume", 2).alias("total_volume"))
+        .agg(rounded_total("day_volume", "exact_volume", 2).alias("total_volume"))
         .orderBy(F.desc("total_volume"), "symbol")
     )
 
@@ -53,4 +54,5 @@ def first_candles(candles: DataFrame, symbol: str, count: int = 20) -> DataFrame
 
 
 def _history(spark: SparkSession, table: str, symbol: str) -> DataFrame:
-    return spark.table(table).where(F.col("symbol") == symbol).orderBy("minute")
+    in_its_bucket = F.col("bucket") == symbol_bucket(F.lit(symbol))
+    return spark.table(table).where(in_its_bucket & (F.col("symbol") == symbol)).orderBy("minute")

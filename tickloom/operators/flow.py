@@ -1,11 +1,13 @@
 """Analytics that need the individual trades rather than candles."""
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.amounts import exact_product, leading_digits, quotient
+from tickloom.functions.amounts import PRODUCT_DIGITS, exact_product, leading_digits, quotient
 from tickloom.functions.clock import DAY, HOUR, SECOND, floor_time, offset_in, utc_day
-from tickloom.operators.ordering import running_totals, with_tiebreak
+from tickloom.operators.ordering import running, with_slices, with_tiebreak
 from tickloom.operators.series import SYMBOL_DAY, so_far
 
 # A markout block is this many horizons long; one horizon of each block is read twice.
@@ -54,16 +56,20 @@ def value_bars(trades: DataFrame, bar_size: int = 50_000) -> DataFrame:
     """Candles that each span `bar_size` of traded value; trades are never split between bars.
 
     The running value is summed in decimals over range slices, so a busy symbol, or even one
-    trade repeated many times, is spread over many tasks.
+    trade repeated many times, is spread over many tasks, and the trades are shuffled only once.
+    Trades whose bar number would not fit a bigint share one last bar without a number.
     """
     order = ["trade_ts", "trade_id", "price", "quantity", "tiebreak"]
     value = exact_product(F.col("price"), F.col("quantity"))
-    trades = with_tiebreak(trades).select("symbol", *order)
-    # Narrowing to 37 digits leaves the subtraction room to keep all 16 decimals.
-    value_before = F.col("value_so_far").cast("decimal(37, 16)") - value
+    slices = int(trades.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    trades = with_slices(with_tiebreak(trades).select("symbol", *order), ["symbol", *order], slices)
+    values = {**value, "place": F.lit(1)}
+    earlier = running(trades, values, ["symbol"], "slice", order, block_count=slices, before=True)
+    units = F.zeroifnull(F.col("whole") + F.floor("fraction"))
+    limit = F.lit(Decimal(min(bar_size << 63, 10**PRODUCT_DIGITS)))
     return (
-        running_totals(trades, {"value_so_far": value, "place": F.lit(1)}, order, ["symbol"])
-        .groupBy("symbol", quotient(value_before, bar_size).alias("bar_no"))
+        earlier.fillna(0, "place")
+        .groupBy("symbol", F.when(units < limit, quotient(units, bar_size)).alias("bar_no"))
         .agg(
             F.min("trade_ts").alias("first_ts"),
             F.max("trade_ts").alias("last_ts"),

@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.execution import materialize
-from tickloom.operators.series import so_far
 
 _BITS_PER_LEVEL = 16
+ROWS_PER_SAMPLE = 1024
 
 
 def with_tiebreak(rows: DataFrame) -> DataFrame:
@@ -33,16 +33,19 @@ def running(
     order: Sequence[str],
     aggregate: Callable[[str], Column] = F.sum,
     block_count: int | None = None,
+    before: bool = False,
 ) -> DataFrame:
     """Add the running sum (or `F.min`, or `F.max`) of each of the named `values` per key.
 
     The `block` column must never fall along `order`. `rows` is read twice: each block gets one
     extra row in front that carries the aggregate of the blocks before it. Blocks that are
-    numbered below a `block_count` get a task each, rather than being hashed to tasks.
+    numbered below a `block_count` get a task each, rather than being hashed to tasks. With
+    `before`, a row's own value is left out.
     """
     rows = rows.withColumns(dict(values))
     blocks = Window.partitionBy(*keys).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
     in_block = Window.partitionBy(block, *keys).orderBy(F.asc_nulls_last("carried"), *order)
+    frame = in_block.rowsBetween(Window.unboundedPreceding, -1 if before else Window.currentRow)
     carried = (
         rows.groupBy(*keys, block)
         .agg(*(aggregate(name).alias(name) for name in values))
@@ -52,7 +55,7 @@ def running(
     rows = rows.unionByName(carried, allowMissingColumns=True)
     return (
         (rows.repartitionById(block_count, block) if block_count else rows)
-        .withColumns({name: aggregate(name).over(so_far(in_block)) for name in values})
+        .withColumns({name: aggregate(name).over(frame) for name in values})
         .where("carried IS NULL")
         .drop("carried")
     )
@@ -71,6 +74,29 @@ def running_totals(
     return totals.drop("slice")
 
 
+def with_slices(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
+    """Add `slice`, a number below `count` that never falls along `order`, without a shuffle.
+
+    Slices are of similar size. Their limits come from a sample and are stored, so the result can
+    be read several times. `rows` must have a `tiebreak` as the last column of `order`.
+    """
+    key = F.struct(*order)
+    sample = rows.where(F.xxhash64("tiebreak") % ROWS_PER_SAMPLE == 0).select(*order)
+    limits = materialize(
+        materialize(sample)
+        .repartitionByRange(count, *order)
+        .groupBy(F.spark_partition_id())
+        .agg(F.min(key).alias("start"))
+        .agg(F.slice(F.sort_array(F.collect_list("start")), 2, count))
+    ).scalar()
+    rows = rows.withColumns({"key": key, "slice": F.lit(0)})
+    for bit in reversed(range((count - 1).bit_length())):
+        further = F.col("slice") + (1 << bit)
+        is_beyond = F.col("key") >= F.try_element_at(limits, further)
+        rows = rows.withColumn("slice", F.when(is_beyond, further).otherwise(F.col("slice")))
+    return rows.drop("key")
+
+
 def gaps_between(
     spans: DataFrame, keys: Sequence[str], wider_than: int, block_bits: int
 ) -> DataFrame:

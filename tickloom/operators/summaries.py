@@ -1,17 +1,21 @@
 """Summaries of trading per day, per calendar period and per hour of the day."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.amounts import rounded_return_pct, sample_deviation
-from tickloom.functions.clock import HOUR, periods_since_epoch, utc_day
+from tickloom.functions.clock import HOUR, floor_time, periods_since_epoch, shifted, utc_day
 from tickloom.operators.candles import (
     PRICES,
     candle_of_candles,
     candle_parts,
     part_of_parts,
+    weighted_price,
     with_open_and_close,
 )
+from tickloom.operators.series import SYMBOL_DAY
 
 
 def daily_summary(candles: DataFrame) -> DataFrame:
@@ -25,12 +29,64 @@ def daily_summary(candles: DataFrame) -> DataFrame:
         "symbol",
         "day",
         *(F.col(name).alias(f"day_{name}") for name in (*PRICES, "volume")),
-        F.expr("notional / volume").alias("vwap"),
+        weighted_price(),
         "minute_close_volatility",
         F.col("trade_count").alias("day_trade_count"),
         rounded_return_pct(F.col("open"), F.col("close")).alias("day_return_pct"),
         "candle_count",
+        "exact_volume",
+    )
+
+
+def summary_versions(trades: DataFrame) -> DataFrame:
+    """The daily summary as it stood after each hour in which one of its trades arrived.
+
+    A version holds from `valid_from`, the end of that hour, until `valid_to`, the next version's
+    start or null. Trades are reduced to parts per minute and hour of arrival. A part that changes
+    its minute's close takes the old close out of the sums behind the volatility, so no version
+    has to go through the day's minutes again.
+    """
+    known_from = shifted(floor_time("ingest_time", HOUR), HOUR)
+    parts = candle_parts(trades.withColumn("valid_from", known_from), "valid_from")
+    in_minute = Window.partitionBy(*SYMBOL_DAY, "minute").orderBy("valid_from")
+    in_day = Window.partitionBy(*SYMBOL_DAY).orderBy("valid_from")
+    # Closes are measured from the first one known, which keeps their squares small.
+    offset = F.max("last").over(in_minute)["price"] - F.first("last.price").over(in_day)
+    replaced = F.zeroifnull("replaced")
+    hours = (
+        parts.repartition(*SYMBOL_DAY)
+        .withColumn("offset", offset)
+        .withColumn("replaced", F.lag("offset").over(in_minute))
+        .groupBy(*SYMBOL_DAY, "valid_from")
+        .agg(
+            *part_of_parts(),
+            F.count_if(F.isnull("replaced")).alias("minutes"),
+            F.sum(F.col("offset") - replaced).alias("total"),
+            F.sum(F.pow("offset", 2) - F.pow(replaced, 2)).alias("squares"),
+        )
     )
+    summed = ("volume", "notional", "trade_count", "minutes", "total", "squares")
+    ways = {"first": F.min, "low": F.min, "last": F.max, "high": F.max} | dict.fromkeys(summed, F.sum)
+    variance = F.expr("try_divide(greatest(squares - total * total / minutes, 0), minutes - 1)")
+    return (
+        hours.withColumns({name: way(name).over(in_day) for name, way in ways.items()})
+        .transform(with_open_and_close)
+        .select(
+            *SYMBOL_DAY,
+            "valid_from",
+            F.lead("valid_from").over(in_day).alias("valid_to"),
+            *(F.col(name).alias(f"day_{name}") for name in (*PRICES, "volume")),
+            weighted_price(),
+            F.sqrt(variance).alias("minute_close_volatility"),
+            F.col("trade_count").alias("day_trade_count"),
+        )
+    )
+
+
+def summary_as_of(versions: DataFrame, instant: datetime) -> DataFrame:
+    """The rows of `summary_versions` that dashboards showed at a given time."""
+    is_current = F.isnull("valid_to") | (F.col("valid_to") > instant)
+    return versions.where((F.col("valid_from") <= instant) & is_current)
 
 
 def calendar_summary(trades: DataFrame, zone: str) -> DataFrame:
@@ -49,7 +105,7 @@ def calendar_summary(trades: DataFrame, zone: str) -> DataFrame:
         .groupBy(*keys)
         .agg(*part_of_parts())
         .transform(with_open_and_close)
-        .selectExpr(*keys, *PRICES, "volume", "notional / volume AS vwap", "trade_count")
+        .select(*keys, *PRICES, "volume", weighted_price(), "trade_count")
     )
 
 

@@ -1,6 +1,7 @@
 """Bronze: taking landed files in exactly once, and keeping the result tidy."""
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -11,10 +12,18 @@ from tickloom.functions.clock import utc_day
 from tickloom.functions.wire import has_content
 from tickloom.operators import drift
 from tickloom.operators.parsing import with_payload
-from tickloom.plans.tables import BRONZE_COMPACTED, BRONZE_PACED, BRONZE_TICKS, LANDING_FIELDS
-from tickloom.sources import folders
+from tickloom.plans.tables import (
+    BRONZE_COMPACTED,
+    BRONZE_PACED,
+    BRONZE_STANDALONE,
+    BRONZE_TICKS,
+    LANDING_FIELDS,
+    SCHEMA_VERSIONS,
+)
+from tickloom.session import modern_parquet
+from tickloom.sources import folders, landing
 from tickloom.sources.landing import many_small_files, stream_lines
-from tickloom.sources.store import Store, Table
+from tickloom.sources.store import Store
 from tickloom.streaming.runner import drain, each_batch
 
 log = logging.getLogger(__name__)
@@ -23,16 +32,89 @@ COMPACTED_FILE_BYTES = 256 << 20
 
 # Compaction keeps runs of this many lines of a landed file together.
 _LINES_PER_RUN = 1000
+_COMPACTED = "_compacted"
 
 
-def ingest(store: Store, landing: str, table: Table = BRONZE_TICKS) -> None:
-    """Take in the files that landed since the last run, creating the folder if it is missing."""
-    folders.create(store.spark, landing)
+def ingest(store: Store, source: str | DataFrame) -> None:
+    """Append what is new in a landing folder, or in a stream of numbered lines, to `bronze_ticks`.
+
+    A missing folder is created.
+    """
+    finish_compaction(store)
+    counters = store.counters(BRONZE_TICKS)
+    is_folder = isinstance(source, str)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        # A stored batch that the stream repeats may have been refined or compacted since.
+        if batch_id == counters["ingested"]:
+            lines = landing.numbered(batch) if is_folder else batch
+            lines = lines.withColumn("segment", F.lit(counters["segment"]))
+            store.write_batch(BRONZE_TICKS, lines, batch_id)
+            counters["ingested"] = batch_id + 1
+
+    if is_folder:
+        folders.create(store.spark, source)
+    with many_small_files(store.spark):
+        stream = landing.stream_splits(store.spark, source) if is_folder else source
+        drain(each_batch(stream, append, store.claim(BRONZE_TICKS, "ingest")))
+
+
+def ingest_standalone(store: Store, folder: str) -> None:
+    """Drain the new files of a landing folder, which is created if missing, into a table apart."""
+    folders.create(store.spark, folder)
     with many_small_files(store.spark):
-        drain(store.append_stream(table, stream_lines(store.spark, landing)))
+        drain(store.append_stream(BRONZE_STANDALONE, stream_lines(store.spark, folder), "ingest"))
 
 
-def ingest_paced(store: Store, landing: str, files_per_batch: int) -> None:
+def track_schema(store: Store, run_no: int) -> None:
+    """Store a run's schema version: that of the run before, extended by the new lines alone."""
+    is_new = F.col("batch_id") >= store.counters(BRONZE_TICKS)["inspected"]
+    lines = store.read(BRONZE_TICKS).where(is_new).select("raw_line", F.lit("").alias("file_name"))
+    known = store.read_batch(SCHEMA_VERSIONS, run_no - 1)
+    schema = drift.extended_schema(known, drift.field_statistics(lines))
+    store.write_batch(SCHEMA_VERSIONS, schema.withColumn("run_no", F.lit(run_no)), run_no)
+
+
+def compact_ingested(store: Store, file_bytes: int = COMPACTED_FILE_BYTES) -> None:
+    """Merge the newest segment of `bronze_ticks` into one batch, in files of `file_bytes` of text.
+
+    All its batches must have been through Silver. The merged files are written and counted beside
+    the segment, and then take its place. A segment that fills a file is closed and never rewritten.
+    """
+    spark, counters = store.spark, store.counters(BRONZE_TICKS)
+    segment, folder = counters["segment"], store.location(BRONZE_TICKS)
+    lines = store.read(BRONZE_TICKS).where(F.col("segment") == segment)
+    size = F.sum(F.octet_length("raw_line"))
+    line_count, byte_count, batch_id = lines.agg(F.count("*"), size, F.min("batch_id")).first()
+    if not line_count:
+        return
+    staged = f"{folder}/_compacting-{uuid.uuid4().hex}"
+    merged = lines.drop(*BRONZE_TICKS.internal).coalesce(1 + byte_count // file_bytes)
+    with modern_parquet(spark):
+        merged.write.parquet(f"{staged}/batch_id={batch_id}")
+    if spark.read.parquet(f"{staged}/batch_id={batch_id}").count() != line_count:
+        raise RuntimeError("the compacted files do not hold all lines; Bronze was left as it is")
+    folders.reveal(spark, staged, f"{folder}/{_COMPACTED}")
+    finish_compaction(store)
+    if byte_count >= file_bytes:
+        counters["segment"] = segment + 1
+
+
+def finish_compaction(store: Store) -> None:
+    """Put finished compacted files, if there are any, in the place of their segment."""
+    spark, folder = store.spark, store.location(BRONZE_TICKS)
+    for batch in folders.children(spark, f"{folder}/{_COMPACTED}"):
+        segment = store.counters(BRONZE_TICKS)["segment"]
+        live, stored = f"{folder}/segment={segment}", store.partitions(BRONZE_TICKS, segment=segment)
+        merged_away = [part for part in stored if f"batch_id={part['batch_id']}" != batch]
+        store.forget_partitions(BRONZE_TICKS, merged_away)
+        if folders.exists(spark, live):
+            folders.reveal(spark, live, f"{folder}/_replaced-{uuid.uuid4().hex}")
+        folders.reveal(spark, f"{folder}/{_COMPACTED}", live)
+        store.open(BRONZE_TICKS)
+
+
+def ingest_paced(store: Store, folder: str, files_per_batch: int) -> None:
     """Work off a backlog in batches of at most `files_per_batch` files, logging the progress."""
     total = 0
 
@@ -44,8 +126,8 @@ def ingest_paced(store: Store, landing: str, files_per_batch: int) -> None:
         log.info("batch %d stored %d lines, %d so far", batch_id, stored.get["rows"], total)
 
     with many_small_files(store.spark):
-        lines = stream_lines(store.spark, landing, files_per_batch)
-        drain(each_batch(lines, append, store.checkpoint(BRONZE_PACED)))
+        lines = stream_lines(store.spark, folder, files_per_batch)
+        drain(each_batch(lines, append, store.claim(BRONZE_PACED, "ingest")))
 
 
 def lines_per_symbol(lines: DataFrame) -> DataFrame:

@@ -14,7 +14,6 @@ from tickloom.functions.wire import SHORT_KEYS
 from tickloom.operators.ordering import with_tiebreak
 from tickloom.operators.parsing import feed_trades, with_payload
 from tickloom.session import modern_parquet
-from tickloom.sources import folders
 from tickloom.sources.landing import deliver
 
 log = logging.getLogger(__name__)
@@ -43,17 +42,20 @@ def land_feed(messages: DataFrame, landing: str, batch_size: int = 50) -> Landin
         raise ValueError("batch_size must be at least 1")
     spark, now = messages.sparkSession, datetime.now(UTC)
     seen, landed = Observation(), Observation()
+    # The low 33 bits of a row's id count the rows of its task, which fills one file after another.
+    opens_file = F.monotonically_increasing_id() % 2**33 % batch_size == 0
     records = (
         feed_trades(messages.select("raw_message"))
         .observe(seen, F.count("*").alias("rows"))
         .dropna(subset=["trade_id", "price", "quantity", "trade_time"])
-        .observe(landed, F.count("*").alias("rows"))
+        .withColumn("opens_file", opens_file)
+        .observe(landed, F.count("*").alias("rows"), F.count_if("opens_file").alias("files"))
         .select(*SHORT_KEYS, F.lit(now.isoformat(timespec="microseconds")).alias("ingest_time"))
     )
     writer = records.write.options(maxRecordsPerFile=batch_size, ignoreNullFields=False)
     folder = deliver(spark, landing, f"{now:%Y-%m-%d-%H%M%S-%f}-{uuid.uuid4().hex}", writer.json)
-    files = folders.count_files(spark, f"{folder}/*.json")
-    report = LandingReport(folder, landed.get["rows"], files, seen.get["rows"] - landed.get["rows"])
+    ticks, files = landed.get["rows"], landed.get["files"]
+    report = LandingReport(folder, ticks, files, seen.get["rows"] - ticks)
     log.info("%s", report)
     return report
 

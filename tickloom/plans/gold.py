@@ -1,101 +1,112 @@
 """Keeping the candles and the Gold tables equal to a full rebuild as trades come in.
 
-Each batch of trades is reduced once to candle parts. A day's candles are the merge of its parts,
-so a late trade costs one day of candles to fold in, never a day of trades. Every step overwrites
-whole partitions, and can be repeated after a failure.
+Each batch of trades is reduced once to candle parts, and candles are the merge of their parts. A
+late trade therefore costs the candles of its day and symbol bucket to fold in, never any old
+trades. Every step overwrites whole partitions from other tables, and can be repeated.
 """
 
 from collections.abc import Collection
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.execution import materialize
-from tickloom.functions.clock import date_literal, on_days
-from tickloom.operators.averages import affected_days, moving_averages
-from tickloom.operators.candles import MEASURES, candle_parts, merge_parts
+from tickloom.operators.averages import SLOW_SPAN, affected_days, moving_averages
+from tickloom.operators.candles import MEASURES, as_candles, candle_parts, merged_parts
 from tickloom.operators.series import SYMBOL_DAY
+from tickloom.operators.signals import crossovers
 from tickloom.operators.summaries import daily_summary
-from tickloom.plans.silver import FIRST_BATCH
-from tickloom.plans.tables import CANDLE_PARTS, CANDLES, DAILY_SUMMARY, MOVING_AVERAGES
+from tickloom.plans.tables import CANDLE_PARTS, CANDLES, DAILY_SUMMARY, MOVING_AVERAGES, SIGNALS
 from tickloom.session import run_together
-from tickloom.sources.store import Store
+from tickloom.sources.ledger import Ledger
+from tickloom.sources.store import Partition, Store, symbol_bucket, within
 
+PARTS = Ledger(CANDLE_PARTS, merged_parts)
 
-def update_candles(store: Store, trades: DataFrame, batch_id: int) -> set[date]:
-    """Fold a batch of trades into the stored candles, and return the days that changed."""
-    store.write_batch(CANDLE_PARTS, candle_parts(trades), batch_id)
-    days = store.days(CANDLE_PARTS, batch_id)
-    _merge_candles(store, days)
-    return days
+
+def update_candles(store: Store, trades: DataFrame, batch_id: int) -> list[Partition]:
+    """Fold a batch of trades into the stored candles, and return the partitions that changed."""
+    return PARTS.revise(store, CANDLES, candle_parts(trades), batch_id, as_candles)
 
 
 def fold_trades(store: Store, trades: DataFrame, batch_id: int) -> None:
-    """Fold a batch of trades, however late, into candles, daily summary and moving averages."""
-    days = update_candles(store, trades, batch_id)
-    _refresh_gold(store, days, changed=store.read_batch(CANDLE_PARTS, batch_id))
+    """Fold a batch of trades, however late, into the candles and all Gold tables."""
+    touched = update_candles(store, trades, batch_id)
+    _refresh_gold(store, touched, changed=PARTS.read_batch(store, batch_id) if batch_id else None)
 
 
-def rebuild_days(store: Store, trades: DataFrame, days: Collection[date]) -> None:
-    """Make `trades` the only trades of `days` in candles, daily summary and moving averages."""
-    parts = candle_parts(trades).withColumn("batch_id", F.lit(FIRST_BATCH))
-    store.replace_partitions(CANDLE_PARTS, parts, "day", days)
-    _merge_candles(store, days)
-    # Any symbol may have lost candles on those days, which moves its later averages too.
-    symbols = _candle_counts(store, days).select("symbol").distinct()
-    every_day = F.explode(F.array(*map(date_literal, days)))
-    _refresh_gold(store, days, changed=symbols.withColumn("day", every_day))
+def restate(store: Store, trades: DataFrame, partitions: Collection[Partition]) -> None:
+    """Rebuild some partitions of the candles from `trades`, and the Gold rows that follow."""
+    if not partitions:
+        return
+    trades = CANDLES.completed(trades.where(within(_days_of(partitions))))
+    PARTS.restate(store, candle_parts(trades.where(within(partitions))), partitions)
+    store.replace_partitions(CANDLES, as_candles(PARTS.read(store, partitions)), partitions)
+    # Any symbol may have lost its candles there, which moves its later averages too.
+    symbols = _candle_counts(store, partitions).select("symbol").distinct()
+    every_day = F.explode(F.lit([day["day"] for day in _days_of(partitions)]).cast("array<date>"))
+    changed = CANDLES.completed(symbols.withColumn("day", every_day)).where(within(partitions))
+    _refresh_gold(store, partitions, changed)
 
 
 def changed_candles(store: Store, batch_id: int) -> DataFrame:
     """The candles that the latest batch `inserted` or `updated`, and its trades in each."""
-    keys = [*SYMBOL_DAY, "minute"]
-    additions = store.read_batch(CANDLE_PARTS, batch_id).groupBy(*keys)
-    change_type = F.when(F.expr("late_count = trade_count"), "inserted").otherwise("updated")
-    return (
-        store.read(CANDLES)
-        .where(on_days(store.days(CANDLE_PARTS, batch_id)))
-        .join(additions.agg(F.sum("trade_count").alias("late_count")), keys)
-        .select("symbol", "minute", *MEASURES, "late_count", change_type.alias("change_type"))
+    additions = PARTS.read_batch(store, batch_id).selectExpr(
+        *SYMBOL_DAY, "minute", "trade_count AS late_count"
     )
+    change_type = F.when(F.expr("late_count = trade_count"), "inserted").otherwise("updated")
+    return candles_at(store, additions).withColumn("change_type", change_type)
+
+
+def candles_at(store: Store, minutes: DataFrame) -> DataFrame:
+    """The stored candle, or nulls, for each row with a `symbol`, `day` and `minute`."""
+    keys = [*SYMBOL_DAY, "minute"]
+    candles = store.read(CANDLES).where(within(CANDLES.partitions_of(minutes)))
+    others = (name for name in minutes.columns if name not in keys)
+    return minutes.join(candles, keys, "left").select("symbol", "minute", *MEASURES, *others)
 
 
-def _merge_candles(store: Store, days: Collection[date]) -> None:
-    candles = merge_parts(store.read(CANDLE_PARTS).where(on_days(days)))
-    store.replace_partitions(CANDLES, candles, "day", days)
+def _days_of(partitions: Collection[Partition]) -> list[Partition]:
+    return [{"day": day} for day in {partition["day"] for partition in partitions}]
 
 
-def _refresh_gold(store: Store, days: Collection[date], changed: DataFrame) -> None:
-    if not days:
+def _refresh_gold(store: Store, touched: Collection[Partition], changed: DataFrame | None) -> None:
+    """Follow the `touched` candle partitions, in which all symbol-days or the given ones changed."""
+    if not touched:
         return
-    summary = daily_summary(store.read(CANDLES).where(on_days(days)))
+    days = _days_of(touched)
+    summary = daily_summary(store.read(CANDLES).where(within(days)))
     run_together(
         store.spark,
-        lambda: store.replace_partitions(DAILY_SUMMARY, summary, "day", days),
-        lambda: _refresh_averages(store, days, changed),
+        lambda: store.replace_partitions(DAILY_SUMMARY, summary, days),
+        lambda: _refresh_series(store, touched, changed),
     )
 
 
-def _refresh_averages(store: Store, days: Collection[date], changed: DataFrame) -> None:
-    """Recompute the averages of the changed symbol-days and of the candles that follow them."""
+def _refresh_series(store: Store, stale: Collection[Partition], changed: DataFrame | None) -> None:
+    """Recompute the averages and signals of the changed candles and of those that follow them."""
     candles = store.read(CANDLES)
-    if store.days(CANDLES).issubset(days):
-        store.replace_partitions(MOVING_AVERAGES, moving_averages(candles), "day", days)
-        return
-    affected = materialize(affected_days(_candle_counts(store, days), changed))
-    read_days, stale_days = affected.selectExpr(
-        "collect_set(day)", "collect_set(day) FILTER (WHERE stale)"
-    ).first()
-    stale = affected.where("stale")
-    nearby = candles.where(on_days(read_days)).join(affected, SYMBOL_DAY, "left_semi")
-    fresh = moving_averages(nearby).join(stale, SYMBOL_DAY, "left_semi")
-    stored = store.read(MOVING_AVERAGES).where(on_days(stale_days))
-    kept = stored.join(stale, SYMBOL_DAY, "left_anti")
-    store.replace_partitions(MOVING_AVERAGES, fresh.unionByName(kept), "day", stale_days)
-
-
-def _candle_counts(store: Store, days: Collection[date]) -> DataFrame:
-    """The candles per symbol-day: counted on the changed `days`, from the summary on all others."""
-    known = store.read(DAILY_SUMMARY).where(~on_days(days)).select(*SYMBOL_DAY, "candle_count")
-    return known.union(store.read(CANDLES).where(on_days(days)).groupBy(*SYMBOL_DAY).count())
+    if changed is not None:
+        # A signal also depends on the averages of the candle before it.
+        counts = _candle_counts(store, stale)
+        affected = materialize(affected_days(counts, changed, SLOW_SPAN + 1, symbol_bucket()))
+        needed, stale = run_together(
+            store.spark,
+            lambda: CANDLES.partitions_of(affected),
+            lambda: CANDLES.partitions_of(affected.where("stale")),
+        )
+        candles = candles.where(within(needed)).join(affected, SYMBOL_DAY, "left_semi")
+    averages = CANDLES.completed(moving_averages(candles)).where(within(stale))
+    signals = CANDLES.completed(crossovers(candles)).where(within(stale))
+    run_together(
+        store.spark,
+        lambda: store.replace_partitions(MOVING_AVERAGES, averages, stale),
+        lambda: store.replace_partitions(SIGNALS, signals, stale),
+    )
+
+
+def _candle_counts(store: Store, touched: Collection[Partition]) -> DataFrame:
+    """The candles per symbol-day: counted on the touched days, from the summary on all others."""
+    is_touched = within(_days_of(touched))
+    known = store.read(DAILY_SUMMARY).where(~is_touched).select(*SYMBOL_DAY, "candle_count")
+    return known.union(store.read(CANDLES).where(is_touched).groupBy(*SYMBOL_DAY).count())

@@ -1,90 +1,177 @@
 """The medallion from end to end: landing folder, Bronze, Silver trades, candles and Gold."""
 
+import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import on_days
+from tickloom.execution import materialize
 from tickloom.operators.quality import TICK_RULES, Expectation
-from tickloom.plans import bronze, gold, silver, tables
-from tickloom.sources import folders
-from tickloom.sources.landing import file_stream
-from tickloom.sources.store import Store
-from tickloom.streaming.runner import drain
-
-# The order in which a full refresh empties the tables: the last step first, and within a step
-# the table that holds its progress first. If that is cut short, any later run repairs it.
-_RESET_ORDER = (
-    tables.CANDLE_PARTS,
+from tickloom.plans import amendments, bronze, gold, silver, tables
+from tickloom.session import run_together
+from tickloom.sources.folders import Counters
+from tickloom.sources.landing import deliver
+from tickloom.sources.store import SYMBOL_BUCKETS, Store
+
+SERVED_TABLES = (
+    tables.BRONZE_TICKS,
+    tables.SILVER_TRADES,
     tables.CANDLES,
     tables.DAILY_SUMMARY,
     tables.MOVING_AVERAGES,
-    tables.SILVER_TRADES,
+    tables.SIGNALS,
+)
+_SIDE_TABLES = (
+    tables.SCHEMA_VERSIONS,
     tables.EXPECTATION_LOG,
-    tables.BRONZE_TICKS,
+    tables.QUARANTINE,
+    tables.REPAIRS,
+    tables.WITHDRAWN_FILES,
+    tables.WITHDRAWN_TRADES,
+    *gold.PARTS.tables,
 )
 
 
 @dataclass(frozen=True)
 class Medallion:
-    """The tables of `store`, fed from the folder `landing`.
+    """The tables of `store`, fed from `landing`: a folder, or a stream of numbered Bronze lines.
 
-    Silver checks `rules`, and also the price `bands` if they are given.
+    Silver checks `rules`, and also the price `bands` if they are given. Every method that writes
+    first completes whatever an earlier one left unfinished.
     """
 
     store: Store
-    landing: str
+    landing: str | DataFrame
     rules: Sequence[Expectation] = TICK_RULES
     bands: DataFrame | None = None
 
     def refresh(self, full: bool = False) -> None:
-        """Bring every table up to date with the landed files.
+        """Bring every table up to date with the landed files, as one numbered run.
 
-        Only new files are read, and a run that was cut short is completed by the next one.
-        With `full`, all tables and the ingest progress are replaced and rebuilt from the start.
+        Only new files are read, and a run that was cut short is completed by the next one. With
+        `full`, everything is rebuilt from the files alone, without earlier repairs and withdrawals;
+        the old tables stay in service until the new ones are complete.
         """
-        prepare = self.store.reset if full else self.store.open
-        for table in _RESET_ORDER:
-            prepare(table)
-        bronze.ingest(self.store, self.landing)
-        self.refresh_silver()
-        self.refresh_gold()
-
-    def refresh_silver(self) -> None:
-        """Append the valid trades of the Bronze lines that Silver has not seen yet."""
-        reader = file_stream(self.store.spark).schema(tables.BRONZE_TICKS.columns)
-        lines = reader.parquet(self.store.location(tables.BRONZE_TICKS))
-        drain(silver.refine_stream(self.store, lines, self.rules, self.bands))
-
-    def refresh_gold(self) -> None:
-        """Fold the Silver batches that are not in the candles and Gold tables yet."""
-        store = self.store
-        progress = store.checkpoint(tables.CANDLE_PARTS)
-        folded = max(map(int, folders.children(store.spark, progress)), default=-1)
-        batches = [int(part["batch_id"]) for part in store.partitions(tables.SILVER_TRADES)]
-        newest = max(batches, default=-1)
-        if newest <= folded:
+        swaps = Counters(self.store.spark, f"{self.store.root}/_counters")
+        if not full and not swaps["unfinished"]:
+            self._run()
             return
-        pending = store.read(tables.SILVER_TRADES).where(F.col("batch_id") > folded)
-        # Going by the first pending batch makes a retry that covers more overwrite the first try.
-        gold.fold_trades(store, pending, folded + 1)
-        folders.touch(store.spark, f"{progress}/{newest}")
+        with self.store.replacing((*SERVED_TABLES, *_SIDE_TABLES)) as draft:
+            replace(self, store=draft)._run()
+            # If only some of the new tables get into service, the next refresh is a full one too.
+            swaps["unfinished"] = 1
+        swaps["unfinished"] = 0
 
     def backfill(self, first: date, last: date) -> None:
         """Reprocess a range of trade days from Bronze under the present rules, up to Gold.
 
         A backfill that was cut short must be run again; a plain refresh does not complete it.
         """
-        self.refresh_silver()
-        self.refresh_gold()
-        lines = self.store.read(tables.BRONZE_TICKS)
+        self._catch_up()
+        lines = amendments.amended_lines(self.store)
         days = silver.reprocess_days(self.store, lines, first, last, self.rules, self.bands)
-        trades = self.store.read(tables.SILVER_TRADES).where(on_days(days))
-        gold.rebuild_days(self.store, trades, days)
+        partitions = [
+            {"day": str(day), "bucket": str(bucket)}
+            for day in days
+            for bucket in range(SYMBOL_BUCKETS)
+        ]
+        gold.restate(self.store, self.store.read(tables.SILVER_TRADES), partitions)
+
+    def compact_bronze(self, file_bytes: int = bronze.COMPACTED_FILE_BYTES) -> None:
+        """Merge the small files that runs have added to Bronze, changing none of its lines."""
+        counters = self._catch_up()
+        if counters["inspected"] < counters["ingested"]:
+            self._run()
+        bronze.compact_ingested(self.store, file_bytes)
+
+    def repair(self, corrections: DataFrame) -> None:
+        """Put quarantined lines back through Silver with their corrected text, up to Gold.
+
+        Of a line's `corrections` (`file_name`, `line_no`, `corrected_line`), the one with the
+        greatest `correction_id` counts. If that is no valid trade, the line stays quarantined.
+        """
+        counters = self._catch_up()
+        number = counters["repairs"]
+        amendments.record_repair(self.store, corrections, number, self.rules, self.bands)
+        counters["repairs"] = number + 1
+        self._catch_up()
+
+    def withdraw(self, files: DataFrame) -> None:
+        """Take the trades of some of the `source_files` back out of Silver, candles and Gold."""
+        counters = self._catch_up()
+        number = counters["withdrawals"]
+        amendments.record_withdrawal(self.store, files, number)
+        counters["withdrawals"] = number + 1
+        self._catch_up()
+
+    def recover(self, messages: DataFrame) -> DataFrame:
+        """Land the trades that the feed's `messages` hold but Silver lacks, and take them in.
+
+        Returns these trades. Landed files are taken in first, so none is recovered twice.
+        """
+        self.refresh()
+        lost = materialize(amendments.lost_trades(self.store, messages, self.rules, self.bands))
+        if not lost.isEmpty():
+            write = lost.select("payload").write.text
+            deliver(self.store.spark, self.landing, f"recovered-{uuid.uuid4().hex}", write)
+            self.refresh()
+        return lost
 
     def rejected_lines(self) -> DataFrame:
-        """The Bronze lines that the present rules drop, with their source file and the reasons."""
-        return silver.rejected_lines(self.store.read(tables.BRONZE_TICKS), self.rules, self.bands)
+        """The quarantined lines that are still open, with their source and the reasons."""
+        return amendments.open_lines(self.store)
+
+    def source_files(self) -> DataFrame:
+        """The `_ingest_file` of every file that Bronze has lines of."""
+        return self.store.read(tables.BRONZE_TICKS).select("_ingest_file").distinct()
+
+    def inventory(self, earlier_signals: DataFrame) -> DataFrame:
+        """Per symbol, the stored trades, open lines and signals, and the earlier signals now gone."""
+        signals = self.store.read(tables.SIGNALS)
+        counted = {
+            "trade_rows": self.store.read(tables.SILVER_TRADES),
+            "quarantined_rows": self.rejected_lines(),
+            "buy_signals": signals.where("signal = 'BUY'"),
+            "sell_signals": signals.where("signal = 'SELL'"),
+            "withdrawn_signals": earlier_signals.join(signals, ["symbol", "minute", "signal"], "anti"),
+        }
+        tagged = (rows.select("symbol", F.lit(name).alias("kind")) for name, rows in counted.items())
+        counts = (F.count_if(F.col("kind") == name).alias(name) for name in counted)
+        return reduce(DataFrame.union, tagged).groupBy("symbol").agg(*counts)
+
+    def _run(self) -> None:
+        counters = self._claim()
+        bronze.ingest(self.store, self.landing)
+        run_no = counters["runs"] + 1
+        run_together(self.store.spark, self._catch_up, lambda: bronze.track_schema(self.store, run_no))
+        if counters["inspected"] == counters["ingested"]:
+            silver.log_idle_run(self.store, run_no, self.rules, self.bands)
+        counters.update(runs=run_no, inspected=counters["ingested"])
+
+    def _claim(self) -> Counters:
+        for table in (tables.SILVER_TRADES, tables.CANDLES):
+            self.store.claim(table, "medallion")
+        return self.store.counters(tables.BRONZE_TICKS)
+
+    def _catch_up(self) -> Counters:
+        """Apply recorded amendments, then take Bronze's new batches through Silver and Gold."""
+        store, counters = self.store, self._claim()
+        for table in SERVED_TABLES:
+            store.open(table)
+        bronze.finish_compaction(store)
+        for number in counters.catch_up("withdrawn", counters["withdrawals"]):
+            amendments.apply_withdrawal(store, number)
+        for number in counters.catch_up("repaired", counters["repairs"]):
+            amendments.apply_repair(store, number, number + counters["folded"])
+        run_no = counters["runs"] + 1
+        for batch_id in counters.catch_up("refined", counters["ingested"]):
+            lines = store.read_batch(tables.BRONZE_TICKS, batch_id)
+            silver.append_batch(store, lines, batch_id, self.rules, self.bands, run_no)
+        for batch_id in counters.catch_up("folded", counters["refined"]):
+            trades = store.read_batch(tables.SILVER_TRADES, batch_id)
+            gold.fold_trades(store, trades, batch_id + counters["repaired"])
+        return counters

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.wire import has_content
 from tickloom.plans import bronze
-from tickloom.plans.tables import BRONZE_TICKS
+from tickloom.plans.tables import BRONZE_STANDALONE
 from tickloom.sources import archive
 from tickloom.sources.landing import many_small_files, stream_lines
 from tickloom.sources.store import Store
@@ -24,12 +24,12 @@ def run_drill(store: Store, landing: str, lines: DataFrame) -> DataFrame:
     Run 1 takes the first half of the files, run 2 finds nothing new, and run 3 takes the rest
     but breaks off in the middle of its batch and is started again.
     """
-    first_half, second_half = archive.waves(lines, 2)
+    first_half, second_half = archive.waves(lines, 2, larger_first=False)
     totals = [(0, 0)]
 
     def run() -> None:
-        bronze.ingest(store, landing)
-        stored = store.read(BRONZE_TICKS).groupBy("_ingest_file").count()
+        bronze.ingest_standalone(store, landing)
+        stored = store.read(BRONZE_STANDALONE).groupBy("_ingest_file").count()
         files = F.count_distinct(archive.archived_name("_ingest_file"))
         totals.append(stored.agg(files, F.zeroifnull(F.sum("count"))).first())
 
@@ -59,7 +59,7 @@ def ingest_until(store: Store, landing: str, file_name: str | None) -> bool:
     )
     try:
         with many_small_files(store.spark):
-            drain(store.append_stream(BRONZE_TICKS, lines))
+            drain(store.append_stream(BRONZE_STANDALONE, lines, "ingest"))
     except StreamingQueryException as error:
         if _INTERRUPTION not in str(error):
             raise

@@ -4,11 +4,11 @@ from collections.abc import Sequence
 from datetime import date, timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tickloom.execution import one_row
+from tickloom.execution import cached, one_row
 from tickloom.functions.clock import on_days, utc_day
 from tickloom.operators import quality
 from tickloom.operators.parsing import parse_ticks
@@ -21,15 +21,6 @@ from tickloom.streaming.runner import each_batch
 # Reprocessed days are stored as if the first batch had brought them.
 FIRST_BATCH = 0
 
-# Ranges of 16 million ids take turns among few enough partitions that random ids cannot flood them.
-_ID_RANGE_BITS = 24
-_ID_BLOCKS = 128
-
-
-def id_block() -> Column:
-    """The partition of a trade id. Ids count up, so one delivery falls into few of them."""
-    return F.pmod(F.shiftright("trade_id", _ID_RANGE_BITS), _ID_BLOCKS)
-
 
 def refine_stream(
     store: Store,
@@ -39,7 +30,7 @@ def refine_stream(
 ) -> DataStreamWriter:
     """Turn a stream of Bronze lines into Silver trades, batch by batch."""
     handle = partial(append_batch, store, rules=rules, bands=bands)
-    return each_batch(lines.select("raw_line"), handle, store.checkpoint(tables.SILVER_TRADES))
+    return each_batch(lines, handle, store.claim(tables.SILVER_TRADES, "refine_stream"))
 
 
 def append_batch(
@@ -48,15 +39,36 @@ def append_batch(
     batch_id: int,
     rules: Sequence[Expectation] = TICK_RULES,
     bands: DataFrame | None = None,
+    run_no: int | None = None,
 ) -> None:
-    """Store a batch's valid trades, and log the counts per expectation from the same pass."""
-    ticks, rules = _checkable(lines, rules, bands)
-    counts = Observation()
-    # Counting after the shuffle keeps the counts exact when lost shuffle output is recomputed.
-    ticks = ticks.hint("rebalance", "day").observe(counts, *quality.counters(rules))
-    store.write_batch(tables.SILVER_TRADES, quality.accepted(ticks, rules), batch_id)
-    log = quality.tally(one_row(store.spark, **counts.get))
-    store.write_batch(tables.EXPECTATION_LOG, log.withColumn("checked_at", F.now()), batch_id)
+    """Parse a batch once, and store its trades, its rejected lines and its counts per expectation."""
+    ticks, rules = checkable(lines, rules, bands)
+    rejected_text = F.when(quality.all_of(rules).failed, F.col("raw_line"))
+    with cached(ticks.withColumn("raw_line", rejected_text)) as ticks:
+        counts = Observation()
+        # Counting in the writing tasks keeps the counts exact when lost work is repeated.
+        counted = ticks.observe(counts, *quality.counters(rules))
+        store.write_batch(tables.SILVER_TRADES, quality.accepted(counted, rules), batch_id)
+        run_together(
+            store.spark,
+            lambda: store.write_batch(tables.QUARANTINE, quality.rejected(ticks, rules), batch_id),
+            lambda: _log(store, counts.get, batch_id, run_no),
+        )
+
+
+def log_idle_run(
+    store: Store, run_no: int, rules: Sequence[Expectation], bands: DataFrame | None
+) -> None:
+    """Log zero counts for a run without new lines, under a batch id that no lines can have."""
+    rules = rules if bands is None else (*rules, WITHIN_BAND)
+    names = ["checked", *(rule.name for rule in (*rules, quality.all_of(rules)))]
+    _log(store, dict.fromkeys(names, 0), -run_no, run_no)
+
+
+def expectation_history(store: Store) -> DataFrame:
+    """The lines that passed and failed each expectation in each run, from the stored log."""
+    totals = (F.sum(name).alias(name) for name in ("passed", "failed"))
+    return store.read(tables.EXPECTATION_LOG).groupBy("run_no", "expectation").agg(*totals)
 
 
 def reprocess_days(
@@ -67,15 +79,19 @@ def reprocess_days(
     rules: Sequence[Expectation] = TICK_RULES,
     bands: DataFrame | None = None,
 ) -> list[date]:
-    """Replace the trade days `first` to `last` in Silver from Bronze `lines`, and return them.
+    """Replace the trade days `first` to `last` from Bronze `lines`, and return these days.
 
-    A day for which nothing passes any more becomes empty; other days are not touched.
+    Their trades and quarantined lines are both replaced. A day for which nothing passes any more
+    becomes empty; other days are not touched.
     """
     days = [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
-    ticks, rules = _checkable(lines, rules, bands)
-    trades = quality.accepted(ticks, rules).where(on_days(days)).hint("rebalance", "day")
-    trades = trades.withColumn("batch_id", F.lit(FIRST_BATCH))
-    store.replace_partitions(tables.SILVER_TRADES, trades, "day", days)
+    ticks, rules = checkable(lines, rules, bands)
+    outdated = [part for day in days for part in store.partitions(tables.SILVER_TRADES, day=day)]
+    with cached(ticks.where(on_days(days)).withColumn("batch_id", F.lit(FIRST_BATCH))) as ticks:
+        store.overwrite(tables.SILVER_TRADES, quality.accepted(ticks, rules), outdated)
+        others = store.read(tables.QUARANTINE).where(~F.coalesce(on_days(days), F.lit(False)))
+        rejected = quality.rejected(ticks, rules).select(*others.columns)
+        store.replace(tables.QUARANTINE, others.union(rejected))
     return days
 
 
@@ -83,7 +99,7 @@ def rejected_lines(
     lines: DataFrame, rules: Sequence[Expectation] = TICK_RULES, bands: DataFrame | None = None
 ) -> DataFrame:
     """The lines that Silver drops, unchanged and with the rules they broke in `failed_rules`."""
-    return quality.rejected(*_checkable(lines, rules, bands)).select(*lines.columns, "failed_rules")
+    return quality.rejected(*checkable(lines, rules, bands)).select(*lines.columns, "failed_rules")
 
 
 def split_by_band(store: Store, trades: DataFrame, bands: DataFrame) -> DataFrame:
@@ -99,18 +115,7 @@ def split_by_band(store: Store, trades: DataFrame, bands: DataFrame) -> DataFram
     return quality.band_outcomes(passed.unionByName(failed, allowMissingColumns=True))
 
 
-def upsert_trades(store: Store, ticks: DataFrame) -> None:
-    """Merge delivered ticks into the table of latest versions; order and repeats do not matter."""
-    versions = quality.valid_trades(ticks).where("trade_id IS NOT NULL")
-    store.upsert(
-        tables.LATEST_TRADES,
-        versions.withColumn("id_block", id_block()),
-        keys=["trade_id", "symbol"],
-        precedence=["ingest_time", "trade_ts", "price", "quantity", "is_buyer_maker"],
-    )
-
-
-def _checkable(
+def checkable(
     lines: DataFrame, rules: Sequence[Expectation], bands: DataFrame | None
 ) -> tuple[DataFrame, Sequence[Expectation]]:
     """The lines' ticks with every column that the rules need, and all the rules to apply."""
@@ -118,3 +123,9 @@ def _checkable(
     if bands is None:
         return ticks, rules
     return quality.with_bands(ticks, bands), (*rules, WITHIN_BAND)
+
+
+def _log(store: Store, counts: dict[str, int], batch_id: int, run_no: int | None) -> None:
+    log = quality.tally(one_row(store.spark, **counts))
+    log = log.withColumns({"run_no": F.lit(run_no).cast("int"), "checked_at": F.now()})
+    store.write_batch(tables.EXPECTATION_LOG, log, batch_id)

@@ -1,7 +1,5 @@
 """The tables of the medallion and its side tables."""
 
-from dataclasses import replace
-
 from tickloom.sources.store import Table
 
 TRADE = (
@@ -12,28 +10,50 @@ CANDLE = (
     "symbol string, minute timestamp, open double, high double, low double, close double, "
     "volume double, notional double, trade_count bigint"
 )
-CANDLE_PART = (
-    "symbol string, minute timestamp, "
+PART = (
     "first struct<trade_ts:timestamp,trade_id:bigint,price:double>, "
-    "last struct<trade_ts:timestamp,trade_id:bigint,price:double>, "
-    "high double, low double, volume double, notional double, trade_count bigint, day date"
+    "last struct<trade_ts:timestamp,trade_id:bigint,price:double>, high double, low double, "
+    "volume double, exact_volume decimal(38, 18), notional double, trade_count bigint"
 )
 SIGNAL = "symbol string, minute timestamp, signal string, close double, ma_7 double, ma_25 double"
+BY_DAY_AND_SYMBOL = ("day", "bucket")
+
+_LINE = "raw_line string, _ingest_file string, _ingest_ts timestamp"
+_SILVER_TRADE = f"{TRADE}, notional double, _ingest_file string, day date"
+_DAY_FIGURES = (
+    "day_open double, day_high double, day_low double, day_close double, day_volume double, "
+    "vwap double, minute_close_volatility double, day_trade_count bigint"
+)
+
+
+def per_batch(name: str, quality: str, comment: str, columns: str) -> Table:
+    """A table that is appended to with `Store.write_batch`."""
+    by_batch = ("batch_id",)
+    columns = f"{columns}, batch_id bigint"
+    return Table(name, quality, comment, columns, by_batch, rebalance=False, internal=by_batch)
+
 
 BRONZE_TICKS = Table(
     "bronze_ticks",
     "bronze",
-    "Every landed line as it came, with its source file and ingest time.",
-    "raw_line string, _ingest_file string, _ingest_ts timestamp",
+    "Every landed line as it came, with its source file, ingest time and line number.",
+    f"{_LINE}, _ingest_line bigint, segment bigint, batch_id bigint",
+    partition_by=("segment", "batch_id"),
+    rebalance=False,
+    internal=("segment", "batch_id"),
+)
+BRONZE_STANDALONE = Table(
+    "bronze_ticks_standalone", "bronze", "Landed lines that feed no other table.", _LINE
 )
-BRONZE_STANDALONE = replace(BRONZE_TICKS, name="bronze_ticks_standalone")
-BRONZE_PACED = Table(
-    "bronze_ticks_paced",
+BRONZE_PACED = per_batch(
+    "bronze_ticks_paced", "bronze", "Landed lines of a backlog, by the batch that took them.", _LINE
+)
+SCHEMA_VERSIONS = per_batch(
+    "bronze_schema_versions",
     "bronze",
-    "Landed lines of a backlog, with the batch that took them in.",
-    f"{BRONZE_TICKS.columns}, batch_id bigint",
-    partition_by=("batch_id",),
-    rebalance=False,
+    "The fields of the landed JSON as known after each run.",
+    "run_no int, field_name string, inferred_type string, change_type string, new_lines bigint, "
+    "value_types array<string>",
 )
 BRONZE_COMPACTED = Table(
     "bronze_ticks_compacted",
@@ -56,17 +76,44 @@ SILVER_TRADES = Table(
     "silver_trades",
     "silver",
     "Typed trades that meet the expectations.",
-    f"{TRADE}, notional double, day date, batch_id bigint",
+    f"{_SILVER_TRADE}, batch_id bigint",
     partition_by=("day", "batch_id"),
     rebalance=False,
+    internal=("_ingest_file", "day", "batch_id"),
 )
-EXPECTATION_LOG = Table(
+EXPECTATION_LOG = per_batch(
     "expectation_log",
     "silver",
-    "Rows that passed and failed each expectation, per batch of Silver trades.",
-    "expectation string, passed bigint, failed bigint, checked_at timestamp, batch_id bigint",
-    partition_by=("batch_id",),
-    rebalance=False,
+    "Rows that passed and failed each expectation, per run and batch of Silver trades.",
+    "expectation string, passed bigint, failed bigint, run_no int, checked_at timestamp",
+)
+QUARANTINE = per_batch(
+    "quarantine_ticks",
+    "silver",
+    "The lines that each batch of Silver dropped, with their source and the rules they broke.",
+    "raw_line string, _ingest_file string, _ingest_line bigint, failed_rules string, "
+    "symbol string, day date",
+)
+REPAIRS = per_batch(
+    "quarantine_repairs",
+    "silver",
+    "The quarantined lines that were repaired, with their corrected text and its trade.",
+    f"{_SILVER_TRADE}, _ingest_line bigint, correction_id bigint, raw_line string",
+)
+WITHDRAWN_FILES = per_batch(
+    "withdrawn_files", "silver", "The files whose lines no longer count.", "_ingest_file string"
+)
+WITHDRAWN_TRADES = per_batch(
+    "withdrawn_trades",
+    "silver",
+    "The trades that were taken out of Silver with their files.",
+    f"{_SILVER_TRADE}, stored_in bigint",
+)
+REMAINING_TRADES = per_batch(
+    "silver_trades_staged",
+    "silver",
+    "What the latest withdrawal leaves of the Silver partitions that it rewrites.",
+    f"{_SILVER_TRADE}, stored_in bigint",
 )
 REJECTED_LINES = Table(
     "quarantine_lines",
@@ -87,52 +134,70 @@ OUT_OF_BAND_TRADES = Table(
     "Trades priced outside the sanity band of their symbol.",
     f"{TRADE}, lo double, hi double, failed_rules string",
 )
-LATEST_TRADES = Table(
-    "silver_trades_latest",
+TRADE_VERSIONS = Table(
+    "silver_trade_versions",
     "silver",
-    "The most recently delivered version of each trade.",
-    f"{TRADE}, ingest_time timestamp, id_block bigint",
-    partition_by=("id_block",),
-    rebalance=False,
+    "Each version of a trade that was its latest when it was delivered.",
+    f"{TRADE}, ingest_time timestamp, replaces bigint, day date, batch_id bigint",
+    partition_by=("day", "batch_id"),
+    internal=("replaces", "day", "batch_id"),
+)
+SUPERSEDED_VERSIONS = per_batch(
+    "silver_trade_versions_superseded",
+    "silver",
+    "The trades that a batch updated, with the batch that holds the version it replaces.",
+    "symbol string, trade_id bigint, replaces bigint",
 )
 CANDLE_PARTS = Table(
     "silver_ohlc_parts",
     "silver",
-    "What each batch of trades adds to the candles, so a refresh never rereads old trades.",
-    f"{CANDLE_PART}, batch_id bigint",
-    partition_by=("day", "batch_id"),
+    "What the batches of trades add to the candles, so a refresh never rereads old trades.",
+    f"symbol string, minute timestamp, {PART}, day date, bucket int",
+    partition_by=BY_DAY_AND_SYMBOL,
 )
 CANDLES = Table(
     "silver_ohlc_1m",
     "silver",
     "Open, high, low and close of each symbol and traded minute.",
-    f"{CANDLE}, day date",
-    partition_by=("day",),
+    f"{CANDLE}, exact_volume decimal(38, 18), day date, bucket int",
+    partition_by=BY_DAY_AND_SYMBOL,
     sort_by=("symbol", "minute"),
+    internal=("exact_volume", *BY_DAY_AND_SYMBOL),
 )
 
 DAILY_SUMMARY = Table(
     "gold_daily_summary",
     "gold",
     "Prices, volume, volatility and return of each symbol and UTC day.",
-    "symbol string, day date, day_open double, day_high double, day_low double, day_close double, "
-    "day_volume double, vwap double, minute_close_volatility double, day_trade_count bigint, "
-    "day_return_pct double, candle_count bigint",
+    f"symbol string, day date, {_DAY_FIGURES}, day_return_pct double, candle_count bigint, "
+    "exact_volume decimal(38, 18)",
     partition_by=("day",),
+    internal=("candle_count", "exact_volume"),
+)
+SUMMARY_VERSIONS = Table(
+    "gold_daily_summary_versions",
+    "gold",
+    "The daily summary as it stood between the hours in which its trades arrived.",
+    f"symbol string, day date, valid_from timestamp, valid_to timestamp, {_DAY_FIGURES}",
+    partition_by=("day",),
+    sort_by=("symbol", "valid_from"),
 )
 MOVING_AVERAGES = Table(
     "gold_moving_avgs",
     "gold",
     "The close of each candle with its 7- and 25-candle averages.",
     "symbol string, minute timestamp, close double, ma_7 double, ma_25 double, volume double, "
-    "range double, day date",
-    partition_by=("day",),
+    "range double, day date, bucket int",
+    partition_by=BY_DAY_AND_SYMBOL,
     sort_by=("symbol", "minute"),
+    internal=BY_DAY_AND_SYMBOL,
 )
 SIGNALS = Table(
     "gold_signals",
     "gold",
     "The candles at which the 7-candle average crosses the 25-candle average.",
-    SIGNAL,
+    f"{SIGNAL}, day date, bucket int",
+    partition_by=BY_DAY_AND_SYMBOL,
     sort_by=("symbol", "minute"),
+    internal=BY_DAY_AND_SYMBOL,
 )

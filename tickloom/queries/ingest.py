@@ -9,9 +9,9 @@ from tickloom.execution import scratch_path
 from tickloom.operators import drift, landing_checks
 from tickloom.plans import bronze, recovery, tables
 from tickloom.queries import inputs
-from tickloom.queries.sql import NOT_BLANK, parsed
+from tickloom.queries.sql import FIELD_KINDS, NARROWEST_TYPE, NOT_BLANK, parsed
 from tickloom.sources import landing
-from tickloom.sources.archive import archived_name
+from tickloom.sources.archive import archived_name, restore_files
 from tickloom.sources.datasets import LANDING_FILES, LANDING_LINES
 from tickloom.sources.store import Store
 
@@ -40,7 +40,7 @@ def bronze_standalone_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     without a symbol are counted under null.
     """
     store = Store.scratch(spark)
-    bronze.ingest(store, inputs.landing_folder(spark, data_dir), tables.BRONZE_STANDALONE)
+    bronze.ingest_standalone(store, inputs.landing_folder(spark, data_dir))
     return bronze.lines_per_symbol(store.read(tables.BRONZE_STANDALONE))
 
 
@@ -122,21 +122,8 @@ def landing_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 INFERRED_SCHEMA_SQL = f"""
-WITH keys AS (
-    SELECT file_name, outermost, unnest(list_distinct(json_keys(outermost))) AS field_name
-    FROM {_PARSED_LINES}
-), kinds AS (
-    SELECT file_name, field_name, json_extract(outermost, '/' || field_name) AS content,
-           CASE WHEN json_type(content) IN ('BIGINT', 'UBIGINT')
-                THEN if(try_cast(content::VARCHAR AS BIGINT) IS NULL, 'double', 'long')
-                WHEN json_type(content) = 'OBJECT' THEN 'struct'
-                WHEN json_type(content) = 'VARCHAR' THEN 'string'
-                ELSE nullif(lower(json_type(content)), 'null') END AS kind
-    FROM keys)
-SELECT field_name,
-       CASE WHEN min(kind) = max(kind) THEN min(kind)
-            WHEN bool_and(kind IN ('long', 'double')) THEN 'double'
-            ELSE 'string' END AS inferred_type,
+WITH {FIELD_KINDS}
+SELECT field_name, {NARROWEST_TYPE} AS inferred_type,
        count(*) AS line_count, count(*) - count(kind) AS null_count, min(file_name) AS first_file
 FROM kinds GROUP BY field_name"""
 
@@ -165,17 +152,25 @@ WHERE field_name NOT IN ('e', 'E', 's', 't', 'p', 'q', 'T', 'm', 'M', 'symbol',
 
 
 def landing_folder_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the files in the landing folder with their sizes, to verify an upload."""
-    with landing.many_small_files(spark):
-        files = landing.list_files(spark, inputs.landing_folder(spark, data_dir))
-    return files.groupBy(archived_name("path").alias("file_name")).agg(
+    """List the files in the landing folder with their sizes, to verify an upload.
+
+    Empty files, the usual trace of a failed upload, are listed with size 0.
+    """
+    folder = inputs.landing_folder(spark, data_dir)
+    empty = LANDING_FILES.read(spark, data_dir).where("size_bytes = 0")
+    no_lines = empty.selectExpr("file_name", "0 AS line_no", "string(NULL) AS raw_line")
+    restore_files(no_lines, folder)
+    files = landing.list_files(spark, folder)
+    return files.groupBy(landing.file_name("file_name").alias("file_name")).agg(
         F.sum("size_bytes").alias("size_bytes")
     )
 
 
 FILE_SIZES_SQL = """
-SELECT file_name, sum(strlen(raw_line) + 1)::BIGINT AS size_bytes
-FROM landing_lines GROUP BY file_name"""
+SELECT file_name, sum(size_bytes)::BIGINT AS size_bytes
+FROM (SELECT file_name, strlen(raw_line) + 1 AS size_bytes FROM landing_lines
+      UNION ALL SELECT file_name, size_bytes FROM landing_files WHERE size_bytes = 0)
+GROUP BY file_name"""
 
 
 def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,9 +10,9 @@ from tickloom.functions.clock import utc_day
 from tickloom.operators.averages import moving_averages
 from tickloom.operators.candles import minute_candles
 from tickloom.operators.signals import crossovers
-from tickloom.operators.summaries import daily_summary
+from tickloom.operators.summaries import daily_summary, summary_versions
 from tickloom.operators.tick_checks import reconcile_layers
-from tickloom.plans import gold, silver, tables
+from tickloom.plans import gold, silver, tables, trade_ids
 from tickloom.plans.medallion import Medallion
 from tickloom.queries import inputs
 from tickloom.queries.sql import (
@@ -41,7 +41,7 @@ def medallion_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     store = Store.scratch(spark)
     Medallion(store, inputs.landing_folder(spark, data_dir)).refresh(full=True)
-    return store.read(tables.DAILY_SUMMARY).drop("candle_count")
+    return store.served(tables.DAILY_SUMMARY)
 
 
 LANDED_DAILY_SUMMARY_SQL = f"WITH {LANDED_TRADES}, {CANDLES}, {DAYS} SELECT * FROM days"
@@ -57,7 +57,7 @@ def medallion_incremental_refresh(spark: SparkSession, data_dir: str, waves: int
     for wave in archive.waves(LANDING_LINES.read(spark, data_dir), waves):
         archive.restore_files(wave, medallion.landing)
         medallion.refresh()
-    return medallion.store.read(tables.MOVING_AVERAGES).drop("day")
+    return medallion.store.served(tables.MOVING_AVERAGES)
 
 
 LANDED_MOVING_AVERAGES_SQL = f"WITH {LANDED_TRADES}, {CANDLES}, {AVERAGES} SELECT * FROM averages"
@@ -70,8 +70,8 @@ def silver_trades_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     or side, since no expectation forbids them.
     """
     store = Store.scratch(spark)
-    drain(silver.refine_stream(store, LANDING_LINES.stream(spark, data_dir)))
-    return store.read(tables.SILVER_TRADES).drop("day", "batch_id")
+    drain(silver.refine_stream(store, archive.as_bronze(LANDING_LINES.stream(spark, data_dir))))
+    return store.served(tables.SILVER_TRADES)
 
 
 SILVER_TRADES_SQL = f"""
@@ -87,7 +87,7 @@ def silver_ohlc_1m(spark: SparkSession, data_dir: str) -> DataFrame:
     table instead of the ticks.
     """
     store = inputs.store_with(tables.CANDLES, inputs.candles(spark, data_dir))
-    return store.read(tables.CANDLES).drop("day")
+    return store.served(tables.CANDLES)
 
 
 CANDLES_SQL = f"WITH {TRADES}, {CANDLES} SELECT * FROM candles"
@@ -101,12 +101,22 @@ def gold_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     summary = daily_summary(inputs.candles(spark, data_dir))
     store = inputs.store_with(tables.DAILY_SUMMARY, summary)
-    return store.read(tables.DAILY_SUMMARY).drop("candle_count")
+    return store.served(tables.DAILY_SUMMARY)
 
 
 DAILY_SUMMARY_SQL = f"WITH {TRADES}, {CANDLES}, {DAYS} SELECT * FROM days"
 
 
+def daily_summary_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return every hourly version of the daily summary.
+
+    One row per symbol, day and hour in which any of its trades arrived. `summary_as_of` picks the
+    rows that dashboards showed at a past time; the others show how late trades restated them.
+    """
+    versions = summary_versions(inputs.trades(spark, data_dir))
+    return inputs.store_with(tables.SUMMARY_VERSIONS, versions).read(tables.SUMMARY_VERSIONS)
+
+
 def gold_moving_avgs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the 7- and 25-candle moving averages.
 
@@ -115,7 +125,7 @@ def gold_moving_avgs(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     averages = moving_averages(inputs.candles(spark, data_dir))
     store = inputs.store_with(tables.MOVING_AVERAGES, averages)
-    return store.read(tables.MOVING_AVERAGES).drop("day")
+    return store.served(tables.MOVING_AVERAGES)
 
 
 MOVING_AVERAGES_SQL = f"WITH {TRADES}, {CANDLES}, {AVERAGES} SELECT * FROM averages"
@@ -128,7 +138,7 @@ def gold_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     below (SELL) the 25-candle mean. The means are not rounded.
     """
     signals = crossovers(inputs.candles(spark, data_dir))
-    return inputs.store_with(tables.SIGNALS, signals).read(tables.SIGNALS)
+    return inputs.store_with(tables.SIGNALS, signals).served(tables.SIGNALS)
 
 
 SIGNALS_SQL = f"WITH {TRADES}, {CANDLES}, {SIGNALS} SELECT * FROM signals"
@@ -166,7 +176,7 @@ def silver_backfill_from_bronze(
     This is how a changed cleaning rule reaches old data without a rebuild. One row per trade day;
     only the days `first` through `last` can lose rows.
     """
-    store, lines = Store.scratch(spark), LANDING_LINES.read(spark, data_dir)
+    store, lines = Store.scratch(spark), archive.as_bronze(LANDING_LINES.read(spark, data_dir))
     silver.append_batch(store, lines, silver.FIRST_BATCH)
     before = materialize(store.read(tables.SILVER_TRADES).groupBy("day").count())
     silver.reprocess_days(store, lines, first, last, bands=PRICE_BANDS.read(spark, data_dir))
@@ -200,8 +210,8 @@ def trades_latest_upsert(spark: SparkSession, data_dir: str, batches: int = 3) -
     """
     store, ticks = Store.scratch(spark), REPLAY_TICKS.read(spark, data_dir)
     for in_batch in delivery_filters(ticks, batches):
-        silver.upsert_trades(store, ticks.where(in_batch))
-    return store.read(tables.LATEST_TRADES).drop("id_block")
+        trade_ids.upsert_trades(store, ticks.where(in_batch))
+    return trade_ids.latest_trades(store)
 
 
 LATEST_VERSIONS_SQL = f"""
@@ -221,8 +231,10 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per symbol and day; `agrees` is false where a layer lost, doubled or altered trades.
     """
     store = Store.scratch(spark)
-    trades = inputs.trades(spark, data_dir).withColumn("day", utc_day("trade_ts"))
-    store.write_batch(tables.SILVER_TRADES, trades.hint("rebalance", "day"), silver.FIRST_BATCH)
+    trades = inputs.trades(spark, data_dir).withColumns(
+        {"day": utc_day("trade_ts"), "_ingest_file": F.col("_metadata.file_path")}
+    )
+    store.write_batch(tables.SILVER_TRADES, trades, silver.FIRST_BATCH)
     stored_trades = store.read(tables.SILVER_TRADES)
     store.replace(tables.CANDLES, minute_candles(stored_trades))
     stored_candles = store.read(tables.CANDLES)

@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.execution import materialize
 from tickloom.models import anomalies, bands, comovement, factors, forecasts, garch, regimes
 from tickloom.queries import inputs
 from tickloom.queries.inputs import LEAD_SYMBOL
@@ -137,5 +138,5 @@ def trade_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     The score combines robust z-scores; from 6 on a trade is flagged for review, with the leading
     `reason`.
     """
-    features = anomalies.trade_features(inputs.trades(spark, data_dir))
+    features = materialize(anomalies.trade_features(inputs.trades(spark, data_dir)))
     return anomalies.score_trades(features, anomalies.learn_profiles(features))

@@ -116,12 +116,17 @@ def parsed(table: str, text: str, long_keys: bool) -> str:
                                  try_cast({text} AS JSON), NULL) AS outermost FROM {table})))"""
 
 
-LANDED_TICKS = f"""ticks AS (
-    SELECT *, price * quantity AS notional,
-           epoch_ms(if(trade_time BETWEEN 0 AND 253402300799999, trade_time, NULL)) AS trade_ts,
-           coalesce(price > 0 AND quantity > 0 AND symbol IS NOT NULL, false) AS is_valid
-    FROM {parsed("landing_lines", "raw_line", long_keys=True)}
-    WHERE {NOT_BLANK} AND coalesce(event, 'trade') = 'trade')"""
+def ticks_of(table: str, text: str) -> str:
+    """DuckDB SQL for the ticks of a table's lines that are neither blank nor other events."""
+    return f"""(
+        SELECT *, price * quantity AS notional,
+               epoch_ms(if(trade_time BETWEEN 0 AND 253402300799999, trade_time, NULL)) AS trade_ts,
+               coalesce(price > 0 AND quantity > 0 AND symbol IS NOT NULL, false) AS is_valid
+        FROM {parsed(table, text, long_keys=True)}
+        WHERE {NOT_BLANK.replace("raw_line", text)} AND coalesce(event, 'trade') = 'trade')"""
+
+
+LANDED_TICKS = f"ticks AS {ticks_of('landing_lines', 'raw_line')}"
 
 LANDED_TRADES = f"""{LANDED_TICKS}, trades AS (
     SELECT *, date_trunc('minute', trade_ts) AS minute
@@ -130,3 +135,18 @@ LANDED_TRADES = f"""{LANDED_TICKS}, trades AS (
 FEED_TRADES = f"""feed AS (
     SELECT * FROM {parsed("feed_messages", "raw_message", long_keys=False)}
     WHERE event = 'trade')"""
+
+FIELD_KINDS = f"""keys AS (
+    SELECT file_name, outermost, unnest(list_distinct(json_keys(outermost))) AS field_name
+    FROM {parsed("landing_lines", "raw_line", long_keys=True)}
+), kinds AS (
+    SELECT file_name, field_name, json_extract(outermost, '/' || field_name) AS content,
+           CASE WHEN json_type(content) IN ('BIGINT', 'UBIGINT')
+                THEN if(try_cast(content::VARCHAR AS BIGINT) IS NULL, 'double', 'long')
+                WHEN json_type(content) = 'OBJECT' THEN 'struct'
+                WHEN json_type(content) = 'VARCHAR' THEN 'string'
+                ELSE nullif(lower(json_type(content)), 'null') END AS kind
+    FROM keys)"""
+
+NARROWEST_TYPE = """CASE WHEN min(kind) = max(kind) THEN min(kind)
+    WHEN bool_and(kind IN ('long', 'double')) THEN 'double' ELSE 'string' END"""

@@ -7,9 +7,9 @@ import uuid
 from collections.abc import Iterable, Iterator
 from functools import partial
 from operator import itemgetter
-from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ from tickloom.execution import ship_with_tasks
 from tickloom.functions.amounts import quotient
 from tickloom.operators.ordering import running_totals
 from tickloom.sources import folders, landing
+from tickloom.sources.task_files import task_file_system
 
 ship_with_tasks(__name__)
 
@@ -33,15 +34,16 @@ def restore_files(lines: DataFrame, folder: str, split_large: bool = True) -> No
     Tasks stream the lines to the files. A file gets its name once it is complete, and names that
     are taken are skipped, so a task can be repeated. With `split_large`, the later pieces of a
     very long file go to subfolders under the same name, so that no task has to write all of it.
+    A row without a line stands for an empty file.
     """
     folder = folders.qualified(lines.sparkSession, folder)
     folders.create(lines.sparkSession, folder)
-    piece = quotient(F.col("line_no"), LINES_PER_PIECE) if split_large else F.lit(0)
+    piece = quotient(F.zeroifnull("line_no"), LINES_PER_PIECE) if split_large else F.lit(0)
     (
         lines.withColumn("piece", piece)
         .repartition("file_name", "piece")
         .sortWithinPartitions("file_name", "piece", "line_no")
-        .select("file_name", "piece", "raw_line")
+        .select("file_name", "piece", F.expr(r"coalesce(concat(raw_line, '\n'), '')"))
         .mapInArrow(partial(_write_files, folder), "written boolean")
         .write.format("noop")
         .mode("append")
@@ -54,15 +56,29 @@ def archived_name(uri: str) -> Column:
     return landing.file_name(landing.file_name(uri))
 
 
-def waves(lines: DataFrame, count: int) -> list[DataFrame]:
-    """Split an archive into `count` runs of whole files, in name order and equal in number."""
+def as_bronze(lines: DataFrame) -> DataFrame:
+    """Archived lines, as a batch or a stream, with the columns that the ingest would give them."""
+    uri = F.replace(F.url_encode("file_name"), F.lit("+"), F.lit("%20"))
+    return lines.select(
+        "raw_line",
+        uri.alias("_ingest_file"),
+        F.current_timestamp().alias("_ingest_ts"),
+        F.col("line_no").alias("_ingest_line"),
+    )
+
+
+def waves(lines: DataFrame, count: int, larger_first: bool = True) -> list[DataFrame]:
+    """Split an archive into `count` runs of whole files, in name order and near equal in number."""
     names = running_totals(lines.select("file_name").distinct(), {"place": F.lit(1)}, ["file_name"])
-    total = names.count()
-    places = [total * wave // count + 1 for wave in range(1, count)]
+    total, rounding = names.count(), count - 1 if larger_first else 0
+    places = [(total * wave + rounding) // count + 1 for wave in range(1, count)]
     first_names = dict(
         names.where(F.col("place").isin(places)).select("place", "file_name").collect()
     )
-    starts = [F.col("file_name") >= first_names.get(place, "") for place in places]
+    starts = [
+        F.col("file_name") >= first_names[place] if place in first_names else F.lit(False)
+        for place in places
+    ]
     return [
         lines.where(begun & ~ended)
         for begun, ended in itertools.pairwise([F.lit(True), *starts, F.lit(False)])
@@ -70,25 +86,33 @@ def waves(lines: DataFrame, count: int) -> list[DataFrame]:
 
 
 def _write_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    uri = quote(re.sub(r"^s3[an]:", "s3:", folder), safe=":/@")
-    file_system, root = FileSystem.from_uri(uri)
-    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-    for (name, piece), group in itertools.groupby(rows, itemgetter(0, 1)):
+    file_system, root = task_file_system(folder)
+    for (name, piece), group in itertools.groupby(_texts(batches), itemgetter(0)):
         parent = f"{root}/piece-{piece}" if piece else root
         safe_name = _UNSAFE_IN_NAME.sub(lambda found: f"%{ord(found[0]):02X}", name)
-        _write_file(file_system, parent, safe_name, map(itemgetter(2), group))
+        _write_file(file_system, parent, safe_name, map(itemgetter(1), group))
     yield from ()
 
 
-def _write_file(file_system: FileSystem, parent: str, name: str, lines: Iterable[str]) -> None:
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int], pa.Buffer]]:
+    """For each run of rows of one file and piece, these two and the run's text in one buffer."""
+    for names, pieces, texts in (batch.columns for batch in batches if len(batch)):
+        differs = pc.or_(pc.not_equal(names[1:], names[:-1]), pc.not_equal(pieces[1:], pieces[:-1]))
+        starts = [0, *pc.add(pc.indices_nonzero(differs), 1).to_pylist()]
+        runs = pa.ListArray.from_arrays([*starts, len(names)], texts)
+        for start, text in zip(starts, pc.binary_join(runs, pa.scalar("", texts.type))):
+            yield (names[start].as_py(), pieces[start].as_py()), text.as_buffer()
+
+
+def _write_file(file_system: FileSystem, parent: str, name: str, texts: Iterable[pa.Buffer]) -> None:
     hidden, path = f"{parent}/.{uuid.uuid4().hex}", f"{parent}/{name}"
     if file_system.get_file_info(path).is_file:
         return
     file_system.create_dir(parent)
-    with file_system.open_output_stream(hidden, buffer_size=1 << 16) as out:
-        for position, line in enumerate(lines):
-            if position == 0 and line.startswith("\N{BYTE ORDER MARK}"):
+    with file_system.open_output_stream(hidden) as out:
+        for position, text in enumerate(texts):
+            if position == 0 and text[: len(codecs.BOM_UTF8)].to_pybytes() == codecs.BOM_UTF8:
                 # Readers drop one byte-order mark at the start of a file.
                 out.write(codecs.BOM_UTF8)
-            out.write(f"{line}\n".encode())
+            out.write(text)
     file_system.move(hidden, path)

@@ -35,3 +35,7 @@ FEED_MESSAGES = Dataset(
 )
 PRICE_BANDS = Dataset("price_bands", "symbol string, lo double, hi double")
 FEED_SUBSCRIPTIONS = Dataset("feed_subscriptions", "symbol string, added_at timestamp")
+LINE_CORRECTIONS = Dataset(
+    "line_corrections",
+    "correction_id bigint, file_name string, line_no bigint, corrected_line string",
+)

@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import parse_qsl, urlencode
 
 from pyspark.sql import SparkSession
 
@@ -71,3 +72,35 @@ def reveal(spark: SparkSession, staged: str, path: str) -> None:
         raise FileExistsError(path)
     if not file_system.rename(source, target):
         raise OSError(f"cannot rename {staged} to {path}")
+
+
+class Counters:
+    """Named numbers, 0 at first. They are kept in the name of one file, so they change together."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self._folder = folder
+
+    def __getitem__(self, name: str) -> int:
+        return int(dict(parse_qsl(self._file_name())).get(name, 0))
+
+    def __setitem__(self, name: str, value: int) -> None:
+        self.update(**{name: value})
+
+    def update(self, **values: int) -> None:
+        """Set several numbers in one step."""
+        old = self._file_name()
+        new = urlencode(dict(parse_qsl(old)) | values)
+        if not old:
+            touch(self._spark, f"{self._folder}/{new}")
+        elif new != old:
+            reveal(self._spark, f"{self._folder}/{old}", f"{self._folder}/{new}")
+
+    def catch_up(self, name: str, goal: int) -> Iterator[int]:
+        """Count up to `goal`, recording each step once the loop's body has finished with it."""
+        for step in range(self[name], goal):
+            yield step
+            self[name] = step + 1
+
+    def _file_name(self) -> str:
+        return next(iter(children(self._spark, self._folder)), "")

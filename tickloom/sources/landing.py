@@ -1,17 +1,24 @@
 """The landing folder: JSON-lines files that producers add and the ingest stream picks up."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyarrow.fs import FileSelector
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from tickloom.execution import broadcast_if_small, materialize, one_row, ship_with_tasks, spread
 from tickloom.functions import ColumnOrName
 from tickloom.functions.wire import has_content
 from tickloom.session import settings
 from tickloom.sources import folders
+from tickloom.sources.task_files import task_file_system
+
+ship_with_tasks(__name__)
 
 # A larger backlog is taken in several batches, so that a failure loses only the last one's work.
 BYTES_PER_BATCH = 1 << 40
@@ -65,17 +72,49 @@ def read_lines(spark: SparkSession, landing: str) -> DataFrame:
     return _with_provenance(spark.read.text(landing, recursiveFileLookup=True))
 
 
-def list_files(spark: SparkSession, landing: str) -> DataFrame:
-    """Path, name, size and landing time of every non-empty file, without reading any."""
-    files = spark.read.format("binaryFile").load(landing, recursiveFileLookup=True)
-    return files.select(
-        F.col("_metadata.file_path").alias("path"),
-        file_name("_metadata.file_path").alias("file_name"),
-        F.col("length").alias("size_bytes"),
-        F.col("modificationTime").alias("modified_at"),
+def stream_splits(spark: SparkSession, landing: str) -> DataFrame:
+    """Stream the landed files for `numbered`: with their blank lines, and each line's split."""
+    text = file_stream(spark).text(landing, recursiveFileLookup=True)
+    return text.select(*_provenance(), F.col("_metadata.file_block_start").alias("_split_start"))
+
+
+def numbered(splits: DataFrame) -> DataFrame:
+    """The rows of `stream_lines` for a batch of `stream_splits`, with `_ingest_line` (from 1).
+
+    A task reads each split in order and in one go, so row ids count its lines. A first pass finds
+    where each split's ids start and how many lines of its file come before it.
+    """
+    split = F.xxhash64("_ingest_file", "_split_start").alias("_split")
+    placed = splits.withColumn("_ingest_line", F.monotonically_increasing_id())
+    earlier = Window.partitionBy("_ingest_file").orderBy("_split_start")
+    shifts = (
+        placed.groupBy("_ingest_file", "_split_start")
+        .agg(F.max("_ingest_line").alias("last_id"), F.count("*").alias("lines"))
+        .select(split, (F.sum("lines").over(earlier) - F.col("last_id")).alias("_shift"))
+    )
+    return (
+        placed.where(has_content("raw_line"))
+        .select("*", split)
+        .join(broadcast_if_small(materialize(shifts)), "_split")
+        .withColumn("_ingest_line", F.expr("_ingest_line + _shift"))
+        .drop("_split", "_split_start", "_shift")
     )
 
 
+def list_files(spark: SparkSession, landing: str) -> DataFrame:
+    """Path, name, size and landing time of every file, empty ones too, without reading any.
+
+    Tasks list one level of folders at a time. Hidden files and folders are left out.
+    """
+    levels = []
+    pending = one_row(spark, path=folders.qualified(spark, landing))
+    while not pending.isEmpty():
+        columns = "path string, file_name string, size_bytes bigint, modified_at timestamp"
+        levels.append(materialize(pending.mapInArrow(_list_folders, columns)))
+        pending = spread(levels[-1].where("size_bytes IS NULL").select("path"))
+    return reduce(DataFrame.union, levels).where("size_bytes IS NOT NULL")
+
+
 def deliver(spark: SparkSession, landing: str, name: str, write: Callable[[str], None]) -> str:
     """Land a set of files as the subfolder `name`, and return its path.
 
@@ -88,9 +127,30 @@ def deliver(spark: SparkSession, landing: str, name: str, write: Callable[[str],
     return delivery
 
 
-def _with_provenance(text: DataFrame) -> DataFrame:
-    return text.where(has_content("value")).select(
+def _provenance() -> list[Column]:
+    return [
         F.col("value").alias("raw_line"),
         F.col("_metadata.file_path").alias("_ingest_file"),
         F.current_timestamp().alias("_ingest_ts"),
-    )
+    ]
+
+
+def _with_provenance(text: DataFrame) -> DataFrame:
+    return text.where(has_content("value")).select(*_provenance())
+
+
+def _list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The visible entries of each folder; those that are folders themselves have no size."""
+    for folder in (path for batch in batches for path in batch["path"].to_pylist()):
+        file_system, name = task_file_system(folder)
+        listing = file_system.get_file_info(FileSelector(name))
+        entries = [entry for entry in listing if not entry.base_name.startswith(("_", "."))]
+        if entries:
+            yield pa.record_batch(
+                {
+                    "path": [f"{folder}/{entry.base_name}" for entry in entries],
+                    "file_name": [entry.base_name for entry in entries],
+                    "size_bytes": pa.array([entry.size for entry in entries], pa.int64()),
+                    "modified_at": pa.array([e.mtime for e in entries], pa.timestamp("us", "UTC")),
+                }
+            )

@@ -3,20 +3,24 @@
 import re
 import threading
 import uuid
-from collections.abc import Collection, Sequence
+from collections import defaultdict
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import date
-from functools import cached_property
+from functools import cached_property, partial, reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tickloom.execution import scratch_path
-from tickloom.session import modern_parquet
+from tickloom.functions import ColumnOrName
+from tickloom.session import modern_parquet, run_together
 from tickloom.sources import folders
 
+SYMBOL_BUCKETS = 4
+
 _PUBLISHED = "_PUBLISHED"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -24,12 +28,18 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 Partition = dict[str, str | None]
 
 
+def symbol_bucket(symbol: ColumnOrName = "symbol") -> Column:
+    """The partition `bucket` of a symbol, which keeps its changes away from most other symbols."""
+    return F.pmod(F.xxhash64(symbol), F.lit(SYMBOL_BUCKETS)).cast("int")
+
+
 @dataclass(frozen=True)
 class Table:
     """What a stored table holds and how its files are laid out.
 
-    `rebalance` shuffles the rows into few files per partition and value of `split_by`; adaptive
-    execution splits the large ones. It is off where the writer distributes the rows itself.
+    `rebalance` shuffles the rows into few files per partition; adaptive execution splits the large
+    ones. It is off where the writer distributes the rows itself. A partition column `bucket` is
+    filled in from the symbol. `internal` columns only serve the table's upkeep.
     """
 
     name: str
@@ -39,13 +49,44 @@ class Table:
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
     rebalance: bool = True
-    split_by: tuple[str, ...] = ()
+    internal: tuple[str, ...] = ()
 
     @cached_property
     def column_names(self) -> list[str]:
         """The names in `columns`."""
         return StructType.fromDDL(self.columns).names
 
+    def completed(self, rows: DataFrame) -> DataFrame:
+        """The rows with their `bucket`, if the table has one."""
+        return rows.withColumn("bucket", symbol_bucket()) if "bucket" in self.partition_by else rows
+
+    def partition_set(self) -> Column:
+        """An aggregate of the partitions that rows fall into, for `as_partitions`."""
+        values = F.array(*(F.col(name).cast("string") for name in self.partition_by))
+        return F.collect_set(values).alias("partitions")
+
+    def as_partitions(self, partition_set: Collection[Sequence[str | None]]) -> list[Partition]:
+        """The value of `partition_set` as partitions."""
+        return [dict(zip(self.partition_by, values)) for values in partition_set]
+
+    def partitions_of(self, rows: DataFrame) -> list[Partition]:
+        """The partitions that `rows` fall into."""
+        return self.as_partitions(self.completed(rows).agg(self.partition_set()).first()[0])
+
+
+def within(partitions: Collection[Partition]) -> Column:
+    """Whether a row lies in one of the partitions, in a form that prunes all others."""
+    first_values = defaultdict(list)
+    for (first, value), *others in map(dict.items, partitions):
+        first_values[first, tuple(others)].append(value)
+    conditions = []
+    for (first, others), values in first_values.items():
+        is_listed = F.col(first).isin([value for value in values if value is not None])
+        is_listed = is_listed | F.isnull(first) if None in values else is_listed
+        agrees = (F.col(name).eqNullSafe(value) for name, value in others)
+        conditions.append(reduce(lambda a, b: a & b, agrees, is_listed))
+    return reduce(lambda a, b: a | b, conditions, F.lit(False))
+
 
 class Store:
     """A catalog schema, created if missing, whose tables lie under `root`.
@@ -65,6 +106,7 @@ class Store:
         self.spark = spark
         self.schema = schema
         self.root = (root or self._described(f"SCHEMA {schema}", "Location")).rstrip("/")
+        self._draft_suffix = ""
         self._registered: set[str] = set()
         self._registering = threading.Lock()
 
@@ -75,7 +117,7 @@ class Store:
 
     def name(self, table: Table) -> str:
         """The name under which SQL finds a table."""
-        return f"{self.schema}.{table.name}"
+        return f"{self.schema}.{table.name}{self._draft_suffix}"
 
     def open(self, table: Table) -> str:
         """Make sure that this session sees a table's current files, and return its name."""
@@ -88,23 +130,38 @@ class Store:
         self._ensure(table)
         return self._described(f"TABLE EXTENDED {self.name(table)}", "Location")
 
-    def checkpoint(self, table: Table) -> str:
-        """Where the stream that feeds a table keeps its progress; `reset` starts both afresh."""
-        return f"{self.location(table)}/_checkpoint"
+    def claim(self, table: Table, job: str) -> str:
+        """Reserve a table for one job, and return the folder for that job's checkpoint.
+
+        Jobs number their batches independently, so a second one would overwrite or skip data; it
+        gets an error instead. Replacing the table ends the claim and starts the job afresh.
+        """
+        checkpoints = f"{self.location(table)}/_checkpoint"
+        if others := set(folders.children(self.spark, checkpoints)) - {job}:
+            raise RuntimeError(f"{table.name} is fed by {min(others)}; give {job} another store")
+        folders.create(self.spark, f"{checkpoints}/{job}")
+        return f"{checkpoints}/{job}"
+
+    def counters(self, table: Table) -> folders.Counters:
+        """The numbers by which jobs remember how far they have come with a table."""
+        return folders.Counters(self.spark, f"{self.location(table)}/_counters")
 
     def read(self, table: Table) -> DataFrame:
         """A table's current rows; none if it was never written."""
         return self.spark.table(self.open(table)).selectExpr(*table.column_names)
 
+    def served(self, table: Table) -> DataFrame:
+        """A table's current rows without its internal columns."""
+        return self.read(table).drop(*table.internal)
+
     def read_batch(self, table: Table, batch_id: int) -> DataFrame:
         """The rows that `write_batch` stored under one batch id."""
         return self.read(table).where(F.col("batch_id") == batch_id).drop("batch_id")
 
-    def partitions(self, table: Table, batch_id: int | None = None) -> list[Partition]:
-        """A table's partitions in the catalog, or only those of one batch."""
+    def partitions(self, table: Table, **values: object) -> list[Partition]:
+        """A table's partitions in the catalog, or only those with the given values."""
         self._ensure(table)
-        spec = "" if batch_id is None else f"PARTITION (batch_id = {batch_id:d})"
-        listing = self.spark.sql(f"SHOW PARTITIONS {self.name(table)} {spec}").collect()
+        listing = self.spark.sql(f"SHOW PARTITIONS {self.name(table)} {_spec(values)}").collect()
         return [
             {
                 column: None if value == _NULL_PARTITION else value
@@ -113,11 +170,6 @@ class Store:
             for (path,) in listing
         ]
 
-    def days(self, table: Table, batch_id: int | None = None) -> set[date]:
-        """The values of the partition column `day` among `partitions`."""
-        found = {partition["day"] for partition in self.partitions(table, batch_id)}
-        return {date.fromisoformat(day) for day in found if day}
-
     def reset(self, table: Table) -> None:
         """Replace a table by an empty one."""
         self._publish(table, self._next_folder(table))
@@ -133,71 +185,81 @@ class Store:
                 raise RuntimeError(f"{table.name}: wrote {written} rows, expected {expected_rows}")
         self._publish(table, folder)
 
+    @contextmanager
+    def replacing(self, tables: Collection[Table]) -> Iterator["Store"]:
+        """A store in which to build `tables` anew; they go into service when the block ends."""
+        draft = Store(self.spark, self.schema, self.root)
+        draft._draft_suffix = f"_draft_{uuid.uuid4().hex}"
+
+        def adopt(table: Table) -> None:
+            if table.name in draft._registered or self._versions(table):
+                self._publish(table, draft.location(table))
+
+        try:
+            yield draft
+            run_together(self.spark, *(partial(adopt, table) for table in tables))
+        finally:
+            for name in draft._registered:
+                self.spark.sql(f"DROP TABLE {self.schema}.{name}{draft._draft_suffix}")
+
     def replace_partitions(
-        self, table: Table, rows: DataFrame, column: str, values: Collection[date | int | None]
+        self, table: Table, rows: DataFrame, partitions: Collection[Partition]
     ) -> None:
-        """Make `rows` the whole content of the partitions whose `column` is among `values`."""
-        if values:
-            scope = {None if value is None else str(value) for value in values}
-            self._overwrite(table, rows, [p for p in self.partitions(table) if p[column] in scope])
+        """Make `rows`, which must come from other tables, the whole content of `partitions`."""
+        if partitions:
+            self.overwrite(table, rows, partitions)
 
     def write_batch(self, table: Table, rows: DataFrame, batch_id: int) -> None:
         """Append rows under a batch id. Writing the same batch again replaces the first try."""
         rows = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        self._overwrite(table, rows, self.partitions(table, batch_id))
+        self.overwrite(table, rows, self.partitions(table, batch_id=batch_id))
 
-    def append_stream(self, table: Table, rows: DataFrame) -> DataStreamWriter:
+    def append_stream(self, table: Table, rows: DataFrame, job: str) -> DataStreamWriter:
         """A writer that appends a stream to an unpartitioned table exactly once.
 
         Spark's file sink lists each finished batch's files in a log that readers go by, so rows
         of an interrupted batch are never seen and a restart stores them once.
         """
         return rows.writeStream.format("parquet").options(
-            path=self.location(table), checkpointLocation=self.checkpoint(table)
+            path=self.location(table), checkpointLocation=self.claim(table, job)
         )
 
-    def upsert(
-        self, table: Table, rows: DataFrame, keys: Sequence[str], precedence: Sequence[str]
-    ) -> None:
-        """Merge rows into a table, keeping per key the row that is greatest in `precedence`.
-
-        The table's one partition column must follow from the keys; only the partitions that
-        `rows` touch are read and rewritten. `rows` is evaluated twice.
-        """
-        (column,) = table.partition_by
-        touched = [row[0] for row in rows.select(column).distinct().collect()]
-        if not touched:
-            return
-        others = [name for name in table.column_names if name not in (column, *keys, *precedence)]
-        winners = (
-            self.read(table)
-            .where(F.col(column).isin(touched))
-            .unionByName(rows.selectExpr(*table.column_names))
-            .groupBy(*keys, column)
-            .agg(F.max(F.struct(*precedence, *others)).alias("winner"))
-            .selectExpr(*keys, column, "winner.*")
-        )
-        self.replace_partitions(table, winners, column, touched)
+    def forget_partitions(self, table: Table, partitions: Collection[Partition]) -> None:
+        """Take partitions that no longer have rows out of the catalog."""
+        if partitions:
+            specs = ", ".join(map(_spec, partitions))
+            self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS {specs}")
 
-    def _overwrite(self, table: Table, rows: DataFrame, outdated: list[Partition]) -> None:
+    def overwrite(self, table: Table, rows: DataFrame, outdated: Collection[Partition]) -> None:
         """Overwrite the partitions that `rows` fall into, and empty the other `outdated` ones."""
+        self._ensure(table)
         rows, written = _laid_out(table, rows), Observation()
         if outdated:
-            keys = F.array(*(F.col(name).cast("string") for name in table.partition_by))
-            rows = rows.observe(written, F.collect_set(keys).alias("partitions"))
+            rows = rows.observe(written, table.partition_set())
         with modern_parquet(rows.sparkSession):
             rows.write.insertInto(self.name(table), overwrite=True)
-        refilled = set(map(tuple, written.get.get("partitions", ()))) if outdated else set()
-        for partition in outdated:
-            if tuple(partition.values()) not in refilled:
-                self._empty_partition(table, partition)
+        refilled = table.as_partitions(written.get.get("partitions", ())) if outdated else []
+        emptied = self._existing(table, [part for part in outdated if part not in refilled])
+        nulls = ", ".join(["NULL"] * (len(table.column_names) - len(table.partition_by)))
+        for partition in emptied:
+            self.spark.sql(
+                f"INSERT OVERWRITE {self.name(table)} {_spec(partition)} SELECT {nulls} WHERE false"
+            )
+        self.forget_partitions(table, emptied)
+
+    def _existing(self, table: Table, partitions: list[Partition]) -> list[Partition]:
+        def path(partition: Partition) -> str:
+            return "/".join(f"{name}={value or _NULL_PARTITION}" for name, value in partition.items())
+
+        folder = partitions and self.location(table)
+        return [part for part in partitions if folders.exists(self.spark, f"{folder}/{path(part)}")]
 
     def _ensure(self, table: Table) -> None:
         """Put a table into the catalog: its latest published folder, or else an empty one."""
         with self._registering:
             if table.name in self._registered or self.spark.catalog.tableExists(self.name(table)):
                 return
-            for version in reversed(self._versions(table)):
+            for version in [] if self._draft_suffix else reversed(self._versions(table)):
                 folder = self._folder(table, version)
                 if folders.exists(self.spark, f"{folder}/{_PUBLISHED}"):
                     self._register(table, folder)
@@ -215,7 +277,9 @@ class Store:
         return self._folder(table, max(self._versions(table), default=0) + 1)
 
     def _publish(self, table: Table, folder: str) -> None:
-        folders.touch(self.spark, f"{folder}/{_PUBLISHED}")
+        folders.create(self.spark, folder)
+        if not self._draft_suffix:
+            folders.touch(self.spark, f"{folder}/{_PUBLISHED}")
         if self.spark.catalog.tableExists(self.name(table)):
             if self._described(f"TABLE EXTENDED {self.name(table)}", "Type") != "EXTERNAL":
                 raise RuntimeError(f"{self.name(table)} was not created by this library")
@@ -237,16 +301,6 @@ class Store:
             self.spark.catalog.recoverPartitions(self.name(table))
         self._registered.add(table.name)
 
-    def _empty_partition(self, table: Table, partition: Partition) -> None:
-        spec = ", ".join(
-            f"{column} = {'NULL' if value is None else _quoted(value)}"
-            for column, value in partition.items()
-        )
-        nulls = ", ".join(["NULL"] * (len(table.column_names) - len(partition)))
-        self.spark.sql(
-            f"INSERT OVERWRITE {self.name(table)} PARTITION ({spec}) SELECT {nulls} WHERE false"
-        )
-
     def _described(self, subject: str, label: str) -> str:
         rows = self.spark.sql(f"DESCRIBE {subject}").collect()
         return next(row[1] for row in reversed(rows) if row[0] == label)
@@ -255,15 +309,20 @@ class Store:
 def _laid_out(table: Table, rows: DataFrame) -> DataFrame:
     """Rows in the catalog's column order, distributed and sorted as the table's files should be."""
     data_columns = [name for name in table.column_names if name not in table.partition_by]
-    rows = rows.selectExpr(*data_columns, *table.partition_by)
+    rows = table.completed(rows).selectExpr(*data_columns, *table.partition_by)
     if table.rebalance:
-        keys = [name for name in table.partition_by if name != "batch_id"]
-        rows = rows.hint("rebalance", *keys, *table.split_by)
+        rows = rows.hint("rebalance", *(name for name in table.partition_by if name != "batch_id"))
     if table.sort_by:
         rows = rows.sortWithinPartitions(*table.partition_by, *table.sort_by)
     return rows
 
 
+def _spec(values: dict[str, object]) -> str:
+    """A PARTITION clause, or nothing for no values."""
+    pairs = (f"{name} = {'NULL' if v is None else _quoted(str(v))}" for name, v in values.items())
+    return f"PARTITION ({', '.join(pairs)})" if values else ""
+
+
 def _quoted(text: str) -> str:
     escaped = text.replace("\\", "\\\\").replace("'", "\\'")
     return f"'{escaped}'"

@@ -4,5 +4,5 @@ Each job returns a `DataStreamWriter` with its sink and checkpoint set. Pass it
 to process what has arrived and stop, or give it a trigger and `start()` it to keep it running.
 
 A job that accepts trades however late they come could never evict anything from Spark's state
-store. Such jobs use it only for a row per hour or symbol-day, and keep larger state in tables.
+store. Such jobs use it only for a row per hour, and keep larger state in tables.
 """

@@ -1,15 +1,21 @@
 """Bursts of unbroken trading, kept current as trades arrive in any order.
 
 A liquid symbol's burst can last for months, so bursts are never gathered from their trades.
-Trades are summed into cells no longer than the allowed pause, a day's cells are joined into
-pieces, and only the pieces near a midnight, two per symbol and day, are joined across days.
+Trades are summed into cells no longer than the allowed pause, and a day's cells are joined into
+pieces. The pieces near a midnight, two per symbol and day, are carried from each day into the next,
+so a batch works only on the days that it touches and on the traded days right after them.
 """
 
+from collections.abc import Collection
+from dataclasses import replace
+from datetime import date, timedelta
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tickloom.execution import cached
+from tickloom.execution import cached, materialize
 from tickloom.functions.clock import (
     DAY,
     SECOND,
@@ -21,7 +27,9 @@ from tickloom.functions.clock import (
 )
 from tickloom.operators.quality import valid_trades
 from tickloom.operators.series import SYMBOL_DAY
+from tickloom.plans.tables import BY_DAY_AND_SYMBOL
 from tickloom.session import run_together
+from tickloom.sources.ledger import Ledger
 from tickloom.sources.store import Store, Table
 from tickloom.streaming.runner import each_batch
 
@@ -32,52 +40,91 @@ _BURST = (
 BURSTS = Table(
     "trading_bursts",
     "gold",
-    "Runs of trades without a long pause, by day; those that reach a midnight have no day.",
-    _BURST,
-    partition_by=("day",),
+    "Runs of trades without a long pause, by their last day and, away from midnight, by symbol.",
+    f"{_BURST}, shard int",
+    partition_by=("day", "shard"),
+    internal=("day", "shard"),
 )
 _CELLS = Table(
     "trading_bursts_cells",
     "gold",
-    "The trades of each batch, summed into cells no longer than the allowed pause.",
-    f"{_BURST}, batch_id bigint",
-    partition_by=("day", "batch_id"),
+    "Trades summed into stretches without a pause that would end a burst.",
+    f"{_BURST}, bucket int",
+    partition_by=BY_DAY_AND_SYMBOL,
 )
-_EDGES = Table(
-    "trading_bursts_edges",
+_EDGES = replace(
+    _CELLS, name="trading_bursts_edges", comment="The pieces that may continue on another day."
+)
+_CARRIED = Table(
+    "trading_bursts_carried",
     "gold",
-    "The pieces of bursts that may continue on another day.",
+    "Each piece near a midnight, together with all of its burst that came before it.",
     _BURST,
     partition_by=("day",),
 )
 
+# The shard of the bursts that come near a midnight; the others are sharded by symbol bucket.
+_MIDNIGHT_SHARD = -1
+_WAYS_TO_JOIN = {
+    "first_ts": F.min,
+    "last_ts": F.max,
+    "trade_count": F.sum,
+    "volume": F.sum,
+    "high": F.max,
+    "low": F.min,
+}
+
 
 def trading_bursts(store: Store, ticks: DataFrame, pause_seconds: int = 30) -> DataStreamWriter:
-    """Keep each symbol's runs of trades that are at most `pause_seconds` apart.
+    """Keep each symbol's runs of trades that are at most `pause_seconds`, a day or less, apart.
 
     A late trade may extend a stored burst or join two, which are then replaced by one.
     """
     pause = pause_seconds * SECOND
+    if not 0 <= pause <= DAY:
+        raise ValueError("the pause must lie between zero and one day")
     starts_early = offset_in("first_ts", DAY) < pause
     near_midnight = starts_early | (offset_in("last_ts", DAY) >= DAY - pause)
+    ledger = Ledger(_CELLS, partial(_pieces, pause=pause))
 
     def revise(batch: DataFrame, batch_id: int) -> None:
-        store.write_batch(_CELLS, _cells(valid_trades(batch), pause), batch_id)
-        days = store.days(_CELLS, batch_id)
-        pieces = _joined(store.read(_CELLS).where(on_days(days)), SYMBOL_DAY, pause)
-        with cached(pieces):
-            edges = pieces.where(near_midnight)
-            all_edges = store.read(_EDGES).where(~on_days(days)).unionByName(edges)
-            bursts = pieces.where(~near_midnight).unionByName(
-                _joined(all_edges, ["symbol"], pause), allowMissingColumns=True
-            )
+        touched = ledger.append(store, _cells(valid_trades(batch), pause), batch_id)
+        shards = [{"day": partition["day"], "shard": partition["bucket"]} for partition in touched]
+        with cached(_CELLS.completed(ledger.merge(ledger.read(store, touched)))) as pieces:
+            inner = pieces.where(~near_midnight).withColumnRenamed("bucket", "shard")
             run_together(
                 store.spark,
-                lambda: store.replace_partitions(_EDGES, edges, "day", days),
-                lambda: store.replace_partitions(BURSTS, bursts, "day", [*days, None]),
+                lambda: store.replace_partitions(_EDGES, pieces.where(near_midnight), touched),
+                lambda: store.replace_partitions(BURSTS, inner, shards),
             )
+        _join_across_days(store, {date.fromisoformat(part["day"]) for part in touched}, pause)
 
-    return each_batch(ticks, revise, store.checkpoint(_CELLS))
+    return each_batch(ticks, revise, store.claim(BURSTS, f"trading_bursts_{pause_seconds}"))
+
+
+def _join_across_days(store: Store, touched: Collection[date], pause: int) -> None:
+    """Carry the pieces forward from the touched days, as far as days follow without a gap."""
+    days, one_day = set(touched), timedelta(days=1)
+    for day in touched:
+        while day < date.max and (day := day + one_day) not in days:
+            if not store.partitions(_EDGES, day=day):
+                break
+            days.add(day)
+    eves = {day - one_day for day in days} - days
+    edges = store.read(_EDGES).where(on_days(days)).drop("bucket")
+    spans = _numbered(edges.union(store.read(_CARRIED).where(on_days(eves))), ["symbol"], pause)
+    in_burst = Window.partitionBy("symbol", "burst").orderBy("first_ts")
+    so_far = {name: way(name).over(in_burst) for name, way in _WAYS_TO_JOIN.items()}
+    carried = materialize(spans.withColumns({**so_far, "next": F.lead("day").over(in_burst)}))
+    whole = carried.where("next IS NULL").withColumn("shard", F.lit(_MIDNIGHT_SHARD))
+    shards = [{"day": str(day), "shard": str(_MIDNIGHT_SHARD)} for day in days | eves]
+    run_together(
+        store.spark,
+        lambda: store.replace_partitions(BURSTS, whole, shards),
+        lambda: store.replace_partitions(
+            _CARRIED, carried.where(on_days(days)), [{"day": str(day)} for day in days]
+        ),
+    )
 
 
 def _cells(trades: DataFrame, pause: int) -> DataFrame:
@@ -92,21 +139,16 @@ def _cells(trades: DataFrame, pause: int) -> DataFrame:
     )
 
 
-def _joined(spans: DataFrame, keys: list[str], pause: int) -> DataFrame:
-    """Merge each key's spans, which may overlap, wherever at most `pause` lies between them."""
+def _pieces(cells: DataFrame, pause: int) -> DataFrame:
+    """Each symbol-day's cells, joined wherever at most `pause` lies between them."""
+    joined = (way(name).alias(name) for name, way in _WAYS_TO_JOIN.items())
+    bursts = _numbered(cells, SYMBOL_DAY, pause).groupBy(*SYMBOL_DAY, "burst")
+    return bursts.agg(*joined).drop("burst")
+
+
+def _numbered(spans: DataFrame, keys: list[str], pause: int) -> DataFrame:
+    """Number the `burst` of each key's spans, which may overlap."""
     in_order = Window.partitionBy(*keys).orderBy("first_ts")
     reached = F.max("last_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        spans.withColumn("starts", millis_between(reached, "first_ts") > pause)
-        .withColumn("burst", F.count_if("starts").over(in_order))
-        .groupBy(*keys, "burst")
-        .agg(
-            F.min("first_ts").alias("first_ts"),
-            F.max("last_ts").alias("last_ts"),
-            F.sum("trade_count").alias("trade_count"),
-            F.sum("volume").alias("volume"),
-            F.max("high").alias("high"),
-            F.min("low").alias("low"),
-        )
-        .drop("burst")
-    )
+    starts = spans.withColumn("starts", millis_between(reached, "first_ts") > pause)
+    return starts.withColumn("burst", F.count_if("starts").over(in_order))

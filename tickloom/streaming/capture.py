@@ -33,7 +33,7 @@ def capture(
     A batch lands under a name of its own, and only if that name is free, so the folder can be
     the landing folder of a running ingest.
     """
-    checkpoint = store.checkpoint(CAPTURED_TRADES)
+    checkpoint = store.claim(CAPTURED_TRADES, "capture")
     stream_id = hashlib.sha256(checkpoint.encode()).hexdigest()[:12]
 
     def land(batch: DataFrame, batch_id: int) -> None:

@@ -1,12 +1,15 @@
 """Keeping only the first delivery of each trade."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tickloom.functions.clock import utc_day
 from tickloom.operators.quality import valid_trades
-from tickloom.plans.silver import id_block
 from tickloom.plans.tables import TRADE
+from tickloom.plans.trade_ids import DELIVERY, KEYS, IdIndex
 from tickloom.sources.store import Store, Table
 from tickloom.streaming.runner import each_batch
 
@@ -14,39 +17,37 @@ FIRST_DELIVERIES = Table(
     "silver_trades_unique",
     "silver",
     "The first delivery of each trade, and every trade without an id.",
-    f"{TRADE}, notional double, id_block bigint, batch_id bigint",
-    partition_by=("id_block", "batch_id"),
-    split_by=("symbol",),
+    f"{TRADE}, notional double, day date, batch_id bigint",
+    partition_by=("day", "batch_id"),
+    internal=("day", "batch_id"),
 )
-
-_KEYS = ["trade_id", "symbol"]
-_VALUES = ["ingest_time", "trade_ts", "price", "quantity", "is_buyer_maker", "notional"]
+INDEX = IdIndex(FIRST_DELIVERIES)
 
 
 def first_deliveries(store: Store, ticks: DataFrame) -> DataStreamWriter:
     """Append each trade once, recognising a repeat however long after the original it comes.
 
-    The table is its own memory: a batch is compared with the earlier batches' keys, of which it
-    reads only the id blocks that it has ids in.
+    The table is its own memory: a batch is compared with the keys in those of its files whose
+    ranges of ids the batch touches.
     """
-
-    def append(batch: DataFrame, batch_id: int) -> None:
-        trades = valid_trades(batch).select(*_KEYS, *_VALUES)
-        identified = trades.where("trade_id IS NOT NULL")
-        blocks = identified.agg(F.collect_set(id_block())).first()[0]
-        earlier = store.read(FIRST_DELIVERIES).where(
-            F.col("id_block").isin(blocks) & (F.col("batch_id") < batch_id)
-        )
-        # An anti join would be pushed below the aggregate, and shuffle every copy of a trade.
-        unseen = (
-            identified.groupBy(*_KEYS)
-            .agg(F.min(F.struct(*_VALUES)).alias("earliest"))
-            .selectExpr(*_KEYS, "earliest.*")
-            .join(earlier.select(*_KEYS, "batch_id"), _KEYS, "left")
-            .where("batch_id IS NULL")
-            .drop("batch_id")
-        )
-        kept = unseen.union(trades.where("trade_id IS NULL"))
-        store.write_batch(FIRST_DELIVERIES, kept.withColumn("id_block", id_block()), batch_id)
-
-    return each_batch(ticks, append, store.checkpoint(FIRST_DELIVERIES))
+    checkpoint = store.claim(FIRST_DELIVERIES, "first_deliveries")
+    return each_batch(ticks, partial(append_unseen, store), checkpoint)
+
+
+def append_unseen(store: Store, ticks: DataFrame, batch_id: int) -> None:
+    """Store one batch's trades, less those that it or an earlier batch has delivered before."""
+    trades = valid_trades(ticks).select(*KEYS, *DELIVERY)
+    identified = trades.where("trade_id IS NOT NULL")
+    earlier = INDEX.rows_near(store, identified, batch_id).select(*KEYS, "batch_id")
+    unseen = (
+        identified.unionByName(earlier, allowMissingColumns=True)
+        .groupBy(*KEYS)
+        .agg(F.min(F.struct(*DELIVERY)).alias("earliest"), F.count("batch_id").alias("seen"))
+        .where("seen = 0")
+        .selectExpr(*KEYS, "earliest.*")
+    )
+    kept = unseen.union(trades.where("trade_id IS NULL")).withColumns(
+        {"notional": F.expr("price * quantity"), "day": utc_day("trade_ts")}
+    )
+    store.write_batch(FIRST_DELIVERIES, kept, batch_id)
+    INDEX.add_batch(store, batch_id)

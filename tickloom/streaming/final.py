@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tickloom.execution import one_row
+from tickloom.execution import cached, one_row
 from tickloom.functions.clock import MINUTE, floor_time, utc_day
 from tickloom.operators.averages import SLOW_SPAN
-from tickloom.operators.candles import candle_parts, closes, merge_parts
+from tickloom.operators.candles import as_candles, candle_parts, closes, merged_parts
 from tickloom.operators.quality import valid_trades
 from tickloom.operators.signals import crossovers
 from tickloom.plans import tables
@@ -28,26 +28,29 @@ log = logging.getLogger(__name__)
 
 GRACE_MINUTES = 2
 
-FINAL_CANDLES = state.per_batch(
+FINAL_CANDLES = tables.per_batch(
     "final_candles", "silver", "Candles of on-time trades, each published once.", tables.CANDLE
 )
-LATE_TRADES = state.per_batch(
+LATE_TRADES = tables.per_batch(
     "late_trades",
     "silver",
     "Trades that arrived after the deadline of their minute.",
     f"{tables.TRADE}, ingest_time timestamp",
 )
-ALERTS = state.per_batch(
+ALERTS = tables.per_batch(
     "crossover_alerts", "gold", "Crossovers of final candles, each raised once.", tables.SIGNAL
 )
 
-_OPEN_PARTS = state.per_batch(
-    "final_candles_open", "silver", "Candles that wait for their deadline.", tables.CANDLE_PART
+_OPEN_PARTS = tables.per_batch(
+    "final_candles_open",
+    "silver",
+    "Candles that wait for their deadline.",
+    f"symbol string, minute timestamp, {tables.PART}, day date",
 )
-_CLOCK = state.per_batch(
+_CLOCK = tables.per_batch(
     "final_candles_clock", "silver", "The latest arrival, in epoch milliseconds.", "clock bigint"
 )
-_RECENT_CLOSES = state.per_batch(
+_RECENT_CLOSES = tables.per_batch(
     "crossover_alerts_closes",
     "gold",
     "The latest final closes of each symbol.",
@@ -60,7 +63,7 @@ def final_candles(
 ) -> DataStreamWriter:
     """Append each candle once its grace period is over, and set aside the trades that miss it."""
     handle = partial(publish_candles, store, grace_minutes=grace_minutes)
-    return each_batch(ticks, handle, store.checkpoint(FINAL_CANDLES))
+    return each_batch(ticks, handle, store.claim(FINAL_CANDLES, "final_candles"))
 
 
 def crossover_alerts(
@@ -83,7 +86,7 @@ def crossover_alerts(
             lambda: state.save(store, _RECENT_CLOSES, recent, batch_id),
         )
 
-    return each_batch(ticks, raise_alerts, store.checkpoint(FINAL_CANDLES))
+    return each_batch(ticks, raise_alerts, store.claim(FINAL_CANDLES, "crossover_alerts"))
 
 
 def publish_candles(
@@ -102,14 +105,13 @@ def publish_candles(
     store.write_batch(LATE_TRADES, observed.where(is_late), batch_id)
     now, late_count = seen.get["now"] or before, seen.get["late"]
 
-    parts = candle_parts(trades.where(~is_late))
-    parts = parts.unionByName(state.load(store, _OPEN_PARTS, batch_id))
-    due, still_open = merge_parts(parts.where(deadline <= now)), parts.where(deadline > now)
-    run_together(
-        store.spark,
-        lambda: store.write_batch(FINAL_CANDLES, due, batch_id),
-        lambda: state.save(store, _OPEN_PARTS, still_open, batch_id),
-        lambda: state.save(store, _CLOCK, one_row(store.spark, clock=now), batch_id),
-    )
+    waiting = state.load(store, _OPEN_PARTS, batch_id)
+    with cached(merged_parts(candle_parts(trades.where(~is_late)).unionByName(waiting))) as parts:
+        store.write_batch(FINAL_CANDLES, as_candles(parts.where(deadline <= now)), batch_id)
+        run_together(
+            store.spark,
+            lambda: state.save(store, _OPEN_PARTS, parts.where(deadline > now), batch_id),
+            lambda: state.save(store, _CLOCK, one_row(store.spark, clock=now), batch_id),
+        )
     log.info("batch %d set %d late trades aside", batch_id, late_count)
     return late_count

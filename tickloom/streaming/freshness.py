@@ -2,6 +2,7 @@
 
 import time
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,22 +10,25 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tickloom.functions.clock import MINUTE, SECOND, millis_between
 from tickloom.operators.quality import HAS_TIME, TICK_RULES, all_of
-from tickloom.plans.tables import CANDLE_PARTS, CANDLES
+from tickloom.plans.gold import PARTS
+from tickloom.plans.tables import CANDLES, per_batch
 from tickloom.sources.store import Store, Table
 from tickloom.streaming.final import FINAL_CANDLES, publish_candles
 from tickloom.streaming.live import revise_candles
 from tickloom.streaming.runner import each_batch
-from tickloom.streaming.state import per_batch
 
 
 def logged_live_candles(store: Store, ticks: DataFrame) -> DataStreamWriter:
     """`live.live_candles`, with a log row per batch. It drops no trade as late."""
-    return _logged(store, ticks, revise_candles, CANDLES, additions=CANDLE_PARTS)
+    handle = _logged(store, revise_candles, CANDLES, partial(PARTS.read_batch, store))
+    return each_batch(ticks, handle, store.claim(CANDLES, "live_candles"))
 
 
 def logged_final_candles(store: Store, ticks: DataFrame) -> DataStreamWriter:
     """`final.final_candles`, with a log row per batch."""
-    return _logged(store, ticks, publish_candles, FINAL_CANDLES, additions=FINAL_CANDLES)
+    additions = partial(store.read_batch, FINAL_CANDLES)
+    handle = _logged(store, publish_candles, FINAL_CANDLES, additions)
+    return each_batch(ticks, handle, store.claim(FINAL_CANDLES, "final_candles"))
 
 
 def freshness_log(store: Store) -> DataFrame:
@@ -49,12 +53,11 @@ def _log_of(table: Table) -> Table:
 
 def _logged(
     store: Store,
-    ticks: DataFrame,
     handle: Callable[[Store, DataFrame, int], int | None],
     table: Table,
-    additions: Table,
-) -> DataStreamWriter:
-    """Log the stream into `table`, whose `handle` leaves each batch's minutes in `additions`."""
+    additions: Callable[[int], DataFrame],
+) -> Callable[[DataFrame, int], None]:
+    """`handle` with a log row for `table`, to which it has added the minutes in `additions`."""
     log_table = _log_of(table)
 
     def handle_and_log(batch: DataFrame, batch_id: int) -> None:
@@ -68,7 +71,7 @@ def _logged(
         ).first()
 
         arrived = F.timestamp_millis(F.lit(last_arrival))
-        minutes = store.read_batch(additions, batch_id).select("minute")
+        minutes = additions(batch_id).select("minute")
         newest_before = store.read_batch(log_table, batch_id - 1).select("newest_minute")
         behind = (millis_between("newest_minute", arrived) - MINUTE) / SECOND
         entry = (
@@ -88,4 +91,4 @@ def _logged(
         )
         store.write_batch(log_table, entry, batch_id)
 
-    return each_batch(ticks, handle_and_log, store.checkpoint(additions))
+    return handle_and_log

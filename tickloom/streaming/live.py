@@ -1,44 +1,40 @@
 """Tables that follow the tick stream and are revised by every trade, however late it comes."""
 
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tickloom.execution import cached
-from tickloom.functions.clock import MINUTE, floor_time, on_days, shifted, utc_day
-from tickloom.operators.candles import part_of_trades
+from tickloom.functions.clock import MINUTE, floor_time, shifted, utc_day
+from tickloom.operators.candles import candle_parts, part_of_parts, weighted_price
 from tickloom.operators.quality import hourly_failures, valid_trades
 from tickloom.plans import gold
-from tickloom.plans.tables import CANDLE_PARTS
+from tickloom.plans.tables import BY_DAY_AND_SYMBOL, CANDLES, PART
 from tickloom.session import settings
+from tickloom.sources.ledger import Ledger
 from tickloom.sources.store import Store, Table
 from tickloom.streaming.runner import each_batch
 
-MINUTE_TOTALS = Table(
-    "sliding_vwap_minutes",
-    "gold",
-    "The totals of each batch per minute, under each day whose windows cover that minute.",
-    "symbol string, minute timestamp, notional double, volume double, trade_count bigint, "
-    "day date, batch_id bigint",
-    partition_by=("day", "batch_id"),
-)
 SLIDING_VWAP = Table(
     "sliding_vwap",
     "gold",
     "The volume-weighted price of each symbol in windows that start every minute.",
     "symbol string, window_start timestamp, vwap double, volume double, trade_count bigint, "
-    "day date",
-    partition_by=("day",),
+    "day date, bucket int",
+    partition_by=BY_DAY_AND_SYMBOL,
+    internal=BY_DAY_AND_SYMBOL,
 )
 TICKER = Table(
     "ticker",
     "gold",
     "The last trade of each symbol and the figures of that day.",
     "symbol string, last_ts timestamp, last_price double, day_open double, day_high double, "
-    "day_low double, day_volume double, vwap double, day_trade_count bigint, shard bigint",
-    partition_by=("shard",),
+    "day_low double, day_volume double, vwap double, bucket int",
+    partition_by=("bucket",),
+    internal=("bucket",),
 )
 HOURLY_QUALITY = Table(
     "hourly_quality",
@@ -47,9 +43,24 @@ HOURLY_QUALITY = Table(
     "ingest_hour timestamp, row_count bigint, failed_price bigint, failed_quantity bigint, "
     "failed_symbol bigint, dropped bigint, drop_rate double, no_time bigint, month date",
     partition_by=("month",),
+    internal=("month",),
 )
 
-_TICKER_SHARDS = 4
+_MINUTE_TOTALS = Table(
+    "sliding_vwap_minutes",
+    "gold",
+    "The totals per minute, under each day whose windows cover that minute.",
+    "symbol string, minute timestamp, notional double, volume double, trade_count bigint, "
+    "day date, bucket int",
+    partition_by=BY_DAY_AND_SYMBOL,
+)
+_TICKER_DAYS = Table(
+    "ticker_days",
+    "gold",
+    "The trades of each symbol's newest day, as one mergeable part.",
+    f"symbol string, {PART}, day date, bucket int",
+    partition_by=("bucket",),
+)
 
 
 def revise_candles(store: Store, ticks: DataFrame, batch_id: int) -> None:
@@ -59,7 +70,7 @@ def revise_candles(store: Store, ticks: DataFrame, batch_id: int) -> None:
 
 def live_candles(store: Store, ticks: DataFrame) -> DataStreamWriter:
     """Keep the candle table equal to the batch candles of all ticks so far."""
-    return each_batch(ticks, partial(revise_candles, store), store.checkpoint(CANDLE_PARTS))
+    return each_batch(ticks, partial(revise_candles, store), store.claim(CANDLES, "live_candles"))
 
 
 def sliding_vwap(store: Store, ticks: DataFrame, minutes: int = 5) -> DataStreamWriter:
@@ -68,6 +79,7 @@ def sliding_vwap(store: Store, ticks: DataFrame, minutes: int = 5) -> DataStream
     Trades are summed per minute before they are copied into their overlapping windows.
     """
     totals = [F.sum(name).alias(name) for name in ("notional", "volume", "trade_count")]
+    ledger = Ledger(_MINUTE_TOTALS, lambda rows: rows.groupBy("symbol", "day", "minute").agg(*totals))
     earliest_start = shifted("minute", (1 - minutes) * MINUTE)
     covering_days = F.sequence(utc_day(earliest_start), utc_day("minute"))
 
@@ -79,11 +91,9 @@ def sliding_vwap(store: Store, ticks: DataFrame, minutes: int = 5) -> DataStream
             .agg(*totals)
             .withColumn("day", F.explode(covering_days))
         )
-        store.write_batch(MINUTE_TOTALS, additions, batch_id)
-        days = store.days(MINUTE_TOTALS, batch_id)
+        touched = ledger.append(store, additions, batch_id)
         windows = (
-            store.read(MINUTE_TOTALS)
-            .where(on_days(days))
+            ledger.read(store, touched)
             .repartition("symbol", "day")
             .withColumn("back", F.explode(F.sequence(F.lit(0), F.lit(minutes - 1))))
             .withColumn("window_start", shifted("minute", F.col("back") * -MINUTE))
@@ -92,49 +102,66 @@ def sliding_vwap(store: Store, ticks: DataFrame, minutes: int = 5) -> DataStream
             .agg(*totals)
             .withColumn("vwap", F.expr("notional / volume"))
         )
-        store.replace_partitions(SLIDING_VWAP, windows, "day", days)
+        store.replace_partitions(SLIDING_VWAP, windows, touched)
+
+    return each_batch(ticks, revise, store.claim(SLIDING_VWAP, f"sliding_vwap_{minutes}"))
 
-    return each_batch(ticks, revise, store.checkpoint(MINUTE_TOTALS))
+
+def _newest_days(parts: DataFrame) -> DataFrame:
+    """One part per symbol: all that is known of the newest day on which it traded."""
+    days = parts.groupBy("symbol", "day").agg(*part_of_parts())
+    newest = F.max_by(F.struct(*days.columns), "day").alias("newest")
+    return days.groupBy("symbol").agg(newest).select("newest.*")
+
+
+TICKER_STATE = Ledger(_TICKER_DAYS, _newest_days)
 
 
 def ticker(store: Store, ticks: DataFrame) -> DataStreamWriter:
     """Keep one tile per symbol: its last trade by trade time and the figures of that day."""
-    tiles = (
-        valid_trades(ticks)
-        .groupBy("symbol", utc_day("trade_ts").alias("day"))
-        .agg(*part_of_trades())
-        .selectExpr(
+
+    def as_tiles(parts: DataFrame) -> DataFrame:
+        return parts.select(
             "symbol",
-            "last.trade_ts AS last_ts",
-            "last.price AS last_price",
-            "first.price AS day_open",
-            "high AS day_high",
-            "low AS day_low",
-            "volume AS day_volume",
-            "notional / volume AS vwap",
-            "trade_count AS day_trade_count",
+            F.col("last.trade_ts").alias("last_ts"),
+            F.col("last.price").alias("last_price"),
+            F.col("first.price").alias("day_open"),
+            *(F.col(name).alias(f"day_{name}") for name in ("high", "low", "volume")),
+            weighted_price(),
         )
-        .withColumn("shard", F.pmod(F.xxhash64("symbol"), _TICKER_SHARDS))
-    )
-    return upsert_changes(store, TICKER, tiles, ["symbol"], ["last_ts", "day_trade_count"])
+
+    def revise(batch: DataFrame, batch_id: int) -> None:
+        additions = _newest_days(candle_parts(valid_trades(batch)))
+        TICKER_STATE.revise(store, TICKER, additions, batch_id, as_tiles)
+
+    return each_batch(ticks, revise, store.claim(TICKER, "ticker"))
 
 
 def quality_monitor(store: Store, ticks: DataFrame) -> DataStreamWriter:
     """Keep the expectations' failure counts per hour of arrival."""
     hours = hourly_failures(ticks).withColumn("month", F.trunc(utc_day("ingest_hour"), "month"))
-    return upsert_changes(store, HOURLY_QUALITY, hours, ["ingest_hour"], ["row_count"])
+    revise = partial(updates_of(HOURLY_QUALITY, ["ingest_hour"], "row_count").revise, store)
+    checkpoint = store.claim(HOURLY_QUALITY, "quality_monitor")
+    return each_update(hours, partial(revise, HOURLY_QUALITY), checkpoint)
+
+
+def updates_of(table: Table, keys: Sequence[str], count: str) -> Ledger:
+    """A ledger of a table's changed rows, in which a key's row with the greatest `count` holds."""
+
+    def latest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.max_by(F.struct("*"), count).alias("row")).select("row.*")
+
+    return Ledger(replace(table, name=f"{table.name}_updates"), latest)
 
 
-def upsert_changes(
-    store: Store, table: Table, aggregates: DataFrame, keys: list[str], precedence: list[str]
+def each_update(
+    aggregates: DataFrame, handle: Callable[[DataFrame, int], object], checkpoint: str
 ) -> DataStreamWriter:
-    """Upsert the rows of a streaming aggregate that each batch changes; see `Store.upsert`."""
+    """Give `handle` the rows of a streaming aggregate that each batch changes, to be read once."""
 
-    def upsert(changes: DataFrame, batch_id: int) -> None:
-        # Stateful streams turn adaptive execution off, but the table's file layout needs it.
-        adaptive = settings(changes.sparkSession, {"spark.sql.adaptive.enabled": "true"})
-        # Cached so that the state is updated once; Spark cannot cache the aggregate's own order.
-        with adaptive, cached(changes.repartition(*keys)) as rows:
-            store.upsert(table, rows, keys, precedence)
+    def adaptively(changes: DataFrame, batch_id: int) -> None:
+        # Stateful streams turn adaptive execution off, but the tables' file layout needs it.
+        with settings(changes.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            handle(changes, batch_id)
 
-    return each_batch(aggregates, upsert, store.checkpoint(table)).outputMode("update")
+    return each_batch(aggregates, adaptively, checkpoint).outputMode("update")

@@ -5,15 +5,8 @@ from pyspark.sql import DataFrame
 from tickloom.sources.store import Store, Table
 
 
-def per_batch(name: str, quality: str, comment: str, columns: str) -> Table:
-    """A table that a stream appends to with `Store.write_batch`."""
-    return Table(
-        name, quality, comment, f"{columns}, batch_id bigint", ("batch_id",), rebalance=False
-    )
-
-
 def load(store: Store, table: Table, batch_id: int) -> DataFrame:
-    """What the batch before `batch_id` saved in a `per_batch` table."""
+    """What the batch before `batch_id` saved in a table that is partitioned by batch id."""
     return store.read_batch(table, (batch_id - 1) % 2)
 
 
