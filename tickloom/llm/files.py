@@ -1,6 +1,5 @@
 """Files that tasks read and write themselves, in a folder that all executors share."""
 
-import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -10,6 +9,7 @@ from pyarrow import fs
 from pyspark.sql import SparkSession
 
 from tickloom.sources import folders
+from tickloom.sources.task_files import task_file_system
 
 
 def new_folder(spark: SparkSession, path: str) -> str:
@@ -22,28 +22,21 @@ def new_folder(spark: SparkSession, path: str) -> str:
 
 def reading(path: str) -> pa.NativeFile:
     """Open a file for reading at any offset."""
-    file_system, name = _resolve(path)
+    file_system, name = task_file_system(path)
     return file_system.open_input_file(name)
 
 
 def mapped(path: str) -> pa.NativeFile:
     """Map a file into memory. One in a store that is not mounted is opened for reading instead."""
-    file_system, name = _resolve(path)
+    file_system, name = task_file_system(path)
     return pa.memory_map(name) if isinstance(file_system, fs.LocalFileSystem) else reading(path)
 
 
 @contextmanager
 def publishing(path: str) -> Iterator[pa.NativeFile]:
     """Write a file that gets its name only once it is whole, so that a task can be repeated."""
-    file_system, name = _resolve(path)
+    file_system, name = task_file_system(path)
     draft = f"{name.rpartition('/')[0]}/.{uuid.uuid4().hex}.draft"
     with file_system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
         yield stream
     file_system.move(draft, name)
-
-
-def _resolve(path: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system and name for a path as Hadoop writes it."""
-    if path.startswith(("file:", "/")):
-        return fs.LocalFileSystem(), re.sub("^file:(//)?", "", path)
-    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", path))
