@@ -89,10 +89,13 @@ def test_the_first_line_of_each_connected_group_stays(spark, block_items, monkey
 
 def test_texts_are_rewritten_and_odd_rows_survive(spark):
     many = [f"line{number}" for number in range(30_000)]
+    dated = "Last changed on 5 May 2019"
     cases = [
         (None, "Sign up!\nno id", "Sign up!\nno id", 0),
         (1, "One\n\n---\nsign  up\r\n\n---\nONE\ntwo\n", "One\n\n---\n\n---\ntwo\n", 2),
         (2, "two\nSIGN UP", "", 2),
+        (2, f"{dated}\n{dated.replace('2019', '2020')}", dated, 1),
+        (2, "1 2 3\n1 2 4", "1 2 3\n1 2 4", 0),
         (3, None, None, 0),
         (4, "", "", 0),
         *[(5, "twice\ntwo", "twice", 1)] * 2,

@@ -46,6 +46,7 @@ from tickloom.llm.words import Words, normal_words
 
 BLOCKS = 8
 _BLOCK_BITS = 32
+_NUMBER_SHARE = 0.2
 _VOTES_PER_BYTE = 255
 _LOWEST_BIT_OF_EACH_BYTE = np.uint64(0x0101010101010101)
 
@@ -91,8 +92,16 @@ def drop_repeated_lines(docs: DataFrame, settings: LineSettings = LineSettings()
 
 
 def sim_hashes(words: Words) -> np.ndarray:
-    """Per text, 32-bit blocks in which each bit is the majority vote of its distinct words."""
-    features, _, offsets = distinct_per_run(words.hashes, words.offsets)
+    """Per text, 32-bit blocks in which each bit is the majority vote of its distinct words.
+
+    Where numbers are a small part of a text, they all vote alike, so that lines which differ only
+    in a date or a counter get the same fingerprint.
+    """
+    is_number = np.frombuffer(words.folded, np.uint8)[words.starts] - np.uint8(ord("0")) < 10
+    in_numbers = run_sums(words.lengths * is_number, words.offsets)
+    has_few = in_numbers <= _NUMBER_SHARE * run_sums(words.lengths + 1, words.offsets)
+    hashes = words.hashes * ~(is_number & has_few.repeat(np.diff(words.offsets)))
+    features, _, offsets = distinct_per_run(hashes, words.offsets)
     voters = np.diff(offsets)
     # Eight bits are counted in one addition, a byte each, so long lines vote in several turns.
     turns = -(-voters // _VOTES_PER_BYTE)
