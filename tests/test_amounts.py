@@ -39,7 +39,8 @@ def test_total_volumes_are_rounded_from_their_exact_decimal_sums(spark, tmp_path
         for symbol, (quantities, _) in cases.items()
         for n, quantity in enumerate(quantities)
     ]
-    totals = dashboard_volume_by_symbol(spark, builders.write_datasets(tmp_path, replay_ticks=ticks))
+    data_dir = builders.write_datasets(tmp_path, replay_ticks=ticks)
+    totals = dashboard_volume_by_symbol(spark, data_dir)
     assert dict(totals.collect()) == {symbol: total for symbol, (_, total) in cases.items()}
 
 

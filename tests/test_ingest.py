@@ -71,7 +71,8 @@ def test_lines_are_numbered_within_their_files_across_splits(spark, store, tmp_p
 
 
 def test_the_listing_has_empty_and_nested_files_but_no_hidden_ones(spark, tmp_path):
-    for name, size in {"failed.json": 0, "a/b/deep.json": 3, "_staging/x.json": 1, ".tmp": 1}.items():
+    sizes = {"failed.json": 0, "a/b/deep.json": 3, "_staging/x.json": 1, ".tmp": 1}
+    for name, size in sizes.items():
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_text("x" * size)
     listing = landing.list_files(spark, str(tmp_path)).select("file_name", "size_bytes")

@@ -122,7 +122,8 @@ def test_a_row_counts_under_every_rule_it_breaks_and_null_fails(spark):
 def test_text_that_only_begins_like_a_trade_fails_every_rule(spark):
     trade = '{"s":"A","t":1,"p":"1","q":"1","T":5}'
     lines = [trade + ",null] junk", f"{trade},{trade}]", trade[:-1] + ',"m":"\\{}']
-    rejected = quality.rejected(parse_ticks(landed(spark, [*lines, f'{{"data":{trade},"data":5}}'])))
+    no_envelope = f'{{"data":{trade},"data":5}}'
+    rejected = quality.rejected(parse_ticks(landed(spark, [*lines, no_envelope])))
     assert_rows(rejected.select("failed_rules"), [("valid_price,valid_quantity,has_symbol",)] * 4)
     assert drift.field_statistics(landed(spark, lines)).isEmpty()
 

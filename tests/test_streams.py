@@ -166,7 +166,8 @@ def test_a_burst_of_many_days_is_revised_without_rewriting_its_earlier_days(stor
     job = partial(bursts.trading_bursts, pause_seconds=8 * 3600)
     deliver(job, *(tick(n * 8 * HOUR) for n in range(30) if n != 19))
     assert sorted(row.trade_count for row in records(store.read(bursts.BURSTS))) == [10, 19]
-    early_files = set(Path(store.root.removeprefix("file:")).rglob("day=2024-03-0[6-9]/**/*.parquet"))
+    root = Path(store.root.removeprefix("file:"))
+    early_files = set(root.rglob("day=2024-03-0[6-9]/**/*.parquet"))
     deliver(job, tick(19 * 8 * HOUR), tick(30 * 8 * HOUR), crash=bursts.BURSTS)
     found = store.read(bursts.BURSTS).select("first_ts", "last_ts", "trade_count")
     assert_rows(found, [(START, START + 10 * DAY, 31)])

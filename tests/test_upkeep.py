@@ -1,4 +1,4 @@
-"""Logs, compaction and amendments of a running medallion. Broken lines are made up for the tests."""
+"""Logs, compaction and amendments of a medallion. The broken lines are made up for the tests."""
 
 from dataclasses import replace
 from datetime import date
@@ -72,7 +72,8 @@ def test_the_maintenance_report_differs_only_in_files(spark, tmp_path):
     line = wire_line(tick(0))
     files = {f"{number}.json": [line, "", "{bad"] for number in range(4)}
     data_dir = builders.write_datasets(tmp_path, landing_lines=builders.archive_rows(files))
-    report = {row.stage: row[1:] for row in records(upkeep.bronze_live_maintenance(spark, data_dir))}
+    stages = records(upkeep.bronze_live_maintenance(spark, data_dir))
+    report = {row.stage: row[1:] for row in stages}
     size = len(line) + len("{bad")
     assert report["after"] == (*report["before"][:4], 1) == (3, 6, 3 * size, 3, 1)
     assert report["resumed"][:4] == (4, 8, 4 * size, 4) and report["before"][4] > 1

@@ -50,7 +50,9 @@ def _parser() -> ArgumentParser:
     command("ingest", _ingest, store, landing)
     command("compact", _compact, store, landing, bands)
     repair = command("repair", _repair, store, landing, bands)
-    repair.add_argument("corrections", help="Parquet: correction_id, file_name, line_no, corrected_line")
+    repair.add_argument(
+        "corrections", help="Parquet corrections: correction_id, file_name, line_no, corrected_line"
+    )
     withdraw = command("withdraw", _withdraw, store, landing, bands)
     withdraw.add_argument("names", nargs="+", help="names of landed files, without their folders")
     recover = command("recover", _recover, store, landing, bands)
@@ -107,7 +109,8 @@ def _repair(spark: SparkSession, options: Namespace) -> None:
 def _withdraw(spark: SparkSession, options: Namespace) -> None:
     """Take the trades of landed files back out of Silver and Gold."""
     medallion = _medallion(spark, options)
-    medallion.withdraw(medallion.source_files().where(file_name("_ingest_file").isin(options.names)))
+    is_named = file_name("_ingest_file").isin(options.names)
+    medallion.withdraw(medallion.source_files().where(is_named))
 
 
 def _recover(spark: SparkSession, options: Namespace) -> None:

@@ -39,7 +39,7 @@ def common_factors(returns: DataFrame, factors: int = 3, min_returns: int = 30)
         .sort_by("symbol")
     )
     size, totals = len(symbols), symbols["total"].to_numpy()
-    places = spark.createDataFrame(pa.table({"symbol": symbols["symbol"], "place": np.arange(size)}))
+    places = spark.createDataFrame(pa.table([symbols[0], np.arange(size)], ["symbol", "place"]))
     minutes = materialize(
         returns.join(broadcast_if_small(places), "symbol")
         .groupBy("minute")

@@ -66,7 +66,8 @@ def summary_versions(trades: DataFrame) -> DataFrame:
         )
     )
     summed = ("volume", "notional", "trade_count", "minutes", "total", "squares")
-    ways = {"first": F.min, "low": F.min, "last": F.max, "high": F.max} | dict.fromkeys(summed, F.sum)
+    extremes = {"first": F.min, "low": F.min, "last": F.max, "high": F.max}
+    ways = extremes | dict.fromkeys(summed, F.sum)
     variance = F.expr("try_divide(greatest(squares - total * total / minutes, 0), minutes - 1)")
     return (
         hours.withColumns({name: way(name).over(in_day) for name, way in ways.items()})

@@ -1,4 +1,4 @@
-"""Changing Silver's mind: repairing quarantined lines, withdrawing files, recovering lost trades.
+"""Amending the tables: repairing quarantined lines, withdrawing files, recovering lost trades.
 
 Bronze never changes. An amendment is first recorded in a table of its own and only then applied,
 so one that was cut short is completed by whatever runs next.
@@ -78,12 +78,13 @@ def record_withdrawal(store: Store, files: DataFrame, number: int) -> None:
     trades = store.read(SILVER_TRADES).withColumnRenamed("batch_id", "stored_in")
     store.write_batch(WITHDRAWN_TRADES, trades.join(files, "_ingest_file", "left_semi"), number)
     touched = store.read(SILVER_TRADES).where(within(_silver_partitions(store, number)))
-    remaining = touched.withColumnRenamed("batch_id", "stored_in").join(files, "_ingest_file", "anti")
+    remaining = touched.join(files, "_ingest_file", "anti")
+    remaining = remaining.withColumnRenamed("batch_id", "stored_in")
     store.write_batch(REMAINING_TRADES, remaining, 0)
 
 
 def apply_withdrawal(store: Store, number: int) -> None:
-    """Take a recorded withdrawal out of Silver, and rebuild the candles and Gold rows it touches."""
+    """Take a recorded withdrawal out of Silver, and rebuild what it touches up to Gold."""
     remaining = store.read_batch(REMAINING_TRADES, 0).withColumnRenamed("stored_in", "batch_id")
     store.replace_partitions(SILVER_TRADES, remaining, _silver_partitions(store, number))
     timed = store.read_batch(WITHDRAWN_TRADES, number).where("day IS NOT NULL")
@@ -101,7 +102,7 @@ def withdrawn_candles(store: Store) -> DataFrame:
 def lost_trades(
     store: Store, messages: DataFrame, rules: Sequence[Expectation], bands: DataFrame | None
 ) -> DataFrame:
-    """For each symbol and id that Silver lacks, the feed's first valid trade, with its `payload`."""
+    """For each symbol and id that Silver lacks, the feed's first valid trade and its `payload`."""
     events = with_payload(messages.select("message_id", "raw_message"), "raw_message", TICK_KEYS)
     trades = quality.accepted(with_trade_columns(events.where("event = 'trade'")), rules)
     trades = trades if bands is None else quality.within_bands(trades, bands)

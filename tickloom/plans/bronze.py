@@ -66,9 +66,9 @@ def ingest_standalone(store: Store, folder: str) -> None:
         drain(store.append_stream(BRONZE_STANDALONE, stream_lines(store.spark, folder), "ingest"))
 
 
-def track_schema(store: Store, run_no: int) -> None:
-    """Store a run's schema version: that of the run before, extended by the new lines alone."""
-    is_new = F.col("batch_id") >= store.counters(BRONZE_TICKS)["inspected"]
+def track_schema(store: Store, run_no: int, first_batch: int) -> None:
+    """Store a run's schema version: that of the run before, extended by its own batches alone."""
+    is_new = F.col("batch_id") >= first_batch
     lines = store.read(BRONZE_TICKS).where(is_new).select("raw_line", F.lit("").alias("file_name"))
     known = store.read_batch(SCHEMA_VERSIONS, run_no - 1)
     schema = drift.extended_schema(known, drift.field_statistics(lines))
@@ -105,7 +105,8 @@ def finish_compaction(store: Store) -> None:
     spark, folder = store.spark, store.location(BRONZE_TICKS)
     for batch in folders.children(spark, f"{folder}/{_COMPACTED}"):
         segment = store.counters(BRONZE_TICKS)["segment"]
-        live, stored = f"{folder}/segment={segment}", store.partitions(BRONZE_TICKS, segment=segment)
+        live = f"{folder}/segment={segment}"
+        stored = store.partitions(BRONZE_TICKS, segment=segment)
         merged_away = [part for part in stored if f"batch_id={part['batch_id']}" != batch]
         store.forget_partitions(BRONZE_TICKS, merged_away)
         if folders.exists(spark, live):

@@ -71,7 +71,7 @@ def _days_of(partitions: Collection[Partition]) -> list[Partition]:
 
 
 def _refresh_gold(store: Store, touched: Collection[Partition], changed: DataFrame | None) -> None:
-    """Follow the `touched` candle partitions, in which all symbol-days or the given ones changed."""
+    """Follow the `changed` symbol-days in the `touched` candles; None if they are all there is."""
     if not touched:
         return
     days = _days_of(touched)

@@ -4,7 +4,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -130,16 +130,17 @@ class Medallion:
         return self.store.read(tables.BRONZE_TICKS).select("_ingest_file").distinct()
 
     def inventory(self, earlier_signals: DataFrame) -> DataFrame:
-        """Per symbol, the stored trades, open lines and signals, and the earlier signals now gone."""
+        """Per symbol, the stored trades, open lines and signals, and earlier signals now gone."""
+        keys = ["symbol", "minute", "signal"]
         signals = self.store.read(tables.SIGNALS)
         counted = {
             "trade_rows": self.store.read(tables.SILVER_TRADES),
             "quarantined_rows": self.rejected_lines(),
             "buy_signals": signals.where("signal = 'BUY'"),
             "sell_signals": signals.where("signal = 'SELL'"),
-            "withdrawn_signals": earlier_signals.join(signals, ["symbol", "minute", "signal"], "anti"),
+            "withdrawn_signals": earlier_signals.join(signals, keys, "anti"),
         }
-        tagged = (rows.select("symbol", F.lit(name).alias("kind")) for name, rows in counted.items())
+        tagged = (counted[name].select("symbol", F.lit(name).alias("kind")) for name in counted)
         counts = (F.count_if(F.col("kind") == name).alias(name) for name in counted)
         return reduce(DataFrame.union, tagged).groupBy("symbol").agg(*counts)
 
@@ -147,7 +148,8 @@ class Medallion:
         counters = self._claim()
         bronze.ingest(self.store, self.landing)
         run_no = counters["runs"] + 1
-        run_together(self.store.spark, self._catch_up, lambda: bronze.track_schema(self.store, run_no))
+        track_schema = partial(bronze.track_schema, self.store, run_no, counters["inspected"])
+        run_together(self.store.spark, self._catch_up, track_schema)
         if counters["inspected"] == counters["ingested"]:
             silver.log_idle_run(self.store, run_no, self.rules, self.bands)
         counters.update(runs=run_no, inspected=counters["ingested"])

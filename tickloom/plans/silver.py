@@ -41,7 +41,7 @@ def append_batch(
     bands: DataFrame | None = None,
     run_no: int | None = None,
 ) -> None:
-    """Parse a batch once, and store its trades, its rejected lines and its counts per expectation."""
+    """Parse a batch once, and store its trades, rejected lines and counts per expectation."""
     ticks, rules = checkable(lines, rules, bands)
     rejected_text = F.when(quality.all_of(rules).failed, F.col("raw_line"))
     with cached(ticks.withColumn("raw_line", rejected_text)) as ticks:

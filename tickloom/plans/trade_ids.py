@@ -70,7 +70,7 @@ class IdIndex:
         )
         buckets = [{"bucket": str(bucket)} for bucket in range(SYMBOL_BUCKETS)]
         ranges = self._ranges.read(store, buckets, before=batch_id)
-        found = ranges.join(wanted, overlaps, "left_semi").withColumnRenamed("stored_in", "batch_id")
+        found = ranges.join(wanted, overlaps, "semi").withColumnRenamed("stored_in", "batch_id")
         partitions, files = found.agg(self.table.partition_set(), F.collect_set("file")).first()
         near = store.read(self.table).where(within(self.table.as_partitions(partitions)))
         return near.where(F.col("_metadata.file_name").isin(files))
@@ -87,7 +87,7 @@ def upsert_trades(store: Store, ticks: DataFrame) -> None:
     counters = store.counters(TRADE_VERSIONS)
     batch_id = counters["batches"]
     versions = valid_trades(ticks).where("trade_id IS NOT NULL").select(*KEYS, *DELIVERY)
-    stored = VERSION_INDEX.rows_near(store, versions, batch_id).select(*versions.columns, "batch_id")
+    stored = VERSION_INDEX.rows_near(store, versions, batch_id).select(*KEYS, *DELIVERY, "batch_id")
     # A stored version wins a tie, because null sorts first.
     winners = (
         stored.unionByName(versions, allowMissingColumns=True)

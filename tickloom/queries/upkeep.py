@@ -1,4 +1,4 @@
-"""Running the medallion over time: its logs, its compaction, and amendments to what it has stored."""
+"""Running the medallion over time: its logs, its compaction, and amendments to its tables."""
 
 from collections.abc import Iterator
 from functools import reduce
@@ -31,7 +31,7 @@ WAVES = 3
 
 _RUNS = f"""runs AS (
     SELECT file_name,
-           ({WAVES} * (row_number() OVER (ORDER BY file_name) - 1) // count(*) OVER () + 1)::INT AS run
+           {WAVES} * (row_number() OVER (ORDER BY file_name) - 1) // count(*) OVER () + 1 AS run
     FROM landing_lines GROUP BY file_name)"""
 _THIS_RUN_AND_LATER = f"unnest(range(run, {WAVES + 1}))::INT"
 _TRADE_VALUES = "symbol, trade_id, price, quantity, notional, trade_time, trade_ts"

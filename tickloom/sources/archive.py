@@ -104,7 +104,9 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int],
             yield (names[start].as_py(), pieces[start].as_py()), text.as_buffer()
 
 
-def _write_file(file_system: FileSystem, parent: str, name: str, texts: Iterable[pa.Buffer]) -> None:
+def _write_file(
+    file_system: FileSystem, parent: str, name: str, texts: Iterable[pa.Buffer]
+) -> None:
     hidden, path = f"{parent}/.{uuid.uuid4().hex}", f"{parent}/{name}"
     if file_system.get_file_info(path).is_file:
         return

@@ -249,7 +249,7 @@ class Store:
 
     def _existing(self, table: Table, partitions: list[Partition]) -> list[Partition]:
         def path(partition: Partition) -> str:
-            return "/".join(f"{name}={value or _NULL_PARTITION}" for name, value in partition.items())
+            return "/".join(f"{name}={partition[name] or _NULL_PARTITION}" for name in partition)
 
         folder = partitions and self.location(table)
         return [part for part in partitions if folders.exists(self.spark, f"{folder}/{path(part)}")]

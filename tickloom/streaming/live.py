@@ -79,7 +79,8 @@ def sliding_vwap(store: Store, ticks: DataFrame, minutes: int = 5) -> DataStream
     Trades are summed per minute before they are copied into their overlapping windows.
     """
     totals = [F.sum(name).alias(name) for name in ("notional", "volume", "trade_count")]
-    ledger = Ledger(_MINUTE_TOTALS, lambda rows: rows.groupBy("symbol", "day", "minute").agg(*totals))
+    keys = ["symbol", "day", "minute"]
+    ledger = Ledger(_MINUTE_TOTALS, lambda rows: rows.groupBy(*keys).agg(*totals))
     earliest_start = shifted("minute", (1 - minutes) * MINUTE)
     covering_days = F.sequence(utc_day(earliest_start), utc_day("minute"))
 
