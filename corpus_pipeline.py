@@ -28,7 +28,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     changed = {"text": F.col("text")}
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        changed["n_chars"] = F.when(cleaned.lines_removed > 0, length).otherwise(cleaned.row.n_chars)
+        was_cut = F.col("lines_removed") > 0
+        changed["n_chars"] = F.when(was_cut, length).otherwise(F.col("row.n_chars"))
     return unpacked(cleaned.where(r"lines_removed = 0 OR text RLIKE '\\S'"), **changed)
 
 

@@ -27,7 +27,8 @@ def words(count: int, seed: Hashable) -> list[str]:
 
 def prose(count: int, seed: Hashable, per_line: int = 40) -> str:
     """`count` words in sentences of ten and lines of `per_line`."""
-    sentences = [" ".join(part).capitalize() + "." for part in itertools.batched(words(count, seed), 10)]
+    parts = itertools.batched(words(count, seed), 10)
+    sentences = [" ".join(part).capitalize() + "." for part in parts]
     return "\n".join(map(" ".join, itertools.batched(sentences, per_line // 10)))
 
 

@@ -60,7 +60,8 @@ def test_a_span_reaches_across_substitutions(spark):
 
 
 def test_odd_rows_are_marked_for_themselves(spark):
-    items = benchmark(spark, [(None, ITEMS[3]), (1, ITEMS[2]), (2, None), (3, ""), (4, "too short")])
+    unusable = [(2, None), (3, ""), (4, "too short")]
+    items = benchmark(spark, [(None, ITEMS[3]), (1, ITEMS[2]), *unusable])
     half, rest = " ".join(ITEMS[2].split()[:7]), " ".join(ITEMS[2].split()[7:])
     cases = [
         *[(1, f"{ITEMS[3]} {ITEMS[2]}", 2)] * 2,

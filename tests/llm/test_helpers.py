@@ -54,7 +54,7 @@ def test_groups_and_slices_span_batch_boundaries():
 
 
 def test_a_hot_group_is_joined_back_in_many_parts(spark):
-    rows = spark.range(3000).select("id", F.expr("if(id < 2000, 0, id) AS key"), frames.salt_of("id"))
+    rows = spark.range(3000).select(F.expr("if(id < 2000, 0, id) AS key"), frames.salt_of("id"))
     joined = frames.with_totals(rows, "key", size=F.count("*"))
     assert_rows(joined.groupBy("size").count(), [(2000, 2000), (1, 1000)])
     assert joined.groupBy("key", "salt").count().agg(F.max("count")).first()[0] < 60

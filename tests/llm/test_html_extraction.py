@@ -20,7 +20,8 @@ def test_ratios_alone_find_the_article_where_the_markup_gives_no_hint():
           <div class=a4><p>{FIRST}<p>{SECOND}<h2>Next</h2><ul><li>one<li>two</ul><p>{THIRD}</div>
           <div class=a5><h3>Popular</h3><p>Ten tips</p><p>Five tricks</p></div></div>
         <div class=a6>Copyright 2024</div>"""
-    assert main_text(html).split("\n\n") == ["The title", FIRST, SECOND, "Next", "one", "two", THIRD]
+    blocks = ["The title", FIRST, SECOND, "Next", "one", "two", THIRD]
+    assert main_text(html).split("\n\n") == blocks
 
 
 def test_marked_furniture_goes_however_much_it_reads_like_prose():
@@ -34,7 +35,7 @@ def test_marked_furniture_goes_however_much_it_reads_like_prose():
 
 
 def test_sections_quotes_tables_and_captions_of_an_article_stay():
-    html = f"""<div class=post><h1>Title</h1><section><p>{FIRST}</p><blockquote><p>Quote</blockquote>
+    html = f"""<div class=post><h1>Title</h1><section><p>{FIRST}<blockquote><p>Quote</blockquote>
         </section><table><tr><td>a<td>b<tr><td>c</table><figure><figcaption>Figure</figure></div>"""
     assert main_text(html).split("\n\n") == ["Title", FIRST, "Quote", "a", "b", "c", "Figure"]
 
@@ -59,7 +60,7 @@ def test_blocks_are_decoded_and_tidied(html, text):
 
 
 @settings(max_examples=300)
-@given(st.lists(st.sampled_from([*"<>/&#;='\" x", "<p>", "</p>", "<li>", "<a href>", "</a>", "<!--"])))
+@given(st.lists(st.sampled_from([*"<>/&#;='\" x", *"<p>,</p>,<li>,<a href>,</a>,<!--".split(",")])))
 def test_any_markup_gives_tidy_blocks(parts):
     text = main_text("".join(parts))
     assert all(block == " ".join(block.split()) != "" for block in text.split("\n\n") if text)

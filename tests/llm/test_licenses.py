@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import re
 
 import pytest
 
@@ -37,7 +38,7 @@ def test_findings_of_worked_examples_and_odd_rows(spark):
     cases = {
         None: (0, *nothing),
         "": (0, *nothing),
-        "See the MIT\nlicense; cc_by, CC-BY.": (8, 3, 2, 6, ["cc-by", "mit"], ["cc-by", "mit"], 0.0),
+        "See the MIT\nlicense; cc_by, CC-BY.": (8, 3, 2, 6, *[["cc-by", "mit"]] * 2, 0.0),
         "submit license, émit license, MİT license, cc bye": (8, *nothing),
         "Licensed under CC BY-NC 4.0.": (7, 1, 2, 2, ["cc-by"], ["cc-by", "cc-by-nc"], 1.0),
         "All rights.\nReserved": (3, *nothing),
@@ -65,5 +66,5 @@ def test_only_ascii_letters_are_lowered(spark):
 def test_the_scan_runs_no_python_and_takes_an_empty_table(spark):
     docs = spark.range(9).selectExpr("id AS doc_id", "concat(id, ' All rights reserved') AS text")
     plan = plan_of(scan_licenses(docs))
-    assert not any(node in plan for node in ("Python", "Arrow", "Pandas", "Cartesian", "NestedLoop"))
+    assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plan)
     assert scan_licenses(documents(spark, [])).isEmpty()

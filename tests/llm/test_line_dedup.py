@@ -57,7 +57,8 @@ def test_a_fingerprint_is_the_majority_of_its_distinct_words(size):
 
 def test_most_lines_with_one_changed_word_share_a_block():
     lines = [prose(60, number, per_line=60) for number in range(300)]
-    originals, changed = fingerprints(lines), fingerprints([substituted(line, [7]) for line in lines])
+    originals = fingerprints(lines)
+    changed = fingerprints([substituted(line, [7]) for line in lines])
     assert (originals == changed).any(axis=1).mean() > 0.65
     assert not (originals == np.roll(changed, 1, axis=0)).any()
 

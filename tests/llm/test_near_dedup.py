@@ -46,7 +46,8 @@ def test_signatures_estimate_the_exact_probability_jaccard():
     chorus = prose(20, "chorus") + " "
     first, second = chorus * 9 + prose(40, 1), chorus + prose(40, 1) + " " + prose(20, 2)
     expected = similarity(weights_of(first), weights_of(second))
-    assert near_dedup.probability_jaccard(shingles_of(first, second), 0, 1) == pytest.approx(expected)
+    exact = near_dedup.probability_jaccard(shingles_of(first, second), 0, 1)
+    assert exact == pytest.approx(expected)
     signatures = near_dedup.prob_min_hashes(shingles_of(first, second), 8192)
     assert np.mean(signatures[0] == signatures[1]) == pytest.approx(expected, abs=0.02)
 
@@ -58,7 +59,8 @@ def test_stopping_early_gives_the_signature_of_all_arrivals(size):
     draws = mix(hashes + np.arange(1, 1000, dtype=np.uint64)[:, None] * GOLDEN)
     times = np.cumsum(-np.log(((draws >> 32) + 0.5) / 2**32), axis=0) / weights
     targets = (draws & 2**32 - 1) * slots >> 32
-    winners = [np.where(targets == slot, times, np.inf).min(axis=0).argmin() for slot in range(slots)]
+    arrivals = (np.where(targets == slot, times, np.inf) for slot in range(slots))
+    winners = [in_slot.min(axis=0).argmin() for in_slot in arrivals]
     among_others = near_dedup.prob_min_hashes(shingles_of("", prose(90, 1), text), slots)
     assert among_others[2].tolist() == hashes[winners].tolist()
 

@@ -32,7 +32,10 @@ def data_dir(tmp_path_factory):
             "text": list(TEXTS.values()),
             "n_chars": list(map(len, TEXTS.values())),
         },
-        "labels": {"doc_id": labelled, "quality": pa.array([int(n in CLEAN) for n in labelled], "i4")},
+        "labels": {
+            "doc_id": labelled,
+            "quality": pa.array([int(doc_id in CLEAN) for doc_id in labelled], pa.int32()),
+        },
         "benchmark": {"item_id": [1], "text": [ITEM]},
     }
     folder = tmp_path_factory.mktemp("corpus")

@@ -36,10 +36,11 @@ def round_trip(pages, folder, **options):
 
 
 def test_every_record_becomes_a_member_at_its_indexed_offset(spark, tmp_path):
-    originals = [record(n, block) for n, block in enumerate([b"", TRICKY.encode(), b"x" * 3_000_000])]
+    originals = list(map(record, range(3), [b"", TRICKY.encode(), b"x" * 3_000_000]))
     source = tmp_path / "a crawl.warc.gz"
     source.write_bytes(gzip.compress(b"".join(originals)))
-    (outcome,) = records(warc.normalise_archives(paths(spark, source, source, None), f"{tmp_path}/n"))
+    sources = paths(spark, source, source, None)
+    (outcome,) = records(warc.normalise_archives(sources, f"{tmp_path}/n"))
     assert (outcome.records, outcome.damage) == (3, None)
     data, index = local(outcome.path).read_bytes(), warc.read_index(spark, f"{tmp_path}/n")
     members = [data[entry.offset : entry.offset + entry.length] for entry in records(index)]
@@ -79,8 +80,10 @@ def test_pages_come_back_as_responses_and_revisits(spark, tmp_path, monkeypatch)
     rows = [(1, "http://a/\r\nPage-ID: 7", TRICKY), *[(2, "http://b/", TRICKY)] * 2]
     rows += [(3, None, None), (4, "", ""), (None, "http://c/", long_page)]
     pages = with_clashes(spark.createDataFrame(rows, PAGE_COLUMNS))
-    found = records(round_trip(losing_first_attempts(pages.drop("a.b")), tmp_path, min_revisit_bytes=1))
-    assert sorted((row.url, row.page_id, row.record_type, row.payload.decode()) for row in found) == [
+    pages = losing_first_attempts(pages.drop("a.b"))
+    found = records(round_trip(pages, tmp_path, min_revisit_bytes=1))
+    described = ((row.url, row.page_id, row.record_type, row.payload.decode()) for row in found)
+    assert sorted(described) == [
         ("about:blank", 3, "response", ""),
         ("about:blank", 4, "response", ""),
         ("http://a/%20%20Page-ID:%207", 1, "revisit", ""),

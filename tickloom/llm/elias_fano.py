@@ -54,7 +54,7 @@ class EliasFano:
         return high << self._width | self._low_bits(indexes)
 
     def successor(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each value, the index of the first one that is no smaller, and whether it is equal."""
+        """For each value, the index of the first that is no smaller, and whether it is equal."""
         high = np.minimum(values >> self._width, self._zeros_before[-1] - 1)
         low = values & (1 << self._width) - 1
         # Values with equal high bits are neighbours in sorted queries, and are located once.
@@ -89,7 +89,7 @@ def _word_and_shift(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _select(words: np.ndarray, before: np.ndarray, ranks: np.ndarray, of_zeros: bool) -> np.ndarray:
-    """The places of the ones (or zeros) with the given ranks, from their count `before` each word."""
+    """The places of the ones (or zeros) of given ranks, from their count `before` each word."""
     number = np.searchsorted(before, ranks, "right") - 1
     word = ~words[number] if of_zeros else words[number]
     rank = (ranks - before[number]).view(np.uint64)

@@ -71,7 +71,7 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """Join packed pieces into training rows: `sequence_id`, `doc_ids`, their `offsets` and `ids`."""
+    """Join packed pieces into training rows: `sequence_id`, `doc_ids`, `offsets` and `ids`."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     return (
         pieces.groupBy("sequence_id")

@@ -1,4 +1,4 @@
-"""The corpus operators wired to a data folder, with DuckDB SQL for the results that it can state."""
+"""The corpus operators wired to a data folder, with DuckDB SQL where it can state their results."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
