@@ -24,6 +24,20 @@ def test_ratios_alone_find_the_article_where_the_markup_gives_no_hint():
     assert main_text(html).split("\n\n") == blocks
 
 
+def test_unmarked_comments_and_a_wordy_side_box_are_told_apart_by_their_paths():
+    comments = "".join(f"<div><div>Reader {n}, 3 May</div><p>{OTHER * 2}</div>" for n in range(9))
+    html = f"""<div><h1><a href=/>Site</a></h1></div>
+        <div class=b1><h1>Title</h1><p>{FIRST}<p>{SECOND}<div class=b2>{comments}</div></div>
+        <div class=b3><p>{OTHER}<p>{THIRD}</div>"""
+    assert main_text(html).split("\n\n") == ["Title", FIRST, SECOND]
+
+
+def test_repeated_sections_of_an_article_are_no_comments():
+    sections = "".join(f"<div><h2>Part</h2><p>{text}</div>" for text in (SECOND, THIRD))
+    html = f"<div><h1>Title</h1><p>{FIRST}</p>{sections}</div><article><p>A teaser.</article>"
+    assert main_text(html).split("\n\n") == ["Title", FIRST, "Part", SECOND, "Part", THIRD]
+
+
 def test_marked_furniture_goes_however_much_it_reads_like_prose():
     html = f"""<header><h1>Site</h1><p>{OTHER}</header><div class="cookie-notice">{OTHER}</div>
         <div class="page has-sidebar"><article><header><h1>Short</h1></header><p>Just this.</p>

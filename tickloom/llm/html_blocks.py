@@ -1,7 +1,7 @@
 """Reading HTML, however badly nested, as text blocks with their tag paths."""
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from html import unescape
 from typing import NamedTuple
 
@@ -41,17 +41,21 @@ _FURNITURE_WORDS = frozenset(
     navigation newsletter notice pagination popup promo related replies reply share sidebar social
     sponsor sponsored subscribe toolbar""".split()
 )
+_ARTICLE_WORDS = frozenset("article entry post story".split())
 # A class such as "has-sidebar" describes a layout, not the element itself.
 _LAYOUT_WORDS = frozenset("and has is no with without".split())
 
 
 class TagPath(NamedTuple):
-    """The way from the root to a block element: the `parent` path's number, then tag and class."""
+    """The way from the root to a block element: the `parent` path's number, then tag and class.
+
+    `region` is the innermost of "page", "main" and "article" that the element lies in.
+    """
 
     parent: int
     tag: str
     classes: str
-    in_article: bool
+    region: str
     is_furniture: bool
 
 
@@ -63,6 +67,14 @@ class Block(NamedTuple):
     linked_length: int
 
 
+class Page(NamedTuple):
+    """A page's distinct paths, parents first, the number of `elements` on each, and its blocks."""
+
+    paths: list[TagPath]
+    elements: Counter[int]
+    blocks: list[Block]
+
+
 class _Element(NamedTuple):
     tag: str
     path: int
@@ -71,8 +83,8 @@ class _Element(NamedTuple):
     is_muted: bool
 
 
-def read_blocks(html: str) -> tuple[list[TagPath], list[Block]]:
-    """A page's distinct paths, parents first, and its non-empty blocks in page order."""
+def read_page(html: str) -> Page:
+    """Find a page's non-empty blocks, in page order, and their paths."""
     html = _OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html)
     reader, position = _Reader(), 0
     for markup in _MARKUP.finditer(html):
@@ -86,14 +98,15 @@ def read_blocks(html: str) -> tuple[list[TagPath], list[Block]]:
             reader.open(tag.lower(), attributes)
     reader.add_text(html[position:])
     reader.end_block()
-    return reader.paths, reader.blocks
+    return Page(reader.paths, reader.elements, reader.blocks)
 
 
 class _Reader:
     """The open elements at one point of a page. Every step takes constant time on average."""
 
     def __init__(self) -> None:
-        self.paths = [TagPath(0, "", "", False, False)]
+        self.paths = [TagPath(0, "", "", "page", False)]
+        self.elements: Counter[int] = Counter()
         self.blocks: list[Block] = []
         self._path_numbers: dict[TagPath, int] = {}
         self._stack = [_Element("", 0, 0, False, False)]
@@ -159,14 +172,15 @@ class _Reader:
     def _path(self, parent: int, tag: str, attributes: dict[str, str]) -> int:
         outer = self.paths[parent]
         is_main = tag == "main" or attributes.get("role") == "main"
-        in_article = outer.in_article or is_main or tag == "article"
+        region = "article" if tag == "article" else "main" if is_main else outer.region
         # Whole pages get wrapped in forms and layout boxes, so their main part starts afresh.
         inherits = outer.is_furniture and not is_main
-        is_furniture = inherits or _is_furniture(tag, attributes, outer.in_article)
-        path = TagPath(parent, tag, attributes.get("class", ""), in_article, is_furniture)
+        is_furniture = inherits or _is_furniture(tag, attributes, outer.region != "page")
+        path = TagPath(parent, tag, attributes.get("class", ""), region, is_furniture)
         if path not in self._path_numbers:
             self._path_numbers[path] = len(self.paths)
             self.paths.append(path)
+        self.elements[self._path_numbers[path]] += 1
         return self._path_numbers[path]
 
 
@@ -181,11 +195,11 @@ def _is_furniture(tag: str, attributes: dict[str, str], in_article: bool) -> boo
         return True
     if not attributes or tag in ("html", "body", "main"):
         return False
-    # The id of a heading or section usually repeats its title.
+    # The id of a heading usually repeats its title.
     keys = ("class", "role") if tag in HEADINGS else ("class", "role", "id")
     for name in " ".join(attributes.get(key, "") for key in keys).split():
         words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", name)}
-        is_marked = words & _FURNITURE_WORDS or "header" in words and not in_article
-        if is_marked and not words & _LAYOUT_WORDS:
+        heads_page = "header" in words and not in_article and not words & _ARTICLE_WORDS
+        if (heads_page or words & _FURNITURE_WORDS) and not words & _LAYOUT_WORDS:
             return True
     return False

@@ -6,7 +6,7 @@ and thresholded. See Wu, Li, Hu and Wu, "Web news extraction via path ratios".
 """
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.frames import text_of
-from tickloom.llm.html_blocks import HEADINGS, Block, TagPath, read_blocks
+from tickloom.llm.html_blocks import HEADINGS, Block, Page, TagPath, read_page
 
 _PUNCTUATION = re.compile("[.,;:!?、。，；：！？،।]")
 # Elements that structure a text from within, rather than hold a part of the page.
@@ -22,7 +22,10 @@ _INNER_TAGS = HEADINGS | frozenset(
     "blockquote dd dl dt li ol p pre section table tbody thead tr ul".split()
 )
 _PAGE_TAGS = ("", "html", "body")
-_OUTSIDE_ARTICLE_WEIGHT = 0.02
+_POST_TAGS = ("article", "div", "li", "section")
+_BYLINE_LENGTH = 60
+_REGION_WEIGHTS = {"article": 1.0, "main": 0.45, "page": 0.2}
+_UNTITLED_WEIGHT = 0.3
 _MAX_LINK_SHARE = 0.7
 
 
@@ -46,37 +49,79 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
 
 def main_text(html: str, threshold: float = 0.5) -> str:
     """The blocks on one page's content paths, and the headings that lead up to them."""
-    paths, blocks = read_blocks(html)
-    blocks = [block for block in blocks if not paths[block.path].is_furniture]
+    page = read_page(html)
+    paths = page.paths
+    blocks = _without_posts(page, [b for b in page.blocks if not paths[b.path].is_furniture])
     values = _smoothed(paths, _fused(paths, blocks))
     least = threshold * max(values.values(), default=0)
     texts, leads_to_content = [], False
     for block in reversed(blocks):
         is_title = leads_to_content and paths[block.path].tag in HEADINGS
-        if leads_to_content := is_title or values.get(block.path, -1) >= least:
+        if is_content := is_title or values.get(block.path, -1) >= least:
             texts.append(block.text)
+        leads_to_content = is_content and paths[block.path].tag != "h1"
     return "\n\n".join(reversed(texts))
 
 
+def _by_path(blocks: Sequence[Block]) -> dict[int, list[Block]]:
+    """The blocks of each path that has any, in the order in which the paths first occur."""
+    grouped = defaultdict(list)
+    for block in blocks:
+        grouped[block.path].append(block)
+    return grouped
+
+
+def _without_posts(page: Page, blocks: Sequence[Block]) -> Sequence[Block]:
+    """Drop unmarked reader comments: repeated boxes that each open with a short byline.
+
+    Nothing is dropped from within an article element, or from a page that has nothing else.
+    """
+    by_path = _by_path(blocks)
+    openers = {number: (place, number) for place, number in enumerate(by_path)}
+    lengths = Counter({n: sum(len(block.text) for block in own) for n, own in by_path.items()})
+    for number in range(len(page.paths) - 1, 0, -1):
+        if number in openers:
+            parent = page.paths[number].parent
+            openers[parent] = min(openers[number], openers.get(parent, openers[number]))
+            lengths[parent] += lengths[number]
+    posts = set()
+    for number, path in enumerate(page.paths):
+        _, opener = openers.get(number, (0, number))
+        boxes = page.elements[number]
+        has_bylines = (
+            opener != number
+            and page.paths[opener].tag not in HEADINGS
+            and len(by_path[opener]) == boxes > 1
+            and lengths[opener] <= min(boxes * _BYLINE_LENGTH, lengths[number] / 2)
+        )
+        is_box = path.tag in _POST_TAGS and page.paths[path.parent].region != "article"
+        if path.parent in posts or is_box and has_bylines:
+            posts.add(number)
+    return [block for block in blocks if block.path not in posts] or blocks
+
+
 def _fused(paths: Sequence[TagPath], blocks: Sequence[Block]) -> dict[int, float]:
     """Per path, the geometric mean of its text and punctuation, in total and per block.
 
-    Linked text does not count, and a path that is mostly links gets no value.
+    Linked text does not count, and a path that is mostly links gets no value. Paths count less
+    outside the page's main region and outside the box that holds its title.
     """
-    by_path: dict[int, list[Block]] = defaultdict(list)
-    for block in blocks:
-        by_path[block.path].append(block)
     values = {}
-    for number, own in by_path.items():
+    for number, own in _by_path(blocks).items():
         length = sum(len(block.text) for block in own)
         linked = sum(block.linked_length for block in own)
         if linked <= _MAX_LINK_SHARE * length:
             length -= linked
             marks = 1 + sum(len(_PUNCTUATION.findall(block.text)) for block in own)
             length_ratio, mark_ratio = length / len(own), marks / len(own)
-            weight = 1 if paths[number].in_article else _OUTSIDE_ARTICLE_WEIGHT
-            values[number] = weight * (length * marks * length_ratio * mark_ratio) ** 0.25
-    return values
+            fused = (length * marks * length_ratio * mark_ratio) ** 0.25
+            values[number] = fused * _REGION_WEIGHTS[paths[number].region]
+    titled = {paths[number].parent for number in values if paths[number].tag == "h1"}
+    titled |= {paths[number].parent for number in titled if paths[number].tag == "header"}
+    for number, path in enumerate(paths):
+        if path.parent in titled:
+            titled.add(number)
+    return {n: value * (1 if n in titled else _UNTITLED_WEIGHT) for n, value in values.items()}
 
 
 def _smoothed(paths: Sequence[TagPath], values: dict[int, float]) -> dict[int, float]:
@@ -86,7 +131,7 @@ def _smoothed(paths: Sequence[TagPath], values: dict[int, float]) -> dict[int, f
     """
     containers = [0] * len(paths)
     for number, path in enumerate(paths):
-        is_inner = path.tag in _INNER_TAGS or paths[containers[path.parent]].tag == "article"
+        is_inner = path.tag in _INNER_TAGS or paths[path.parent].region == "article"
         containers[number] = containers[path.parent] if is_inner else number
     best = [0.0] * len(paths)
     for number, value in values.items():
