@@ -3,7 +3,8 @@
 Lines are normalised to lower-case words, and each gets a 256-bit SimHash of its distinct words.
 The fingerprint is cut into eight blocks, so by the pigeonhole principle two lines that differ in
 fewer than eight bits always share a block, and lines somewhat further apart often do. Lines that
-share a block are linked if their fingerprints are close and their edit similarity confirms it.
+share a block are linked if their edit similarity confirms it. Equal normal forms are always found;
+the chance of finding an altered line falls with the share of its words that changed.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -46,16 +47,17 @@ from tickloom.llm.words import Words, normal_words
 
 BLOCKS = 8
 _BLOCK_BITS = 32
+# Lines that share a block but differ in more bits than this share it by chance.
+_CHANCE_BITS = 40
 _NUMBER_SHARE = 0.2
 _VOTES_PER_BYTE = 255
 _LOWEST_BIT_OF_EACH_BYTE = np.uint64(0x0101010101010101)
 
 
 class LineSettings(NamedTuple):
-    """What it takes for two lines that share a block to be linked."""
+    """The edit similarity that links two lines, and how many of a bucket's lines meet at once."""
 
     similarity: float = 0.8
-    max_differing_bits: int = 40
     block_items: int = BLOCK_ITEMS
 
 
@@ -222,4 +224,4 @@ def _compare(
     def confirms(first: int, second: int) -> bool:
         return is_similar(lines[first], lines[second], settings.similarity)
 
-    return differing.sum(axis=0, dtype=np.int16) <= settings.max_differing_bits, confirms
+    return differing.sum(axis=0, dtype=np.int16) <= _CHANCE_BITS, confirms
