@@ -16,8 +16,9 @@ _LEAST_ROW_BYTES = 256
 
 def slice_limits(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """Start and stop of consecutive slices with about `size` bytes of text. No text is cut."""
-    sizes = np.maximum(pc.binary_length(texts).to_numpy(), _LEAST_ROW_BYTES)
-    return pairwise(run_offsets(offsets_of(sizes)[:-1] // size).tolist())
+    starts = offsets_of(np.maximum(pc.binary_length(texts).to_numpy(), _LEAST_ROW_BYTES))
+    count = round(starts[-1] / size)
+    return pairwise(run_offsets(starts[:-1] * count // starts[-1]).tolist())
 
 
 def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

@@ -20,6 +20,7 @@ from tickloom.llm.batches import slices
 from tickloom.llm.frames import (
     ROW_KEY_TYPE,
     join_hot_keys,
+    limit_batches,
     lookup,
     packed,
     row_key,
@@ -103,6 +104,7 @@ def mark_contaminated(
 
 
 def _overlaps(docs: DataFrame, benchmark: DataFrame, settings: SeedSettings) -> DataFrame:
+    limit_batches(docs.sparkSession)
     texts = docs.select(row_key().alias("doc"), text_of())
     items = benchmark.select(row_key("item_id").alias("item"), text_of()).distinct()
     seeds = stored(

@@ -1,14 +1,27 @@
 """DataFrame building blocks that the corpus operators share."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.execution import broadcast_if_small, materialize, releasing_shuffles
 
+BATCH_BYTES = 2 << 20
 LOOKUP_BYTES = 16 << 20
 SALTS = 64
 ROW_KEY_TYPE = "struct<id: bigint, text_hash: bigint>"
 
+_BATCH_SIZE_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark hand tasks their texts in small batches, unless the session sets a size itself.
+
+    Spark's default of 64 MB is held several times over, outside the executors' heap. The setting
+    has to outlast the call, because results are computed only when they are read.
+    """
+    if spark.conf.get(_BATCH_SIZE_SETTING, None) is None:
+        spark.conf.set(_BATCH_SIZE_SETTING, BATCH_BYTES)
+
 
 def text_of(column: str = "text") -> Column:
     """A column as `text` that tasks can decode: null is empty and invalid UTF-8 is replaced."""

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.frames import text_of
+from tickloom.llm.frames import limit_batches, text_of
 from tickloom.llm.html_blocks import HEADINGS, Block, Page, TagPath, read_page
 
 _PUNCTUATION = re.compile("[.,;:!?、。，；：！？،।]")
@@ -44,6 +44,7 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
     def main_texts(htmls: pa.Array) -> pa.Array:
         return pa.array((main_text(html.as_py(), threshold) for html in htmls), pa.string())
 
+    limit_batches(pages.sparkSession)
     return pages.withColumn("text", main_texts(text_of("html")))
 
 

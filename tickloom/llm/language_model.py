@@ -24,7 +24,7 @@ from tickloom.execution import releasing_shuffles, scratch_table
 from tickloom.llm.arrays import deflate, inflate, mix, offsets_of, owners, run_offsets, run_sums
 from tickloom.llm.batches import groups
 from tickloom.llm.files import new_folder, publishing, reading
-from tickloom.llm.frames import text_of
+from tickloom.llm.frames import limit_batches, text_of
 from tickloom.llm.trigram_trie import Trie, Trigrams, sort_trigrams
 from tickloom.llm.vocabulary import (
     CHUNK_TOKENS,
@@ -107,6 +107,7 @@ def train_and_score(
 
 
 def _texts(docs: DataFrame, trains: Column) -> DataFrame:
+    limit_batches(docs.sparkSession)
     trains = F.coalesce(trains, F.lit(False)).alias("trains")
     return docs.select(F.col("doc_id").cast("bigint"), text_of(), trains)
 

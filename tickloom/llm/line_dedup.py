@@ -31,6 +31,7 @@ from tickloom.llm.buckets import BLOCK_ITEMS, linked_groups
 from tickloom.llm.edit_distance import is_similar
 from tickloom.llm.frames import (
     ROW_KEY_TYPE,
+    limit_batches,
     lookup,
     packed,
     per_salt,
@@ -120,6 +121,7 @@ def sim_hashes(words: Words) -> np.ndarray:
 
 def _repeats(docs: DataFrame, settings: LineSettings) -> DataFrame:
     """The lines (`doc`, `line_no`) that are not the first of their group, which is `kept`."""
+    limit_batches(docs.sparkSession)
     texts = docs.select(row_key().alias("doc"), text_of())
     lines = stored(
         texts.mapInArrow(

@@ -30,6 +30,7 @@ from tickloom.llm.arrays import (
 from tickloom.llm.batches import slices
 from tickloom.llm.buckets import BLOCK_ITEMS, linked_groups
 from tickloom.llm.frames import (
+    limit_batches,
     lookup,
     packed,
     per_salt,
@@ -77,6 +78,7 @@ def near_duplicate_classes(
     (null is empty) matches only identical texts. Rows that share an id count as one document.
     Rows without an id are compared with nothing: they have no class and are kept.
     """
+    limit_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("bigint"), text_of())
     sketches = stored(
         texts.withColumn("content", F.unhex(F.md5("text")))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import as_binaries, offsets_of, owners, ranges
 from tickloom.llm.batches import groups, slices
-from tickloom.llm.frames import text_of
+from tickloom.llm.frames import limit_batches, text_of
 from tickloom.llm.tokens import Encoder
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -51,6 +51,7 @@ def pack_documents(
         raise ValueError("capacity must be positive")
     path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
     definition = docs.sparkSession.sparkContext.broadcast(path.read_text("utf-8"))
+    limit_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("bigint"), text_of())
     total_bytes = texts.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0
     pools = total_bytes // pool_bytes + 1

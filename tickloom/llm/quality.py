@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import as_lists
-from tickloom.llm.frames import lookup, packed, text_of, unpacked
+from tickloom.llm.frames import limit_batches, lookup, packed, text_of, unpacked
 from tickloom.llm.quality_features import FEATURES, text_features
 
 MAX_EXAMPLES = 40_000
@@ -51,6 +51,7 @@ def fit_quality_model(
     """
     if reject_share is not None and not 0 <= reject_share < 1:
         raise ValueError("reject_share must be at least 0 and below 1")
+    limit_batches(docs.sparkSession)
     features, is_good = _examples(docs, labels, max_examples)
     if is_good.all() or not is_good.any():
         return QualityModel(np.zeros(len(FEATURES)), -1.0, 0.0)
@@ -76,6 +77,7 @@ def score_quality(docs: DataFrame, model: QualityModel, pass_mark: float = 0.5)
 
     The score depends on the whole text and on nothing else; a null text is scored as empty.
     """
+    limit_batches(docs.sparkSession)
     log_odds = _strength(model.weights) - model.cut + float(np.log(pass_mark / (1 - pass_mark)))
     rows = packed(docs, (1 / (1 + F.exp(-log_odds))).alias("score"))
     return unpacked(rows, score=F.col("score"), accepted=F.col("score") >= pass_mark)

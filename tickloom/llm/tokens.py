@@ -11,7 +11,8 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from tickloom.llm.arrays import bytes_of
 
-CACHE_BYTES = 96 << 20
+# Frequent words turn up early, so a full cache simply takes no more.
+CACHE_BYTES = 64 << 20
 _BYTES_PER_ENTRY = 140
 
 # A byte-level tokenizer never joins a letter with the punctuation after it, nor any visible
@@ -74,14 +75,14 @@ class Encoder:
         )
 
     def _ids_of(self, fragments: list[str]) -> pa.Array:
-        if self._cached_bytes > CACHE_BYTES:
-            self._cache, self._cached_bytes = {}, 0
         known = list(map(self._cache.get, fragments))
         for place, ids in enumerate(known):
             if ids is None:
                 fragment = fragments[place]
-                known[place] = self._cache[fragment] = ids = self._encode_anew(fragment)
-                self._cached_bytes += _BYTES_PER_ENTRY + len(fragment) + len(ids)
+                known[place] = ids = self._encode_anew(fragment)
+                if self._cached_bytes < CACHE_BYTES:
+                    self._cache[fragment] = ids
+                    self._cached_bytes += _BYTES_PER_ENTRY + len(fragment) + len(ids)
         return pa.array(known, pa.large_binary())
 
     def _encode_anew(self, fragment: str) -> bytes:

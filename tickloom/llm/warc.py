@@ -27,7 +27,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tickloom.llm.arrays import bytes_of
 from tickloom.llm.exact_dedup import mark_copies
 from tickloom.llm.files import new_folder, publishing, reading
-from tickloom.llm.frames import stored
+from tickloom.llm.frames import limit_batches, stored
 from tickloom.sources.folders import qualified
 
 ARCHIVE_BYTES = 1 << 30
@@ -85,6 +85,7 @@ def write_archives(
     and number of `records`.
     """
     folder = new_folder(pages.sparkSession, folder)
+    limit_batches(pages.sparkSession)
     pages = pages.select("page_id", "url", "html")
     marked = mark_copies(pages, "largest", id_column="page_id", text_column="html")
     records = _as_records(marked, min_revisit_bytes, captured_at or datetime.now(UTC))
