@@ -5,7 +5,7 @@ import pytest
 from tests import builders
 from tests.builders import tick
 from tests.compare import assert_rows
-from tests.faults import crash_after_writing
+from tests.faults import crash_after_writing, crash_during_swap
 from tests.layers import data_files
 from tickloom.functions.clock import DAY, HOUR
 from tickloom.plans import tables, trade_ids
@@ -35,6 +35,17 @@ def test_the_latest_version_wins_in_any_order_and_after_a_crash(spark, store):
     assert store.read(tables.TRADE_VERSIONS).count() == 3
 
 
+def test_repeats_are_still_known_after_a_stop_while_the_index_is_merged(spark, store, monkeypatch):
+    monkeypatch.setattr("tickloom.sources.ledger.RECENT_BATCHES", 1)
+    ticks = [tick(number * DAY, trade_id=number) for number in range(3)]
+    for batch_id in range(2):
+        dedup.append_unseen(store, ticks_of(spark, [ticks[batch_id]]), batch_id)
+    with crash_during_swap(dedup.INDEX.ranges.merged):
+        dedup.append_unseen(store, ticks_of(spark, ticks), 2)
+    dedup.append_unseen(store, ticks_of(spark, ticks), 2)
+    assert_rows(store.read(dedup.FIRST_DELIVERIES).select("trade_id"), [(0,), (1,), (2,)])
+
+
 @pytest.mark.parametrize("keeps_latest", [True, False], ids=["upsert", "dedup"])
 def test_a_small_batch_reads_few_files_and_rewrites_none(spark, store, keeps_latest):
     index = trade_ids.VERSION_INDEX if keeps_latest else dedup.INDEX

@@ -14,6 +14,7 @@ from tickloom.functions.clock import DAY, HOUR
 from tickloom.plans import amendments, silver, tables
 from tickloom.queries import upkeep
 from tickloom.sources import folders
+from tickloom.sources.store import Store
 
 
 def test_each_run_is_logged_once_even_if_it_was_stopped_or_idle(store, landing, medallion):
@@ -55,6 +56,8 @@ def test_a_stopped_or_repeated_compaction_changes_no_line(store, landing, medall
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="simulated crash"):
         patch.setattr(folders, "reveal", stop_before_the_last_step)
         medallion.compact_bronze()
+    store = Store(store.spark, f"{store.schema}_restarted", store.root)
+    medallion = replace(medallion, store=store)
     medallion.compact_bronze(file_bytes=1000)
     assert_same_rows(store.served(tables.BRONZE_TICKS), lines)
     closed = data_files(store, [tables.BRONZE_TICKS])

@@ -54,11 +54,12 @@ def with_decaying(series: DataFrame, states: Mapping[str, Decay]) -> DataFrame:
     def after_row(opening: Column, state: Decay) -> Column:
         weight = F.pow(state.factor, "step")
         if state.factor < _FAST_DECAY:
-            return weight * state.factor * opening + _from_latest_rows(state)
-        inflows = F.sum(state.inflow / weight).over(so_far(in_day()))
+            inflows = _from_latest_rows(state)
+        else:
+            inflows = weight * F.sum(state.inflow / weight).over(so_far(in_day()))
         # Written as a change, a first step that is in balance leaves the state exactly as it was.
         first_step = opening + (state.inflow - (1 - state.factor) * opening)
-        later_steps = weight * (state.factor * opening + inflows)
+        later_steps = weight * state.factor * opening + inflows
         return F.when(F.col("step") == 0, first_step).otherwise(later_steps)
 
     series = series.repartition(*SYMBOL_DAY)

@@ -106,13 +106,13 @@ def finish_compaction(store: Store) -> None:
     for batch in folders.children(spark, f"{folder}/{_COMPACTED}"):
         segment = store.counters(BRONZE_TICKS)["segment"]
         live = f"{folder}/segment={segment}"
+        merged = {"segment": str(segment), "batch_id": batch.removeprefix("batch_id=")}
         stored = store.partitions(BRONZE_TICKS, segment=segment)
-        merged_away = [part for part in stored if f"batch_id={part['batch_id']}" != batch]
-        store.forget_partitions(BRONZE_TICKS, merged_away)
+        store.forget_partitions(BRONZE_TICKS, [part for part in stored if part != merged])
         if folders.exists(spark, live):
             folders.reveal(spark, live, f"{folder}/_replaced-{uuid.uuid4().hex}")
         folders.reveal(spark, f"{folder}/{_COMPACTED}", live)
-        store.open(BRONZE_TICKS)
+        store.adopt_partition(BRONZE_TICKS, merged)
 
 
 def ingest_paced(store: Store, folder: str, files_per_batch: int) -> None:

@@ -35,7 +35,8 @@ class IdIndex:
     table: Table
 
     @cached_property
-    def _ranges(self) -> Ledger:
+    def ranges(self) -> Ledger:
+        """The lowest and highest id of each symbol in each file."""
         merged = Table(
             f"{self.table.name}_ids",
             self.table.quality,
@@ -55,7 +56,7 @@ class IdIndex:
             "file": F.col("_metadata.file_name"),
         }
         ranges = trades.withColumns(places).groupBy(*_RANGE_KEYS).agg(*_extremes("lo", "hi"))
-        self._ranges.append(store, ranges, batch_id)
+        self.ranges.append(store, ranges, batch_id)
 
     def rows_near(self, store: Store, trades: DataFrame, batch_id: int) -> DataFrame:
         """The rows of earlier batches in those files that may hold a key of `trades`."""
@@ -69,7 +70,7 @@ class IdIndex:
             "AND lo <= wanted_hi AND wanted_lo <= hi"
         )
         buckets = [{"bucket": str(bucket)} for bucket in range(SYMBOL_BUCKETS)]
-        ranges = self._ranges.read(store, buckets, before=batch_id)
+        ranges = self.ranges.read(store, buckets, before=batch_id)
         found = ranges.join(wanted, overlaps, "semi").withColumnRenamed("stored_in", "batch_id")
         partitions, files = found.agg(self.table.partition_set(), F.collect_set("file")).first()
         near = store.read(self.table).where(within(self.table.as_partitions(partitions)))

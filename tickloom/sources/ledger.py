@@ -65,8 +65,8 @@ class Ledger:
         counters = store.counters(self.recent)
         if batch_id < counters["staged"]:
             raise ValueError(f"batch {batch_id} is already merged into {self.merged.name}")
-        is_due = batch_id - counters["staged"] >= RECENT_BATCHES
-        self._merge_before(store, counters, batch_id if is_due else 0)
+        if batch_id - counters["staged"] >= RECENT_BATCHES:
+            self._merge_before(store, counters, batch_id)
         counters["appended"] = max(counters["appended"], batch_id + 1)
         seen = Observation()
         parts = self.merged.completed(parts).observe(seen, self.merged.partition_set())
@@ -78,7 +78,9 @@ class Ledger:
         self, store: Store, partitions: Collection[Partition], before: int | None = None
     ) -> DataFrame:
         """The parts in the given partitions: all of them, or those of the batches `before` one."""
-        first = store.counters(self.recent)["merged"]
+        counters = store.counters(self.recent)
+        self._finish_merge(store, counters)
+        first = counters["merged"]
         is_wanted = F.lit(True) if before is None else F.col("batch_no") < before
         recent = store.read(self.recent).where((F.col("batch_no") >= first) & is_wanted)
         parts = recent.drop("batch_no", "batch_id")
@@ -96,14 +98,19 @@ class Ledger:
         store.replace_partitions(self.merged, parts, partitions)
 
     def _merge_before(self, store: Store, counters: Counters, batch_id: int) -> None:
-        """Finish a merge that was cut short, then merge the batches before `batch_id`, if any."""
-        while (first := counters["merged"]) < max(batch_id, counters["staged"]):
-            if first == counters["staged"]:
-                recent = store.read(self.recent).where(F.col("batch_no") >= first)
-                merged = self.merge(self.read(store, self.merged.partitions_of(recent)))
-                staged = self.merged.completed(merged).withColumn("batch_no", F.lit(batch_id))
-                store.write_batch(self.staged, staged, 0)
-                counters["staged"] = batch_id
+        """Merge all recent batches, which are those before `batch_id`, into the older parts."""
+        self._finish_merge(store, counters)
+        if counters["merged"] < batch_id:
+            recent = store.read(self.recent).where(F.col("batch_no") >= counters["merged"])
+            merged = self.merge(self.read(store, self.merged.partitions_of(recent)))
+            staged = self.merged.completed(merged).withColumn("batch_no", F.lit(batch_id))
+            store.write_batch(self.staged, staged, 0)
+            counters["staged"] = batch_id
+            self._finish_merge(store, counters)
+
+    def _finish_merge(self, store: Store, counters: Counters) -> None:
+        """Put a staged merge in place, unless that is done already."""
+        if counters["merged"] < counters["staged"]:
             staged = store.read(self.staged)
             store.replace_partitions(self.merged, staged, self.merged.partitions_of(staged))
             counters["merged"] = counters["staged"]

@@ -224,6 +224,10 @@ class Store:
             path=self.location(table), checkpointLocation=self.claim(table, job)
         )
 
+    def adopt_partition(self, table: Table, partition: Partition) -> None:
+        """Tell the catalog of a partition whose folder was moved into place."""
+        self.spark.sql(f"ALTER TABLE {self.open(table)} ADD IF NOT EXISTS {_spec(partition)}")
+
     def forget_partitions(self, table: Table, partitions: Collection[Partition]) -> None:
         """Take partitions that no longer have rows out of the catalog."""
         if partitions:
