@@ -9,7 +9,7 @@ from contextlib import AbstractContextManager, contextmanager
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
 from tickloom.session import settings
 from tickloom.sources import folders
@@ -73,15 +73,23 @@ def broadcast_if_small(lookup: DataFrame, limit: int = BROADCAST_BYTES) -> DataF
 
     A larger one is joined by shuffle, where adaptive execution splits the hot keys.
     """
-    size = lookup.agg(F.sum(_bytes_of(F.struct(*lookup.columns), lookup.schema))).first()[0] or 0
+    size = lookup.agg(total_bytes(lookup)).first()[0]
     return F.broadcast(lookup) if size <= limit else lookup.hint("merge")
 
 
+def total_bytes(rows: DataFrame) -> Column:
+    """An aggregate of about how much room the rows take in memory."""
+    sizes = (_bytes_of(F.col(f"`{field.name}`"), field.dataType) for field in rows.schema)
+    return F.zeroifnull(F.sum(sum(sizes, F.lit(8)))).alias("bytes")
+
+
 def _bytes_of(value: Column, kind: DataType) -> Column:
     """About how much room a value takes in one of Spark's rows."""
     slot = F.lit(8).cast("bigint")
     if isinstance(kind, StructType):
         return sum((_bytes_of(value[field.name], field.dataType) for field in kind), slot)
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        return F.coalesce(slot * (1 + F.array_size(value)), slot)
     if isinstance(kind, ArrayType):
         size = F.aggregate(value, slot, lambda sum_, item: sum_ + _bytes_of(item, kind.elementType))
         return F.coalesce(size, slot)

@@ -1,6 +1,6 @@
 """Moving averages over each symbol's candles, and which of them a change makes stale."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,19 +25,30 @@ def moving_averages(candles: DataFrame, spans: Sequence[int] = (FAST_SPAN, SLOW_
     Spans count candles, not clock minutes, and a symbol's first candles average as many closes
     as there are.
     """
+    averages = own_rows(with_averages(candles, spans))
+    return averages.select(
+        "symbol", "minute", "close", *(f"ma_{span}" for span in spans), "volume", "range", "day"
+    )
+
+
+def with_averages(candles: DataFrame, spans: Sequence[int] = (FAST_SPAN, SLOW_SPAN)) -> DataFrame:
+    """`moving_averages` with the unrounded `mean_<span>` too, and with the rows that days borrow.
+
+    The means are also right on the last borrowed row of a day.
+    """
     series = candles.selectExpr("symbol", "day", "minute", "close", "volume", "high - low AS range")
-    rows = with_earlier_rows(series, max(spans) - 1).withColumns(split_cents(F.col("close")))
+    rows = with_earlier_rows(series, max(spans)).withColumns(split_cents(F.col("close")))
 
-    def mean(span: int) -> Column:
+    def rounded(span: int) -> Column:
         return rounded_mean(F.col(f"cents_{span}"), F.col(f"fraction_{span}"), rows_in_span(span))
 
-    means = {f"ma_{span}": mean(span) for span in spans}
-    return (
-        with_trailing_sums(rows, ["cents", "fraction"], spans)
-        .withColumns(means)
-        .transform(own_rows)
-        .select("symbol", "minute", "close", *means, "volume", "range", "day")
-    )
+    sums = with_trailing_sums(rows, ["cents", "fraction", "close"], spans)
+    return sums.withColumns({f"ma_{span}": rounded(span) for span in spans} | plain_means(spans))
+
+
+def plain_means(spans: Collection[int]) -> dict[str, Column]:
+    """`mean_<span>` from the trailing sums of the close."""
+    return {f"mean_{span}": F.col(f"close_{span}") / rows_in_span(span) for span in spans}
 
 
 def affected_days(

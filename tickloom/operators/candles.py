@@ -6,6 +6,8 @@ that keeps its `first` and `last` trade whole, and can therefore be merged with
 """
 
 import math
+from collections.abc import Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -91,6 +93,18 @@ def _hashed_parts(trades: DataFrame, group: list[str]) -> DataFrame:
     as fast on busy symbols. What does not fit into it joins the grouping key, so the order stays
     exact: the id's high bits, the price's scale, and any price of more than seven digits.
     """
+    steps, unpacked, ends = _packed_order()
+    for name, value in steps.items():
+        trades = trades.withColumn(name, value)
+    return trades.groupBy(*group, *unpacked).agg(*ends, *_trade_totals())
+
+
+@cache
+def _packed_order() -> tuple[Mapping[str, Column], Sequence[Column], Sequence[Column]]:
+    """The steps to a trade's `rank`, the keys that do not fit into it, and a part's two ends.
+
+    Every batch needs these, and building them takes hundreds of calls into the JVM.
+    """
     price, scale = F.col("price"), F.col("scale")
     scaled = F.rint(price * scale)
     fits = (scaled < 1 << _PRICE_BITS) & (F.try_divide(scaled, scale) == price) & (price > 0)
@@ -111,16 +125,11 @@ def _hashed_parts(trades: DataFrame, group: list[str]) -> DataFrame:
     ]
     unpacked = [F.shiftright("trade_id", _ID_BITS), scale, F.when(F.isnull("digits"), price)]
     places = F.floor(math.log10(1 << _PRICE_BITS) - F.log10(price))
-    return (
-        trades.withColumn("scale", F.pow(10, places))
-        .withColumn("digits", digits)
-        .withColumn("rank", rank)
-        .groupBy(*group, *unpacked)
-        .agg(*ends, *_trade_totals())
-    )
+    return {"scale": F.pow(10, places), "digits": digits, "rank": rank}, unpacked, ends
 
 
-def _trade_totals() -> list[Column]:
+@cache
+def _trade_totals() -> Sequence[Column]:
     return [
         F.max("price").alias("high"),
         F.min("price").alias("low"),
@@ -131,7 +140,8 @@ def _trade_totals() -> list[Column]:
     ]
 
 
-def _combined_totals() -> list[Column]:
+@cache
+def _combined_totals() -> Sequence[Column]:
     return [
         F.max("high").alias("high"),
         F.min("low").alias("low"),

@@ -6,6 +6,7 @@ per symbol and day, so over at most 1,440 rows plus the few that are borrowed fr
 
 import math
 from collections.abc import Collection
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -99,20 +100,10 @@ def with_trailing_sums(
     Spark adds up a sliding frame anew for every row. Here only short frames are added up, and
     long ones are put together from those, which takes about the square root of the steps.
     """
-    stride, window = math.isqrt(max(spans)), in_day()
-
-    def total(name: str, span: int) -> Column:
-        in_strides = span - span % stride
-        terms = [(f"{name}_stride", back) for back in range(0, in_strides, stride)]
-        terms += [(name, back) for back in range(in_strides, span)]
-        return sum(F.lag(column, back, 0).over(window) for column, back in terms)
-
+    stride = math.isqrt(max(spans))
     strides = {f"{name}_stride": F.sum(name).over(trailing(stride)) for name in names}
-    return (
-        rows.withColumns({"position": position(), **strides})
-        .withColumns({f"{name}_{span}": total(name, span) for name in names for span in spans})
-        .drop(*strides)
-    )
+    totals = {f"{name}_{span}": _total(name, span, stride) for name in names for span in spans}
+    return rows.withColumns({"position": position(), **strides}).withColumns(totals).drop(*strides)
 
 
 def rows_in_span(span: int) -> Column:
@@ -123,3 +114,12 @@ def rows_in_span(span: int) -> Column:
 def own_rows(rows: DataFrame) -> DataFrame:
     """Drop the borrowed rows once the windows have been computed."""
     return rows.where("NOT borrowed").drop("borrowed")
+
+
+@cache
+def _total(name: str, span: int, stride: int) -> Column:
+    """A trailing sum, from those over whole strides and the single rows left over."""
+    in_strides, window = span - span % stride, in_day()
+    terms = [(f"{name}_stride", back) for back in range(0, in_strides, stride)]
+    terms += [(name, back) for back in range(in_strides, span)]
+    return sum(F.lag(column, back, 0).over(window) for column, back in terms)

@@ -7,13 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.execution import materialize
-from tickloom.operators.averages import FAST_SPAN, SLOW_SPAN
+from tickloom.operators.averages import FAST_SPAN, SLOW_SPAN, plain_means
 from tickloom.operators.candles import closes
 from tickloom.operators.ordering import running
 from tickloom.operators.series import (
     own_rows,
     previous,
-    rows_in_span,
     with_earlier_rows,
     with_trailing_sums,
 )
@@ -27,15 +26,20 @@ def crossovers(candles: DataFrame, fast: int = FAST_SPAN, slow: int = SLOW_SPAN)
 
     A symbol gives no signal before it has `slow` candles.
     """
+    return crossings(_with_means(candles, [fast, slow]), fast, slow)
+
+
+def crossings(means: DataFrame, fast: int = FAST_SPAN, slow: int = SLOW_SPAN) -> DataFrame:
+    """`crossovers` from rows that have their means already, as those of `with_averages` do."""
     trend = F.col("trend")
+    averages = (F.col(f"mean_{span}").alias(f"ma_{span}") for span in (fast, slow))
     return (
-        _with_means(candles, [fast, slow])
-        .withColumn("trend", _trend(fast, slow))
+        means.withColumn("trend", _trend(fast, slow))
         .withColumn("turned", (trend != 0) & (trend != previous("trend")))
         .transform(own_rows)
         .where(F.col("turned") & (F.col("position") >= slow))
         .withColumn("signal", F.when(trend > 0, "BUY").otherwise("SELL"))
-        .select("symbol", "minute", "signal", "close", f"ma_{fast}", f"ma_{slow}", "day")
+        .select("symbol", "minute", "signal", "close", *averages, "day")
     )
 
 
@@ -105,10 +109,10 @@ def span_sweep(
 def _with_means(candles: DataFrame, spans: Collection[int]) -> DataFrame:
     """Closes with unrounded means, which are also right on the last borrowed row of a day."""
     rows = with_trailing_sums(with_earlier_rows(closes(candles), max(spans)), ["close"], spans)
-    return rows.withColumns({f"ma_{n}": F.col(f"close_{n}") / rows_in_span(n) for n in spans})
+    return rows.withColumns(plain_means(spans))
 
 
 def _trend(fast: int, slow: int) -> Column:
     """1, -1 or 0 as the fast mean is above, below or level with the slow one."""
-    gap = F.col(f"ma_{fast}") - F.col(f"ma_{slow}")
+    gap = F.col(f"mean_{fast}") - F.col(f"mean_{slow}")
     return F.when(F.abs(gap) > _NOISE * F.col("close"), F.signum(gap)).otherwise(0.0)

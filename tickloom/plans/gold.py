@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.execution import materialize
-from tickloom.operators.averages import SLOW_SPAN, affected_days, moving_averages
+from tickloom.operators.averages import FAST_SPAN, SLOW_SPAN, affected_days, with_averages
 from tickloom.operators.candles import MEASURES, as_candles, candle_parts, merged_parts
-from tickloom.operators.series import SYMBOL_DAY
-from tickloom.operators.signals import crossovers
+from tickloom.operators.series import SYMBOL_DAY, own_rows
+from tickloom.operators.signals import crossings
 from tickloom.operators.summaries import daily_summary
 from tickloom.plans.tables import CANDLE_PARTS, CANDLES, DAILY_SUMMARY, MOVING_AVERAGES, SIGNALS
 from tickloom.session import run_together
@@ -96,12 +96,13 @@ def _refresh_series(store: Store, stale: Collection[Partition], changed: DataFra
             lambda: CANDLES.partitions_of(affected.where("stale")),
         )
         candles = candles.where(within(needed)).join(affected, SYMBOL_DAY, "left_semi")
-    averages = CANDLES.completed(moving_averages(candles)).where(within(stale))
-    signals = CANDLES.completed(crossovers(candles)).where(within(stale))
+    means = ("borrowed", "position", f"mean_{FAST_SPAN}", f"mean_{SLOW_SPAN}")
+    rows = CANDLES.completed(with_averages(candles)).where(within(stale))
+    rows = materialize(rows.select(*MOVING_AVERAGES.column_names, *means))
     run_together(
         store.spark,
-        lambda: store.replace_partitions(MOVING_AVERAGES, averages, stale),
-        lambda: store.replace_partitions(SIGNALS, signals, stale),
+        lambda: store.replace_partitions(MOVING_AVERAGES, own_rows(rows), stale),
+        lambda: store.replace_partitions(SIGNALS, crossings(rows), stale),
     )
 
 
