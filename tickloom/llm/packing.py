@@ -22,7 +22,6 @@ from tickloom.llm.tokens import Encoder
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 POOL_BYTES = 48 << 20
-_SLICE_BYTES = 4 << 20
 _ROW_BYTES = 64
 _SEQUENCE_BITS = 36
 
@@ -125,13 +124,14 @@ def _pack_pools(
     encoder = None
     for pool, docs in groups(batches, "pool"):
         encoder = encoder or Encoder(definition.value)
-        pieces = (_cut(part, encoder, end_id, capacity) for part in slices(docs, _SLICE_BYTES))
+        pieces = (_cut(part, encoder, end_id, capacity) for part in slices(docs))
         next_id = pool << _SEQUENCE_BITS
         for lot in _lots(pieces, capacity, limit):
             bins, offsets = place_by_sum_of_squares(lot["length"].to_numpy(), capacity)
             lot = lot.append_column("sequence_id", [next_id + bins])
             yield from lot.append_column("offset", [offsets]).to_batches()
             next_id += bins.max(initial=-1) + 1
+            pa.default_memory_pool().release_unused()
 
 
 def _lots(pieces: Iterable[pa.RecordBatch], capacity: int, limit: int) -> Iterator[pa.Table]:

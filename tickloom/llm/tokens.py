@@ -6,13 +6,15 @@ from array import array
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from tickloom.llm.arrays import bytes_of
+from tickloom.llm.words import hash_spans
 
 # Frequent words turn up early, so a full cache simply takes no more.
-CACHE_BYTES = 64 << 20
+CACHE_BYTES = 16 << 20
 _BYTES_PER_ENTRY = 140
 
 # A byte-level tokenizer never joins a letter with the punctuation after it, nor any visible
@@ -46,8 +48,10 @@ class Encoder:
         self._tokenizer.encode_special_tokens = True
         self._model = self._tokenizer.model
         self._by_words = self._works_by_words()
-        self._cache: dict[str, bytes] = {}
-        self._cached_bytes = 0
+        # The cache: fragments with their ids, and their rows in the order of their hashes.
+        self._fragments = pa.array([""], pa.large_string())
+        self._ids = pa.array([b""], pa.large_binary())
+        self._hashes, self._rows = np.zeros(1, np.uint64), np.zeros(1, np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts as unsigned 32-bit integers, and the texts' offsets in them."""
@@ -60,8 +64,7 @@ class Encoder:
         fragments = pa.LargeStringArray.from_buffers(
             len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)
         ).dictionary_encode()
-        distinct = fragments.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids, starts = bytes_of(self._ids_of(distinct).take(fragments.indices))
+        ids, starts = bytes_of(self._ids_of(fragments.dictionary).take(fragments.indices))
         return ids.view(np.uint32), starts[np.searchsorted(cuts, offsets)] // 4
 
     def _works_by_words(self) -> bool:
@@ -74,16 +77,23 @@ class Encoder:
             and all(token.special for token in self._tokenizer.get_added_tokens_decoder().values())
         )
 
-    def _ids_of(self, fragments: list[str]) -> pa.Array:
-        known = list(map(self._cache.get, fragments))
-        for place, ids in enumerate(known):
-            if ids is None:
-                fragment = fragments[place]
-                known[place] = ids = self._encode_anew(fragment)
-                if self._cached_bytes < CACHE_BYTES:
-                    self._cache[fragment] = ids
-                    self._cached_bytes += _BYTES_PER_ENTRY + len(fragment) + len(ids)
-        return pa.array(known, pa.large_binary())
+    def _ids_of(self, fragments: pa.Array) -> pa.Array:
+        """The ids of distinct fragments, from the cache where it has them."""
+        data, offsets = bytes_of(fragments)
+        hashes = hash_spans(data.tobytes(), offsets[:-1], np.diff(offsets))
+        places = np.searchsorted(self._hashes, hashes)
+        rows = self._rows.take(places, mode="clip")
+        new = pc.indices_nonzero(pc.not_equal(self._fragments.take(rows), fragments)).to_numpy()
+        new = new[np.argsort(hashes[new])]
+        rows[new] = len(self._ids) + np.arange(len(new))
+        encoded = map(self._encode_anew, fragments.take(new).to_numpy(zero_copy_only=False))
+        ids = pa.concat_arrays([self._ids, pa.array(encoded, pa.large_binary())])
+        if self._ids.nbytes + self._fragments.nbytes < CACHE_BYTES:
+            self._ids = ids
+            self._fragments = pa.concat_arrays([self._fragments, fragments.take(new)])
+            self._hashes = np.insert(self._hashes, places[new], hashes[new])
+            self._rows = np.insert(self._rows, places[new], rows[new])
+        return ids.take(rows)
 
     def _encode_anew(self, fragment: str) -> bytes:
         """A plain word needs no splitting, and goes four times as fast straight to the model."""
