@@ -72,10 +72,11 @@ def _shared_seats(items: DataFrame, block_items: int) -> DataFrame:
         salts_used(),
     )
     roster = F.expr("if(blocks = 1, roster, bucket)").alias("roster")
-    distinct = buckets.groupBy("first_node", roster, "blocks", "salts").agg(
+    distinct = stored(buckets).groupBy("first_node", roster, "blocks", "salts").agg(
         F.min("bucket").alias("bucket")
     )
-    return seats.join(per_salt(distinct.select("bucket", "blocks", "salts")), ["bucket", "salt"])
+    chosen = lookup(per_salt(distinct.select("bucket", "blocks", "salts")))
+    return seats.join(chosen, ["bucket", "salt"])
 
 
 def _blocks_for(weight: Column) -> Column:
@@ -104,8 +105,7 @@ def _outsider_tiles(seats: DataFrame, roots: DataFrame) -> DataFrame:
     """Tiles in which each member outside its bucket's largest group meets every other member."""
     seats = seats.join(sized(roots), "node", "left").withColumn("root", F.coalesce("root", "node"))
     buckets = (
-        seats.groupBy("bucket", "root")
-        .agg(F.sum("weight").alias("weight"), salts_used())
+        stored(seats.groupBy("bucket", "root").agg(F.sum("weight").alias("weight"), salts_used()))
         .groupBy("bucket")
         .agg(
             F.max(F.struct("weight", "root"))["root"].alias("largest"),
@@ -123,7 +123,7 @@ def _outsider_tiles(seats: DataFrame, roots: DataFrame) -> DataFrame:
     partners = F.col("outside") + F.when(is_outsider, F.col("inside")).otherwise(0)
     tile = F.xxhash64("bucket", F.least("block", "partner"), F.greatest("block", "partner"))
     return (
-        seats.join(per_salt(buckets), ["bucket", "salt"])
+        seats.join(lookup(per_salt(buckets)), ["bucket", "salt"])
         .withColumn("block", block)
         .withColumn("partner", F.explode(F.sequence(F.lit(0).cast("bigint"), partners - 1)))
         .where("partner != block")
@@ -132,7 +132,7 @@ def _outsider_tiles(seats: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _links(tiles: DataFrame, contents: DataFrame, compare: Comparison) -> DataFrame:
-    filled = tiles.join(contents, "node").repartition("tile").sortWithinPartitions("tile")
+    filled = contents.join(lookup(tiles), "node").repartition("tile").sortWithinPartitions("tile")
     return filled.mapInArrow(partial(_link_tiles, compare=compare), "node bigint, root bigint")
 
 

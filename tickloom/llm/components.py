@@ -5,8 +5,6 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.frames import per_salt, salt_of, salts_used, sized, stored
 
-LINKS_PER_TASK = 1 << 21
-
 
 def smallest_linked(links: DataFrame) -> DataFrame:
     """From links (`node`, `root`), every node that can reach a smaller one, with the smallest.
@@ -17,11 +15,8 @@ def smallest_linked(links: DataFrame) -> DataFrame:
     are salted, so one group may hold most of the links.
     """
     links = stored(_downward(links))
-    cores = links.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, links.count() // LINKS_PER_TASK)
-    links = links.coalesce(tasks)
-    while not (moves := stored(_moves(links).coalesce(tasks))).isEmpty():
-        links = stored(_downward(_moved(links, sized(moves))).distinct().coalesce(tasks))
+    while not (moves := stored(_moves(links))).isEmpty():
+        links = stored(_downward(_moved(links, sized(moves))).distinct())
     return links.drop("salt")
 
 

@@ -106,7 +106,7 @@ def mark_contaminated(
 def _overlaps(docs: DataFrame, benchmark: DataFrame, settings: SeedSettings) -> DataFrame:
     limit_batches(docs.sparkSession)
     texts = docs.select(row_key().alias("doc"), text_of())
-    items = benchmark.select(row_key("item_id").alias("item"), text_of()).distinct()
+    items = stored(benchmark.select(row_key("item_id").alias("item"), text_of()).distinct())
     seeds = stored(
         items.mapInArrow(
             partial(_seeds, masks=settings.masks, screen=None),

@@ -1,15 +1,16 @@
 """DataFrame building blocks that the corpus operators share."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.execution import broadcast_if_small, materialize, releasing_shuffles
+from tickloom.execution import broadcast_if_small, materialize, releasing_shuffles, total_bytes
 
 BATCH_BYTES = 2 << 20
 LOOKUP_BYTES = 16 << 20
 SALTS = 64
 ROW_KEY_TYPE = "struct<id: bigint, text_hash: bigint>"
 
+_TASK_BYTES = 16 << 20
 _BATCH_SIZE_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -50,9 +51,12 @@ def unpacked(rows: DataFrame, **columns: Column) -> DataFrame:
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """Checkpoint `rows` in the shared folder and free the shuffle files that led to them."""
-    with releasing_shuffles(rows.sparkSession):
-        return materialize(rows)
+    """Checkpoint `rows` in the shared folder and free the shuffle files that led to them.
+
+    Most intermediate results are far smaller than the corpus, so they are read by only as many
+    tasks as their measured size calls for.
+    """
+    return _measured(rows)[0]
 
 
 def lookup(rows: DataFrame) -> DataFrame:
@@ -60,7 +64,8 @@ def lookup(rows: DataFrame) -> DataFrame:
 
     The texts on the other side then stay where they are; otherwise both sides are shuffled.
     """
-    return sized(stored(rows))
+    rows, size = _measured(rows)
+    return F.broadcast(rows) if size <= LOOKUP_BYTES else rows.hint("merge")
 
 
 def sized(rows: DataFrame) -> DataFrame:
@@ -90,10 +95,19 @@ def per_salt(groups: DataFrame) -> DataFrame:
 def with_totals(rows: DataFrame, *keys: str, **totals: Column) -> DataFrame:
     """Add their group's aggregates to salted `rows`, without gathering a group in one task."""
     aggregates = (value.alias(name) for name, value in totals.items())
-    return rows.join(per_salt(rows.groupBy(*keys).agg(salts_used(), *aggregates)), [*keys, "salt"])
+    groups = rows.groupBy(*keys).agg(salts_used(), *aggregates)
+    return rows.join(lookup(per_salt(groups)), [*keys, "salt"])
 
 
 def join_hot_keys(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
     """An inner join in which many of the salted `rows` may share one `key`."""
     wanted = rows.groupBy(key).agg(salts_used()).join(other, key)
-    return rows.join(per_salt(wanted), [key, "salt"])
+    return rows.join(lookup(per_salt(wanted)), [key, "salt"])
+
+
+def _measured(rows: DataFrame) -> tuple[DataFrame, int]:
+    spark, seen = rows.sparkSession, Observation()
+    with releasing_shuffles(spark):
+        rows = materialize(rows.observe(seen, total_bytes(rows)))
+    size = seen.get.get("bytes", 0)
+    return rows.coalesce(spark.sparkContext.defaultParallelism + size // _TASK_BYTES), size

@@ -158,7 +158,7 @@ def _members(copies: DataFrame, roots: DataFrame) -> DataFrame:
     """Every line (`node`) in a group of several, with the group's `root`."""
     forms = copies.groupBy("original").agg(salts_used())
     forms = forms.join(roots.toDF("original", "root"), "original", "left")
-    of_copies = copies.join(per_salt(forms), ["original", "salt"]).select(
+    of_copies = copies.join(lookup(per_salt(forms)), ["original", "salt"]).select(
         "node", F.coalesce("root", "original").alias("root")
     )
     of_similar = roots.select(F.explode(F.array("node", "root")).alias("node"), "root")

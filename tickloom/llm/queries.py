@@ -52,7 +52,7 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's learned quality score and verdict, with a fifth held out to judge them."""
+    """Every document's learned quality score and verdict, with a fifth held out to test them."""
     docs = DOCUMENTS.read(spark, data_dir)
     model = quality.fit_quality_model(docs, training_labels(spark, data_dir))
     return quality.score_quality(docs, model, QUALITY_PASS_MARK).select(
