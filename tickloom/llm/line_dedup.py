@@ -150,7 +150,8 @@ def _equal_lines(lines: DataFrame) -> DataFrame:
     forms = keyed.groupBy("content", "words").agg(
         F.min("node").alias("original"), F.count("*").alias("lines"), salts_used()
     )
-    repeated = lookup(per_salt(forms.where("lines > 1").drop("lines")))
+    # Repeats are a fair share of all lines, so this side grows with the corpus and is shuffled.
+    repeated = stored(per_salt(forms.where("lines > 1").drop("lines")))
     return keyed.join(repeated, ["content", "words", "salt"]).select("node", "salt", "original")
 
 
@@ -162,7 +163,7 @@ def _members(copies: DataFrame, roots: DataFrame) -> DataFrame:
         "node", F.coalesce("root", "original").alias("root")
     )
     of_similar = roots.select(F.explode(F.array("node", "root")).alias("node"), "root")
-    return lookup(of_copies.union(of_similar).distinct())
+    return stored(of_copies.union(of_similar).distinct())
 
 
 def _fetch_lines(nodes: DataFrame, lines: DataFrame, texts: DataFrame) -> DataFrame:
