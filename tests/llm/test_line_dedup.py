@@ -20,7 +20,7 @@ from tests.llm.samples import (
 )
 from tickloom.llm import frames, line_dedup
 from tickloom.llm.edit_distance import edit_distance, is_similar
-from tickloom.llm.line_dedup import LineSettings
+from tickloom.llm.line_dedup import CHANCE_BITS, LineSettings
 from tickloom.llm.words import normal_words
 
 
@@ -46,20 +46,35 @@ def test_edit_distance_is_that_of_the_full_table(first, second, tenths):
     assert is_similar(first, second, tenths / 10) == is_close
 
 
-@pytest.mark.parametrize("size", [1, 4, 255, 256, 1001])
-def test_a_fingerprint_is_the_majority_of_its_distinct_words(size):
+@pytest.mark.parametrize("size", [1, 4, 9, 14, 255, 256, 1001])
+def test_a_block_is_the_majority_of_its_distinct_words(size):
     distinct = [f"w{number}" for number in range(size)]
-    *own, empty, whole = np.unpackbits(
-        fingerprints([*distinct, "", " ".join(distinct + distinct[:1] * 9)]).view(np.uint8), axis=1
-    )
-    assert (whole == (2 * np.sum(own, axis=0) > size)).all() and not empty.any()
+    lines = [*distinct, "", " ".join(distinct + distinct[:1] * 9)]
+    *alone, empty, whole = np.unpackbits(fingerprints(lines)[:, :, None].view(np.uint8), axis=2)
+    features, _ = line_dedup.word_features(normal_words(pa.array(distinct)))
+    choices = line_dedup.chosen_blocks(features)[:, None].view(bool)
+    assert (choices.sum(axis=1) == 3).all() and not empty.any()
+    for block, chosen in enumerate(choices.T):
+        voters = next((side for side in (chosen, ~chosen) if side.sum() >= 6), chosen | ~chosen)
+        votes = np.array(alone)[voters, block]
+        assert (whole[block] == (2 * votes.sum(axis=0) > len(votes))).all()
+
 
+def test_lines_without_words_have_empty_fingerprints():
+    assert fingerprints(["", "---"]).tolist() == [[0] * line_dedup.BLOCKS] * 2
 
-def test_most_lines_with_one_changed_word_share_a_block():
-    lines = [prose(60, number, per_line=60) for number in range(300)]
+
+@pytest.mark.parametrize(
+    ("size", "places", "recall"),
+    [(20, [7], 0.9), (40, [7], 0.98), (60, [7], 0.99), (60, [7, 30], 0.85)],
+)
+def test_lines_with_few_changed_words_become_candidates(size, places, recall):
+    lines = [prose(size, number, per_line=size) for number in range(600)]
     originals = fingerprints(lines)
-    changed = fingerprints([substituted(line, [7]) for line in lines])
-    assert (originals == changed).any(axis=1).mean() > 0.65
+    changed = fingerprints([substituted(line, places, n) for n, line in enumerate(lines)])
+    distances = np.bitwise_count((originals ^ changed).view(np.uint32)).sum(axis=1)
+    found = (originals == changed).any(axis=1) & (distances <= CHANCE_BITS)
+    assert found.mean() > recall
     assert not (originals == np.roll(changed, 1, axis=0)).any()
 
 
@@ -76,7 +91,7 @@ def test_the_first_line_of_each_connected_group_stays(spark, block_items, monkey
         (a, b)
         for a, b in itertools.combinations(range(len(lines)), 2)
         if (blocks[a] == blocks[b]).any()
-        and np.bitwise_count((blocks[a] ^ blocks[b]).view(np.uint32)).sum() <= 40
+        and np.bitwise_count((blocks[a] ^ blocks[b]).view(np.uint32)).sum() <= CHANCE_BITS
         and 5 * edit_distance(forms[a], forms[b]) <= max(len(forms[a]), len(forms[b]))
     ]
     roots = smallest_reachable(range(len(lines)), links)

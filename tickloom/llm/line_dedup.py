@@ -2,13 +2,15 @@
 
 Lines are normalised to lower-case words, and each gets a 256-bit SimHash of its distinct words.
 The fingerprint is cut into eight blocks, so by the pigeonhole principle two lines that differ in
-fewer than eight bits always share a block, and lines somewhat further apart often do. Lines that
-share a block are linked if their edit similarity confirms it. Equal normal forms are always found;
-the chance of finding an altered line falls with the share of its words that changed.
+fewer than eight bits always share a block. The projection is sparse: a word votes in three blocks
+only, so replacing it disturbs at most six and leaves the others whole. Lines that share a block
+are linked if their edit similarity confirms it. Equal normal forms are always found; the chance of
+finding an altered line falls with the share of its words that changed.
 """
 
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +25,7 @@ from tickloom.llm.arrays import (
     distinct_per_run,
     mix,
     offsets_of,
+    owners,
     ranges,
     run_sums,
 )
@@ -49,10 +52,15 @@ from tickloom.llm.words import Words, normal_words
 BLOCKS = 8
 _BLOCK_BITS = 32
 # Lines that share a block but differ in more bits than this share it by chance.
-_CHANCE_BITS = 40
+CHANCE_BITS = 64
 _NUMBER_SHARE = 0.2
 _VOTES_PER_BYTE = 255
-_LOWEST_BIT_OF_EACH_BYTE = np.uint64(0x0101010101010101)
+# With fewer voters, unrelated lines would share a block through their most common words.
+_LEAST_VOTERS = 6
+# Every choice of three blocks, as a number with a byte of 0 or 1 for each block.
+_BLOCK_CHOICES = np.array(
+    [np.isin(range(BLOCKS), chosen) for chosen in combinations(range(BLOCKS), 3)]
+).view(np.uint64)[:, 0]
 
 
 class LineSettings(NamedTuple):
@@ -95,28 +103,60 @@ def drop_repeated_lines(docs: DataFrame, settings: LineSettings = LineSettings()
 
 
 def sim_hashes(words: Words) -> np.ndarray:
-    """Per text, 32-bit blocks in which each bit is the majority vote of its distinct words.
+    """Per text, 32-bit blocks in which each bit is the majority vote of the block's distinct words.
 
-    Where numbers are a small part of a text, they all vote alike, so that lines which differ only
-    in a date or a counter get the same fingerprint.
+    A block that fewer than six words of a text choose is voted on by the other words instead, or by
+    all if those are too few as well. Where numbers are a small part of a text, they all vote alike,
+    so that lines which differ only in a date or a counter get the same fingerprint.
     """
+    features, offsets = word_features(words)
+    sizes, chosen = np.diff(offsets), chosen_blocks(features)
+    own = _tallies([chosen], offsets)[:, 0]
+    others = sizes[:, None] - own
+    others_vote = own < _LEAST_VOTERS
+    own_vote = ~others_vote | (others < _LEAST_VOTERS)
+    voting = chosen & own_vote.view(np.uint64).repeat(sizes)
+    voting |= ~chosen & others_vote.view(np.uint64).repeat(sizes)
+    half = ((own * own_vote + others * others_vote) // 2).astype(np.int32)
+    is_set = _tallies(_ballots(features, voting), offsets) > half[:, None]
+    return np.packbits(is_set.transpose(0, 2, 1)).view(np.int32).reshape(-1, BLOCKS)
+
+
+def word_features(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's distinct word hashes, with its few numbers as one word, and their offsets."""
     is_number = np.frombuffer(words.folded, np.uint8)[words.starts] - np.uint8(ord("0")) < 10
     in_numbers = run_sums(words.lengths * is_number, words.offsets)
     has_few = in_numbers <= _NUMBER_SHARE * run_sums(words.lengths + 1, words.offsets)
     hashes = words.hashes * ~(is_number & has_few.repeat(np.diff(words.offsets)))
     features, _, offsets = distinct_per_run(hashes, words.offsets)
-    voters = np.diff(offsets)
-    # Eight bits are counted in one addition, a byte each, so long lines vote in several turns.
-    turns = -(-voters // _VOTES_PER_BYTE)
-    turn_starts = offsets[:-1].repeat(turns) + _VOTES_PER_BYTE * ranges(0, turns)
-    counters = np.zeros((len(turn_starts), BLOCKS * _BLOCK_BITS // 8), np.uint64)
-    for first in range(0, counters.shape[1], 8):
+    return features, offsets
+
+
+def chosen_blocks(features: np.ndarray) -> np.ndarray:
+    """The three blocks that each word chooses, as a number with a byte of 1 for each of them."""
+    return _BLOCK_CHOICES[(mix(features) >> 32).view(np.int64) * len(_BLOCK_CHOICES) >> 32]
+
+
+def _ballots(features: np.ndarray, voting: np.ndarray) -> Iterator[np.ndarray]:
+    """For each bit of a block, every word's vote on it in all blocks, a byte each."""
+    for _ in range(_BLOCK_BITS // 8):
         features = mix(features + GOLDEN)
         for shift in range(8):
-            bits = features >> shift & _LOWEST_BIT_OF_EACH_BYTE
-            counters[:, first + shift] = np.add.reduceat(bits, turn_starts)
-    votes = run_sums(counters.view(np.uint8), offsets_of(turns), np.int32)
-    return np.packbits(votes > (voters // 2).astype(np.int32)[:, None], axis=1).view(np.int32)
+            yield features >> shift & voting
+
+
+def _tallies(ballots: Iterable[np.ndarray], offsets: np.ndarray) -> np.ndarray:
+    """The sums of the words' bytes, by text, ballot and block."""
+    # Eight bytes are summed in one addition, so long lines are counted in several turns.
+    turns = -(-np.diff(offsets) // _VOTES_PER_BYTE)
+    texts, turn = owners(offsets_of(turns)), ranges(0, turns)
+    starts = offsets[texts] + _VOTES_PER_BYTE * turn
+    sums = np.stack([np.add.reduceat(ballot, starts) for ballot in ballots], axis=1)
+    counts = sums[:, :, None].view(np.uint8)
+    tallies = np.zeros((len(turns), *counts.shape[1:]), np.int32)
+    tallies[turns > 0] = counts[turn == 0]
+    np.add.at(tallies, texts[turn > 0], counts[turn > 0])
+    return tallies
 
 
 def _repeats(docs: DataFrame, settings: LineSettings) -> DataFrame:
@@ -227,4 +267,4 @@ def _compare(
     def confirms(first: int, second: int) -> bool:
         return is_similar(lines[first], lines[second], settings.similarity)
 
-    return differing.sum(axis=0, dtype=np.int16) <= _CHANCE_BITS, confirms
+    return differing.sum(axis=0, dtype=np.int16) <= CHANCE_BITS, confirms
