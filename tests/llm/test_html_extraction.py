@@ -48,6 +48,46 @@ def test_marked_furniture_goes_however_much_it_reads_like_prose():
     assert main_text(html) == "Short\n\nJust this."
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<form id=page><div>{}</div></form>",
+        "<div class=content-sidebar-wrap><article>{}</article></div>",
+        "<main><article class='post tag-social category-ads'>{}</article></main>",
+    ],
+)
+def test_a_box_around_the_whole_article_is_no_furniture_whatever_its_name(layout):
+    inner = f"""<h1>Title</h1><p>{FIRST}<div class=ad>{OTHER}</div><p>{SECOND}
+        <div id=comments><article><h1>Reply</h1><p>{OTHER * 5}</article></div>"""
+    html = f"<a href=#top>Skip</a>{layout.format(inner)}<div class=sidebar><p>{OTHER}</div>"
+    assert main_text(html).split("\n\n") == ["Title", FIRST, SECOND]
+
+
+@pytest.mark.parametrize(
+    "own, text",
+    [
+        (f"<div><p>{FIRST}<p>{SECOND}</div>", f"{FIRST}\n\n{SECOND}"),
+        ("<article><p>Brief.</article>", "Brief."),
+        ("<div><h1>Title</h1><p>Brief.</div>", "Title\n\nBrief."),
+        ("<article></article>", ""),
+    ],
+    ids=range(4),
+)
+def test_a_titled_teaser_in_a_sidebar_does_not_replace_the_page(own, text):
+    teaser = f"<div class=sidebar><article><h1>Teaser</h1><p>{OTHER}</article></div>"
+    assert main_text(teaser + own) == text
+
+
+def test_a_titled_form_is_no_article():
+    assert main_text("<form><h1>Sign in</h1><p>Enter your name.</p><input></form>") == ""
+
+
+def test_highlighted_code_keeps_its_comments():
+    code = "<pre><code>x = 1 <span class=comment># one</span></code><button>Copy</button></pre>"
+    html = f"<article><p>{FIRST} <span class=comments>3 comments</span>{code}</article>"
+    assert main_text(html).split("\n\n") == [FIRST, "x = 1 # one"]
+
+
 def test_sections_quotes_tables_and_captions_of_an_article_stay():
     html = f"""<div class=post><h1>Title</h1><section><p>{FIRST}<blockquote><p>Quote</blockquote>
         </section><table><tr><td>a<td>b<tr><td>c</table><figure><figcaption>Figure</figure></div>"""

@@ -49,14 +49,15 @@ _LAYOUT_WORDS = frozenset("and has is no with without".split())
 class TagPath(NamedTuple):
     """The way from the root to a block element: the `parent` path's number, then tag and class.
 
-    `region` is the innermost of "page", "main" and "article" that the element lies in.
+    `region` is the innermost of "page", "main" and "article" that the element lies in, and
+    `furniture_depth` counts the elements on the way that say that they are no content.
     """
 
     parent: int
     tag: str
     classes: str
     region: str
-    is_furniture: bool
+    furniture_depth: int
 
 
 class Block(NamedTuple):
@@ -105,7 +106,7 @@ class _Reader:
     """The open elements at one point of a page. Every step takes constant time on average."""
 
     def __init__(self) -> None:
-        self.paths = [TagPath(0, "", "", "page", False)]
+        self.paths = [TagPath(0, "", "", "page", 0)]
         self.elements: Counter[int] = Counter()
         self.blocks: list[Block] = []
         self._path_numbers: dict[TagPath, int] = {}
@@ -147,7 +148,9 @@ class _Reader:
             path, block_depth = self._path(outer.path, tag, attributes), depth
         else:
             path, block_depth = outer.path, outer.block_depth
-            is_muted = is_muted or _is_furniture(tag, attributes, in_article=True)
+            # In a listing, classes such as "comment" name parts of the code.
+            names = {} if self._depths["pre"] or self._depths["code"] else attributes
+            is_muted = is_muted or _is_furniture(tag, names, in_article=True)
         self._depths[tag].append(depth)
         self._stack.append(_Element(tag, path, block_depth, is_link, is_muted))
 
@@ -174,9 +177,9 @@ class _Reader:
         is_main = tag == "main" or attributes.get("role") == "main"
         region = "article" if tag == "article" else "main" if is_main else outer.region
         # Whole pages get wrapped in forms and layout boxes, so their main part starts afresh.
-        inherits = outer.is_furniture and not is_main
-        is_furniture = inherits or _is_furniture(tag, attributes, outer.region != "page")
-        path = TagPath(parent, tag, attributes.get("class", ""), region, is_furniture)
+        inherited = 0 if is_main else outer.furniture_depth
+        furniture_depth = inherited + _is_furniture(tag, attributes, outer.region != "page")
+        path = TagPath(parent, tag, attributes.get("class", ""), region, furniture_depth)
         if path not in self._path_numbers:
             self._path_numbers[path] = len(self.paths)
             self.paths.append(path)

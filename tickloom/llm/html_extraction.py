@@ -23,7 +23,9 @@ _INNER_TAGS = HEADINGS | frozenset(
 )
 _PAGE_TAGS = ("", "html", "body")
 _POST_TAGS = ("article", "div", "li", "section")
+_WRAPPER_TAGS = ("article", "div", "form", "section")
 _BYLINE_LENGTH = 60
+_WRAPPED_LENGTH = 200
 _REGION_WEIGHTS = {"article": 1.0, "main": 0.45, "page": 0.2}
 _UNTITLED_WEIGHT = 0.3
 _MAX_LINK_SHARE = 0.7
@@ -52,7 +54,7 @@ def main_text(html: str, threshold: float = 0.5) -> str:
     """The blocks on one page's content paths, and the headings that lead up to them."""
     page = read_page(html)
     paths = page.paths
-    blocks = _without_posts(page, [b for b in page.blocks if not paths[b.path].is_furniture])
+    blocks = _without_posts(page, _without_furniture(page))
     values = _smoothed(paths, _fused(paths, blocks))
     least = threshold * max(values.values(), default=0)
     texts, leads_to_content = [], False
@@ -72,6 +74,33 @@ def _by_path(blocks: Sequence[Block]) -> dict[int, list[Block]]:
     return grouped
 
 
+def _without_furniture(page: Page) -> Sequence[Block]:
+    """The blocks outside the elements that are marked as no content.
+
+    Some pages wrap their article in a form, or in a box with a name such as "content-sidebar-wrap".
+    If a page has neither an article nor a title outside its marked elements, the first such box
+    with a title and more text than lies outside is kept too, without the furniture inside it.
+    """
+    paths = page.paths
+    unmarked = [block for block in page.blocks if not paths[block.path].furniture_depth]
+    if any(path.tag in ("article", "h1") and not path.furniture_depth for path in paths):
+        return unmarked
+    boxes = [0] * len(paths)
+    for number, path in enumerate(paths):
+        if path.furniture_depth:
+            is_marked = path.furniture_depth != paths[path.parent].furniture_depth
+            boxes[number] = number if is_marked else boxes[path.parent]
+    lengths = Counter()
+    for block in page.blocks:
+        lengths[boxes[block.path]] += len(block.text) - block.linked_length
+    for path, box in zip(paths, boxes):
+        is_title = path.tag == "h1" and (path.region == "article" or paths[box].tag == "form")
+        is_long = lengths[box] > max(lengths[0], _WRAPPED_LENGTH)
+        if is_title and is_long and paths[box].tag in _WRAPPER_TAGS:
+            return [block for block in page.blocks if boxes[block.path] in (0, box)]
+    return unmarked
+
+
 def _without_posts(page: Page, blocks: Sequence[Block]) -> Sequence[Block]:
     """Drop unmarked reader comments: repeated boxes that each open with a short byline.
 
