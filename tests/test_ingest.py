@@ -43,6 +43,15 @@ def test_lines_and_names_survive_ingest_also_from_split_files(spark, data_dir, m
     assert_rows(ingest.bronze_ticks_ingest(spark, data_dir), [(f, line) for f, _, line in STORED])
 
 
+def test_restored_files_are_exact_where_they_span_arrow_batches(spark, tmp_path):
+    files = {f"{size}.json": [f"é{size}" * (n % 3) for n in range(size)] for size in range(1, 12)}
+    lines = builders.frame(spark, "landing_lines", builders.archive_rows(files)[::-1])
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 4}):
+        archive.restore_files(lines, str(tmp_path))
+    restored = {path.name: path.read_text("utf-8") for path in tmp_path.iterdir()}
+    assert restored == {name: "\n".join(texts) + "\n" for name, texts in files.items()}
+
+
 def test_each_file_is_taken_once_however_old_it_is(store, tmp_path):
     folder = tmp_path / "missing"
     bronze.ingest(store, str(folder))

@@ -76,6 +76,20 @@ def test_lost_tasks_double_neither_candles_nor_late_trades(spark, store):
     assert_rows(store.served(final.FINAL_CANDLES), brute_force.candles(ticks[::2]))
 
 
+def test_a_batch_is_read_once_for_its_late_trades_and_once_for_all_its_candles(spark, store):
+    ticks = [tick(n * MINUTE) for n in range(10)]
+    batch, read = builders.frame(spark, "replay_ticks", ticks), spark.sparkContext.accumulator(0)
+
+    def counted(parts):
+        for part in parts:
+            read.add(len(part))
+            yield part
+
+    final.publish_candles(store, batch.mapInArrow(counted, batch.schema), batch_id=0)
+    assert read.value == 2 * len(ticks)
+    assert_rows(store.served(final.FINAL_CANDLES), brute_force.candles(ticks[:7]))
+
+
 def test_alerts_carry_the_averages_across_batches(spark, store, deliver):
     ticks = [tick(n * HOUR, 100.0 + abs(n % 20 - 10)) for n in range(70)]
     deliver(final.crossover_alerts, *ticks[:1])
