@@ -63,6 +63,15 @@ def test_only_ascii_letters_are_lowered(spark):
     assert_rows(scan_licenses(docs, {"work": "w"}).select("doc_id", "n_phrases"), [(1, 1), (2, 0)])
 
 
+def test_only_ascii_characters_other_than_letters_and_digits_separate_words(spark):
+    codes = [*range(0x180), 0x2028, 0x3000, 0x1F600]
+    docs = documents(spark, [(code, f"a{chr(code)}b") for code in codes])
+    assert_rows(
+        scan_licenses(docs).select("doc_id", "n_words"),
+        [(code, 1 if code > 127 or chr(code).isalnum() else 2) for code in codes],
+    )
+
+
 def test_the_scan_runs_no_python_and_takes_an_empty_table(spark):
     docs = spark.range(9).selectExpr("id AS doc_id", "concat(id, ' All rights reserved') AS text")
     plan = plan_of(scan_licenses(docs))

@@ -62,8 +62,9 @@ TEMPLATES = (
     ("unlicense", "This is free and unencumbered software released into the public domain"),
 )
 
-# Words are separated by every ASCII character but letters and digits.
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# Words are separated by every ASCII character but letters and digits. Java looks single characters
+# up in a table, but tests ranges through a chain of calls, which can be many times slower.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 _WORD = f"[^{_SEPARATORS}]+"
 # A block ends with a line that ends a sentence, or at a blank line. Wrapped notices stay whole.
 _BLOCK_END = r"\n(?:(?<=[.!?]\n)|(?<=[.!?]\r\n)|[ \t\r]*\n)"
