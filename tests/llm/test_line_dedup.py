@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 
 from tests.compare import assert_rows
 from tests.llm.samples import (
+    VOCABULARY,
     documents,
     plain_words,
     prose,
@@ -37,6 +38,10 @@ def fingerprints(lines):
     return line_dedup.sim_hashes(normal_words(pa.array(lines)))
 
 
+def gapped(lines):
+    return line_dedup.gapped_hashes(normal_words(pa.array(lines)))
+
+
 @settings(max_examples=500)
 @given(st.text("aé  ", max_size=25), st.text("aé  ", max_size=25), st.integers(0, 10))
 def test_edit_distance_is_that_of_the_full_table(first, second, tenths):
@@ -103,6 +108,41 @@ def test_the_first_line_of_each_connected_group_stays(spark, block_items, monkey
     )
 
 
+@pytest.mark.parametrize("size", range(2, line_dedup.SHORT_LINE_WORDS + 1))
+def test_a_small_word_replaced_anywhere_in_a_short_line_leaves_a_block_whole(size):
+    parts = [f"lengthy{number}" for number in range(size)]
+    first, second = (
+        gapped([" ".join([*parts[:place], word, *parts[place + 1 :]]) for place in range(size)])
+        for word in ("a", "bc")
+    )
+    assert ((first == second) & (first != 0)).any(axis=1).all()
+
+
+def test_gapped_blocks_skip_long_lines_and_long_values_in_a_template():
+    assert not gapped(["", "word", prose(40, 0)]).any()
+    blocks = gapped([f"your order is {'x' * 9}{number}" for number in range(50)])
+    assert not (blocks == blocks[0]).all(axis=0)[blocks[0] != 0].any()
+
+
+def test_short_lines_with_one_other_word_are_grouped_as_by_comparing_all_pairs(spark):
+    rng, lines = random.Random(4), []
+    for size in [*range(2, 16)] * 2:
+        parts, place = rng.sample(VOCABULARY[300:], size), rng.randrange(size)
+        lines += [" ".join([*parts[:place], word, *parts[place + 1 :]]) for word in "abc"]
+    rng.shuffle(lines)
+    links = [
+        (a, b)
+        for a, b in itertools.combinations(range(len(lines)), 2)
+        if 5 * edit_distance(lines[a], lines[b]) <= max(len(lines[a]), len(lines[b]))
+    ]
+    roots = smallest_reachable(range(len(lines)), links)
+    assert len(set(roots.values())) == len(lines) // 3
+    assert_rows(
+        line_dedup.repeated_lines(documents(spark, enumerate(lines))),
+        [(line, 0, root, 0) for line, root in roots.items() if line != root],
+    )
+
+
 def test_texts_are_rewritten_and_odd_rows_survive(spark):
     many = [f"line{number}" for number in range(30_000)]
     dated = "Last changed on 5 May 2019"

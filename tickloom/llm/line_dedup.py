@@ -3,9 +3,13 @@
 Lines are normalised to lower-case words, and each gets a 256-bit SimHash of its distinct words.
 The fingerprint is cut into eight blocks, so by the pigeonhole principle two lines that differ in
 fewer than eight bits always share a block. The projection is sparse: a word votes in three blocks
-only, so replacing it disturbs at most six and leaves the others whole. Lines that share a block
-are linked if their edit similarity confirms it. Equal normal forms are always found; the chance of
-finding an altered line falls with the share of its words that changed.
+only, so replacing it disturbs at most six and leaves the others whole.
+
+A short line has too few words for that, so it gets eight more blocks, each voted on by all but one
+eighth of the line. Whichever word is replaced, one of them is left whole.
+
+Lines that share a block are linked if their edit similarity confirms it. Equal normal forms are
+always found; the chance of finding an altered line falls with the share of its words that changed.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -27,6 +31,7 @@ from tickloom.llm.arrays import (
     offsets_of,
     owners,
     ranges,
+    run_offsets,
     run_sums,
 )
 from tickloom.llm.batches import slice_limits, slices
@@ -53,14 +58,18 @@ BLOCKS = 8
 _BLOCK_BITS = 32
 # Lines that share a block but differ in more bits than this share it by chance.
 CHANCE_BITS = 64
-_NUMBER_SHARE = 0.2
+SHORT_LINE_WORDS = 32
+# A part of a line that is no larger can change entirely and leave the line similar.
+_SMALL_SHARE = 0.2
 _VOTES_PER_BYTE = 255
+_BLOCK_COLUMNS = "blocks array<int>, gapped array<bigint>"
 # With fewer voters, unrelated lines would share a block through their most common words.
 _LEAST_VOTERS = 6
 # Every choice of three blocks, as a number with a byte of 0 or 1 for each block.
 _BLOCK_CHOICES = np.array(
     [np.isin(range(BLOCKS), chosen) for chosen in combinations(range(BLOCKS), 3)]
 ).view(np.uint64)[:, 0]
+_ALL_BLOCKS_BUT = (~np.eye(BLOCKS, dtype=bool)).view(np.uint64)[:, 0]
 
 
 class LineSettings(NamedTuple):
@@ -117,16 +126,41 @@ def sim_hashes(words: Words) -> np.ndarray:
     own_vote = ~others_vote | (others < _LEAST_VOTERS)
     voting = chosen & own_vote.view(np.uint64).repeat(sizes)
     voting |= ~chosen & others_vote.view(np.uint64).repeat(sizes)
-    half = ((own * own_vote + others * others_vote) // 2).astype(np.int32)
-    is_set = _tallies(_ballots(features, voting), offsets) > half[:, None]
-    return np.packbits(is_set.transpose(0, 2, 1)).view(np.int32).reshape(-1, BLOCKS)
+    return _majorities(features, offsets, voting, own * own_vote + others * others_vote)
+
+
+def gapped_hashes(words: Words) -> np.ndarray:
+    """Per short text, a block for each eighth of its words, on which all the others vote by place.
+
+    Two texts that differ in one word, which is at most a fifth of each, always share a block. The
+    blocks of longer texts are 0, for unused, as are those that leave out no such word: they would
+    gather the dissimilar lines that fill one template with long values. Numbers do not count as
+    such words, because they are what tells rows of figures apart.
+    """
+    counts = np.diff(words.offsets)
+    short = np.flatnonzero((counts > 1) & (counts <= SHORT_LINE_WORDS))
+    counts = counts[short]
+    chosen, offsets = ranges(words.offsets[short], counts), offsets_of(counts)
+    texts, places, widths = owners(offsets), ranges(0, counts), words.lengths[chosen]
+    eighths = places * BLOCKS // counts[texts]
+    is_small = widths <= _SMALL_SHARE * run_sums(widths + 1, offsets)[texts]
+    cells = texts * BLOCKS + eighths
+    left_out, small = (
+        np.bincount(counted, minlength=len(short) * BLOCKS).reshape(-1, BLOCKS)
+        for counted in (cells, cells[is_small & ~_are_numbers(words)[chosen]])
+    )
+    features = words.hashes[chosen] ^ mix(counts[texts] * SHORT_LINE_WORDS + places)
+    votes = _majorities(features, offsets, _ALL_BLOCKS_BUT[eighths], counts[:, None] - left_out)
+    blocks = np.zeros((len(words.offsets) - 1, BLOCKS), np.int32)
+    blocks[short] = np.where(small, votes | 1, 0)
+    return blocks
 
 
 def word_features(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """Each text's distinct word hashes, with its few numbers as one word, and their offsets."""
-    is_number = np.frombuffer(words.folded, np.uint8)[words.starts] - np.uint8(ord("0")) < 10
+    is_number = _are_numbers(words)
     in_numbers = run_sums(words.lengths * is_number, words.offsets)
-    has_few = in_numbers <= _NUMBER_SHARE * run_sums(words.lengths + 1, words.offsets)
+    has_few = in_numbers <= _SMALL_SHARE * run_sums(words.lengths + 1, words.offsets)
     hashes = words.hashes * ~(is_number & has_few.repeat(np.diff(words.offsets)))
     features, _, offsets = distinct_per_run(hashes, words.offsets)
     return features, offsets
@@ -137,6 +171,19 @@ def chosen_blocks(features: np.ndarray) -> np.ndarray:
     return _BLOCK_CHOICES[(mix(features) >> 32).view(np.int64) * len(_BLOCK_CHOICES) >> 32]
 
 
+def _are_numbers(words: Words) -> np.ndarray:
+    """Whether each word begins with a digit."""
+    return np.frombuffer(words.folded, np.uint8)[words.starts] - np.uint8(ord("0")) < 10
+
+
+def _majorities(
+    features: np.ndarray, offsets: np.ndarray, voting: np.ndarray, voters: np.ndarray
+) -> np.ndarray:
+    """Each text's blocks, given where its words are `voting` and how many `voters` a block has."""
+    is_set = _tallies(_ballots(features, voting), offsets) > (voters // 2).astype(np.int32)[:, None]
+    return np.packbits(is_set.transpose(0, 2, 1)).view(np.int32).reshape(-1, BLOCKS)
+
+
 def _ballots(features: np.ndarray, voting: np.ndarray) -> Iterator[np.ndarray]:
     """For each bit of a block, every word's vote on it in all blocks, a byte each."""
     for _ in range(_BLOCK_BITS // 8):
@@ -166,14 +213,14 @@ def _repeats(docs: DataFrame, settings: LineSettings) -> DataFrame:
     lines = stored(
         texts.mapInArrow(
             _fingerprint_lines,
-            f"doc {ROW_KEY_TYPE}, line_no int, size int, content bigint, blocks array<int>",
+            f"doc {ROW_KEY_TYPE}, line_no int, size int, content bigint, {_BLOCK_COLUMNS}",
         ).withColumn("node", F.monotonically_increasing_id())
     )
     copies = stored(_equal_lines(lines))
     buckets = F.array(*(F.col("blocks")[n] + F.lit(n + 1 << _BLOCK_BITS) for n in range(BLOCKS)))
     originals = lines.join(sized(copies.where("node != original").select("node")), "node", "anti")
     roots = linked_groups(
-        originals.select("node", "size", buckets.alias("buckets")),
+        originals.select("node", "size", F.concat(buckets, "gapped").alias("buckets")),
         partial(_fetch_lines, lines=lines, texts=texts),
         partial(_compare, settings=settings),
         settings.block_items,
@@ -213,7 +260,7 @@ def _fetch_lines(nodes: DataFrame, lines: DataFrame, texts: DataFrame) -> DataFr
         .groupBy("doc")
         .agg(F.collect_list(F.struct("node", "line_no")).alias("wanted"))
     )
-    columns = "node bigint, blocks array<int>, line string"
+    columns = f"node bigint, {_BLOCK_COLUMNS}, line string"
     return texts.join(sized(wanted), "doc").mapInArrow(_normalise_lines, columns).distinct()
 
 
@@ -231,7 +278,7 @@ def _fingerprint_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordB
                 "line_no": numbers[start:stop],
                 "size": run_sums(words.lengths + 1, words.offsets, np.int32),
                 "content": run_sums(placed, words.offsets).view(np.int64),
-                "blocks": _as_blocks(words),
+                **_block_columns(words),
             }
             yield pa.record_batch(described).filter(counts > 0)
 
@@ -247,14 +294,20 @@ def _normalise_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
             yield pa.record_batch(
                 {
                     "node": wanted.field("node")[start:stop],
-                    "blocks": _as_blocks(words),
+                    **_block_columns(words),
                     "line": list(forms),
                 }
             )
 
 
-def _as_blocks(words: Words) -> pa.ListArray:
-    return as_lists(sim_hashes(words).ravel(), BLOCKS * np.arange(len(words.offsets)))
+def _block_columns(words: Words) -> dict[str, pa.ListArray]:
+    """Each line's fingerprint, and its gapped blocks in use as buckets beyond those of the rest."""
+    gapped = gapped_hashes(words)
+    buckets = gapped + (np.arange(BLOCKS) + BLOCKS + 1 << _BLOCK_BITS)
+    return {
+        "blocks": as_lists(sim_hashes(words).ravel(), BLOCKS * np.arange(len(words.offsets))),
+        "gapped": as_lists(buckets[gapped != 0], offsets_of(np.count_nonzero(gapped, axis=1))),
+    }
 
 
 def _compare(
@@ -262,9 +315,23 @@ def _compare(
 ) -> tuple[np.ndarray, Callable[[int, int], bool]]:
     fingerprints = tile["blocks"].flatten().to_numpy().view(np.uint64).reshape(len(tile), -1).T
     differing = np.bitwise_count(fingerprints[:, None] ^ fingerprints[:, :, None])
+    plausible = differing.sum(axis=0, dtype=np.int16) <= CHANCE_BITS
+    # One word of very few moves the fingerprint far, but leaves a gapped block whole.
+    if not plausible.all():
+        for rows in _sharers(tile["gapped"]):
+            plausible[np.ix_(rows, rows)] = True
     lines = tile["line"].to_pylist()
 
     def confirms(first: int, second: int) -> bool:
         return is_similar(lines[first], lines[second], settings.similarity)
 
-    return differing.sum(axis=0, dtype=np.int16) <= CHANCE_BITS, confirms
+    return plausible, confirms
+
+
+def _sharers(buckets: pa.ListArray) -> Iterator[np.ndarray]:
+    """For each bucket that several rows have, the numbers of these rows."""
+    values = buckets.flatten().to_numpy()
+    order = np.argsort(values)
+    rows = owners(offsets_of(buckets.value_lengths().to_numpy()))[order]
+    runs = run_offsets(values[order])
+    return (rows[runs[run] : runs[run + 1]] for run in np.flatnonzero(np.diff(runs) > 1))
