@@ -5,8 +5,8 @@ The fingerprint is cut into eight blocks, so by the pigeonhole principle two lin
 fewer than eight bits always share a block. The projection is sparse: a word votes in three blocks
 only, so replacing it disturbs at most six and leaves the others whole.
 
-A short line has too few words for that, so it gets eight more blocks, each voted on by all but one
-eighth of the line. Whichever word is replaced, one of them is left whole.
+A short line has too few words for that, so it gets a few more blocks, each voted on by all but one
+part of the line. Whichever word is replaced, one of them is left whole.
 
 Lines that share a block are linked if their edit similarity confirms it. Equal normal forms are
 always found; the chance of finding an altered line falls with the share of its words that changed.
@@ -59,6 +59,7 @@ _BLOCK_BITS = 32
 # Lines that share a block but differ in more bits than this share it by chance.
 CHANCE_BITS = 64
 SHORT_LINE_WORDS = 32
+_QUARTERS = 4
 # A part of a line that is no larger can change entirely and leave the line similar.
 _SMALL_SHARE = 0.2
 _VOTES_PER_BYTE = 255
@@ -130,27 +131,29 @@ def sim_hashes(words: Words) -> np.ndarray:
 
 
 def gapped_hashes(words: Words) -> np.ndarray:
-    """Per short text, a block for each eighth of its words, on which all the others vote by place.
+    """Per short text, a block for each of its parts, on which the words of the rest vote by place.
 
-    Two texts that differ in one word, which is at most a fifth of each, always share a block. The
-    blocks of longer texts are 0, for unused, as are those that leave out no such word: they would
-    gather the dissimilar lines that fill one template with long values. Numbers do not count as
-    such words, because they are what tells rows of figures apart.
+    The parts are quarters, or single words in a text of fewer than eight. So two texts that differ
+    in one word, which is at most a fifth of each, always share a block.
+
+    The blocks of longer texts are 0, for unused, as are those that leave out no such word: they
+    would gather the dissimilar lines that fill one template with long values. Numbers do not count
+    as such words, because they are what tells rows of figures apart.
     """
     counts = np.diff(words.offsets)
     short = np.flatnonzero((counts > 1) & (counts <= SHORT_LINE_WORDS))
     counts = counts[short]
     chosen, offsets = ranges(words.offsets[short], counts), offsets_of(counts)
     texts, places, widths = owners(offsets), ranges(0, counts), words.lengths[chosen]
-    eighths = places * BLOCKS // counts[texts]
+    parts = places * np.where(counts < BLOCKS, counts, _QUARTERS)[texts] // counts[texts]
     is_small = widths <= _SMALL_SHARE * run_sums(widths + 1, offsets)[texts]
-    cells = texts * BLOCKS + eighths
+    cells = texts * BLOCKS + parts
     left_out, small = (
         np.bincount(counted, minlength=len(short) * BLOCKS).reshape(-1, BLOCKS)
         for counted in (cells, cells[is_small & ~_are_numbers(words)[chosen]])
     )
     features = words.hashes[chosen] ^ mix(counts[texts] * SHORT_LINE_WORDS + places)
-    votes = _majorities(features, offsets, _ALL_BLOCKS_BUT[eighths], counts[:, None] - left_out)
+    votes = _majorities(features, offsets, _ALL_BLOCKS_BUT[parts], counts[:, None] - left_out)
     blocks = np.zeros((len(words.offsets) - 1, BLOCKS), np.int32)
     blocks[short] = np.where(small, votes | 1, 0)
     return blocks
