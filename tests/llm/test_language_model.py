@@ -107,14 +107,28 @@ def test_a_model_of_many_shards_is_a_distribution_and_can_be_reloaded(spark, tmp
     assert_same_rows(scores, language_model.score_texts(docs.repartition(2), model))
     assert (scores["score"].to_numpy() > scores["unigram_score"].to_numpy()).all()
     every_id = np.arange(1, model.sharding.counts.words + 2)
+    tries = [Trie.load(str(path)) for path in sorted(tmp_path.glob("trie-*"))]
+    shard_of, unigram = model.sharding.shard_of, model.sharding.counts.probability
     for older, last in [(2, 2), (5, 2), (2, 9), (0, 0), (1, 1)]:
         context = np.full((len(every_id), 2), [older, last]).T
-        trie = Trie.load(str(tmp_path / f"trie-{model.sharding.shard_of(*context)[0]:08}.arrow"))
-        asked, _ = sort_trigrams(*context, every_id)
-        total = np.sum(10 ** trie.log_probabilities(asked, model.sharding.counts.probability))
+        asked, places = sort_trigrams(*context, every_id)
+        factors = np.array([trie.log_factors(asked, unigram) for trie in tries])
+        of_bigram = factors[shard_of(every_id, context[1]), 0, places]
+        total = np.sum(10 ** (of_bigram + factors[shard_of(*context), 1, places]))
         assert total == pytest.approx(1, abs=0.02)
 
 
+def test_scores_do_not_depend_on_the_size_of_the_shards(spark, tmp_path):
+    texts = [f"{prose(20, number % 9)} {prose(40, number)}" for number in range(100)]
+    docs, trains = documents(spark, enumerate([*texts, None])), F.col("doc_id") % 5 > 0
+    (single, expected), (split, found) = (
+        language_model.train_and_score(docs, trains, str(tmp_path / str(size)), size)
+        for size in (language_model.SHARD_TOKENS, 200)
+    )
+    assert single.sharding.shards == 1 and split.sharding.parts_of(np.arange(2, 8)).min() > 1
+    assert sorted(records(found)) == sorted(records(expected))
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "some words")]], ids=["no rows", "no training rows"])
 def test_an_untrained_model_knows_only_the_unknown_word(spark, tmp_path, rows):
     _, scores = language_model.train_and_score(documents(spark, rows), F.lit(False), str(tmp_path))

@@ -5,8 +5,9 @@ to the shard of their last context word in compressed bundles, both to be counte
 so no task ever needs more than one shard. Nothing is pruned.
 
 A very frequent word would overfill its shard, so its trigrams are dealt over several by the word
-before it. Each of these shards estimates that word's bigram distribution from its own share; every
-context still gets probabilities that sum to one.
+before it, and its bigrams by the word after it. Its bigram counts are summed over these shards, and
+a token after it is scored in two parts that add up. Discounts and rounding are those of the whole
+model, so no score depends on how it is sharded.
 """
 
 import json
@@ -25,7 +26,7 @@ from tickloom.llm.arrays import deflate, inflate, mix, offsets_of, owners, run_o
 from tickloom.llm.batches import groups
 from tickloom.llm.files import new_folder, publishing, reading
 from tickloom.llm.frames import limit_batches, text_of
-from tickloom.llm.trigram_trie import Trie, Trigrams, sort_trigrams
+from tickloom.llm.trigram_trie import Followers, Smoothing, Trie, Trigrams, sort_trigrams
 from tickloom.llm.vocabulary import (
     CHUNK_TOKENS,
     START,
@@ -36,13 +37,14 @@ from tickloom.llm.vocabulary import (
     with_word_ids,
     word_counts,
 )
-from tickloom.sources.folders import qualified
+from tickloom.sources.folders import qualified, temporary
 
 SHARD_TOKENS = 1 << 20
 _WORDS_PER_FULL_SHARD = 8
 # Partial scores are whole numbers of this many per unit, so their sum is the same in any order.
 _SCORE_STEPS = 1 << 20
 _BUNDLE_COLUMNS = "shard bigint, chunk bigint, bundle binary"
+_SHARE_COLUMNS = ("shard", "owner", "last", "next", "count")
 
 
 class Sharding(NamedTuple):
@@ -55,12 +57,17 @@ class Sharding(NamedTuple):
     def shards(self) -> int:
         return self.counts.tokens // self.shard_tokens + 1
 
-    def shard_of(self, older: np.ndarray, last: np.ndarray) -> np.ndarray:
+    def parts_of(self, last: np.ndarray) -> np.ndarray:
+        """Into how many parts each word's trigrams are split."""
         share = max(self.shard_tokens // _WORDS_PER_FULL_SHARD, 1)
         # Ids are ranks, so only the first few words can be more frequent than one share.
         parts = self.counts.of(np.arange(self.counts.tokens // share + 3)) // share + 1
+        return parts.take(last, mode="clip")
+
+    def shard_of(self, neighbour: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """The shard of a context, given its older word, or of a bigram, given its next word."""
         home = (mix(last) >> 2).view(np.int64)
-        return (home + older % parts.take(last, mode="clip")) % self.shards
+        return (home + neighbour % self.parts_of(last)) % self.shards
 
 
 class LanguageModel(NamedTuple):
@@ -71,6 +78,15 @@ class LanguageModel(NamedTuple):
     sharding: Sharding
 
 
+class _Sums(NamedTuple):
+    """The `smoothing` of bigrams and trigrams, and the split `words` with their bigrams' sums."""
+
+    smoothing: tuple[Smoothing, Smoothing]
+    words: np.ndarray
+    totals: np.ndarray
+    kinds: np.ndarray
+
+
 def train_model(docs: DataFrame, folder: str, shard_tokens: int = SHARD_TOKENS) -> LanguageModel:
     """Learn a model from the `text` of every row, and store it in a new folder."""
     return _train(_texts(docs, F.lit(True)), folder, shard_tokens)[0]
@@ -80,7 +96,10 @@ def load_model(spark: SparkSession, folder: str) -> LanguageModel:
     """Open a model that was trained before."""
     folder = qualified(spark, folder)
     with reading(f"{folder}/model.json") as description:
-        return _open(spark, folder, json.loads(description.read())["shard_tokens"])
+        described = json.loads(description.read())
+    if "discounts" not in described:
+        raise ValueError(f"the shards in {folder} were smoothed one by one; train the model again")
+    return _open(spark, folder, described["shard_tokens"])
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -127,19 +146,61 @@ def _train(texts: DataFrame, folder: str, shard_tokens: int) -> tuple[LanguageMo
             rank_words(local).write.parquet(f"{folder}/vocabulary")
             model = _open(spark, folder, shard_tokens)
             chunks = with_word_ids(local, model.vocabulary)
-        bundles = chunks.mapInArrow(partial(_count, sharding=model.sharding), _BUNDLE_COLUMNS)
-        # An empty bundle makes sure that every shard gets its file.
-        empty = spark.range(model.sharding.shards).select(
-            "id", "id", F.lit(deflate(*np.zeros((4, 0), np.int64)))
-        )
-        by_shard = bundles.union(empty).repartition("shard").sortWithinPartitions("shard")
-        build = partial(_build_shards, folder=folder, sharding=model.sharding)
-        trigrams = by_shard.mapInArrow(build, "trigrams bigint").agg(F.sum("trigrams")).first()[0]
+        figures = _write_tries(chunks, folder, model.sharding)
     with publishing(f"{folder}/model.json") as description:
-        description.write(json.dumps({"shard_tokens": shard_tokens, "trigrams": trigrams}).encode())
+        description.write(json.dumps({"shard_tokens": shard_tokens, **figures}).encode())
     return model, chunks
 
 
+def _write_tries(chunks: DataFrame, folder: str, sharding: Sharding) -> dict:
+    """Count each shard's trigrams, sum what the shards have in common, and build their tries."""
+    spark = chunks.sparkSession
+    # An empty bundle makes sure that every shard gets its file.
+    empty = spark.range(sharding.shards).select(
+        "id", "id", F.lit(deflate(*np.zeros((4, 0), np.int64)))
+    )
+    bundles = chunks.mapInArrow(partial(_count, sharding=sharding), _BUNDLE_COLUMNS)
+    by_shard = bundles.union(empty).repartition("shard").sortWithinPartitions("shard")
+    columns = "".join(f"{name} bigint, " for name in _SHARE_COLUMNS) + "smoothing array<double>"
+    with temporary(spark, folder) as counted:
+        tally = partial(_tally_shards, counted=counted, sharding=sharding)
+        with (
+            scratch_table(by_shard.mapInArrow(tally, columns)) as tallies,
+            scratch_table(_summed_shares(tallies)) as shared,
+        ):
+            sums = _sums(tallies, shared)
+            build = partial(
+                _build_shards, counted=counted, folder=folder, sharding=sharding, sums=sums
+            )
+            built = (
+                shared.mapInArrow(_deal_bigrams, _BUNDLE_COLUMNS)
+                .union(empty)
+                .repartition(sharding.shards, "shard")
+                .sortWithinPartitions("shard")
+                .mapInArrow(build, "trigrams bigint")
+            )
+            trigrams = built.agg(F.sum("trigrams")).first()[0]
+    return {"trigrams": trigrams, "discounts": [order.discount for order in sums.smoothing]}
+
+
+def _summed_shares(tallies: DataFrame) -> DataFrame:
+    """The split words' bigrams with their whole continuation `count` and the `shards` to tell."""
+    shards = F.array_union(F.collect_list("shard"), F.array("owner"))
+    bigrams = tallies.where("last IS NOT NULL").groupBy("last", "next", "owner")
+    return bigrams.agg(F.sum("count").alias("count"), shards.alias("shards")).drop("owner")
+
+
+def _sums(tallies: DataFrame, shared: DataFrame) -> _Sums:
+    """The figures of the whole model, from one row per shard and one per split word."""
+    of_shards = tallies.where("last IS NULL").select("smoothing").collect()
+    lower, upper = np.hsplit(np.array([row.smoothing for row in of_shards]), 2)
+    figures = "sum(count)", "count(*)", "count_if(count = 1)", "count_if(count = 2)"
+    of_words = shared.groupBy("last").agg(*map(F.expr, figures)).toArrow()
+    words, totals, kinds, once, twice = (column.to_numpy() for column in of_words.columns)
+    lower = np.vstack([lower, np.column_stack([once, twice, totals, totals / kinds])])
+    return _Sums((Smoothing.combined(lower), Smoothing.combined(upper)), words, totals, kinds)
+
+
 def _score(chunks: DataFrame, model: LanguageModel) -> DataFrame:
     look_up = partial(_look_up, folder=model.folder, sharding=model.sharding)
     # Any task can open a shard. With few shards, each is shared out to keep all tasks busy.
@@ -172,6 +233,10 @@ def _shard_path(folder: str, shard: int) -> str:
     return f"{folder}/trie-{shard:08}.arrow"
 
 
+def _counts_path(folder: str, shard: int) -> str:
+    return f"{folder}/counts-{shard:08}"
+
+
 def _each_chunk(
     batches: Iterable[pa.RecordBatch],
 ) -> Iterator[tuple[pa.StructScalar, np.ndarray, np.ndarray]]:
@@ -191,10 +256,9 @@ def _contexts(ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     return older, last
 
 
-def _bundled(chunk: int, sharding: Sharding, *columns: np.ndarray) -> pa.RecordBatch:
-    """Trigrams (older, last, next and one more column), in their order, as one row per shard."""
-    shards = sharding.shard_of(*columns[:2])
-    order = np.argsort(shards.astype(np.min_scalar_type(sharding.shards)), kind="stable")
+def _bundled(chunk: int, shards: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+    """The entries of the columns, in their order, as one row for each of their `shards`."""
+    order = np.argsort(shards.astype(np.min_scalar_type(shards.max())), kind="stable")
     parts = [order[start:stop] for start, stop in pairwise(run_offsets(shards[order]))]
     return pa.record_batch(
         {
@@ -214,14 +278,34 @@ def _count(batches: Iterable[pa.RecordBatch], sharding: Sharding) -> Iterator[pa
         tokens = np.flatnonzero(trains.repeat(np.diff(offsets)))
         for part in (tokens[start : start + step] for start in range(0, len(tokens), step)):
             grams, places = sort_trigrams(older[part], last[part], ids[part])
-            yield _bundled(row["chunk"].as_py(), sharding, *grams.words(), np.bincount(places))
+            columns = *grams.words(), np.bincount(places)
+            yield _bundled(row["chunk"].as_py(), sharding.shard_of(*columns[:2]), *columns)
+
+
+def _deal_bigrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Bundles of summed bigrams, laid out like counted trigrams whose older word is unknown."""
+    for batch in filter(len, batches):
+        rows = batch["shards"].value_parent_indices().to_numpy()
+        columns = (batch[name].to_numpy()[rows] for name in ("last", "next", "count"))
+        older = np.full(len(rows), UNKNOWN)
+        yield _bundled(0, batch["shards"].flatten().to_numpy(), older, *columns)
 
 
 def _ask(batches: Iterable[pa.RecordBatch], sharding: Sharding) -> Iterator[pa.RecordBatch]:
-    """Bundles of all trigrams, with the place of their text in its chunk."""
+    """Bundles of all trigrams, with the place of their text in its chunk.
+
+    A bigram that lies in another shard than its context is asked there too, after an unknown word.
+    """
     for row, ids, offsets in _each_chunk(batches):
-        columns = *_contexts(ids, offsets), ids, owners(offsets)
-        yield _bundled(row["chunk"].as_py(), sharding, *columns)
+        older, last = _contexts(ids, offsets)
+        of_context, of_bigram = sharding.shard_of(older, last), sharding.shard_of(ids, last)
+        apart = np.flatnonzero(of_context != of_bigram)
+        yield _bundled(
+            row["chunk"].as_py(),
+            np.append(of_context, of_bigram[apart]),
+            np.append(older, np.full(len(apart), UNKNOWN)),
+            *(np.append(column, column[apart]) for column in (last, ids, owners(offsets))),
+        )
 
 
 def _loads(
@@ -258,12 +342,47 @@ def _merged(batches: Iterable[pa.RecordBatch], limit: int) -> tuple[Trigrams, np
     return grams, counts
 
 
-def _build_shards(
-    batches: Iterable[pa.RecordBatch], folder: str, sharding: Sharding
+def _tally_shards(
+    batches: Iterable[pa.RecordBatch], counted: str, sharding: Sharding
 ) -> Iterator[pa.RecordBatch]:
+    """Store each shard's counts in `counted`, and return what the other shards need of them.
+
+    That is a row for its share of each bigram of a split word, which belongs to the shard `owner`,
+    and one row with only the `smoothing` of its other bigrams and of its trigrams.
+    """
+    fields = dict.fromkeys(_SHARE_COLUMNS, pa.int64()) | {"smoothing": pa.list_(pa.float64())}
+    schema = pa.schema(fields)
     for shard, bundles in groups(batches, "shard"):
         grams, counts = _merged(bundles, 2 * sharding.shard_tokens)
-        trie = Trie.estimate(grams, counts, sharding.counts.probability)
+        with publishing(_counts_path(counted, shard)) as stream:
+            stream.write(deflate(*grams.words(), counts))
+        (parents, following), continuations = grams.bigrams, grams.continuations()
+        is_split = (sharding.parts_of(grams.lasts) > 1)[parents]
+        lower = Smoothing.of(Followers.of(parents[~is_split], continuations[~is_split]))
+        upper = Smoothing.of(Followers.of(grams.trigrams[0], counts))
+        figures = np.array([*lower, *upper], float)
+        yield pa.RecordBatch.from_pylist([{"smoothing": figures}], schema)
+        last, following = grams.lasts[parents[is_split]], following[is_split]
+        shards = np.full(len(last), shard), sharding.shard_of(following, last)
+        unused = pa.nulls(len(last), fields["smoothing"])
+        yield pa.record_batch([*shards, last, following, continuations[is_split], unused], schema)
+
+
+def _build_shards(
+    batches: Iterable[pa.RecordBatch], counted: str, folder: str, sharding: Sharding, sums: _Sums
+) -> Iterator[pa.RecordBatch]:
+    for shard, bundles in groups(batches, "shard"):
+        with reading(_counts_path(counted, shard)) as stream:
+            *words, counts = inflate(stream.read())
+        shared = [columns for *_, columns in _loads(bundles, sharding.shard_tokens)]
+        _, last, following, continuations = np.hstack(shared)
+        grams, places = sort_trigrams(*words)[0].with_bigrams(last, following)
+        bigrams = Followers.of(grams.bigrams[0], grams.continuations())
+        bigrams.counts[places] = continuations
+        _, here, there = np.intersect1d(grams.lasts, sums.words, return_indices=True)
+        bigrams.totals[here], bigrams.kinds[here] = sums.totals[there], sums.kinds[there]
+        followers = bigrams, Followers.of(grams.trigrams[0], counts)
+        trie = Trie.of_shard(grams, followers, sums.smoothing, sharding.counts.probability)
         trie.save(_shard_path(folder, shard))
         yield pa.record_batch({"trigrams": [len(counts)]})
 
@@ -276,12 +395,17 @@ def _look_up(
         trie = Trie.load(_shard_path(folder, shard))
         for chunks, offsets, (*words, texts) in _loads(bundles, sharding.shard_tokens // 2):
             grams, places = sort_trigrams(*words)
-            scores = trie.log_probabilities(grams, sharding.counts.probability)
-            costs = np.rint(scores * -_SCORE_STEPS).astype(np.int64)[places]
+            factors = trie.log_factors(grams, sharding.counts.probability)
+            of_bigram, of_context = np.rint(np.multiply(factors, -_SCORE_STEPS)).astype(np.int64)
+            last, following = grams.bigrams
+            is_owned = sharding.shard_of(following, grams.lasts[last]) == shard
+            costs = (of_context + of_bigram * is_owned[grams.trigrams[1]])[places]
             answers = []
             for start, stop in pairwise(offsets):
                 runs = run_offsets(texts[start:stop])
-                answers.append(deflate(texts[start + runs[:-1]], run_sums(costs[start:stop], runs)))
+                # A context's part on its own may be negative, so the sign travels separately.
+                sums = run_sums(costs[start:stop], runs)
+                answers.append(deflate(texts[start + runs[:-1]], np.abs(sums), sums < 0))
             yield pa.record_batch({"owner": chunks, "bundle": answers})
 
 
@@ -304,7 +428,7 @@ def _describe(batches: Iterable[pa.RecordBatch], sharding: Sharding) -> Iterator
 def _add_up(texts: pa.Table, answers: pa.Table) -> pa.Table:
     costs = np.zeros(len(texts), np.int64)
     for bundle in answers["bundle"]:
-        places, partial_costs = inflate(bundle.as_py())
-        costs[places] += partial_costs
+        places, amounts, is_negative = inflate(bundle.as_py())
+        np.add.at(costs, places, np.where(is_negative, -amounts, amounts))
     scores = -costs[texts["place"].to_numpy()] / _SCORE_STEPS
     return texts.drop_columns(["chunk", "place"]).append_column("score", [scores])

@@ -40,24 +40,97 @@ class Trigrams(NamedTuple):
         last, older = self.contexts[:, context]
         return older, self.lasts[last], self.bigrams[1][bigram]
 
+    def continuations(self) -> np.ndarray:
+        """For each bigram, how many different words it comes after."""
+        return np.bincount(self.trigrams[1], minlength=self.bigrams.shape[1])
+
+    def with_bigrams(self, last: np.ndarray, following: np.ndarray) -> tuple[Self, np.ndarray]:
+        """The same trigrams with these bigrams listed too, and each one's place in the level."""
+        lasts, numbers = ranked(np.append(self.lasts, last))
+        listed, added = np.split(numbers, [len(self.lasts)])
+        bigrams, places = _pairs(
+            np.append(listed[self.bigrams[0]], added), np.append(self.bigrams[1], following)
+        )
+        contexts = np.stack([listed[self.contexts[0]], self.contexts[1]])
+        trigrams = np.stack([self.trigrams[0], places[self.trigrams[1]]])
+        return type(self)(lasts, bigrams, contexts, trigrams), places[self.bigrams.shape[1] :]
+
 
 def sort_trigrams(
     older: np.ndarray, last: np.ndarray, following: np.ndarray
 ) -> tuple[Trigrams, np.ndarray]:
     """The distinct trigrams among the given ones, and each given one's place among them."""
-
-    def pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        bits = int(second.max(initial=0)).bit_length()
-        distinct, numbers = ranked(first << bits | second)
-        return np.stack([distinct >> bits, distinct & (1 << bits) - 1]), numbers
-
     lasts, last_numbers = ranked(last)
-    bigrams, bigram_numbers = pairs(last_numbers, following)
-    contexts, context_numbers = pairs(last_numbers, older)
-    trigrams, places = pairs(context_numbers, bigram_numbers)
+    bigrams, bigram_numbers = _pairs(last_numbers, following)
+    contexts, context_numbers = _pairs(last_numbers, older)
+    trigrams, places = _pairs(context_numbers, bigram_numbers)
     return Trigrams(lasts, bigrams, contexts, trigrams), places
 
 
+def _pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    bits = int(second.max(initial=0)).bit_length()
+    distinct, numbers = ranked(first << bits | second)
+    return np.stack([distinct >> bits, distinct & (1 << bits) - 1]), numbers
+
+
+class Followers(NamedTuple):
+    """The `counts` of one order's n-grams; per context, their `totals` and number of `kinds`."""
+
+    counts: np.ndarray
+    totals: np.ndarray
+    kinds: np.ndarray
+
+    @classmethod
+    def of(cls, contexts: np.ndarray, counts: np.ndarray) -> Self:
+        return cls(counts, np.bincount(contexts, counts), np.bincount(contexts))
+
+
+class Smoothing(NamedTuple):
+    """What all shards must agree on to discount and round one order's probabilities alike.
+
+    These are how many n-grams count `once` and `twice`, and the largest total and the largest mean
+    of the counts after any one context.
+    """
+
+    once: float
+    twice: float
+    largest_total: float
+    largest_mean: float
+
+    @classmethod
+    def of(cls, followers: Followers) -> Self:
+        counts, totals, kinds = followers
+        means = totals / np.maximum(kinds, 1)
+        once, twice = np.count_nonzero(counts == 1), np.count_nonzero(counts == 2)
+        return cls(once, twice, totals.max(initial=1), means.max(initial=1))
+
+    @classmethod
+    def combined(cls, parts: np.ndarray) -> Self:
+        """From one row for each of several sets of contexts that do not overlap."""
+        return cls(*parts[:, :2].sum(axis=0), *parts[:, 2:].max(axis=0))
+
+    @property
+    def discount(self) -> float:
+        return np.clip(self.once / max(self.once + 2 * self.twice, 1), *_DISCOUNT_RANGE)
+
+    @property
+    def least_weight(self) -> float:
+        return self.discount / self.largest_mean
+
+    @property
+    def least_probability(self) -> float:
+        return (1 - self.discount) / self.largest_total
+
+    def interpolated(
+        self, contexts: np.ndarray, followers: Followers, lower_order: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each n-gram's interpolated probability, and each context's back-off weight."""
+        counts, totals, kinds = followers
+        weights = self.discount * kinds / totals
+        discounted = (counts - self.discount) / totals[contexts]
+        return discounted + weights[contexts] * lower_order, weights
+
+
 class Level(NamedTuple):
     """The children of all nodes of one level, each with one quantised number.
 
@@ -71,13 +144,18 @@ class Level(NamedTuple):
     codebook: np.ndarray
 
     @classmethod
-    def build(cls, parents: np.ndarray, children: np.ndarray, values: np.ndarray) -> Self:
-        """From sorted, distinct (parent, child) pairs in which every parent occurs."""
+    def build(
+        cls, parents: np.ndarray, children: np.ndarray, values: np.ndarray, least: float
+    ) -> Self:
+        """From sorted, distinct (parent, child) pairs in which every parent occurs.
+
+        Their `values` lie between `least` and 1, and are stored as logarithms.
+        """
         pointers = run_offsets(parents)
         bases = offsets_of(children[pointers[1:] - 1] + 1)
         keys = np.concatenate([[0], bases[parents] + children + 1])
-        lowest = values.min(initial=-1e-9)
-        codes = np.rint(values * (255 / lowest)).astype(np.uint8)
+        lowest = np.log10(least)
+        codes = np.rint(np.log10(values) * (255 / lowest)).astype(np.uint8)
         codebook = np.linspace(0, lowest, 256)
         return cls(EliasFano.encode(pointers), EliasFano.encode(keys), codes, codebook)
 
@@ -115,31 +193,54 @@ class Trie(NamedTuple):
         cls, grams: Trigrams, counts: np.ndarray, unigram: Callable[[np.ndarray], np.ndarray]
     ) -> Self:
         """Smooth the trigrams' `counts` down to the probabilities that `unigram` gives word ids."""
+        bigrams = Followers.of(grams.bigrams[0], grams.continuations())
+        followers = bigrams, Followers.of(grams.trigrams[0], counts)
+        return cls.of_shard(grams, followers, tuple(map(Smoothing.of, followers)), unigram)
+
+    @classmethod
+    def of_shard(
+        cls,
+        grams: Trigrams,
+        followers: tuple[Followers, Followers],
+        smoothing: tuple[Smoothing, Smoothing],
+        unigram: Callable[[np.ndarray], np.ndarray],
+    ) -> Self:
+        """Estimate part of a model from the whole model's figures for bigrams and for trigrams."""
         (last, following), (context, bigram) = grams.bigrams, grams.trigrams
-        continuations = np.bincount(bigram, minlength=len(last))
-        after_last, last_weights = _interpolated(last, continuations, unigram(following))
-        after_context, context_weights = _interpolated(context, counts, after_last[bigram])
+        (bigrams, trigrams), (lower, upper) = followers, smoothing
+        after_last, last_weights = lower.interpolated(last, bigrams, unigram(following))
+        after_context, context_weights = upper.interpolated(context, trigrams, after_last[bigram])
         places = bigram - run_offsets(last)[last[bigram]]
         return cls(
-            Level.build(np.zeros_like(grams.lasts), grams.lasts, np.log10(last_weights)),
-            Level.build(last, following, np.log10(after_last)),
-            Level.build(*grams.contexts, np.log10(context_weights)),
-            Level.build(context, places, np.log10(after_context)),
+            Level.build(np.zeros_like(grams.lasts), grams.lasts, last_weights, lower.least_weight),
+            Level.build(last, following, after_last, lower.least_probability),
+            Level.build(*grams.contexts, context_weights, upper.least_weight),
+            Level.build(context, places, after_context, upper.least_probability),
         )
 
     def log_probabilities(
         self, grams: Trigrams, unigram: Callable[[np.ndarray], np.ndarray]
     ) -> np.ndarray:
         """For each trigram, log10 of the probability of its next word after the other two."""
+        return np.add(*self.log_factors(grams, unigram))
+
+    def log_factors(
+        self, grams: Trigrams, unigram: Callable[[np.ndarray], np.ndarray]
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """For each trigram, log10 of its bigram's probability, and what the older word adds to it.
+
+        The first holds in a shard that has the bigram's place, the second in that of the context.
+        """
         (last, following), (context, bigram) = grams.bigrams, grams.trigrams
         last_nodes, _ = self.lasts.find(np.zeros_like(grams.lasts), grams.lasts)
         bigram_nodes, places = self.bigrams.find(last_nodes[last], following)
         context_nodes, _ = self.contexts.find(last_nodes[grams.contexts[0]], grams.contexts[1])
         trigram_nodes, _ = self.trigrams.find(context_nodes[context], places[bigram])
         backed_off = self.lasts.values(last_nodes, 0.0)[last] + np.log10(unigram(following))
-        after_last = self.bigrams.values(bigram_nodes, backed_off)
-        backed_off = self.contexts.values(context_nodes, 0.0)[context] + after_last[bigram]
-        return self.trigrams.values(trigram_nodes, backed_off)
+        after_last = self.bigrams.values(bigram_nodes, backed_off)[bigram]
+        weights = self.contexts.values(context_nodes, 0.0)[context]
+        gains = self.trigrams.values(trigram_nodes, 0.0) - after_last
+        return after_last, np.where(trigram_nodes >= 0, gains, weights)
 
     def save(self, path: str) -> None:
         """Write an uncompressed Arrow file with one batch per level."""
@@ -162,14 +263,3 @@ class Trie(NamedTuple):
             pointers, keys, *rest = (part.values.to_numpy() for part in reader.get_batch(number))
             levels.append(Level(EliasFano(pointers), EliasFano(keys), *rest))
         return cls(*levels)
-
-
-def _interpolated(
-    parents: np.ndarray, counts: np.ndarray, lower_order: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each child's discounted and interpolated probability, and each parent's back-off weight."""
-    once, twice = np.count_nonzero(counts == 1), np.count_nonzero(counts == 2)
-    discount = np.clip(once / max(once + 2 * twice, 1), *_DISCOUNT_RANGE)
-    totals = np.bincount(parents, counts)
-    weights = discount * np.bincount(parents) / totals
-    return (counts - discount) / totals[parents] + weights[parents] * lower_order, weights
