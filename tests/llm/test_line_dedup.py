@@ -20,7 +20,7 @@ from tests.llm.samples import (
     with_clashes,
 )
 from tickloom.llm import frames, line_dedup
-from tickloom.llm.edit_distance import edit_distance, is_similar
+from tickloom.llm.edit_distance import edit_distance, is_similar, may_be_similar
 from tickloom.llm.line_dedup import CHANCE_BITS, LineSettings
 from tickloom.llm.words import normal_words
 
@@ -34,6 +34,16 @@ def table_distance(first, second):
     return row[-1]
 
 
+def roots_by_all_pairs(lines):
+    forms = [" ".join(plain_words(line)) for line in lines]
+    links = [
+        (a, b)
+        for a, b in itertools.combinations(range(len(lines)), 2)
+        if 5 * edit_distance(forms[a], forms[b]) <= max(len(forms[a]), len(forms[b]))
+    ]
+    return smallest_reachable(range(len(lines)), links)
+
+
 def fingerprints(lines):
     return line_dedup.sim_hashes(normal_words(pa.array(lines)))
 
@@ -49,6 +59,7 @@ def test_edit_distance_is_that_of_the_full_table(first, second, tenths):
     assert edit_distance(first, second) == distance
     is_close = 10 * distance <= (10 - tenths) * max(len(first), len(second))
     assert is_similar(first, second, tenths / 10) == is_close
+    assert may_be_similar([first, second], tenths / 10).all() or not is_close
 
 
 @pytest.mark.parametrize("size", [1, 4, 9, 14, 255, 256, 1001])
@@ -91,15 +102,7 @@ def test_the_first_line_of_each_connected_group_stays(spark, block_items, monkey
     lines += bases + [bases[3].upper(), bases[4].replace(".", " ;")] * 8
     lines += [" ".join(reversed(bases[5].split()))]
     rng.shuffle(lines)
-    blocks, forms = fingerprints(lines), [" ".join(plain_words(line)) for line in lines]
-    links = [
-        (a, b)
-        for a, b in itertools.combinations(range(len(lines)), 2)
-        if (blocks[a] == blocks[b]).any()
-        and np.bitwise_count((blocks[a] ^ blocks[b]).view(np.uint32)).sum() <= CHANCE_BITS
-        and 5 * edit_distance(forms[a], forms[b]) <= max(len(forms[a]), len(forms[b]))
-    ]
-    roots = smallest_reachable(range(len(lines)), links)
+    roots = roots_by_all_pairs(lines)
     assert 31 <= len(set(roots.values())) < 75
     docs = documents(spark, enumerate(map("\n".join, itertools.batched(lines, 4))))
     assert_rows(
@@ -108,6 +111,19 @@ def test_the_first_line_of_each_connected_group_stays(spark, block_items, monkey
     )
 
 
+def test_long_lines_near_the_threshold_are_grouped_as_by_comparing_all_pairs(spark):
+    rng, lines = random.Random(5), []
+    for size in range(33, 153, 5):
+        line = prose(size, size, per_line=200)
+        lines += [line, substituted(line, rng.sample(range(size), size // 8))]
+    roots = roots_by_all_pairs(lines)
+    assert len(set(roots.values())) < 0.6 * len(lines)
+    assert_rows(
+        line_dedup.repeated_lines(documents(spark, enumerate(lines))),
+        [(line, 0, root, 0) for line, root in roots.items() if line != root],
+    )
+
+
 @pytest.mark.parametrize("size", range(2, line_dedup.SHORT_LINE_WORDS + 1))
 def test_a_small_word_replaced_anywhere_in_a_short_line_leaves_a_block_whole(size):
     parts = [f"lengthy{number}" for number in range(size)]

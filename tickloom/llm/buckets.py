@@ -12,12 +12,14 @@ the number of blocks that its outsiders fill.
 
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.llm.arrays import as_lists, deflate, inflate, mix, run_offsets
 from tickloom.llm.batches import groups
 from tickloom.llm.components import smallest_linked
 from tickloom.llm.frames import lookup, per_salt, salt_of, salts_used, sized, stored
@@ -26,6 +28,7 @@ BLOCK_BYTES = 2 << 20
 BLOCK_ITEMS = 1024
 _CROWDS_TRIED_FIRST = 2
 _LINKS_PER_BATCH = 1 << 16
+_SEATS_PER_PART = 1 << 19
 
 # Takes a tile's rows. Returns a square matrix that is true for each pair that might be linked,
 # and the exact test for one pair of row numbers.
@@ -52,6 +55,52 @@ def linked_groups(
     return smallest_linked(roots.union(_links(_outsider_tiles(crowded, roots), contents, compare)))
 
 
+def without_lone_buckets(items: DataFrame, seats: int) -> DataFrame:
+    """A row like those of `items` for each member of each bucket that has several.
+
+    This is for items with many non-negative `buckets`, about `seats` in all, of which few are
+    shared. They are shuffled in compressed bundles instead of a row each.
+    """
+    deal = partial(_deal_seats, parts=seats // _SEATS_PER_PART + 1)
+    bundles = items.mapInArrow(deal, "part bigint, bundle binary")
+    by_part = bundles.repartition("part").sortWithinPartitions("part")
+    return stored(by_part.mapInArrow(_drop_lone, "node bigint, size int, buckets array<bigint>"))
+
+
+def _deal_seats(batches: Iterable[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        buckets = batch["buckets"].flatten().to_numpy()
+        if not len(buckets):
+            continue
+        order = np.argsort(buckets)
+        buckets, rows = buckets[order], batch["buckets"].value_parent_indices().to_numpy()[order]
+        nodes, sizes = batch["node"].to_numpy()[rows], batch["size"].to_numpy()[rows]
+        # Two members show that a bucket is shared, so the rest of a crowd can go to any part.
+        is_shared = np.zeros(len(buckets), bool)
+        is_shared[2:] = buckets[2:] == buckets[:-2]
+        part = (mix(np.where(is_shared, nodes, buckets)) % parts).astype(np.min_scalar_type(parts))
+        order = np.argsort(part, kind="stable")
+        columns = [column[order] for column in (buckets, nodes, sizes, is_shared)]
+        runs = run_offsets(part[order])
+        bundles = [deflate(*(column[a:b] for column in columns)) for a, b in pairwise(runs)]
+        yield pa.record_batch({"part": part[order[runs[:-1]]].astype(np.int64), "bundle": bundles})
+
+
+def _drop_lone(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _, parts in groups(batches, "part"):
+        bundles = (bundle.as_py() for part in parts for bundle in part["bundle"])
+        buckets, nodes, sizes, is_shared = np.hstack(list(map(inflate, bundles)))
+        _, places, members = np.unique(buckets, return_inverse=True, return_counts=True)
+        kept = np.flatnonzero(is_shared | (members[places] > 1))
+        yield pa.record_batch(
+            {
+                "node": nodes[kept],
+                "size": sizes[kept].astype(np.int32),
+                "buckets": as_lists(buckets[kept], np.arange(len(kept) + 1)),
+            }
+        )
+
+
 def _shared_seats(items: DataFrame, block_items: int) -> DataFrame:
     """The members of buckets with several. Of small buckets with equal members, one is enough."""
     weight = F.least(F.greatest("size", F.lit(BLOCK_BYTES // block_items)), F.lit(BLOCK_BYTES // 2))

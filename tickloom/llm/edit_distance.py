@@ -2,6 +2,11 @@
 
 from collections import defaultdict
 
+import numpy as np
+
+from tickloom.llm.arrays import distinct_per_run, mix, offsets_of, owners, ranges
+
+_PAIRS_AT_ONCE = 2048
 # How many words of each line to skip when looking for their next agreement, nearest first.
 _SKIPS = sorted(((left, right) for left in range(4) for right in range(4)), key=sum)[1:]
 
@@ -36,6 +41,27 @@ def is_similar(first: str, second: str, similarity: float) -> bool:
     return _rewriting_cost(first, second) <= allowed or edit_distance(first, second) <= allowed
 
 
+def may_be_similar(lines: list[str], similarity: float) -> np.ndarray:
+    """A square matrix that is false only where two lines are certainly not `is_similar`.
+
+    With a mark at each end, n characters make n + 1 adjacent pairs, and an edit spoils at most two.
+    """
+    lengths = np.array(list(map(len, lines)), np.int32)
+    codes = np.frombuffer("\n".join(["", *lines, ""]).encode("utf-32-le"), "<u4").astype(np.int64)
+    offsets = offsets_of(lengths + 1)
+    pairs, counts, _ = distinct_per_run(mix(codes[:-1] << 32 | codes[1:]), offsets)
+    numbered = pairs.repeat(counts) + ranges(0, counts).view(np.uint64)
+    kinds, columns = np.unique(numbered, return_inverse=True)
+    rows, common = owners(offsets), np.zeros((len(lines), len(lines)), np.int32)
+    turns, columns = np.divmod(columns, _PAIRS_AT_ONCE)
+    for turn in range(turns.max() + 1):
+        present = np.zeros((len(lines), min(len(kinds), _PAIRS_AT_ONCE)), np.float32)
+        present[rows[turns == turn], columns[turns == turn]] = 1
+        common += (present @ present.T).astype(np.int32)
+    needed = lengths + 1 - 2 * ((1 - similarity) * lengths + 1e-9).astype(np.int32)
+    return common >= np.where(lengths[:, None] > lengths, needed[:, None], needed)
+
+
 def _rewriting_cost(first: str, second: str) -> int:
     """An upper bound on the distance in linear time: rewrite the stretches of unequal words."""
     left, right = first.split(" "), second.split(" ")

@@ -8,8 +8,12 @@ only, so replacing it disturbs at most six and leaves the others whole.
 A short line has too few words for that, so it gets a few more blocks, each voted on by all but one
 part of the line. Whichever word is replaced, one of them is left whole.
 
-Lines that share a block are linked if their edit similarity confirms it. Equal normal forms are
-always found; the chance of finding an altered line falls with the share of its words that changed.
+Several changed words disturb every block. So a line also gets 32 min-wise samples of four words.
+The chance that two lines have one in common depends on the share of their text in changed words,
+not on the number of these words.
+
+Lines that share a block or a sample are linked if their edit similarity confirms it. Equal normal
+forms are always found. Lines in which most words are changed a little, as by typos, may be missed.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -31,12 +35,11 @@ from tickloom.llm.arrays import (
     offsets_of,
     owners,
     ranges,
-    run_offsets,
     run_sums,
 )
 from tickloom.llm.batches import slice_limits, slices
-from tickloom.llm.buckets import BLOCK_ITEMS, linked_groups
-from tickloom.llm.edit_distance import is_similar
+from tickloom.llm.buckets import BLOCK_ITEMS, linked_groups, without_lone_buckets
+from tickloom.llm.edit_distance import is_similar, may_be_similar
 from tickloom.llm.frames import (
     ROW_KEY_TYPE,
     limit_batches,
@@ -56,14 +59,18 @@ from tickloom.llm.words import Words, normal_words
 
 BLOCKS = 8
 _BLOCK_BITS = 32
-# Lines that share a block but differ in more bits than this share it by chance.
+# Lines that differ in more bits than this may have met by chance, and are worth screening.
 CHANCE_BITS = 64
 SHORT_LINE_WORDS = 32
+SAMPLES = 32
+_SAMPLE_WORDS = 4
+# Longer words weigh no more in a sample. A width takes the four lowest bits of a feature.
+_HEAVIEST_WIDTH = 8
 _QUARTERS = 4
 # A part of a line that is no larger can change entirely and leave the line similar.
 _SMALL_SHARE = 0.2
 _VOTES_PER_BYTE = 255
-_BLOCK_COLUMNS = "blocks array<int>, gapped array<bigint>"
+_BLOCK_COLUMNS = "blocks array<int>, gapped array<bigint>, samples array<bigint>"
 # With fewer voters, unrelated lines would share a block through their most common words.
 _LEAST_VOTERS = 6
 # Every choice of three blocks, as a number with a byte of 0 or 1 for each block.
@@ -159,6 +166,35 @@ def gapped_hashes(words: Words) -> np.ndarray:
     return blocks
 
 
+def sampled_hashes(words: Words) -> pa.ListArray:
+    """Per text of over four words, distinct hashes of the four that come first in random orders.
+
+    Each repeat of a word counts as another word. Longer words tend to come first: changing them
+    takes more edits, and unrelated texts have mostly short ones in common.
+    """
+    widths = np.minimum(words.lengths, _HEAVIEST_WIDTH).view(np.uint64)
+    distinct, repeats, _ = distinct_per_run(words.hashes >> 20 << 20 | widths << 16, words.offsets)
+    distinct, counts = distinct.repeat(repeats), np.diff(words.offsets)
+    features = mix(distinct + ranges(0, repeats).view(np.uint64) * GOLDEN)
+    handicaps = 255 // (distinct & 15) ** 2
+    # A word's tag is its text, a rank of 24 bits and its place, so one sort orders all texts.
+    place_bits = int(counts.max(initial=0)).bit_length()
+    tags = (owners(words.offsets) << 24 + place_bits | ranges(0, counts)).view(np.uint64)
+    is_sampled = counts > _SAMPLE_WORDS
+    starts = words.offsets[:-1][is_sampled, None]
+    samples = np.empty((len(starts), SAMPLES), np.uint64)
+    for number, multiplier in enumerate(mix(np.arange(1, SAMPLES + 1)) | 1):
+        ordered = (features * multiplier >> 48) * handicaps << place_bits | tags
+        ordered.sort()
+        places = ordered[starts + np.arange(_SAMPLE_WORDS)] & (1 << place_bits) - 1
+        samples[:, number] = features[starts + places.view(np.int64)].sum(axis=1) >> 1
+    samples = np.sort(samples.view(np.int64))
+    is_new = np.diff(samples, prepend=-1) != 0
+    sizes = np.zeros_like(counts)
+    sizes[is_sampled] = is_new.sum(axis=1)
+    return as_lists(samples[is_new], offsets_of(sizes))
+
+
 def word_features(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """Each text's distinct word hashes, with its few numbers as one word, and their offsets."""
     is_number = _are_numbers(words)
@@ -222,8 +258,10 @@ def _repeats(docs: DataFrame, settings: LineSettings) -> DataFrame:
     copies = stored(_equal_lines(lines))
     buckets = F.array(*(F.col("blocks")[n] + F.lit(n + 1 << _BLOCK_BITS) for n in range(BLOCKS)))
     originals = lines.join(sized(copies.where("node != original").select("node")), "node", "anti")
+    in_blocks = originals.select("node", "size", F.concat(buckets, "gapped").alias("buckets"))
+    in_samples = originals.select("node", "size", F.col("samples").alias("buckets"))
     roots = linked_groups(
-        originals.select("node", "size", F.concat(buckets, "gapped").alias("buckets")),
+        in_blocks.union(without_lone_buckets(in_samples, SAMPLES * lines.count())),
         partial(_fetch_lines, lines=lines, texts=texts),
         partial(_compare, settings=settings),
         settings.block_items,
@@ -263,7 +301,7 @@ def _fetch_lines(nodes: DataFrame, lines: DataFrame, texts: DataFrame) -> DataFr
         .groupBy("doc")
         .agg(F.collect_list(F.struct("node", "line_no")).alias("wanted"))
     )
-    columns = f"node bigint, {_BLOCK_COLUMNS}, line string"
+    columns = "node bigint, blocks array<int>, line string"
     return texts.join(sized(wanted), "doc").mapInArrow(_normalise_lines, columns).distinct()
 
 
@@ -297,19 +335,24 @@ def _normalise_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
             yield pa.record_batch(
                 {
                     "node": wanted.field("node")[start:stop],
-                    **_block_columns(words),
+                    "blocks": _fingerprints(words),
                     "line": list(forms),
                 }
             )
 
 
+def _fingerprints(words: Words) -> pa.ListArray:
+    return as_lists(sim_hashes(words).ravel(), BLOCKS * np.arange(len(words.offsets)))
+
+
 def _block_columns(words: Words) -> dict[str, pa.ListArray]:
-    """Each line's fingerprint, and its gapped blocks in use as buckets beyond those of the rest."""
+    """Each line's fingerprint and samples, and its gapped blocks in use as further buckets."""
     gapped = gapped_hashes(words)
     buckets = gapped + (np.arange(BLOCKS) + BLOCKS + 1 << _BLOCK_BITS)
     return {
-        "blocks": as_lists(sim_hashes(words).ravel(), BLOCKS * np.arange(len(words.offsets))),
+        "blocks": _fingerprints(words),
         "gapped": as_lists(buckets[gapped != 0], offsets_of(np.count_nonzero(gapped, axis=1))),
+        "samples": sampled_hashes(words),
     }
 
 
@@ -319,22 +362,11 @@ def _compare(
     fingerprints = tile["blocks"].flatten().to_numpy().view(np.uint64).reshape(len(tile), -1).T
     differing = np.bitwise_count(fingerprints[:, None] ^ fingerprints[:, :, None])
     plausible = differing.sum(axis=0, dtype=np.int16) <= CHANCE_BITS
-    # One word of very few moves the fingerprint far, but leaves a gapped block whole.
-    if not plausible.all():
-        for rows in _sharers(tile["gapped"]):
-            plausible[np.ix_(rows, rows)] = True
     lines = tile["line"].to_pylist()
+    if not plausible.all():
+        plausible = may_be_similar(lines, settings.similarity)
 
     def confirms(first: int, second: int) -> bool:
         return is_similar(lines[first], lines[second], settings.similarity)
 
     return plausible, confirms
-
-
-def _sharers(buckets: pa.ListArray) -> Iterator[np.ndarray]:
-    """For each bucket that several rows have, the numbers of these rows."""
-    values = buckets.flatten().to_numpy()
-    order = np.argsort(values)
-    rows = owners(offsets_of(buckets.value_lengths().to_numpy()))[order]
-    runs = run_offsets(values[order])
-    return (rows[runs[run] : runs[run + 1]] for run in np.flatnonzero(np.diff(runs) > 1))
