@@ -134,10 +134,23 @@ def test_a_small_word_replaced_anywhere_in_a_short_line_leaves_a_block_whole(siz
     assert ((first == second) & (first != 0)).any(axis=1).all()
 
 
-def test_gapped_blocks_skip_long_lines_and_long_values_in_a_template():
+def test_gapped_blocks_skip_long_lines_but_gather_long_values_in_a_template():
     assert not gapped(["", "word", prose(40, 0)]).any()
     blocks = gapped([f"your order is {'x' * 9}{number}" for number in range(50)])
-    assert not (blocks == blocks[0]).all(axis=0)[blocks[0] != 0].any()
+    assert (blocks == blocks[0]).all(axis=0)[blocks[0] != 0].sum() == 1
+
+
+def test_edit_similarity_decides_on_short_lines_with_other_numbers_or_long_words(spark):
+    # This boilerplate and its misspelling are made up for the test.
+    lines = ["Last updated 2024-03-15", "Last updated 2024-03-26", "Last updated 2023-04-17"]
+    lines += ["Subscribe to our newsletter", "Subscribe to our newsleter"]
+    lines += ["Your order is 1234567890", "Your order is 9081726354", "Your order is dispatched"]
+    roots = roots_by_all_pairs(lines)
+    assert list(roots.values()) == [0, 0, 0, 3, 3, 5, 6, 7]
+    assert_rows(
+        line_dedup.repeated_lines(documents(spark, enumerate(lines))),
+        [(line, 0, root, 0) for line, root in roots.items() if line != root],
+    )
 
 
 def test_short_lines_with_one_other_word_are_grouped_as_by_comparing_all_pairs(spark):
@@ -167,7 +180,7 @@ def test_texts_are_rewritten_and_odd_rows_survive(spark):
         (1, "One\n\n---\nsign  up\r\n\n---\nONE\ntwo\n", "One\n\n---\n\n---\ntwo\n", 2),
         (2, "two\nSIGN UP", "", 2),
         (2, f"{dated}\n{dated.replace('2019', '2020')}", dated, 1),
-        (2, "1 2 3\n1 2 4", "1 2 3\n1 2 4", 0),
+        (2, "1 2 3\n1 2 4\n1 5 6", "1 2 3\n1 5 6", 1),
         (3, None, None, 0),
         (4, "", "", 0),
         *[(5, "twice\ntwo", "twice", 1)] * 2,

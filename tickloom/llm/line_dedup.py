@@ -6,7 +6,8 @@ fewer than eight bits always share a block. The projection is sparse: a word vot
 only, so replacing it disturbs at most six and leaves the others whole.
 
 A short line has too few words for that, so it gets a few more blocks, each voted on by all but one
-part of the line. Whichever word is replaced, one of them is left whole.
+part of the line. Whichever word is replaced, one of them is left whole. A date or a time is several
+words, so a line with numbers gets one more block that leaves out all of them.
 
 Several changed words disturb every block. So a line also gets 32 min-wise samples of four words.
 The chance that two lines have one in common depends on the share of their text in changed words,
@@ -141,31 +142,30 @@ def gapped_hashes(words: Words) -> np.ndarray:
     """Per short text, a block for each of its parts, on which the words of the rest vote by place.
 
     The parts are quarters, or single words in a text of fewer than eight. So two texts that differ
-    in one word, which is at most a fifth of each, always share a block.
-
-    The blocks of longer texts are 0, for unused, as are those that leave out no such word: they
-    would gather the dissimilar lines that fill one template with long values. Numbers do not count
-    as such words, because they are what tells rows of figures apart.
+    in one word, whatever it is, always share a block. Those of longer texts are 0, for unused.
     """
     counts = np.diff(words.offsets)
     short = np.flatnonzero((counts > 1) & (counts <= SHORT_LINE_WORDS))
     counts = counts[short]
     chosen, offsets = ranges(words.offsets[short], counts), offsets_of(counts)
-    texts, places, widths = owners(offsets), ranges(0, counts), words.lengths[chosen]
+    texts, places = owners(offsets), ranges(0, counts)
     parts = places * np.where(counts < BLOCKS, counts, _QUARTERS)[texts] // counts[texts]
-    is_small = widths <= _SMALL_SHARE * run_sums(widths + 1, offsets)[texts]
     cells = texts * BLOCKS + parts
-    left_out, small = (
-        np.bincount(counted, minlength=len(short) * BLOCKS).reshape(-1, BLOCKS)
-        for counted in (cells, cells[is_small & ~_are_numbers(words)[chosen]])
-    )
+    left_out = np.bincount(cells, minlength=len(short) * BLOCKS).reshape(-1, BLOCKS)
     features = words.hashes[chosen] ^ mix(counts[texts] * SHORT_LINE_WORDS + places)
     votes = _majorities(features, offsets, _ALL_BLOCKS_BUT[parts], counts[:, None] - left_out)
     blocks = np.zeros((len(words.offsets) - 1, BLOCKS), np.int32)
-    blocks[short] = np.where(small, votes | 1, 0)
+    blocks[short] = np.where(left_out, votes | 1, 0)
     return blocks
 
 
+def template_hashes(words: Words) -> np.ndarray:
+    """Per text with numbers, a block of its words by place, all numbers being alike; else 0."""
+    is_number, places = _are_numbers(words), ranges(1, np.diff(words.offsets)).view(np.uint64)
+    blocks = run_sums(mix(words.hashes * ~is_number ^ places * GOLDEN), words.offsets)
+    return np.where(run_sums(is_number, words.offsets, np.int64), blocks.astype(np.int32) | 1, 0)
+
+
 def sampled_hashes(words: Words) -> pa.ListArray:
     """Per text of over four words, distinct hashes of the four that come first in random orders.
 
@@ -347,8 +347,8 @@ def _fingerprints(words: Words) -> pa.ListArray:
 
 def _block_columns(words: Words) -> dict[str, pa.ListArray]:
     """Each line's fingerprint and samples, and its gapped blocks in use as further buckets."""
-    gapped = gapped_hashes(words)
-    buckets = gapped + (np.arange(BLOCKS) + BLOCKS + 1 << _BLOCK_BITS)
+    gapped = np.column_stack([gapped_hashes(words), template_hashes(words)])
+    buckets = gapped + (np.arange(BLOCKS + 1) + BLOCKS + 1 << _BLOCK_BITS)
     return {
         "blocks": _fingerprints(words),
         "gapped": as_lists(buckets[gapped != 0], offsets_of(np.count_nonzero(gapped, axis=1))),
