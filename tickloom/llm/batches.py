@@ -41,3 +41,21 @@ def groups(
 
     for value, parts in groupby(runs(), itemgetter(0)):
         yield value, map(itemgetter(1), parts)
+
+
+def whole_groups(
+    batches: Iterable[pa.RecordBatch], key: str, size: int
+) -> Iterator[pa.RecordBatch]:
+    """Batches of about `size` bytes that never part the rows of one value of the sorted `key`."""
+    held, held_bytes = [], 0
+    for batch in filter(len, batches):
+        held_bytes += batch.nbytes
+        if held_bytes >= size:
+            cut = run_offsets(batch[key].to_numpy())[-2]
+            if cut or (held and held[-1][key][-1] != batch[key][0]):
+                yield pa.concat_batches([*held, batch[:cut]])
+                batch = batch[cut:]
+                held, held_bytes = [], batch.nbytes
+        held.append(batch)
+    if held:
+        yield pa.concat_batches(held)

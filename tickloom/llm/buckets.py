@@ -12,14 +12,12 @@ the number of blocks that its outsiders fill.
 
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.llm.arrays import as_lists, deflate, inflate, mix, run_offsets
 from tickloom.llm.batches import groups
 from tickloom.llm.components import smallest_linked
 from tickloom.llm.frames import lookup, per_salt, salt_of, salts_used, sized, stored
@@ -28,7 +26,8 @@ BLOCK_BYTES = 2 << 20
 BLOCK_ITEMS = 1024
 _CROWDS_TRIED_FIRST = 2
 _LINKS_PER_BATCH = 1 << 16
-_SEATS_PER_PART = 1 << 19
+# Buckets up to this size share a host with all others that have the same first member.
+_HOSTED_BYTES = BLOCK_BYTES // 8
 
 # Takes a tile's rows. Returns a square matrix that is true for each pair that might be linked,
 # and the exact test for one pair of row numbers.
@@ -46,66 +45,34 @@ def linked_groups(
     `items` has a bigint `node`, its content's `size` in bytes and an array of `buckets`; it is
     read twice. `fetch` adds the columns that `compare` needs to a table of nodes.
     """
-    seats = stored(_shared_seats(items, block_items))
-    contents = stored(fetch(seats.select("node").distinct()))
-    roots = smallest_linked(_links(_single_block_tiles(seats), contents, compare))
-    crowded = seats.where("blocks > 1")
-    if crowded.isEmpty():
-        return roots
-    return smallest_linked(roots.union(_links(_outsider_tiles(crowded, roots), contents, compare)))
+    link = partial(_links, compare=compare)
+    return seated_groups(_shared_seats(items), fetch, link, block_items)
 
 
-def without_lone_buckets(items: DataFrame, seats: int) -> DataFrame:
-    """A row like those of `items` for each member of each bucket that has several.
+def seated_groups(
+    seats: DataFrame,
+    fetch: Callable[[DataFrame], DataFrame],
+    link: Callable[[DataFrame, DataFrame], DataFrame],
+    block_items: int = BLOCK_ITEMS,
+) -> DataFrame:
+    """`linked_groups` from the members (`bucket`, `node`, `size`) of the buckets with several.
 
-    This is for items with many non-negative `buckets`, about `seats` in all, of which few are
-    shared. They are shuffled in compressed bundles instead of a row each.
+    `link` turns tiles (`node`, `root`, `tile`, `host`) and the fetched rows into links. The tiles
+    of one host are few and tend to overlap, so it may pay to compare them in one task.
     """
-    deal = partial(_deal_seats, parts=seats // _SEATS_PER_PART + 1)
-    bundles = items.mapInArrow(deal, "part bigint, bundle binary")
-    by_part = bundles.repartition("part").sortWithinPartitions("part")
-    return stored(by_part.mapInArrow(_drop_lone, "node bigint, size int, buckets array<bigint>"))
-
-
-def _deal_seats(batches: Iterable[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        buckets = batch["buckets"].flatten().to_numpy()
-        if not len(buckets):
-            continue
-        order = np.argsort(buckets)
-        buckets, rows = buckets[order], batch["buckets"].value_parent_indices().to_numpy()[order]
-        nodes, sizes = batch["node"].to_numpy()[rows], batch["size"].to_numpy()[rows]
-        # Two members show that a bucket is shared, so the rest of a crowd can go to any part.
-        is_shared = np.zeros(len(buckets), bool)
-        is_shared[2:] = buckets[2:] == buckets[:-2]
-        part = (mix(np.where(is_shared, nodes, buckets)) % parts).astype(np.min_scalar_type(parts))
-        order = np.argsort(part, kind="stable")
-        columns = [column[order] for column in (buckets, nodes, sizes, is_shared)]
-        runs = run_offsets(part[order])
-        bundles = [deflate(*(column[a:b] for column in columns)) for a, b in pairwise(runs)]
-        yield pa.record_batch({"part": part[order[runs[:-1]]].astype(np.int64), "bundle": bundles})
-
-
-def _drop_lone(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, parts in groups(batches, "part"):
-        bundles = (bundle.as_py() for part in parts for bundle in part["bundle"])
-        buckets, nodes, sizes, is_shared = np.hstack(list(map(inflate, bundles)))
-        _, places, members = np.unique(buckets, return_inverse=True, return_counts=True)
-        kept = np.flatnonzero(is_shared | (members[places] > 1))
-        yield pa.record_batch(
-            {
-                "node": nodes[kept],
-                "size": sizes[kept].astype(np.int32),
-                "buckets": as_lists(buckets[kept], np.arange(len(kept) + 1)),
-            }
-        )
+    seats = stored(_distinct_seats(seats, block_items))
+    contents = stored(fetch(seats.select("node").distinct()))
+    roots = smallest_linked(link(_single_block_tiles(seats), contents))
+    crowded = seats.where("blocks > 1")
+    if crowded.isEmpty():
+        return roots
+    return smallest_linked(roots.union(link(_outsider_tiles(crowded, roots), contents)))
 
 
-def _shared_seats(items: DataFrame, block_items: int) -> DataFrame:
-    """The members of buckets with several. Of small buckets with equal members, one is enough."""
-    weight = F.least(F.greatest("size", F.lit(BLOCK_BYTES // block_items)), F.lit(BLOCK_BYTES // 2))
-    seats = items.select("node", salt_of("node"), weight.alias("weight"), "buckets").select(
-        "node", "salt", "weight", F.explode("buckets").alias("bucket")
+def _shared_seats(items: DataFrame) -> DataFrame:
+    """The members of buckets with several."""
+    seats = items.select("node", salt_of("node"), "size", "buckets").select(
+        "node", "salt", "size", F.explode("buckets").alias("bucket")
     )
     shared = (
         seats.groupBy("bucket")
@@ -113,19 +80,27 @@ def _shared_seats(items: DataFrame, block_items: int) -> DataFrame:
         .where("members > 1")
         .drop("members")
     )
-    seats = stored(seats.join(lookup(per_salt(shared)), ["bucket", "salt"], "left_semi"))
+    return seats.join(lookup(per_salt(shared)), ["bucket", "salt"], "left_semi")
+
+
+def _distinct_seats(seats: DataFrame, block_items: int) -> DataFrame:
+    """Seats with their bucket's `blocks` and `host`. Of equal small buckets, one is enough."""
+    weight = F.least(F.greatest("size", F.lit(BLOCK_BYTES // block_items)), F.lit(BLOCK_BYTES // 2))
+    seats = stored(seats.select("bucket", "node", salt_of("node"), weight.alias("weight")))
     buckets = seats.groupBy("bucket").agg(
-        _blocks_for(F.sum("weight")).alias("blocks"),
+        F.sum("weight").alias("weight"),
         F.min("node").alias("first_node"),
         F.bit_xor(F.xxhash64("node")).alias("roster"),
         salts_used(),
     )
-    roster = F.expr("if(blocks = 1, roster, bucket)").alias("roster")
-    distinct = stored(buckets).groupBy("first_node", roster, "blocks", "salts").agg(
+    blocks = _blocks_for(F.col("weight"))
+    roster = F.when(blocks == 1, F.col("roster")).otherwise(F.col("bucket")).alias("roster")
+    distinct = buckets.groupBy("first_node", roster, "weight", "salts").agg(
         F.min("bucket").alias("bucket")
     )
-    chosen = lookup(per_salt(distinct.select("bucket", "blocks", "salts")))
-    return seats.join(chosen, ["bucket", "salt"])
+    host = F.xxhash64("first_node", F.pmod("bucket", F.ceil(F.col("weight") / _HOSTED_BYTES)))
+    chosen = distinct.select("bucket", blocks.alias("blocks"), host.alias("host"), "salts")
+    return seats.join(lookup(per_salt(chosen)), ["bucket", "salt"])
 
 
 def _blocks_for(weight: Column) -> Column:
@@ -139,13 +114,15 @@ def _block_among(blocks: str) -> Column:
 def _single_block_tiles(seats: DataFrame) -> DataFrame:
     """Every small bucket, and each item's block in a few of its crowded buckets."""
     by_chance = Window.partitionBy("node").orderBy(F.col("blocks") == 1, F.hash("bucket", "node"))
+    tile = F.xxhash64("bucket", _block_among("blocks"))
     return (
         seats.withColumn("choice", F.row_number().over(by_chance))
         .where(f"blocks = 1 OR choice <= {_CROWDS_TRIED_FIRST}")
         .select(
             "node",
             F.col("node").alias("root"),
-            F.xxhash64("bucket", _block_among("blocks")).alias("tile"),
+            tile.alias("tile"),
+            F.when(F.col("blocks") == 1, F.col("host")).otherwise(tile).alias("host"),
         )
     )
 
@@ -176,7 +153,7 @@ def _outsider_tiles(seats: DataFrame, roots: DataFrame) -> DataFrame:
         .withColumn("block", block)
         .withColumn("partner", F.explode(F.sequence(F.lit(0).cast("bigint"), partners - 1)))
         .where("partner != block")
-        .select("node", "root", tile.alias("tile"))
+        .select("node", "root", tile.alias("tile"), tile.alias("host"))
     )
 
 

@@ -3,10 +3,18 @@
 from collections import defaultdict
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from tickloom.llm.arrays import distinct_per_run, mix, offsets_of, owners, ranges
 
 _PAIRS_AT_ONCE = 2048
+# The rows of the distance table that one machine word holds.
+_STRIP = 64
+# Fewer or longer pairs are quicker to compare one by one.
+_FEWEST_IN_STEP = 32
+_LONGEST_IN_STEP = 4096
+_MOST_IN_STEP = 1 << 12
+_CELLS_IN_STEP = 1 << 21
 # How many words of each line to skip when looking for their next agreement, nearest first.
 _SKIPS = sorted(((left, right) for left in range(4) for right in range(4)), key=sum)[1:]
 
@@ -62,6 +70,111 @@ def may_be_similar(lines: list[str], similarity: float) -> np.ndarray:
     return common >= np.where(lengths[:, None] > lengths, needed[:, None], needed)
 
 
+class Lines:
+    """Lines laid out as one array of small numbers, for testing many pairs of them in step."""
+
+    def __init__(self, lines: list[str]):
+        self._lines = lines
+        self._lengths = np.array(list(map(len, lines)), np.int64)
+        self._starts = offsets_of(self._lengths + _STRIP)[:-1] + _STRIP
+        # An equal ending changes no distance, so a last strip may run on into the padding.
+        codes = np.frombuffer((" " * _STRIP).join(["", *lines, ""]).encode("utf-32-le"), "<u4")
+        is_used = np.zeros(codes.max() + 1, bool)
+        is_used[codes] = True
+        self._letters = np.count_nonzero(is_used)
+        self._text = (np.cumsum(is_used) - 1).astype(np.min_scalar_type(self._letters))[codes]
+
+    def are_similar(self, first: np.ndarray, second: np.ndarray, similarity: float) -> np.ndarray:
+        """`is_similar` for each pair of line numbers."""
+        is_shorter = self._lengths[first] <= self._lengths[second]
+        pairs = np.where(is_shorter, [first, second], [second, first])
+        starts, lengths = self._starts[pairs], self._lengths[pairs]
+        allowed = ((1 - similarity) * lengths[1] + 1e-9).astype(np.int64)
+        before = _equal_letters(self._text, starts, lengths[0])
+        starts, lengths = starts + before, lengths - before
+        lengths -= _equal_letters(self._text[::-1], len(self._text) - starts - lengths, lengths[0])
+        least, most = lengths[1] - lengths[0], lengths[1].copy()
+        chosen = np.flatnonzero((least <= allowed) & (allowed < most) & (most <= _LONGEST_IN_STEP))
+        chosen = chosen[np.argsort(-allowed[chosen])]
+        step = min(_MOST_IN_STEP, _CELLS_IN_STEP // self._letters)
+        for some in np.array_split(chosen, len(chosen) // step + 1):
+            least[some], most[some] = self._bounds(starts[:, some], lengths[:, some], allowed[some])
+        similar = most <= allowed
+        for pair in np.flatnonzero((least <= allowed) & ~similar):
+            left, right = self._lines[first[pair]], self._lines[second[pair]]
+            similar[pair] = is_similar(left, right, similarity)
+        return similar
+
+    def _bounds(
+        self, starts: np.ndarray, lengths: np.ndarray, allowed: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Per pair, a number that exceeds `allowed` only if the distance does, and an upper bound.
+
+        Myers' algorithm runs strip by strip, over just the diagonals that the allowed edits can
+        reach. Values never fall along the diagonal that ends in the distance, so most pairs are
+        decided before their last strip.
+        """
+        surplus = lengths[1] - lengths[0]
+        margin = (allowed - surplus) // 2
+        least, most, corner = surplus.copy(), lengths[1].copy(), margin.copy()
+        live = np.arange(len(allowed))
+        columns = np.arange(_STRIP + allowed.max(initial=0))[:, None]
+        slopes = np.where(columns < margin, np.int8(-1), np.int8(1))
+        done = 0
+        while len(live) >= _FEWEST_IN_STEP:
+            rows, first_columns = starts[0, live] + done, starts[1, live] + done - margin[live]
+            slopes = slopes[: _STRIP + allowed[live[0]]]
+            self._cross_strip(rows, first_columns, _STRIP + allowed[live], slopes)
+            done += _STRIP
+            is_before = columns[: len(slopes)] < (_STRIP + surplus + margin)[live]
+            least[live] = corner[live] + _STRIP + (slopes * is_before).sum(axis=0, dtype=np.int16)
+            most[live] = least[live] + np.maximum(lengths[0, live] - done, 0)
+            corner[live] += _STRIP + slopes[:_STRIP].sum(axis=0, dtype=np.int16)
+            is_open = (least[live] <= allowed[live]) & (allowed[live] < most[live])
+            live, kept = live[is_open], slopes[_STRIP:].compress(is_open, axis=1)
+            slopes = np.vstack([kept, np.ones((_STRIP, len(live)), np.int8)])
+        return least, most
+
+    def _cross_strip(
+        self, rows: np.ndarray, columns: np.ndarray, widths: np.ndarray, slopes: np.ndarray
+    ) -> None:
+        """Turn the `slopes` along the top of each pair's strip into those along its bottom.
+
+        The pairs come widest first, so those that reach a column are always the first few.
+        """
+        tables = np.arange(len(rows)) * self._letters
+        places = np.zeros(len(rows) * self._letters, np.int64)
+        for row, bit in enumerate(1 << np.arange(_STRIP)):
+            np.add.at(places, tables + self._text[row:].take(rows), bit)
+        rises, falls = np.full(len(rows), -1), np.zeros(len(rows), np.int64)
+        ups, downs = slopes > 0, slopes < 0
+        for column, count in enumerate(np.searchsorted(-widths, -np.arange(widths[0])).tolist()):
+            rises, falls = rises[:count], falls[:count]
+            up, down = ups[column, :count], downs[column, :count]
+            letters = self._text.take(columns[:count] + column, mode="clip")
+            carry = down.astype(np.int64)
+            free = places.take(tables[:count] + letters) | falls | carry
+            level = ((free & rises) + rises) ^ rises | free
+            grows, shrinks = falls | ~(level | rises), level & rises
+            grown = grows + grows | up
+            np.less(grows, 0, out=up)
+            np.less(shrinks, 0, out=down)
+            rises, falls = shrinks + shrinks | carry | ~(level | grown), level & grown
+        np.subtract(ups.view(np.int8), downs.view(np.int8), out=slopes)
+
+
+def _equal_letters(text: np.ndarray, starts: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """For how many letters, up to its limit, the text is the same from each pair of `starts` on."""
+    windows, counts = sliding_window_view(text, _STRIP), np.zeros_like(limits)
+    live = np.flatnonzero(limits)
+    while len(live):
+        differs = np.not_equal(*windows[starts[:, live] + counts[live]])
+        has_ended = differs.any(axis=1)
+        counts[live] += np.where(has_ended, differs.argmax(axis=1), _STRIP)
+        live = live[~has_ended & (counts[live] < limits[live])]
+    return np.minimum(counts, limits)
+
+
 def _rewriting_cost(first: str, second: str) -> int:
     """An upper bound on the distance in linear time: rewrite the stretches of unequal words."""
     left, right = first.split(" "), second.split(" ")

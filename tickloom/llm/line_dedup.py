@@ -17,9 +17,9 @@ Lines that share a block or a sample are linked if their edit similarity confirm
 forms are always found. Lines in which most words are changed a little, as by typos, may be missed.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import combinations
+from itertools import combinations, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -30,17 +30,18 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import (
     GOLDEN,
-    as_lists,
     distinct_per_run,
     mix,
     offsets_of,
     owners,
     ranges,
+    run_offsets,
     run_sums,
 )
 from tickloom.llm.batches import slice_limits, slices
-from tickloom.llm.buckets import BLOCK_ITEMS, linked_groups, without_lone_buckets
-from tickloom.llm.edit_distance import is_similar, may_be_similar
+from tickloom.llm.buckets import BLOCK_ITEMS, seated_groups
+from tickloom.llm.bundles import packed_buckets, shared_seats
+from tickloom.llm.edit_distance import Lines, may_be_similar
 from tickloom.llm.frames import (
     ROW_KEY_TYPE,
     limit_batches,
@@ -56,6 +57,7 @@ from tickloom.llm.frames import (
     unpacked,
     with_totals,
 )
+from tickloom.llm.pair_links import Screen, Test, links_by_pairs
 from tickloom.llm.words import Words, normal_words
 
 BLOCKS = 8
@@ -71,7 +73,7 @@ _QUARTERS = 4
 # A part of a line that is no larger can change entirely and leave the line similar.
 _SMALL_SHARE = 0.2
 _VOTES_PER_BYTE = 255
-_BLOCK_COLUMNS = "blocks array<int>, gapped array<bigint>, samples array<bigint>"
+_RANKS_AT_ONCE = 1 << 18
 # With fewer voters, unrelated lines would share a block through their most common words.
 _LEAST_VOTERS = 6
 # Every choice of three blocks, as a number with a byte of 0 or 1 for each block.
@@ -166,8 +168,8 @@ def template_hashes(words: Words) -> np.ndarray:
     return np.where(run_sums(is_number, words.offsets, np.int64), blocks.astype(np.int32) | 1, 0)
 
 
-def sampled_hashes(words: Words) -> pa.ListArray:
-    """Per text of over four words, distinct hashes of the four that come first in random orders.
+def sampled_hashes(words: Words) -> np.ndarray:
+    """Per text of over four words, hashes of the four that come first in random orders; else 0.
 
     Each repeat of a word counts as another word. Longer words tend to come first: changing them
     takes more edits, and unrelated texts have mostly short ones in common.
@@ -176,23 +178,15 @@ def sampled_hashes(words: Words) -> pa.ListArray:
     distinct, repeats, _ = distinct_per_run(words.hashes >> 20 << 20 | widths << 16, words.offsets)
     distinct, counts = distinct.repeat(repeats), np.diff(words.offsets)
     features = mix(distinct + ranges(0, repeats).view(np.uint64) * GOLDEN)
-    handicaps = 255 // (distinct & 15) ** 2
-    # A word's tag is its text, a rank of 24 bits and its place, so one sort orders all texts.
-    place_bits = int(counts.max(initial=0)).bit_length()
-    tags = (owners(words.offsets) << 24 + place_bits | ranges(0, counts)).view(np.uint64)
-    is_sampled = counts > _SAMPLE_WORDS
-    starts = words.offsets[:-1][is_sampled, None]
-    samples = np.empty((len(starts), SAMPLES), np.uint64)
-    for number, multiplier in enumerate(mix(np.arange(1, SAMPLES + 1)) | 1):
-        ordered = (features * multiplier >> 48) * handicaps << place_bits | tags
-        ordered.sort()
-        places = ordered[starts + np.arange(_SAMPLE_WORDS)] & (1 << place_bits) - 1
-        samples[:, number] = features[starts + places.view(np.int64)].sum(axis=1) >> 1
-    samples = np.sort(samples.view(np.int64))
-    is_new = np.diff(samples, prepend=-1) != 0
-    sizes = np.zeros_like(counts)
-    sizes[is_sampled] = is_new.sum(axis=1)
-    return as_lists(samples[is_new], offsets_of(sizes))
+    handicaps = 255 // (distinct & 15).astype(np.uint8) ** 2
+    texts = np.argsort(counts)[np.count_nonzero(counts <= _SAMPLE_WORDS) :]
+    # Texts of about equal length are ranked together, so that little padding is needed.
+    turns = np.cumsum(counts[texts]) * SAMPLES // _RANKS_AT_ONCE + np.frexp(counts[texts] - 1)[1]
+    samples = np.zeros((len(counts), SAMPLES), np.int64)
+    for start, stop in pairwise(run_offsets(turns)):
+        some = texts[start:stop]
+        samples[some] = _first_words(features, handicaps, words.offsets[some], counts[some]).T >> 1
+    return samples
 
 
 def word_features(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -210,6 +204,37 @@ def chosen_blocks(features: np.ndarray) -> np.ndarray:
     return _BLOCK_CHOICES[(mix(features) >> 32).view(np.int64) * len(_BLOCK_CHOICES) >> 32]
 
 
+def _first_words(
+    features: np.ndarray, handicaps: np.ndarray, starts: np.ndarray, counts: np.ndarray
+) -> np.ndarray:
+    """By random order and text, the sum of the features that come first."""
+    # A word's tag is a rank of 24 bits and its place. Padding has the largest tag.
+    place_bits = int(counts.max() - 1).bit_length()
+    kind = np.uint32 if place_bits <= 8 else np.uint64
+    places = np.arange(counts.max())[:, None, None]
+    words = starts + np.minimum(places, counts - 1)
+    hashes, scales = features[words], handicaps[words].astype(kind) << place_bits
+    places = np.where(places < counts, places, -1).astype(kind)
+    multipliers = mix(np.arange(1, SAMPLES + 1))[:, None] | 1
+    sums = np.zeros((SAMPLES, len(starts)), np.uint64)
+    step = max(2 * _RANKS_AT_ONCE // words.size, 1)
+    for first in range(0, SAMPLES, step):
+        products = hashes * multipliers[first : first + step]
+        tags = products.view("<u2")[..., 3::4].astype(kind)
+        tags *= scales
+        tags |= places
+        passed = kind(0)
+        for taken in range(1, _SAMPLE_WORDS + 1):
+            gap = tags.min(axis=0) + 1
+            passed = passed + gap
+            place = (passed - 1 & (1 << place_bits) - 1).astype(np.int64)
+            sums[first : first + step] += features[starts + place]
+            if taken < _SAMPLE_WORDS:
+                # The smallest tag wraps around and becomes the largest.
+                tags -= gap
+    return sums
+
+
 def _are_numbers(words: Words) -> np.ndarray:
     """Whether each word begins with a digit."""
     return np.frombuffer(words.folded, np.uint8)[words.starts] - np.uint8(ord("0")) < 10
@@ -252,18 +277,15 @@ def _repeats(docs: DataFrame, settings: LineSettings) -> DataFrame:
     lines = stored(
         texts.mapInArrow(
             _fingerprint_lines,
-            f"doc {ROW_KEY_TYPE}, line_no int, size int, content bigint, {_BLOCK_COLUMNS}",
+            f"doc {ROW_KEY_TYPE}, line_no int, size int, content bigint, buckets binary",
         ).withColumn("node", F.monotonically_increasing_id())
     )
     copies = stored(_equal_lines(lines))
-    buckets = F.array(*(F.col("blocks")[n] + F.lit(n + 1 << _BLOCK_BITS) for n in range(BLOCKS)))
     originals = lines.join(sized(copies.where("node != original").select("node")), "node", "anti")
-    in_blocks = originals.select("node", "size", F.concat(buckets, "gapped").alias("buckets"))
-    in_samples = originals.select("node", "size", F.col("samples").alias("buckets"))
-    roots = linked_groups(
-        in_blocks.union(without_lone_buckets(in_samples, SAMPLES * lines.count())),
+    roots = seated_groups(
+        shared_seats(originals["node", "size", "buckets"], (BLOCKS + SAMPLES) * lines.count()),
         partial(_fetch_lines, lines=lines, texts=texts),
-        partial(_compare, settings=settings),
+        partial(links_by_pairs, compare=partial(_compare, settings=settings)),
         settings.block_items,
     )
     members = stored(lines.select("node", "doc", "line_no").join(_members(copies, roots), "node"))
@@ -274,7 +296,7 @@ def _repeats(docs: DataFrame, settings: LineSettings) -> DataFrame:
 
 def _equal_lines(lines: DataFrame) -> DataFrame:
     """The lines whose normal form occurs several times, each with one of them as its `original`."""
-    keyed = lines.select("node", salt_of("node"), "content", F.xxhash64("blocks").alias("words"))
+    keyed = lines.select("node", salt_of("node"), "content", F.xxhash64("buckets").alias("words"))
     forms = keyed.groupBy("content", "words").agg(
         F.min("node").alias("original"), F.count("*").alias("lines"), salts_used()
     )
@@ -301,7 +323,7 @@ def _fetch_lines(nodes: DataFrame, lines: DataFrame, texts: DataFrame) -> DataFr
         .groupBy("doc")
         .agg(F.collect_list(F.struct("node", "line_no")).alias("wanted"))
     )
-    columns = "node bigint, blocks array<int>, line string"
+    columns = "node bigint, line string"
     return texts.join(sized(wanted), "doc").mapInArrow(_normalise_lines, columns).distinct()
 
 
@@ -319,7 +341,7 @@ def _fingerprint_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordB
                 "line_no": numbers[start:stop],
                 "size": run_sums(words.lengths + 1, words.offsets, np.int32),
                 "content": run_sums(placed, words.offsets).view(np.int64),
-                **_block_columns(words),
+                "buckets": _buckets(words),
             }
             yield pa.record_batch(described).filter(counts > 0)
 
@@ -332,41 +354,27 @@ def _normalise_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
         for start, stop in slice_limits(lines):
             words = normal_words(lines[start:stop])
             forms = map(words.passage, words.offsets[:-1], words.offsets[1:] - 1)
-            yield pa.record_batch(
-                {
-                    "node": wanted.field("node")[start:stop],
-                    "blocks": _fingerprints(words),
-                    "line": list(forms),
-                }
-            )
-
-
-def _fingerprints(words: Words) -> pa.ListArray:
-    return as_lists(sim_hashes(words).ravel(), BLOCKS * np.arange(len(words.offsets)))
-
-
-def _block_columns(words: Words) -> dict[str, pa.ListArray]:
-    """Each line's fingerprint and samples, and its gapped blocks in use as further buckets."""
-    gapped = np.column_stack([gapped_hashes(words), template_hashes(words)])
-    buckets = gapped + (np.arange(BLOCKS + 1) + BLOCKS + 1 << _BLOCK_BITS)
-    return {
-        "blocks": _fingerprints(words),
-        "gapped": as_lists(buckets[gapped != 0], offsets_of(np.count_nonzero(gapped, axis=1))),
-        "samples": sampled_hashes(words),
-    }
-
-
-def _compare(
-    tile: pa.RecordBatch, settings: LineSettings
-) -> tuple[np.ndarray, Callable[[int, int], bool]]:
-    fingerprints = tile["blocks"].flatten().to_numpy().view(np.uint64).reshape(len(tile), -1).T
-    differing = np.bitwise_count(fingerprints[:, None] ^ fingerprints[:, :, None])
-    plausible = differing.sum(axis=0, dtype=np.int16) <= CHANCE_BITS
-    lines = tile["line"].to_pylist()
-    if not plausible.all():
-        plausible = may_be_similar(lines, settings.similarity)
-
-    def confirms(first: int, second: int) -> bool:
-        return is_similar(lines[first], lines[second], settings.similarity)
-
-    return plausible, confirms
+            yield pa.record_batch({"node": wanted.field("node")[start:stop], "line": list(forms)})
+
+
+def _buckets(words: Words) -> pa.BinaryArray:
+    """Each line's SimHash blocks, its gapped blocks in use, and its distinct samples."""
+    blocks = np.column_stack([sim_hashes(words), gapped_hashes(words), template_hashes(words)])
+    numbers, samples = np.arange(1, blocks.shape[1] + 1), np.sort(sampled_hashes(words))
+    buckets = np.hstack([blocks + (numbers << _BLOCK_BITS), samples])
+    is_used = np.hstack([(numbers <= BLOCKS) | (blocks != 0), np.diff(samples, prepend=0) != 0])
+    return packed_buckets(buckets[is_used], offsets_of(is_used.sum(axis=1)))
+
+
+def _compare(batch: pa.RecordBatch, settings: LineSettings) -> tuple[Screen, Test]:
+    lines = batch["line"].to_pylist()
+
+    def screen(rows: np.ndarray) -> np.ndarray:
+        fingerprints = sim_hashes(normal_words(batch["line"].take(rows))).view(np.uint64).T
+        differing = np.bitwise_count(fingerprints[:, None] ^ fingerprints[:, :, None])
+        plausible = differing.sum(axis=0, dtype=np.int16) <= CHANCE_BITS
+        if plausible.all():
+            return plausible
+        return may_be_similar([lines[row] for row in rows], settings.similarity)
+
+    return screen, partial(Lines(lines).are_similar, similarity=settings.similarity)
