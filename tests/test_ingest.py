@@ -1,5 +1,6 @@
 """Landing files and taking them into Bronze. The broken lines are made up for the tests."""
 
+import gzip
 import json
 import os
 from collections import Counter
@@ -79,6 +80,46 @@ def test_lines_are_numbered_within_their_files_across_splits(spark, store, tmp_p
     )
 
 
+def test_a_small_file_is_opened_only_once(store, tmp_path, monkeypatch):
+    (tmp_path / "ticks.json").write_text("one\n\nthree\n")
+    write_batch = store.write_batch
+
+    def write_after_blanking(*arguments):
+        (tmp_path / "ticks.json").write_text(" " * 11)
+        write_batch(*arguments)
+
+    monkeypatch.setattr(store, "write_batch", write_after_blanking)
+    bronze.ingest(store, str(tmp_path))
+    stored = store.read(tables.BRONZE_TICKS)
+    assert_rows(stored.select("_ingest_line", "raw_line"), [(1, "one"), (3, "three")])
+
+
+@pytest.mark.parametrize("whole_bytes", [0, 1 << 20], ids=["line by line", "in one piece"])
+def test_odd_files_give_the_lines_of_the_text_reader(store, tmp_path, whole_bytes, monkeypatch):
+    monkeypatch.setattr(landing, "WHOLE_FILE_BYTES", whole_bytes)
+    # The contents, corrupted or not, are made up for the test. Lines begin with their number.
+    contents = {
+        "ends [a]{b,c}*.json": b"1\r\n2\r\r\n4\n \t\n6",
+        "day=1/marked 100%+.json": "\ufeff1é\n2\ufeff\u2028\x0b\r".encode(),
+        "corrupted.json": b"1\xff\n\n3\xc3",
+        "packed.json.gz": gzip.compress(b"\n2\n3\n"),
+        "empty.json": b"",
+    }
+    (tmp_path / "day=1").mkdir()
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    with settings(store.spark, {"spark.sql.sources.binaryFile.maxLength": whole_bytes}):
+        bronze.ingest(store, str(tmp_path))
+    columns = ["_ingest_file", "hex(raw_line)"]
+    expected = landing.read_lines(store.spark, str(tmp_path)).selectExpr(*columns).collect()
+    stored = store.read(tables.BRONZE_TICKS)
+    assert len(expected) == 10 and stored.select("_ingest_ts").distinct().count() == 1
+    assert_rows(
+        stored.selectExpr(*columns, "_ingest_line"),
+        [(file, line, int(line[1])) for file, line in expected],
+    )
+
+
 def test_the_listing_has_empty_and_nested_files_but_no_hidden_ones(spark, tmp_path):
     sizes = {"failed.json": 0, "a/b/deep.json": 3, "_staging/x.json": 1, ".tmp": 1}
     for name, size in sizes.items():

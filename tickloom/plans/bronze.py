@@ -55,7 +55,7 @@ def ingest(store: Store, source: str | DataFrame) -> None:
     if is_folder:
         folders.create(store.spark, source)
     with many_small_files(store.spark):
-        stream = landing.stream_splits(store.spark, source) if is_folder else source
+        stream = landing.stream_files(store.spark, source) if is_folder else source
         drain(each_batch(stream, append, store.claim(BRONZE_TICKS, "ingest")))
 
 

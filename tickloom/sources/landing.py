@@ -1,5 +1,6 @@
 """The landing folder: JSON-lines files that producers add and the ingest stream picks up."""
 
+import re
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager
@@ -23,6 +24,13 @@ ship_with_tasks(__name__)
 # A larger backlog is taken in several batches, so that a failure loses only the last one's work.
 BYTES_PER_BATCH = 1 << 40
 
+# Plain files up to this size are read in one piece.
+WHOLE_FILE_BYTES = 4 << 20
+
+_PLAIN_NAME = r"\.(json|jsonl|ndjson|txt)\z"
+_WHOLE_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_GLOB_SIGN = re.compile(r"[\\*?\[\]{}]")
+
 # By default a file stream skips files modified over a week before the newest one it has seen.
 _ANY_FILE_AGE = "36500d"
 
@@ -72,14 +80,51 @@ def read_lines(spark: SparkSession, landing: str) -> DataFrame:
     return _with_provenance(spark.read.text(landing, recursiveFileLookup=True))
 
 
-def stream_splits(spark: SparkSession, landing: str) -> DataFrame:
-    """Stream the landed files for `numbered`: with their blank lines, and each line's split."""
-    text = file_stream(spark).text(landing, recursiveFileLookup=True)
-    return text.select(*_provenance(), F.col("_metadata.file_block_start").alias("_split_start"))
+def stream_files(spark: SparkSession, landing: str) -> DataFrame:
+    """Stream a row per landed file for `numbered`, with the `text` of the small, plain ones.
+
+    Setting up Spark's line reader takes far longer than reading such a file.
+    """
+    reader = file_stream(spark).format("binaryFile").schema(_WHOLE_FILE)
+    files = reader.load(landing, recursiveFileLookup=True).select("*", *_provenance())
+    is_small = F.col("length") <= min(WHOLE_FILE_BYTES, _split_bytes(spark))
+    is_whole = is_small & F.col("path").rlike(_PLAIN_NAME)
+    whole = files.where(is_whole).withColumn("text", F.expr("try_validate_utf8(string(content))"))
+    # Spark opens a file only if it passes the filter on its length and its content is asked for.
+    others = files.where(~is_whole).withColumn("text", F.lit(None).cast("string"))
+    return whole.union(others).select("path", "text", "_ingest_file", "_ingest_ts")
 
 
-def numbered(splits: DataFrame) -> DataFrame:
-    """The rows of `stream_lines` for a batch of `stream_splits`, with `_ingest_line` (from 1).
+def numbered(files: DataFrame) -> DataFrame:
+    """The rows of `stream_lines` for a batch of `stream_files`, with `_ingest_line` (from 1).
+
+    Files without a `text`, which are large, compressed or not UTF-8, go to Spark's line reader.
+    """
+    files = materialize(files)
+    text = F.expr(r"if(startswith(text, '\uFEFF'), substr(text, 2), text)")
+    for line_end in ("\r\n", "\r"):
+        text = F.replace(text, F.lit(line_end), F.lit("\n"))
+    lines = (
+        files.select("*", F.posexplode(F.split(text, "\n")).alias("place", "raw_line"))
+        .where(has_content("raw_line"))
+        .selectExpr("raw_line", "_ingest_file", "_ingest_ts", "place + 1L AS _ingest_line")
+    )
+    unread = files.where("text IS NULL")
+    paths, time = unread.agg(F.collect_list("path"), F.max(F.unix_micros("_ingest_ts"))).first()
+    if not paths:
+        return lines
+    paths = [_GLOB_SIGN.sub(r"\\\g<0>", path) for path in paths]
+    splits = files.sparkSession.read.text(paths, recursiveFileLookup=True).select(
+        F.col("value").alias("raw_line"),
+        F.col("_metadata.file_path").alias("_ingest_file"),
+        F.timestamp_micros(F.lit(time)).alias("_ingest_ts"),
+        F.col("_metadata.file_block_start").alias("_split_start"),
+    )
+    return lines.unionByName(_numbered_splits(splits))
+
+
+def _numbered_splits(splits: DataFrame) -> DataFrame:
+    """The lines with content among those of whole files, numbered across each file's splits.
 
     A task reads each split in order and in one go, so row ids count its lines. A first pass finds
     where each split's ids start and how many lines of its file come before it.
@@ -127,16 +172,22 @@ def deliver(spark: SparkSession, landing: str, name: str, write: Callable[[str],
     return delivery
 
 
+def _split_bytes(spark: SparkSession) -> int:
+    """The size beyond which the session has a file read by several tasks."""
+    setting = spark.conf.get("spark.sql.files.maxPartitionBytes").lower()
+    number, unit = re.search(r"(\d+)([kmgtp]?)", setting).groups()
+    return int(number) << 10 * "bkmgtp".index(unit)
+
+
 def _provenance() -> list[Column]:
     return [
-        F.col("value").alias("raw_line"),
         F.col("_metadata.file_path").alias("_ingest_file"),
         F.current_timestamp().alias("_ingest_ts"),
     ]
 
 
 def _with_provenance(text: DataFrame) -> DataFrame:
-    return text.where(has_content("value")).select(*_provenance())
+    return text.where(has_content("value")).select(F.col("value").alias("raw_line"), *_provenance())
 
 
 def _list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
