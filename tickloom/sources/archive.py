@@ -5,7 +5,7 @@ import itertools
 import re
 import uuid
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import cache, partial
 from operator import itemgetter
 
 import pyarrow as pa
@@ -42,7 +42,8 @@ def restore_files(lines: DataFrame, folder: str, split_large: bool = True) -> No
     (
         lines.withColumn("piece", piece)
         .repartition("file_name", "piece")
-        .sortWithinPartitions("file_name", "piece", "line_no")
+        # Names tend to begin alike, so Spark sorts far faster with a hash in front.
+        .sortWithinPartitions(F.xxhash64("file_name"), "file_name", "piece", "line_no")
         .select("file_name", "piece", F.expr(r"coalesce(concat(raw_line, '\n'), '')"))
         .mapInArrow(partial(_write_files, folder), "written boolean")
         .write.format("noop")
@@ -87,8 +88,10 @@ def waves(lines: DataFrame, count: int, larger_first: bool = True) -> list[DataF
 
 def _write_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     file_system, root = task_file_system(folder)
+    create_once = cache(file_system.create_dir)
     for (name, piece), group in itertools.groupby(_texts(batches), itemgetter(0)):
         parent = f"{root}/piece-{piece}" if piece else root
+        create_once(parent)
         safe_name = _UNSAFE_IN_NAME.sub(lambda found: f"%{ord(found[0]):02X}", name)
         _write_file(file_system, parent, safe_name, map(itemgetter(1), group))
     yield from ()
@@ -110,7 +113,6 @@ def _write_file(
     hidden, path = f"{parent}/.{uuid.uuid4().hex}", f"{parent}/{name}"
     if file_system.get_file_info(path).is_file:
         return
-    file_system.create_dir(parent)
     with file_system.open_output_stream(hidden) as out:
         for position, text in enumerate(texts):
             if position == 0 and text[: len(codecs.BOM_UTF8)].to_pybytes() == codecs.BOM_UTF8:
