@@ -8,9 +8,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.samples import smallest_reachable
-from tickloom.llm import bundles, edit_distance, line_dedup, pair_links
+from tests.compare import assert_rows
+from tests.llm.samples import documents, prose, smallest_reachable, substituted
+from tests.llm.test_line_dedup import table_distance
+from tickloom.llm import bundles, edit_distance, frames, line_dedup, pair_links
 from tickloom.llm.arrays import mix, offsets_of
+from tickloom.llm.words import normal_words
 
 
 @pytest.mark.parametrize("similarity", [0, 0.5, 0.8, 0.95, 1])
@@ -36,6 +39,73 @@ def test_pairs_in_step_are_judged_by_their_exact_distance(similarity, letters, m
     assert table.are_similar(first, first + 1, similarity).tolist() == expected
 
 
+@pytest.mark.parametrize("columns", [1, 5, 128])
+def test_a_band_gives_the_exact_distance_up_to_its_limit(columns, monkeypatch):
+    monkeypatch.setattr(edit_distance, "_BAND_COLUMNS", columns)
+    rng = random.Random(6)
+    for size in [*range(60), 127, 128, 129, 300]:
+        first = "".join(rng.choices("ab漢😀 ", k=size))
+        altered = "".join(rng.choices([old, "", "c", old * 2], [9, 1, 1, 1])[0] for old in first)
+        for second in (first, altered, first[size // 4 :] + "c" * (size // 4), first[::-1], ""):
+            distance = table_distance(first, second)
+            assert edit_distance.edit_distance(first, second) == distance
+            for limit in {0, distance // 2, max(distance - 1, 0), distance, distance + 1, size * 3}:
+                for pair in ((first, second), (second, first)):
+                    found = edit_distance.edit_distance(*pair, limit)
+                    assert min(found, limit + 1) == min(distance, limit + 1)
+
+
+def test_unrelated_long_lines_are_told_apart_before_half_of_their_table_is_filled():
+    columns = []
+
+    class Watched(str):
+        def __getitem__(self, part):
+            columns.extend(characters := super().__getitem__(part))
+            return characters
+
+    rng = random.Random(7)
+    first, second = (Watched("".join(rng.choices("abcdefghij ", k=10_000))) for _ in range(2))
+    assert not edit_distance.is_similar(first, second, 0.8)
+    assert 0 < len(columns) < 5000
+
+
+def test_crowds_are_found_without_sorting_the_lone_keys(monkeypatch):
+    keys = (mix(np.arange(100_000)) >> 16).view(np.int64)
+    keys[:16], keys[16:31] = keys[0], keys[16]
+    sizes, argsort = [], np.argsort
+    monkeypatch.setattr(np, "argsort", lambda some: sizes.append(len(some)) or argsort(some))
+    places, counts = bundles._frequent(keys, 16)
+    assert sorted(places) == list(range(16)) and counts.tolist() == [16]
+    assert sum(sizes) < 1000
+
+
+def test_normal_forms_have_one_space_between_their_words():
+    lines = pa.array(["  One,\ttwo! ", "", "---", "ÉTÉ\u00a0—\u3000好", "x"])
+    forms = line_dedup._normal_forms(normal_words(lines))
+    assert forms.to_pylist() == ["one two", "", "", "été 好", "x"]
+
+
+@pytest.mark.parametrize("name", ["join_unsorted", "join_lookup"])
+def test_an_unsorted_join_gives_each_task_a_bounded_share(spark, name, monkeypatch):
+    monkeypatch.setattr(frames, "LOOKUP_BYTES", 1000)
+    monkeypatch.setattr(frames, "_TASK_BYTES", 1000)
+    rows = spark.range(1000).selectExpr("id % 600 AS key", "id")
+    other = spark.range(500).selectExpr("id AS key", "-id AS n")
+    joined = getattr(frames, name)(rows, other, "key")
+    assert_rows(joined, [(n % 600, n, -(n % 600)) for n in range(1000) if n % 600 < 500])
+    assert joined.rdd.getNumPartitions() > 500 * 24 // 1000
+    assert "Sort" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
+def test_near_copies_are_dropped_from_rows_that_come_many_times(spark):
+    line = prose(50, 1, per_line=50)
+    docs = documents(spark, [(1, line), (2, f"own\n{substituted(line, [7])}")] * 20)
+    assert_rows(
+        line_dedup.drop_repeated_lines(docs).select("doc_id", "text", "lines_removed"),
+        [(1, line, 0), (2, "own", 1)] * 20,
+    )
+
+
 @pytest.mark.parametrize("counts", [[5, 6, 8], [255, 256], [257, 300], [40_000]])
 def test_a_sample_has_the_words_that_sorting_puts_first(counts):
     offsets, features = offsets_of(np.array(counts)), mix(np.arange(sum(counts)) + 1)

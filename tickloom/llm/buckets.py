@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.batches import groups
 from tickloom.llm.components import smallest_linked
-from tickloom.llm.frames import lookup, per_salt, salt_of, salts_used, sized, stored
+from tickloom.llm.frames import join_lookup, lookup, per_salt, salt_of, salts_used, sized, stored
 
 BLOCK_BYTES = 2 << 20
 BLOCK_ITEMS = 1024
@@ -100,7 +100,7 @@ def _distinct_seats(seats: DataFrame, block_items: int) -> DataFrame:
     )
     host = F.xxhash64("first_node", F.pmod("bucket", F.ceil(F.col("weight") / _HOSTED_BYTES)))
     chosen = distinct.select("bucket", blocks.alias("blocks"), host.alias("host"), "salts")
-    return seats.join(lookup(per_salt(chosen)), ["bucket", "salt"])
+    return join_lookup(seats, per_salt(chosen), "bucket", "salt")
 
 
 def _blocks_for(weight: Column) -> Column:

@@ -101,7 +101,7 @@ def _drop_lone(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _frequent(keys: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
     """The places of the keys that occur `least` times or more, key by key, and their counts."""
     # Counting by the leading bits first leaves few keys to sort.
-    slots = keys >> 48 - (8 * len(keys) // least**2).bit_length()
+    slots = keys >> 48 - (4 * len(keys) // least).bit_length()
     places = np.flatnonzero((np.bincount(slots) >= least)[slots])
     places = places[np.argsort(keys[places])]
     counts = np.diff(run_offsets(keys[places]))

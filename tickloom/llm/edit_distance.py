@@ -1,7 +1,5 @@
 """Levenshtein distance, for confirming that two lines are nearly the same."""
 
-from collections import defaultdict
-
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
@@ -15,30 +13,49 @@ _FEWEST_IN_STEP = 32
 _LONGEST_IN_STEP = 4096
 _MOST_IN_STEP = 1 << 12
 _CELLS_IN_STEP = 1 << 21
+_COLUMNS_AT_ONCE = 16
+# Comparing a pair on its own takes about as long as this many more columns in every strip.
+_COLUMNS_PER_PAIR = 12
+# The band of a single pair moves down its table after this many columns.
+_BAND_COLUMNS = 128
 # How many words of each line to skip when looking for their next agreement, nearest first.
 _SKIPS = sorted(((left, right) for left in range(4) for right in range(4)), key=sum)[1:]
 
 
-def edit_distance(first: str, second: str) -> int:
+def edit_distance(first: str, second: str, limit: int | None = None) -> int:
     """The fewest insertions, deletions and substitutions of characters between two strings.
 
     Myers' bit-parallel algorithm: one integer holds the steps up, and one the steps down, of a
-    whole column of the distance table.
+    column of the distance table. With a `limit`, only the band of diagonals that so many edits can
+    reach is filled, and any number above the limit stands for a distance above it.
     """
     if len(first) < len(second):
         first, second = second, first
-    places: dict[str, int] = defaultdict(int)
-    for place, character in enumerate(first):
-        places[character] |= 1 << place
-    rises = everywhere = (1 << len(first)) - 1
-    falls = 0
-    for character in second:
-        free = places[character] | falls
-        level = (((free & rises) + rises) ^ rises | free) & everywhere
-        grows = (falls | everywhere ^ (level | rises)) << 1 | 1
-        rises = ((level & rises) << 1 | ~(level | grows)) & everywhere
-        falls = level & grows
-    return len(second) + rises.bit_count() - falls.bit_count()
+    limit = len(first) if limit is None else limit
+    least = surplus = len(first) - len(second)
+    margin, places = (limit - surplus) // 2, _places(first, set(second))
+    top = height = corner = rises = falls = 0
+    for start in range(0, len(second), _BAND_COLUMNS):
+        if least > limit:
+            break
+        characters = second[start : start + _BAND_COLUMNS]
+        dropped = max(start - margin, 0) - top
+        corner += _climb(rises, falls, dropped) + len(characters)
+        top, kept = top + dropped, height - dropped
+        diagonal = start + len(characters) + surplus - top
+        height = min(diagonal + margin, len(first) - top)
+        band = (1 << height) - 1
+        rises, falls = rises >> dropped | band >> kept << kept, falls >> dropped
+        matches = {character: places[character] >> top & band for character in set(characters)}
+        for character in characters:
+            free = matches[character] | falls
+            level = (((free & rises) + rises) ^ rises | free) & band
+            grows = (falls | band ^ (level | rises)) << 1 | 1
+            rises = ((level & rises) << 1 | band ^ (level | grows)) & band
+            falls = level & grows
+        # Values never fall along the diagonal that ends in the distance.
+        least = corner + _climb(rises, falls, diagonal)
+    return least
 
 
 def is_similar(first: str, second: str, similarity: float) -> bool:
@@ -46,7 +63,7 @@ def is_similar(first: str, second: str, similarity: float) -> bool:
     allowed = int((1 - similarity) * max(len(first), len(second)) + 1e-9)
     if abs(len(first) - len(second)) > allowed:
         return False
-    return _rewriting_cost(first, second) <= allowed or edit_distance(first, second) <= allowed
+    return _can_rewrite(first, second, allowed) or edit_distance(first, second, allowed) <= allowed
 
 
 def may_be_similar(lines: list[str], similarity: float) -> np.ndarray:
@@ -76,9 +93,10 @@ class Lines:
     def __init__(self, lines: list[str]):
         self._lines = lines
         self._lengths = np.array(list(map(len, lines)), np.int64)
-        self._starts = offsets_of(self._lengths + _STRIP)[:-1] + _STRIP
+        self._starts = offsets_of(self._lengths + _STRIP)[:-1] + _STRIP + _LONGEST_IN_STEP
         # An equal ending changes no distance, so a last strip may run on into the padding.
-        codes = np.frombuffer((" " * _STRIP).join(["", *lines, ""]).encode("utf-32-le"), "<u4")
+        padded = (" " * _STRIP).join([" " * _LONGEST_IN_STEP, *lines, " " * _LONGEST_IN_STEP])
+        codes = np.frombuffer(padded.encode("utf-32-le"), "<u4")
         is_used = np.zeros(codes.max() + 1, bool)
         is_used[codes] = True
         self._letters = np.count_nonzero(is_used)
@@ -96,6 +114,7 @@ class Lines:
         least, most = lengths[1] - lengths[0], lengths[1].copy()
         chosen = np.flatnonzero((least <= allowed) & (allowed < most) & (most <= _LONGEST_IN_STEP))
         chosen = chosen[np.argsort(-allowed[chosen])]
+        chosen = chosen[_too_wide(allowed[chosen]) :]
         step = min(_MOST_IN_STEP, _CELLS_IN_STEP // self._letters)
         for some in np.array_split(chosen, len(chosen) // step + 1):
             least[some], most[some] = self._bounds(starts[:, some], lengths[:, some], allowed[some])
@@ -144,23 +163,58 @@ class Lines:
         """
         tables = np.arange(len(rows)) * self._letters
         places = np.zeros(len(rows) * self._letters, np.int64)
-        for row, bit in enumerate(1 << np.arange(_STRIP)):
-            np.add.at(places, tables + self._text[row:].take(rows), bit)
+        cells = sliding_window_view(self._text, _STRIP)[rows] + tables[:, None]
+        np.add.at(places, cells.ravel(), np.tile(1 << np.arange(_STRIP), len(rows)))
+        windows = sliding_window_view(self._text, _COLUMNS_AT_ONCE)
         rises, falls = np.full(len(rows), -1), np.zeros(len(rows), np.int64)
-        ups, downs = slopes > 0, slopes < 0
-        for column, count in enumerate(np.searchsorted(-widths, -np.arange(widths[0])).tolist()):
-            rises, falls = rises[:count], falls[:count]
-            up, down = ups[column, :count], downs[column, :count]
-            letters = self._text.take(columns[:count] + column, mode="clip")
-            carry = down.astype(np.int64)
-            free = places.take(tables[:count] + letters) | falls | carry
-            level = ((free & rises) + rises) ^ rises | free
-            grows, shrinks = falls | ~(level | rises), level & rises
-            grown = grows + grows | up
-            np.less(grows, 0, out=up)
-            np.less(shrinks, 0, out=down)
-            rises, falls = shrinks + shrinks | carry | ~(level | grown), level & grown
-        np.subtract(ups.view(np.int8), downs.view(np.int8), out=slopes)
+        for start in range(0, widths[0], _COLUMNS_AT_ONCE):
+            count = np.count_nonzero(widths > start)
+            some = slopes[start : start + _COLUMNS_AT_ONCE, :count]
+            letters = windows[columns[:count] + start].T[: len(some)]
+            matches = places.take(np.add(letters, tables[:count], order="C"))
+            rises, falls = _cross_columns(matches, some, rises[:count], falls[:count])
+
+
+def _cross_columns(
+    matches: np.ndarray, slopes: np.ndarray, rises: np.ndarray, falls: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The `rises` and `falls` after some columns of a strip, whose `slopes` move to its bottom."""
+    # A value `holds` where it does not grow from the column before.
+    all_holds, all_shrinks = (slopes <= 0).astype(np.int64), (slopes < 0).astype(np.int64)
+    for equal, holds, shrinks in zip(matches, all_holds, all_shrinks):
+        begun = equal & rises
+        shrunk = (begun + rises + shrinks) ^ begun ^ rises
+        level = shrunk | equal | falls
+        np.bitwise_and(level, rises, shrinks)
+        below = (level | rises) ^ falls
+        held = below + below | holds
+        holds[:] = below
+        both = level & held
+        rises, falls = held ^ both | shrunk, level ^ both
+    np.subtract((all_holds >= 0).view(np.int8), (all_shrinks < 0).view(np.int8), out=slopes)
+    return rises, falls
+
+
+def _too_wide(allowed: np.ndarray) -> int:
+    """How many of the widest pairs cost less one by one than by widening every strip."""
+    widest = allowed[:_FEWEST_IN_STEP]
+    costs = widest + np.arange(len(widest)) * _COLUMNS_PER_PAIR
+    return int(costs.argmin()) if len(costs) else 0
+
+
+def _places(text: str, characters: set[str]) -> dict[str, int]:
+    """For each of the `characters`, a number with a bit for each place that it has in `text`."""
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
+    return {
+        character: int.from_bytes(np.packbits(codes == ord(character), bitorder="little"), "little")
+        for character in characters
+    }
+
+
+def _climb(rises: int, falls: int, rows: int) -> int:
+    """By how much a column's value changes over its first `rows`."""
+    chosen = (1 << rows) - 1
+    return (rises & chosen).bit_count() - (falls & chosen).bit_count()
 
 
 def _equal_letters(text: np.ndarray, starts: np.ndarray, limits: np.ndarray) -> np.ndarray:
@@ -175,11 +229,11 @@ def _equal_letters(text: np.ndarray, starts: np.ndarray, limits: np.ndarray) ->
     return np.minimum(counts, limits)
 
 
-def _rewriting_cost(first: str, second: str) -> int:
-    """An upper bound on the distance in linear time: rewrite the stretches of unequal words."""
+def _can_rewrite(first: str, second: str, allowed: int) -> bool:
+    """Whether `allowed` edits rewrite all stretches of unequal words, in linear time."""
     left, right = first.split(" "), second.split(" ")
     i = j = cost = 0
-    while i < len(left) and j < len(right):
+    while i < len(left) and j < len(right) and cost <= allowed:
         if left[i] == right[j]:
             i, j = i + 1, j + 1
             continue
@@ -187,7 +241,7 @@ def _rewriting_cost(first: str, second: str) -> int:
         a, b = next(skips, (1, 1))
         cost += max(_width(left[i : i + a]), _width(right[j : j + b]))
         i, j = i + a, j + b
-    return cost + _width(left[i:]) + _width(right[j:])
+    return cost + _width(left[i:]) + _width(right[j:]) <= allowed
 
 
 def _width(words: list[str]) -> int:

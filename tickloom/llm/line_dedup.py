@@ -28,8 +28,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.execution import scratch_table
 from tickloom.llm.arrays import (
     GOLDEN,
+    as_binaries,
     distinct_per_run,
     mix,
     offsets_of,
@@ -44,6 +46,8 @@ from tickloom.llm.bundles import packed_buckets, shared_seats
 from tickloom.llm.edit_distance import Lines, may_be_similar
 from tickloom.llm.frames import (
     ROW_KEY_TYPE,
+    join_lookup,
+    join_unsorted,
     limit_batches,
     lookup,
     packed,
@@ -55,7 +59,6 @@ from tickloom.llm.frames import (
     stored,
     text_of,
     unpacked,
-    with_totals,
 )
 from tickloom.llm.pair_links import Screen, Test, links_by_pairs
 from tickloom.llm.words import Words, normal_words
@@ -74,6 +77,9 @@ _QUARTERS = 4
 _SMALL_SHARE = 0.2
 _VOTES_PER_BYTE = 255
 _RANKS_AT_ONCE = 1 << 18
+_ORDERS_AT_ONCE = 4
+# The odd multipliers that put words in random orders.
+_ORDERS = mix(np.arange(1, SAMPLES + 1)) | 1
 # With fewer voters, unrelated lines would share a block through their most common words.
 _LEAST_VOTERS = 6
 # Every choice of three blocks, as a number with a byte of 0 or 1 for each block.
@@ -211,30 +217,40 @@ def _first_words(
     # A word's tag is a rank of 24 bits and its place. Padding has the largest tag.
     place_bits = int(counts.max() - 1).bit_length()
     kind = np.uint32 if place_bits <= 8 else np.uint64
-    places = np.arange(counts.max())[:, None, None]
+    places = np.arange(counts.max())[:, None]
     words = starts + np.minimum(places, counts - 1)
-    hashes, scales = features[words], handicaps[words].astype(kind) << place_bits
+    hashes, scales = features.take(words), handicaps.take(words).astype(kind) << place_bits
     places = np.where(places < counts, places, -1).astype(kind)
-    multipliers = mix(np.arange(1, SAMPLES + 1))[:, None] | 1
     sums = np.zeros((SAMPLES, len(starts)), np.uint64)
     step = max(2 * _RANKS_AT_ONCE // words.size, 1)
     for first in range(0, SAMPLES, step):
-        products = hashes * multipliers[first : first + step]
-        tags = products.view("<u2")[..., 3::4].astype(kind)
-        tags *= scales
-        tags |= places
-        passed = kind(0)
+        tags, passed = _tags(hashes, scales, places, _ORDERS[first : first + step]), kind(0)
         for taken in range(1, _SAMPLE_WORDS + 1):
             gap = tags.min(axis=0) + 1
             passed = passed + gap
             place = (passed - 1 & (1 << place_bits) - 1).astype(np.int64)
-            sums[first : first + step] += features[starts + place]
+            sums[first : first + step] += features.take(starts + place)
             if taken < _SAMPLE_WORDS:
                 # The smallest tag wraps around and becomes the largest.
                 tags -= gap
     return sums
 
 
+def _tags(
+    hashes: np.ndarray, scales: np.ndarray, places: np.ndarray, orders: np.ndarray
+) -> np.ndarray:
+    """The tags by place, order and text."""
+    tags = np.empty((len(places), len(orders), places.shape[1]), places.dtype)
+    # A few orders at a time stay in the processor's cache, and flat rows make for long loops.
+    for first in range(0, len(orders), _ORDERS_AT_ONCE):
+        some = slice(first, first + _ORDERS_AT_ONCE)
+        ranks = (hashes.ravel() * orders[some, None]).view("<u2")[:, 3::4].astype(places.dtype)
+        ranks *= scales.ravel()
+        ranks |= places.ravel()
+        tags[:, some] = ranks.reshape(-1, *places.shape).swapaxes(0, 1)
+    return tags
+
+
 def _are_numbers(words: Words) -> np.ndarray:
     """Whether each word begins with a digit."""
     return np.frombuffer(words.folded, np.uint8)[words.starts] - np.uint8(ord("0")) < 10
@@ -274,12 +290,20 @@ def _repeats(docs: DataFrame, settings: LineSettings) -> DataFrame:
     """The lines (`doc`, `line_no`) that are not the first of their group, which is `kept`."""
     limit_batches(docs.sparkSession)
     texts = docs.select(row_key().alias("doc"), text_of())
-    lines = stored(
-        texts.mapInArrow(
-            _fingerprint_lines,
-            f"doc {ROW_KEY_TYPE}, line_no int, size int, content bigint, buckets binary",
-        ).withColumn("node", F.monotonically_increasing_id())
+    columns = f"doc {ROW_KEY_TYPE}, line_no int, size int, content bigint, buckets binary"
+    described = texts.mapInArrow(_fingerprint_lines, columns).withColumns(
+        {"node": F.monotonically_increasing_id(), "words": F.xxhash64("buckets")}
     )
+    # The buckets are most of a row and only one step reads them, so the lines are kept by column.
+    with scratch_table(described) as lines:
+        members = _grouped_lines(lines, texts, settings).select("*", salt_of("node"))
+    place = F.struct("doc", "line_no")
+    firsts = members.groupBy("root").agg(salts_used(), F.min(place).alias("kept"))
+    return join_lookup(members, per_salt(firsts), "root", "salt").where(place != F.col("kept"))
+
+
+def _grouped_lines(lines: DataFrame, texts: DataFrame, settings: LineSettings) -> DataFrame:
+    """A stored table of the lines in groups of several: `node`, `doc`, `line_no` and `root`."""
     copies = stored(_equal_lines(lines))
     originals = lines.join(sized(copies.where("node != original").select("node")), "node", "anti")
     roots = seated_groups(
@@ -288,21 +312,18 @@ def _repeats(docs: DataFrame, settings: LineSettings) -> DataFrame:
         partial(links_by_pairs, compare=partial(_compare, settings=settings)),
         settings.block_items,
     )
-    members = stored(lines.select("node", "doc", "line_no").join(_members(copies, roots), "node"))
-    place = F.struct("doc", "line_no")
-    firsts = with_totals(members.select("*", salt_of("node")), "root", kept=F.min(place))
-    return firsts.where(place != F.col("kept"))
+    return stored(join_unsorted(lines["node", "doc", "line_no"], _members(copies, roots), "node"))
 
 
 def _equal_lines(lines: DataFrame) -> DataFrame:
     """The lines whose normal form occurs several times, each with one of them as its `original`."""
-    keyed = lines.select("node", salt_of("node"), "content", F.xxhash64("buckets").alias("words"))
+    keyed = lines.select("node", salt_of("node"), "content", "words")
     forms = keyed.groupBy("content", "words").agg(
         F.min("node").alias("original"), F.count("*").alias("lines"), salts_used()
     )
     # Repeats are a fair share of all lines, so this side grows with the corpus and is shuffled.
-    repeated = stored(per_salt(forms.where("lines > 1").drop("lines")))
-    return keyed.join(repeated, ["content", "words", "salt"]).select("node", "salt", "original")
+    repeated = per_salt(forms.where("lines > 1").drop("lines"))
+    return join_unsorted(keyed, repeated, "content", "words", "salt")["node", "salt", "original"]
 
 
 def _members(copies: DataFrame, roots: DataFrame) -> DataFrame:
@@ -313,18 +334,18 @@ def _members(copies: DataFrame, roots: DataFrame) -> DataFrame:
         "node", F.coalesce("root", "original").alias("root")
     )
     of_similar = roots.select(F.explode(F.array("node", "root")).alias("node"), "root")
-    return stored(of_copies.union(of_similar).distinct())
+    return of_copies.union(of_similar).distinct()
 
 
 def _fetch_lines(nodes: DataFrame, lines: DataFrame, texts: DataFrame) -> DataFrame:
-    """The normal form of the given lines. Each document is split once, for all lines wanted."""
+    """The normal form of the given lines, from each row that has them. Rows are split once."""
     wanted = stored(
         lines.join(lookup(nodes), "node")
         .groupBy("doc")
         .agg(F.collect_list(F.struct("node", "line_no")).alias("wanted"))
     )
     columns = "node bigint, line string"
-    return texts.join(sized(wanted), "doc").mapInArrow(_normalise_lines, columns).distinct()
+    return texts.join(sized(wanted), "doc").mapInArrow(_normalise_lines, columns)
 
 
 def _fingerprint_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -352,9 +373,17 @@ def _normalise_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
         first_lines = split.offsets.to_numpy()[:-1].repeat(batch["wanted"].value_lengths())
         lines = split.flatten().take(first_lines + wanted.field("line_no").to_numpy())
         for start, stop in slice_limits(lines):
-            words = normal_words(lines[start:stop])
-            forms = map(words.passage, words.offsets[:-1], words.offsets[1:] - 1)
-            yield pa.record_batch({"node": wanted.field("node")[start:stop], "line": list(forms)})
+            forms = _normal_forms(normal_words(lines[start:stop]))
+            yield pa.record_batch({"node": wanted.field("node")[start:stop], "line": forms})
+
+
+def _normal_forms(words: Words) -> pa.StringArray:
+    """Each text's words with one space between them."""
+    folded = np.frombuffer(words.folded, np.uint8)
+    is_kept = folded != ord(" ")
+    is_kept[words.starts + words.lengths] = True
+    spaced = as_binaries(folded[is_kept], offsets_of(words.lengths + 1)[words.offsets])
+    return pc.ascii_rtrim(spaced.cast(pa.string()), " ")
 
 
 def _buckets(words: Words) -> pa.BinaryArray:

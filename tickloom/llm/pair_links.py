@@ -30,10 +30,13 @@ PairComparison = Callable[[pa.RecordBatch], tuple[Screen, Test]]
 
 
 def links_by_pairs(tiles: DataFrame, contents: DataFrame, compare: PairComparison) -> DataFrame:
-    """Links (`node`, `root`) that connect all confirmed pairs of each tile."""
+    """Links (`node`, `root`) that connect all confirmed pairs of each tile.
+
+    `contents` may have several equal rows for a node.
+    """
     visits = stored(tiles.groupBy("node", "root", "host").agg(F.collect_set("tile").alias("tiles")))
     # There is a visit or more for each row of `contents`, so neither side is a small lookup.
-    filled = contents.join(visits.hint("merge"), "node")
+    filled = contents.dropDuplicates(["node"]).join(visits.hint("merge"), "node")
     by_host = filled.repartition("host").sortWithinPartitions("host")
     return by_host.mapInArrow(partial(_link_hosts, compare=compare), "node bigint, root bigint")
 
@@ -94,7 +97,7 @@ def _pooled(lists: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
 
 
 def _settle(labels: np.ndarray, pairs: np.ndarray, test: Test, step: int = _PAIRS_LISTED) -> None:
-    """Unite the `labels` of the pairs that pass, testing `step` unconnected ones at a time."""
+    """Unite the `labels` of the pairs that pass, testing `step` unconnected ones at first."""
     pairs = _apart(labels, pairs)
     # In random order, the first few pairs of a crowd connect most of it.
     pairs = pairs[np.argsort(mix(pairs))]
@@ -105,6 +108,8 @@ def _settle(labels: np.ndarray, pairs: np.ndarray, test: Test, step: int = _PAIR
         if passed.any():
             _unite(labels, first[passed], second[passed])
             pairs = _apart(labels, pairs)
+        # The pairs that outlast a turn mostly fail, and cost less the more are tested together.
+        step = min(4 * step, _PAIRS_LISTED)
 
 
 def _unite(labels: np.ndarray, first: np.ndarray, second: np.ndarray) -> None:
